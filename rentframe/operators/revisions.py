@@ -1,0 +1,58 @@
+"""Follow how a feed is fetched and how its fetches restate each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rentframe import schemas
+from rentframe.functions import quarters
+from rentframe.operators.ranking import with_rank
+from rentframe.runtime import materialise
+from rentframe.sources.json_feeds import FETCH_ORDER, LEASE_FEED, lease_records
+
+
+def request_plan(run_dates: DataFrame, length: int = quarters.PUBLISHED_QUARTERS) -> DataFrame:
+    """List the quarters to request on each ``run_date``, oldest first, with their feed codes."""
+    day = F.col("run_date")
+    label = quarters.published_quarter(day, length - F.col("quarter_no"))
+    return run_dates.selectExpr("run_date", f"explode(sequence(1, {length})) AS quarter_no").select(
+        "*",
+        quarters.release_date(day).alias("release_date"),
+        label.alias("ref_period"),
+        quarters.period_code(label).alias("period_code"),
+    )
+
+
+def lease_revisions(documents: DataFrame) -> DataFrame:
+    """Count the leases that each sound document keeps, adds and removes against its predecessor.
+
+    Leases have no key, so the two documents are compared as multisets. Every lease is counted
+    towards its own document and the next one; equal leases are never paired up.
+    """
+    documents = materialise(documents)
+    snapshot = list(LEASE_FEED.snapshot_key)
+    ranked = with_rank(documents.select(*snapshot, *FETCH_ORDER), snapshot, FETCH_ORDER)
+    earlier = ranked.selectExpr(*snapshot, "rank_no + 1 AS rank_no", "doc_id AS previous_doc_id")
+    links = materialise(
+        ranked.join(earlier, [*snapshot, "rank_no"]).select("doc_id", "previous_doc_id", *snapshot)
+    )
+
+    roles = links.selectExpr(
+        "doc_id AS revision", "explode(array(doc_id, previous_doc_id)) AS doc_id"
+    )
+    changes = (
+        lease_records(documents.join(roles, "doc_id"), carry=["revision"])
+        .groupBy("revision", *schemas.column_names(schemas.LEASE_TEXT))
+        .agg(
+            F.expr("count_if(doc_id != revision) AS before"),
+            F.expr("count_if(doc_id = revision) AS after"),
+        )
+        .groupBy(F.col("revision").alias("doc_id"))
+        .agg(
+            F.expr("sum(least(before, after)) AS kept"),
+            F.expr("sum(greatest(after - before, 0)) AS added"),
+            F.expr("sum(greatest(before - after, 0)) AS removed"),
+        )
+    )
+    return links.join(changes, "doc_id", "left").fillna(0, ["kept", "added", "removed"])
