@@ -1,0 +1,452 @@
+"""The model queries agree with dense NumPy versions, or beat the baseline on held-out leases."""
+
+import math
+
+import numpy as np
+import pytest
+
+from rentframe.models import presets
+from rentframe.queries import comparisons, features, forests, leases, linear, neighbours, streams
+from tests import plain_models as plain
+from tests.support import assert_same_rows, grouped, pick
+
+TARGETS = ("rent", "log_rent")
+
+
+@pytest.fixture(scope="module")
+def segments(data_dir):
+    return plain.segments(data_dir)
+
+
+@pytest.fixture(scope="module")
+def distributions(spark):
+    """Apache Commons Math, which ships with Spark."""
+    return spark._jvm.org.apache.commons.math3.distribution
+
+
+def fitted(segment, target, distributions, columns=None):
+    columns = list(range(segment.design.shape[1])) if columns is None else columns
+    design = segment.design[:, columns]
+    values, errors, df = plain.least_squares(design[segment.train], segment.target(target)[segment.train])
+    student = distributions.TDistribution(float(df), 1e-12)
+    reach = student.inverseCumulativeProbability(0.975)
+    rows = []
+    for column, value, error in zip(columns, values.tolist(), errors.tolist()):
+        figures = dict.fromkeys(["std_error", "t_value", "p_value", "ci_low", "ci_high"])
+        if error > 0:
+            p = 2 * student.cumulativeProbability(-abs(value / error))
+            known = [error, value / error, p * (p >= 1e-12), value - reach * error, value + reach * error]
+            figures = dict(zip(figures, known))
+        rows.append({"term": ["const", *segment.names][column], "coefficient": value} | figures)
+    return rows, design @ values
+
+
+@pytest.fixture(scope="module")
+def fits(segments, distributions):
+    return {
+        (name, target): fitted(segment, target, distributions)
+        for name, segment in segments.items()
+        for target in TARGETS
+    }
+
+
+@pytest.fixture(scope="module")
+def eliminations(segments, distributions):
+    found = {}
+    for name, segment in segments.items():
+        columns, dropped = list(range(len(segment.names) + 1)), []
+        while True:
+            rows, predicted = fitted(segment, "log_rent", distributions, columns)
+            p_values = np.array([0] + [row["p_value"] or 0 for row in rows[1:]])
+            if p_values.max() <= 0.05:
+                break
+            worst = int(np.argmax(p_values >= p_values.max() - 1e-9))
+            dropped.append(rows[worst] | {"coefficient": None, "dropped_step": len(dropped) + 1})
+            del columns[worst]
+        found[name] = [row | {"dropped_step": None} for row in rows], dropped, predicted
+    return found
+
+
+def per_lease(name, segment, part=slice(None), **columns):
+    return [
+        {"segment": name, "lease_id": lease["lease_id"], "rent": lease["rent"]}
+        | {column: np.asarray(values)[row].item() for column, values in columns.items()}
+        for row, lease in enumerate(segment.leases[part])
+    ]
+
+
+def split_scores(segment, truth, predicted, /, **labels):
+    for split in ("train", "test"):
+        part = getattr(segment, split)
+        [scores] = pick([plain.metrics(truth[part], predicted[part])], "r2", "mae", "mse", "rmse")
+        yield part, labels | {"split": split, "n_rows": len(truth[part])} | scores
+
+
+def test_coefficients(run, fits):
+    expected = [{"segment": s, "target": t} | row for (s, t), (rows, _) in fits.items() for row in rows]
+    assert_same_rows(run(linear.ols_coefficients), expected, rel=1e-7)
+
+
+def test_summary(run, segments, fits, distributions):
+    expected = []
+    for (name, target), (_, predicted) in fits.items():
+        segment = segments[name]
+        truth, design = segment.target(target)[segment.train], segment.design[segment.train]
+        e, n, rank = truth - predicted[segment.train], len(truth), int(np.linalg.matrix_rank(design))
+        r2 = 1 - np.mean(e**2) / truth.var()
+        f_value = float(r2 / (rank - 1) / ((1 - r2) / (n - rank)))
+        tail = distributions.FDistribution(n - rank + 0.0, rank - 1.0).cumulativeProbability(1 / f_value)
+        likelihood = np.sum(-np.log(2 * np.pi * e.var()) / 2 - e**2 / (2 * e.var()))
+        skew, kurtosis = np.mean((e / e.std()) ** 3), np.mean((e / e.std()) ** 4)
+        expected.append(
+            {"segment": name, "target": target, "n_rows": n, "df_model": rank - 1, "df_resid": n - rank}
+            | {"r2": r2, "adj_r2": 1 - np.sum(e**2) / (n - rank) / truth.var(ddof=1)}
+            | {"f_value": f_value, "f_p_value": tail, "log_likelihood": likelihood}
+            | {"aic": 2 * rank - 2 * likelihood, "bic": rank * np.log(n) - 2 * likelihood}
+            | {"skew": skew, "kurtosis": kurtosis}
+            | {"jarque_bera": n * (skew**2 / 6 + (kurtosis - 3) ** 2 / 24)}
+            | {"durbin_watson": np.sum(np.diff(e) ** 2) / np.sum(e**2)}
+            | {"condition_number": np.linalg.cond(design) if rank == design.shape[1] else None}
+        )
+    assert_same_rows(pick(run(linear.ols_summary), *expected[0]), expected)
+
+
+def test_residuals(run, segments, fits):
+    expected = []
+    for name, segment in segments.items():
+        predicted = fits[name, "rent"][1]
+        both = {s: np.r_[segment.rent[p], predicted[p]] for s, p in (("train", segment.train), ("test", segment.test))}
+        axes = {split: {"axis_min": v.min(), "axis_max": v.max()} for split, v in both.items()}
+        rows = per_lease(
+            name, segment, split=np.array(segment.splits), predicted=predicted, residual=segment.rent - predicted
+        )
+        expected += [row | axes[row["split"]] for row in rows]
+    assert_same_rows(run(linear.ols_residuals), expected, abs_tol=1e-4)
+
+
+def test_log_predictions(run, segments, fits):
+    expected = []
+    for name, segment in segments.items():
+        logs = fits[name, "log_rent"][1]
+        expected += per_lease(
+            name,
+            segment,
+            split=np.array(segment.splits),
+            log_rent=np.log(segment.rent),
+            predicted_log=logs,
+            predicted_rent=np.exp(logs),
+        )
+    assert_same_rows(run(linear.log_rent_predictions), expected)
+
+
+def test_backward_elimination(run, eliminations):
+    rows = [{"segment": s} | row for s, (kept, gone, _) in eliminations.items() for row in kept + gone]
+    expected = pick(rows, "segment", "term", "dropped_step", "p_value", "coefficient")
+    assert_same_rows(run(linear.backward_elimination), expected, rel=1e-7)
+
+
+def test_top_coefficients(run, eliminations):
+    expected = []
+    for name, (kept, _, _) in eliminations.items():
+        ordered = sorted(kept, key=lambda row: (-round(abs(row["coefficient"]), 9), row["term"]))
+        for rank_no, row in enumerate(pick(ordered[:10], "term", "coefficient"), 1):
+            expected.append(row | {"segment": name, "rank_no": rank_no, "magnitude": abs(row["coefficient"])})
+    assert_same_rows(run(linear.top_coefficients), expected)
+
+
+def test_variance_inflation(run, segments):
+    expected = []
+    for name, segment in segments.items():
+        for column, feature in enumerate(segment.names):
+            own, others = segment.raw[:, column], np.delete(segment.raw, column, axis=1)
+            left = np.sum((own - others @ np.linalg.lstsq(others, own)[0]) ** 2)
+            vif = own @ own / left if own @ own < 1e9 * left else None
+            expected.append({"segment": name, "feature": feature, "vif": vif})
+    assert_same_rows(run(linear.feature_vif), expected, rel=1e-7)
+
+
+def test_linear_attributions(run, segments, fits):
+    expected = []
+    for name, segment in segments.items():
+        rows, predicted = fits[name, "rent"]
+        test = segment.scaled[segment.test]
+        phi = (test - test[:50].mean(axis=0)) * [row["coefficient"] for row in rows[1:]]
+        expected += [
+            {"segment": name, "lease_id": int(segment.ids[row]), "feature": segment.names[column]}
+            | {"phi": value, "base_value": predicted[segment.test][:50].mean()}
+            for (row, column), value in np.ndenumerate(phi)
+        ]
+    assert_same_rows(run(linear.linear_shapley_values), expected, abs_tol=1e-7)
+
+
+def test_linear_study(run, segments, fits, eliminations):
+    expected = []
+    for name, segment in segments.items():
+        variants = {target: fits[name, target] for target in TARGETS}
+        variants["log_rent_selected"] = eliminations[name][::2]
+        for variant, (rows, predicted) in variants.items():
+            miss = np.abs(segment.rent - (predicted if variant == "rent" else np.exp(predicted)))
+            labels = {"segment": name, "variant": variant, "n_features": len(rows) - 1}
+            scores = split_scores(segment, segment.target(variant), predicted, **labels)
+            expected += [row | {"rent_mae": miss[part].mean()} for part, row in scores]
+    assert_same_rows(run(linear.linear_rent_study), expected)
+
+
+def test_reporting_study(run):
+    apartments = ("Non-landed Properties", "Executive Condominium")
+    cleaned = [{k: None if v == "" else v for k, v in row.items()} for row in run(leases.clean_leases)]
+    expected = []
+    for name, extra in (("landed", []), ("nonlanded", ["no_of_bedroom"])):
+        rows = [row for row in cleaned if (row["property_type"] in apartments) == bool(extra)]
+        segment = plain.segment_of(rows, ["area_sqft_formatted", "lease_year", "lease_month", *extra])
+        values = np.linalg.lstsq(segment.design[segment.train], segment.rent[segment.train])[0]
+        labels = {"segment": name, "n_features": len(segment.names)}
+        expected += [row for _, row in split_scores(segment, segment.rent, segment.design @ values, **labels)]
+    assert_same_rows(run(linear.bi_linear_study), expected)
+
+
+def test_saved_models_score_new_leases(run, segments, fits):
+    expected = []
+    for name, rows in grouped(run(features.build_model_tables), "segment").items():
+        intercept, *slopes = (row["coefficient"] for row in fits[name, "rent"][0])
+        predicted = intercept + segments[name].scale(segments[name].encode(rows)) @ slopes
+        kept = pick(rows, "segment", "lease_id", "rent")
+        expected += [row | {"predicted": value} for row, value in zip(kept, predicted)]
+    assert_same_rows(run(linear.score_leases_with_saved_model), expected, abs_tol=1e-7)
+
+
+def test_streamed_scoring(run, segments, fits):
+    scored = zip(segments["nonlanded"].leases, np.exp(fits["nonlanded", "log_rent"][1]))
+    expected = []
+    for quarter, rows in grouped((row | {"guess": guess} for row, guess in scored), "ref_period").items():
+        rent, guess = (np.array([row[column] for row in rows]) for column in ("rent", "guess"))
+        expected.append(
+            {"ref_period": quarter, "n_rows": len(rows), "mean_rent": rent.mean()}
+            | {"mean_predicted": guess.mean(), "mae": np.abs(rent - guess).mean()}
+        )
+    assert_same_rows(run(streams.stream_rent_scoring), expected)
+
+
+@pytest.fixture(scope="module")
+def comparables(segments):
+    expected = []
+    for name, s in segments.items():
+        rows, distances = plain.nearest(s.scaled[s.train], s.ids[s.train], s.scaled[s.test], 5)
+        expected += [
+            {"segment": name, "lease_id": int(s.ids[query]), "rank_no": place + 1}
+            | {"neighbour_id": int(s.ids[s.train][row]), "distance": distances[query, place]}
+            | {"neighbour_rent": s.rent[s.train][row]}
+            for (query, place), row in np.ndenumerate(rows)
+        ]
+    return expected
+
+
+@pytest.fixture(scope="module")
+def tuned(segments):
+    found = {}
+    for name, segment in segments.items():
+        selected = segment.only(presets.KNN_SELECTED_FEATURES[name])
+        found[name, "all"] = segment, *plain.knn_grid(segment, range(1, 15))
+        found[name, "selected"] = selected, *plain.knn_grid(selected, range(2, 15))
+    return found
+
+
+def test_comparable_leases(run, comparables):
+    assert_same_rows(run(neighbours.comparable_leases), comparables)
+
+
+def test_approximate_comparables_are_mostly_true_neighbours(run, comparables):
+    reach = {(row["segment"], row["lease_id"]): row["distance"] for row in comparables}
+    found = run(neighbours.approx_comparable_leases)
+    assert len(grouped(found, "segment", "lease_id", "neighbour_id")) == len(comparables)
+    for name, rows in grouped(found, "segment").items():
+        assert np.mean([row["distance"] <= reach[name, row["lease_id"]] + 1e-9 for row in rows]) >= 0.9
+
+
+def test_knn_predictions(run, segments):
+    expected = []
+    for name, s in segments.items():
+        both = {f"predicted_{w}": plain.knn_predict(s, s.scaled, 5, w) for w in ("uniform", "distance")}
+        expected += per_lease(name, s, split=np.array(s.splits), **both)
+    assert_same_rows(run(neighbours.knn_predictions), expected)
+
+
+def test_knn_grid(run, segments, tuned):
+    expected = [
+        {"segment": name, "k": k, "weighting": weighting, "mean_mae": error}
+        | {"is_best": (k, weighting) == tuned[name, "all"][2]}
+        for name in segments
+        for (k, weighting), error in tuned[name, "all"][1].items()
+    ]
+    assert_same_rows(run(neighbours.knn_grid_scores), expected)
+
+
+def test_knn_refit(run, segments, tuned):
+    expected = []
+    for name in segments:
+        s, _, (k, weighting) = tuned[name, "selected"]
+        rows = per_lease(name, s, s.test, predicted=plain.knn_predict(s, s.scaled[s.test], k, weighting))
+        expected += [row | {"k": k, "weighting": weighting} for row in rows]
+    assert_same_rows(run(neighbours.knn_selected_refit), expected)
+
+
+def test_knn_study(run, tuned):
+    expected = []
+    for (name, feature_set), (s, scores, (k, weighting)) in tuned.items():
+        predicted = plain.knn_predict(s, s.scaled, k, weighting)
+        expected.append(
+            {"segment": name, "feature_set": feature_set, "k": k, "weighting": weighting}
+            | {"cv_mae": scores[k, weighting]}
+            | {"train_r2": plain.metrics(s.rent[s.train], predicted[s.train])["r2"]}
+            | plain.metrics(s.rent[s.test], predicted[s.test])
+        )
+    assert_same_rows(run(neighbours.knn_rent_study), expected)
+
+
+def test_knn_attributions_add_up(run, segments):
+    by_lease = grouped(run(neighbours.knn_shapley_values), "segment", "lease_id")
+    assert len(by_lease) == sum(min(s.n_test, 50) for s in segments.values())
+    for name, s in segments.items():
+        test = s.scaled[s.test]
+        predicted = plain.knn_predict(s, test, 5, "uniform")
+        for row in range(s.n_test)[-50:]:
+            rows = by_lease[name, s.ids[row]]
+            phi = {entry["feature"]: entry["phi"] for entry in rows}
+            assert sorted(phi) == sorted(s.names)
+            assert rows[0]["predicted"] == pytest.approx(predicted[row])
+            assert rows[0]["base_value"] == pytest.approx(predicted[:50].mean())
+            assert sum(phi.values()) == pytest.approx(predicted[row] - predicted[:50].mean(), abs=1e-6)
+            shared = np.array(s.names)[(test[:50] == test[row]).all(axis=0)]
+            assert not any(phi[feature] for feature in shared)
+
+
+def test_knn_importances(run):
+    by_feature = grouped(run(neighbours.knn_shapley_values), "segment", "feature")
+    means = {key: np.mean([abs(row["phi"]) for row in rows]) for key, rows in by_feature.items()}
+    expected = [{"segment": s, "feature": f, "importance": mean} for (s, f), mean in means.items() if mean]
+    ranking = run(neighbours.knn_shapley_importance)
+    assert_same_rows(pick(ranking, *expected[0]), expected)
+    assert_ranked(ranking)
+
+
+def assert_ranked(ranking):
+    for rows in grouped(ranking, "segment").values():
+        ordered = sorted(rows, key=lambda row: (-row["importance"], row["feature"]))
+        assert [row["rank_no"] for row in ordered] == list(range(1, len(rows) + 1))
+
+
+def in_draw_order(rows, name, segment, part=slice(None)):
+    by_id = {row["lease_id"]: row["predicted"] for row in rows if row["segment"] == name}
+    assert len(by_id) == len(segment.ids[part])
+    return np.array([by_id[lease_id] for lease_id in segment.ids[part]])
+
+
+def baseline_error(segment):
+    return np.abs(segment.rent[segment.test] - segment.rent[segment.train].mean()).mean()
+
+
+def allowed_share(segment):
+    """From a thousand training rows, a model must cut the baseline's error by three tenths."""
+    return 0.7 if len(segment.ids[segment.train]) >= 1000 else math.inf
+
+
+@pytest.mark.parametrize(
+    "query", [forests.forest_squared_error, forests.forest_absolute_error, forests.forest_poisson]
+)
+def test_forests_beat_the_mean_on_held_out_leases(run, segments, query):
+    for name, s in segments.items():
+        predicted = in_draw_order(run(query), name, s)
+        assert s.rent[s.train].min() <= predicted.min() and predicted.max() <= s.rent[s.train].max()
+        assert len(np.unique(np.c_[s.raw, predicted], axis=0)) == len(np.unique(s.raw, axis=0))
+        assert np.abs(s.rent - predicted)[s.test].mean() <= allowed_share(s) * baseline_error(s)
+
+
+def test_node_table_reproduces_the_forest(run, segments):
+    trees = grouped(run(forests.forest_node_table), "segment", "tree_no")
+    assert set(trees) == {(name, number) for name in segments for number in range(14)}
+    for name, s in segments.items():
+        total = np.zeros(len(s.ids))
+        for number in range(14):
+            reaches = {1: np.ones(len(s.ids), bool)}
+            for node in sorted(trees[name, number], key=lambda row: row["node_no"]):
+                here = reaches.pop(node["node_no"])
+                assert node["train_rows"] == here[s.train].sum() > 0 and node["node_no"] < 1024
+                if node["feature"] is None:
+                    rents = s.rent[s.train][here[s.train]]
+                    assert np.isin((2 * node["leaf_rent"] - rents).round(6), rents.round(6)).any()
+                    total[here] += node["leaf_rent"]
+                else:
+                    left = s.raw[:, s.names.index(node["feature"])] <= node["threshold"]
+                    reaches |= {2 * node["node_no"]: here & left, 2 * node["node_no"] + 1: here & ~left}
+            assert not reaches
+        assert total / 14 == pytest.approx(in_draw_order(run(forests.forest_absolute_error), name, s))
+
+
+def test_area_is_among_the_forests_top_features(run, segments):
+    assert_ranked(run(forests.forest_top_features))
+    for name, rows in grouped(run(forests.forest_top_features), "segment").items():
+        assert len(rows) <= presets.TOP_FOREST_FEATURES[name]
+        assert 0 < sum(row["importance"] for row in rows) <= 1 + 1e-12
+        assert "area_sqft_formatted" in [row["feature"] for row in rows if row["rank_no"] <= 3]
+
+
+def test_forest_grid(run, segments):
+    landed, scores = segments["landed"], run(forests.forest_grid_scores)
+    rents, folds = landed.rent[landed.train], landed.folds(5)
+    baseline = np.mean([np.abs(rents[folds == f] - rents[folds != f].mean()).mean() for f in range(5)])
+    assert len(grouped(scores, "criterion", "n_trees")) == 16
+    for row in scores:
+        assert row["baseline_mae"] == pytest.approx(baseline)
+        assert row["mean_mae"] <= allowed_share(landed) * baseline
+    assert [row["mean_mae"] for row in scores if row["is_best"]] == [min(r["mean_mae"] for r in scores)]
+
+
+def test_forest_study_scores_the_same_forests(run, segments):
+    study = grouped(run(forests.forest_rent_study), "segment", "feature_set")
+    best = [row for row in run(forests.forest_grid_scores) if row["is_best"]]
+    assert pick(study["landed", "all"], "criterion", "n_trees") == pick(best, "criterion", "n_trees")
+    for (name, feature_set), [row] in study.items():
+        s = segments[name]
+        assert (row["test_rows"], row["baseline_mae"]) == (s.n_test, pytest.approx(baseline_error(s)))
+        assert row["mae"] <= allowed_share(s) * row["baseline_mae"]
+        if feature_set == "selected":
+            predicted = in_draw_order(run(forests.forest_selected_refit), name, s, s.test)
+        elif name == "nonlanded":
+            predicted = in_draw_order(run(forests.forest_absolute_error), name, s)[s.test]
+        else:
+            continue
+        expected = plain.metrics(s.rent[s.test], predicted)
+        assert_same_rows(pick([row], *expected), [expected])
+
+
+def test_model_comparison(run, segments, fits):
+    expected = []
+    for name, s in segments.items():
+        models = {
+            "mean": s.rent[s.train].mean(),
+            "linear": fits[name, "rent"][1][s.test],
+            "log_linear": np.exp(fits[name, "log_rent"][1][s.test]),
+            "knn": plain.knn_predict(s, s.scaled[s.test], 5, "uniform"),
+            "forest": in_draw_order(run(forests.forest_absolute_error), name, s)[s.test],
+        }
+        scores = [plain.metrics(s.rent[s.test], guess) | {"model": m} for m, guess in models.items()]
+        for rank_no, row in enumerate(sorted(scores, key=lambda row: row["mae"]), 1):
+            del row["rmse"]
+            expected.append(row | {"segment": name, "test_rows": s.n_test, "rank_no": rank_no})
+    assert_same_rows(run(comparisons.compare_rent_models), expected)
+
+
+def test_refit_on_ranked_features(run, segments, tuned):
+    trials = grouped(run(comparisons.refit_on_ranked_features), "segment", "model", "feature_set")
+    assert len(trials) == 12
+    for name, s in segments.items():
+        for model in ("linear", "knn", "forest"):
+            [before], [after] = trials[name, model, "all"], trials[name, model, "ranked"]
+            chosen = after["features"].split(", ")
+            assert len(chosen) == after["n_features"] <= 10 and set(chosen) <= set(s.names)
+            assert "area_sqft_formatted" in chosen
+            assert after["mae_ratio"] == pytest.approx(after["mae"] / before["mae"])
+            assert after["mae"] <= allowed_share(s) * baseline_error(s)
+        predicted = plain.knn_predict(s, s.scaled[s.test], *tuned[name, "all"][2])
+        expected = plain.metrics(s.rent[s.test], predicted)["mae"]
+        assert trials[name, "knn", "all"][0]["mae"] == pytest.approx(expected)
