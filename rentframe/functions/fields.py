@@ -20,8 +20,11 @@ _OPEN_BAND = r"\A[<>]=?([0-9]+)"
 
 
 def finite_or_null(number: Column) -> Column:
-    """Keep a finite double; infinities and NaN become null and a negative zero becomes 0."""
-    return F.when(F.abs(number) < math.inf, number + 0.0)
+    """Keep a finite double; infinities and NaN become null and a negative zero becomes 0.
+
+    A remainder by infinity is NaN for exactly those values, and evaluates ``number`` only once.
+    """
+    return F.nanvl(number % math.inf + 0.0, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:
@@ -48,9 +51,9 @@ def bedroom_count(text: Column) -> Column:
 def area_midpoint(band: Column) -> Column:
     """Give the number that stands for a floor area band: the middle of 'a-b', the n of '>n'."""
     lower, upper = (F.substring_index(band, "-", side).try_cast("double") for side in (1, -1))
-    middle = finite_or_null((lower + upper) / 2)
-    open_bound = finite_or_null(F.regexp_extract(band, _OPEN_BAND, 1).try_cast("double"))
-    return F.when(band.rlike(_CLOSED_BAND), middle).otherwise(open_bound)
+    middle = (lower + upper) / 2
+    open_bound = F.regexp_extract(band, _OPEN_BAND, 1).try_cast("double")
+    return finite_or_null(F.when(band.rlike(_CLOSED_BAND), middle).otherwise(open_bound))
 
 
 def area_band_kind(band: Column) -> Column:

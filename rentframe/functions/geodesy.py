@@ -91,10 +91,17 @@ def _series(coefficients: Sequence[float], term: str) -> str:
 
 
 def _in_stages(rows: DataFrame, *stages: Mapping[str, str]) -> DataFrame:
-    """Add the columns of the last stage; earlier stages name values so they are computed once."""
-    for stage in stages:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in stage.items()})
-    return rows.drop(*(name for stage in stages[:-1] for name in stage))
+    """Add the columns of the last stage; earlier stages name values so they are computed once.
+
+    The last stage is a generator. Otherwise a later filter would be pushed down with all stages
+    written out in it, even below the aggregation that was meant to spare the work.
+    """
+    *steps, results = stages
+    for step in steps:
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in results.items())
+    finished = rows.drop(*results).selectExpr("*", f"inline(array(struct({fields})))")
+    return finished.drop(*(name for step in steps for name in step))
 
 
 def with_grid_position(rows: DataFrame, grid: Grid = SVY21) -> DataFrame:

@@ -31,10 +31,10 @@ class Box:
     cut: float = 0.0
     halves: tuple[Box, ...] = ()
 
-    def squared_gap(self, points: np.ndarray) -> np.ndarray:
-        """Give the least squared distance that each point can have to a point in the box."""
-        outside = points - np.clip(points, self.low, self.high)
-        return np.einsum("ij,ij->i", outside, outside)
+    def squared_gap(self, coordinates: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """Give points' squared distance to the box along some axes, one row of input for each."""
+        outside = coordinates - np.clip(coordinates, self.low[axes, None], self.high[axes, None])
+        return np.einsum("ij,ij->j", outside, outside)
 
 
 class BoxTree:
@@ -42,19 +42,27 @@ class BoxTree:
 
     def __init__(self, points: np.ndarray, leaf_points: int):
         self.leaves: list[Box] = []
-        self.root = Box(points.min(axis=0), points.max(axis=0))
-        pending = [(self.root, points)]
+        self.members: list[np.ndarray] = []
+        columns = np.ascontiguousarray(points.T)
+        self.root = Box(columns.min(axis=1), columns.max(axis=1))
+        pending = [(self.root, np.arange(len(points)), np.arange(len(columns)), columns)]
         while pending:
-            box, inside = pending.pop()
-            if len(inside) <= leaf_points or (box.low == box.high).all():
+            box, rows, axes, columns = pending.pop()
+            varying = box.low[axes] < box.high[axes]
+            if len(rows) <= leaf_points or not varying.any():
                 box.leaf_no = len(self.leaves)
                 self.leaves.append(box)
+                self.members.append(rows)
                 continue
-            box.axis, box.cut = _choose_cut(box, inside)
-            below = inside[:, box.axis] <= box.cut
-            sides = (inside[below], inside[~below])
-            box.halves = tuple(Box(side.min(axis=0), side.max(axis=0)) for side in sides)
-            pending.extend(zip(box.halves, sides))
+            if not varying.all():
+                axes, columns = axes[varying], columns[varying]
+            widest, box.cut = _choose_cut(columns, box.low[axes], box.high[axes])
+            box.axis, below = axes[widest], columns[widest] <= box.cut
+            for side in (np.flatnonzero(below), np.flatnonzero(~below)):
+                half, inside = Box(box.low.copy(), box.high.copy()), columns.take(side, axis=1)
+                half.low[axes], half.high[axes] = inside.min(axis=1), inside.max(axis=1)
+                box.halves += (half,)
+                pending.append((half, rows[side], axes, inside))
 
     def homes(self, points: np.ndarray) -> Iterator[tuple[Box, np.ndarray]]:
         """Yield each leaf with the indices of the points that fall into its part of space."""
@@ -81,17 +89,24 @@ class BoxTree:
 
         The caller may shrink ``reach`` between two leaves.
         """
-        home = self.home_numbers(points)
-        pending = [(self.root, np.arange(len(points)))]
+        home, columns = self.home_numbers(points), np.ascontiguousarray(points.T)
+        gaps = self.root.squared_gap(columns, np.arange(len(columns)))
+        pending = [(self.root, np.arange(len(points)), gaps)]
         while pending:
-            box, near = pending.pop()
-            near = near[box.squared_gap(points[near]) <= reach[near]]
-            if not box.halves:
-                near = near[home[near] != box.leaf_no]
+            box, near_box, gaps = pending.pop()
+            if not box.halves and len(visitors := near_box[home[near_box] != box.leaf_no]):
+                yield box, visitors
+            for half in box.halves:
+                # A gap grows only along the axes that narrowed, and mostly along the one that was cut.
+                narrowed = np.flatnonzero((half.low != box.low) | (half.high != box.high))
+                near, gap = near_box, gaps
+                for axes in (narrowed[narrowed == box.axis], narrowed[narrowed != box.axis]):
+                    values = columns[axes[:, None], near]
+                    gap = gap + (half.squared_gap(values, axes) - box.squared_gap(values, axes))
+                    touches = gap <= reach[near]
+                    near, gap = near[touches], gap[touches]
                 if len(near):
-                    yield box, near
-            elif len(near):
-                pending.extend((half, near) for half in box.halves)
+                    pending.append((half, near, gap))
 
     def widen(self, leaf_numbers: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> None:
         """Grow leaves, and the boxes above them, to cover points that the tree wasn't built on."""
@@ -106,15 +121,15 @@ class BoxTree:
                 box.high = np.maximum(*(half.high for half in box.halves))
 
 
-def _choose_cut(box: Box, points: np.ndarray) -> tuple[int, float]:
-    """Cut the widest axis at its median. Indicators come first, as their halves lie far apart."""
-    probe = points[:: len(points) // 256 + 1]
-    at_top = probe == box.high
-    two_valued = (at_top | (probe == box.low)).all(axis=0)
-    share = at_top.mean(axis=0)
-    axis = int(np.argmax((box.high - box.low) * (1 + two_valued * (1 + share * (1 - share)))))
-    values = points[:, axis]
-    return axis, min(np.median(probe[:, axis]), values[values < box.high[axis]].max())
+def _choose_cut(columns: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[int, float]:
+    """Cut the widest column at its median. Indicators come first, as their halves lie far apart."""
+    probe = columns[:, :: columns.shape[1] // 256 + 1]
+    at_top = probe == high[:, None]
+    two_valued = (at_top | (probe == low[:, None])).all(axis=1)
+    share = at_top.mean(axis=1)
+    widest = int(np.argmax((high - low) * (1 + two_valued * (1 + share * (1 - share)))))
+    values, median = columns[widest], np.sort(probe[widest])[(probe.shape[1] - 1) // 2]
+    return widest, min(median, values[values < high[widest]].max())
 
 
 @dataclass(frozen=True)
@@ -137,12 +152,22 @@ class Request:
 class Cell:
     """The members (``id``, ``features``, ``label``, perhaps ``fold``) that one task searches."""
 
-    def __init__(self, members: pa.Table):
+    def __init__(self, members: pa.Table, k: int):
         self.points = matrix(members["features"])
         self.ids, self.labels = vector(members["id"]), whole(members["label"])
-        self.folds = vector(members["fold"]) if "fold" in members.column_names else None
+        has_folds = "fold" in members.column_names
+        self.folds = vector(members["fold"]) if has_folds else np.zeros(len(self.ids), int)
         self.tree = BoxTree(self.points, _LEAF_POINTS)
-        self.rows = {box.leaf_no: rows for box, rows in self.tree.homes(self.points)}
+        self.rows = [
+            rows if len(rows) <= _LEAF_POINTS else self._first_copies(rows, k)
+            for rows in self.tree.members
+        ]
+
+    def _first_copies(self, rows: np.ndarray, k: int) -> np.ndarray:
+        """Of members with equal features, keep the ``k`` lowest ids in each fold."""
+        rows = rows[np.lexsort((self.ids[rows], self.folds[rows]))]
+        folds = self.folds[rows]
+        return rows[np.arange(len(rows)) - np.searchsorted(folds, folds) < k]
 
     def answer(self, queries: pa.Table, request: Request) -> pa.Table:
         """Add ``neighbours``, nearest first. A ``radius`` column limits how far each may be."""

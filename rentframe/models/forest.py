@@ -25,7 +25,7 @@ from rentframe.kernels.trees import ABSOLUTE_ERROR, LEAF, NO_FOLD, POISSON, SQUA
 from rentframe.models.dataset import Dataset
 from rentframe.models.features import Encoder
 from rentframe.models.split import SEED
-from rentframe.operators.ranking import equal_depth_edges, exact_quantiles
+from rentframe.operators.ranking import exact_quantiles, quantile_arrays
 from rentframe.operators.rows import require_known
 from rentframe.runtime import materialise, run_together, small_table
 
@@ -181,9 +181,11 @@ def _learn_bins(data: Dataset, max_bins: int) -> trees.Bins:
     """Cut each feature, and the rent, at its exact quantiles over the training rows."""
     values = F.posexplode(F.array_append(data.encoder.vector(), F.col("rent")))
     columns = data.train.select(values.alias("position", "number"))
-    edges = equal_depth_edges(columns, ["position"], F.col("number"), max_bins).toArrow()
-    position, value = vector(edges["position"]), vector(edges["value"])
-    *features, rent = (np.sort(value[position == n]) for n in range(len(data.encoder.features) + 1))
+    levels = np.linspace(0, 1, max_bins + 1)
+    found = quantile_arrays(
+        columns, ["position"], F.col("number"), levels, largest_group=data.split.train_rows
+    )
+    *features, rent = (np.unique(row.quantiles) for row in sorted(found.collect()))
     return trees.Bins([edges[:-1] for edges in features], rent)
 
 
@@ -193,7 +195,8 @@ class _Grower:
     def __init__(self, data: Dataset, fold: Column, tree_count: int, settings: ForestSettings):
         self.encoder, self.settings = data.encoder, settings
         self.bins = bins = _learn_bins(data, settings.max_bins)
-        size, cores = data.split.train_rows, data.spark.sparkContext.defaultParallelism
+        self.size = size = data.split.train_rows
+        cores = data.spark.sparkContext.defaultParallelism
         self.tasks = max(
             min(math.ceil(size * tree_count / MIN_PAIRS_PER_TASK), cores),
             math.ceil(size / MAX_ROWS_PER_TASK),
@@ -269,7 +272,9 @@ class _Grower:
             )
             leaf = ["tree", "node"]
             if by_median:
-                rents = exact_quantiles(drawn, leaf, F.col("label"), {"rent": 0.5}, F.col("weight"))
+                rents = exact_quantiles(
+                    drawn, leaf, F.col("label"), {"rent": 0.5}, F.col("weight"), self.size
+                )
             else:
                 rents = drawn.groupBy(*leaf).agg(F.expr("sum(label) / sum(weight) AS rent"))
             filled = leaf_rent[chosen]

@@ -96,6 +96,15 @@ def screen_lease_numbers(raw: DataFrame) -> Screened:
     return Screened(accepted, _rejected(parsed, NUMBER_FIELDS))
 
 
+def property_positions(raw: DataFrame) -> DataFrame:
+    """Give the readable ``x`` and ``y`` among the leases, whether or not their other fields are.
+
+    This reads two columns and parses each distinct text once, where cleaning reads seven.
+    """
+    texts = raw.select("x", "y").distinct()
+    return _parse(texts, ("x", "y")).select("_parsed.*").dropna()
+
+
 def rejected_fields(rejected: DataFrame, keys: Sequence[str] = ("lease_id",)) -> DataFrame:
     """List each failed field of the rejected leases with the text that it held."""
     values = ", ".join(f"'{name}', {name}" for name in ALL_FIELDS)

@@ -55,12 +55,12 @@ class NeighbourIndex(ABC):
         Of members with equal features, only the ``k`` lowest ids can ever be returned. Spark
         applies that limit before it shuffles, so even a huge group of copies costs ``k`` rows.
         """
+        if measured_bytes(members) <= BROADCAST_BYTES:
+            return _BroadcastIndex(members, k)
         alike = [name for name in ("features", "fold") if name in members.columns]
-        copy_no = F.row_number().over(Window.partitionBy(*alike).orderBy("id"))
+        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*alike), *alike).orderBy("id"))
         numbered = members.withColumn("_copy_no", copy_no)
-        members = materialise(numbered.where(f"_copy_no <= {k}").drop("_copy_no"))
-        small = measured_bytes(members) <= BROADCAST_BYTES
-        return _BroadcastIndex(members, k) if small else _PartitionedIndex(members, k)
+        return _PartitionedIndex(materialise(numbered.where(f"_copy_no <= {k}").drop("_copy_no")), k)
 
     def nearest(
         self, queries: DataFrame, slack: float = 0.0, other_folds: bool = False
@@ -91,17 +91,16 @@ class _BroadcastIndex(NeighbourIndex):
         self._members = members.sparkSession.sparkContext.broadcast(table) if len(table) else None
 
     def _search(self, queries: DataFrame, request: Request) -> DataFrame:
-        members = self._members
+        members, k, block_rows = self._members, self.k, QUERIES_PER_TASK
         if members is None:
             return queries.withColumn("neighbours", F.array().cast(self._result_type))
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cell = None
             for block in in_blocks(batches, block_rows):
-                cell = cell or Cell(members.value)
+                cell = cell or Cell(members.value, k)
                 yield from cell.answer(block, request).combine_chunks().to_batches()
 
-        block_rows = QUERIES_PER_TASK
         return queries.mapInArrow(answer, self._answered(queries))
 
 
@@ -172,6 +171,8 @@ class _PartitionedIndex(NeighbourIndex):
         A crowded cell is dealt into parts and a much-visited one into shifts, and each task takes
         one part and one shift. The visits are materialised first, which also fixes their numbers.
         """
+        task, k = ("_cell", "_part", "_shift"), self.k
+        arrow_type = to_arrow_type(self._result_type)
         visits = materialise(visits)
         shifts = F.expr(f"int(ceil(count(*) / {QUERIES_PER_TASK})) AS _shifts")
         load = visits.groupBy("_cell").agg(shifts).join(self._cells.drop("low", "high"), "_cell")
@@ -188,11 +189,9 @@ class _PartitionedIndex(NeighbourIndex):
 
         def answer(askers: pa.Table, members: pa.Table) -> pa.Table:
             if askers.num_rows and members.num_rows:
-                return Cell(members).answer(askers, request).combine_chunks()
+                return Cell(members, k).answer(askers, request).combine_chunks()
             return askers.append_column("neighbours", pa.array([[]] * askers.num_rows, arrow_type))
 
-        task = ("_cell", "_part", "_shift")
-        arrow_type = to_arrow_type(self._result_type)
         askers = dealt(visits, "_query", one="_shift", every="_part")
         members = dealt(self._members, "id", one="_part", every="_shift")
         answers = (

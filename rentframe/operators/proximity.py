@@ -99,10 +99,17 @@ def stops_in_buffer(locations: DataFrame, stops: DataFrame, km: float) -> DataFr
 
 
 def with_stop_count(
-    leases: DataFrame, stops: DataFrame, radius_m: float = WALKING_RADIUS_M
+    leases: DataFrame,
+    stops: DataFrame,
+    radius_m: float = WALKING_RADIUS_M,
+    positions: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``num_bus_stops``, the number of stops under ``radius_m`` from each lease's property."""
-    pairs = stops_within_radius(lease_locations(leases), _counted_per_position(stops), radius_m)
+    """Add ``num_bus_stops``, the number of stops under ``radius_m`` from each lease's property.
+
+    ``positions`` spares a pass over the leases: any cheaper table that has all their x and y.
+    """
+    locations = lease_locations(leases if positions is None else positions)
+    pairs = stops_within_radius(locations, _counted_per_position(stops), radius_m)
     counts = pairs.groupBy(*POSITION).agg(F.sum("stops").alias("num_bus_stops"))
     return lookup_join(leases, counts, POSITION).fillna({"num_bus_stops": 0})
 
@@ -123,14 +130,17 @@ def with_buffer_counts(
     return lookup_join(leases, counted, POSITION)
 
 
-def buffer_pairs(leases: DataFrame, stops: DataFrame, km: float) -> DataFrame:
+def buffer_pairs(
+    leases: DataFrame, stops: DataFrame, km: float, positions: DataFrame | None = None
+) -> DataFrame:
     """Give one row per lease and stop in its buffer, or one with a null stop if there is none.
 
     Every row carries the lease's ``num_bus_stops``. It is counted per position before the leases
-    are multiplied, so the large result is never shuffled.
+    are multiplied, so the large result is never shuffled. ``positions`` is as in
+    ``with_stop_count``.
     """
     stop_columns = [name for name in stops.columns if name not in _DEGREES]
-    pairs = stops_in_buffer(lease_locations(leases), stops, km)
+    pairs = stops_in_buffer(lease_locations(leases if positions is None else positions), stops, km)
     pairs = materialise(pairs.select(*POSITION, *stop_columns))
     counts = pairs.groupBy(*POSITION).agg(F.count("*").alias("num_bus_stops"))
     counted = pairs.join(counts, list(POSITION))

@@ -11,6 +11,8 @@ from rentframe.functions.expressions import double_sql
 from rentframe.operators.joins import null_safe_join
 from rentframe.runtime import materialise
 
+VALUES_IN_MEMORY = 100_000
+
 
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column
@@ -58,10 +60,21 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return ranked.withColumnRenamed("running_total", "rank_no").drop("group_total")
 
 
-def _value_positions(
-    rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | None
+def quantile_arrays(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    levels: Sequence[float],
+    weight: Column | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Give each distinct value the positions it fills, from 0, in its group's sorted values."""
+    """Give ``n_values`` and the array of exact ``quantiles`` for each key that has a value.
+
+    Level q lies at position q(n - 1) of the sorted values, interpolated linearly. ``weight``
+    counts a row that many times. Rows are first reduced to counts per distinct value. Spark's
+    ``percentile`` holds a group's values in memory, so it is used only if no group has more than
+    ``VALUES_IN_MEMORY``; a known bound in ``largest_group`` can spare that check.
+    """
     copies = F.count("*") if weight is None else F.sum(weight)
     counted = (
         rows.withColumn("value", value.cast("double"))
@@ -69,54 +82,36 @@ def _value_positions(
         .groupBy(*keys, "value")
         .agg(copies.alias("copies"))
     )
-    return with_running_total(counted, keys, ["value"], F.col("copies")).selectExpr(
-        *keys,
-        "value",
-        "running_total - copies AS first_position",
-        "running_total - 1 AS last_position",
-        "group_total AS n_values",
+    if largest_group is None or largest_group > VALUES_IN_MEMORY:
+        counted = materialise(counted)
+        largest_group = counted.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
+
+    if largest_group <= VALUES_IN_MEMORY:
+        quantiles = f"percentile(value, array({', '.join(map(double_sql, levels))}), copies)"
+    else:
+        counted = with_running_total(counted, keys, ["value"], F.col("copies"))
+        quantiles = f"array({', '.join(map(_quantile_from_totals, levels))})"
+    return counted.groupBy(*keys).agg(
+        F.sum("copies").alias("n_values"), F.expr(quantiles).alias("quantiles")
     )
 
 
+def _quantile_from_totals(level: float) -> str:
+    """SQL that adds up the one or two values next to the level's position, each by its share."""
+    position = f"({double_sql(level)} * (group_total - 1))"
+    share = f"least(1, {position} - (running_total - copies - 1), running_total - {position})"
+    return f"sum(if({share} > 0, {share} * value, NULL))"
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: Column,
     levels: Mapping[str, float],
     weight: Column | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
-    """Give ``n_values`` and one column per named quantile level for each key with a value.
-
-    Level q lies at position q(n - 1) of the sorted values, interpolated linearly. ``weight``
-    counts a row that many times. Unlike Spark's ``percentile``, no group has to fit in memory.
-    """
-
-    def value_at(position: str) -> str:
-        return f"max(if({position} BETWEEN first_position AND last_position, value, NULL))"
-
-    def quantile(level: float) -> Column:
-        position = f"{double_sql(level)} * (n_values - 1)"
-        below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        return F.expr(f"{below} + max({position} - floor({position})) * ({above} - {below})")
-
-    return (
-        _value_positions(rows, keys, value, weight)
-        .groupBy(*keys)
-        .agg(
-            F.max("n_values").alias("n_values"),
-            *(quantile(level).alias(name) for name, level in levels.items()),
-        )
-    )
-
-
-def equal_depth_edges(rows: DataFrame, keys: Sequence[str], value: Column, bins: int) -> DataFrame:
-    """Give up to ``bins + 1`` values per key, both extremes included, that cut it evenly."""
-    step = "greatest(n_values - 1, 1)"
-    return (
-        _value_positions(rows, keys, value, None)
-        .where(
-            f"first_position = 0 OR (first_position - 1) * {bins} div {step}"
-            f" < last_position * {bins} div {step}"
-        )
-        .select(*keys, "value")
-    )
+    """Like ``quantile_arrays``, with one column for each named level."""
+    arrays = quantile_arrays(rows, keys, value, list(levels.values()), weight, largest_group)
+    named = (f"quantiles[{position}] AS {name}" for position, name in enumerate(levels))
+    return arrays.selectExpr(*keys, "n_values", *named)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from rentframe import schemas
 from rentframe.functions.fields import LANDED, NONLANDED, segment_of
+from rentframe.operators.cleaning import clean_leases, property_positions
 from rentframe.operators.joins import lookup_join
-from rentframe.operators.proximity import with_buffer_counts
+from rentframe.operators.proximity import with_buffer_counts, with_stop_count
 from rentframe.operators.quartiles import PROJECT_QUARTER
 from rentframe.operators.rows import stack_labelled
 from rentframe.runtime import run_together
@@ -21,6 +22,11 @@ from rentframe.sources.tables import replace_table
 BUFFERS_KM = {"stops_1km": 1.0, "stops_300m": 0.3}
 
 
+def clean_with_stop_count(raw: DataFrame, stops: DataFrame) -> DataFrame:
+    """Clean extracted leases and add the number of stops within walking distance of each."""
+    return with_stop_count(clean_leases(raw), stops, positions=property_positions(raw))
+
+
 def count_stops_in_buffers(
     spark: SparkSession,
     lease_table: str,

@@ -20,7 +20,7 @@ from rentframe.plans.extract import (
     extract_quartiles,
     latest_documents,
 )
-from rentframe.runtime import run_together
+from rentframe.runtime import materialise, run_together
 from rentframe.sources.json_feeds import FETCH_ORDER, LEASE_FEED, MEDIAN_FEED
 from rentframe.sources.quarantine import quarantine
 from rentframe.sources.tables import Resolver, merge_into, read_folder
@@ -40,7 +40,7 @@ def _apply(
     run_together(
         updates.rows.sparkSession,
         lambda: quarantine(quarantine_folder, batch, **updates.rejected),
-        lambda: merge_into(table_folder, updates.rows, by_quarter, resolve),
+        lambda: merge_into(table_folder, materialise(updates.rows), by_quarter, resolve),
     )
 
 

@@ -14,7 +14,7 @@ from rentframe.operators.profiling import table_profile
 from rentframe.operators.proximity import WALKING_RADIUS_M, with_stop_count
 from rentframe.operators.rows import stack_labelled
 from rentframe.plans.extract import Extract, current_leases, current_quartiles, current_stops
-from rentframe.runtime import path_exists, run_together, small_table
+from rentframe.runtime import path_exists, run_together, small_table, touch
 from rentframe.sources.json_feeds import LEASE_FEED, MEDIAN_FEED, read_responses
 from rentframe.sources.quarantine import quarantine
 from rentframe.sources.stop_list import read_stop_files
@@ -27,11 +27,15 @@ def _stage(
     spark: SparkSession, day_folder: str, name: str, schema: str, extract: Callable[[], Extract]
 ) -> DataFrame:
     """Give a stage's output, computing it only if no earlier attempt got to the end."""
-    folder = f"{day_folder}/{name}"
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
+    folder, marker = f"{day_folder}/{name}", f"{day_folder}/{name}/_FINISHED"
+    if not path_exists(spark, marker):
         rows, rejected = extract()
-        quarantine(f"{day_folder}/quarantine", **rejected)
-        rows.write.parquet(folder, mode="overwrite")
+        run_together(
+            spark,
+            lambda: quarantine(f"{day_folder}/quarantine", **rejected),
+            lambda: rows.write.parquet(folder, mode="overwrite"),
+        )
+        touch(spark, marker)
     return read_folder(spark, folder, schema)
 
 

@@ -12,7 +12,6 @@ from rentframe.models.dataset import Dataset, usable_rows
 from rentframe.models.features import Encoder
 from rentframe.models.metrics import regression_metrics
 from rentframe.models.presets import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from rentframe.operators.proximity import with_stop_count
 from rentframe.operators.rows import stack_labelled
 from rentframe.plans import enrichment
 from rentframe.plans.segments import per_segment
@@ -25,7 +24,7 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the landed and non-landed model tables from leases, stops and quartiles."""
     work = Workspace(spark, data_dir)
     tables = enrichment.build_model_tables(
-        with_stop_count(work.leases(), work.stops()),
+        work.leases_with_stops(),
         work.read("rent_quartiles"),
         work.table("landed_data"),
         work.table("nonlanded_data"),

@@ -9,7 +9,6 @@ from rentframe.models import diagnostics, linear, shapley
 from rentframe.models.dataset import Dataset
 from rentframe.models.linear import LOG_RENT, TARGETS, LeastSquares
 from rentframe.models.metrics import residual_table
-from rentframe.operators.proximity import with_stop_count
 from rentframe.operators.quartiles import with_quartiles
 from rentframe.plans import linear_study, scoring
 from rentframe.plans.enrichment import model_inputs
@@ -136,7 +135,7 @@ def score_leases_with_saved_model(spark: SparkSession, data_dir: str) -> DataFra
     model_folder = work.folder("models")
 
     def new_leases() -> dict[str, DataFrame]:
-        return model_inputs(with_stop_count(work.leases(), work.stops()), work.read("rent_quartiles"))
+        return model_inputs(work.leases_with_stops(), work.read("rent_quartiles"))
 
     inputs, _ = run_together(
         spark, new_leases, lambda: scoring.save_linear_models(work.model_tables(), model_folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.functions import geodesy
 from rentframe.operators import market, proximity
+from rentframe.operators.cleaning import property_positions
 from rentframe.plans import enrichment
 from rentframe.queries.workspace import Workspace
 from rentframe.runtime import run_together
@@ -44,15 +45,16 @@ def location_stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stops_within_300m(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bus stops under 300 m from every lease's property."""
-    work = Workspace(spark, data_dir)
-    return proximity.with_stop_count(work.leases().select("lease_id", "x", "y"), work.stops())
+    counted = Workspace(spark, data_dir).leases_with_stops()
+    return counted.select("lease_id", "x", "y", "num_bus_stops")
 
 
 def stop_buffer_pairs(spark: SparkSession, data_dir: str, km: float = 0.3) -> DataFrame:
     """Pair every lease with each stop in its degree buffer, with its match count on every pair."""
     work = Workspace(spark, data_dir)
-    pairs = proximity.buffer_pairs(work.leases().select("lease_id", "x", "y"), work.stops(), km)
-    return pairs.drop("x", "y")
+    leases = work.leases().select("lease_id", "x", "y")
+    positions = property_positions(work.read("raw_leases"))
+    return proximity.buffer_pairs(leases, work.stops(), km, positions).drop("x", "y")
 
 
 def stop_buffer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.operators.cleaning import clean_leases
 from rentframe.operators.proximity import first_stop_per_name
+from rentframe.plans.enrichment import clean_with_stop_count
 from rentframe.runtime import run_together, scratch_folder, unique_name
 from rentframe.sources.landing import land_files, land_responses
 from rentframe.sources.tables import read_input, scratch_database
@@ -34,6 +35,10 @@ class Workspace:
         """Give the bus stops without repeated names."""
         return first_stop_per_name(self.read("raw_stops"))
 
+    def leases_with_stops(self) -> DataFrame:
+        """Give the cleaned leases with their number of nearby stops."""
+        return clean_with_stop_count(self.read("raw_leases"), self.stops())
+
     def model_tables(self) -> dict[str, DataFrame]:
         """Give each segment's model table."""
         return {segment: self.read(f"{segment}_data") for segment in (LANDED, NONLANDED)}

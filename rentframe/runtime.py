@@ -48,10 +48,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file on any file system that Spark can write."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
 
 
 def materialise(rows: DataFrame) -> DataFrame:

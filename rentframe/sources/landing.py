@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rentframe.functions.quarters import quarter_folder
 
 QUARTER_FOLDER = "quarter"
+MIN_SHELVES = 16
 RESPONSE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
@@ -26,10 +27,15 @@ def land_responses(responses: DataFrame, folder: str) -> None:
 
 
 def land_files(files: DataFrame, id_column: str, folder: str) -> None:
-    """Write the ``body`` of each distinct id as a file, in a folder that is named after the id."""
-    distinct = files.select(id_column, "body").dropDuplicates([id_column])
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    distinct.repartition(tasks, id_column).write.partitionBy(id_column).mode("append").text(folder)
+    """Write the ``body`` of each distinct id as a file, in a folder that is named after the id.
+
+    Those folders are dealt over shelves, so that no single folder has to list them all.
+    """
+    shelves = max(files.sparkSession.sparkContext.defaultParallelism, MIN_SHELVES)
+    shelf = F.pmod(F.xxhash64(id_column), F.lit(shelves)).alias("shelf")
+    shelved = files.select(shelf, id_column, "body").dropDuplicates([id_column])
+    writer = shelved.repartition(shelves, "shelf").write.partitionBy("shelf", id_column)
+    writer.mode("append").text(folder)
 
 
 def file_number(id_column: str) -> Column:

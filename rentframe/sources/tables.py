@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentframe import schemas
-from rentframe.runtime import materialise, path_exists, scratch_folder, unique_name
+from rentframe.runtime import path_exists, scratch_folder, unique_name
 
 PARTITION = "part"
 
@@ -62,10 +62,11 @@ def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Reso
     """Rewrite the partitions of a Parquet folder that ``updates`` touch, and only those.
 
     ``partition`` maps a row to one of a bounded set of names. ``resolve(stored, updates)`` gives
-    the new content of the touched partitions and must leave a row in each.
+    the new content of the touched partitions and must leave a row in each. The updates are read
+    more than once, so they should be stored or materialised.
     """
     spark = updates.sparkSession
-    updates = materialise(updates.withColumn(PARTITION, partition.cast("string")))
+    updates = updates.withColumn(PARTITION, partition.cast("string"))
     touched = [row[0] for row in updates.select(PARTITION).distinct().collect()]
     if not touched:
         return

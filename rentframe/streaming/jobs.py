@@ -14,7 +14,7 @@ from rentframe import schemas
 from rentframe.functions.fields import NONLANDED
 from rentframe.models.dataset import usable_rows
 from rentframe.models.presets import NUMERIC_FEATURES
-from rentframe.operators.cleaning import clean_leases, screen_leases
+from rentframe.operators.cleaning import clean_leases, property_positions, screen_leases
 from rentframe.operators.proximity import with_stop_count
 from rentframe.operators.quartiles import with_quartiles
 from rentframe.plans.extract import Extract, extract_leases
@@ -72,8 +72,8 @@ def enrich_leases(
 
     def store(raw: DataFrame, batch: int) -> None:
         valid, invalid = screen_leases(raw)
-        enriched = with_quartiles(with_stop_count(valid, stops), quartiles)
-        setup.append(Extract(enriched, {"leases": invalid}), batch)
+        counted = with_stop_count(valid, stops, positions=property_positions(raw))
+        setup.append(Extract(with_quartiles(counted, quartiles), {"leases": invalid}), batch)
 
     return setup.start(setup.read_parquet(spark, schemas.RAW_LEASES).writeStream.foreachBatch(store))
 

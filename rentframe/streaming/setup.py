@@ -12,7 +12,7 @@ from rentframe.operators.joins import null_safe_join
 from rentframe.plans.extract import Extract
 from rentframe.runtime import run_together
 from rentframe.sources.quarantine import quarantine
-from rentframe.sources.tables import merge_into
+from rentframe.sources.tables import merge_into, read_folder
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,19 @@ class StreamSetup:
     def start_upserts(
         self, aggregate: DataFrame, keys: Sequence[str], partition: Column
     ) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregate, by writing the groups that changed."""
+        """Keep the table equal to a streaming aggregate, by writing the groups that changed.
+
+        The changes are staged as files and merged by the caller's session, because the session of
+        a stateful stream runs without adaptive execution and would write many tiny files.
+        """
+        spark, staging = aggregate.sparkSession, f"{self.work_folder}/changes"
 
         def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
             return null_safe_join(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
 
         def store(changed: DataFrame, batch: int) -> None:
-            merge_into(self.table_folder, changed, partition, replace_changed)
+            changed.write.parquet(staging, mode="overwrite")
+            staged = read_folder(spark, staging, changed.schema)
+            merge_into(self.table_folder, staged, partition, replace_changed)
 
         return self.start(aggregate.writeStream.outputMode("update").foreachBatch(store))
