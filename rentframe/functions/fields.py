@@ -1,76 +1,105 @@
-"""Parsers for the text fields of a lease. Each gives null where the text is unreadable."""
+"""The formats in which the feeds write numbers, bedrooms, floor areas and dates as text."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rentframe.functions.expressions import finite_sql
+
 UNKNOWN_BEDROOMS = -1
 LANDED, NONLANDED = "landed", "nonlanded"
 
 # The publisher's names for apartments; every other type counts as landed.
 NONLANDED_TYPES = ("Non-landed Properties", "Executive Condominium")
 
-_WHOLE_NUMBER = r"\A *-?[0-9]+ *\z"
-_DECIMAL_NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
-_CLOSED_BAND = r"\A *[0-9]+ *- *[0-9]+ *\z"
-_OPEN_BAND = r"\A[<>]=?([0-9]+)"
-
 
-def finite_or_null(number: Column) -> Column:
-    """Keep a finite double; infinities and NaN become null and a negative zero becomes 0.
+@dataclass(frozen=True)
+class Format:
+    """Which text is readable, and the number that it stands for.
 
-    A remainder by infinity is NaN for exactly those values, and evaluates ``number`` only once.
+    ``text`` is what must match ``pattern``, and ``value`` is the number once it does. Both are SQL
+    in which ``{0}`` stands for the column. No pattern matches a semicolon. Text that is longer
+    than ``safe_length`` is also checked for overflowing its type.
     """
-    return F.nanvl(number % math.inf + 0.0, F.lit(None))
-
-
-def whole_number(text: Column) -> Column:
-    """Read ASCII digits, with optional minus and outer spaces, as an int."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
-
-
-def decimal_number(text: Column) -> Column:
-    """Read a plain decimal as a double. 'NaN', '1e3' and '4,500' are unreadable."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite_or_null(text.try_cast("double")))
 
+    pattern: str
+    value: str
+    text: str = "{0}"
+    safe_length: int | None = None
 
-def coordinate(text: Column) -> Column:
-    """Read an easting or northing; an absent one is published as 0."""
-    return decimal_number(F.coalesce(text, F.lit("0")))
+    def parse_sql(self, column: str) -> str:
+        """SQL for the column's value, null where it is unreadable."""
+        return f"if({readable_sql({column: self})}, {self.value.format(column)}, NULL)"
 
+    def parse(self, column: str) -> Column:
+        """Read a text column, giving null where it is unreadable."""
+        return F.expr(self.parse_sql(column))
 
-def bedroom_count(text: Column) -> Column:
-    """Read a number of bedrooms; null, empty text and 'NA' are published as -1."""
-    unknown = text.isNull() | text.isin("", "NA")
-    return F.when(unknown, UNKNOWN_BEDROOMS).otherwise(whole_number(text))
 
+def readable_sql(formats: Mapping[str, Format]) -> str:
+    """SQL that is true where every column is readable in its format, and otherwise false.
 
-def area_midpoint(band: Column) -> Column:
-    """Give the number that stands for a floor area band: the middle of 'a-b', the n of '>n'."""
-    lower, upper = (F.substring_index(band, "-", side).try_cast("double") for side in (1, -1))
-    middle = (lower + upper) / 2
-    open_bound = F.regexp_extract(band, _OPEN_BAND, 1).try_cast("double")
-    return finite_or_null(F.when(band.rlike(_CLOSED_BAND), middle).otherwise(open_bound))
-
-
-def area_band_kind(band: Column) -> Column:
+    The columns are joined and matched at once, which costs half as much as a match for each.
+    """
+    joined = ", ';', ".join(form.text.format(column) for column, form in formats.items())
+    pattern = ";".join(f"(?:{form.pattern})" for form in formats.values())
+    checks = [rf"concat({joined}) RLIKE r'\A{pattern}\z'"]
+    checks += [
+        f"(octet_length({form.text.format(column)}) <= {form.safe_length}"
+        f" OR {finite_sql(form.value.format(column))})"
+        for column, form in formats.items()
+        if form.safe_length
+    ]
+    return f"(({' AND '.join(checks)}) IS TRUE)"
+
+
+# ASCII digits with optional minus, fraction and outer spaces; not 'NaN', '1e3' or '4,500'. Adding 0
+# turns a negative zero into a plain one.
+DECIMAL = Format(r" *+-?\d++(?:\.\d++)?+ *+", "try_cast({0} AS double) + 0", safe_length=300)
+
+# An easting or northing; an absent one is published as 0.
+COORDINATE = Format(
+    DECIMAL.pattern, "coalesce(try_cast({0} AS double), 0) + 0", "coalesce({0}, '0')", safe_length=300
+)
+
+# A whole number; null, empty text and 'NA' are published as -1.
+BEDROOMS = Format(
+    r" *+-?\d++ *+|NA|",
+    f"if({{0}} NOT IN ('', 'NA'), try_cast({{0}} AS int), {UNKNOWN_BEDROOMS})",
+    "coalesce({0}, '')",
+    safe_length=9,
+)
+
+# 'a-b' stands for its middle. An open band such as '<=400' or '>3000 sqft' stands for its bound.
+AREA_BAND = Format(
+    r" *+\d++ *+- *+\d++ *+|[<>]=?\d[^;]*+",
+    """if(left({0}, 1) IN ('<', '>'),
+          try_cast(regexp_extract({0}, '[0-9]+', 0) AS double),
+          (try_cast(substring_index({0}, '-', 1) AS double)
+              + try_cast(substring_index({0}, '-', -1) AS double)) / 2)""",
+    "replace({0}, ';', ',')",
+    safe_length=300,
+)
+
+# MMYY, with or without its leading zero, stands for its month.
+MONTH_CODE = Format(r" *+0*+(?:[1-9]|1[0-2])\d\d *+", "int(try_cast({0} AS int) div 100)")
+
+# A label such as '2023Q1' stands for its year.
+QUARTER_LABEL = Format(r"[1-9]\d{3}Q[1-4]", "try_cast(left({0}, 4) AS int)")
+
+
+def area_band_kind(column: str) -> Column:
     """Classify a floor area band as 'range', 'open' or 'invalid'."""
-    return (
-        F.when(area_midpoint(band).isNull(), "invalid")
-        .when(band.rlike(_CLOSED_BAND), "range")
-        .otherwise("open")
+    return F.expr(
+        f"""CASE WHEN NOT {readable_sql({column: AREA_BAND})} THEN 'invalid'
+                 WHEN left({column}, 1) IN ('<', '>') THEN 'open' ELSE 'range' END"""
     )
 
 
-def lease_month(code: Column) -> Column:
-    """Read the month of an MMYY code, with or without its leading zero."""
-    number = whole_number(code)
-    return F.when(number.between(100, 1299), (number / 100).cast("int"))
-
-
 def segment_of(property_type: Column) -> Column:
     """Name the market segment of a property type. Null and unknown types are landed."""
     return F.when(property_type.isin(*NONLANDED_TYPES), NONLANDED).otherwise(LANDED)

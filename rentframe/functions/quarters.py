@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PUBLISHED_QUARTERS = 12
+from rentframe.functions.fields import QUARTER_LABEL
 
-_QUARTER_LABEL = r"\A[1-9][0-9]{3}Q[1-4]\z"
+PUBLISHED_QUARTERS = 12
 
 
 def is_quarter_label(text: Column) -> Column:
     """Tell whether text is exactly a label like '2023Q1'."""
-    return text.rlike(_QUARTER_LABEL)
+    return text.rlike(rf"\A{QUARTER_LABEL.pattern}\z")
 
 
 def quarter_label(day: Column) -> Column:
@@ -22,11 +22,6 @@ def quarter_label(day: Column) -> Column:
     return F.concat_ws("Q", F.year(day).cast("string"), F.quarter(day).cast("string"))
 
 
-def label_year(label: Column) -> Column:
-    """Give the year of a quarter label, or null if the text is not one."""
-    return F.when(is_quarter_label(label), F.substring(label, 1, 4).try_cast("int"))
-
-
 def period_code(label: Column) -> Column:
     """Shorten a label to the code under which the feed serves it: '2014Q1' gives '14q1'."""
     return F.lower(F.substring(label, -4, 4))

@@ -1,0 +1,22 @@
+"""Write rows as whole files to a folder that every executor has mounted."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
+
+
+def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each ``content`` under its ``name``, and pass on the names.
+
+    A file gets its name only once it is complete, so a lost or repeated task does no harm.
+    """
+    for batch in batches:
+        for name, content in zip(batch["name"], batch["content"]):
+            hidden = Path(folder, f".{uuid.uuid4().hex}")
+            hidden.write_bytes(content.as_py())
+            hidden.replace(Path(folder, name.as_py()))
+        yield batch.select(["name"])

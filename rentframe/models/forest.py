@@ -24,6 +24,7 @@ from rentframe.kernels.arrays import matrix, rows_as_lists, vector
 from rentframe.kernels.trees import ABSOLUTE_ERROR, LEAF, NO_FOLD, POISSON, SQUARED_ERROR
 from rentframe.models.dataset import Dataset
 from rentframe.models.features import Encoder
+from rentframe.models.metrics import cross_validated_errors
 from rentframe.models.split import SEED
 from rentframe.operators.ranking import exact_quantiles, quantile_arrays
 from rentframe.operators.rows import require_known
@@ -362,15 +363,9 @@ def _held_out_errors(data: Dataset, by_fold: Sequence[Sequence[Forest]]) -> list
         return rows_as_lists(predicted)
 
     candidates = F.arrow_udf(predictions, "array<double>")(data.encoder.vector(), "fold")
-    per_fold = (
-        data.train.withColumn("fold", data.split.fold(len(by_fold)))
-        .select("fold", "rent", F.posexplode(candidates).alias("candidate", "predicted"))
-        .groupBy("candidate", "fold")
-        .agg(F.expr("avg(abs(rent - predicted)) AS mae"))
-        .collect()
-    )
-    errors = np.array([row.mae for row in sorted(per_fold)])
-    return errors.reshape(kinds, most, len(by_fold)).mean(axis=2).tolist()
+    rows = data.train.withColumn("fold", data.split.fold(len(by_fold)))
+    errors = cross_validated_errors(rows.select("fold", "rent", candidates.alias("predictions")))
+    return np.reshape(errors, (kinds, most)).tolist()
 
 
 def _baseline_error(data: Dataset, folds: int) -> float:

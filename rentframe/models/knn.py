@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from statistics import fmean
+from itertools import product
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.kernels.neighbour_means import running_means
 from rentframe.models.dataset import Dataset
 from rentframe.models.features import Encoder
+from rentframe.models.metrics import cross_validated_errors
 from rentframe.operators.neighbours import NeighbourIndex
 from rentframe.operators.rows import require_known
 
@@ -96,19 +99,15 @@ def cross_validate(data: Dataset, counts: Sequence[int], folds: int = FOLDS) ->
     queries = data.spread().train.select(
         "rent", data.encoder.vector(), data.split.fold(folds).alias("fold")
     )
-    errors = (
-        index.nearest(queries, other_folds=True)
-        .withColumn("k", F.explode(F.lit(list(counts))))
-        .selectExpr("k", "fold", "rent", "slice(neighbours, 1, k) AS neighbours")
-        .groupBy("k", "fold")
-        .agg(*(F.avg(F.abs(F.col("rent") - neighbour_mean(w))).alias(w) for w in WEIGHTINGS))
-        .collect()
-    )
-    return [
-        KnnScore(k, weighting, fmean(fold[weighting] for fold in errors if fold.k == k))
-        for k in sorted(counts)
-        for weighting in WEIGHTINGS
-    ]
+    counts = sorted(counts)
+
+    def predictions(labels: pa.Array, distances: pa.Array) -> pa.Array:
+        return running_means(labels, distances, counts)
+
+    grid = F.arrow_udf(predictions, "array<double>")("neighbours.label", "neighbours.distance")
+    found = index.nearest(queries, other_folds=True)
+    errors = cross_validated_errors(found.select("fold", "rent", grid.alias("predictions")))
+    return [KnnScore(*candidate, error) for candidate, error in zip(product(counts, WEIGHTINGS), errors)]
 
 
 def best_score(scores: Sequence[KnnScore]) -> KnnScore:

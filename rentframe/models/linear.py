@@ -10,6 +10,7 @@ solution of least norm.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import astuple, dataclass
 from functools import cached_property
@@ -18,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.functions.expressions import double_sql
+from rentframe.functions.expressions import double_sql, name_sql, text_sql
 from rentframe.kernels import triangular
 from rentframe.models.distributions import t_critical, t_two_sided
 from rentframe.models.features import Encoder, Feature
@@ -54,12 +55,6 @@ _RESIDUAL_TOLERANCE = 1e-12
 _MAX_INFLATION = 1e9
 
 
-def _sum_sql(terms: Sequence[str]) -> str:
-    """Add terms pairwise, which keeps the expression shallow however many there are."""
-    half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
-
-
 def reported_p(p_value: float) -> float:
     """Give a p-value as it is reported: 0 once it is too small to mean anything."""
     return 0.0 if p_value < P_VALUE_FLOOR else p_value
@@ -74,10 +69,22 @@ class LinearModel:
     coefficients: tuple[float, ...]
 
     def value(self) -> Column:
-        """Predict the target, as a native expression over the lease's own columns."""
-        intercept, *slopes = map(double_sql, self.coefficients)
-        terms = (f"{slope} * {feature.sql}" for slope, feature in zip(slopes, self.encoder.features))
-        return F.expr(_sum_sql([intercept, *terms]))
+        """Predict the target, as a native expression over the lease's own columns.
+
+        All indicators of a column become one lookup. A term for each would make Spark generate a
+        method too long for the JVM to compile.
+        """
+        constant, *slopes = self.coefficients
+        terms, premiums = [], defaultdict(list)
+        for slope, feature in zip(slopes, self.encoder.features):
+            column, rate = name_sql(feature.column), slope / feature.span
+            if feature.level is None:
+                terms.append(f"{double_sql(rate)} * ({column} - {double_sql(feature.low)})")
+            else:
+                constant -= rate * feature.low
+                premiums[column] += text_sql(feature.level), double_sql(rate)
+        terms += (f"coalesce(map({', '.join(pairs)})[{name}], 0D)" for name, pairs in premiums.items())
+        return F.expr(" + ".join([double_sql(constant), *terms]))
 
     def rent(self) -> Column:
         """Predict the rent; a logarithm is raised back without bias correction."""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Mapping, Sequence
+from itertools import groupby
+from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import double_sql
@@ -20,7 +22,7 @@ def regression_metrics(
     return rows.groupBy(*keys).agg(*metric_columns(truth, predicted))
 
 
-def metric_columns(truth: str = "rent", predicted: str = "predicted") -> list:
+def metric_columns(truth: str = "rent", predicted: str = "predicted") -> list[Column]:
     """Give the metrics as aggregates. ``mape`` is a fraction; ``r2`` is null for a constant truth."""
     error = f"({truth} - {predicted})"
     mse = f"avg({error} * {error})"
@@ -35,6 +37,20 @@ def metric_columns(truth: str = "rent", predicted: str = "predicted") -> list:
     return [F.expr(f"{sql} AS {name}") for name, sql in metrics.items()]
 
 
+def cross_validated_errors(rows: DataFrame) -> list[float]:
+    """Score rows of ``fold``, ``rent`` and one of ``predictions`` per candidate of a grid.
+
+    A candidate's score is the plain mean of its folds' mean absolute errors, whatever their sizes.
+    """
+    per_fold = (
+        rows.selectExpr("fold", "rent", "posexplode(predictions) AS (candidate, predicted)")
+        .groupBy("candidate", "fold")
+        .agg(F.expr("avg(abs(rent - predicted)) AS mae"))
+    )
+    by_candidate = groupby(sorted(per_fold.collect()), key=lambda fold: fold.candidate)
+    return [fmean(fold.mae for fold in folds) for _, folds in by_candidate]
+
+
 def residual_table(scored: DataFrame, noise: float = 1e-4) -> DataFrame:
     """Add what diagnostic plots need to rows of ``split``, ``rent`` and ``predicted``.
 

@@ -65,12 +65,11 @@ def shapley_values(
         .repartition(explained.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(blend, _BLEND_SCHEMA)
     )
-    exact_sum = "sum(cast(weight * predicted AS decimal(38, 15)))"
     totals = (
         predict(blends)
         .selectExpr("lease_id", "predicted", "inline(weights)")
         .groupBy("lease_id", "slot")
-        .agg(F.expr(f"double(round({exact_sum}, {_DECIMALS})) AS total"))
+        .agg(F.expr(f"round(sum(weight * predicted), {_DECIMALS}) AS total"))
         .groupBy("lease_id")
         .agg(F.expr("map_from_entries(collect_list(struct(slot, total))) AS totals"))
     )
@@ -103,5 +102,5 @@ def linear_shapley_values(
 
 def mean_importances(attributions: DataFrame) -> dict[str, float]:
     """Give each feature's mean absolute attribution."""
-    exact_sum = f"sum(cast(abs(phi) AS decimal(38, {_DECIMALS})))"
-    return dict(attributions.groupBy("feature").agg(F.expr(f"double({exact_sum}) / count(*)")).collect())
+    importance = F.round(F.avg(F.abs("phi")), _DECIMALS)
+    return dict(attributions.groupBy("feature").agg(importance).collect())

@@ -2,66 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe import schemas
-from rentframe.functions import fields, quarters
-from rentframe.functions.expressions import evaluated_once, name_sql
+from rentframe.functions import fields
+from rentframe.functions.expressions import name_sql
+from rentframe.functions.fields import Format, readable_sql
 from rentframe.operators.rows import Screened
 
-PARSERS = {
-    "rent": fields.decimal_number,
-    "x": fields.coordinate,
-    "y": fields.coordinate,
-    "no_of_bedroom": fields.bedroom_count,
-    "area_sqft": fields.area_midpoint,
-    "lease_date": fields.lease_month,
-    "ref_period": quarters.label_year,
+NUMBER_FIELDS = {
+    "rent": fields.DECIMAL,
+    "x": fields.COORDINATE,
+    "y": fields.COORDINATE,
+    "no_of_bedroom": fields.BEDROOMS,
 }
-ALL_FIELDS = tuple(PARSERS)
-NUMBER_FIELDS = ("rent", "x", "y", "no_of_bedroom")
-
-# The year always comes from the quarter under which the lease was published, not from its code.
-_TYPED_COLUMNS = {
-    **{name: f"_parsed.{name}" for name in NUMBER_FIELDS},
-    "area_sqft_formatted": "_parsed.area_sqft",
-    "lease_date": "make_date(_parsed.ref_period, _parsed.lease_date, 1)",
-    "lease_year": "_parsed.ref_period",
-    "lease_quarter": "int((_parsed.lease_date + 2) div 3)",
-    "lease_month": "_parsed.lease_date",
+ALL_FIELDS = {
+    **NUMBER_FIELDS,
+    "area_sqft": fields.AREA_BAND,
+    "lease_date": fields.MONTH_CODE,
+    "ref_period": fields.QUARTER_LABEL,
 }
 
 
-def _parse(raw: DataFrame, names: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    parsed = F.struct(*(PARSERS[name](F.col(name)).alias(name) for name in names))
-    return raw.select("*", evaluated_once(parsed).alias("_parsed"))
+def _values_sql(formats: Mapping[str, Format]) -> dict[str, str]:
+    return {name: form.value.format(name) for name, form in formats.items()}
 
 
-def _readable(names: Sequence[str] = ALL_FIELDS) -> Column:
-    return F.expr(" AND ".join(f"_parsed.{name} IS NOT NULL" for name in names))
+def _failed_fields_sql(formats: Mapping[str, Format]) -> str:
+    failures = (f"if({readable_sql({name: form})}, NULL, '{name}')" for name, form in formats.items())
+    return f"array_compact(array({', '.join(failures)}))"
 
 
-def _failed_fields(names: Sequence[str] = ALL_FIELDS) -> Column:
-    failures = ", ".join(f"if(_parsed.{name} IS NULL, '{name}', NULL)" for name in names)
-    return F.expr(f"array_compact(array({failures}))")
+def _screen(raw: DataFrame, formats: Mapping[str, Format]) -> Screened:
+    readable, failed = readable_sql(formats), F.expr(_failed_fields_sql(formats))
+    return Screened(raw.where(readable), raw.where(f"NOT {readable}").withColumn("failed_fields", failed))
 
 
-def _rejected(parsed: DataFrame, names: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    unreadable = parsed.where(~_readable(names))
-    return unreadable.withColumn("failed_fields", _failed_fields(names)).drop("_parsed")
-
-
-def _typed(parsed: DataFrame) -> DataFrame:
-    consumed = {*schemas.column_names(schemas.LEASE_TEXT), "_parsed"}
-    return parsed.selectExpr(
-        *(name_sql(name) for name in parsed.columns if name not in consumed),
-        *(
-            f"{_TYPED_COLUMNS.get(name, name)} AS {name}"
-            for name in schemas.column_names(schemas.CLEAN_LEASE)
-        ),
+def _typed(raw: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Shape the fields' values into a clean lease. The year is the quarter's, not the code's."""
+    year, month = values["ref_period"], values["lease_date"]
+    columns = {name: values[name] for name in NUMBER_FIELDS} | {
+        "area_sqft_formatted": values["area_sqft"],
+        "lease_year": year,
+        "lease_month": month,
+    }
+    derived = {
+        "lease_date": "make_date(lease_year, lease_month, 1)",
+        "lease_quarter": "int((lease_month + 2) div 3)",
+    }
+    clean = schemas.column_names(schemas.CLEAN_LEASE)
+    replaced = {*schemas.column_names(schemas.LEASE_TEXT), *clean}
+    return raw.withColumns({name: F.expr(sql) for name, sql in columns.items()}).selectExpr(
+        *(name_sql(name) for name in raw.columns if name not in replaced),
+        *(f"{derived.get(name, name)} AS {name}" for name in clean),
     )
 
 
@@ -71,29 +67,28 @@ def clean_leases(raw: DataFrame, on_error: str = "drop") -> DataFrame:
     Other columns, such as ids, are kept in front. A lease with an unreadable field is left out
     (``on_error='drop'``), keeps null in that field (``'null'``) or fails the job (``'raise'``).
     """
-    parsed = _parse(raw)
+    readable = readable_sql(ALL_FIELDS)
     if on_error == "drop":
-        parsed = parsed.where(_readable())
-    elif on_error == "raise":
-        message = F.concat_ws(" ", F.lit("unreadable lease fields:"), _failed_fields())
-        parsed = parsed.where(F.when(_readable(), True).otherwise(F.raise_error(message)))
-    elif on_error != "null":
-        raise ValueError(f"on_error must be 'drop', 'null' or 'raise', not {on_error!r}")
-    return _typed(parsed)
+        return _typed(raw.where(readable), _values_sql(ALL_FIELDS))
+    if on_error == "null":
+        return _typed(raw, {name: form.parse_sql(name) for name, form in ALL_FIELDS.items()})
+    if on_error == "raise":
+        failure = f"raise_error(concat_ws(' ', 'unreadable:', {_failed_fields_sql(ALL_FIELDS)}))"
+        return _typed(raw.where(f"if({readable}, true, {failure})"), _values_sql(ALL_FIELDS))
+    raise ValueError(f"on_error must be 'drop', 'null' or 'raise', not {on_error!r}")
 
 
 def screen_leases(raw: DataFrame) -> Screened:
     """Clean the valid leases; the others stay unchanged and gain ``failed_fields``."""
-    parsed = _parse(raw)
-    return Screened(_typed(parsed.where(_readable())), _rejected(parsed))
+    valid, invalid = _screen(raw, ALL_FIELDS)
+    return Screened(_typed(valid, _values_sql(ALL_FIELDS)), invalid)
 
 
 def screen_lease_numbers(raw: DataFrame) -> Screened:
     """Type only rent, coordinates and bedrooms, leaving area bands and the month code as text."""
-    parsed = _parse(raw, NUMBER_FIELDS)
-    typed = {name: F.col(f"_parsed.{name}") for name in NUMBER_FIELDS}
-    accepted = parsed.where(_readable(NUMBER_FIELDS)).withColumns(typed).drop("_parsed")
-    return Screened(accepted, _rejected(parsed, NUMBER_FIELDS))
+    valid, invalid = _screen(raw, NUMBER_FIELDS)
+    numbers = {name: F.expr(sql) for name, sql in _values_sql(NUMBER_FIELDS).items()}
+    return Screened(valid.withColumns(numbers), invalid)
 
 
 def property_positions(raw: DataFrame) -> DataFrame:
@@ -101,8 +96,8 @@ def property_positions(raw: DataFrame) -> DataFrame:
 
     This reads two columns and parses each distinct text once, where cleaning reads seven.
     """
-    texts = raw.select("x", "y").distinct()
-    return _parse(texts, ("x", "y")).select("_parsed.*").dropna()
+    position = ", ".join(f"{fields.COORDINATE.parse_sql(axis)} AS {axis}" for axis in "xy")
+    return raw.select("x", "y").distinct().selectExpr(f"inline(array(struct({position})))").dropna()
 
 
 def rejected_fields(rejected: DataFrame, keys: Sequence[str] = ("lease_id",)) -> DataFrame:

@@ -185,7 +185,8 @@ class _PartitionedIndex(NeighbourIndex):
                 f"int(pmod(xxhash64({key}), {one}s)) AS {one}",
                 f"explode(sequence(0, {every}s - 1)) AS {every}",
             )
-            return placed.repartition(tasks or 1, *task)
+            # Fresh names keep the two sides apart even if they stem from the same table.
+            return placed.toDF(*placed.columns).repartition(tasks or 1, *task)
 
         def answer(askers: pa.Table, members: pa.Table) -> pa.Table:
             if askers.num_rows and members.num_rows:

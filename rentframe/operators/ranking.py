@@ -84,7 +84,8 @@ def quantile_arrays(
     )
     if largest_group is None or largest_group > VALUES_IN_MEMORY:
         counted = materialise(counted)
-        largest_group = counted.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
+        sizes = counted.groupBy(F.xxhash64(F.lit(0), *keys)).count()
+        largest_group = sizes.agg(F.max("count")).collect()[0][0] or 0
 
     if largest_group <= VALUES_IN_MEMORY:
         quantiles = f"percentile(value, array({', '.join(map(double_sql, levels))}), copies)"

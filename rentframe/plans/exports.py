@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentframe import schemas
-from rentframe.functions.fields import decimal_number
+from rentframe.functions.fields import DECIMAL
 from rentframe.operators.cleaning import screen_lease_numbers, screen_leases
 from rentframe.operators.quartiles import in_quartile_periods, with_quartiles
 from rentframe.operators.rows import Screened
@@ -81,7 +80,7 @@ def transform_merged_csv(
     records, rejected = merged_records(spark, input_folder)
     valid, invalid = screen_leases(records)
     figures = schemas.column_names(schemas.QUARTILE_FIGURES)
-    typed = valid.withColumns({name: decimal_number(F.col(name)) for name in figures})
+    typed = valid.withColumns({name: DECIMAL.parse(name) for name in figures})
     extract = Extract(typed, rejected | {"leases": invalid})
     return _export(extract, schemas.REPORTING_CSV, output_folder, quarantine_folder)
 

@@ -124,7 +124,7 @@ def reporting_linear_study(
     counted once. Missing-value counts, landed correlations, coefficients, fit summaries and
     training residuals go to ``output_folder``.
     """
-    report = materialise(read_csv(spark, csv_folder, IDENTIFIED_REPORTING_CSV))
+    report = read_csv(spark, csv_folder, IDENTIFIED_REPORTING_CSV)
     needed = {"lease_id", *presets.REPORTING_VARIABLES, *presets.CATEGORICAL_FEATURES}
     needed = sorted(needed.union(*presets.REPORTING_FEATURES.values()))
     tables = split_segments(materialise(report.select(needed).distinct()))

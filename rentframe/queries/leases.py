@@ -48,11 +48,10 @@ def first_leases(spark: SparkSession, data_dir: str, count: int = 5) -> DataFram
 
 def area_band_midpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every floor area band in use, the number that stands for it and its lease count."""
-    band = F.col("area_sqft")
-    bands = read_input(spark, data_dir, "raw_leases").groupBy(band)
+    bands = read_input(spark, data_dir, "raw_leases").groupBy("area_sqft")
     return bands.agg(
-        fields.area_band_kind(band).alias("band_kind"),
-        fields.area_midpoint(band).alias("midpoint"),
+        fields.area_band_kind("area_sqft").alias("band_kind"),
+        fields.AREA_BAND.parse("area_sqft").alias("midpoint"),
         F.count("*").alias("leases"),
     )
 

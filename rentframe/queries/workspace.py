@@ -14,7 +14,7 @@ from rentframe.runtime import run_together, scratch_folder, unique_name
 from rentframe.sources.landing import land_files, land_responses
 from rentframe.sources.tables import read_input, scratch_database
 
-_FILE_IDS = {"stop_feed": "doc_id", "merged_csv": "file_id"}
+_WHOLE_FILES = {"stop_feed": ("doc_id", "xml"), "merged_csv": ("file_id", "csv")}
 
 
 class Workspace:
@@ -63,8 +63,8 @@ class Workspace:
         """Restore archived deliveries as the files in which they landed, and give the folders."""
 
         def restore(archive: str, folder: str) -> str:
-            if archive in _FILE_IDS:
-                land_files(self.read(archive), _FILE_IDS[archive], folder)
+            if archive in _WHOLE_FILES:
+                land_files(self.read(archive), *_WHOLE_FILES[archive], folder)
             else:
                 land_responses(self.read(archive), folder)
             return folder

@@ -59,6 +59,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Give the operating system's path for a ``file:`` location, and None for any other kind."""
+    file_system, location = _resolve(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file on any file system that Spark can write."""
     file_system, location = _resolve(spark, path)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe import schemas
-from rentframe.functions.expressions import evaluated_once
-from rentframe.functions.fields import decimal_number, finite_or_null
+from rentframe.functions.expressions import evaluated_once, finite_sql
+from rentframe.functions.fields import DECIMAL
 from rentframe.functions.quarters import is_published
 from rentframe.operators.rows import Screened, last_per_key
 from rentframe.sources.landing import QUARTER_FOLDER, RESPONSE_OPTIONS
@@ -240,9 +240,9 @@ def lease_records(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def _json_number(name: str) -> Column:
     """Read a leaf as a number. An exponent is accepted in a JSON number but not in text."""
-    text = F.expr(f"string({name})")
-    with_exponent = F.expr(f"if(schema_of_variant({name}) = 'DOUBLE', double({name}), NULL)")
-    return F.coalesce(decimal_number(text), finite_or_null(with_exponent))
+    number = f"try_cast({name} AS double)"
+    with_exponent = f"if(schema_of_variant({name}) = 'DOUBLE' AND {finite_sql(number)}, {number}, NULL)"
+    return F.expr(f"coalesce({DECIMAL.parse_sql(f'string({name})')}, {with_exponent})")
 
 
 def quartile_records(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -7,15 +7,23 @@ can be split and hold any number of responses. XML and CSV files are landed as t
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.functions.expressions import text_sql
 from rentframe.functions.quarters import quarter_folder
+from rentframe.kernels.files import write_files
+from rentframe.runtime import mounted_path
 
 QUARTER_FOLDER = "quarter"
-MIN_SHELVES = 16
 RESPONSE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
+# Spark passes over a file of no bytes, so an empty body is landed as a blank line.
+EMPTY_FILE = "\n"
+
 
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add feed responses to a landing folder; those for a quarter go to that quarter's folder."""
@@ -26,16 +34,23 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     writer.options(**RESPONSE_OPTIONS).json(folder, mode="append")
 
 
-def land_files(files: DataFrame, id_column: str, folder: str) -> None:
-    """Write the ``body`` of each distinct id as a file, in a folder that is named after the id.
+def land_files(files: DataFrame, id_column: str, extension: str, folder: str) -> None:
+    """Write the ``body`` of each distinct id as a file of its own.
 
-    Those folders are dealt over shelves, so that no single folder has to list them all.
+    On a mounted folder the file is ``<id>.<extension>``. Elsewhere only Spark's writer has access,
+    and as it picks file names itself, each file goes to a folder ``<id_column>=<id>``.
     """
-    shelves = max(files.sparkSession.sparkContext.defaultParallelism, MIN_SHELVES)
-    shelf = F.pmod(F.xxhash64(id_column), F.lit(shelves)).alias("shelf")
-    shelved = files.select(shelf, id_column, "body").dropDuplicates([id_column])
-    writer = shelved.repartition(shelves, "shelf").write.partitionBy("shelf", id_column)
-    writer.mode("append").text(folder)
+    distinct = files.select(id_column, "body").dropDuplicates([id_column])
+    mounted = mounted_path(files.sparkSession, folder)
+    if mounted is None:
+        distinct.write.partitionBy(id_column).mode("append").text(folder)
+        return
+    Path(mounted).mkdir(parents=True, exist_ok=True)
+    named = distinct.select(
+        F.concat_ws(".", id_column, F.lit(extension)).alias("name"),
+        F.expr(f"binary(if(body != '', body, {text_sql(EMPTY_FILE)})) AS content"),
+    )
+    named.mapInArrow(partial(write_files, folder=mounted), "name string").count()
 
 
 def file_number(id_column: str) -> Column:
@@ -45,6 +60,6 @@ def file_number(id_column: str) -> Column:
     any other way gets a hash of its path.
     """
     path = F.col("_metadata.file_path")
-    patterns = (rf"/{id_column}=(-?[0-9]+)/[^/]*\z", r"/([0-9]+)\.[^/]*\z")
+    patterns = (rf"/{id_column}=(-?[0-9]+)/[^/]*\z", r"/(-?[0-9]+)\.[^/]*\z")
     numbers = (F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in patterns)
     return F.coalesce(*numbers, F.xxhash64(path)).alias(id_column)

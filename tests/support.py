@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -88,3 +90,17 @@ def raw_lease(lease_id: int, **changes) -> dict:
         "ref_period": "2023Q1",
         **changes,
     }
+
+
+def lease_response(doc_id: int, rents: Iterable = (), day: int = 1, **changes) -> dict:
+    """Give a sound lease response, fetched on a day of March 2024, with one lease per rent."""
+    leases = [{"leaseDate": "0223", "areaSqft": "900-1100", "rent": rent} for rent in rents]
+    return {
+        "doc_id": doc_id,
+        "ref_period": "2023Q1",
+        "slice_id": 0,
+        "fetched_at": datetime(2024, 3, day),
+        "http_status": 200,
+        "body": json.dumps({"Result": [{"x": "28001.642", "y": "38744.572", "rental": leases}]}),
+        **changes,
+    }
