@@ -172,6 +172,15 @@ def short_distance(start: str, end: str) -> Column:
     return F.expr(f"sqrt({squared}) * (1 + ({squared}) / {double_sql(24 * MEAN_RADIUS**2)})")
 
 
+def longest_chord(path_length: Column) -> Column:
+    """Bound the straight line between two points by the length of a path over the surface.
+
+    The ellipsoid is nowhere flatter than at the poles, so no path is straighter than an arc there.
+    """
+    diameter = 2 * EQUATOR_RADIUS**2 / POLAR_RADIUS
+    return F.sin(path_length / diameter) * diameter
+
+
 def _on_great_circle(shortfall: str, body: str) -> str:
     """SQL for ``body`` on the auxiliary sphere, the points being ``pi - shortfall`` apart."""
     return _let(

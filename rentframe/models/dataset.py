@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.functions.expressions import finite_sql, name_sql
-from rentframe.models.features import Encoder
+from rentframe.models.features import Encoder, Feature
 from rentframe.models.presets import CATEGORICAL_FEATURES
 from rentframe.models.split import FOLD_COUNTS, SEED, TEST_SHARE, Split, draw_key
 from rentframe.operators.rows import require_known
@@ -81,9 +81,8 @@ class Dataset:
 
     def with_features(self, names: Iterable[str]) -> Dataset:
         """Keep the named features. An indicator that the encoding lacks is skipped."""
-        prefixes = tuple(f"{column}_" for column in self.categorical)
         known = self.encoder.names
-        wanted = (name for name in names if name in known or not name.startswith(prefixes))
+        wanted = (n for n in names if n in known or Feature.named(n, self.categorical).level is None)
         return replace(self, encoder=self.encoder.keep(wanted))
 
     def spread(self) -> Dataset:

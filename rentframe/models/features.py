@@ -24,6 +24,14 @@ class Feature:
     low: float = 0.0
     span: float = 1.0
 
+    @classmethod
+    def named(cls, name: str, categorical: Sequence[str]) -> Feature:
+        """Give the unscaled feature of this name, knowing which columns have indicators."""
+        for column in categorical:
+            if name.startswith(f"{column}_"):
+                return cls(column, name.removeprefix(f"{column}_"))
+        return cls(name)
+
     @property
     def name(self) -> str:
         """The column's name, followed for an indicator by its level: 'district_04'."""

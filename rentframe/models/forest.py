@@ -16,15 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rentframe.kernels import trees
 from rentframe.kernels.arrays import matrix, rows_as_lists, vector
 from rentframe.kernels.trees import ABSOLUTE_ERROR, LEAF, NO_FOLD, POISSON, SQUARED_ERROR
 from rentframe.models.dataset import Dataset
-from rentframe.models.features import Encoder
+from rentframe.models.features import Encoder, Feature
 from rentframe.models.metrics import cross_validated_errors
+from rentframe.models.presets import CATEGORICAL_FEATURES
 from rentframe.models.split import SEED
 from rentframe.operators.ranking import exact_quantiles, quantile_arrays
 from rentframe.operators.rows import require_known
@@ -150,9 +151,12 @@ class Forest:
         return reached
 
     @classmethod
-    def from_node_table(cls, nodes: DataFrame, encoder: Encoder) -> Forest:
-        """Rebuild a forest for scoring from its node table and the encoder it was grown with."""
-        rows = nodes.collect()
+    def from_nodes(
+        cls, rows: Sequence[Row], categorical: Sequence[str] = CATEGORICAL_FEATURES
+    ) -> Forest:
+        """Rebuild a forest on unscaled features, for scoring, from the rows of its node table."""
+        names = sorted({row.feature for row in rows} - {None})
+        encoder = Encoder(tuple(Feature.named(name, categorical) for name in names))
         shape = (max(r.tree_no for r in rows) + 1, 2 ** max(r.node_no for r in rows).bit_length())
         forest = _unsplit_forest(encoder, shape)
         for row in rows:
@@ -160,7 +164,7 @@ class Forest:
             if row.feature is None:
                 forest.leaf_rent[place] = row.leaf_rent
             else:
-                forest.feature[place] = encoder.names.index(row.feature)
+                forest.feature[place] = names.index(row.feature)
                 forest.threshold[place] = row.threshold
         return forest
 

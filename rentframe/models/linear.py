@@ -16,7 +16,7 @@ from dataclasses import astuple, dataclass
 from functools import cached_property
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import double_sql, name_sql, text_sql
@@ -40,8 +40,7 @@ COEFFICIENT_SCHEMA = (
 )
 ELIMINATION_SCHEMA = "term string, dropped_step int, p_value double, coefficient double"
 RANKING_SCHEMA = "rank_no int, term string, coefficient double, magnitude double"
-
-_MODEL_SCHEMA = (
+TERM_SCHEMA = (
     "target string, position int, coefficient double, "
     "column string, level string, low double, span double"
 )
@@ -94,19 +93,19 @@ class LinearModel:
         """Add the ``predicted`` rent, which is null where a numeric feature is missing."""
         return leases.withColumn("predicted", F.when(self.encoder.is_complete(), self.rent()))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model as a Parquet table with one row per term, levels and scaling included."""
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        """Give the model as a table with one row per term, levels and scaling included."""
         features = [(None, None, None, None), *map(astuple, self.encoder.features)]
         rows = [
             (self.target, position, coefficient, *feature)
             for position, (coefficient, feature) in enumerate(zip(self.coefficients, features))
         ]
-        small_table(spark, rows, _MODEL_SCHEMA).coalesce(1).write.parquet(folder, mode="overwrite")
+        return small_table(spark, rows, TERM_SCHEMA)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
-        """Read a model that ``save`` wrote."""
-        terms = sorted(spark.read.schema(_MODEL_SCHEMA).parquet(folder).collect())
+    def from_terms(cls, rows: Sequence[Row]) -> LinearModel:
+        """Rebuild a model from the rows of its ``term_table``."""
+        terms = sorted(rows, key=lambda term: term.position)
         features = tuple(Feature(t.column, t.level, t.low, t.span) for t in terms[1:])
         return cls(terms[0].target, Encoder(features), tuple(t.coefficient for t in terms))
 

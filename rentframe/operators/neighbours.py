@@ -35,10 +35,10 @@ SAMPLE_PER_CELL = 32
 
 
 class NeighbourIndex(ABC):
-    """Members, arranged so that the nearest ones to each query can be found.
+    """Members, arranged so that the ones near to each query can be found.
 
-    A search adds ``neighbours`` to the queries: an array of ``(order, id, distance, label)``
-    sorted by ``order``, the squared Euclidean distance to ten decimals, and then by ``id``.
+    A neighbour is a struct of ``order``, ``id``, ``distance`` and ``label``. Neighbours are sorted
+    by ``order``, the squared Euclidean distance to ten decimals, and then by ``id``.
     """
 
     def __init__(self, members: DataFrame, k: int):
@@ -50,38 +50,38 @@ class NeighbourIndex(ABC):
 
     @staticmethod
     def build(members: DataFrame, k: int) -> NeighbourIndex:
-        """Index rows of ``id``, ``features``, ``label`` and optionally ``fold`` for ``k`` neighbours.
-
-        Of members with equal features, only the ``k`` lowest ids can ever be returned. Spark
-        applies that limit before it shuffles, so even a huge group of copies costs ``k`` rows.
-        """
-        if measured_bytes(members) <= BROADCAST_BYTES:
-            return _BroadcastIndex(members, k)
-        alike = [name for name in ("features", "fold") if name in members.columns]
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*alike), *alike).orderBy("id"))
-        numbered = members.withColumn("_copy_no", copy_no)
-        return _PartitionedIndex(materialise(numbered.where(f"_copy_no <= {k}").drop("_copy_no")), k)
+        """Index rows of ``id``, ``features``, ``label`` and perhaps ``fold`` for k neighbours."""
+        small = measured_bytes(members) <= BROADCAST_BYTES
+        return _BroadcastIndex(members, k) if small else _PartitionedIndex(members, k)
 
     def nearest(
         self, queries: DataFrame, slack: float = 0.0, other_folds: bool = False
     ) -> DataFrame:
-        """Find the ``k`` members nearest to each query's ``features``.
+        """Add ``neighbours``, the ``k`` members nearest to each query's ``features``.
 
         With ``other_folds``, members that share the query's ``fold`` are passed over. With a
         ``slack`` above 0, a neighbour may be farther than the true one by that fraction.
         """
-        return self._search(queries, Request(self.k, slack, other_folds))
+        return self._whole_answers(queries, Request(self.k, slack, other_folds))
 
     def within(self, queries: DataFrame) -> DataFrame:
-        """Find the members within each query's ``radius``, at most ``k`` for equal features."""
-        return self._search(queries, Request(None))
+        """Give one row for each query and ``neighbour`` within the query's ``radius``.
+
+        Of members with equal features, only the ``k`` lowest ids are sure to be among them.
+        """
+        answers = self._partial_answers(queries, Request(None))
+        return answers.selectExpr(*map(name_sql, queries.columns), "explode(neighbours) AS neighbour")
 
     def _answered(self, queries: DataFrame) -> StructType:
         return StructType([*queries.schema, StructField("neighbours", self._result_type)])
 
     @abstractmethod
-    def _search(self, queries: DataFrame, request: Request) -> DataFrame:
-        """Add ``neighbours`` to the queries."""
+    def _whole_answers(self, queries: DataFrame, request: Request) -> DataFrame:
+        """Give each query once, with all its ``neighbours``."""
+
+    @abstractmethod
+    def _partial_answers(self, queries: DataFrame, request: Request) -> DataFrame:
+        """Give each query with the ``neighbours`` that one task found, once per task."""
 
 
 class _BroadcastIndex(NeighbourIndex):
@@ -90,7 +90,7 @@ class _BroadcastIndex(NeighbourIndex):
         table = members.toArrow()
         self._members = members.sparkSession.sparkContext.broadcast(table) if len(table) else None
 
-    def _search(self, queries: DataFrame, request: Request) -> DataFrame:
+    def _whole_answers(self, queries: DataFrame, request: Request) -> DataFrame:
         members, k, block_rows = self._members, self.k, QUERIES_PER_TASK
         if members is None:
             return queries.withColumn("neighbours", F.array().cast(self._result_type))
@@ -103,23 +103,29 @@ class _BroadcastIndex(NeighbourIndex):
 
         return queries.mapInArrow(answer, self._answered(queries))
 
+    def _partial_answers(self, queries: DataFrame, request: Request) -> DataFrame:
+        return self._whole_answers(queries, request)
+
 
 class _PartitionedIndex(NeighbourIndex):
     def __init__(self, members: DataFrame, k: int):
         super().__init__(members, k)
-        self._router = router = _cut_space(members)
+        members = materialise(_first_copies(members, k))
+        self._router = _cut_space(members)
         self._members = materialise(members.withColumn("_cell", self._home_cell()))
 
-        axes = range(len(router.root.low))
-        self._cells = materialise(
+        axes = range(len(self._router.root.low))
+        cells = materialise(
             self._members.groupBy("_cell").agg(
                 F.expr(f"int(ceil(count(*) / {2 * MEMBERS_PER_TASK})) AS _parts"),
                 F.expr(f"array({', '.join(f'min(features[{axis}])' for axis in axes)}) AS low"),
                 F.expr(f"array({', '.join(f'max(features[{axis}])' for axis in axes)}) AS high"),
             )
         )
-        bounds = self._cells.toArrow()
-        router.widen(vector(bounds["_cell"]), matrix(bounds["low"]), matrix(bounds["high"]))
+        bounds = cells.toArrow()
+        self._router.widen(vector(bounds["_cell"]), matrix(bounds["low"]), matrix(bounds["high"]))
+        self._parts = cells.select("_cell", "_parts")
+        self._has_crowded_cells = vector(bounds["_parts"]).max() > 1
 
     def _home_cell(self) -> Column:
         router = self._router
@@ -133,51 +139,54 @@ class _PartitionedIndex(NeighbourIndex):
         router = self._router
 
         def others(features: pa.Array, radius: pa.Array) -> pa.Array:
-            queries = pa.table({"features": features, "radius": radius})
-            return other_cells(router, queries, request)
+            return other_cells(router, pa.table({"features": features, "radius": radius}), request)
 
         return F.arrow_udf(others, "array<int>")("features", "radius")
 
-    def _search(self, queries: DataFrame, request: Request) -> DataFrame:
-        numbered = queries.withColumns(
-            {"_query": F.monotonically_increasing_id(), "_cell": self._home_cell()}
-        )
-        at_home = materialise(self._meet(numbered, request))
+    def _partial_answers(self, queries: DataFrame, request: Request) -> DataFrame:
+        cells = F.explode(F.array_append(self._other_cells(request), self._home_cell()))
+        return self._meet(_numbered(queries).withColumn("_cell", cells), request)
+
+    def _whole_answers(self, queries: DataFrame, request: Request) -> DataFrame:
+        columns = [name_sql(name) for name in queries.columns]
+        nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})"
+        at_home = self._meet(_numbered(queries).withColumn("_cell", self._home_cell()), request)
+        if self._has_crowded_cells:
+            at_home = at_home.groupBy("_query").agg(
+                *(F.expr(f"first({name}) AS {name}") for name in columns),
+                F.expr(f"{nearest} AS neighbours"),
+            )
+        at_home = materialise(at_home)
 
-        radius = "radius"
-        if request.k:
-            radius = f"coalesce(get(neighbours, {request.k - 1}).distance, double('inf'))"
-        fold = ["fold"] if request.other_folds else []
-        visits = at_home.selectExpr("_query", "features", *fold, f"{radius} AS radius")
+        visits = at_home.selectExpr(
+            "_query",
+            "features",
+            *(["fold"] if request.other_folds else []),
+            f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf')) AS radius",
+        )
         elsewhere = (
             self._meet(visits.withColumn("_cell", F.explode(self._other_cells(request))), request)
             .where("size(neighbours) > 0")
             .groupBy("_query")
-            .agg(F.flatten(F.collect_list("neighbours")).alias("_more"))
+            .agg(F.expr(f"{nearest} AS _more"))
         )
-
-        merged = "sort_array(concat(neighbours, _more))"
-        if request.k:
-            merged = f"slice({merged}, 1, {request.k})"
-        return (
-            at_home.join(elsewhere, "_query", "left")
-            .withColumn("neighbours", F.expr(f"coalesce({merged}, neighbours)"))
-            .select(*map(name_sql, queries.columns), "neighbours")
+        merged = f"slice(sort_array(concat(neighbours, _more)), 1, {self.k})"
+        return at_home.join(elsewhere, "_query", "left").selectExpr(
+            *columns, f"coalesce({merged}, neighbours) AS neighbours"
         )
 
     def _meet(self, visits: DataFrame, request: Request) -> DataFrame:
-        """Search each visit's ``_cell``, giving one row per visit.
+        """Search each visit's ``_cell``, giving one row per visit and part of the cell.
 
         A crowded cell is dealt into parts and a much-visited one into shifts, and each task takes
-        one part and one shift. The visits are materialised first, which also fixes their numbers.
+        one part and one shift. The broadcast that says how many holds one row per cell.
         """
         task, k = ("_cell", "_part", "_shift"), self.k
         arrow_type = to_arrow_type(self._result_type)
         visits = materialise(visits)
         shifts = F.expr(f"int(ceil(count(*) / {QUERIES_PER_TASK})) AS _shifts")
-        load = visits.groupBy("_cell").agg(shifts).join(self._cells.drop("low", "high"), "_cell")
-        load = materialise(load)
-        tasks, most_parts = load.selectExpr("sum(bigint(_shifts) * _parts)", "max(_parts)").first()
+        load = materialise(visits.groupBy("_cell").agg(shifts).join(self._parts, "_cell"))
+        tasks = load.selectExpr("sum(bigint(_shifts) * _parts)").collect()[0][0] or 1
 
         def dealt(rows: DataFrame, key: str, one: str, every: str) -> DataFrame:
             placed = rows.join(F.broadcast(load), "_cell").selectExpr(
@@ -186,7 +195,7 @@ class _PartitionedIndex(NeighbourIndex):
                 f"explode(sequence(0, {every}s - 1)) AS {every}",
             )
             # Fresh names keep the two sides apart even if they stem from the same table.
-            return placed.toDF(*placed.columns).repartition(tasks or 1, *task)
+            return placed.toDF(*placed.columns).repartition(tasks, *task)
 
         def answer(askers: pa.Table, members: pa.Table) -> pa.Table:
             if askers.num_rows and members.num_rows:
@@ -195,31 +204,29 @@ class _PartitionedIndex(NeighbourIndex):
 
         askers = dealt(visits, "_query", one="_shift", every="_part")
         members = dealt(self._members, "id", one="_part", every="_shift")
-        answers = (
-            askers.groupBy(*task)
-            .cogroup(members.groupBy(*task))
-            .applyInArrow(answer, self._answered(askers))
-            .drop("_part", "_shift")
-        )
-        return answers if most_parts in (None, 1) else _merge_parts(answers, request.k)
+        meetings = askers.groupBy(*task).cogroup(members.groupBy(*task))
+        return meetings.applyInArrow(answer, self._answered(askers)).drop(*task)
 
 
-def _merge_parts(answers: DataFrame, k: int | None) -> DataFrame:
-    """Fold the answers that the parts of a cell gave to the same visit."""
-    visit = ["_query", "_cell"]
-    others = [name for name in answers.columns if name not in (*visit, "neighbours")]
-    merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
-    return answers.groupBy(*visit).agg(
-        *(F.first(name_sql(name)).alias(name) for name in others),
-        (F.slice(merged, 1, k) if k else merged).alias("neighbours"),
-    )
+def _numbered(queries: DataFrame) -> DataFrame:
+    """Number the queries. ``_meet`` materialises them at once, so a retry can't renumber them."""
+    return queries.withColumn("_query", F.monotonically_increasing_id())
+
+
+def _first_copies(members: DataFrame, k: int) -> DataFrame:
+    """Of members with equal features and fold, keep the ``k`` lowest ids; no other can be returned.
+
+    Spark applies such a limit before it shuffles, so a huge group of copies costs k rows a task.
+    """
+    alike = [name for name in ("features", "fold") if name in members.columns]
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(*alike), *alike).orderBy("id"))
+    return members.withColumn("_copy_no", copy_no).where(f"_copy_no <= {k}").drop("_copy_no")
 
 
 def _cut_space(members: DataFrame) -> BoxTree:
     """Place the cell borders on a sample. It decides how even the cells are, never the result."""
     population = members.count()
     cores = members.sparkSession.sparkContext.defaultParallelism
-    cells = min(max(math.ceil(population / MEMBERS_PER_TASK), cores), MAX_CELLS)
-    size = cells * SAMPLE_PER_CELL
+    size = SAMPLE_PER_CELL * min(max(math.ceil(population / MEMBERS_PER_TASK), cores), MAX_CELLS)
     sample = members.select("features").sample(min(size / population, 1.0), seed=0).limit(2 * size)
     return BoxTree(matrix(sample.toArrow()["features"]), SAMPLE_PER_CELL)

@@ -143,15 +143,15 @@ def buffer_pairs(
     pairs = stops_in_buffer(lease_locations(leases if positions is None else positions), stops, km)
     pairs = materialise(pairs.select(*POSITION, *stop_columns))
     counts = pairs.groupBy(*POSITION).agg(F.count("*").alias("num_bus_stops"))
-    counted = pairs.join(counts, list(POSITION))
+    counted = lookup_join(pairs, counts, POSITION)
     return lookup_join(leases, counted, POSITION).fillna({"num_bus_stops": 0})
 
 
 def nearest_stops(locations: DataFrame, stops: DataFrame) -> DataFrame:
     """Give each position's nearest stop on the ellipsoid, however far; the first listed wins a tie.
 
-    The stop nearest in a straight line gives a path length to beat. No path is shorter than its
-    straight line, so only stops within that length in a straight line need to be measured.
+    The stop nearest in a straight line gives a path length to beat. That bounds the straight line
+    to any stop that could beat it, and only those few are measured.
     """
     locations = materialise(locations.select(*POSITION, *_DEGREES))
     stop = F.struct("stop_seq", "details", *_STOP_DEGREES)
@@ -164,14 +164,14 @@ def nearest_stops(locations: DataFrame, stops: DataFrame) -> DataFrame:
         k=1,
     )
 
-    def measured(found: DataFrame) -> DataFrame:
-        pairs = found.selectExpr(*POSITION, *_DEGREES, "features", "inline(neighbours.label)")
-        return geodesy.with_distance(pairs, _DEGREES, _STOP_DEGREES)
-
+    place = [*POSITION, *_DEGREES, "features"]
     located = locations.where("latitude IS NOT NULL")
-    first = measured(index.nearest(located.withColumn("features", geodesy.space_position(*_DEGREES))))
-    bounded = first.selectExpr(*POSITION, *_DEGREES, "features", "distance_m + 0.001 AS radius")
-    rivals = measured(index.within(materialise(bounded)))
+    located = located.withColumn("features", geodesy.space_position(*_DEGREES))
+    first = index.nearest(located).selectExpr(*place, "inline(neighbours.label)")
+    radius = geodesy.longest_chord(F.col("distance_m")) + 0.001
+    bounded = geodesy.with_distance(first, _DEGREES, _STOP_DEGREES).select(*place, radius.alias("radius"))
+    rivals = index.within(materialise(bounded)).select(*place, "neighbour.label.*")
+    rivals = geodesy.with_distance(rivals, _DEGREES, _STOP_DEGREES)
     nearest = first_per_key(
         rivals.select(*POSITION, "stop_seq", "details", "distance_m"),
         POSITION,

@@ -14,6 +14,7 @@ from rentframe.operators.cleaning import clean_leases, property_positions
 from rentframe.operators.joins import lookup_join
 from rentframe.operators.proximity import with_buffer_counts, with_stop_count
 from rentframe.operators.quartiles import PROJECT_QUARTER
+from rentframe.operators.ranking import with_rank
 from rentframe.operators.rows import stack_labelled
 from rentframe.runtime import run_together
 from rentframe.sources.csv_files import read_csv
@@ -62,8 +63,14 @@ def model_inputs(leases: DataFrame, quartiles: DataFrame) -> dict[str, DataFrame
 def build_model_tables(
     leases: DataFrame, quartiles: DataFrame, landed_table: str, nonlanded_table: str
 ) -> DataFrame:
-    """Replace both model tables from cleaned leases with stop counts, and return them stacked."""
+    """Replace both model tables from cleaned leases with stop counts, and return them stacked.
+
+    The leases of the monthly refresh have no ``lease_id``; they are numbered in feed order.
+    """
     spark = leases.sparkSession
+    if "lease_id" not in leases.columns:
+        numbered = with_rank(leases, [], schemas.column_names(schemas.FEED_POSITION))
+        leases = numbered.withColumnRenamed("rank_no", "lease_id")
     names = {LANDED: landed_table, NONLANDED: nonlanded_table}
     inputs = model_inputs(leases, quartiles)
     run_together(spark, *(partial(replace_table, inputs[s], name) for s, name in names.items()))

@@ -22,7 +22,6 @@ from rentframe.runtime import materialise, run_together, small_table
 from rentframe.sources.csv_files import read_csv
 
 SELECTED = "log_rent_selected"
-IDENTIFIED_REPORTING_CSV = f"lease_id bigint, {schemas.REPORTING_CSV}"
 
 _SCORES = "split string, n_rows bigint, n_features int, r2 double, mae double, mse double, rmse double"
 
@@ -116,18 +115,27 @@ def linear_rent_study(
 
 
 def reporting_linear_study(
-    spark: SparkSession, csv_folder: str, output_folder: str, rescale_test: bool = False
+    spark: SparkSession,
+    csv_folder: str,
+    output_folder: str,
+    has_ids: bool = False,
+    rescale_test: bool = False,
 ) -> DataFrame:
     """Fit rent per segment on the reporting CSV, without quartiles or stop counts, and score it.
 
-    The CSV starts with a ``lease_id``, by which a lease that repeated quartiles have multiplied is
-    counted once. Missing-value counts, landed correlations, coefficients, fit summaries and
-    training residuals go to ``output_folder``.
+    With ``has_ids`` the CSV starts with a ``lease_id``, by which a lease that repeated quartiles
+    have multiplied counts once; otherwise every record is a lease. Missing-value counts, landed
+    correlations, coefficients, fit summaries and training residuals go to ``output_folder``.
     """
-    report = read_csv(spark, csv_folder, IDENTIFIED_REPORTING_CSV)
-    needed = {"lease_id", *presets.REPORTING_VARIABLES, *presets.CATEGORICAL_FEATURES}
+    needed = {*presets.REPORTING_VARIABLES, *presets.CATEGORICAL_FEATURES}
     needed = sorted(needed.union(*presets.REPORTING_FEATURES.values()))
-    tables = split_segments(materialise(report.select(needed).distinct()))
+    if has_ids:
+        report = read_csv(spark, csv_folder, f"lease_id bigint, {schemas.REPORTING_CSV}")
+        leases = report.select("lease_id", *needed).distinct()
+    else:
+        report = read_csv(spark, csv_folder, schemas.REPORTING_CSV)
+        leases = report.select(F.monotonically_increasing_id().alias("lease_id"), *needed)
+    tables = split_segments(materialise(leases))
 
     def explore() -> None:
         landed = correlations(tables[LANDED], presets.REPORTING_VARIABLES)

@@ -1,4 +1,4 @@
-"""Train linear rent models once, and score new leases with them later."""
+"""Train rent models once, and score new leases with them later."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.models.dataset import Dataset
-from rentframe.models.linear import RENT, LeastSquares, LinearModel
-from rentframe.operators.rows import stack_labelled
-from rentframe.plans.segments import per_segment
-from rentframe.runtime import path_exists, run_together
+from rentframe.models.forest import NODE_SCHEMA, Forest, fit_forest
+from rentframe.models.linear import LOG_RENT, RENT, TERM_SCHEMA, LeastSquares, LinearModel
+from rentframe.operators.rows import require_known, stack_labelled
+from rentframe.plans.segments import named_tables, per_segment
+from rentframe.runtime import run_together, small_table
 from rentframe.sources.tables import read_folder
 
+LINEAR, LOG_LINEAR, FOREST = MODEL_KINDS = ("linear", "log_linear", "forest")
 SCORED_LEASES = "segment string, lease_id bigint, rent double, predicted double"
 
 
@@ -23,39 +25,79 @@ def fit_linear_model(data: Dataset, target: str = RENT) -> LinearModel:
     return LeastSquares.of(data.train, data.scaled().encoder, [target]).fit(target).model
 
 
-def save_linear_models(
-    tables: Mapping[str, DataFrame], model_folder: str, target: str = RENT
-) -> DataFrame:
-    """Train a model on each segment's table, save it to ``<model_folder>/<segment>`` and list it."""
+def model_path(model_folder: str, kind: str, segment: str) -> str:
+    """Give the folder in which a segment's model of some kind is saved."""
+    require_known([kind], MODEL_KINDS)
+    return f"{model_folder}/{kind}/{segment}"
+
+
+def _model_table(data: Dataset, kind: str) -> DataFrame:
+    if not data.split.train_rows:
+        return small_table(data.spark, [], NODE_SCHEMA if kind == FOREST else TERM_SCHEMA)
+    if kind == FOREST:
+        return fit_forest(data).node_table(data.train)
+    return fit_linear_model(data, RENT if kind == LINEAR else LOG_RENT).term_table(data.spark)
+
+
+def save_models(tables: Mapping[str, DataFrame], model_folder: str, kind: str = LINEAR) -> DataFrame:
+    """Train a model on each segment's table, save it as a Parquet table and list where.
+
+    A segment without training rows gets an empty table, which replaces any older model.
+    """
 
     def train(segment: str, data: Dataset) -> list[tuple]:
-        model, folder = fit_linear_model(data, target), f"{model_folder}/{segment}"
-        model.save(data.spark, folder)
-        return [(folder, data.split.train_rows, len(model.encoder.features))]
+        folder = model_path(model_folder, kind, segment)
+        _model_table(data, kind).write.parquet(folder, mode="overwrite")
+        return [(folder, data.split.train_rows, len(data.encoder.features))]
 
-    return per_segment(tables, train, "folder string, train_rows bigint, n_features int")
+    schema = "folder string, train_rows bigint, n_features int"
+    return per_segment(tables, train, schema, min_train_rows=0)
 
 
-def with_saved_prediction(
-    spark: SparkSession, leases: DataFrame, model_folder: str, segment: str
-) -> DataFrame:
+def with_saved_prediction(leases: DataFrame, model_folder: str, kind: str, segment: str) -> DataFrame:
     """Add the ``predicted`` rent by a segment's saved model; null if none could be trained."""
-    folder = f"{model_folder}/{segment}"
-    if not path_exists(spark, folder):
+    reader = leases.sparkSession.read.schema(NODE_SCHEMA if kind == FOREST else TERM_SCHEMA)
+    saved = reader.parquet(model_path(model_folder, kind, segment)).collect()
+    if not saved:
         return leases.withColumn("predicted", F.lit(None).cast("double"))
-    return LinearModel.load(spark, folder).predict(leases)
+    model = Forest.from_nodes(saved) if kind == FOREST else LinearModel.from_terms(saved)
+    return model.predict(leases)
 
 
-def score_leases(inputs: Mapping[str, DataFrame], model_folder: str, output_folder: str) -> DataFrame:
+def score_leases(
+    inputs: Mapping[str, DataFrame], model_folder: str, output_folder: str, kind: str = LINEAR
+) -> DataFrame:
     """Estimate the rent of each segment's leases with the saved models, and write the estimates."""
     spark = next(iter(inputs.values())).sparkSession
-    scored = run_together(
-        spark,
-        *(
-            partial(with_saved_prediction, spark, leases, model_folder, segment)
-            for segment, leases in inputs.items()
-        ),
-    )
-    estimates = {s: rows.select("lease_id", "rent", "predicted") for s, rows in zip(inputs, scored)}
+
+    def estimate(segment: str) -> DataFrame:
+        scored = with_saved_prediction(inputs[segment], model_folder, kind, segment)
+        return scored.select("lease_id", "rent", "predicted")
+
+    estimates = dict(zip(inputs, run_together(spark, *(partial(estimate, s) for s in inputs))))
     stack_labelled("segment", estimates).write.parquet(output_folder, mode="overwrite")
     return read_folder(spark, output_folder, SCORED_LEASES)
+
+
+def train_models(
+    spark: SparkSession,
+    landed_table: str,
+    nonlanded_table: str,
+    model_folder: str,
+    kind: str = LINEAR,
+) -> DataFrame:
+    """Train and save a 'linear', 'log_linear' or 'forest' model on each named model table."""
+    return save_models(named_tables(spark, landed_table, nonlanded_table), model_folder, kind)
+
+
+def score_tables(
+    spark: SparkSession,
+    landed_table: str,
+    nonlanded_table: str,
+    model_folder: str,
+    output_folder: str,
+    kind: str = LINEAR,
+) -> DataFrame:
+    """Estimate the rents in two named model tables with models that were saved earlier."""
+    inputs = named_tables(spark, landed_table, nonlanded_table)
+    return score_leases(inputs, model_folder, output_folder, kind)

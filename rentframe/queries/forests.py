@@ -8,8 +8,8 @@ from rentframe.functions.fields import LANDED
 from rentframe.models import forest, presets
 from rentframe.models.dataset import Dataset
 from rentframe.models.metrics import RANKING_SCHEMA, rank_features
-from rentframe.operators.rows import labelled
-from rentframe.plans import forest_study
+from rentframe.operators.rows import labelled, stack_labelled
+from rentframe.plans import forest_study, scoring
 from rentframe.plans.segments import MIN_ROWS_FOR_TUNING, per_segment
 from rentframe.queries.workspace import Workspace
 from rentframe.sources.tables import read_folder, read_input
@@ -77,13 +77,11 @@ def forest_selected_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the absolute-error forests as tables of nodes, and read those back."""
     work = Workspace(spark, data_dir)
-    folder = work.folder("forests")
-
-    def save(segment: str, data: Dataset) -> DataFrame:
-        forest.fit_forest(data).node_table(data.train).write.parquet(f"{folder}/{segment}")
-        return read_folder(spark, f"{folder}/{segment}", forest.NODE_SCHEMA)
-
-    return per_segment(work.model_tables(), save, forest.NODE_SCHEMA)
+    tables, folder = work.model_tables(), work.folder("models")
+    scoring.save_models(tables, folder, scoring.FOREST)
+    paths = {segment: scoring.model_path(folder, scoring.FOREST, segment) for segment in tables}
+    nodes = {s: read_folder(spark, path, forest.NODE_SCHEMA) for s, path in paths.items()}
+    return stack_labelled("segment", nodes)
 
 
 def forest_rent_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,8 @@ from rentframe.models.linear import LOG_RENT, TARGETS, LeastSquares
 from rentframe.models.metrics import residual_table
 from rentframe.operators.quartiles import with_quartiles
 from rentframe.plans import linear_study, scoring
-from rentframe.plans.enrichment import model_inputs
 from rentframe.plans.segments import per_segment
 from rentframe.queries.workspace import Workspace
-from rentframe.runtime import run_together
 from rentframe.sources.csv_files import write_csv
 
 
@@ -32,7 +30,9 @@ def bi_linear_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reporting CSV, run the linear study on it and give each segment's scores."""
     work = Workspace(spark, data_dir)
     write_csv(with_quartiles(work.leases(), work.read("rent_quartiles")), work.folder("report"))
-    return linear_study.reporting_linear_study(spark, work.folder("report"), work.folder("study"))
+    return linear_study.reporting_linear_study(
+        spark, work.folder("report"), work.folder("study"), has_ids=True
+    )
 
 
 def feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,17 +127,3 @@ def linear_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schema = "lease_id bigint, feature string, phi double, base_value double"
     return per_segment(Workspace(spark, data_dir).model_tables(), explain, schema)
-
-
-def score_leases_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save linear models on the model tables, then estimate the extract's rents."""
-    work = Workspace(spark, data_dir)
-    model_folder = work.folder("models")
-
-    def new_leases() -> dict[str, DataFrame]:
-        return model_inputs(work.leases_with_stops(), work.read("rent_quartiles"))
-
-    inputs, _ = run_together(
-        spark, new_leases, lambda: scoring.save_linear_models(work.model_tables(), model_folder)
-    )
-    return scoring.score_leases(inputs, model_folder, work.folder("scored"))

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rentframe.functions.fields import NONLANDED
-from rentframe.models.linear import LOG_RENT
 from rentframe.plans.incremental import LEASE_TOTALS
-from rentframe.plans.scoring import save_linear_models
+from rentframe.plans.scoring import LOG_LINEAR, save_models
 from rentframe.queries.workspace import Workspace
 from rentframe.sources.landing import land_responses
 from rentframe.sources.tables import read_folder
@@ -68,6 +67,6 @@ def stream_first_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving non-landed leases with a saved model, and give its error per quarter."""
     work = Workspace(spark, data_dir)
-    save_linear_models({NONLANDED: work.read("nonlanded_data")}, work.folder("models"), LOG_RENT)
+    save_models({NONLANDED: work.read("nonlanded_data")}, work.folder("models"), LOG_LINEAR)
     job = partial(jobs.score_rents, model_folder=work.folder("models"))
     return jobs.error_by_quarter(_replayed(work, "nonlanded_data", job, jobs.SCORED_LEASES))

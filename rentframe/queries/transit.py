@@ -8,10 +8,11 @@ from rentframe.functions import geodesy
 from rentframe.operators import market, proximity
 from rentframe.operators.cleaning import property_positions
 from rentframe.plans import enrichment
+from rentframe.plans.extract import current_stops
 from rentframe.queries.workspace import Workspace
 from rentframe.runtime import run_together
 from rentframe.sources.csv_files import write_csv
-from rentframe.sources.tables import replace_table
+from rentframe.sources.tables import read_input, replace_table
 
 
 def district_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,11 @@ def stops_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("stop_seq", "details", "x", "y")
 
 
+def bus_stop_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the XML stop list into one row per stop name, with degrees and grid position."""
+    return geodesy.with_grid_position(current_stops(read_input(spark, data_dir, "stop_feed")).rows)
+
+
 def locations_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every property position to longitude and latitude, with its number of leases."""
     return proximity.lease_locations(Workspace(spark, data_dir).leases())

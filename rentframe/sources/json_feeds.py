@@ -77,11 +77,6 @@ _STRICT_JSON = {
 _NUMBER_AFTER_KEY = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
 
-def _landed_schema(feed: Feed) -> str:
-    by_quarter = "ref_period" in feed.snapshot_key
-    return feed.response_schema + (f", {QUARTER_FOLDER} string" if by_quarter else "")
-
-
 def read_responses(
     spark: SparkSession, feed: Feed, folder: str, run_date: date | None = None
 ) -> DataFrame:
@@ -91,11 +86,11 @@ def read_responses(
     published on that day are never opened. A broken line means that the landing itself failed,
     unlike a broken body, so it fails the job.
     """
-    reader = spark.read.schema(_landed_schema(feed)).options(**RESPONSE_OPTIONS)
-    responses = reader.json(folder, mode="FAILFAST")
+    reader = spark.read.schema(f"{feed.response_schema}, {QUARTER_FOLDER} string")
+    responses = reader.options(**RESPONSE_OPTIONS).json(folder, mode="FAILFAST")
     if run_date is not None:
         responses = responses.where(f"date(fetched_at) <= date'{run_date.isoformat()}'")
-        if QUARTER_FOLDER in responses.columns:
+        if "ref_period" in feed.snapshot_key:
             responses = responses.where(is_published(F.col(QUARTER_FOLDER), run_date))
     return responses.drop(QUARTER_FOLDER)
 

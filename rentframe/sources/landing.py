@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import text_sql
@@ -34,6 +34,26 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     writer.options(**RESPONSE_OPTIONS).json(folder, mode="append")
 
 
+def land_response_files(spark: SparkSession, download_folder: str, landing_folder: str) -> None:
+    """Land successful responses that were saved as bare JSON files, one body to a file.
+
+    A lease response has its quarter in its name or its folder's, as in ``2023Q1.json``, and a
+    folder ``slice_id=7`` gives a slice other than 0. A file's modification time is its fetch time.
+    Landing a file twice counts as a repeated delivery.
+    """
+    files = spark.read.text(download_folder, wholetext=True, recursiveFileLookup=True)
+    path, time = "_metadata.file_path", "_metadata.file_modification_time"
+    responses = files.selectExpr(
+        f"xxhash64({path}, {time}) AS doc_id",
+        rf"regexp_extract({path}, r'.*(\d{{4}}Q[1-4])', 1) AS ref_period",
+        rf"coalesce(try_cast(regexp_extract({path}, r'/slice_id=(\d+)/') AS bigint), 0) AS slice_id",
+        f"cast({time} AS timestamp_ntz) AS fetched_at",
+        "200 AS http_status",
+        "value AS body",
+    )
+    land_responses(responses, landing_folder)
+
+
 def land_files(files: DataFrame, id_column: str, extension: str, folder: str) -> None:
     """Write the ``body`` of each distinct id as a file of its own.
 

@@ -19,7 +19,7 @@ from rentframe.operators.proximity import with_stop_count
 from rentframe.operators.quartiles import with_quartiles
 from rentframe.plans.extract import Extract, extract_leases
 from rentframe.plans.incremental import merge_lease_totals
-from rentframe.plans.scoring import with_saved_prediction
+from rentframe.plans.scoring import LOG_LINEAR, with_saved_prediction
 from rentframe.runtime import materialise
 from rentframe.sources import json_feeds
 from rentframe.sources.json_feeds import LEASE_FEED
@@ -111,10 +111,12 @@ def track_first_stops(
     return setup.start_upserts(names, ["details"], F.pmod(F.xxhash64("details"), F.lit(buckets)))
 
 
-def score_rents(spark: SparkSession, setup: StreamSetup, model_folder: str) -> StreamingQuery:
+def score_rents(
+    spark: SparkSession, setup: StreamSetup, model_folder: str, kind: str = LOG_LINEAR
+) -> StreamingQuery:
     """Append each usable non-landed lease with the rent that the saved model predicts for it."""
     leases = usable_rows(setup.read_parquet(spark, schemas.NONLANDED_DATA), NUMERIC_FEATURES[NONLANDED])
-    scored = with_saved_prediction(spark, leases, model_folder, NONLANDED)
+    scored = with_saved_prediction(leases, model_folder, kind, NONLANDED)
     writer = scored.select(schemas.column_names(SCORED_LEASES)).writeStream
     return setup.start(writer.format("parquet").option("path", setup.table_folder))
 

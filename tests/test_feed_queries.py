@@ -125,6 +125,15 @@ def test_stop_export(run, data_dir):
     assert_same_rows(run(publishing.export_bus_stops), plain.distinct_stops(data_dir))
 
 
+def test_stop_table_holds_the_same_place_in_degrees_and_metres(run, data_dir):
+    stops, expected = run(transit.bus_stop_table), plain.distinct_stops(data_dir)
+    assert_same_rows(pick(stops, *expected[0]), expected)
+    for stop in plain_geodesy.usable(stops)[2]:
+        if abs(stop["longitude"] - 103.8) < 9:
+            degrees = plain_geodesy.degrees(stop["x"], stop["y"])
+            assert degrees == pytest.approx((stop["longitude"], stop["latitude"]), abs=1e-9)
+
+
 def test_stop_documents(run, data_dir):
     assert_same_rows(run(feeds.read_stop_documents), plain.listed_stops(data_dir))
 

@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from rentframe.models import presets
-from rentframe.queries import comparisons, features, forests, leases, linear, neighbours, streams
+from rentframe.queries import (
+    comparisons,
+    estimates,
+    features,
+    forests,
+    leases,
+    linear,
+    neighbours,
+    streams,
+)
 from tests import plain_models as plain
 from tests.support import assert_same_rows, grouped, pick
 
@@ -212,7 +221,7 @@ def test_saved_models_score_new_leases(run, segments, fits):
         predicted = intercept + segments[name].scale(segments[name].encode(rows)) @ slopes
         kept = pick(rows, "segment", "lease_id", "rent")
         expected += [row | {"predicted": value} for row, value in zip(kept, predicted)]
-    assert_same_rows(run(linear.score_leases_with_saved_model), expected, abs_tol=1e-7)
+    assert_same_rows(run(estimates.score_leases_with_saved_model), expected, abs_tol=1e-7)
 
 
 def test_streamed_scoring(run, segments, fits):
@@ -382,6 +391,26 @@ def test_node_table_reproduces_the_forest(run, segments):
         assert total / 14 == pytest.approx(in_draw_order(run(forests.forest_absolute_error), name, s))
 
 
+def test_saved_forests_score_new_leases(run, segments):
+    nodes = {(n["segment"], n["tree_no"], n["node_no"]): n for n in run(forests.forest_node_table)}
+
+    def leaf_rent(name, tree_no, values):
+        node = nodes[name, tree_no, 1]
+        while node["feature"]:
+            goes_right = values[node["feature"]] > node["threshold"]
+            node = nodes[name, tree_no, 2 * node["node_no"] + goes_right]
+        return node["leaf_rent"]
+
+    expected = []
+    for name, rows in grouped(run(features.build_model_tables), "segment").items():
+        encoded = segments[name].encode(rows).tolist()
+        for row, values in zip(pick(rows, "segment", "lease_id", "rent"), encoded):
+            named = dict(zip(segments[name].names, values))
+            leaves = [leaf_rent(name, tree_no, named) for tree_no in range(14)]
+            expected.append(row | {"predicted": sum(leaves) / 14})
+    assert_same_rows(run(estimates.score_leases_with_saved_forest), expected)
+
+
 def test_area_is_among_the_forests_top_features(run, segments):
     assert_ranked(run(forests.forest_top_features))
     for name, rows in grouped(run(forests.forest_top_features), "segment").items():

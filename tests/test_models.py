@@ -152,8 +152,8 @@ def test_durbin_watson_over_many_levels_of_runs(data, dense, monkeypatch):
 
 def test_a_saved_model_is_the_same_model(spark, data, tmp_path):
     model = LeastSquares.of(data.train, data.scaled().encoder).fit(LOG_RENT).model
-    model.save(spark, str(tmp_path))
-    assert LinearModel.load(spark, str(tmp_path)) == model
+    model.term_table(spark).write.parquet(str(tmp_path / "model"))
+    assert LinearModel.from_terms(spark.read.parquet(str(tmp_path / "model")).collect()) == model
     new = [(1, 0.0, 900.0, 1.0, "04"), (2, 0.0, 900.0, 1.0, "unseen"), (3, 0.0, 900.0, 1.0), (4, 0.0, math.nan, 1.0)]
     first, *others = (row.predicted for row in model.predict(table(spark, LEASES, new)).collect())
     assert others == [first, first, None]
@@ -226,7 +226,7 @@ def test_a_forest_depends_neither_on_partitioning_nor_on_test_rents(data, monkey
     assert np.array_equal(spread.leaf_rent, plain.leaf_rent, equal_nan=True)
     assert sum(plain.importances().values()) == pytest.approx(1)
 
-    loaded = Forest.from_node_table(plain.node_table(data.train), data.encoder)
+    loaded = Forest.from_nodes(plain.node_table(data.train).collect())
     assert loaded.predict(data.rows).collect() == plain.predict(data.rows).collect()
 
 

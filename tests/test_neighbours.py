@@ -11,7 +11,7 @@ from rentframe.models.features import Encoder, Feature
 from rentframe.operators import neighbours
 from rentframe.operators.neighbours import NeighbourIndex
 from tests import plain_models
-from tests.support import grouped, records, table
+from tests.support import grouped, table
 
 POINTS = "id bigint, features array<double>, label double, fold int"
 
@@ -53,9 +53,10 @@ def test_nearest_equals_brute_force(members, cloud, other_folds):
 def test_within_equals_brute_force(members, cloud):
     points, ids, _ = cloud
     queries = members.where("id < -600").withColumn("radius", F.lit(0.34))
-    for answer in records(NeighbourIndex.build(members, len(ids)).within(queries)):
-        near = ids[np.linalg.norm(points - answer["features"], axis=1) <= 0.34]
-        assert sorted(n["id"] for n in answer["neighbours"]) == sorted(near)
+    found = grouped(NeighbourIndex.build(members, len(ids)).within(queries), "id")
+    for point, lease_id in zip(points[ids < -600], ids[ids < -600]):
+        near = ids[np.linalg.norm(points - point, axis=1) <= 0.34]
+        assert sorted(pair["neighbour"]["id"] for pair in found[lease_id]) == sorted(near)
 
 
 def test_slack_bounds_how_much_farther_a_neighbour_is(members, cloud):
