@@ -40,7 +40,8 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Find the functions of ``rentframe.queries`` that run on a data folder, by name."""
     found = {}
     for topic in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, query in inspect.getmembers(importlib.import_module(topic.name), inspect.isfunction):
+        module = importlib.import_module(topic.name)
+        for name, query in inspect.getmembers(module, inspect.isfunction):
             is_own = query.__module__ == topic.name and not name.startswith("_")
             if is_own and "data_dir" in inspect.signature(query).parameters:
                 found[name] = query
@@ -109,7 +110,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(flag, type=_PARSERS[kind], required=True, metavar=metavar)
         elif kind in _PARSERS:
             default = parameter.default
-            parser.add_argument(flag, type=_PARSERS[kind], default=default, help=f"default {default}")
+            parser.add_argument(
+                flag, type=_PARSERS[kind], default=default, help=f"default {default}"
+            )
 
 
 def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> object:

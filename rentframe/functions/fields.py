@@ -63,7 +63,10 @@ DECIMAL = Format(r" *+-?\d++(?:\.\d++)?+ *+", "try_cast({0} AS double) + 0", saf
 
 # An easting or northing; an absent one is published as 0.
 COORDINATE = Format(
-    DECIMAL.pattern, "coalesce(try_cast({0} AS double), 0) + 0", "coalesce({0}, '0')", safe_length=300
+    DECIMAL.pattern,
+    "coalesce(try_cast({0} AS double), 0) + 0",
+    "coalesce({0}, '0')",
+    safe_length=300,
 )
 
 # A whole number; null, empty text and 'NA' are published as -1.

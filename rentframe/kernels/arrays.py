@@ -39,6 +39,22 @@ def rows_as_lists(rows: np.ndarray) -> pa.ListArray:
     return lists(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
 
+def rows_as_bytes(rows: np.ndarray) -> pa.Array:
+    """Give a matrix as one binary value per row, which Spark moves far faster than a list."""
+    kind = pa.binary(rows.shape[1] * rows.itemsize)
+    return pa.Array.from_buffers(
+        kind, len(rows), [None, pa.py_buffer(rows.tobytes())]
+    ).cast("binary")
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """Give the numbers in a column of ``rows_as_bytes``, one row after the other, as a vector."""
+    values = whole(column).cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content[start:end], dtype)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Join small batches into tables of about so many rows, to spread NumPy's cost per call."""
     held, count = [], 0

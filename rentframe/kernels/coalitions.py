@@ -24,7 +24,9 @@ def _every_coalition(players: int) -> tuple[np.ndarray, np.ndarray]:
     return inside, np.where(inside, 1, -1) * np.array(share)[others]
 
 
-def _sampled_coalitions(players: int, budget: int, seed: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def _sampled_coalitions(
+    players: int, budget: int, seed: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
     """Give the coalitions along random orders of joining and along their reverses."""
     random = np.random.default_rng(seed)
     orders = [random.permutation(players) for _ in range(max(budget // (2 * players + 2), 1))]

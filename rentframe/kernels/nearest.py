@@ -97,7 +97,7 @@ class BoxTree:
             if not box.halves and len(visitors := near_box[home[near_box] != box.leaf_no]):
                 yield box, visitors
             for half in box.halves:
-                # A gap grows only along the axes that narrowed, and mostly along the one that was cut.
+                # A gap grows only along the axes that narrowed, mostly the one that was cut.
                 narrowed = np.flatnonzero((half.low != box.low) | (half.high != box.high))
                 near, gap = near_box, gaps
                 for axes in (narrowed[narrowed == box.axis], narrowed[narrowed != box.axis]):

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from rentframe.kernels.arrays import flattened, in_blocks, lists, matrix, rows_as_lists, vector
+from rentframe.kernels.arrays import in_blocks, matrix, rows_as_bytes, unpacked, vector
 
 ABSOLUTE_ERROR, POISSON, SQUARED_ERROR = "absolute_error", "poisson", "squared_error"
 NO_FOLD = -1
@@ -49,6 +49,11 @@ class TreePlan:
     seed: int
     held_out: int = NO_FOLD
 
+    @property
+    def has_median_leaves(self) -> bool:
+        """Whether a leaf holds the median of its rows, rather than their mean."""
+        return self.criterion == ABSOLUTE_ERROR
+
     def weights(self, ids: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """Give how often the tree's bootstrap sample draws each row."""
         draws = np.searchsorted(_POISSON_STEPS, _uniform(self.seed, ids))
@@ -69,15 +74,19 @@ class Bins:
         """Replace each value by the number of its feature's thresholds that lie below it."""
         values = matrix(features)
         columns = [np.searchsorted(cuts, values[:, n]) for n, cuts in enumerate(self.thresholds)]
-        return rows_as_lists(np.column_stack(columns).astype(np.int8))
+        return rows_as_bytes(np.column_stack(columns).astype(np.int8))
 
     def of_labels(self, labels: np.ndarray) -> np.ndarray:
         """Give the number of the mark that is nearest to each label."""
         return np.searchsorted((self.label_marks[1:] + self.label_marks[:-1]) / 2, labels)
 
+    def threshold(self, feature: np.ndarray, cut_bin: np.ndarray) -> np.ndarray:
+        """Give the value up to which each feature falls into the bin or a lower one."""
+        return np.concatenate(self.thresholds)[self.slot_before[feature] + cut_bin]
+
     def channels(self, plan: TreePlan) -> int:
         """Give the number of figures that a tree's histogram keeps per node and slot."""
-        return len(self.label_marks) if plan.criterion == ABSOLUTE_ERROR else 2
+        return len(self.label_marks) if plan.has_median_leaves else 2
 
 
 def descend(values: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
@@ -92,7 +101,7 @@ def descend(values: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndar
 def mean_of_trees(
     values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaf_value: np.ndarray
 ) -> np.ndarray:
-    """Give, for each n and row, the mean of the leaves that the row reaches in the first n trees."""
+    """Give, for each n and row, the mean of the row's leaves in the first n trees."""
     trees = zip(feature, threshold, leaf_value)
     leaves = np.array([leaf[descend(values, asked, cut)] for asked, cut, leaf in trees])
     means = leaves.cumsum(axis=0) / np.arange(1, len(leaves) + 1)[:, None]
@@ -109,14 +118,15 @@ def _added(histograms: Iterable[Histogram]) -> Histogram:
 
 
 def _histogram_row(tree: int, origin: int, histogram: Histogram) -> pa.RecordBatch:
-    keys, values = (lists(part, [len(part)]) for part in histogram)
+    keys, values = (rows_as_bytes(part[None]) for part in histogram)
     return pa.record_batch({"tree": [tree], "origin": [origin], "keys": keys, "values": values})
 
 
 def _added_rows(batches: Iterator[pa.RecordBatch]) -> Histogram:
     total = []
     for batch in batches:
-        total = [_added([*total, (flattened(batch["keys"]), flattened(batch["values"]))])]
+        cells = unpacked(batch["keys"], np.int64), unpacked(batch["values"], np.float64)
+        total = [_added([*total, cells])]
     return total[0]
 
 
@@ -132,7 +142,8 @@ class _Block:
 
     def __init__(self, rows: pa.Table):
         self.ids, self.folds = vector(rows["id"]), vector(rows["fold"])
-        self.labels, self.bins = vector(rows["label"]), matrix(rows["bins"])
+        self.labels = vector(rows["label"])
+        self.bins = unpacked(rows["bins"], np.int8).reshape(rows.num_rows, -1)
 
 
 @dataclass(frozen=True)
@@ -146,6 +157,13 @@ class Level:
     feature: np.ndarray
     cut_bin: np.ndarray
 
+    def at_depth(self, depth: int) -> Level:
+        """Give the part of the trees that a pass over the nodes of that depth needs."""
+        nodes = slice(2 ** (depth + 1))
+        return replace(
+            self, depth=depth, feature=self.feature[:, nodes], cut_bin=self.cut_bin[:, nodes]
+        )
+
     def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce a partition to a histogram per tree, over the nodes of this depth."""
         held: dict[int, Histogram] = {}
@@ -173,10 +191,11 @@ class Level:
                 continue
             row = owner[live]
             keys = (node[row] * self.bins.slots + slot[live]) * self.bins.channels(plan)
-            if plan.criterion == ABSOLUTE_ERROR:
+            if plan.has_median_leaves:
                 yield tree, (keys + label_bin[row], weight[row])
             else:
-                yield tree, (np.r_[keys, keys + 1], np.r_[weight[row], (weight * block.labels)[row]])
+                values = np.concatenate([weight[row], (weight * block.labels)[row]])
+                yield tree, (np.concatenate([keys, keys + 1]), values)
 
     def best_splits(self, tree: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         """Add up one tree's histograms and give the best split of each node that has one."""
@@ -189,7 +208,7 @@ class Level:
         # Comparing in single precision lets gains that differ only by summation order tie.
         ranked = np.lexsort((slot, -gain.astype(np.float32), node))
         best = ranked[np.unique(node[ranked], return_index=True)[1]]
-        if plan.criterion == ABSOLUTE_ERROR:
+        if plan.has_median_leaves:
             best = best[before[best] > 0]
         feature = bins.slot_feature[slot[best]]
         return pa.record_batch(
@@ -211,7 +230,7 @@ class Level:
         """
         bins, channels = self.bins, self.bins.channels(plan)
         cell, channel = np.divmod(keys, channels)
-        weights = values if plan.criterion == ABSOLUTE_ERROR else values * (channel == 0)
+        weights = values if plan.has_median_leaves else values * (channel == 0)
         weight = np.bincount(cell, weights, 2**self.depth * bins.slots).reshape(-1, bins.slots)
 
         wanted = self._drawn_features(plan, weight)[:, bins.slot_feature]
@@ -242,32 +261,41 @@ class Level:
         last = min(self.features_per_node, count) - 1
         return varies & (luck <= np.partition(luck, last)[:, last, None])
 
+    def _drawn_rows(self, block: _Block, median_leaves: bool) -> Iterator[tuple]:
+        """Yield the trees of one kind with their drawn rows, and those rows' leaves and weights."""
+        for tree, plan in enumerate(self.plans):
+            if plan.has_median_leaves == median_leaves:
+                weight = plan.weights(block.ids, block.folds)
+                if len(rows := np.flatnonzero(weight)):
+                    leaf = descend(block.bins[rows], self.feature[tree], self.cut_bin[tree])
+                    yield tree, rows, leaf, weight[rows]
+
     def leaf_labels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give the drawn weight in each leaf: per label for a median, else with the label sum."""
-        for rows in in_blocks(batches, _BLOCK_ROWS):
-            block = _Block(rows)
+        """Give the weight of each label in each leaf that needs a median."""
+        for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
             labels, label_no = np.unique(block.labels, return_inverse=True)
-            for tree, plan in enumerate(self.plans):
-                leaf = descend(block.bins, self.feature[tree], self.cut_bin[tree])
-                weight = plan.weights(block.ids, block.folds)
-                drawn = weight > 0
-                by_label = plan.criterion == ABSOLUTE_ERROR
-                keys = (leaf * len(labels) + label_no * by_label)[drawn]
-                distinct, position = np.unique(keys, return_inverse=True)
-                totals = np.bincount(position, (weight * block.labels)[drawn])
+            for tree, rows, leaf, weight in self._drawn_rows(block, median_leaves=True):
+                keys, weights = _added([(leaf * len(labels) + label_no[rows], weight)])
+                node, label = np.divmod(keys, len(labels))
+                yield pa.record_batch(
+                    [np.full(len(keys), tree), node, labels[label], weights.astype(np.int64)],
+                    ["tree", "node", "label", "weight"],
+                )
+
+    def leaf_totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give the weighted sum of labels, and the weight, in each leaf that needs a mean."""
+        for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
+            for tree, rows, leaf, weight in self._drawn_rows(block, median_leaves=False):
+                node = np.unique(leaf)
+                sums = (np.bincount(leaf, v)[node] for v in (weight * block.labels[rows], weight))
                 yield pa.record_batch(
-                    {
-                        "tree": np.full(len(distinct), tree),
-                        "node": distinct // len(labels),
-                        "label": labels[distinct % len(labels)] if by_label else totals.astype(float),
-                        "weight": np.bincount(position, weight[drawn]).astype(np.int64),
-                    }
+                    [np.full(len(node), tree), node, *sums], ["tree", "node", "total", "weight"]
                 )
 
 
 def _cost(plan: TreePlan, bins: Bins, channels: np.ndarray) -> np.ndarray:
     """Give the loss of each set of rows, up to a term that a split doesn't change."""
-    if plan.criterion == ABSOLUTE_ERROR:
+    if plan.has_median_leaves:
         # The gap between two neighbouring labels is crossed by all rows on its lighter side.
         below = channels.cumsum(axis=1)
         return np.minimum(below, below[:, -1:] - below)[:, :-1] @ np.diff(bins.label_marks)

@@ -30,7 +30,7 @@ def usable_rows(table: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Leases with a unique ``lease_id``, ``rent``, ``draw_key`` and ``split``, and their encoder."""
+    """Leases with a unique ``lease_id``, ``rent``, ``draw_key`` and ``split``, and an encoder."""
 
     rows: DataFrame
     encoder: Encoder
@@ -82,11 +82,12 @@ class Dataset:
     def with_features(self, names: Iterable[str]) -> Dataset:
         """Keep the named features. An indicator that the encoding lacks is skipped."""
         known = self.encoder.names
-        wanted = (n for n in names if n in known or Feature.named(n, self.categorical).level is None)
+        features = (Feature.named(name, self.categorical) for name in names)
+        wanted = (f.name for f in features if f.level is None or f.name in known)
         return replace(self, encoder=self.encoder.keep(wanted))
 
     def spread(self) -> Dataset:
-        """Deal a small table out over the cores; a large one already is, and stays where it lies."""
+        """Deal a small table out over the cores; a large one already is, and stays put."""
         cores = self.spark.sparkContext.defaultParallelism
         size = self.split.train_rows + self.split.test_rows
         if not _MIN_ROWS_PER_TASK < size <= cores * _SPREAD_ROWS_PER_CORE:

@@ -1,18 +1,9 @@
-"""Random forests for squared error, Poisson deviance and absolute error.
-
-MLlib splits on variance only, so trees are grown here level by level from histograms (Panda et al.
-2009, "PLANET"). One pass over the rows deepens every tree at once, even those of all criteria and
-folds of a grid search. What is shuffled is bounded by the size of the trees, not of the table.
-"""
+"""A fitted random forest: predictions, feature importances and its form as a table of nodes."""
 
 from __future__ import annotations
 
-import hashlib
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from statistics import fmean
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,64 +12,20 @@ from pyspark.sql import functions as F
 
 from rentframe.kernels import trees
 from rentframe.kernels.arrays import matrix, rows_as_lists, vector
-from rentframe.kernels.trees import ABSOLUTE_ERROR, LEAF, NO_FOLD, POISSON, SQUARED_ERROR
-from rentframe.models.dataset import Dataset
+from rentframe.kernels.trees import LEAF
 from rentframe.models.features import Encoder, Feature
-from rentframe.models.metrics import cross_validated_errors
 from rentframe.models.presets import CATEGORICAL_FEATURES
-from rentframe.models.split import SEED
-from rentframe.operators.ranking import exact_quantiles, quantile_arrays
-from rentframe.operators.rows import require_known
-from rentframe.runtime import materialise, run_together, small_table
-
-# In the order that breaks ties. Friedman's criterion ranks splits exactly like squared error.
-CRITERIA = {
-    ABSOLUTE_ERROR: ABSOLUTE_ERROR,
-    POISSON: POISSON,
-    SQUARED_ERROR: SQUARED_ERROR,
-    "friedman_mse": SQUARED_ERROR,
-}
-DEFAULT_TREES = 14
-FOLDS = 5
+from rentframe.runtime import small_table
 
 NODE_SCHEMA = (
-    "tree_no int, node_no int, feature string, threshold double, train_rows bigint, leaf_rent double"
+    "tree_no int, node_no int, feature string, threshold double, "
+    "train_rows bigint, leaf_rent double"
 )
 
-# A task tallies at least this many pairs of row and tree, and at most this many rows.
-MIN_PAIRS_PER_TASK = 100_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-# Histograms are added in a tree of tasks, each of which hears from at most this many others.
-FAN_IN = 64
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """What all trees share. By default a node draws log2 of the number of features."""
-
-    max_depth: int = 9
-    max_bins: int = 64
-    features_per_node: int | None = None
-    seed: int = SEED
-
-    def __post_init__(self) -> None:
-        if not (0 <= self.max_depth <= 14 and 1 <= self.max_bins <= 127):
-            raise ValueError("max_depth must be from 0 to 14 and max_bins from 1 to 127")
-
-    def plan(self, criterion: str, number: int, held_out: int = NO_FOLD) -> trees.TreePlan:
-        """Plan one tree. Its draws depend on its number alone, so small forests are prefixes."""
-        require_known([criterion], list(CRITERIA))
-        return trees.TreePlan(CRITERIA[criterion], _derived_seed(self.seed, number), held_out)
-
-
-def _derived_seed(*parts: object) -> int:
-    return int.from_bytes(hashlib.blake2b(repr(parts).encode(), digest_size=8).digest())
-
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees as arrays by tree and node, with nodes numbered like a heap."""
+    """Trees as arrays by tree and node. The root is node 1, and n splits into 2n and 2n + 1."""
 
     encoder: Encoder
     feature: np.ndarray
@@ -86,6 +33,38 @@ class Forest:
     leaf_rent: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def blank(cls, encoder: Encoder, n_trees: int, depth: int) -> Forest:
+        """Give room for trees of that depth, with no split made and no leaf filled."""
+        shape = (n_trees, 2 ** (depth + 1))
+        return cls(
+            encoder,
+            feature=np.full(shape, LEAF, np.int16),
+            threshold=np.full(shape, np.nan),
+            leaf_rent=np.full(shape, np.nan),
+            gain=np.zeros(shape),
+        )
+
+    @classmethod
+    def from_nodes(
+        cls, nodes: Sequence[Row], categorical: Sequence[str] = CATEGORICAL_FEATURES
+    ) -> Forest:
+        """Rebuild a forest on unscaled features, for scoring, from the rows of its node table."""
+        names = sorted({node.feature for node in nodes} - {None})
+        forest = cls.blank(
+            Encoder(tuple(Feature.named(name, categorical) for name in names)),
+            n_trees=max(node.tree_no for node in nodes) + 1,
+            depth=max(node.node_no for node in nodes).bit_length() - 1,
+        )
+        for node in nodes:
+            place = node.tree_no, node.node_no
+            if node.feature is None:
+                forest.leaf_rent[place] = node.leaf_rent
+            else:
+                forest.feature[place] = names.index(node.feature)
+                forest.threshold[place] = node.threshold
+        return forest
+
     def __len__(self) -> int:
         return len(self.feature)
 
@@ -93,13 +72,10 @@ class Forest:
         arrays = (self.feature, self.threshold, self.leaf_rent, self.gain)
         return Forest(self.encoder, *(array[chosen] for array in arrays))
 
-    def _mean_of_leaves(self, features: Column | str) -> Column:
-        arrays = (self.feature, self.threshold, self.leaf_rent)
-
-        def mean_of_leaves(batch: pa.Array) -> pa.Array:
-            return pa.array(trees.mean_of_trees(matrix(batch), *arrays)[-1])
-
-        return F.arrow_udf(mean_of_leaves, "double")(features)
+    @property
+    def scoring_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All that a task needs to predict."""
+        return self.feature, self.threshold, self.leaf_rent
 
     def predict(self, leases: DataFrame) -> DataFrame:
         """Add the ``predicted`` rent, which is null where a numeric feature is missing."""
@@ -119,9 +95,8 @@ class Forest:
         return dict(zip(self.encoder.names, (shares / max(np.count_nonzero(totals), 1)).tolist()))
 
     def node_table(self, train: DataFrame) -> DataFrame:
-        """Give one row per node, as in ``NODE_SCHEMA``, with the rows of ``train`` that reach it."""
-        reached = self._rows_per_node(train)
-        names = self.encoder.names
+        """Give a row of ``NODE_SCHEMA`` per node, counting the ``train`` rows that reach it."""
+        reached, names = self._rows_per_node(train), self.encoder.names
         exists = (self.feature != LEAF) | ~np.isnan(self.leaf_rent)
         rows = [
             (
@@ -135,6 +110,14 @@ class Forest:
         ]
         return small_table(train.sparkSession, rows, NODE_SCHEMA)
 
+    def _mean_of_leaves(self, features: Column | str) -> Column:
+        arrays = self.scoring_arrays
+
+        def mean_of_leaves(batch: pa.Array) -> pa.Array:
+            return pa.array(trees.mean_of_trees(matrix(batch), *arrays)[-1])
+
+        return F.arrow_udf(mean_of_leaves, "double")(features)
+
     def _rows_per_node(self, leases: DataFrame) -> np.ndarray:
         splits = list(zip(self.feature, self.threshold))
 
@@ -145,237 +128,15 @@ class Forest:
         ends = F.posexplode(F.arrow_udf(leaves, "array<bigint>")(self.encoder.vector()))
         counted = leases.select(ends.alias("tree", "node")).groupBy("tree", "node").count()
         reached = np.zeros(self.feature.shape, np.int64)
-        _fill_in(counted, count=reached)
+        collect_nodes(counted, count=reached)
         for node in range(reached.shape[1] // 2 - 1, 0, -1):
             reached[:, node] += reached[:, 2 * node] + reached[:, 2 * node + 1]
         return reached
 
-    @classmethod
-    def from_nodes(
-        cls, rows: Sequence[Row], categorical: Sequence[str] = CATEGORICAL_FEATURES
-    ) -> Forest:
-        """Rebuild a forest on unscaled features, for scoring, from the rows of its node table."""
-        names = sorted({row.feature for row in rows} - {None})
-        encoder = Encoder(tuple(Feature.named(name, categorical) for name in names))
-        shape = (max(r.tree_no for r in rows) + 1, 2 ** max(r.node_no for r in rows).bit_length())
-        forest = _unsplit_forest(encoder, shape)
-        for row in rows:
-            place = row.tree_no, row.node_no
-            if row.feature is None:
-                forest.leaf_rent[place] = row.leaf_rent
-            else:
-                forest.feature[place] = names.index(row.feature)
-                forest.threshold[place] = row.threshold
-        return forest
-
 
-def _unsplit_forest(encoder: Encoder, shape: tuple[int, int]) -> Forest:
-    feature = np.full(shape, LEAF, np.int16)
-    return Forest(encoder, feature, np.full(shape, np.nan), np.full(shape, np.nan), np.zeros(shape))
-
-
-def _fill_in(per_node: DataFrame, **arrays: np.ndarray) -> int:
-    """Copy columns of a table with at most one row per tree and node into arrays; count the rows."""
+def collect_nodes(per_node: DataFrame, **arrays: np.ndarray) -> int:
+    """Copy columns of a table with a row per ``tree`` and ``node`` into arrays; count its rows."""
     table = per_node.select("tree", "node", *arrays).toArrow()
     for column, array in arrays.items():
         array[vector(table["tree"]), vector(table["node"])] = vector(table[column])
     return table.num_rows
-
-
-def _learn_bins(data: Dataset, max_bins: int) -> trees.Bins:
-    """Cut each feature, and the rent, at its exact quantiles over the training rows."""
-    values = F.posexplode(F.array_append(data.encoder.vector(), F.col("rent")))
-    columns = data.train.select(values.alias("position", "number"))
-    levels = np.linspace(0, 1, max_bins + 1)
-    found = quantile_arrays(
-        columns, ["position"], F.col("number"), levels, largest_group=data.split.train_rows
-    )
-    *features, rent = (np.unique(row.quantiles) for row in sorted(found.collect()))
-    return trees.Bins([edges[:-1] for edges in features], rent)
-
-
-class _Grower:
-    """The binned training rows, stored once and read by every pass."""
-
-    def __init__(self, data: Dataset, fold: Column, tree_count: int, settings: ForestSettings):
-        self.encoder, self.settings = data.encoder, settings
-        self.bins = bins = _learn_bins(data, settings.max_bins)
-        self.size = size = data.split.train_rows
-        cores = data.spark.sparkContext.defaultParallelism
-        self.tasks = max(
-            min(math.ceil(size * tree_count / MIN_PAIRS_PER_TASK), cores),
-            math.ceil(size / MAX_ROWS_PER_TASK),
-        )
-
-        def binned(features: pa.Array) -> pa.Array:
-            return bins.of_features(features)
-
-        rows = data.train.select(
-            F.col("lease_id").alias("id"),
-            fold.alias("fold"),
-            F.col("rent").alias("label"),
-            F.arrow_udf(binned, "array<tinyint>")(data.encoder.vector()).alias("bins"),
-        )
-        self.rows = materialise(
-            rows.repartition(self.tasks, "id").withColumn("origin", F.spark_partition_id())
-        )
-
-    def grow(self, plans: Sequence[trees.TreePlan]) -> Forest:
-        """Grow the planned trees. One whose sample is empty, as tiny tables allow, draws again."""
-        forest = _unsplit_forest(self.encoder, (len(plans), 2 ** (self.settings.max_depth + 1)))
-        draws = self.settings.features_per_node or max(len(self.encoder.features).bit_length() - 1, 1)
-        cut_bin = np.zeros(forest.feature.shape, np.int8)
-        level = trees.Level(plans, self.bins, draws, 0, forest.feature, cut_bin)
-        for depth in range(self.settings.max_depth):
-            splits = self._best_splits(replace(level, depth=depth))
-            if not _fill_in(splits, feature=forest.feature, cut_bin=cut_bin, gain=forest.gain):
-                break
-        split = forest.feature != LEAF
-        slot = self.bins.slot_before[forest.feature[split]] + cut_bin[split]
-        forest.threshold[split] = np.concatenate(self.bins.thresholds)[slot]
-        self._fill_leaves(level, forest.leaf_rent)
-
-        empty = np.isnan(forest.leaf_rent).all(axis=1)
-        if not empty.any():
-            return forest
-        return self.grow(
-            [replace(p, seed=_derived_seed(p.seed)) if again else p for p, again in zip(plans, empty)]
-        )
-
-    def _best_splits(self, level: trees.Level) -> DataFrame:
-        schema = "tree bigint, origin bigint, keys array<bigint>, values array<double>"
-        histograms, origins = self.rows.mapInArrow(level.tally, schema), self.tasks
-        while origins > FAN_IN:
-            origins = math.ceil(origins / FAN_IN)
-            regrouped = histograms.withColumn("origin", F.col("origin") % origins)
-            histograms = regrouped.groupBy("tree", "origin").applyInArrow(trees.add_histograms, schema)
-
-        def choose(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            yield level.best_splits(key[0].as_py(), batches)
-
-        return histograms.groupBy("tree").applyInArrow(
-            choose, "tree bigint, node bigint, feature bigint, cut_bin bigint, gain double"
-        )
-
-    def _fill_leaves(self, level: trees.Level, leaf_rent: np.ndarray) -> None:
-        """Give leaves the exact median of their drawn rows under absolute error, else the mean."""
-
-        def fill(by_median: bool) -> None:
-            chosen = [n for n, p in enumerate(level.plans) if (p.criterion == ABSOLUTE_ERROR) == by_median]
-            if not chosen:
-                return
-            part = replace(
-                level,
-                plans=[level.plans[n] for n in chosen],
-                feature=level.feature[chosen],
-                cut_bin=level.cut_bin[chosen],
-            )
-            drawn = self.rows.mapInArrow(
-                part.leaf_labels, "tree bigint, node bigint, label double, weight bigint"
-            )
-            leaf = ["tree", "node"]
-            if by_median:
-                rents = exact_quantiles(
-                    drawn, leaf, F.col("label"), {"rent": 0.5}, F.col("weight"), self.size
-                )
-            else:
-                rents = drawn.groupBy(*leaf).agg(F.expr("sum(label) / sum(weight) AS rent"))
-            filled = leaf_rent[chosen]
-            _fill_in(rents, rent=filled)
-            leaf_rent[chosen] = np.clip(filled, *self.bins.label_marks[[0, -1]])
-
-        run_together(self.rows.sparkSession, lambda: fill(True), lambda: fill(False))
-
-
-def fit_forest(
-    data: Dataset,
-    criterion: str = ABSOLUTE_ERROR,
-    n_trees: int = DEFAULT_TREES,
-    settings: ForestSettings = ForestSettings(),
-) -> Forest:
-    """Grow a forest on the training rows of a dataset."""
-    if not data.split.train_rows:
-        raise ValueError("a forest needs at least one training row")
-    plans = [settings.plan(criterion, number) for number in range(n_trees)]
-    return _Grower(data, F.lit(0), n_trees, settings).grow(plans)
-
-
-class ForestScore(NamedTuple):
-    """One candidate of the grid, its cross-validated error and that of predicting the mean."""
-
-    criterion: str
-    n_trees: int
-    mean_mae: float
-    baseline_mae: float
-
-
-class TunedForest(NamedTuple):
-    """The winner of a grid search, grown on all training rows, with every candidate's score."""
-
-    forest: Forest
-    best: ForestScore
-    scores: list[ForestScore]
-
-
-def tune_forest(
-    data: Dataset,
-    criteria: Sequence[str],
-    tree_counts: Sequence[int],
-    folds: int = FOLDS,
-    settings: ForestSettings = ForestSettings(),
-) -> TunedForest:
-    """Choose criterion and number of trees by cross-validated mean absolute error.
-
-    The forests of all folds and criteria, and those on all rows, are grown in the same passes.
-    A smaller forest is the start of the largest, so the tree counts cost nothing more.
-    """
-    require_known(criteria, list(CRITERIA))
-    if not 2 <= folds <= data.split.train_rows:
-        raise ValueError("cross-validation needs two folds or more, and a training row in each")
-    most = max(tree_counts)
-    kinds = list(dict.fromkeys(CRITERIA[criterion] for criterion in criteria))
-    stands = [(kind, fold) for kind in kinds for fold in (*range(folds), NO_FOLD)]
-    plans = [settings.plan(kind, number, fold) for kind, fold in stands for number in range(most)]
-    grown, baseline = run_together(
-        data.spark,
-        lambda: _Grower(data, data.split.fold(folds), len(plans), settings).grow(plans),
-        lambda: _baseline_error(data, folds),
-    )
-    forests = {stand: grown[n * most : (n + 1) * most] for n, stand in enumerate(stands)}
-    errors = _held_out_errors(data, [[forests[kind, f] for kind in kinds] for f in range(folds)])
-    scores = [
-        ForestScore(criterion, count, errors[kinds.index(CRITERIA[criterion])][count - 1], baseline)
-        for criterion in criteria
-        for count in sorted(tree_counts)
-    ]
-    best = min(scores, key=lambda score: score.mean_mae)
-    return TunedForest(forests[CRITERIA[best.criterion], NO_FOLD][: best.n_trees], best, scores)
-
-
-def _held_out_errors(data: Dataset, by_fold: Sequence[Sequence[Forest]]) -> list[list[float]]:
-    """Give the mean error over the folds for each of a fold's forests and each count of trees."""
-    arrays = [[(f.feature, f.threshold, f.leaf_rent) for f in forests] for forests in by_fold]
-    kinds, most = len(by_fold[0]), len(by_fold[0][0])
-
-    def predictions(features: pa.Array, fold: pa.Array) -> pa.Array:
-        values, predicted = matrix(features), np.empty((len(fold), kinds * most))
-        for number, forests in enumerate(arrays):
-            mine = vector(fold) == number
-            predicted[mine] = np.vstack([trees.mean_of_trees(values[mine], *f) for f in forests]).T
-        return rows_as_lists(predicted)
-
-    candidates = F.arrow_udf(predictions, "array<double>")(data.encoder.vector(), "fold")
-    rows = data.train.withColumn("fold", data.split.fold(len(by_fold)))
-    errors = cross_validated_errors(rows.select("fold", "rent", candidates.alias("predictions")))
-    return np.reshape(errors, (kinds, most)).tolist()
-
-
-def _baseline_error(data: Dataset, folds: int) -> float:
-    """Cross-validate the model that predicts the mean rent of the other folds."""
-    by_fold = data.train.withColumn("fold", data.split.fold(folds)).groupBy("fold")
-    _, sizes, totals = np.array(sorted(by_fold.agg(F.count("*"), F.sum("rent")).collect())).T
-    means = F.lit(((totals.sum() - totals) / (sizes.sum() - sizes)).tolist())
-    errors = by_fold.agg(F.avg(F.abs(F.col("rent") - F.get(means, "fold")))).collect()
-    return fmean(error for _, error in errors)

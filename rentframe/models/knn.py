@@ -65,9 +65,12 @@ class KnnModel:
         """Index the training rows of a dataset, which should be scaled."""
         return cls(data.encoder, index_training_rows(data, k), weighting)
 
-    def with_neighbours(self, leases: DataFrame, keep: Sequence[str], slack: float = 0) -> DataFrame:
+    def with_neighbours(
+        self, leases: DataFrame, keep: Sequence[str], slack: float = 0
+    ) -> DataFrame:
         """Give the ``keep`` columns of usable leases with their ``neighbours``."""
-        return self.index.nearest(leases.select(*keep, self.encoder.vector()), slack).drop("features")
+        queries = leases.select(*keep, self.encoder.vector())
+        return self.index.nearest(queries, slack).drop("features")
 
     def predict(
         self, leases: DataFrame, keep: Sequence[str] = ("lease_id", "split", "rent")
@@ -107,7 +110,8 @@ def cross_validate(data: Dataset, counts: Sequence[int], folds: int = FOLDS) ->
     grid = F.arrow_udf(predictions, "array<double>")("neighbours.label", "neighbours.distance")
     found = index.nearest(queries, other_folds=True)
     errors = cross_validated_errors(found.select("fold", "rent", grid.alias("predictions")))
-    return [KnnScore(*candidate, error) for candidate, error in zip(product(counts, WEIGHTINGS), errors)]
+    candidates = product(counts, WEIGHTINGS)
+    return [KnnScore(*candidate, error) for candidate, error in zip(candidates, errors)]
 
 
 def best_score(scores: Sequence[KnnScore]) -> KnnScore:

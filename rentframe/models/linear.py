@@ -82,7 +82,8 @@ class LinearModel:
             else:
                 constant -= rate * feature.low
                 premiums[column] += text_sql(feature.level), double_sql(rate)
-        terms += (f"coalesce(map({', '.join(pairs)})[{name}], 0D)" for name, pairs in premiums.items())
+        for column, pairs in premiums.items():
+            terms.append(f"coalesce(map({', '.join(pairs)})[string({column})], 0D)")
         return F.expr(" + ".join([double_sql(constant), *terms]))
 
     def rent(self) -> Column:
@@ -137,7 +138,9 @@ class LinearFit:
         """Each term's two-sided p-value under Student's t."""
         return {
             term: t_two_sided(coefficient / error, self.df_resid)
-            for term, coefficient, error in zip(self.terms, self.model.coefficients, self.std_errors)
+            for term, coefficient, error in zip(
+                self.terms, self.model.coefficients, self.std_errors
+            )
         }
 
     def coefficient_rows(self, confidence: float = CONFIDENCE) -> list[tuple]:

@@ -23,7 +23,7 @@ def regression_metrics(
 
 
 def metric_columns(truth: str = "rent", predicted: str = "predicted") -> list[Column]:
-    """Give the metrics as aggregates. ``mape`` is a fraction; ``r2`` is null for a constant truth."""
+    """Give the metrics as aggregates. ``mape`` is a fraction; a constant truth has no ``r2``."""
     error = f"({truth} - {predicted})"
     mse = f"avg({error} * {error})"
     metrics = {

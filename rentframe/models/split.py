@@ -48,7 +48,7 @@ class Split:
         test_share: float = TEST_SHARE,
         fold_counts: Sequence[int] = FOLD_COUNTS,
     ) -> Split:
-        """Hold out the first ``test_share`` of the draw, rounded up, and cut the rest into folds."""
+        """Hold out the first ``test_share`` of the draw, rounded up; fold the rest."""
         keys = rows.select("draw_key")
         sizes = _prefix_sizes(keys, [""])
         total = sum(sizes.values())

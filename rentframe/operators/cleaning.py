@@ -32,13 +32,16 @@ def _values_sql(formats: Mapping[str, Format]) -> dict[str, str]:
 
 
 def _failed_fields_sql(formats: Mapping[str, Format]) -> str:
-    failures = (f"if({readable_sql({name: form})}, NULL, '{name}')" for name, form in formats.items())
+    failures = (
+        f"if({readable_sql({name: form})}, NULL, '{name}')" for name, form in formats.items()
+    )
     return f"array_compact(array({', '.join(failures)}))"
 
 
 def _screen(raw: DataFrame, formats: Mapping[str, Format]) -> Screened:
     readable, failed = readable_sql(formats), F.expr(_failed_fields_sql(formats))
-    return Screened(raw.where(readable), raw.where(f"NOT {readable}").withColumn("failed_fields", failed))
+    rejected = raw.where(f"NOT {readable}").withColumn("failed_fields", failed)
+    return Screened(raw.where(readable), rejected)
 
 
 def _typed(raw: DataFrame, values: Mapping[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql import types as T
 
 from rentframe.functions.expressions import name_sql
 from rentframe.runtime import materialise
@@ -18,13 +18,13 @@ PAIRS_PER_TASK = 2_000_000
 HOT_KEYS = 100_000
 
 
-def _bytes_sql(field: StructField) -> str:
+def _bytes_sql(field: T.StructField) -> str:
     name, kind = name_sql(field.name), field.dataType
-    if isinstance(kind, (StringType, BinaryType)):
+    if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16L + coalesce(octet_length({name}), 0)"
-    if isinstance(kind, AtomicType):
+    if isinstance(kind, T.AtomicType):
         return "8L"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"24L + 8L * coalesce(array_size({name}), 0)"
     return f"24L + 8L * coalesce(octet_length(string({name})), 0)"
 

@@ -70,7 +70,7 @@ class NeighbourIndex(ABC):
         Of members with equal features, only the ``k`` lowest ids are sure to be among them.
         """
         answers = self._partial_answers(queries, Request(None))
-        return answers.selectExpr(*map(name_sql, queries.columns), "explode(neighbours) AS neighbour")
+        return answers.withColumn("neighbour", F.explode("neighbours")).drop("neighbours", "_query")
 
     def _answered(self, queries: DataFrame) -> StructType:
         return StructType([*queries.schema, StructField("neighbours", self._result_type)])

@@ -25,8 +25,8 @@ def table_profile(rows: DataFrame) -> DataFrame:
         value = name_sql(field.name)
         if isinstance(field.dataType, (DoubleType, FloatType)):
             value = f"nanvl({value}, NULL)"
-        kind = field.dataType.simpleString()
-        return f"""named_struct('column_name', {text_sql(field.name)}, 'data_type', {text_sql(kind)},
+        name, kind = text_sql(field.name), text_sql(field.dataType.simpleString())
+        return f"""named_struct('column_name', {name}, 'data_type', {kind},
                                 'row_count', count(*), 'non_null_count', count({value}))"""
 
     columns = ", ".join(describe(field) for field in rows.schema)
@@ -46,7 +46,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str], keep_nulls: bool = Tru
 def approximate_distinct(
     rows: DataFrame, keys: Sequence[str], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Give ``n_rows`` per key and, under each given name, an estimate of a column's distinct values.
+    """Give ``n_rows`` per key and, under each given name, a column's estimated distinct values.
 
     The estimate depends only on the set of values, not on their order or how often they repeat.
     """
@@ -64,7 +64,10 @@ def approximate_distinct(
 
 def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(
-        *(f"if({finite_sql(name)}, double({name}), NULL) AS {name}" for name in map(name_sql, columns))
+        *(
+            f"if({finite_sql(name)}, double({name}), NULL) AS {name}"
+            for name in map(name_sql, columns)
+        )
     )
 
 

@@ -168,8 +168,9 @@ def nearest_stops(locations: DataFrame, stops: DataFrame) -> DataFrame:
     located = locations.where("latitude IS NOT NULL")
     located = located.withColumn("features", geodesy.space_position(*_DEGREES))
     first = index.nearest(located).selectExpr(*place, "inline(neighbours.label)")
+    first = geodesy.with_distance(first, _DEGREES, _STOP_DEGREES)
     radius = geodesy.longest_chord(F.col("distance_m")) + 0.001
-    bounded = geodesy.with_distance(first, _DEGREES, _STOP_DEGREES).select(*place, radius.alias("radius"))
+    bounded = first.select(*place, radius.alias("radius"))
     rivals = index.within(materialise(bounded)).select(*place, "neighbour.label.*")
     rivals = geodesy.with_distance(rivals, _DEGREES, _STOP_DEGREES)
     nearest = first_per_key(

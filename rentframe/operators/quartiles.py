@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import finite_sql
@@ -71,18 +71,20 @@ def _with_counted_quartiles(leases: DataFrame, quartiles: DataFrame, *figures: s
     return lookup_join(leases, counted, PROJECT_QUARTER).fillna({"copies": 1})
 
 
-def _copies_where(**conditions: str) -> list:
+def _copies_where(**conditions: str) -> list[Column]:
     return [F.expr(f"sum(if({test}, copies, 0)) AS {name}") for name, test in conditions.items()]
 
 
 def quartile_positions(leases: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Count, per district and quarter, the leases below, within and above their project's range."""
+    rated = f"{finite_sql('psf25', 'psf75')} AND area_sqft_formatted != 0"
     position = f"""CASE
-        WHEN ({finite_sql("psf25", "psf75")} AND area_sqft_formatted != 0) IS NOT TRUE THEN 'unrated'
+        WHEN ({rated}) IS NOT TRUE THEN 'unrated'
         WHEN rent / area_sqft_formatted < psf25 THEN 'below'
         WHEN rent / area_sqft_formatted > psf75 THEN 'above'
         ELSE 'within' END"""
-    classes = {f"n_{name}": f"position = '{name}'" for name in ("below", "within", "above", "unrated")}
+    names = ("below", "within", "above", "unrated")
+    classes = {f"n_{name}": f"position = '{name}'" for name in names}
     return (
         _with_counted_quartiles(leases, quartiles, "psf25", "psf75")
         .withColumn("position", F.expr(position))

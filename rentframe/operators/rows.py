@@ -23,7 +23,7 @@ def require_known(names: Iterable[str], known: Sequence[str]) -> None:
     """Raise if a name is not among the known ones; Spark's ``drop`` would pass over it."""
     unknown = [name for name in names if name not in known]
     if unknown:
-        raise ValueError(f"unknown columns {unknown}; choose from {list(known)}")
+        raise ValueError(f"unknown: {unknown}; choose from {list(known)}")
 
 
 def stack(batches: Iterable[DataFrame]) -> DataFrame:

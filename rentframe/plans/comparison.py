@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rentframe.models import presets, shapley
 from rentframe.models.dataset import Dataset
-from rentframe.models.forest import ABSOLUTE_ERROR, fit_forest, tune_forest
+from rentframe.models.forest_growth import ABSOLUTE_ERROR, fit_forest
+from rentframe.models.forest_tuning import tune_forest
 from rentframe.models.knn import KnnModel, tune_knn
 from rentframe.models.linear import LOG_RENT, RENT, LeastSquares
 from rentframe.models.metrics import rank_features, regression_metrics

@@ -39,7 +39,8 @@ def _leases_with_quartiles(
     quartiles = current_quartiles(read_responses(spark, MEDIAN_FEED, median_folder))
     responses = in_quartile_periods(read_responses(spark, LEASE_FEED, lease_folder), quartiles.rows)
     leases = current_leases(responses, screen)
-    return Extract(with_quartiles(leases.rows, quartiles.rows), leases.rejected | quartiles.rejected)
+    merged = with_quartiles(leases.rows, quartiles.rows)
+    return Extract(merged, leases.rejected | quartiles.rejected)
 
 
 def export_merged_leases(

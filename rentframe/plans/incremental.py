@@ -78,7 +78,9 @@ def merge_lease_totals(
     """Keep the number and total rent of the valid leases in each quarter and slice's last fetch."""
     documents = latest_documents(responses, LEASE_FEED)
     leases, rejected = extract_leases(documents)
-    sums = leases.groupBy("doc_id").agg(F.count("*").alias("leases"), F.sum("rent").alias("total_rent"))
+    sums = leases.groupBy("doc_id").agg(
+        F.count("*").alias("leases"), F.sum("rent").alias("total_rent")
+    )
     receipts = documents.accepted.select(*LEASE_FEED.snapshot_key, *FETCH_ORDER)
     totals = receipts.join(sums, "doc_id", "left").fillna(0, ["leases", "total_rent"])
 

@@ -10,7 +10,7 @@ from rentframe.models.knn import KnnModel, KnnScore, tune_knn
 from rentframe.models.metrics import RANKING_SCHEMA, rank_features
 from rentframe.operators.rows import labelled, stack
 from rentframe.plans import segments
-from rentframe.runtime import materialise, run_together, small_table
+from rentframe.runtime import run_together, small_table
 
 
 def explain_knn(model: KnnModel, data: Dataset) -> DataFrame:
@@ -39,16 +39,9 @@ def knn_rent_study(
         data = data.scaled()
 
         def evaluate(feature_set: str, model: KnnModel, best: KnnScore) -> DataFrame:
-            scored = materialise(model.predict(data.spread().rows))
-            labels = {"segment": segment, "feature_set": feature_set}
-            segments.write_findings(output_folder, labels, predictions=segments.held_out_errors(scored))
-            return labelled(
-                segments.holdout_report(scored),
-                feature_set=feature_set,
-                k=best.k,
-                weighting=best.weighting,
-                cv_mae=best.mean_mae,
-            )
+            scored = model.predict(data.spread().rows)
+            report = segments.evaluate_holdout(scored, output_folder, segment, feature_set)
+            return labelled(report, k=best.k, weighting=best.weighting, cv_mae=best.mean_mae)
 
         def explain(model: KnnModel) -> None:
             ranking = rank_features(shapley.mean_importances(explain_knn(model, data)))
@@ -57,7 +50,10 @@ def knn_rent_study(
 
         def on_all_features() -> DataFrame:
             model, best = tune_knn(data, presets.NEIGHBOUR_COUNTS)
-            return run_together(spark, lambda: evaluate("all", model, best), lambda: explain(model))[0]
+            report, _ = run_together(
+                spark, lambda: evaluate("all", model, best), lambda: explain(model)
+            )
+            return report
 
         def on_selected_features() -> DataFrame:
             return evaluate("selected", *tune_selected_knn(segment, data))

@@ -23,7 +23,9 @@ from rentframe.sources.csv_files import read_csv
 
 SELECTED = "log_rent_selected"
 
-_SCORES = "split string, n_rows bigint, n_features int, r2 double, mae double, mse double, rmse double"
+_SCORES = (
+    "split string, n_rows bigint, n_features int, r2 double, mae double, mse double, rmse double"
+)
 
 
 def _predictions(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
@@ -109,7 +111,8 @@ def linear_rent_study(
         return _scores(data, fits, rescale_test)
 
     def study(segment: str, data: Dataset) -> DataFrame:
-        return run_together(spark, lambda: model(segment, data), lambda: explore(segment))[0]
+        scores, _ = run_together(spark, lambda: model(segment, data), lambda: explore(segment))
+        return scores
 
     return per_segment(tables, study, f"variant string, {_SCORES}, rent_mae double")
 
@@ -151,4 +154,7 @@ def reporting_linear_study(
         write_findings(output_folder, {"segment": segment}, **_fit_findings(data, fits))
         return _scores(data, fits, rescale_test)
 
-    return run_together(spark, lambda: per_segment(tables, model, _SCORES, prepare=prepare), explore)[0]
+    scores, _ = run_together(
+        spark, lambda: per_segment(tables, model, _SCORES, prepare=prepare), explore
+    )
+    return scores

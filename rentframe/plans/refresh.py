@@ -86,7 +86,8 @@ def refresh_median_rentals(
     spark: SparkSession, run_date: date, median_folder: str, table: str, quarantine_folder: str
 ) -> DataFrame:
     """Replace the table of published rents per square foot with the feed's latest figures."""
-    entries, rejected = current_quartiles(read_responses(spark, MEDIAN_FEED, median_folder, run_date))
+    responses = read_responses(spark, MEDIAN_FEED, median_folder, run_date)
+    entries, rejected = current_quartiles(responses)
     quarantine(quarantine_folder, **rejected)
     replace_table(entries, table)
     return spark.table(table)
@@ -95,7 +96,7 @@ def refresh_median_rentals(
 def profile_feeds(
     spark: SparkSession, run_date: date, lease_folder: str, median_folder: str
 ) -> DataFrame:
-    """Try both extracts and report the size and completeness of their tables, publishing nothing."""
+    """Try both extracts and report their size and completeness, publishing nothing."""
     leases, quartiles = run_together(
         spark,
         lambda: current_leases(read_responses(spark, LEASE_FEED, lease_folder, run_date)),

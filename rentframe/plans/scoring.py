@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.models.dataset import Dataset
-from rentframe.models.forest import NODE_SCHEMA, Forest, fit_forest
+from rentframe.models.forest import NODE_SCHEMA, Forest
+from rentframe.models.forest_growth import fit_forest
 from rentframe.models.linear import LOG_RENT, RENT, TERM_SCHEMA, LeastSquares, LinearModel
 from rentframe.operators.rows import require_known, stack_labelled
 from rentframe.plans.segments import named_tables, per_segment
@@ -39,7 +40,9 @@ def _model_table(data: Dataset, kind: str) -> DataFrame:
     return fit_linear_model(data, RENT if kind == LINEAR else LOG_RENT).term_table(data.spark)
 
 
-def save_models(tables: Mapping[str, DataFrame], model_folder: str, kind: str = LINEAR) -> DataFrame:
+def save_models(
+    tables: Mapping[str, DataFrame], model_folder: str, kind: str = LINEAR
+) -> DataFrame:
     """Train a model on each segment's table, save it as a Parquet table and list where.
 
     A segment without training rows gets an empty table, which replaces any older model.
@@ -54,7 +57,9 @@ def save_models(tables: Mapping[str, DataFrame], model_folder: str, kind: str =
     return per_segment(tables, train, schema, min_train_rows=0)
 
 
-def with_saved_prediction(leases: DataFrame, model_folder: str, kind: str, segment: str) -> DataFrame:
+def with_saved_prediction(
+    leases: DataFrame, model_folder: str, kind: str, segment: str
+) -> DataFrame:
     """Add the ``predicted`` rent by a segment's saved model; null if none could be trained."""
     reader = leases.sparkSession.read.schema(NODE_SCHEMA if kind == FOREST else TERM_SCHEMA)
     saved = reader.parquet(model_path(model_folder, kind, segment)).collect()

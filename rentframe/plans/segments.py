@@ -6,15 +6,17 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentframe import schemas
+from rentframe.functions.expressions import text_sql
 from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.models.dataset import Dataset, usable_rows
 from rentframe.models.metrics import regression_metrics
 from rentframe.models.presets import NUMERIC_FEATURES
 from rentframe.models.split import TEST, TRAIN
 from rentframe.operators.rows import stack_labelled
-from rentframe.runtime import run_together, small_table
+from rentframe.runtime import materialise, run_together, small_table
 
 # With fewer training rows, cross-validation says nothing and a segment is not tuned.
 MIN_ROWS_FOR_TUNING = 20
@@ -68,16 +70,17 @@ def write_findings(folder: str, labels: Mapping[str, str], **findings: DataFrame
     run_together(next(iter(findings.values())).sparkSession, *writes)
 
 
-def held_out_errors(scored: DataFrame) -> DataFrame:
-    """Give the test rows' rents, predictions and errors."""
-    return scored.where(f"split = '{TEST}'").selectExpr(
-        "lease_id", "rent", "predicted", "rent - predicted AS error"
-    )
-
+def evaluate_holdout(scored: DataFrame, folder: str, segment: str, feature_set: str) -> DataFrame:
+    """Write a model's test predictions with their errors, and give one row that scores it.
 
-def holdout_report(scored: DataFrame) -> DataFrame:
-    """Give one row of ``test_rows`` and the figures of ``HOLDOUT_SCHEMA``."""
+    The row holds ``feature_set``, ``test_rows`` and the figures of ``HOLDOUT_SCHEMA``.
+    """
+    scored = materialise(scored.select("lease_id", "split", "rent", "predicted"))
+    errors = scored.where(f"split = '{TEST}'").withColumn("error", F.expr("rent - predicted"))
+    labels = {"segment": segment, "feature_set": feature_set}
+    write_findings(folder, labels, predictions=errors.drop("split"))
     return regression_metrics(scored, ["split"]).selectExpr(
+        f"{text_sql(feature_set)} AS feature_set",
         f"max(if(split = '{TEST}', n_rows, NULL)) AS test_rows",
         f"max(if(split = '{TRAIN}', r2, NULL)) AS train_r2",
         *(

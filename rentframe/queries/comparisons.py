@@ -9,7 +9,7 @@ from rentframe.queries.workspace import Workspace
 
 
 def compare_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the linear, nearest-neighbour and forest models against a constant on the test leases."""
+    """Rank the linear, nearest-neighbour and forest models against a constant baseline."""
     return comparison.compare_rent_models(spark, *Workspace(spark, data_dir).model_table_names())
 
 

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.functions.fields import LANDED
-from rentframe.models import forest, presets
+from rentframe.models import presets
 from rentframe.models.dataset import Dataset
+from rentframe.models.forest import NODE_SCHEMA
+from rentframe.models.forest_growth import (
+    ABSOLUTE_ERROR,
+    CRITERIA,
+    POISSON,
+    SQUARED_ERROR,
+    fit_forest,
+)
+from rentframe.models.forest_tuning import tune_forest
 from rentframe.models.metrics import RANKING_SCHEMA, rank_features
 from rentframe.operators.rows import labelled, stack_labelled
 from rentframe.plans import forest_study, scoring
@@ -18,31 +27,31 @@ from rentframe.sources.tables import read_folder, read_input
 def _predictions(spark: SparkSession, data_dir: str, criterion: str) -> DataFrame:
     return per_segment(
         Workspace(spark, data_dir).model_tables(),
-        lambda segment, data: forest.fit_forest(data, criterion).predict(data.rows),
+        lambda segment, data: fit_forest(data, criterion).predict(data.rows),
         "lease_id bigint, split string, rent double, predicted double",
     )
 
 
 def forest_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every lease's rent with a forest that splits on squared error."""
-    return _predictions(spark, data_dir, forest.SQUARED_ERROR)
+    return _predictions(spark, data_dir, SQUARED_ERROR)
 
 
 def forest_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every lease's rent with a forest of median leaves, which outliers hardly move."""
-    return _predictions(spark, data_dir, forest.ABSOLUTE_ERROR)
+    return _predictions(spark, data_dir, ABSOLUTE_ERROR)
 
 
 def forest_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every lease's rent with a forest that splits on Poisson deviance."""
-    return _predictions(spark, data_dir, forest.POISSON)
+    return _predictions(spark, data_dir, POISSON)
 
 
 def forest_grid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the landed forest's criteria and tree counts by five-fold cross-validation."""
 
     def grid(segment: str, data: Dataset) -> list[tuple]:
-        tuned = forest.tune_forest(data, list(forest.CRITERIA), presets.TREE_COUNTS)
+        tuned = tune_forest(data, list(CRITERIA), presets.TREE_COUNTS)
         return [(*score, score == tuned.best) for score in tuned.scores]
 
     return per_segment(
@@ -57,7 +66,7 @@ def forest_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features that reduce the absolute-error forests' error the most."""
 
     def rank(segment: str, data: Dataset) -> list[tuple]:
-        importances = forest.fit_forest(data).importances()
+        importances = fit_forest(data).importances()
         return rank_features(importances, presets.TOP_FOREST_FEATURES[segment])
 
     return per_segment(Workspace(spark, data_dir).model_tables(), rank, RANKING_SCHEMA)
@@ -71,7 +80,9 @@ def forest_selected_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         return labelled(model.predict(data.test), n_trees=len(model))
 
     schema = "lease_id bigint, n_trees int, rent double, predicted double"
-    return per_segment(Workspace(spark, data_dir).model_tables(), refit, schema, MIN_ROWS_FOR_TUNING)
+    return per_segment(
+        Workspace(spark, data_dir).model_tables(), refit, schema, MIN_ROWS_FOR_TUNING
+    )
 
 
 def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +91,7 @@ def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = work.model_tables(), work.folder("models")
     scoring.save_models(tables, folder, scoring.FOREST)
     paths = {segment: scoring.model_path(folder, scoring.FOREST, segment) for segment in tables}
-    nodes = {s: read_folder(spark, path, forest.NODE_SCHEMA) for s, path in paths.items()}
+    nodes = {s: read_folder(spark, path, NODE_SCHEMA) for s, path in paths.items()}
     return stack_labelled("segment", nodes)
 
 

@@ -51,7 +51,8 @@ def ols_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def coefficients(segment: str, data: Dataset) -> list[tuple]:
         problem = _scaled_problem(data)
-        return [(target, *row) for target in TARGETS for row in problem.fit(target).coefficient_rows()]
+        fits = (problem.fit(target) for target in TARGETS)
+        return [(fit.model.target, *row) for fit in fits for row in fit.coefficient_rows()]
 
     tables = Workspace(spark, data_dir).model_tables()
     return per_segment(tables, coefficients, f"target string, {linear.COEFFICIENT_SCHEMA}")

@@ -82,7 +82,9 @@ def knn_selected_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         return labelled(model.predict(data.spread().test), k=best.k, weighting=best.weighting)
 
     schema = "lease_id bigint, k int, weighting string, rent double, predicted double"
-    return per_segment(Workspace(spark, data_dir).model_tables(), refit, schema, MIN_ROWS_FOR_TUNING)
+    return per_segment(
+        Workspace(spark, data_dir).model_tables(), refit, schema, MIN_ROWS_FOR_TUNING
+    )
 
 
 def knn_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def knn_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rank(segment: str, data: Dataset) -> list[tuple]:
         values = knn_study.explain_knn(KnnModel.fit(data.scaled()), data)
-        return [(*entry, rank_no) for rank_no, *entry in rank_features(shapley.mean_importances(values))]
+        ranking = rank_features(shapley.mean_importances(values))
+        return [(feature, importance, rank_no) for rank_no, feature, importance in ranking]
 
     schema = "feature string, importance double, rank_no int"
     return per_segment(Workspace(spark, data_dir).model_tables(), rank, schema)

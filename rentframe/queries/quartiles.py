@@ -39,11 +39,11 @@ def reconcile_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lease_quartile_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count leases priced below, within and above their project's range, by district and quarter."""
+    """Count leases below, within and above their project's range, by district and quarter."""
     work = Workspace(spark, data_dir)
     return quartiles.quartile_positions(work.leases(), work.read("rent_quartiles"))
 
 
 def approx_district_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quartiles of rent per square foot for every district and quarter, without sorting."""
+    """Estimate quartiles of rent per square foot per district and quarter, without sorting."""
     return market.approximate_district_quartiles(Workspace(spark, data_dir).leases())

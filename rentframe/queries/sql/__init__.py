@@ -28,5 +28,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
 
 def statement(name: str) -> str:
     """Give a statement that runs on its own, with what it uses as common table expressions."""
-    parts = (f"{part} AS MATERIALIZED (\n{text})" for part, text in _with_dependencies(name).items())
+    parts = (
+        f"{part} AS MATERIALIZED (\n{text})" for part, text in _with_dependencies(name).items()
+    )
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

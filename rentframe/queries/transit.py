@@ -16,7 +16,7 @@ from rentframe.sources.tables import read_input, replace_table
 
 
 def district_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give leases signed, mean rent per square foot and mean nearby stops by district and quarter."""
+    """Give leases, mean rent per square foot and mean nearby stops by district and quarter."""
     work = Workspace(spark, data_dir)
     return market.district_quarter_summary(work.leases(), work.stops())
 
@@ -64,7 +64,7 @@ def stop_buffer_pairs(spark: SparkSession, data_dir: str, km: float = 0.3) -> Da
 
 
 def stop_buffer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish leases and stops, then count the stops in 1 km and 300 m buffers around each lease."""
+    """Publish leases and stops, then count the stops in each lease's 1 km and 300 m buffer."""
     work = Workspace(spark, data_dir)
     table, stop_folder = work.table("leases"), work.folder("stops")
     stops = work.stops().selectExpr("details AS bus_stop_id", "latitude", "longitude")

@@ -29,7 +29,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Read a folder that ``write_csv`` wrote. A record that doesn't fit the schema fails the job."""
+    """Read a folder that ``write_csv`` wrote. A record that doesn't fit fails the job."""
     reader = spark.read.schema(schema).options(**_DIALECT)
     return reader.csv(folder, multiLine=True, mode="FAILFAST")
 

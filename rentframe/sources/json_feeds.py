@@ -124,7 +124,7 @@ def _is_well_formed(body: Column) -> Column:
 
 
 def _has_structured_leaf(body: Column, feed: Feed) -> Column:
-    """Tell whether a known key holds a boolean, object or array. A text search clears most bodies."""
+    """Tell whether a known key holds a boolean, object or array; only suspect text is parsed."""
 
     def any_structured(parent: Column, keys: Sequence[str]) -> Column:
         leaves = F.array(*(parent[key] for key in keys))
@@ -236,7 +236,8 @@ def lease_records(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def _json_number(name: str) -> Column:
     """Read a leaf as a number. An exponent is accepted in a JSON number but not in text."""
     number = f"try_cast({name} AS double)"
-    with_exponent = f"if(schema_of_variant({name}) = 'DOUBLE' AND {finite_sql(number)}, {number}, NULL)"
+    is_double = f"schema_of_variant({name}) = 'DOUBLE' AND {finite_sql(number)}"
+    with_exponent = f"if({is_double}, {number}, NULL)"
     return F.expr(f"coalesce({DECIMAL.parse_sql(f'string({name})')}, {with_exponent})")
 
 
@@ -260,4 +261,5 @@ def quartile_records(documents: DataFrame, carry: Sequence[str] = ()) -> DataFra
 
 def screen_quartiles(records: DataFrame) -> Screened:
     """Divide quartile entries into valid and invalid ones."""
-    return Screened(*(records.where(test).drop("is_valid") for test in ("is_valid", "NOT is_valid")))
+    valid, invalid = records.where("is_valid"), records.where("NOT is_valid")
+    return Screened(valid.drop("is_valid"), invalid.drop("is_valid"))

@@ -46,7 +46,7 @@ def land_response_files(spark: SparkSession, download_folder: str, landing_folde
     responses = files.selectExpr(
         f"xxhash64({path}, {time}) AS doc_id",
         rf"regexp_extract({path}, r'.*(\d{{4}}Q[1-4])', 1) AS ref_period",
-        rf"coalesce(try_cast(regexp_extract({path}, r'/slice_id=(\d+)/') AS bigint), 0) AS slice_id",
+        rf"bigint('0' || regexp_extract({path}, r'/slice_id=(\d+)/')) AS slice_id",
         f"cast({time} AS timestamp_ntz) AS fetched_at",
         "200 AS http_status",
         "value AS body",

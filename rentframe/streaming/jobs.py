@@ -75,7 +75,8 @@ def enrich_leases(
         counted = with_stop_count(valid, stops, positions=property_positions(raw))
         setup.append(Extract(with_quartiles(counted, quartiles), {"leases": invalid}), batch)
 
-    return setup.start(setup.read_parquet(spark, schemas.RAW_LEASES).writeStream.foreachBatch(store))
+    arrivals = setup.read_parquet(spark, schemas.RAW_LEASES)
+    return setup.start(arrivals.writeStream.foreachBatch(store))
 
 
 def track_district_rents(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -115,7 +116,8 @@ def score_rents(
     spark: SparkSession, setup: StreamSetup, model_folder: str, kind: str = LOG_LINEAR
 ) -> StreamingQuery:
     """Append each usable non-landed lease with the rent that the saved model predicts for it."""
-    leases = usable_rows(setup.read_parquet(spark, schemas.NONLANDED_DATA), NUMERIC_FEATURES[NONLANDED])
+    arrivals = setup.read_parquet(spark, schemas.NONLANDED_DATA)
+    leases = usable_rows(arrivals, NUMERIC_FEATURES[NONLANDED])
     scored = with_saved_prediction(leases, model_folder, kind, NONLANDED)
     writer = scored.select(schemas.column_names(SCORED_LEASES)).writeStream
     return setup.start(writer.format("parquet").option("path", setup.table_folder))

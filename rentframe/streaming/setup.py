@@ -69,7 +69,8 @@ class StreamSetup:
         spark, staging = aggregate.sparkSession, f"{self.work_folder}/changes"
 
         def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return null_safe_join(stored, changed.select(*keys), keys, "left_anti").unionByName(changed)
+            unchanged = null_safe_join(stored, changed.select(*keys), keys, "left_anti")
+            return unchanged.unionByName(changed)
 
         def store(changed: DataFrame, batch: int) -> None:
             changed.write.parquet(staging, mode="overwrite")

@@ -179,7 +179,9 @@ def through_csv(rows, schema):
 
 def published_leases(data_dir, run_date, first_quarter, last_quarter):
     documents = latest(sound_documents(data_dir, "lease_feed"), run_date)
-    return valid(leases_of(d for d in documents if first_quarter <= d["ref_period"] <= last_quarter))
+    return valid(
+        leases_of(d for d in documents if first_quarter <= d["ref_period"] <= last_quarter)
+    )
 
 
 def with_stop_counts(leases, stops):

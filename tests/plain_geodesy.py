@@ -12,7 +12,9 @@ _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
 def _integral(function, start, end):
     """Integrate by Gauss-Legendre quadrature; the bounds may be arrays or complex."""
     points = (start + (end - start) * (node + 1) / 2 for node in _NODES)
-    return sum(weight * function(point) for weight, point in zip(_WEIGHTS, points)) * (end - start) / 2
+    return sum(
+        weight * function(point) for weight, point in zip(_WEIGHTS, points)
+    ) * (end - start) / 2
 
 
 def _meridian_radius(latitude):
@@ -63,5 +65,7 @@ def distances(longitude, latitude, longitudes, latitudes):
 def usable(stops: list[dict]) -> tuple[np.ndarray, np.ndarray, list[dict]]:
     """Give the longitudes, latitudes and rows of the stops that lie somewhere on earth."""
     placed = [stop for stop in stops if None not in (stop["latitude"], stop["longitude"])]
-    kept = [stop for stop in placed if abs(stop["latitude"]) <= 90 and abs(stop["longitude"]) <= 180]
+    kept = [
+        stop for stop in placed if abs(stop["latitude"]) <= 90 and abs(stop["longitude"]) <= 180
+    ]
     return *(np.array([stop[axis] for stop in kept]) for axis in ("longitude", "latitude")), kept

@@ -122,7 +122,9 @@ def knn_predict(segment, queries, k, weighting):
 
 def knn_grid(segment, counts):
     """Give the ten-fold error of every k and weighting, and the winner."""
-    points, rents, folds = segment.scaled[segment.train], segment.rent[segment.train], segment.folds(10)
+    points, rents, folds = segment.scaled[
+        segment.train
+    ], segment.rent[segment.train], segment.folds(10)
     rows, distances = nearest(
         points, segment.ids[segment.train], points, max(counts), lambda row: folds == folds[row]
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rentframe import schemas
 from rentframe.functions import fields, quarters
-from rentframe.operators import cleaning, quality, revisions
+from rentframe.operators import cleaning, quality
+from rentframe.plans import revisions
 from rentframe.plans.refresh import load_leases_strictly
 from rentframe.sources.tables import scratch_database
 from tests import plain_feeds
@@ -49,13 +50,18 @@ READINGS = {
 @pytest.mark.parametrize("name", READINGS)
 def test_field_formats(spark, name):
     texts = table(spark, "text string", [(text,) for text in READINGS[name]])
-    assert dict(texts.select("text", cleaning.ALL_FIELDS[name].parse("text")).collect()) == READINGS[name]
+    assert dict(
+        texts.select("text", cleaning.ALL_FIELDS[name].parse("text")).collect()
+    ) == READINGS[name]
 
 
 def test_every_lease_is_either_cleaned_or_rejected_with_its_fields(spark):
     draw = random.Random(1)
     raw = [
-        raw_lease(number, **{name: draw.choice(list(READINGS[name])) for name in draw.sample(list(READINGS), 2)})
+        raw_lease(
+            number,
+            **{name: draw.choice(list(READINGS[name])) for name in draw.sample(list(READINGS), 2)},
+        )
         for number in range(1500)
     ]
     valid, invalid = cleaning.screen_leases(table(spark, schemas.RAW_LEASES, raw))
@@ -67,7 +73,9 @@ def test_every_lease_is_either_cleaned_or_rejected_with_its_fields(spark):
     ]
     assert_same_rows(valid, plain_feeds.valid(raw))
     assert_same_rows(cleaning.rejected_fields(invalid), failures)
-    assert_same_rows(invalid.drop("failed_fields"), [row for row in raw if not plain_feeds.cleaned(row)])
+    assert_same_rows(
+        invalid.drop("failed_fields"), [row for row in raw if not plain_feeds.cleaned(row)]
+    )
 
 
 def test_a_separator_inside_a_field_cannot_stand_in_for_the_next_field(spark):
@@ -78,7 +86,9 @@ def test_a_separator_inside_a_field_cannot_stand_in_for_the_next_field(spark):
 def test_error_modes(spark):
     raw = table(spark, schemas.RAW_LEASES, [raw_lease(1), raw_lease(2, lease_date="1323")])
     kept = pick(cleaning.clean_leases(raw, on_error="null"), "lease_date", "rent")
-    assert kept == [{"lease_date": date(2023, 2, 1), "rent": 4500}, {"lease_date": None, "rent": 4500}]
+    assert kept == [
+        {"lease_date": date(2023, 2, 1), "rent": 4500}, {"lease_date": None, "rent": 4500}
+    ]
     with pytest.raises(SparkRuntimeException, match="unreadable: lease_date"):
         cleaning.clean_leases(raw, on_error="raise").collect()
     with pytest.raises(ValueError, match="on_error"):
@@ -95,8 +105,12 @@ def test_a_later_filter_never_sees_an_impossible_date(spark, tmp_path):
 def test_strict_load_is_all_or_nothing(spark):
     name = f"{scratch_database(spark, 'test')}.leases"
     good = table(spark, schemas.RAW_LEASES, [raw_lease(1), raw_lease(2)])
-    bad = table(spark, schemas.RAW_LEASES, [raw_lease(3), raw_lease(5, x=""), raw_lease(4, x="", rent="")])
-    assert set(grouped(load_leases_strictly(good, name), "bad_rows", "published", "table_rows")) == {(0, True, 2)}
+    bad = table(
+        spark, schemas.RAW_LEASES, [raw_lease(3), raw_lease(5, x=""), raw_lease(4, x="", rent="")]
+    )
+    assert set(
+        grouped(load_leases_strictly(good, name), "bad_rows", "published", "table_rows")
+    ) == {(0, True, 2)}
     failed = load_leases_strictly(bad, name).where("bad_rows > 0").collect()
     assert failed == [("rent", 1, 4, False, 2), ("x", 2, 4, False, 2)]
     assert set(grouped(spark.table(name), "lease_id")) == {1, 2}
@@ -111,8 +125,12 @@ def test_bedrooms_are_filled_with_the_exact_median_of_their_type(spark):
 
 
 def test_null_and_misspelt_types_are_landed(spark):
-    types = table(spark, "kind string", [(None,), ("Executive Condominium ",), ("Executive Condominium",)])
-    assert [row[0] for row in types.select(fields.segment_of(F.col("kind"))).collect()] == ["landed", "landed", "nonlanded"]
+    types = table(
+        spark, "kind string", [(None,), ("Executive Condominium ",), ("Executive Condominium",)]
+    )
+    assert [row[0] for row in types.select(fields.segment_of(F.col("kind"))).collect()] == [
+        "landed", "landed", "nonlanded"
+    ]
 
 
 def test_request_plan_follows_the_calendar_on_every_day(spark):
@@ -124,7 +142,9 @@ def test_request_plan_follows_the_calendar_on_every_day(spark):
         last = day.year * 4 + month // 3 - (1 if day > release else 2)
         labels = [f"{n // 4}Q{n % 4 + 1}" for n in range(last - 11, last + 1)]
         assert [row["ref_period"] for row in plan[day]] == labels
-        assert (plan[day][0]["release_date"], plan[day][0]["period_code"]) == (release, labels[0][2:].lower())
+        assert (plan[day][0]["release_date"], plan[day][0]["period_code"]) == (
+            release, labels[0][2:].lower()
+        )
 
 
 def test_retention_reaches_the_scan_and_wants_exact_labels(spark, tmp_path):

@@ -35,7 +35,9 @@ def home(spark, tmp_path_factory):
     download(folder / "new_medians" / "all.json", PROJECT | {"rentalMedian": figures})
     download(folder / "stops" / "list.xml", f"<stops>{STOP}</stops>")
     for feed in ("leases", "leases", "medians"):
-        run(f"land-responses --download-folder {folder}/new_{feed} --landing-folder {folder}/{feed}")
+        run(
+            f"land-responses --download-folder {folder}/new_{feed} --landing-folder {folder}/{feed}"
+        )
     return folder
 
 
@@ -71,14 +73,21 @@ def test_from_feeds_over_csv_to_the_reporting_study(spark, home):
     run(f"--save {home}/scores {study}")
     run(f"--save {home}/distorted {study} --rescale-test")
 
-    assert [row.r2 for row in spark.read.parquet(f"{home}/scores").collect()] == pytest.approx([1] * 4)
-    assert set(grouped(spark.read.parquet(f"{home}/distorted").where("mae > 1"), "split")) == {"test"}
+    assert [
+        row.r2 for row in spark.read.parquet(f"{home}/scores").collect()
+    ] == pytest.approx([1] * 4)
+    assert set(
+        grouped(spark.read.parquet(f"{home}/distorted").where("mae > 1"), "split")
+    ) == {"test"}
     findings = ["coefficients", "correlations", "missing_values", "residuals", "summaries"]
-    assert [spark.read.parquet(f"{home}/study/{name}").count() for name in findings] == [9, 25, 2, 32, 2]
+    assert [
+        spark.read.parquet(f"{home}/study/{name}").count() for name in findings
+    ] == [9, 25, 2, 32, 2]
 
 
 def test_a_stream_catches_up_and_stops(spark, home):
-    run(f"stream-ingest --inbox {home}/leases --table-folder {home}/ingested --work-folder {home}/work")
+    run(f"""stream-ingest --inbox {home}/leases --table-folder {home}/ingested
+            --work-folder {home}/work""")
     assert spark.read.parquet(f"{home}/ingested").count() == 40
 
 

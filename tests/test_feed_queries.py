@@ -53,7 +53,9 @@ def profile(name, rows, schema):
             "column_name": column,
             "data_type": kind,
             "row_count": len(rows),
-            "non_null_count": sum(row[column] is not None and row[column] == row[column] for row in rows),
+            "non_null_count": sum(
+                row[column] is not None and row[column] == row[column] for row in rows
+            ),
         }
         for column, kind in map(str.split, schema.split(","))
     ]
@@ -109,7 +111,9 @@ def test_merged_export(run, data_dir):
 
 def test_reporting_table_from_the_feeds(run, data_dir):
     merged = plain.leases_with_quartiles(data_dir, plain.cleaned)
-    assert_same_rows(run(publishing.build_bi_table), plain.through_csv(merged, schemas.REPORTING_CSV))
+    assert_same_rows(
+        run(publishing.build_bi_table), plain.through_csv(merged, schemas.REPORTING_CSV)
+    )
 
 
 def test_reporting_table_from_csv_files(run, data_dir):
@@ -148,7 +152,9 @@ def test_batches_stack_by_column_name(run, data_dir, documents):
         "feed": plain.leases_of(documents),
         "csv": plain.csv_records(data_dir),
     }
-    blank = dict.fromkeys(["lease_id", "doc_id", "file_id", *schemas.column_names(schemas.MERGED_TEXT)])
+    blank = dict.fromkeys(
+        ["lease_id", "doc_id", "file_id", *schemas.column_names(schemas.MERGED_TEXT)]
+    )
     rows = [blank | row | {"origin": origin} for origin, batch in batches.items() for row in batch]
     assert_same_rows(run(feeds.union_lease_batches), pick(rows, "origin", *blank))
 

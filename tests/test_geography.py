@@ -23,16 +23,24 @@ def test_projection_is_true_to_a_millimetre_over_its_whole_range(spark):
     points = np.random.default_rng(4).uniform([-1e6, -8e6], [1e6, 8e6], (300, 2)).tolist()
     placed = geodesy.with_degrees(table(spark, "x double, y double", [*points, (0.0, 0.0)]))
     for row, back in zip(records(placed), records(geodesy.with_grid_position(placed))):
-        assert (row["longitude"], row["latitude"]) == pytest.approx(plain_geodesy.degrees(row["x"], row["y"]), abs=1e-9)
+        assert (row["longitude"], row["latitude"]) == pytest.approx(
+            plain_geodesy.degrees(row["x"], row["y"]), abs=1e-9
+        )
         near_meridian = abs(row["longitude"] - geodesy.SVY21.origin_longitude) <= 10
-        assert back == pytest.approx(row if near_meridian else row | {"x": None, "y": None}, abs=1e-4)
+        assert back == pytest.approx(
+            row if near_meridian else row | {"x": None, "y": None}, abs=1e-4
+        )
 
 
 def test_positions_that_are_far_off_are_not_converted(spark):
-    degrees = [(0.0, 0.0), (1.3, 103.8), (103.8, 80.5), (None, 1.3), (103.8, math.nan), (math.inf, 1.0)]
+    degrees = [
+        (0.0, 0.0), (1.3, 103.8), (103.8, 80.5), (None, 1.3), (103.8, math.nan), (math.inf, 1.0)
+    ]
     on_grid = geodesy.with_grid_position(table(spark, "longitude double, latitude double", degrees))
     assert set(grouped(on_grid, "x", "y")) == {(None, None)}
-    metres = table(spark, "x double, y double", [(1_000_001.0, 0.0), (0.0, -8_000_001.0), (1e300, 1e300)])
+    metres = table(
+        spark, "x double, y double", [(1_000_001.0, 0.0), (0.0, -8_000_001.0), (1e300, 1e300)]
+    )
     assert set(grouped(geodesy.with_degrees(metres), "longitude", "latitude")) == {(None, None)}
 
 
@@ -55,7 +63,9 @@ def test_distances_of_every_length(spark):
     starts = draw.uniform([-180, -60], [180, 60], (400, 2))
     ends = starts + draw.uniform(-1, 1, (400, 2)) * [150, 29] * 10 ** draw.uniform(-5, 0, (400, 1))
     pairs = np.hstack([starts, ends])
-    assert distances(spark, pairs.tolist()) == pytest.approx(plain_geodesy.distances(*pairs.T), abs=2e-4)
+    assert distances(spark, pairs.tolist()) == pytest.approx(
+        plain_geodesy.distances(*pairs.T), abs=2e-4
+    )
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +91,9 @@ def frames(spark, town, request, monkeypatch):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "PAIRS_PER_TASK", 10)
         monkeypatch.setattr(neighbours, "BROADCAST_BYTES", 0)
-    return table(spark, "lease_id bigint, x double, y double", town[0]), table(spark, schemas.RAW_STOPS, town[1])
+    return table(spark, "lease_id bigint, x double, y double", town[0]), table(
+        spark, schemas.RAW_STOPS, town[1]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -93,13 +105,25 @@ def all_pairs(town):
         lon, lat = plain_geodesy.degrees(lease["x"], lease["y"])
         metres = plain_geodesy.distances(lon, lat, longitudes, latitudes)
         km = np.hypot(longitudes - lon, latitudes - lat) * 111.32
-        pairs.append((lease, [stop | {"distance_m": m, "km": k} for stop, m, k in zip(usable, metres, km) if m >= 0]))
+        pairs.append(
+            (
+                lease,
+                [
+                    stop | {"distance_m": m, "km": k}
+                    for stop, m, k in zip(usable, metres, km)
+                    if m >= 0
+                ],
+            )
+        )
     return pairs
 
 
 def test_stop_counts_equal_brute_force(frames, all_pairs):
     counted = proximity.with_stop_count(*frames)
-    expected = [lease | {"num_bus_stops": sum(s["distance_m"] < 300 for s in stops)} for lease, stops in all_pairs]
+    expected = [
+        lease | {"num_bus_stops": sum(s["distance_m"] < 300 for s in stops)}
+        for lease, stops in all_pairs
+    ]
     assert sorted(records(counted), key=lambda row: row["lease_id"]) == expected
     assert not any(step in plan_of(counted) for step in ("Python", "Cartesian", "NestedLoop"))
 
@@ -108,7 +132,10 @@ def test_buffers_equal_brute_force(frames, all_pairs):
     pairs, counts = [], []
     for lease, stops in all_pairs:
         inside = pick([stop for stop in stops if stop["km"] <= 0.3], "stop_seq", "details")
-        pairs += [lease | stop | {"num_bus_stops": len(inside)} for stop in inside or [{"stop_seq": None, "details": None}]]
+        pairs += [
+            lease | stop | {"num_bus_stops": len(inside)}
+            for stop in inside or [{"stop_seq": None, "details": None}]
+        ]
         counts.append(lease | {"near": len(inside), "far": len([s for s in stops if s["km"] <= 1])})
     assert_same_rows(proximity.buffer_pairs(*frames, km=0.3), pairs)
     counted = proximity.with_buffer_counts(*frames, {"near": 0.3, "far": 1})
@@ -118,7 +145,8 @@ def test_buffers_equal_brute_force(frames, all_pairs):
 def test_nearest_stop_equals_brute_force(frames, all_pairs):
     nothing = dict.fromkeys(["stop_seq", "details", "distance_m"])
     expected = {
-        (lease["x"], lease["y"]): lease | min(stops, key=lambda s: (s["distance_m"], s["stop_seq"]), default=nothing)
+        (lease["x"], lease["y"]): lease
+        | min(stops, key=lambda s: (s["distance_m"], s["stop_seq"]), default=nothing)
         for lease, stops in all_pairs
     }
     found = proximity.nearest_stops(proximity.lease_locations(frames[0]), frames[1])
@@ -126,12 +154,21 @@ def test_nearest_stop_equals_brute_force(frames, all_pairs):
 
 
 def test_the_radius_is_measured_on_the_ellipsoid(spark):
-    north = [(n, str(n), *plain_geodesy.degrees(28001.642, 38744.572 + m)[::-1]) for n, m in enumerate((299.99, 300.01))]
+    north = [
+        (n, str(n), *plain_geodesy.degrees(28001.642, 38744.572 + m)[::-1])
+        for n, m in enumerate((299.99, 300.01))
+    ]
     origin = table(spark, "x double, y double", [(28001.642, 38744.572)])
-    assert proximity.with_stop_count(origin, table(spark, schemas.RAW_STOPS, north)).first().num_bus_stops == 1
+    assert proximity.with_stop_count(
+        origin, table(spark, schemas.RAW_STOPS, north)
+    ).first().num_bus_stops == 1
 
 
 def test_without_stops_counts_are_zero_and_none_is_nearest(spark):
-    leases, stops = table(spark, "x double, y double", [(1.0, 2.0)]), table(spark, schemas.RAW_STOPS, [])
+    leases, stops = table(spark, "x double, y double", [(1.0, 2.0)]), table(
+        spark, schemas.RAW_STOPS, []
+    )
     assert proximity.with_stop_count(leases, stops).collect() == [(1, 2, 0)]
-    assert proximity.nearest_stops(proximity.lease_locations(leases), stops).collect() == [(1, 2, None, None, None)]
+    assert proximity.nearest_stops(proximity.lease_locations(leases), stops).collect() == [
+        (1, 2, None, None, None)
+    ]

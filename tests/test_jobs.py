@@ -17,7 +17,9 @@ from rentframe.streaming.replay import arrival_batches, land_parquet, replay
 from rentframe.streaming.setup import StreamSetup
 from tests.support import lease_response, raw_lease, table
 
-STOP_AT_ORIGIN = "<a><busstop><coordinates><lat>1.3667</lat><long>103.8333</long></coordinates></busstop></a>"
+STOP_AT_ORIGIN = (
+    "<a><busstop><coordinates><lat>1.3667</lat><long>103.8333</long></coordinates></busstop></a>"
+)
 
 
 def rents(leases):
@@ -26,7 +28,11 @@ def rents(leases):
 
 def test_a_refresh_resumes_from_its_stages_and_a_rerun_adds_nothing(spark, tmp_path, monkeypatch):
     # The cut-off body is made up for the test.
-    fetches = [lease_response(1, [1, 2]), lease_response(2, [3, 3, "bad"], 2), lease_response(3, day=3, body="{")]
+    fetches = [
+        lease_response(1, [1, 2]),
+        lease_response(2, [3, 3, "bad"], 2),
+        lease_response(3, day=3, body="{"),
+    ]
     land_responses(table(spark, schemas.LEASE_RESPONSES, fetches), str(tmp_path / "leases"))
     (tmp_path / "stops.xml").write_text(STOP_AT_ORIGIN)
     name = f"{scratch_database(spark, 'test')}.rental_contracts"
@@ -44,13 +50,17 @@ def test_a_refresh_resumes_from_its_stages_and_a_rerun_adds_nothing(spark, tmp_p
 
     quarantined = tmp_path / "run" / "2024-05-20" / "quarantine"
     assert rents(spark.read.parquet(str(quarantined / "leases"))) == ["bad"]
-    assert spark.read.parquet(str(quarantined / "lease_documents")).select("body", "verdict").collect() == [("{", "malformed")]
+    assert spark.read.parquet(
+        str(quarantined / "lease_documents")
+    ).select("body", "verdict").collect() == [("{", "malformed")]
 
 
 def test_only_a_later_sound_fetch_replaces_stored_leases(spark, tmp_path):
     def merge(*fetches):
         responses = table(spark, schemas.LEASE_RESPONSES, fetches)
-        incremental.merge_lease_batch(responses, str(tmp_path / "table"), str(tmp_path / "rejects"), 0)
+        incremental.merge_lease_batch(
+            responses, str(tmp_path / "table"), str(tmp_path / "rejects"), 0
+        )
         return rents(incremental.read_merged_leases(spark, str(tmp_path / "table")))
 
     first = lease_response(1, [1, 1], day=5), lease_response(2, [7], slice_id=1)
@@ -65,11 +75,17 @@ def test_quartile_history_keeps_dropped_keys_and_takes_null_revisions(spark, tmp
         body = json.dumps({"Result": [{"x": 1, "y": "2.0", "rentalMedian": entries}]})
         return table(spark, schemas.MEDIAN_RESPONSES, [lease_response(day, day=day, body=body)])
 
-    old = fetch(1, {"refPeriod": "2021Q1", "median": 1}, {"median": 2}, {"refPeriod": "", "median": 3})
+    old = fetch(
+        1, {"refPeriod": "2021Q1", "median": 1}, {"median": 2}, {"refPeriod": "", "median": 3}
+    )
     new = fetch(2, {}, {"refPeriod": "", "median": 4}, {"refPeriod": "", "median": 5})
     for number, batch in enumerate([new, old, new]):
-        incremental.upsert_quartile_batch(batch, str(tmp_path / "table"), str(tmp_path / "rejects"), number)
-    history = read_folder(spark, str(tmp_path / "table"), "ref_period string, median_psf double").collect()
+        incremental.upsert_quartile_batch(
+            batch, str(tmp_path / "table"), str(tmp_path / "rejects"), number
+        )
+    history = read_folder(
+        spark, str(tmp_path / "table"), "ref_period string, median_psf double"
+    ).collect()
     assert sorted(history, key=str) == [("", 5), ("2021Q1", 1), (None, None)]
 
 
@@ -104,9 +120,13 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, setup, mon
         merge(*arguments)
         raise OSError("lost before the batch was committed")
 
-    land_parquet(table(spark, schemas.RAW_LEASES, [raw_lease(1, rent="10", district=None)]), setup.inbox)
+    land_parquet(
+        table(spark, schemas.RAW_LEASES, [raw_lease(1, rent="10", district=None)]), setup.inbox
+    )
     jobs.track_district_rents(spark, setup).awaitTermination()
-    land_parquet(table(spark, schemas.RAW_LEASES, [raw_lease(2, rent="30", district=None)]), setup.inbox)
+    land_parquet(
+        table(spark, schemas.RAW_LEASES, [raw_lease(2, rent="30", district=None)]), setup.inbox
+    )
     with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
         outage.setattr(sinks, "merge_into", merge_then_fail)
         jobs.track_district_rents(spark, setup).awaitTermination()

@@ -36,7 +36,9 @@ def distributions(spark):
 def fitted(segment, target, distributions, columns=None):
     columns = list(range(segment.design.shape[1])) if columns is None else columns
     design = segment.design[:, columns]
-    values, errors, df = plain.least_squares(design[segment.train], segment.target(target)[segment.train])
+    values, errors, df = plain.least_squares(
+        design[segment.train], segment.target(target)[segment.train]
+    )
     student = distributions.TDistribution(float(df), 1e-12)
     reach = student.inverseCumulativeProbability(0.975)
     rows = []
@@ -44,7 +46,9 @@ def fitted(segment, target, distributions, columns=None):
         figures = dict.fromkeys(["std_error", "t_value", "p_value", "ci_low", "ci_high"])
         if error > 0:
             p = 2 * student.cumulativeProbability(-abs(value / error))
-            known = [error, value / error, p * (p >= 1e-12), value - reach * error, value + reach * error]
+            known = [
+                error, value / error, p * (p >= 1e-12), value - reach * error, value + reach * error
+            ]
             figures = dict(zip(figures, known))
         rows.append({"term": ["const", *segment.names][column], "coefficient": value} | figures)
     return rows, design @ values
@@ -92,7 +96,9 @@ def split_scores(segment, truth, predicted, /, **labels):
 
 
 def test_coefficients(run, fits):
-    expected = [{"segment": s, "target": t} | row for (s, t), (rows, _) in fits.items() for row in rows]
+    expected = [
+        {"segment": s, "target": t} | row for (s, t), (rows, _) in fits.items() for row in rows
+    ]
     assert_same_rows(run(linear.ols_coefficients), expected, rel=1e-7)
 
 
@@ -101,14 +107,24 @@ def test_summary(run, segments, fits, distributions):
     for (name, target), (_, predicted) in fits.items():
         segment = segments[name]
         truth, design = segment.target(target)[segment.train], segment.design[segment.train]
-        e, n, rank = truth - predicted[segment.train], len(truth), int(np.linalg.matrix_rank(design))
+        e, n, rank = truth - predicted[segment.train], len(truth), int(
+            np.linalg.matrix_rank(design)
+        )
         r2 = 1 - np.mean(e**2) / truth.var()
         f_value = float(r2 / (rank - 1) / ((1 - r2) / (n - rank)))
-        tail = distributions.FDistribution(n - rank + 0.0, rank - 1.0).cumulativeProbability(1 / f_value)
+        tail = distributions.FDistribution(
+            n - rank + 0.0, rank - 1.0
+        ).cumulativeProbability(1 / f_value)
         likelihood = np.sum(-np.log(2 * np.pi * e.var()) / 2 - e**2 / (2 * e.var()))
         skew, kurtosis = np.mean((e / e.std()) ** 3), np.mean((e / e.std()) ** 4)
         expected.append(
-            {"segment": name, "target": target, "n_rows": n, "df_model": rank - 1, "df_resid": n - rank}
+            {
+                "segment": name,
+                "target": target,
+                "n_rows": n,
+                "df_model": rank - 1,
+                "df_resid": n - rank,
+            }
             | {"r2": r2, "adj_r2": 1 - np.sum(e**2) / (n - rank) / truth.var(ddof=1)}
             | {"f_value": f_value, "f_p_value": tail, "log_likelihood": likelihood}
             | {"aic": 2 * rank - 2 * likelihood, "bic": rank * np.log(n) - 2 * likelihood}
@@ -124,10 +140,17 @@ def test_residuals(run, segments, fits):
     expected = []
     for name, segment in segments.items():
         predicted = fits[name, "rent"][1]
-        both = {s: np.r_[segment.rent[p], predicted[p]] for s, p in (("train", segment.train), ("test", segment.test))}
+        both = {
+            s: np.r_[segment.rent[p], predicted[p]]
+            for s, p in (("train", segment.train), ("test", segment.test))
+        }
         axes = {split: {"axis_min": v.min(), "axis_max": v.max()} for split, v in both.items()}
         rows = per_lease(
-            name, segment, split=np.array(segment.splits), predicted=predicted, residual=segment.rent - predicted
+            name,
+            segment,
+            split=np.array(segment.splits),
+            predicted=predicted,
+            residual=segment.rent - predicted,
         )
         expected += [row | axes[row["split"]] for row in rows]
     assert_same_rows(run(linear.ols_residuals), expected, abs_tol=1e-4)
@@ -149,7 +172,9 @@ def test_log_predictions(run, segments, fits):
 
 
 def test_backward_elimination(run, eliminations):
-    rows = [{"segment": s} | row for s, (kept, gone, _) in eliminations.items() for row in kept + gone]
+    rows = [
+        {"segment": s} | row for s, (kept, gone, _) in eliminations.items() for row in kept + gone
+    ]
     expected = pick(rows, "segment", "term", "dropped_step", "p_value", "coefficient")
     assert_same_rows(run(linear.backward_elimination), expected, rel=1e-7)
 
@@ -159,7 +184,9 @@ def test_top_coefficients(run, eliminations):
     for name, (kept, _, _) in eliminations.items():
         ordered = sorted(kept, key=lambda row: (-round(abs(row["coefficient"]), 9), row["term"]))
         for rank_no, row in enumerate(pick(ordered[:10], "term", "coefficient"), 1):
-            expected.append(row | {"segment": name, "rank_no": rank_no, "magnitude": abs(row["coefficient"])})
+            expected.append(
+                row | {"segment": name, "rank_no": rank_no, "magnitude": abs(row["coefficient"])}
+            )
     assert_same_rows(run(linear.top_coefficients), expected)
 
 
@@ -203,14 +230,20 @@ def test_linear_study(run, segments, fits, eliminations):
 
 def test_reporting_study(run):
     apartments = ("Non-landed Properties", "Executive Condominium")
-    cleaned = [{k: None if v == "" else v for k, v in row.items()} for row in run(leases.clean_leases)]
+    cleaned = [
+        {k: None if v == "" else v for k, v in row.items()} for row in run(leases.clean_leases)
+    ]
     expected = []
     for name, extra in (("landed", []), ("nonlanded", ["no_of_bedroom"])):
         rows = [row for row in cleaned if (row["property_type"] in apartments) == bool(extra)]
-        segment = plain.segment_of(rows, ["area_sqft_formatted", "lease_year", "lease_month", *extra])
+        segment = plain.segment_of(
+            rows, ["area_sqft_formatted", "lease_year", "lease_month", *extra]
+        )
         values = np.linalg.lstsq(segment.design[segment.train], segment.rent[segment.train])[0]
         labels = {"segment": name, "n_features": len(segment.names)}
-        expected += [row for _, row in split_scores(segment, segment.rent, segment.design @ values, **labels)]
+        expected += [
+            row for _, row in split_scores(segment, segment.rent, segment.design @ values, **labels)
+        ]
     assert_same_rows(run(linear.bi_linear_study), expected)
 
 
@@ -227,7 +260,9 @@ def test_saved_models_score_new_leases(run, segments, fits):
 def test_streamed_scoring(run, segments, fits):
     scored = zip(segments["nonlanded"].leases, np.exp(fits["nonlanded", "log_rent"][1]))
     expected = []
-    for quarter, rows in grouped((row | {"guess": guess} for row, guess in scored), "ref_period").items():
+    for quarter, rows in grouped(
+        (row | {"guess": guess} for row, guess in scored), "ref_period"
+    ).items():
         rent, guess = (np.array([row[column] for row in rows]) for column in ("rent", "guess"))
         expected.append(
             {"ref_period": quarter, "n_rows": len(rows), "mean_rent": rent.mean()}
@@ -269,13 +304,17 @@ def test_approximate_comparables_are_mostly_true_neighbours(run, comparables):
     found = run(neighbours.approx_comparable_leases)
     assert len(grouped(found, "segment", "lease_id", "neighbour_id")) == len(comparables)
     for name, rows in grouped(found, "segment").items():
-        assert np.mean([row["distance"] <= reach[name, row["lease_id"]] + 1e-9 for row in rows]) >= 0.9
+        assert np.mean(
+            [row["distance"] <= reach[name, row["lease_id"]] + 1e-9 for row in rows]
+        ) >= 0.9
 
 
 def test_knn_predictions(run, segments):
     expected = []
     for name, s in segments.items():
-        both = {f"predicted_{w}": plain.knn_predict(s, s.scaled, 5, w) for w in ("uniform", "distance")}
+        both = {
+            f"predicted_{w}": plain.knn_predict(s, s.scaled, 5, w) for w in ("uniform", "distance")
+        }
         expected += per_lease(name, s, split=np.array(s.splits), **both)
     assert_same_rows(run(neighbours.knn_predictions), expected)
 
@@ -294,7 +333,9 @@ def test_knn_refit(run, segments, tuned):
     expected = []
     for name in segments:
         s, _, (k, weighting) = tuned[name, "selected"]
-        rows = per_lease(name, s, s.test, predicted=plain.knn_predict(s, s.scaled[s.test], k, weighting))
+        rows = per_lease(
+            name, s, s.test, predicted=plain.knn_predict(s, s.scaled[s.test], k, weighting)
+        )
         expected += [row | {"k": k, "weighting": weighting} for row in rows]
     assert_same_rows(run(neighbours.knn_selected_refit), expected)
 
@@ -324,7 +365,9 @@ def test_knn_attributions_add_up(run, segments):
             assert sorted(phi) == sorted(s.names)
             assert rows[0]["predicted"] == pytest.approx(predicted[row])
             assert rows[0]["base_value"] == pytest.approx(predicted[:50].mean())
-            assert sum(phi.values()) == pytest.approx(predicted[row] - predicted[:50].mean(), abs=1e-6)
+            assert sum(phi.values()) == pytest.approx(
+                predicted[row] - predicted[:50].mean(), abs=1e-6
+            )
             shared = np.array(s.names)[(test[:50] == test[row]).all(axis=0)]
             assert not any(phi[feature] for feature in shared)
 
@@ -332,7 +375,9 @@ def test_knn_attributions_add_up(run, segments):
 def test_knn_importances(run):
     by_feature = grouped(run(neighbours.knn_shapley_values), "segment", "feature")
     means = {key: np.mean([abs(row["phi"]) for row in rows]) for key, rows in by_feature.items()}
-    expected = [{"segment": s, "feature": f, "importance": mean} for (s, f), mean in means.items() if mean]
+    expected = [
+        {"segment": s, "feature": f, "importance": mean} for (s, f), mean in means.items() if mean
+    ]
     ranking = run(neighbours.knn_shapley_importance)
     assert_same_rows(pick(ranking, *expected[0]), expected)
     assert_ranked(ranking)
@@ -386,9 +431,13 @@ def test_node_table_reproduces_the_forest(run, segments):
                     total[here] += node["leaf_rent"]
                 else:
                     left = s.raw[:, s.names.index(node["feature"])] <= node["threshold"]
-                    reaches |= {2 * node["node_no"]: here & left, 2 * node["node_no"] + 1: here & ~left}
+                    reaches |= {
+                        2 * node["node_no"]: here & left, 2 * node["node_no"] + 1: here & ~left
+                    }
             assert not reaches
-        assert total / 14 == pytest.approx(in_draw_order(run(forests.forest_absolute_error), name, s))
+        assert total / 14 == pytest.approx(
+            in_draw_order(run(forests.forest_absolute_error), name, s)
+        )
 
 
 def test_saved_forests_score_new_leases(run, segments):
@@ -422,21 +471,29 @@ def test_area_is_among_the_forests_top_features(run, segments):
 def test_forest_grid(run, segments):
     landed, scores = segments["landed"], run(forests.forest_grid_scores)
     rents, folds = landed.rent[landed.train], landed.folds(5)
-    baseline = np.mean([np.abs(rents[folds == f] - rents[folds != f].mean()).mean() for f in range(5)])
+    baseline = np.mean(
+        [np.abs(rents[folds == f] - rents[folds != f].mean()).mean() for f in range(5)]
+    )
     assert len(grouped(scores, "criterion", "n_trees")) == 16
     for row in scores:
         assert row["baseline_mae"] == pytest.approx(baseline)
         assert row["mean_mae"] <= allowed_share(landed) * baseline
-    assert [row["mean_mae"] for row in scores if row["is_best"]] == [min(r["mean_mae"] for r in scores)]
+    assert [row["mean_mae"] for row in scores if row["is_best"]] == [
+        min(r["mean_mae"] for r in scores)
+    ]
 
 
 def test_forest_study_scores_the_same_forests(run, segments):
     study = grouped(run(forests.forest_rent_study), "segment", "feature_set")
     best = [row for row in run(forests.forest_grid_scores) if row["is_best"]]
-    assert pick(study["landed", "all"], "criterion", "n_trees") == pick(best, "criterion", "n_trees")
+    assert pick(study["landed", "all"], "criterion", "n_trees") == pick(
+        best, "criterion", "n_trees"
+    )
     for (name, feature_set), [row] in study.items():
         s = segments[name]
-        assert (row["test_rows"], row["baseline_mae"]) == (s.n_test, pytest.approx(baseline_error(s)))
+        assert (row["test_rows"], row["baseline_mae"]) == (
+            s.n_test, pytest.approx(baseline_error(s))
+        )
         assert row["mae"] <= allowed_share(s) * row["baseline_mae"]
         if feature_set == "selected":
             predicted = in_draw_order(run(forests.forest_selected_refit), name, s, s.test)
@@ -458,7 +515,9 @@ def test_model_comparison(run, segments, fits):
             "knn": plain.knn_predict(s, s.scaled[s.test], 5, "uniform"),
             "forest": in_draw_order(run(forests.forest_absolute_error), name, s)[s.test],
         }
-        scores = [plain.metrics(s.rent[s.test], guess) | {"model": m} for m, guess in models.items()]
+        scores = [
+            plain.metrics(s.rent[s.test], guess) | {"model": m} for m, guess in models.items()
+        ]
         for rank_no, row in enumerate(sorted(scores, key=lambda row: row["mae"]), 1):
             del row["rmse"]
             expected.append(row | {"segment": name, "test_rows": s.n_test, "rank_no": rank_no})

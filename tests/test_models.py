@@ -10,17 +10,21 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from rentframe.kernels.trees import LEAF
-from rentframe.models import diagnostics, distributions, features, forest, split
+from rentframe.models import diagnostics, distributions, features, forest_growth, split
 from rentframe.models.dataset import Dataset, usable_rows
 from rentframe.models.features import Encoder
-from rentframe.models.forest import Forest, ForestSettings, fit_forest, tune_forest
+from rentframe.models.forest import Forest
+from rentframe.models.forest_growth import ForestSettings, fit_forest
+from rentframe.models.forest_tuning import tune_forest
 from rentframe.models.linear import LOG_RENT, RENT, LeastSquares, LinearModel
 from rentframe.models.metrics import regression_metrics
 from rentframe.operators import ranking
 from tests import plain_models
 from tests.support import grouped, records, table
 
-LEASES = "lease_id bigint, rent double, area double, floor double, district string, property_type string"
+LEASES = (
+    "lease_id bigint, rent double, area double, floor double, district string, property_type string"
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,10 +32,17 @@ def leases():
     draw = np.random.default_rng(9)
     rows = []
     for number in range(403):
-        area, district = float(draw.integers(4, 20) * 100), str(draw.choice(["04", "4", "it's ${odd}\\"]))
+        area, district = float(draw.integers(4, 20) * 100), str(
+            draw.choice(["04", "4", "it's ${odd}\\"])
+        )
         rent = 2 * area + 500 * (district == "4") + float(draw.integers(0, 4) * 100)
         rows.append(
-            {"lease_id": number * 7 - 50, "rent": rent, "area": area, "floor": float(draw.integers(0, 6))}
+            {
+                "lease_id": number * 7 - 50,
+                "rent": rent,
+                "area": area,
+                "floor": float(draw.integers(0, 6)),
+            }
             | {"district": district if number else None, "property_type": "Flat"}
         )
     return rows
@@ -91,7 +102,11 @@ def test_tiny_tables_split(spark, leases, size):
 
 
 def test_metrics(spark):
-    rows = table(spark, "key int, rent double, predicted double", [(1, 100.0, 110.0), (1, 200.0, 180.0), (2, 5.0, 5.0)])
+    rows = table(
+        spark,
+        "key int, rent double, predicted double",
+        [(1, 100.0, 110.0), (1, 200.0, 180.0), (2, 5.0, 5.0)],
+    )
     varied, constant = sorted(regression_metrics(rows, ["key"]).collect())
     assert varied[1:] == pytest.approx((2, 0.9, 15, 250, math.sqrt(250), 0.1))
     assert constant.r2 is None
@@ -115,7 +130,9 @@ def test_dependent_and_constant_columns_get_the_least_norm(data, dense):
     fit = problem.fit(RENT)
     assert (fit.model.coefficients, fit.df_resid) == (pytest.approx(values), df)
     assert fit.std_errors == pytest.approx(errors, nan_ok=True)
-    assert math.isnan(fit.condition_number) and np.isnan([*problem.variance_inflation().values()]).all()
+    assert math.isnan(fit.condition_number) and np.isnan(
+        [*problem.variance_inflation().values()]
+    ).all()
     assert not problem.eliminate_backward(RENT).dropped
 
 
@@ -138,7 +155,9 @@ def test_centred_inflation_and_smallest_coefficients(data, dense):
     problem = LeastSquares.of(data.rows, data.encoder)
     expected = np.diag(np.linalg.inv(np.corrcoef(dense.raw.T)))
     assert list(problem.variance_inflation(centred=True).values()) == pytest.approx(expected)
-    largest, smallest = (problem.fit(RENT).ranking_rows(smallest_first=flag) for flag in (False, True))
+    largest, smallest = (
+        problem.fit(RENT).ranking_rows(smallest_first=flag) for flag in (False, True)
+    )
     assert [row[1:] for row in smallest] == [row[1:] for row in largest][::-1]
 
 
@@ -147,14 +166,21 @@ def test_durbin_watson_over_many_levels_of_runs(data, dense, monkeypatch):
     monkeypatch.setattr(split, "ROWS_PER_SORT", 1)
     fit = LeastSquares.of(data.train, data.scaled().encoder).fit(RENT)
     e = (dense.rent - dense.design @ fit.model.coefficients)[dense.train]
-    assert diagnostics.summary_rows(data.train, [fit])[0][-2] == pytest.approx(np.sum(np.diff(e) ** 2) / (e @ e))
+    assert diagnostics.summary_rows(data.train, [fit])[0][-2] == pytest.approx(
+        np.sum(np.diff(e) ** 2) / (e @ e)
+    )
 
 
 def test_a_saved_model_is_the_same_model(spark, data, tmp_path):
     model = LeastSquares.of(data.train, data.scaled().encoder).fit(LOG_RENT).model
     model.term_table(spark).write.parquet(str(tmp_path / "model"))
     assert LinearModel.from_terms(spark.read.parquet(str(tmp_path / "model")).collect()) == model
-    new = [(1, 0.0, 900.0, 1.0, "04"), (2, 0.0, 900.0, 1.0, "unseen"), (3, 0.0, 900.0, 1.0), (4, 0.0, math.nan, 1.0)]
+    new = [
+        (1, 0.0, 900.0, 1.0, "04"),
+        (2, 0.0, 900.0, 1.0, "unseen"),
+        (3, 0.0, 900.0, 1.0),
+        (4, 0.0, math.nan, 1.0),
+    ]
     first, *others = (row.predicted for row in model.predict(table(spark, LEASES, new)).collect())
     assert others == [first, first, None]
 
@@ -164,9 +190,15 @@ def test_tails_agree_with_commons_math(spark, df):
     library = spark._jvm.org.apache.commons.math3.distribution
     student, fisher = library.TDistribution(float(df)), library.FDistribution(float(df), 9.0)
     for value in (0.01, 0.7, 1.7, 2.0, 6.0):
-        assert distributions.t_two_sided(value, df) == pytest.approx(2 * student.cumulativeProbability(-value))
-        assert distributions.f_tail(value, 9, df) == pytest.approx(fisher.cumulativeProbability(1 / value))
-    assert distributions.t_critical(0.95, df) == pytest.approx(student.inverseCumulativeProbability(0.975))
+        assert distributions.t_two_sided(value, df) == pytest.approx(
+            2 * student.cumulativeProbability(-value)
+        )
+        assert distributions.f_tail(value, 9, df) == pytest.approx(
+            fisher.cumulativeProbability(1 / value)
+        )
+    assert distributions.t_critical(0.95, df) == pytest.approx(
+        student.inverseCumulativeProbability(0.975)
+    )
 
 
 def test_t_becomes_normal_for_a_trillion_rows():
@@ -177,7 +209,9 @@ def test_t_becomes_normal_for_a_trillion_rows():
 def test_omnibus_of_normal_samples_is_chi_squared_with_two_degrees(n):
     samples = np.random.default_rng(10).normal(size=(10_000, n))
     z = (samples - samples.mean(axis=1, keepdims=True)) / samples.std(axis=1, keepdims=True)
-    values = np.array([distributions.omnibus(n, *pair) for pair in zip((z**3).mean(1), (z**4).mean(1))])
+    values = np.array(
+        [distributions.omnibus(n, *pair) for pair in zip((z**3).mean(1), (z**4).mean(1))]
+    )
     assert values.mean() == pytest.approx(2, abs=0.07)
     assert np.mean(values > 5.991) == pytest.approx(0.05, abs=0.012)
 
@@ -192,7 +226,9 @@ LOSSES = {
 @pytest.mark.parametrize("criterion", LOSSES)
 def test_every_split_is_the_best_and_every_leaf_exact(data, dense, criterion):
     """Rents are coarsened until each has a bin of its own, so that no criterion approximates."""
-    coarse = replace(data, rows=data.rows.withColumn("rent", F.expr("least(ceil(rent / 400), 10) * 1D")))
+    coarse = replace(
+        data, rows=data.rows.withColumn("rent", F.expr("least(ceil(rent / 400), 10) * 1D"))
+    )
     settings = ForestSettings(max_depth=4, features_per_node=4)
     model = fit_forest(coarse, criterion, 2, settings)
     loss, ids = LOSSES[criterion], dense.ids[dense.train]
@@ -210,17 +246,21 @@ def test_every_split_is_the_best_and_every_leaf_exact(data, dense, criterion):
             left = values[:, model.feature[tree, node]] <= model.threshold[tree, node]
             assert loss(rents[left]) + loss(rents[~left]) == pytest.approx(best, abs=1e-6)
             assert model.gain[tree, node] == pytest.approx(loss(rents) - best, abs=1e-6)
-            pending += [(2 * node, values[left], rents[left]), (2 * node + 1, values[~left], rents[~left])]
+            pending += [
+                (2 * node, values[left], rents[left]), (2 * node + 1, values[~left], rents[~left])
+            ]
         assert len(pending) > 15
 
 
 def test_a_forest_depends_neither_on_partitioning_nor_on_test_rents(data, monkeypatch):
     settings = ForestSettings(max_depth=3)
     plain = fit_forest(data, n_trees=3, settings=settings)
-    monkeypatch.setattr(forest, "MAX_ROWS_PER_TASK", 60)
-    monkeypatch.setattr(forest, "FAN_IN", 2)
+    monkeypatch.setattr(forest_growth, "MAX_ROWS_PER_TASK", 60)
+    monkeypatch.setattr(forest_growth, "FAN_IN", 2)
     monkeypatch.setattr(ranking, "VALUES_IN_MEMORY", 3)
-    altered = replace(data, rows=data.rows.withColumn("rent", F.expr("if(split = 'test', 1, rent)")))
+    altered = replace(
+        data, rows=data.rows.withColumn("rent", F.expr("if(split = 'test', 1, rent)"))
+    )
     spread = fit_forest(altered, n_trees=3, settings=settings)
     assert np.array_equal(spread.feature, plain.feature)
     assert np.array_equal(spread.leaf_rent, plain.leaf_rent, equal_nan=True)
@@ -238,7 +278,9 @@ def test_a_single_training_row_still_fills_every_tree(spark, leases):
 
 
 def test_cross_validation_cannot_learn_noise(data):
-    noise = replace(data, rows=data.rows.withColumn("rent", F.expr("1D + pmod(hash(lease_id), 1000)")))
+    noise = replace(
+        data, rows=data.rows.withColumn("rent", F.expr("1D + pmod(hash(lease_id), 1000)"))
+    )
     tuned = tune_forest(noise, ["squared_error", "friedman_mse"], [2, 4])
     assert all(score.mean_mae > score.baseline_mae for score in tuned.scores)
     assert (tuned.best.criterion, len(tuned.forest)) == ("squared_error", tuned.best.n_trees)

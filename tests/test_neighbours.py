@@ -20,7 +20,9 @@ POINTS = "id bigint, features array<double>, label double, fold int"
 def cloud():
     """Points on a lattice, so that distances tie, a third of them at one spot."""
     draw = np.random.default_rng(7)
-    points = np.hstack([draw.integers(0, 7, (1500, 3)) / 6, np.eye(5)[draw.integers(0, 5, 1500), 1:]])
+    points = np.hstack(
+        [draw.integers(0, 7, (1500, 3)) / 6, np.eye(5)[draw.integers(0, 5, 1500), 1:]]
+    )
     points[:500] = points[0]
     points[-5:] += draw.normal(0, 3, (5, 7))
     return points, draw.permutation(1500) - 700, draw.integers(0, 3, 1500)
@@ -43,11 +45,15 @@ def test_nearest_equals_brute_force(members, cloud, other_folds):
     points, ids, folds = cloud
     barred = (lambda row: folds == folds[row]) if other_folds else None
     rows, distances = plain_models.nearest(points, ids, points, 6, barred)
-    found = grouped(NeighbourIndex.build(members, 6).nearest(members, other_folds=other_folds), "id")
+    found = grouped(
+        NeighbourIndex.build(members, 6).nearest(members, other_folds=other_folds), "id"
+    )
     for query, lease_id in enumerate(ids):
         [answer] = found[lease_id]
         assert [n["id"] for n in answer["neighbours"]] == ids[rows[query]].tolist()
-        assert [n["distance"] for n in answer["neighbours"]] == pytest.approx(distances[query], rel=1e-12, abs=0)
+        assert [n["distance"] for n in answer["neighbours"]] == pytest.approx(
+            distances[query], rel=1e-12, abs=0
+        )
 
 
 def test_within_equals_brute_force(members, cloud):
@@ -73,7 +79,9 @@ def test_fewer_members_than_wanted(spark, monkeypatch, limit):
     query = table(spark, "features array<double>", [([1.0],)])
     means = [knn.neighbour_mean(weighting) for weighting in knn.WEIGHTINGS]
     assert NeighbourIndex.build(two, 5).nearest(query).select(*means).collect() == [(25, 20)]
-    assert NeighbourIndex.build(two.limit(0), 5).nearest(query).select(*means).collect() == [(None, None)]
+    assert NeighbourIndex.build(
+        two.limit(0), 5
+    ).nearest(query).select(*means).collect() == [(None, None)]
 
 
 def test_neighbours_at_distance_zero_take_all_the_weight(spark):
@@ -85,7 +93,9 @@ def test_neighbours_at_distance_zero_take_all_the_weight(spark):
 @pytest.mark.parametrize(("budget", "tolerance"), [(64, 1e-9), (63, 0.25)])
 def test_shapley_values_equal_the_mean_gain_over_all_orders(spark, budget, tolerance):
     def model(v):
-        return 3 * v[..., 0] * v[..., 1] + np.maximum(v[..., 2], v[..., 3]) * v[..., 0] + 5 * v[..., 4]
+        return 3 * v[..., 0] * v[..., 1] + np.maximum(
+            v[..., 2], v[..., 3]
+        ) * v[..., 0] + 5 * v[..., 4]
 
     def predict(rows):
         a, b, c, d, e = (F.col("features")[n] for n in range(5))
@@ -98,7 +108,9 @@ def test_shapley_values_equal_the_mean_gain_over_all_orders(spark, budget, toler
         [(n, *row) for n, row in enumerate(values.tolist())],
     )
     encoder = Encoder(tuple(map(Feature, "abcdef")))
-    found = shapley.shapley_values(predict, encoder, leases.where("lease_id < 3"), leases.where("lease_id > 1"), budget)
+    found = shapley.shapley_values(
+        predict, encoder, leases.where("lease_id < 3"), leases.where("lease_id > 1"), budget
+    )
     for lease_id, rows in grouped(found, "lease_id").items():
         exact = np.zeros(6)
         for order in itertools.permutations(range(6)):

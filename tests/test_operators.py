@@ -1,4 +1,4 @@
-"""Joins, ranks, quantiles and profiles, with their limits lowered to reach the paths for big data."""
+"""Joins, ranks, quantiles and profiles, with limits lowered to reach the paths for big data."""
 
 import math
 import random
@@ -8,11 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentframe import schemas
-from rentframe.operators import joins, profiling, quartiles, ranking, revisions
+from rentframe.operators import joins, profiling, quartiles, ranking
 from rentframe.operators.cleaning import clean_leases
+from rentframe.plans import revisions
 from rentframe.plans.extract import every_document
 from rentframe.sources.json_feeds import LEASE_FEED
-from tests.support import assert_same_rows, grouped, lease_response, plan_of, raw_lease, records, table
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    lease_response,
+    plan_of,
+    raw_lease,
+    records,
+    table,
+)
 
 
 @pytest.fixture
@@ -27,7 +36,10 @@ def uncoalesced(spark):
 def skewed():
     draw = random.Random(3)
     keys = draw.choices(["hot", None, "", *"abcdefg"], [8, 3, *[1] * 8], k=2000)
-    rows = [{"id": n, "key": key, "value": float(draw.randrange(-50, 400))} for n, key in enumerate(keys)]
+    rows = [
+        {"id": n, "key": key, "value": float(draw.randrange(-50, 400))}
+        for n, key in enumerate(keys)
+    ]
     return [*rows, {"id": -1, "key": "single", "value": 7.0}]
 
 
@@ -41,7 +53,9 @@ def test_lookup_join(spark, skewed, monkeypatch, how, broadcast):
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
         monkeypatch.setattr(joins, "PAIRS_PER_TASK", 150)
     lookup = [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("a", 4), ("unused", 5)]
-    joined = joins.lookup_join(table(spark, SKEWED, skewed), table(spark, "key string, tag int", lookup), ["key"], how)
+    joined = joins.lookup_join(
+        table(spark, SKEWED, skewed), table(spark, "key string, tag int", lookup), ["key"], how
+    )
     expected = []
     for row in skewed:
         pairs = [row | {"tag": tag} for key, tag in lookup if key == row["key"]]
@@ -53,7 +67,9 @@ def test_lookup_join(spark, skewed, monkeypatch, how, broadcast):
 
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, monkeypatch, uncoalesced):
     monkeypatch.setattr(joins, "PAIRS_PER_TASK", 20)
-    joined = joins.salted_join(table(spark, SKEWED, skewed), table(spark, "key string", [("hot",)]), ["key"])
+    joined = joins.salted_join(
+        table(spark, SKEWED, skewed), table(spark, "key string", [("hot",)]), ["key"]
+    )
     hot = grouped(joined.withColumn("task", F.spark_partition_id()), "key")["hot"]
     assert max(map(len, grouped(hot, "task").values())) < len(hot) / 3
 
@@ -73,7 +89,9 @@ def test_weighted_quantiles_are_exact(spark, skewed, monkeypatch, uncoalesced, v
     monkeypatch.setattr(ranking, "VALUES_IN_MEMORY", values_in_memory)
     levels = {"least": 0, "low": 0.25, "middle": 0.5, "high": 0.9, "greatest": 1}
     rows = table(spark, SKEWED, [*skewed, {"id": 0, "key": "no values"}])
-    found = ranking.exact_quantiles(rows, ["key"], F.col("value"), levels, F.expr("pmod(id, 3) + 1"))
+    found = ranking.exact_quantiles(
+        rows, ["key"], F.col("value"), levels, F.expr("pmod(id, 3) + 1")
+    )
     expected = []
     for key, group in grouped(skewed, "key").items():
         values = [row["value"] for row in group for _ in range(row["id"] % 3 + 1)]
@@ -84,7 +102,12 @@ def test_weighted_quantiles_are_exact(spark, skewed, monkeypatch, uncoalesced, v
 
 
 def test_correlation_of_constant_and_empty_columns_is_null(spark):
-    rows = [(1.0, 2.0, 0.1, None), (2.0, 0.0, 0.1, None), (math.nan, 9.0, 0.1, None), (3.0, math.inf, 0.1, None)]
+    rows = [
+        (1.0, 2.0, 0.1, None),
+        (2.0, 0.0, 0.1, None),
+        (math.nan, 9.0, 0.1, None),
+        (3.0, math.inf, 0.1, None),
+    ]
     data = table(spark, "a double, b double, flat double, absent double", rows)
     found = {row[:2]: row[2:] for row in profiling.correlations(data, data.columns).collect()}
     assert len(found) == 16
@@ -93,43 +116,73 @@ def test_correlation_of_constant_and_empty_columns_is_null(spark):
 
 
 def test_histogram_puts_the_maximum_in_the_last_bin_and_a_constant_in_the_first(spark):
-    data = table(spark, "a double, flat int, absent int", [(0.0, 5), (4.0, 5), (10.0, 5), (math.nan, 5)])
+    data = table(
+        spark, "a double, flat int, absent int", [(0.0, 5), (4.0, 5), (10.0, 5), (math.nan, 5)]
+    )
     counts = profiling.pair_histograms(data, data.columns).where("column_b = 'flat'")
     assert sorted(counts.collect()) == [
-        ("a", "flat", 0, 0, 1), ("a", "flat", 4, 0, 1), ("a", "flat", 9, 0, 1), ("flat", "flat", 0, 0, 4),
+        ("a", "flat", 0, 0, 1),
+        ("a", "flat", 4, 0, 1),
+        ("a", "flat", 9, 0, 1),
+        ("flat", "flat", 0, 0, 4),
     ]
 
 
 def test_profile_counts_nan_as_missing_and_covers_an_empty_table(spark):
     data = table(spark, "`a b` double, c string", [(math.nan, "NaN"), (0.0, "")])
-    assert profiling.table_profile(data).collect() == [("a b", "double", 2, 1), ("c", "string", 2, 2)]
+    assert profiling.table_profile(data).collect() == [
+        ("a b", "double", 2, 1), ("c", "string", 2, 2)
+    ]
     assert [row.row_count for row in profiling.table_profile(data.limit(0)).collect()] == [0, 0]
 
 
 def test_value_counts_may_leave_out_nulls(spark):
     data = table(spark, "n int", zip([2, None, None, 1, 2]))
-    assert profiling.value_counts(data, ["n"], keep_nulls=False).collect() == [("n", "2", 2, 1), ("n", "1", 1, 2)]
+    assert profiling.value_counts(data, ["n"], keep_nulls=False).collect() == [
+        ("n", "2", 2, 1), ("n", "1", 1, 2)
+    ]
 
 
 def test_distinct_estimates_ignore_repeats_and_count_empty_text(spark):
-    once = spark.range(200_000).selectExpr("string(id) AS many", "'' AS blank", "string(NULL) AS none")
+    once = spark.range(200_000).selectExpr(
+        "string(id) AS many", "'' AS blank", "string(NULL) AS none"
+    )
     first, again = (
-        records(profiling.approximate_distinct(rows, [], {name: name for name in once.columns}).drop("n_rows"))
+        records(
+            profiling.approximate_distinct(
+                rows, [], {name: name for name in once.columns}
+            ).drop("n_rows")
+        )
         for rows in (once, once.union(once).repartition(3))
     )
     assert first == again == [{"many": pytest.approx(200_000, rel=0.02), "blank": 1, "none": 0}]
 
 
 def test_repeated_and_unusable_quartiles_in_position_counts(spark):
-    leases = clean_leases(table(spark, schemas.RAW_LEASES, [raw_lease(1, rent="4200", street=None), raw_lease(2, area_sqft="<0", street=None)]))
+    leases = clean_leases(
+        table(
+            spark,
+            schemas.RAW_LEASES,
+            [raw_lease(1, rent="4200", street=None), raw_lease(2, area_sqft="<0", street=None)],
+        )
+    )
     key = records(leases)[0]
     ranges = [(4.0, 4.0), (4.0, 4.0), (4.5, 5.0), (1.0, 2.0), (math.nan, 9.0)]
-    published = table(spark, schemas.RENT_QUARTILES, [key | {"psf25": a, "psf75": b} for a, b in ranges])
-    assert quartiles.quartile_positions(leases, published).collect() == [("04", "2023Q1", 1, 2, 1, 6)]
+    published = table(
+        spark, schemas.RENT_QUARTILES, [key | {"psf25": a, "psf75": b} for a, b in ranges]
+    )
+    assert quartiles.quartile_positions(leases, published).collect() == [
+        ("04", "2023Q1", 1, 2, 1, 6)
+    ]
 
 
 def test_revisions_compare_documents_as_multisets(spark):
-    fetches = [lease_response(9, [1, 1, 2], 1), lease_response(3, [1, 3, 3], 2), lease_response(4, [], 2), lease_response(5, [], 3)]
+    fetches = [
+        lease_response(9, [1, 1, 2], 1),
+        lease_response(3, [1, 3, 3], 2),
+        lease_response(4, [], 2),
+        lease_response(5, [], 3),
+    ]
     sound = every_document(table(spark, schemas.LEASE_RESPONSES, fetches), LEASE_FEED).accepted
     changes = revisions.lease_revisions(sound).drop("ref_period", "slice_id")
     assert sorted(changes.collect()) == [(3, 9, 1, 2, 2), (4, 3, 0, 0, 3), (5, 4, 0, 0, 0)]

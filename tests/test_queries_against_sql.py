@@ -18,7 +18,9 @@ from rentframe.queries import (
 from tests.support import assert_same_rows
 
 MODULES = (features, feeds, leases, profiles, publishing, quartiles, streams, transit)
-STATED = [getattr(module, name) for module in MODULES for name in sql.names() if hasattr(module, name)]
+STATED = [
+    getattr(module, name) for module in MODULES for name in sql.names() if hasattr(module, name)
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def test_approximate_quartiles_are_within_a_hundredth_of_their_rank(run, select)
     values = {}
     for lease in select("segmented_leases"):
         if lease["rent_psf"] is not None:
-            values.setdefault((lease["district"], lease["ref_period"]), []).append(lease["rent_psf"])
+            values.setdefault(
+                (lease["district"], lease["ref_period"]), []
+            ).append(lease["rent_psf"])
     rows = run(quartiles.approx_district_quartiles)
     assert len(rows) == len(values)
     for row in rows:

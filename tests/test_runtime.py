@@ -9,7 +9,9 @@ from rentframe import runtime
 
 def cluster(settings):
     used = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=used.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=used.append
+    )
     return SimpleNamespace(conf=settings, sparkContext=context), used
 
 

@@ -66,10 +66,13 @@ def test_a_failed_request_outranks_its_body(spark):
 def test_lease_text_is_kept_as_written(spark):
     name = ' A "B": 1.50 \\ 雲\n'
     body = f"""{{"Result": [{{"rental": []}}, {{"project": {json.dumps(name)}, "x" : 12345678.50,
-        "rental": [{{"rent": 1E3}}, {{"rent": -0, "district": "04"}}, {{"rent": -0, "district": "04"}}]}}]}}"""
+        "rental": [{{"rent": 1E3}}, {{"rent": -0, "district": "04"}},
+                   {{"rent": -0, "district": "04"}}]}}]}}"""
     responses = table(spark, schemas.LEASE_RESPONSES, [lease_response(7, body=body)] * 2)
     leases = json_feeds.lease_records(extract.every_document(responses, LEASE_FEED).accepted)
-    assert leases.select("project_pos", "lease_pos", "rent", "district", "project", "x", "y").collect() == [
+    assert leases.select(
+        "project_pos", "lease_pos", "rent", "district", "project", "x", "y"
+    ).collect() == [
         (1, 0, "1E3", None, name, "12345678.50", None),
         (1, 1, "-0", "04", name, "12345678.50", None),
         (1, 2, "-0", "04", name, "12345678.50", None),
@@ -79,18 +82,27 @@ def test_lease_text_is_kept_as_written(spark):
 def test_quartile_figures(spark):
     body = """{"Result": [
         {"x": " 1.500 ", "y": 2, "rentalMedian": [
-            {"median": 3.10}, {"median": 25e-1}, {"median": null}, {}, {"median": "25e-1"}, {"median": "-"}]},
+            {"median": 3.10}, {"median": 25e-1}, {"median": null}, {},
+            {"median": "25e-1"}, {"median": "-"}]},
         {"x": 1, "rentalMedian": [{"median": "4"}]}]}"""
     responses = table(spark, schemas.MEDIAN_RESPONSES, [lease_response(1, body=body)])
     entries = json_feeds.quartile_records(extract.every_document(responses, MEDIAN_FEED).accepted)
     assert entries.select("median_psf", "is_valid").collect() == [
-        (3.1, True), (2.5, True), (None, True), (None, True), (None, False), (None, False), (4.0, False),
+        (3.1, True),
+        (2.5, True),
+        (None, True),
+        (None, True),
+        (None, False),
+        (None, False),
+        (4.0, False),
     ]
 
 
 def test_landed_responses_come_back_unchanged_and_a_run_date_selects_them(spark, tmp_path):
     rows = [
-        lease_response(1, body='line\n"quoted"\\  ', fetched_at=datetime(2024, 5, 20, 23, 59, 59, 999999)),
+        lease_response(
+            1, body='line\n"quoted"\\  ', fetched_at=datetime(2024, 5, 20, 23, 59, 59, 999999)
+        ),
         lease_response(2, body=None, http_status=None, fetched_at=datetime(2024, 5, 21)),
         lease_response(3, body="", ref_period=""),
         lease_response(4, ref_period="2021Q1"),
@@ -98,7 +110,9 @@ def test_landed_responses_come_back_unchanged_and_a_run_date_selects_them(spark,
     landing.land_responses(table(spark, schemas.LEASE_RESPONSES, rows), str(tmp_path))
     assert_same_rows(json_feeds.read_responses(spark, LEASE_FEED, str(tmp_path)), rows)
     (tmp_path / "quarter=2021Q1" / "never_opened.json").write_text("not JSON")
-    assert_same_rows(json_feeds.read_responses(spark, LEASE_FEED, str(tmp_path), date(2024, 5, 20)), rows[:1])
+    assert_same_rows(
+        json_feeds.read_responses(spark, LEASE_FEED, str(tmp_path), date(2024, 5, 20)), rows[:1]
+    )
 
 
 @pytest.mark.parametrize("mounted", [True, False])
@@ -107,32 +121,54 @@ def test_stops_at_any_depth_in_document_order(spark, tmp_path, monkeypatch, moun
         monkeypatch.setattr(landing, "mounted_path", lambda *_: None)
     listing = """<busstop><!-- <busstop/> -->
         <busstop><details> A &amp; <![CDATA[<B>]]> </details><details>second</details>
-          <busstop><details/><coordinates><lat>1.5</lat></coordinates><coordinates><long>9</long></coordinates></busstop>
+          <busstop><details/><coordinates><lat>1.5</lat></coordinates>
+            <coordinates><long>9</long></coordinates></busstop>
         </busstop>
         <bay><busstop><sign><details>not its own</details></sign></busstop></bay></busstop>"""
-    files = [(5, listing), (5, listing), (6, listing[:-3]), (7, None), (-8, "<a><busstop><details>é</details></busstop></a>")]
-    landing.land_files(table(spark, "doc_id bigint, body string", files), "doc_id", "xml", str(tmp_path))
+    files = [
+        (5, listing),
+        (5, listing),
+        (6, listing[:-3]),
+        (7, None),
+        (-8, "<a><busstop><details>é</details></busstop></a>"),
+    ]
+    landing.land_files(
+        table(spark, "doc_id bigint, body string", files), "doc_id", "xml", str(tmp_path)
+    )
     stops, rejected = extract.listed_stops(stop_list.read_stop_files(spark, str(tmp_path)))
     assert sorted(stops.collect()) == [
-        (-8, 0, "é", None, None), (5, 0, " A & <B> ", None, None), (5, 1, None, "1.5", None), (5, 2, None, None, None),
+        (-8, 0, "é", None, None),
+        (5, 0, " A & <B> ", None, None),
+        (5, 1, None, "1.5", None),
+        (5, 2, None, None, None),
     ]
-    assert dict(rejected["stop_documents"].select("doc_id", "verdict").collect()) == {6: "malformed", 7: "empty"}
+    assert dict(rejected["stop_documents"].select("doc_id", "verdict").collect()) == {
+        6: "malformed", 7: "empty"
+    }
 
 
 def test_a_stop_file_may_have_any_name_and_a_declared_encoding(spark, tmp_path):
-    body = '<?xml version="1.0" encoding="ISO-8859-1"?><a><busstop><details>Café</details></busstop></a>'
+    body = '<?xml version="1.0" encoding="ISO-8859-1"?>'
+    body += "<a><busstop><details>Café</details></busstop></a>"
     (tmp_path / "stop list.xml").write_bytes(body.encode("latin-1"))
-    assert extract.current_stops(stop_list.read_stop_files(spark, str(tmp_path))).rows.collect() == [("Café", None, None)]
+    assert extract.current_stops(
+        stop_list.read_stop_files(spark, str(tmp_path))
+    ).rows.collect() == [("Café", None, None)]
 
 
 def awkward_rows(count):
     draw = random.Random(2)
     pieces = ["04", " ", '"', ",", "\n", "\r", "\r\n", "\\", "#", "\t", "é", "\x00", "NA", "null"]
-    return [[str(n), *("".join(draw.choices(pieces, k=draw.randrange(4))) for _ in "ab")] for n in range(count)]
+    return [
+        [str(n), *("".join(draw.choices(pieces, k=draw.randrange(4))) for _ in "ab")]
+        for n in range(count)
+    ]
 
 
 def test_csv_comes_back_as_written_and_replaces_the_last_export(spark, tmp_path):
-    schema, rows = "id string, a string, b string", awkward_rows(2000) + [["long", "x" * 100_000, None]]
+    schema, rows = "id string, a string, b string", awkward_rows(2000) + [
+        ["long", "x" * 100_000, None]
+    ]
     csv_files.write_csv(table(spark, schema, [("old", "", "")]), str(tmp_path))
     csv_files.write_csv(table(spark, schema, rows), str(tmp_path))
     found = csv_files.read_csv(spark, str(tmp_path), schema).collect()
@@ -140,15 +176,23 @@ def test_csv_comes_back_as_written_and_replaces_the_last_export(spark, tmp_path)
 
 
 def test_delivered_csv_with_mixed_line_ends_blank_lines_and_wrong_widths(spark, tmp_path):
-    rows, text = [[*row, last] for row, last in zip(awkward_rows(900), ["", "1", 'a"'] * 300)], io.StringIO()
-    for number, row in enumerate([list("iabc"), *rows, [], [], ["too", "few"], [" "], list("12345")]):
+    rows, text = [
+        [*row, last] for row, last in zip(awkward_rows(900), ["", "1", 'a"'] * 300)
+    ], io.StringIO()
+    for number, row in enumerate(
+        [list("iabc"), *rows, [], [], ["too", "few"], [" "], list("12345")]
+    ):
         csv.writer(line := io.StringIO()).writerow(row)
         text.write(line.getvalue()[:-2] + ("\r\n", "\n")[number % 2])
     (tmp_path / "12.csv").write_text(text.getvalue(), newline="")
     (tmp_path / "13.csv").write_text("i,a,b,c\n")
-    read = csv_files.read_delivered_csv(spark, str(tmp_path), "i string, a string, b string, c string")
+    read = csv_files.read_delivered_csv(
+        spark, str(tmp_path), "i string, a string, b string, c string"
+    )
     whole, malformed = csv_files.screen_records(read)
-    assert sorted(whole.collect()) == sorted((12, *(field or None for field in row)) for row in rows)
+    assert sorted(whole.collect()) == sorted(
+        (12, *(field or None for field in row)) for row in rows
+    )
     assert (whole.count(), malformed.count()) == (len(rows), 3)
 
 
@@ -156,9 +200,13 @@ def test_a_failed_load_leaves_the_old_table_whole(spark):
     name = f"{tables.scratch_database(spark, 'test')}.numbers"
     tables.replace_table(spark.range(3).withColumn("part", F.lit("old")), name, ["part"])
     with pytest.raises(Exception, match="broken row"):
-        tables.replace_table(spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL"), name)
+        tables.replace_table(
+            spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL"), name
+        )
     assert spark.table(name).count() == 3
-    tables.replace_table(spark.table(name).selectExpr("id + 1 AS n", "'04' AS part"), name, ["part"])
+    tables.replace_table(
+        spark.table(name).selectExpr("id + 1 AS n", "'04' AS part"), name, ["part"]
+    )
     assert sorted(spark.table(name).collect()) == [(1, "04"), (2, "04"), (3, "04")]
 
 
