@@ -23,12 +23,12 @@ class Extract(NamedTuple):
 
 def every_document(responses: DataFrame, feed: Feed) -> Screened:
     """Parse each distinct document once and divide the sound from the unsound."""
-    return screen_documents(materialise(json_feeds.judge_documents(responses, feed)))
+    return screen_documents(materialise(json_feeds.classify_documents(responses, feed)))
 
 
 def latest_documents(responses: DataFrame, feed: Feed) -> Screened:
     """Like ``every_document``, but accept only the last sound fetch of each snapshot."""
-    return screen_documents(materialise(json_feeds.judge_latest_documents(responses, feed)))
+    return screen_documents(materialise(json_feeds.classify_latest_documents(responses, feed)))
 
 
 def extract_leases(
@@ -63,7 +63,9 @@ def current_quartiles(responses: DataFrame) -> Extract:
 
 def listed_stops(files: DataFrame) -> Extract:
     """Give every stop that the sound XML files list, as text."""
-    sound, unsound = screen_documents(materialise(stop_list.judge_stop_documents(files)), "stops")
+    sound, unsound = screen_documents(
+        materialise(stop_list.classify_stop_documents(files)), "stops"
+    )
     return Extract(stop_list.stop_records(sound), {"stop_documents": unsound})
 
 

@@ -72,7 +72,7 @@ def with_saved_prediction(
 def score_leases(
     inputs: Mapping[str, DataFrame], model_folder: str, output_folder: str, kind: str = LINEAR
 ) -> DataFrame:
-    """Estimate the rent of each segment's leases with the saved models, and write the estimates."""
+    """Write the saved models' estimate of each lease's rent to ``<output_folder>/<kind>``."""
     spark = next(iter(inputs.values())).sparkSession
 
     def estimate(segment: str) -> DataFrame:
@@ -80,8 +80,9 @@ def score_leases(
         return scored.select("lease_id", "rent", "predicted")
 
     estimates = dict(zip(inputs, run_together(spark, *(partial(estimate, s) for s in inputs))))
-    stack_labelled("segment", estimates).write.parquet(output_folder, mode="overwrite")
-    return read_folder(spark, output_folder, SCORED_LEASES)
+    folder = f"{output_folder}/{kind}"
+    stack_labelled("segment", estimates).write.parquet(folder, mode="overwrite")
+    return read_folder(spark, folder, SCORED_LEASES)
 
 
 def train_models(

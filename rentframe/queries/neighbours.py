@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rentframe.models import knn, presets, shapley
 from rentframe.models.dataset import Dataset
@@ -19,6 +20,10 @@ APPROXIMATE_SLACK = 0.25
 
 def _comparables(data: Dataset, slack: float) -> DataFrame:
     found = KnnModel.fit(data.scaled()).with_neighbours(data.spread().test, ["lease_id"], slack)
+    if slack:
+        # No tie rule is promised here, so ranks follow the distances to their last digit.
+        by_distance = "array_sort(neighbours, (a, b) -> int(signum(a.distance - b.distance)))"
+        found = found.withColumn("neighbours", F.expr(by_distance))
     return found.selectExpr("lease_id", "posexplode(neighbours) AS (place, neighbour)").selectExpr(
         "lease_id",
         "place + 1 AS rank_no",

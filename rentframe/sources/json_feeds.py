@@ -1,4 +1,4 @@
-"""Read, judge and flatten the two JSON feeds: leases, and quartiles of rent per square foot.
+"""Read, classify and flatten the two JSON feeds: leases, and quartiles of rent per square foot.
 
 Both bodies are ``{"Result": [project, ...]}``, each project holding an array of records.
 """
@@ -140,7 +140,7 @@ def _has_structured_leaf(body: Column, feed: Feed) -> Column:
     return F.when(suspect, F.exists(projects, in_project)).eqNullSafe(True)
 
 
-def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
+def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add each response's ``verdict`` and, if it is sound, its parsed ``projects``.
 
     The verdict is the first that applies of 'http_error', 'empty', 'malformed' (not JSON),
@@ -171,35 +171,37 @@ def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def judge_documents(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Judge each ``doc_id`` once, keeping the body of only the unsound ones."""
-    return without_sound_bodies(judge_responses(responses.dropDuplicates(["doc_id"]), feed))
+def classify_documents(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Classify each ``doc_id`` once, keeping the body of only the unsound ones."""
+    return without_sound_bodies(classify_responses(responses.dropDuplicates(["doc_id"]), feed))
 
 
-def judge_latest_documents(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Like ``judge_documents``, but of each snapshot's sound documents keep only the last fetched.
+def classify_latest_documents(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Like ``classify_documents``, but keep only the last fetched of a snapshot's sound ones.
 
     It supersedes the others even if it is empty. Each unsound document is a group of its own, so
     one shuffle drops both the superseded documents and the repeated deliveries.
     """
-    judged = without_sound_bodies(judge_responses(responses, feed))
+    classified = without_sound_bodies(classify_responses(responses, feed))
     unsound_id = F.expr(f"if(verdict = '{SOUND}', NULL, doc_id)")
-    return last_per_key(judged, [*feed.snapshot_key, unsound_id], FETCH_ORDER)
+    return last_per_key(classified, [*feed.snapshot_key, unsound_id], FETCH_ORDER)
 
 
-def without_sound_bodies(judged: DataFrame) -> DataFrame:
+def without_sound_bodies(classified: DataFrame) -> DataFrame:
     """Blank the bodies that were parsed; the others are still needed for the quarantine."""
-    return judged.withColumn("body", F.expr(f"if(verdict = '{SOUND}', NULL, body)"))
+    return classified.withColumn("body", F.expr(f"if(verdict = '{SOUND}', NULL, body)"))
 
 
-def screen_documents(judged: DataFrame, content: str = "projects") -> Screened:
-    """Divide judged documents into sound ones, with their ``content``, and unsound ones."""
+def screen_documents(classified: DataFrame, content: str = "projects") -> Screened:
+    """Divide classified documents into sound ones, with their ``content``, and unsound ones."""
     sound = F.col("verdict") == SOUND
-    return Screened(judged.where(sound).drop("body", "verdict"), judged.where(~sound).drop(content))
+    return Screened(
+        classified.where(sound).drop("body", "verdict"), classified.where(~sound).drop(content)
+    )
 
 
 def record_count(feed: Feed) -> Column:
-    """Count the records in a judged document's ``projects``."""
+    """Count the records in a classified document's ``projects``."""
     size = f"coalesce(array_size(project.{feed.record_array}), 0)"
     return F.expr(f"aggregate(projects, 0L, (total, project) -> total + {size})")
 

@@ -48,8 +48,10 @@ def ingest_leases(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """
 
     def store(responses: DataFrame, batch: int) -> None:
-        judged = json_feeds.without_sound_bodies(json_feeds.judge_responses(responses, LEASE_FEED))
-        setup.append(extract_leases(json_feeds.screen_documents(materialise(judged))), batch)
+        classified = json_feeds.without_sound_bodies(
+            json_feeds.classify_responses(responses, LEASE_FEED)
+        )
+        setup.append(extract_leases(json_feeds.screen_documents(materialise(classified))), batch)
 
     first_deliveries = _lease_responses(spark, setup).dropDuplicates(["doc_id"])
     return setup.start(first_deliveries.writeStream.foreachBatch(store))

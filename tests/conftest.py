@@ -8,15 +8,30 @@ from pathlib import Path
 
 import pytest
 
+from rentframe.models import forest_growth, split
+from rentframe.operators import joins, neighbours, ranking
 from rentframe.session import build_session
 
+LOW_LIMITS = [
+    (joins, "BROADCAST_BYTES", 0),
+    (joins, "PAIRS_PER_TASK", 100),
+    (neighbours, "BROADCAST_BYTES", 0),
+    (neighbours, "MEMBERS_PER_TASK", 200),
+    (ranking, "VALUES_IN_MEMORY", 1),
+    (split, "ROWS_PER_SORT", 1),
+    (forest_growth, "MAX_ROWS_PER_TASK", 1000),
+    (forest_growth, "FAN_IN", 2),
+]
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder of tables, below TEST_DATA_DIR")
+    parser.addoption("--spark", action="append", default=[], help="a Spark setting, as KEY=VALUE")
+    parser.addoption("--as-if-large", action="store_true", help="run queries on the big-data paths")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -24,6 +39,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            **dict(setting.split("=", 1) for setting in request.config.getoption("--spark")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -37,6 +53,14 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="session")
-def run(spark, data_dir):
+def run(request, spark, data_dir):
     """Run a query on the sample tables, at most once per session, and give its rows as dicts."""
-    return cache(lambda query: query(spark, data_dir).toArrow().to_pylist())
+
+    @cache
+    def rows_of(query):
+        with pytest.MonkeyPatch.context() as patch:
+            for limit in LOW_LIMITS if request.config.getoption("--as-if-large") else ():
+                patch.setattr(*limit)
+            return query(spark, data_dir).toArrow().to_pylist()
+
+    return rows_of

@@ -70,7 +70,7 @@ def valid(leases, clean=cleaned):
     return [typed for typed in map(clean, leases) if typed]
 
 
-def judged(response):
+def classified(response):
     """Give a response's verdict and projects."""
     if response["http_status"] != 200:
         return "http_error", None
@@ -87,7 +87,9 @@ def judged(response):
 
 def sound_documents(data_dir, feed):
     distinct = {row["doc_id"]: row for row in stored(data_dir, feed)}.values()
-    return [row | {"projects": judged(row)[1]} for row in distinct if judged(row)[0] == "sound"]
+    return [
+        row | {"projects": classified(row)[1]} for row in distinct if classified(row)[0] == "sound"
+    ]
 
 
 def latest(documents, run_date=date.max):

@@ -56,7 +56,7 @@ def test_from_feeds_to_estimates(spark, home):
     run(f"train {segments} --model-folder {home}/models")
     run(f"score {segments} --model-folder {home}/models --output-folder {home}/scored")
 
-    scored = spark.read.parquet(f"{home}/scored").collect()
+    scored = spark.read.parquet(f"{home}/scored/linear").collect()
     assert sorted(row.lease_id for row in scored) == list(range(1, 41))
     assert [row.predicted for row in scored] == pytest.approx([row.rent for row in scored])
     assert set(grouped(spark.table(f"{db}.nonlanded"), "num_bus_stops", "median_psf")) == {(1, 3)}

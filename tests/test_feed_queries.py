@@ -166,7 +166,7 @@ def test_audit(run, data_dir):
             if stops is None:
                 return "malformed" if row["body"] else "empty", None
             return "sound", len(stops)
-        verdict, projects = plain.judged(row)
+        verdict, projects = plain.classified(row)
         array = "rental" if feed == "lease" else "rentalMedian"
         return verdict, None if projects is None else sum(len(p.get(array) or []) for p in projects)
 

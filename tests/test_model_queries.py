@@ -303,6 +303,9 @@ def test_approximate_comparables_are_mostly_true_neighbours(run, comparables):
     reach = {(row["segment"], row["lease_id"]): row["distance"] for row in comparables}
     found = run(neighbours.approx_comparable_leases)
     assert len(grouped(found, "segment", "lease_id", "neighbour_id")) == len(comparables)
+    for rows in grouped(found, "segment", "lease_id").values():
+        distances = [row["distance"] for row in sorted(rows, key=lambda row: row["rank_no"])]
+        assert distances == sorted(distances)
     for name, rows in grouped(found, "segment").items():
         assert np.mean(
             [row["distance"] <= reach[name, row["lease_id"]] + 1e-9 for row in rows]

@@ -52,15 +52,19 @@ VERDICTS = {
 
 def test_verdicts(spark):
     rows = [lease_response(n, body=body) for n, body in enumerate(VERDICTS)]
-    judged = json_feeds.judge_responses(table(spark, schemas.LEASE_RESPONSES, rows), LEASE_FEED)
-    assert dict(judged.select("body", "verdict").collect()) == VERDICTS
-    assert judged.where("verdict != 'sound' AND projects IS NOT NULL").isEmpty()
+    classified = json_feeds.classify_responses(
+        table(spark, schemas.LEASE_RESPONSES, rows), LEASE_FEED
+    )
+    assert dict(classified.select("body", "verdict").collect()) == VERDICTS
+    assert classified.where("verdict != 'sound' AND projects IS NOT NULL").isEmpty()
 
 
 def test_a_failed_request_outranks_its_body(spark):
     rows = [lease_response(1, [1], http_status=None), lease_response(2, http_status=503, body="")]
-    judged = json_feeds.judge_responses(table(spark, schemas.LEASE_RESPONSES, rows), LEASE_FEED)
-    assert set(grouped(judged.select("verdict"), "verdict")) == {"http_error"}
+    classified = json_feeds.classify_responses(
+        table(spark, schemas.LEASE_RESPONSES, rows), LEASE_FEED
+    )
+    assert set(grouped(classified.select("verdict"), "verdict")) == {"http_error"}
 
 
 def test_lease_text_is_kept_as_written(spark):
