@@ -59,7 +59,7 @@ def readable_sql(formats: Mapping[str, Format]) -> str:
 
 # ASCII digits with optional minus, fraction and outer spaces; not 'NaN', '1e3' or '4,500'. Adding 0
 # turns a negative zero into a plain one.
-DECIMAL = Format(r" *+-?\d++(?:\.\d++)?+ *+", "try_cast({0} AS double) + 0", safe_length=300)
+DECIMAL = Format(r" *-?\d+(?:\.\d+)? *", "try_cast({0} AS double) + 0", safe_length=300)
 
 # An easting or northing; an absent one is published as 0.
 COORDINATE = Format(
@@ -71,7 +71,7 @@ COORDINATE = Format(
 
 # A whole number; null, empty text and 'NA' are published as -1.
 BEDROOMS = Format(
-    r" *+-?\d++ *+|NA|",
+    r" *-?\d+ *|NA|",
     f"if({{0}} NOT IN ('', 'NA'), try_cast({{0}} AS int), {UNKNOWN_BEDROOMS})",
     "coalesce({0}, '')",
     safe_length=9,
@@ -79,7 +79,7 @@ BEDROOMS = Format(
 
 # 'a-b' stands for its middle. An open band such as '<=400' or '>3000 sqft' stands for its bound.
 AREA_BAND = Format(
-    r" *+\d++ *+- *+\d++ *+|[<>]=?\d[^;]*+",
+    r" *\d+ *- *\d+ *|[<>]=?\d[^;]*",
     """if(left({0}, 1) IN ('<', '>'),
           try_cast(regexp_extract({0}, '[0-9]+', 0) AS double),
           (try_cast(substring_index({0}, '-', 1) AS double)
@@ -89,7 +89,7 @@ AREA_BAND = Format(
 )
 
 # MMYY, with or without its leading zero, stands for its month.
-MONTH_CODE = Format(r" *+0*+(?:[1-9]|1[0-2])\d\d *+", "int(try_cast({0} AS int) div 100)")
+MONTH_CODE = Format(r" *0*(?:[1-9]|1[0-2])\d\d *", "int(try_cast({0} AS int) div 100)")
 
 # A label such as '2023Q1' stands for its year.
 QUARTER_LABEL = Format(r"[1-9]\d{3}Q[1-4]", "try_cast(left({0}, 4) AS int)")

@@ -24,7 +24,7 @@ def quarter_label(day: Column) -> Column:
 
 def period_code(label: Column) -> Column:
     """Shorten a label to the code under which the feed serves it: '2014Q1' gives '14q1'."""
-    return F.lower(F.substring(label, -4, 4))
+    return F.translate(F.substring(label, -4, 4), "Q", "q")
 
 
 def quarter_folder(label: Column) -> Column:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from rentframe.kernels.arrays import lists, matrix, vector, whole
+from rentframe.kernels.arrays import lists, matrix, rows_as_bytes, vector, whole
 
 # Squared distances that agree to this many decimals tie, and the lower id comes first.
 TIE_DECIMALS = 10
@@ -170,7 +170,17 @@ class Cell:
         return rows[np.arange(len(rows)) - np.searchsorted(folds, folds) < k]
 
     def answer(self, queries: pa.Table, request: Request) -> pa.Table:
-        """Add ``neighbours``, nearest first. A ``radius`` column limits how far each may be."""
+        """Add ``neighbours``, nearest first, searching only once for queries that are equal.
+
+        A ``radius`` column limits how far a neighbour may be.
+        """
+        asked = [name for name in ("fold", "radius") if name in queries.column_names]
+        keys = np.column_stack([matrix(queries["features"]), *(vector(queries[n]) for n in asked)])
+        codes = vector(rows_as_bytes(keys).dictionary_encode().indices)
+        distinct = queries.select(["features", *asked]).take(np.unique(codes, return_index=True)[1])
+        return queries.append_column("neighbours", self._neighbours(distinct, request).take(codes))
+
+    def _neighbours(self, queries: pa.Table, request: Request) -> pa.ListArray:
         asker, row, squared = self._candidates(queries, request)
         rounded = np.round(squared, TIE_DECIMALS)
         order = np.lexsort((self.ids[row], rounded, asker))
@@ -183,7 +193,7 @@ class Cell:
             [rounded[order], self.ids[row], np.sqrt(squared[order]), self.labels.take(row)],
             ["order", "id", "distance", "label"],
         )
-        return queries.append_column("neighbours", lists(found, counts))
+        return lists(found, counts)
 
     def _candidates(self, queries: pa.Table, request: Request) -> tuple[np.ndarray, ...]:
         """Give (query, member, squared distance) for the wanted members and those that tie."""

@@ -98,7 +98,12 @@ def cross_validate(data: Dataset, counts: Sequence[int], folds: int = FOLDS) ->
     One search serves the whole grid and all folds: each training row finds its nearest rows
     outside its own fold once, and every smaller k is a prefix of that list.
     """
-    index = index_training_rows(data, max(counts), folds)
+    return _grid_scores(index_training_rows(data, max(counts), folds), data, counts, folds)
+
+
+def _grid_scores(
+    index: NeighbourIndex, data: Dataset, counts: Sequence[int], folds: int
+) -> list[KnnScore]:
     queries = data.spread().train.select(
         "rent", data.encoder.vector(), data.split.fold(folds).alias("fold")
     )
@@ -121,6 +126,7 @@ def best_score(scores: Sequence[KnnScore]) -> KnnScore:
 
 
 def tune_knn(data: Dataset, counts: Sequence[int], folds: int = FOLDS) -> tuple[KnnModel, KnnScore]:
-    """Choose k and the weighting by cross-validation, then index all the training rows."""
-    best = best_score(cross_validate(data, counts, folds))
-    return KnnModel.fit(data, best.k, best.weighting), best
+    """Choose k and the weighting by cross-validation, and give the model on all training rows."""
+    index = index_training_rows(data, max(counts), folds)
+    best = best_score(_grid_scores(index, data, counts, folds))
+    return KnnModel(data.encoder, index.with_fewer(best.k), best.weighting), best

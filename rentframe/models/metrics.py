@@ -42,8 +42,9 @@ def cross_validated_errors(rows: DataFrame) -> list[float]:
 
     A candidate's score is the plain mean of its folds' mean absolute errors, whatever their sizes.
     """
+    # Without the outer form, Spark would predict a second time just to test the array's size.
     per_fold = (
-        rows.selectExpr("fold", "rent", "posexplode(predictions) AS (candidate, predicted)")
+        rows.selectExpr("fold", "rent", "posexplode_outer(predictions) AS (candidate, predicted)")
         .groupBy("candidate", "fold")
         .agg(F.expr("avg(abs(rent - predicted)) AS mae"))
     )

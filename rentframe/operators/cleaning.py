@@ -106,6 +106,6 @@ def property_positions(raw: DataFrame) -> DataFrame:
 def rejected_fields(rejected: DataFrame, keys: Sequence[str] = ("lease_id",)) -> DataFrame:
     """List each failed field of the rejected leases with the text that it held."""
     values = ", ".join(f"'{name}', {name}" for name in ALL_FIELDS)
-    return rejected.withColumn("field_name", F.explode("failed_fields")).selectExpr(
+    return rejected.withColumn("field_name", F.explode_outer("failed_fields")).selectExpr(
         *keys, "field_name", f"map({values})[field_name] AS raw_value"
     )

@@ -8,12 +8,13 @@ less than ``BROADCAST_BYTES`` are broadcast as a single cell instead, and the qu
 
 from __future__ import annotations
 
+import copy
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
@@ -22,7 +23,7 @@ from rentframe.functions.expressions import name_sql
 from rentframe.kernels.arrays import in_blocks, matrix, vector
 from rentframe.kernels.nearest import BoxTree, Cell, Request, other_cells
 from rentframe.operators.joins import measured_bytes
-from rentframe.runtime import materialise
+from rentframe.runtime import materialise, small_table
 
 BROADCAST_BYTES = 32 * 2**20
 MEMBERS_PER_TASK = 50_000
@@ -54,6 +55,14 @@ class NeighbourIndex(ABC):
         small = measured_bytes(members) <= BROADCAST_BYTES
         return _BroadcastIndex(members, k) if small else _PartitionedIndex(members, k)
 
+    def with_fewer(self, k: int) -> NeighbourIndex:
+        """Give an index for fewer neighbours that shares this one's members."""
+        if not 1 <= k <= self.k:
+            raise ValueError(f"k must be from 1 to {self.k}")
+        smaller = copy.copy(self)
+        smaller.k = k
+        return smaller
+
     def nearest(
         self, queries: DataFrame, slack: float = 0.0, other_folds: bool = False
     ) -> DataFrame:
@@ -115,17 +124,14 @@ class _PartitionedIndex(NeighbourIndex):
         self._members = materialise(members.withColumn("_cell", self._home_cell()))
 
         axes = range(len(self._router.root.low))
-        cells = materialise(
-            self._members.groupBy("_cell").agg(
-                F.expr(f"int(ceil(count(*) / {2 * MEMBERS_PER_TASK})) AS _parts"),
-                F.expr(f"array({', '.join(f'min(features[{axis}])' for axis in axes)}) AS low"),
-                F.expr(f"array({', '.join(f'max(features[{axis}])' for axis in axes)}) AS high"),
-            )
+        cells = self._members.groupBy("_cell").agg(
+            F.expr(f"ceil(count(*) / {2 * MEMBERS_PER_TASK}) AS parts"),
+            F.expr(f"array({', '.join(f'min(features[{axis}])' for axis in axes)}) AS low"),
+            F.expr(f"array({', '.join(f'max(features[{axis}])' for axis in axes)}) AS high"),
         )
-        bounds = cells.toArrow()
-        self._router.widen(vector(bounds["_cell"]), matrix(bounds["low"]), matrix(bounds["high"]))
-        self._parts = cells.select("_cell", "_parts")
-        self._has_crowded_cells = vector(bounds["_parts"]).max() > 1
+        numbers, parts, lows, highs = cells.toArrow().columns
+        self._router.widen(vector(numbers), matrix(lows), matrix(highs))
+        self._parts = dict(zip(numbers.to_pylist(), parts.to_pylist()))
 
     def _home_cell(self) -> Column:
         router = self._router
@@ -151,7 +157,7 @@ class _PartitionedIndex(NeighbourIndex):
         columns = [name_sql(name) for name in queries.columns]
         nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})"
         at_home = self._meet(_numbered(queries).withColumn("_cell", self._home_cell()), request)
-        if self._has_crowded_cells:
+        if max(self._parts.values()) > 1:
             at_home = at_home.groupBy("_query").agg(
                 *(F.expr(f"first({name}) AS {name}") for name in columns),
                 F.expr(f"{nearest} AS neighbours"),
@@ -171,7 +177,7 @@ class _PartitionedIndex(NeighbourIndex):
             .agg(F.expr(f"{nearest} AS _more"))
         )
         merged = f"slice(sort_array(concat(neighbours, _more)), 1, {self.k})"
-        return at_home.join(elsewhere, "_query", "left").selectExpr(
+        return at_home.join(elsewhere.hint("merge"), "_query", "left").selectExpr(
             *columns, f"coalesce({merged}, neighbours) AS neighbours"
         )
 
@@ -181,31 +187,37 @@ class _PartitionedIndex(NeighbourIndex):
         A crowded cell is dealt into parts and a much-visited one into shifts, and each task takes
         one part and one shift. The broadcast that says how many holds one row per cell.
         """
-        task, k = ("_cell", "_part", "_shift"), self.k
-        arrow_type = to_arrow_type(self._result_type)
-        visits = materialise(visits)
-        shifts = F.expr(f"int(ceil(count(*) / {QUERIES_PER_TASK})) AS _shifts")
-        load = materialise(visits.groupBy("_cell").agg(shifts).join(self._parts, "_cell"))
-        tasks = load.selectExpr("sum(bigint(_shifts) * _parts)").collect()[0][0] or 1
-
-        def dealt(rows: DataFrame, key: str, one: str, every: str) -> DataFrame:
-            placed = rows.join(F.broadcast(load), "_cell").selectExpr(
-                *map(name_sql, rows.columns),
-                f"int(pmod(xxhash64({key}), {one}s)) AS {one}",
-                f"explode(sequence(0, {every}s - 1)) AS {every}",
+        visits, load, tasks = materialise(visits), [], 0
+        for cell, count in visits.groupBy("_cell").count().collect():
+            shifts, parts = math.ceil(count / QUERIES_PER_TASK), self._parts[cell]
+            load.append((cell, shifts, parts, tasks))
+            tasks += shifts * parts
+        schema = "_cell int, _shifts int, _parts int, _first_task int"
+        load = F.broadcast(small_table(visits.sparkSession, load, schema))
+
+        def dealt(rows: DataFrame, key: str, one: str, every: str) -> GroupedData:
+            columns = [name_sql(name) for name in rows.columns if name != "_cell"]
+            placed = (
+                rows.join(load, "_cell")
+                .withColumn(one, F.expr(f"pmod(xxhash64({key}), {one}s)"))
+                .withColumn(every, F.expr(f"explode(sequence(0, {every}s - 1))"))
+                .selectExpr(*columns, "int(_first_task + _shift * _parts + _part) AS _task")
             )
             # Fresh names keep the two sides apart even if they stem from the same table.
-            return placed.toDF(*placed.columns).repartition(tasks, *task)
+            renamed = placed.toDF(*placed.columns)
+            return renamed.repartitionById(max(tasks, 1), "_task").groupBy("_task")
+
+        k, arrow_type = self.k, to_arrow_type(self._result_type)
 
         def answer(askers: pa.Table, members: pa.Table) -> pa.Table:
+            askers = askers.drop_columns("_task")
             if askers.num_rows and members.num_rows:
                 return Cell(members, k).answer(askers, request).combine_chunks()
             return askers.append_column("neighbours", pa.array([[]] * askers.num_rows, arrow_type))
 
         askers = dealt(visits, "_query", one="_shift", every="_part")
         members = dealt(self._members, "id", one="_part", every="_shift")
-        meetings = askers.groupBy(*task).cogroup(members.groupBy(*task))
-        return meetings.applyInArrow(answer, self._answered(askers)).drop(*task)
+        return askers.cogroup(members).applyInArrow(answer, self._answered(visits.drop("_cell")))
 
 
 def _numbered(queries: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,23 +61,21 @@ def approximate_distinct(
     )
 
 
-def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(
-        *(
-            f"if({finite_sql(name)}, double({name}), NULL) AS {name}"
-            for name in map(name_sql, columns)
-        )
-    )
+def _usable_value_sql(column: str) -> str:
+    return f"if({finite_sql(name_sql(column))}, double({name_sql(column)}), NULL)"
+
 
+def _per_column_pair(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Give the values ``a`` and ``b`` at every two positions i <= j at which a row has both.
 
-def _column_pairs(values: DataFrame) -> DataFrame:
-    """Give the values ``a`` and ``b`` of every unordered pair of columns, where a row has both."""
-    pairs = list(combinations_with_replacement(sorted(values.columns), 2))
-    cells = ", ".join(
-        f"{text_sql(a)}, {text_sql(b)}, {name_sql(a)}, {name_sql(b)}" for a, b in pairs
+    The outer form of ``posexplode`` keeps Spark from computing the array again to test its size.
+    """
+    return (
+        rows.selectExpr(f"array({', '.join(values)}) AS cells")
+        .selectExpr("cells", "posexplode_outer(cells) AS (i, a)")
+        .selectExpr("i", "a", "posexplode_outer(cells) AS (j, b)")
+        .where("i <= j AND a IS NOT NULL AND b IS NOT NULL")
     )
-    stacked = values.selectExpr(f"stack({len(pairs)}, {cells}) AS (column_a, column_b, a, b)")
-    return stacked.where("a IS NOT NULL AND b IS NOT NULL")
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -89,20 +86,16 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pearson = """if(min(a) < max(a) AND min(b) < max(b),
                     try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b)), NULL)"""
     measured = (
-        _column_pairs(_finite_values(rows, columns))
-        .groupBy(F.col("column_a").alias("earlier"), F.col("column_b").alias("later"))
+        _per_column_pair(rows, [_usable_value_sql(column) for column in columns])
+        .groupBy("i", "j")
         .agg(F.count("*").alias("n_rows"), F.expr(pearson).alias("r"))
     )
     names = F.lit(list(columns))
     return (
         rows.sparkSession.range(0, 1, 1, 1)
-        .select(F.explode(names).alias("column_a"))
-        .withColumn("column_b", F.explode(names))
-        .join(
-            measured,
-            F.expr("earlier = least(column_a, column_b) AND later = greatest(column_a, column_b)"),
-            "left",
-        )
+        .select(F.posexplode(names).alias("down", "column_a"))
+        .select("*", F.posexplode(names).alias("across", "column_b"))
+        .join(measured, F.expr("i = least(down, across) AND j = greatest(down, across)"), "left")
         .selectExpr(
             "column_a",
             "column_b",
@@ -116,19 +109,21 @@ def pair_histograms(
     rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
 ) -> DataFrame:
     """Count rows in equal-width bins for every pair of columns: the data of a scatter matrix."""
-    values = _finite_values(rows, columns)
-    names = [name_sql(column) for column in columns]
-    ranges = values.selectExpr(*(f"array(min({name}), max({name}))" for name in names)).first()
+    values, names = [
+        _usable_value_sql(column) for column in sorted(columns)
+    ], F.lit(sorted(columns))
+    ranges = rows.selectExpr(*(f"array(min({value}), max({value}))" for value in values)).first()
 
-    def bin_of(name: str, low: float | None, high: float | None) -> str:
+    def bin_of(value: str, low: float | None, high: float | None) -> str:
         if low == high:
-            return f"nvl2({name}, 0, NULL) AS {name}"
-        position = f"floor(({name} - {double_sql(low)}) * {bins} / {double_sql(high - low)})"
-        return f"nvl2({name}, int(least({position}, {bins - 1})), NULL) AS {name}"
+            return f"nvl2({value}, 0, NULL)"
+        position = f"floor(({value} - {double_sql(low)}) * {bins} / {double_sql(high - low)})"
+        return f"nvl2({value}, int(least({position}, {bins - 1})), NULL)"
 
-    binned = values.selectExpr(*(bin_of(name, *ends) for name, ends in zip(names, ranges)))
     return (
-        _column_pairs(binned)
-        .groupBy("column_a", "column_b", F.col("a").alias("bin_a"), F.col("b").alias("bin_b"))
+        _per_column_pair(rows, [bin_of(value, *ends) for value, ends in zip(values, ranges)])
+        .groupBy("i", "j", F.col("a").alias("bin_a"), F.col("b").alias("bin_b"))
         .agg(F.count("*").alias("n_rows"))
+        .select(F.get(names, "i").alias("column_a"), F.get(names, "j").alias("column_b"), "*")
+        .drop("i", "j")
     )

@@ -18,8 +18,9 @@ from rentframe.operators.profiling import correlations, pair_histograms
 from rentframe.operators.quartiles import missing_counts
 from rentframe.plans.enrichment import split_segments
 from rentframe.plans.segments import named_tables, per_segment, write_findings
-from rentframe.runtime import materialise, run_together, small_table
+from rentframe.runtime import run_together, small_table
 from rentframe.sources.csv_files import read_csv
+from rentframe.sources.tables import read_folder
 
 SELECTED = "log_rent_selected"
 
@@ -127,8 +128,9 @@ def reporting_linear_study(
     """Fit rent per segment on the reporting CSV, without quartiles or stop counts, and score it.
 
     With ``has_ids`` the CSV starts with a ``lease_id``, by which a lease that repeated quartiles
-    have multiplied counts once; otherwise every record is a lease. Missing-value counts, landed
-    correlations, coefficients, fit summaries and training residuals go to ``output_folder``.
+    have multiplied counts once; otherwise every record is a lease. These leases, missing-value
+    counts, landed correlations, coefficients, fit summaries and training residuals go to
+    ``output_folder``.
     """
     needed = {*presets.REPORTING_VARIABLES, *presets.CATEGORICAL_FEATURES}
     needed = sorted(needed.union(*presets.REPORTING_FEATURES.values()))
@@ -138,7 +140,8 @@ def reporting_linear_study(
     else:
         report = read_csv(spark, csv_folder, schemas.REPORTING_CSV)
         leases = report.select(F.monotonically_increasing_id().alias("lease_id"), *needed)
-    tables = split_segments(materialise(leases))
+    write_findings(output_folder, {}, leases=leases)
+    tables = split_segments(read_folder(spark, f"{output_folder}/leases", leases.schema))
 
     def explore() -> None:
         landed = correlations(tables[LANDED], presets.REPORTING_VARIABLES)

@@ -41,8 +41,10 @@ def lease_revisions(documents: DataFrame) -> DataFrame:
     roles = links.selectExpr(
         "doc_id AS revision", "explode(array(doc_id, previous_doc_id)) AS doc_id"
     )
+    # Compressed bodies look small enough for Spark to broadcast; the hint keeps it from trying.
+    compared = documents.hint("merge").join(roles, "doc_id")
     changes = (
-        lease_records(documents.join(roles, "doc_id"), carry=["revision"])
+        lease_records(compared, carry=["revision"])
         .groupBy("revision", *schemas.column_names(schemas.LEASE_TEXT))
         .agg(
             F.expr("count_if(doc_id != revision) AS before"),
