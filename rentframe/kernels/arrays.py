@@ -42,9 +42,8 @@ def rows_as_lists(rows: np.ndarray) -> pa.ListArray:
 def rows_as_bytes(rows: np.ndarray) -> pa.Array:
     """Give a matrix as one binary value per row, which Spark moves far faster than a list."""
     kind = pa.binary(rows.shape[1] * rows.itemsize)
-    return pa.Array.from_buffers(
-        kind, len(rows), [None, pa.py_buffer(rows.tobytes())]
-    ).cast("binary")
+    fixed_width = pa.Array.from_buffers(kind, len(rows), [None, pa.py_buffer(rows.tobytes())])
+    return fixed_width.cast(pa.binary())
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:

@@ -1,34 +1,25 @@
-"""The steps of growing trees that run inside tasks: tally a block of rows, and pick splits.
+"""Trees as arrays: their plans, their candidate thresholds, and the way down to a leaf.
 
 Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1.
-
-A histogram is sparse, a pair of ``keys`` and ``values``. A key stands for a node, a slot and a
-channel. Slot 0 holds the node's total and each further slot one bin of one feature. A feature's
-lowest bin has no slot, as it follows from the total, so an unset indicator costs nothing. The
-channels are weight and weighted label, or for absolute error the weight in each label bin.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 
-from rentframe.kernels.arrays import in_blocks, matrix, rows_as_bytes, unpacked, vector
+from rentframe.kernels.arrays import matrix, rows_as_bytes
 
 ABSOLUTE_ERROR, POISSON, SQUARED_ERROR = "absolute_error", "poisson", "squared_error"
 NO_FOLD = -1
 LEAF = -1
 
-_BLOCK_ROWS = 100_000
-_CELLS_PER_TASK = 8_000_000
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
-Histogram = tuple[np.ndarray, np.ndarray]
-
 
 def _uniform(seed: int, values: np.ndarray) -> np.ndarray:
     """Map integers to numbers in [0, 1) that look random but are the same on every retry.
@@ -55,13 +46,23 @@ class TreePlan:
         return self.criterion == ABSOLUTE_ERROR
 
     def weights(self, ids: np.ndarray, folds: np.ndarray) -> np.ndarray:
-        """Give how often the tree's bootstrap sample draws each row."""
+        """Give how often the tree's bootstrap sample draws each row: Poisson with mean 1."""
         draws = np.searchsorted(_POISSON_STEPS, _uniform(self.seed, ids))
         return np.where(folds == self.held_out, 0, draws)
 
+    def feature_lots(self, nodes: np.ndarray, n_features: int) -> np.ndarray:
+        """Give each node a random number per feature; the lowest ones are drawn."""
+        # Negative, so that they are unrelated to the draws of rows with the same numbers as ids.
+        return _uniform(self.seed, -(nodes[:, None] * n_features + np.arange(n_features)))
+
 
 class Bins:
-    """The candidate thresholds of each feature, and the labels that stand for all others."""
+    """The candidate thresholds of each feature, and the labels that stand for all others.
+
+    Bins are laid out in slots. Slot 0 stands for all rows, and each further slot for one bin of
+    one feature. A feature's lowest bin has no slot, as it follows from the total, so an unset
+    indicator costs nothing.
+    """
 
     def __init__(self, thresholds: Sequence[np.ndarray], label_marks: np.ndarray):
         self.thresholds, self.label_marks = thresholds, label_marks
@@ -89,6 +90,27 @@ class Bins:
         return len(self.label_marks) if plan.has_median_leaves else 2
 
 
+@dataclass(frozen=True)
+class Level:
+    """The trees as grown down to ``depth``, with the feature and bin at which each node splits."""
+
+    plans: Sequence[TreePlan]
+    bins: Bins
+    features_per_node: int
+    depth: int
+    feature: np.ndarray
+    cut_bin: np.ndarray
+
+    def at_depth(self, depth: int) -> Level:
+        """Give the part of the trees that a pass over the nodes of that depth needs."""
+        feature, cut_bin = self.feature[:, : 2 ** (depth + 1)], self.cut_bin[:, : 2 ** (depth + 1)]
+        return replace(self, depth=depth, feature=feature, cut_bin=cut_bin)
+
+    def nodes_of(self, tree: int, binned_rows: np.ndarray) -> np.ndarray:
+        """Give the node of one tree that each binned row has reached."""
+        return descend(binned_rows, self.feature[tree], self.cut_bin[tree])
+
+
 def descend(values: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
     """Give the node at which each row ends in one tree; values up to the cut go left."""
     starts, flat = np.arange(len(values)) * values.shape[1], values.ravel()
@@ -106,200 +128,3 @@ def mean_of_trees(
     leaves = np.array([leaf[descend(values, asked, cut)] for asked, cut, leaf in trees])
     means = leaves.cumsum(axis=0) / np.arange(1, len(leaves) + 1)[:, None]
     return np.clip(means, leaves.min(axis=0), leaves.max(axis=0))
-
-
-def _added(histograms: Iterable[Histogram]) -> Histogram:
-    keys, values = (np.concatenate(part) for part in zip(*histograms))
-    if len(keys) and keys.max() < 8 * len(keys):
-        dense = np.bincount(keys, values)
-        return (filled := np.flatnonzero(dense)), dense[filled]
-    distinct, position = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(position, values)
-
-
-def _histogram_row(tree: int, origin: int, histogram: Histogram) -> pa.RecordBatch:
-    keys, values = (rows_as_bytes(part[None]) for part in histogram)
-    return pa.record_batch({"tree": [tree], "origin": [origin], "keys": keys, "values": values})
-
-
-def _added_rows(batches: Iterator[pa.RecordBatch]) -> Histogram:
-    total = []
-    for batch in batches:
-        cells = unpacked(batch["keys"], np.int64), unpacked(batch["values"], np.float64)
-        total = [_added([*total, cells])]
-    return total[0]
-
-
-def add_histograms(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add up a group of histograms whose key is a tree and their common origin."""
-    yield _histogram_row(key[0].as_py(), key[1].as_py(), _added_rows(batches))
-
-
-class _Block:
-    """A block of binned training rows."""
-
-    def __init__(self, rows: pa.Table):
-        self.ids, self.folds = vector(rows["id"]), vector(rows["fold"])
-        self.labels = vector(rows["label"])
-        self.bins = unpacked(rows["bins"], np.int8).reshape(rows.num_rows, -1)
-
-
-@dataclass(frozen=True)
-class Level:
-    """The trees as grown down to ``depth``, with the feature and bin at which each node splits."""
-
-    plans: Sequence[TreePlan]
-    bins: Bins
-    features_per_node: int
-    depth: int
-    feature: np.ndarray
-    cut_bin: np.ndarray
-
-    def at_depth(self, depth: int) -> Level:
-        """Give the part of the trees that a pass over the nodes of that depth needs."""
-        nodes = slice(2 ** (depth + 1))
-        return replace(
-            self, depth=depth, feature=self.feature[:, nodes], cut_bin=self.cut_bin[:, nodes]
-        )
-
-    def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Reduce a partition to a histogram per tree, over the nodes of this depth."""
-        held: dict[int, Histogram] = {}
-        origin = 0
-        for rows in in_blocks(batches, _BLOCK_ROWS):
-            origin = rows["origin"][0].as_py()
-            for tree, cells in self._cells(_Block(rows)):
-                held[tree] = _added([held[tree], cells] if tree in held else [cells])
-            if sum(len(keys) for keys, _ in held.values()) > _CELLS_PER_TASK:
-                yield from (_histogram_row(tree, origin, cells) for tree, cells in held.items())
-                held.clear()
-        yield from (_histogram_row(tree, origin, cells) for tree, cells in held.items())
-
-    def _cells(self, block: _Block) -> Iterator[tuple[int, Histogram]]:
-        owner, feature = np.nonzero(block.bins)
-        slot = self.bins.slot_before[feature] + block.bins[owner, feature]
-        everyone = np.arange(len(block.ids))
-        owner, slot = np.r_[owner, everyone], np.r_[slot, np.zeros_like(everyone)]
-        label_bin = self.bins.of_labels(block.labels)
-        for tree, plan in enumerate(self.plans):
-            node = descend(block.bins, self.feature[tree], self.cut_bin[tree]) - 2**self.depth
-            weight = plan.weights(block.ids, block.folds) * (node >= 0)
-            live = np.flatnonzero((weight > 0)[owner])
-            if not len(live):
-                continue
-            row = owner[live]
-            keys = (node[row] * self.bins.slots + slot[live]) * self.bins.channels(plan)
-            if plan.has_median_leaves:
-                yield tree, (keys + label_bin[row], weight[row])
-            else:
-                values = np.concatenate([weight[row], (weight * block.labels)[row]])
-                yield tree, (np.concatenate([keys, keys + 1]), values)
-
-    def best_splits(self, tree: int, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        """Add up one tree's histograms and give the best split of each node that has one."""
-        plan, bins = self.plans[tree], self.bins
-        node, slot, whole, right = self._candidates(plan, *_added_rows(batches))
-        left = whole - right
-        before = _cost(plan, bins, whole)
-        gain = np.maximum(before - _cost(plan, bins, left) - _cost(plan, bins, right), 0)
-
-        # Comparing in single precision lets gains that differ only by summation order tie.
-        ranked = np.lexsort((slot, -gain.astype(np.float32), node))
-        best = ranked[np.unique(node[ranked], return_index=True)[1]]
-        if plan.has_median_leaves:
-            best = best[before[best] > 0]
-        feature = bins.slot_feature[slot[best]]
-        return pa.record_batch(
-            {
-                "tree": np.full(len(best), tree),
-                "node": node[best] + 2**self.depth,
-                "feature": feature,
-                "cut_bin": slot[best] - bins.slot_before[feature] - 1,
-                "gain": gain[best],
-            }
-        )
-
-    def _candidates(
-        self, plan: TreePlan, keys: np.ndarray, values: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Give node, slot, the node's channels and those of its right side for each possible split.
-
-        Splitting at a slot sends that bin and the higher ones of the same feature to the right.
-        """
-        bins, channels = self.bins, self.bins.channels(plan)
-        cell, channel = np.divmod(keys, channels)
-        weights = values if plan.has_median_leaves else values * (channel == 0)
-        weight = np.bincount(cell, weights, 2**self.depth * bins.slots).reshape(-1, bins.slots)
-
-        wanted = self._drawn_features(plan, weight)[:, bins.slot_feature]
-        wanted[:, 0] = True
-        wanted &= weight > 0
-        node, slot = np.nonzero(wanted)
-        row_of_cell = np.cumsum(wanted.ravel()) - 1
-        kept = wanted.ravel()[cell]
-        dense = np.zeros((len(node), channels))
-        dense[row_of_cell[cell[kept]], channel[kept]] = values[kept]
-
-        group = node * bins.slots * len(bins.thresholds) + bins.slot_feature[slot]
-        group_end = np.searchsorted(group, group, side="right") - 1
-        running, running_weight = dense.cumsum(axis=0), weight[node, slot].cumsum()
-        right_weight = running_weight[group_end] - running_weight + weight[node, slot]
-        split = np.flatnonzero((slot > 0) & (right_weight < weight[node, 0]))
-        right = running[group_end[split]] - running[split - 1]
-        return node[split], slot[split], dense[row_of_cell[node[split] * bins.slots]], right
-
-    def _drawn_features(self, plan: TreePlan, weight: np.ndarray) -> np.ndarray:
-        """Draw each node's features from among those that vary within it."""
-        count = len(self.bins.thresholds)
-        node, slot = np.nonzero((weight > 0) & (weight < weight[:, :1]))
-        varies = np.zeros((len(weight), count), bool)
-        varies[node, self.bins.slot_feature[slot]] = True
-        tickets = -np.arange(len(weight) * count, 2 * len(weight) * count).reshape(varies.shape)
-        luck = np.where(varies, _uniform(plan.seed, tickets), 1)
-        last = min(self.features_per_node, count) - 1
-        return varies & (luck <= np.partition(luck, last)[:, last, None])
-
-    def _drawn_rows(self, block: _Block, median_leaves: bool) -> Iterator[tuple]:
-        """Yield the trees of one kind with their drawn rows, and those rows' leaves and weights."""
-        for tree, plan in enumerate(self.plans):
-            if plan.has_median_leaves == median_leaves:
-                weight = plan.weights(block.ids, block.folds)
-                if len(rows := np.flatnonzero(weight)):
-                    leaf = descend(block.bins[rows], self.feature[tree], self.cut_bin[tree])
-                    yield tree, rows, leaf, weight[rows]
-
-    def leaf_labels(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give the weight of each label in each leaf that needs a median."""
-        for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
-            labels, label_no = np.unique(block.labels, return_inverse=True)
-            for tree, rows, leaf, weight in self._drawn_rows(block, median_leaves=True):
-                keys, weights = _added([(leaf * len(labels) + label_no[rows], weight)])
-                node, label = np.divmod(keys, len(labels))
-                yield pa.record_batch(
-                    [np.full(len(keys), tree), node, labels[label], weights.astype(np.int64)],
-                    ["tree", "node", "label", "weight"],
-                )
-
-    def leaf_totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Give the weighted sum of labels, and the weight, in each leaf that needs a mean."""
-        for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
-            for tree, rows, leaf, weight in self._drawn_rows(block, median_leaves=False):
-                node = np.unique(leaf)
-                sums = (np.bincount(leaf, v)[node] for v in (weight * block.labels[rows], weight))
-                yield pa.record_batch(
-                    [np.full(len(node), tree), node, *sums], ["tree", "node", "total", "weight"]
-                )
-
-
-def _cost(plan: TreePlan, bins: Bins, channels: np.ndarray) -> np.ndarray:
-    """Give the loss of each set of rows, up to a term that a split doesn't change."""
-    if plan.has_median_leaves:
-        # The gap between two neighbouring labels is crossed by all rows on its lighter side.
-        below = channels.cumsum(axis=1)
-        return np.minimum(below, below[:, -1:] - below)[:, :-1] @ np.diff(bins.label_marks)
-    weight, total = channels.T
-    if plan.criterion == POISSON:
-        return -2 * total * np.log(np.maximum(total / weight, 1e-300))
-    return -total * total / weight

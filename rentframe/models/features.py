@@ -91,6 +91,12 @@ class Encoder:
         require_known(names, self.names)
         return Encoder(tuple(feature for feature in self.features if feature.name in names))
 
+    def without(self, names: Iterable[str]) -> Encoder:
+        """Drop the named features. An unknown name raises."""
+        names = list(names)
+        require_known(names, self.names)
+        return self.keep(name for name in self.names if name not in names)
+
     def vector(self) -> Column:
         """Give all the features of a row as an array of doubles."""
         values = ", ".join(feature.sql for feature in self.features)

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.kernels import trees
+from rentframe.kernels import histograms, trees
+from rentframe.kernels.splits import best_splits
 from rentframe.kernels.trees import ABSOLUTE_ERROR, LEAF, NO_FOLD, POISSON, SQUARED_ERROR
 from rentframe.models.dataset import Dataset
 from rentframe.models.forest import Forest, collect_nodes
@@ -171,25 +172,26 @@ class _BinnedRows:
         def choose(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            yield level.best_splits(key[0].as_py(), batches)
+            yield best_splits(level, key[0].as_py(), histograms.total_of(batches))
 
-        histograms, origins = self.rows.mapInArrow(level.tally, _HISTOGRAMS), self.tasks
+        tallies = self.rows.mapInArrow(partial(histograms.tally, level=level), _HISTOGRAMS)
+        origins = self.tasks
         while origins > FAN_IN:
             origins = math.ceil(origins / FAN_IN)
-            regrouped = histograms.withColumn("origin", F.col("origin") % origins)
+            regrouped = tallies.withColumn("origin", F.col("origin") % origins)
             groups = regrouped.groupBy("tree", "origin")
-            histograms = groups.applyInArrow(trees.add_histograms, _HISTOGRAMS)
-        return histograms.groupBy("tree").applyInArrow(choose, _SPLITS)
+            tallies = groups.applyInArrow(histograms.add_group, _HISTOGRAMS)
+        return tallies.groupBy("tree").applyInArrow(choose, _SPLITS)
 
     def _leaves(self, level: trees.Level) -> Iterator[DataFrame]:
         """Yield each leaf's rent: the exact median of its drawn rows, or their mean."""
         leaf = ["tree", "node"]
         if any(plan.has_median_leaves for plan in level.plans):
             schema = "tree bigint, node bigint, label double, weight bigint"
-            drawn = self.rows.mapInArrow(level.leaf_labels, schema)
+            drawn = self.rows.mapInArrow(partial(histograms.leaf_labels, level=level), schema)
             label, weight = F.col("label"), F.col("weight")
             yield exact_quantiles(drawn, leaf, label, {"rent": 0.5}, weight, self.size)
         if not all(plan.has_median_leaves for plan in level.plans):
             schema = "tree bigint, node bigint, total double, weight double"
-            totals = self.rows.mapInArrow(level.leaf_totals, schema)
+            totals = self.rows.mapInArrow(partial(histograms.leaf_totals, level=level), schema)
             yield totals.groupBy(*leaf).agg(F.expr("sum(total) / sum(weight) AS rent"))

@@ -248,7 +248,7 @@ class LeastSquares:
         }:
             weakest = next(name for name in weak if weak[name] >= max(weak.values()) - P_VALUE_TIE)
             dropped[weakest] = weak[weakest]
-            fit = self.fit(target, [name for name in self.encoder.names if name not in dropped])
+            fit = self.fit(target, self.encoder.without(dropped).names)
         return Elimination(fit, dropped)
 
     def variance_inflation(self, centred: bool = False) -> dict[str, float]:

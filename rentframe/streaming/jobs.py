@@ -54,7 +54,7 @@ def ingest_leases(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         setup.append(extract_leases(json_feeds.screen_documents(materialise(classified))), batch)
 
     first_deliveries = _lease_responses(spark, setup).dropDuplicates(["doc_id"])
-    return setup.start(first_deliveries.writeStream.foreachBatch(store))
+    return setup.start_stateful(spark, first_deliveries.writeStream.foreachBatch(store))
 
 
 def track_lease_totals(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:

@@ -14,6 +14,8 @@ from rentframe.runtime import run_together
 from rentframe.sources.quarantine import quarantine
 from rentframe.sources.tables import merge_into, read_folder
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamSetup:
@@ -21,6 +23,7 @@ class StreamSetup:
 
     Starting a job again with the same ``work_folder`` resumes it. With an ``interval`` such as
     '5 minutes' it keeps running; without one it catches up with the inbox and stops.
+    ``state_partitions``, by default one per core, is fixed for good when a job first starts.
     """
 
     inbox: str
@@ -28,6 +31,7 @@ class StreamSetup:
     work_folder: str
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
     @property
     def quarantine_folder(self) -> str:
@@ -49,6 +53,15 @@ class StreamSetup:
         resumable = writer.option("checkpointLocation", f"{self.work_folder}/progress")
         return resumable.trigger(**pace).start()
 
+    def start_stateful(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Like ``start``. Spark sizes state by a session setting, read as the stream starts."""
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, self.state_partitions or spark.sparkContext.defaultParallelism)
+        try:
+            return self.start(writer)
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
     def append(self, extract: Extract, batch: int) -> None:
         """Store a batch as a partition of its own, which a second attempt simply replaces."""
         folder = f"{self.table_folder}/batch={batch}"
@@ -77,4 +90,5 @@ class StreamSetup:
             staged = read_folder(spark, staging, changed.schema)
             merge_into(self.table_folder, staged, partition, replace_changed)
 
-        return self.start(aggregate.writeStream.outputMode("update").foreachBatch(store))
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
+        return self.start_stateful(spark, writer)

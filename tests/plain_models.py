@@ -134,3 +134,34 @@ def knn_grid(segment, counts):
             error = np.abs(rents - neighbour_mean(rents[rows[:, :k]], distances[:, :k], weighting))
             scores[k, weighting] = float(np.mean([error[folds == f].mean() for f in range(10)]))
     return scores, next(key for key in scores if scores[key] <= min(scores.values()) * (1 + 1e-9))
+
+
+def fitted(segment, target, distributions, columns=None):
+    """Give each term's coefficient with its inference, and every lease's prediction."""
+    columns = list(range(segment.design.shape[1])) if columns is None else columns
+    design = segment.design[:, columns]
+    values, errors, df = least_squares(
+        design[segment.train], segment.target(target)[segment.train]
+    )
+    student = distributions.TDistribution(float(df), 1e-12)
+    reach = student.inverseCumulativeProbability(0.975)
+    rows = []
+    for column, value, error in zip(columns, values.tolist(), errors.tolist()):
+        figures = dict.fromkeys(["std_error", "t_value", "p_value", "ci_low", "ci_high"])
+        if error > 0:
+            p = 2 * student.cumulativeProbability(-abs(value / error))
+            known = [
+                error, value / error, p * (p >= 1e-12), value - reach * error, value + reach * error
+            ]
+            figures = dict(zip(figures, known))
+        rows.append({"term": ["const", *segment.names][column], "coefficient": value} | figures)
+    return rows, design @ values
+
+
+def per_lease(name, segment, part=slice(None), **columns):
+    """Give a result row per lease, with its value in each of the given columns."""
+    return [
+        {"segment": name, "lease_id": lease["lease_id"], "rent": lease["rent"]}
+        | {column: np.asarray(values)[row].item() for column, values in columns.items()}
+        for row, lease in enumerate(segment.leases[part])
+    ]

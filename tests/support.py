@@ -104,3 +104,10 @@ def lease_response(doc_id: int, rents: Iterable = (), day: int = 1, **changes) -
         "body": json.dumps({"Result": [{"x": "28001.642", "y": "38744.572", "rental": leases}]}),
         **changes,
     }
+
+
+def assert_ranked(ranking) -> None:
+    """Check that each segment's ranks follow falling importance, then the feature's name."""
+    for rows in grouped(ranking, "segment").values():
+        ordered = sorted(rows, key=lambda row: (-row["importance"], row["feature"]))
+        assert [row["rank_no"] for row in ordered] == list(range(1, len(rows) + 1))

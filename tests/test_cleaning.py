@@ -50,9 +50,8 @@ READINGS = {
 @pytest.mark.parametrize("name", READINGS)
 def test_field_formats(spark, name):
     texts = table(spark, "text string", [(text,) for text in READINGS[name]])
-    assert dict(
-        texts.select("text", cleaning.ALL_FIELDS[name].parse("text")).collect()
-    ) == READINGS[name]
+    read = texts.select("text", cleaning.ALL_FIELDS[name].parse("text"))
+    assert dict(read.collect()) == READINGS[name]
 
 
 def test_every_lease_is_either_cleaned_or_rejected_with_its_fields(spark):
@@ -108,9 +107,8 @@ def test_strict_load_is_all_or_nothing(spark):
     bad = table(
         spark, schemas.RAW_LEASES, [raw_lease(3), raw_lease(5, x=""), raw_lease(4, x="", rent="")]
     )
-    assert set(
-        grouped(load_leases_strictly(good, name), "bad_rows", "published", "table_rows")
-    ) == {(0, True, 2)}
+    report = load_leases_strictly(good, name)
+    assert set(grouped(report, "bad_rows", "published", "table_rows")) == {(0, True, 2)}
     failed = load_leases_strictly(bad, name).where("bad_rows > 0").collect()
     assert failed == [("rent", 1, 4, False, 2), ("x", 2, 4, False, 2)]
     assert set(grouped(spark.table(name), "lease_id")) == {1, 2}
@@ -128,9 +126,8 @@ def test_null_and_misspelt_types_are_landed(spark):
     types = table(
         spark, "kind string", [(None,), ("Executive Condominium ",), ("Executive Condominium",)]
     )
-    assert [row[0] for row in types.select(fields.segment_of(F.col("kind"))).collect()] == [
-        "landed", "landed", "nonlanded"
-    ]
+    segments = types.select(fields.segment_of(F.col("kind"))).collect()
+    assert segments == [("landed",), ("landed",), ("nonlanded",)]
 
 
 def test_request_plan_follows_the_calendar_on_every_day(spark):

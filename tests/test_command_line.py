@@ -73,16 +73,12 @@ def test_from_feeds_over_csv_to_the_reporting_study(spark, home):
     run(f"--save {home}/scores {study}")
     run(f"--save {home}/distorted {study} --rescale-test")
 
-    assert [
-        row.r2 for row in spark.read.parquet(f"{home}/scores").collect()
-    ] == pytest.approx([1] * 4)
-    assert set(
-        grouped(spark.read.parquet(f"{home}/distorted").where("mae > 1"), "split")
-    ) == {"test"}
+    scores, distorted = (spark.read.parquet(f"{home}/{name}") for name in ("scores", "distorted"))
+    assert [row.r2 for row in scores.collect()] == pytest.approx([1] * 4)
+    assert set(grouped(distorted.where("mae > 1"), "split")) == {"test"}
     findings = ["coefficients", "correlations", "missing_values", "residuals", "summaries"]
-    assert [
-        spark.read.parquet(f"{home}/study/{name}").count() for name in findings
-    ] == [9, 25, 2, 32, 2]
+    sizes = [spark.read.parquet(f"{home}/study/{name}").count() for name in findings]
+    assert sizes == [9, 25, 2, 32, 2]
 
 
 def test_a_stream_catches_up_and_stops(spark, home):

@@ -159,15 +159,13 @@ def test_the_radius_is_measured_on_the_ellipsoid(spark):
         for n, m in enumerate((299.99, 300.01))
     ]
     origin = table(spark, "x double, y double", [(28001.642, 38744.572)])
-    assert proximity.with_stop_count(
-        origin, table(spark, schemas.RAW_STOPS, north)
-    ).first().num_bus_stops == 1
+    stops = table(spark, schemas.RAW_STOPS, north)
+    assert proximity.with_stop_count(origin, stops).first().num_bus_stops == 1
 
 
 def test_without_stops_counts_are_zero_and_none_is_nearest(spark):
-    leases, stops = table(spark, "x double, y double", [(1.0, 2.0)]), table(
-        spark, schemas.RAW_STOPS, []
-    )
+    leases = table(spark, "x double, y double", [(1.0, 2.0)])
+    stops = table(spark, schemas.RAW_STOPS, [])
     assert proximity.with_stop_count(leases, stops).collect() == [(1, 2, 0)]
     assert proximity.nearest_stops(proximity.lease_locations(leases), stops).collect() == [
         (1, 2, None, None, None)

@@ -50,9 +50,8 @@ def test_a_refresh_resumes_from_its_stages_and_a_rerun_adds_nothing(spark, tmp_p
 
     quarantined = tmp_path / "run" / "2024-05-20" / "quarantine"
     assert rents(spark.read.parquet(str(quarantined / "leases"))) == ["bad"]
-    assert spark.read.parquet(
-        str(quarantined / "lease_documents")
-    ).select("body", "verdict").collect() == [("{", "malformed")]
+    unsound = spark.read.parquet(str(quarantined / "lease_documents"))
+    assert unsound.select("body", "verdict").collect() == [("{", "malformed")]
 
 
 def test_only_a_later_sound_fetch_replaces_stored_leases(spark, tmp_path):
@@ -83,10 +82,8 @@ def test_quartile_history_keeps_dropped_keys_and_takes_null_revisions(spark, tmp
         incremental.upsert_quartile_batch(
             batch, str(tmp_path / "table"), str(tmp_path / "rejects"), number
         )
-    history = read_folder(
-        spark, str(tmp_path / "table"), "ref_period string, median_psf double"
-    ).collect()
-    assert sorted(history, key=str) == [("", 5), ("2021Q1", 1), (None, None)]
+    history = read_folder(spark, str(tmp_path / "table"), "ref_period string, median_psf double")
+    assert sorted(history.collect(), key=str) == [("", 5), ("2021Q1", 1), (None, None)]
 
 
 @pytest.fixture

@@ -80,6 +80,8 @@ def test_unknown_features_and_endless_categories_are_rejected(data, monkeypatch)
         Encoder.learn(data.rows, ["aera"], [])
     with pytest.raises(ValueError, match="aera"):
         data.with_features(["aera"])
+    with pytest.raises(ValueError, match="aera"):
+        data.encoder.without(["aera"])
     assert data.with_features(["district_99", "area"]).encoder.names == ["area"]
     monkeypatch.setattr(features, "MAX_LEVELS", 50)
     with pytest.raises(ValueError, match="levels"):
@@ -130,9 +132,8 @@ def test_dependent_and_constant_columns_get_the_least_norm(data, dense):
     fit = problem.fit(RENT)
     assert (fit.model.coefficients, fit.df_resid) == (pytest.approx(values), df)
     assert fit.std_errors == pytest.approx(errors, nan_ok=True)
-    assert math.isnan(fit.condition_number) and np.isnan(
-        [*problem.variance_inflation().values()]
-    ).all()
+    assert math.isnan(fit.condition_number)
+    assert np.isnan([*problem.variance_inflation().values()]).all()
     assert not problem.eliminate_backward(RENT).dropped
 
 

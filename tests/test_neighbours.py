@@ -79,9 +79,8 @@ def test_fewer_members_than_wanted(spark, monkeypatch, limit):
     query = table(spark, "features array<double>", [([1.0],)])
     means = [knn.neighbour_mean(weighting) for weighting in knn.WEIGHTINGS]
     assert NeighbourIndex.build(two, 5).nearest(query).select(*means).collect() == [(25, 20)]
-    assert NeighbourIndex.build(
-        two.limit(0), 5
-    ).nearest(query).select(*means).collect() == [(None, None)]
+    empty = NeighbourIndex.build(two.limit(0), 5)
+    assert empty.nearest(query).select(*means).collect() == [(None, None)]
 
 
 def test_neighbours_at_distance_zero_take_all_the_weight(spark):

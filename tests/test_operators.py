@@ -147,12 +147,9 @@ def test_distinct_estimates_ignore_repeats_and_count_empty_text(spark):
     once = spark.range(200_000).selectExpr(
         "string(id) AS many", "'' AS blank", "string(NULL) AS none"
     )
+    columns = {name: name for name in once.columns}
     first, again = (
-        records(
-            profiling.approximate_distinct(
-                rows, [], {name: name for name in once.columns}
-            ).drop("n_rows")
-        )
+        records(profiling.approximate_distinct(rows, [], columns).drop("n_rows"))
         for rows in (once, once.union(once).repartition(3))
     )
     assert first == again == [{"many": pytest.approx(200_000, rel=0.02), "blank": 1, "none": 0}]

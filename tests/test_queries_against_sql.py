@@ -46,9 +46,8 @@ def test_approximate_quartiles_are_within_a_hundredth_of_their_rank(run, select)
     values = {}
     for lease in select("segmented_leases"):
         if lease["rent_psf"] is not None:
-            values.setdefault(
-                (lease["district"], lease["ref_period"]), []
-            ).append(lease["rent_psf"])
+            key = lease["district"], lease["ref_period"]
+            values.setdefault(key, []).append(lease["rent_psf"])
     rows = run(quartiles.approx_district_quartiles)
     assert len(rows) == len(values)
     for row in rows:

@@ -74,9 +74,8 @@ def test_lease_text_is_kept_as_written(spark):
                    {{"rent": -0, "district": "04"}}]}}]}}"""
     responses = table(spark, schemas.LEASE_RESPONSES, [lease_response(7, body=body)] * 2)
     leases = json_feeds.lease_records(extract.every_document(responses, LEASE_FEED).accepted)
-    assert leases.select(
-        "project_pos", "lease_pos", "rent", "district", "project", "x", "y"
-    ).collect() == [
+    found = leases.select("project_pos", "lease_pos", "rent", "district", "project", "x", "y")
+    assert found.collect() == [
         (1, 0, "1E3", None, name, "12345678.50", None),
         (1, 1, "-0", "04", name, "12345678.50", None),
         (1, 2, "-0", "04", name, "12345678.50", None),
