@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Iterator, Sequence
@@ -159,6 +160,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in available_queries().items():
             print(f"{name:32}{_summary(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rentframe").setLevel(logging.INFO)
     spark = build_session(options.master)
     for name, folder in options.view:
         spark.read.parquet(folder).createOrReplaceTempView(name)

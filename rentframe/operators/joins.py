@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 from rentframe.functions.expressions import name_sql
 from rentframe.runtime import materialise
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 * 2**20
 PAIRS_PER_TASK = 2_000_000
 
@@ -44,19 +47,34 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+class Lookup:
+    """A table to join to facts, computed and measured once however often it is used.
+
+    Up to ``BROADCAST_BYTES`` it is broadcast and the facts never move. A larger one is shuffled,
+    with hot keys split over many tasks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = materialise(rows), keys
+        size = measured_bytes(self._rows)
+        self._is_small = size <= BROADCAST_BYTES
+        log.info("lookup on %s has %d bytes; broadcast: %s", list(keys), size, self._is_small)
+
+    def join(self, facts: DataFrame, how: str = "left") -> DataFrame:
+        """Join to ``facts`` ('left', 'inner', 'left_semi' or 'left_anti').
+
+        Null keys match, and repeated lookup keys multiply facts.
+        """
+        if self._is_small:
+            return null_safe_join(facts, F.broadcast(self._rows), self._keys, how)
+        return salted_join(facts, self._rows, self._keys, how)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``lookup`` to ``facts`` (``'left'``, ``'inner'``, ``'left_semi'`` or ``'left_anti'``).
-
-    Null keys match, and repeated lookup keys multiply facts. The lookup is computed once and
-    measured. Up to ``BROADCAST_BYTES`` it is broadcast and the facts never move; a larger one is
-    shuffled, with hot keys split over many tasks.
-    """
-    lookup = materialise(lookup)
-    if measured_bytes(lookup) <= BROADCAST_BYTES:
-        return null_safe_join(facts, F.broadcast(lookup), keys, how)
-    return salted_join(facts, lookup, keys, how)
+    """Join a ``Lookup`` that is needed only once."""
+    return Lookup(lookup, keys).join(facts, how)
 
 
 def salted_join(

@@ -9,6 +9,7 @@ less than ``BROADCAST_BYTES`` are broadcast as a single cell instead, and the qu
 from __future__ import annotations
 
 import copy
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -25,6 +26,8 @@ from rentframe.kernels.nearest import BoxTree, Cell, Request, other_cells
 from rentframe.operators.joins import measured_bytes
 from rentframe.runtime import materialise, small_table
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 32 * 2**20
 MEMBERS_PER_TASK = 50_000
 QUERIES_PER_TASK = 50_000
@@ -132,6 +135,7 @@ class _PartitionedIndex(NeighbourIndex):
         numbers, parts, lows, highs = cells.toArrow().columns
         self._router.widen(vector(numbers), matrix(lows), matrix(highs))
         self._parts = dict(zip(numbers.to_pylist(), parts.to_pylist()))
+        log.info("members are too large to broadcast, and lie in %d cells", len(self._parts))
 
     def _home_cell(self) -> Column:
         router = self._router

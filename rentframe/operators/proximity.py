@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions import geodesy
 from rentframe.functions.expressions import double_sql
-from rentframe.operators.joins import lookup_join
+from rentframe.operators.joins import Lookup, lookup_join
 from rentframe.operators.neighbours import NeighbourIndex
 from rentframe.operators.rows import first_per_key
 from rentframe.runtime import materialise
@@ -46,43 +46,73 @@ def _counted_per_position(stops: DataFrame) -> DataFrame:
     return stops.groupBy(*_DEGREES).agg(F.count("*").alias("stops"))
 
 
-def _candidates(
-    locations: DataFrame, stops: DataFrame, north_south: float, east_west_sql: str
-) -> DataFrame:
-    """Pair each location with the stops of the cells within the given degrees of it.
+class _StopCells:
+    """Stops, filed under square cells of so many degrees. Each lies in one cell only."""
 
-    A stop lies in one cell only, so no pair comes twice.
-    """
-    side = double_sql(north_south)
+    def __init__(self, placed_stops: DataFrame, side: float):
+        self._side = double_sql(side)
+        filed = placed_stops.selectExpr(
+            "*",
+            f"floor(stop_latitude / {self._side}) AS _row",
+            f"floor(stop_longitude / {self._side}) AS _column",
+        )
+        self._lookup = Lookup(filed, ["_row", "_column"])
+
+    def around(self, locations: DataFrame, stretch_sql: str = "1") -> DataFrame:
+        """Pair locations with the stops of the cells within a side, stretched east and west."""
+
+        def cells(centre: str, reach: str) -> Column:
+            first, last = (f"floor(({centre} {sign} {reach}) / {self._side})" for sign in "-+")
+            return F.expr(f"explode(sequence({first}, {last}))")
+
+        probes = locations.withColumn("_row", cells("latitude", self._side))
+        probes = probes.withColumn("_column", cells("longitude", f"{self._side} * {stretch_sql}"))
+        return self._lookup.join(probes, "inner").drop("_row", "_column")
+
+
+class RadiusSearch:
+    """Finds the stops strictly under ``radius_m`` from locations, measured on the ellipsoid."""
+
+    def __init__(self, stops: DataFrame, radius_m: float = WALKING_RADIUS_M):
+        if not 0 < radius_m <= geodesy.SHORT_LINE_M:
+            raise ValueError(f"the radius must be above 0 and at most {geodesy.SHORT_LINE_M} m")
+        self._radius_m, self._degrees = radius_m, radius_m / geodesy.SHORTEST_DEGREE_M
+        in_space = _placed(stops).withColumn("_there", geodesy.space_position(*_STOP_DEGREES))
+        self._cells = _StopCells(in_space, self._degrees)
+
+    def pairs(self, locations: DataFrame) -> DataFrame:
+        """Give one row per location and stop near it, with ``distance_m``."""
+        in_space = locations.withColumn("_here", geodesy.space_position(*_DEGREES))
+        stretch = f"sec(radians(abs(latitude) + {double_sql(self._degrees)}))"
+        return (
+            self._cells.around(in_space, stretch)
+            .withColumn("distance_m", geodesy.short_distance("_here", "_there"))
+            .where(F.col("distance_m") < self._radius_m)
+            .drop("_here", "_there")
+        )
 
-    def cells_around(centre: str, reach: str) -> str:
-        first, last = (f"floor(({centre} {sign} {reach}) / {side})" for sign in "-+")
-        return f"explode(sequence({first}, {last}))"
 
-    probes = locations.selectExpr("*", f"{cells_around('latitude', side)} AS _row").selectExpr(
-        "*", f"{cells_around('longitude', east_west_sql)} AS _column"
-    )
-    residents = stops.selectExpr(
-        "*", f"floor(stop_latitude / {side}) AS _row", f"floor(stop_longitude / {side}) AS _column"
-    )
-    return lookup_join(probes, residents, ["_row", "_column"], "inner").drop("_row", "_column")
+class StopCounter:
+    """Counts the stops under ``radius_m`` from leases, for any number of batches of them."""
+
+    def __init__(self, stops: DataFrame, radius_m: float = WALKING_RADIUS_M):
+        self._search = RadiusSearch(_counted_per_position(stops), radius_m)
+
+    def add_to(self, leases: DataFrame, positions: DataFrame | None = None) -> DataFrame:
+        """Add ``num_bus_stops`` to every lease.
+
+        ``positions`` spares a pass over the leases: any cheaper table that has all their x and y.
+        """
+        pairs = self._search.pairs(lease_locations(leases if positions is None else positions))
+        counts = pairs.groupBy(*POSITION).agg(F.sum("stops").alias("num_bus_stops"))
+        return lookup_join(leases, counts, POSITION).fillna({"num_bus_stops": 0})
 
 
-def stops_within_radius(
-    locations: DataFrame, stops: DataFrame, radius_m: float = WALKING_RADIUS_M
+def with_stop_count(
+    leases: DataFrame, stops: DataFrame, radius_m: float = WALKING_RADIUS_M
 ) -> DataFrame:
-    """Pair locations with the stops strictly under ``radius_m`` away, adding ``distance_m``."""
-    if not 0 < radius_m <= geodesy.SHORT_LINE_M:
-        raise ValueError(f"the radius must be above 0 and at most {geodesy.SHORT_LINE_M} m")
-    reach = radius_m / geodesy.SHORTEST_DEGREE_M
-    pairs = _candidates(
-        locations.withColumn("_here", geodesy.space_position(*_DEGREES)),
-        _placed(stops).withColumn("_there", geodesy.space_position(*_STOP_DEGREES)),
-        reach,
-        f"{double_sql(reach)} / cos(radians(abs(latitude) + {double_sql(reach)}))",
-    )
-    measured = pairs.withColumn("distance_m", geodesy.short_distance("_here", "_there"))
-    return measured.where(F.col("distance_m") < radius_m).drop("_here", "_there")
+    """Add ``num_bus_stops``, the number of stops under ``radius_m`` from each lease's property."""
+    return StopCounter(stops, radius_m).add_to(leases)
 
 
 def stops_in_buffer(locations: DataFrame, stops: DataFrame, km: float) -> DataFrame:
@@ -94,26 +124,10 @@ def stops_in_buffer(locations: DataFrame, stops: DataFrame, km: float) -> DataFr
         raise ValueError("the buffer must be wider than 0 km")
     reach = km / KM_PER_DEGREE
     apart = F.expr("sqrt(pow(longitude - stop_longitude, 2) + pow(latitude - stop_latitude, 2))")
-    pairs = _candidates(locations, _placed(stops), reach, double_sql(reach))
+    pairs = _StopCells(_placed(stops), reach).around(locations)
     return pairs.withColumn("degrees_apart", apart).where(F.col("degrees_apart") <= reach)
 
 
-def with_stop_count(
-    leases: DataFrame,
-    stops: DataFrame,
-    radius_m: float = WALKING_RADIUS_M,
-    positions: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``num_bus_stops``, the number of stops under ``radius_m`` from each lease's property.
-
-    ``positions`` spares a pass over the leases: any cheaper table that has all their x and y.
-    """
-    locations = lease_locations(leases if positions is None else positions)
-    pairs = stops_within_radius(locations, _counted_per_position(stops), radius_m)
-    counts = pairs.groupBy(*POSITION).agg(F.sum("stops").alias("num_bus_stops"))
-    return lookup_join(leases, counts, POSITION).fillna({"num_bus_stops": 0})
-
-
 def with_buffer_counts(
     leases: DataFrame, stops: DataFrame, buffers_km: Mapping[str, float]
 ) -> DataFrame:
@@ -137,7 +151,7 @@ def buffer_pairs(
 
     Every row carries the lease's ``num_bus_stops``. It is counted per position before the leases
     are multiplied, so the large result is never shuffled. ``positions`` is as in
-    ``with_stop_count``.
+    ``StopCounter.add_to``.
     """
     stop_columns = [name for name in stops.columns if name not in _DEGREES]
     pairs = stops_in_buffer(lease_locations(leases if positions is None else positions), stops, km)

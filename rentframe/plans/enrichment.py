@@ -12,7 +12,7 @@ from rentframe import schemas
 from rentframe.functions.fields import LANDED, NONLANDED, segment_of
 from rentframe.operators.cleaning import clean_leases, property_positions
 from rentframe.operators.joins import lookup_join
-from rentframe.operators.proximity import with_buffer_counts, with_stop_count
+from rentframe.operators.proximity import StopCounter, with_buffer_counts
 from rentframe.operators.quartiles import PROJECT_QUARTER
 from rentframe.operators.ranking import with_rank
 from rentframe.operators.rows import stack_labelled
@@ -25,7 +25,7 @@ BUFFERS_KM = {"stops_1km": 1.0, "stops_300m": 0.3}
 
 def clean_with_stop_count(raw: DataFrame, stops: DataFrame) -> DataFrame:
     """Clean extracted leases and add the number of stops within walking distance of each."""
-    return with_stop_count(clean_leases(raw), stops, positions=property_positions(raw))
+    return StopCounter(stops).add_to(clean_leases(raw), property_positions(raw))
 
 
 def count_stops_in_buffers(

@@ -6,7 +6,7 @@ be applied twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe import schemas
@@ -32,15 +32,33 @@ QUARTILE_HISTORY = (
     f"{schemas.QUARTILE_FIGURES}, doc_id bigint"
 )
 
+# A quarter's leases are stored in bands of consecutive slices, so that fetching one slice again
+# doesn't rewrite a large market's whole quarter. Changing these means rebuilding the table.
+SLICES_PER_BAND = 1024
+BANDS = 256
+
+
+def _by_quarter() -> Column:
+    return quarter_folder(F.col("ref_period"))
+
+
+def _by_quarter_and_slices() -> Column:
+    band = F.expr(f"pmod(slice_id div {SLICES_PER_BAND}, {BANDS})")
+    return F.concat_ws("_", _by_quarter(), band.cast("string"))
+
 
 def _apply(
-    updates: Extract, resolve: Resolver, table_folder: str, quarantine_folder: str, batch: int
+    updates: Extract,
+    partition: Column,
+    resolve: Resolver,
+    table_folder: str,
+    quarantine_folder: str,
+    batch: int,
 ) -> None:
-    by_quarter = quarter_folder(F.col("ref_period"))
     run_together(
         updates.rows.sparkSession,
         lambda: quarantine(quarantine_folder, batch, **updates.rejected),
-        lambda: merge_into(table_folder, materialise(updates.rows), by_quarter, resolve),
+        lambda: merge_into(table_folder, materialise(updates.rows), partition, resolve),
     )
 
 
@@ -56,7 +74,8 @@ def merge_lease_batch(
     leases, rejected = extract_leases(documents, carry=["slice_id", "fetched_at"])
     receipts = documents.accepted.select(*LEASE_FEED.snapshot_key, *FETCH_ORDER)
     updates = Extract(stack([leases, receipts]), rejected)
-    _apply(updates, _rows_of_latest_receipts, table_folder, quarantine_folder, batch)
+    partition = _by_quarter_and_slices()
+    _apply(updates, partition, _rows_of_latest_receipts, table_folder, quarantine_folder, batch)
 
 
 def _rows_of_latest_receipts(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -87,7 +106,7 @@ def merge_lease_totals(
     def latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
         return last_per_key(stack([stored, updates]), LEASE_FEED.snapshot_key, FETCH_ORDER)
 
-    _apply(Extract(totals, rejected), latest, table_folder, quarantine_folder, batch)
+    _apply(Extract(totals, rejected), _by_quarter(), latest, table_folder, quarantine_folder, batch)
 
 
 def upsert_quartile_batch(
@@ -103,4 +122,4 @@ def upsert_quartile_batch(
         order = [*FETCH_ORDER, "project_pos", "entry_pos"]
         return last_per_key(stack([stored, updates]), PROJECT_QUARTER, order)
 
-    _apply(entries, latest, table_folder, quarantine_folder, batch)
+    _apply(entries, _by_quarter(), latest, table_folder, quarantine_folder, batch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -20,6 +21,8 @@ from rentframe.sources.quarantine import quarantine
 from rentframe.sources.stop_list import read_stop_files
 from rentframe.sources.tables import read_folder, replace_table
 
+log = logging.getLogger(__name__)
+
 BY_QUARTER = ("ref_period",)
 
 
@@ -28,7 +31,9 @@ def _stage(
 ) -> DataFrame:
     """Give a stage's output, computing it only if no earlier attempt got to the end."""
     folder, marker = f"{day_folder}/{name}", f"{day_folder}/{name}/_FINISHED"
-    if not path_exists(spark, marker):
+    if path_exists(spark, marker):
+        log.info("reusing the finished stage in %s", folder)
+    else:
         rows, rejected = extract()
         run_together(
             spark,

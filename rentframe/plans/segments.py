@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -18,6 +19,8 @@ from rentframe.models.split import TEST, TRAIN
 from rentframe.operators.rows import stack_labelled
 from rentframe.runtime import materialise, run_together, small_table
 
+log = logging.getLogger(__name__)
+
 # With fewer training rows, cross-validation says nothing and a segment is not tuned.
 MIN_ROWS_FOR_TUNING = 20
 
@@ -51,7 +54,10 @@ def per_segment(
 
     def run(segment: str) -> DataFrame:
         data = prepare(segment, tables[segment])
-        result = work(segment, data) if data.split.train_rows >= min_train_rows else []
+        if data.split.train_rows < min_train_rows:
+            log.warning("passing over %s, with %d training rows", segment, data.split.train_rows)
+            return small_table(spark, [], schema)
+        result = work(segment, data)
         if isinstance(result, list):
             return small_table(spark, result, schema)
         return result.select(schemas.column_names(schema))

@@ -45,7 +45,7 @@ def locations_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_stop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stops under 300 m from each property, with the distance over the earth's surface."""
     work = Workspace(spark, data_dir)
-    pairs = proximity.stops_within_radius(proximity.lease_locations(work.leases()), work.stops())
+    pairs = proximity.RadiusSearch(work.stops()).pairs(proximity.lease_locations(work.leases()))
     return pairs.select("x", "y", "stop_seq", "distance_m")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from rentframe import schemas
 from rentframe.runtime import path_exists, scratch_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 PARTITION = "part"
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
@@ -56,6 +59,7 @@ def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
     rows.write.saveAsTable(staged, "parquet", partitionBy=list(partition_by) or None, path=folder)
     spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
     spark.sql(f"ALTER TABLE {staged} RENAME TO {database}.{name}")
+    log.info("table %s now reads from %s", table, folder)
 
 
 def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Resolver) -> None:
@@ -77,3 +81,4 @@ def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Reso
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(folder, mode="overwrite", partitionBy=PARTITION)
     )
+    log.info("rewrote %d partitions of %s", len(touched), folder)

@@ -15,8 +15,9 @@ from rentframe.functions.fields import NONLANDED
 from rentframe.models.dataset import usable_rows
 from rentframe.models.presets import NUMERIC_FEATURES
 from rentframe.operators.cleaning import clean_leases, property_positions, screen_leases
-from rentframe.operators.proximity import with_stop_count
-from rentframe.operators.quartiles import with_quartiles
+from rentframe.operators.joins import Lookup
+from rentframe.operators.proximity import StopCounter
+from rentframe.operators.quartiles import PROJECT_QUARTER
 from rentframe.plans.extract import Extract, extract_leases
 from rentframe.plans.incremental import merge_lease_totals
 from rentframe.plans.scoring import LOG_LINEAR, with_saved_prediction
@@ -70,12 +71,12 @@ def enrich_leases(
     spark: SparkSession, setup: StreamSetup, stops: DataFrame, quartiles: DataFrame
 ) -> StreamingQuery:
     """Clean arriving leases and append them with their quartiles and nearby stop counts."""
-    stops = materialise(stops.select("longitude", "latitude"))
+    counter, published = StopCounter(stops), Lookup(quartiles, PROJECT_QUARTER)
 
     def store(raw: DataFrame, batch: int) -> None:
         valid, invalid = screen_leases(raw)
-        counted = with_stop_count(valid, stops, positions=property_positions(raw))
-        setup.append(Extract(with_quartiles(counted, quartiles), {"leases": invalid}), batch)
+        enriched = published.join(counter.add_to(valid, property_positions(raw)))
+        setup.append(Extract(enriched, {"leases": invalid}), batch)
 
     arrivals = setup.read_parquet(spark, schemas.RAW_LEASES)
     return setup.start(arrivals.writeStream.foreachBatch(store))

@@ -1,4 +1,6 @@
-"""No query fails on tables without rows."""
+"""No query fails on tables without rows, or because others run beside it."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,6 +27,7 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+def test_every_query_on_empty_tables(spark, empty_dir):
+    with ThreadPoolExecutor(4) as pool:
+        sizes = pool.map(lambda query: len(query(spark, empty_dir).collect()), QUERIES.values())
+    assert {name: size for name, size in zip(QUERIES, sizes) if size} == FIXED_ROWS

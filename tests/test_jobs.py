@@ -69,6 +69,18 @@ def test_only_a_later_sound_fetch_replaces_stored_leases(spark, tmp_path):
     assert merge(lease_response(4, [4], day=8), lease_response(5, [8], slice_id=1)) == [8]
 
 
+def test_a_merge_leaves_the_files_of_distant_slices_alone(spark, tmp_path):
+    def merge(*fetches):
+        responses = table(spark, schemas.LEASE_RESPONSES, fetches)
+        incremental.merge_lease_batch(responses, f"{tmp_path}/table", f"{tmp_path}/rejects", 0)
+        return set(tmp_path.glob("table/*/*.parquet"))
+
+    before = merge(lease_response(1, [1]), lease_response(2, [2], slice_id=5000))
+    after = merge(lease_response(3, [3], day=2))
+    assert len(before & after) == 1
+    assert rents(incremental.read_merged_leases(spark, f"{tmp_path}/table")) == [2, 3]
+
+
 def test_quartile_history_keeps_dropped_keys_and_takes_null_revisions(spark, tmp_path):
     def fetch(day, *entries):
         body = json.dumps({"Result": [{"x": 1, "y": "2.0", "rentalMedian": entries}]})
