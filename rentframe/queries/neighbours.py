@@ -15,7 +15,7 @@ from rentframe.plans.segments import MIN_ROWS_FOR_TUNING, per_segment
 from rentframe.queries.workspace import Workspace
 
 # An approximate neighbour is at most this fraction farther away than the true one of its rank.
-APPROXIMATE_SLACK = 0.25
+APPROXIMATE_SLACK = 0.5
 
 
 def _comparables(data: Dataset, slack: float) -> DataFrame:

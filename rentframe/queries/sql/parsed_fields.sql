@@ -1,6 +1,7 @@
 -- Every extracted lease with the value of each checked field, null where it is unreadable.
 SELECT *,
-    CASE WHEN regexp_full_match(rent, ' *-?[0-9]+(\.[0-9]+)? *') AND isfinite(try_cast(rent AS DOUBLE))
+    CASE WHEN regexp_full_match(rent, ' *-?[0-9]+(\.[0-9]+)? *')
+            AND isfinite(try_cast(rent AS DOUBLE))
         THEN try_cast(rent AS DOUBLE) END AS rent_value,
     CASE WHEN x IS NULL THEN 0
         WHEN regexp_full_match(x, ' *-?[0-9]+(\.[0-9]+)? *') AND isfinite(try_cast(x AS DOUBLE))

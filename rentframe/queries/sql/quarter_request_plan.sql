@@ -6,7 +6,8 @@ WITH days AS (
         unnest(range(1, 13))::INTEGER AS quarter_no
     FROM days
 ), dated AS (
-    SELECT *, opening - to_months(3 * (if(run_date > release_date, 13, 14) - quarter_no)) AS first_day
+    SELECT *,
+        opening - to_months(3 * (if(run_date > release_date, 13, 14) - quarter_no)) AS first_day
     FROM numbered
 )
 SELECT run_date, quarter_no, release_date,

@@ -9,8 +9,10 @@ WITH parents AS (
     FROM parents
 ), typed AS (
     SELECT *,
-        [(entry ->> 'psf75'), (entry ->> 'median'), (entry ->> 'psf25'), (parent ->> 'x'), (parent ->> 'y')]
-            AS leaves,
+        [
+            (entry ->> 'psf75'), (entry ->> 'median'), (entry ->> 'psf25'),
+            (parent ->> 'x'), (parent ->> 'y')
+        ] AS leaves,
         [
             if(regexp_full_match(leaf, ' *-?[0-9]+(\.[0-9]+)? *'), try_cast(leaf AS DOUBLE), NULL)
             FOR leaf IN leaves

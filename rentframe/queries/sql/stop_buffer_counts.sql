@@ -5,5 +5,6 @@ WITH counts AS (
     FROM stops_around_locations
     GROUP BY x, y
 )
-SELECT lease_id, longitude, latitude, coalesce(wide, 0) AS stops_1km, coalesce(narrow, 0) AS stops_300m
+SELECT lease_id, longitude, latitude,
+    coalesce(wide, 0) AS stops_1km, coalesce(narrow, 0) AS stops_300m
 FROM clean_leases JOIN locations_to_lonlat USING (x, y) LEFT JOIN counts USING (x, y)

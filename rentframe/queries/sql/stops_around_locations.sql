@@ -7,7 +7,8 @@ SELECT x, y, stop_seq, details,
     6378137 * radians(sqrt(
         ((1 - 6.6943799901413165e-3) * (stop.latitude - place.latitude)) ^ 2 / squash ^ 3
         + (cos(middle) * (stop.longitude - place.longitude)) ^ 2 / squash)) AS distance_m,
-    sqrt((stop.latitude - place.latitude) ^ 2 + (stop.longitude - place.longitude) ^ 2) AS degrees_apart
+    sqrt((stop.latitude - place.latitude) ^ 2 + (stop.longitude - place.longitude) ^ 2)
+        AS degrees_apart
 FROM locations_to_lonlat AS place
 JOIN first_stop_per_name AS stop
     ON stop.latitude BETWEEN place.latitude - 0.01 AND place.latitude + 0.01

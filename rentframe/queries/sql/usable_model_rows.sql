@@ -1,5 +1,6 @@
 -- uses: model_rows
-SELECT *, row_number() OVER (PARTITION BY segment ORDER BY md5('42:' || lease_id), lease_id) AS draw,
+SELECT *,
+    row_number() OVER (PARTITION BY segment ORDER BY md5('42:' || lease_id), lease_id) AS draw,
     if(draw <= ceil(count(*) OVER (PARTITION BY segment) / 5), 'test', 'train') AS split
 FROM model_rows
 WHERE isfinite(rent) AND rent > 0 AND isfinite(area_sqft_formatted)

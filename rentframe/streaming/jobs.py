@@ -6,12 +6,15 @@ at any time, so no input is ever too old to count.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentframe import schemas
 from rentframe.functions.fields import NONLANDED
+from rentframe.kernels.copies import first_per_id
 from rentframe.models.dataset import usable_rows
 from rentframe.models.presets import NUMERIC_FEATURES
 from rentframe.operators.cleaning import clean_leases, property_positions, screen_leases
@@ -45,7 +48,8 @@ def _lease_responses(spark: SparkSession, setup: StreamSetup) -> DataFrame:
 def ingest_leases(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Append the cleaned leases of every landed document exactly once.
 
-    The state is one id per document, not per lease.
+    The state is one id per document, not per lease. A stream drops duplicates only after its
+    shuffle, so each task first thins out its own; a flood of copies then can't swamp one task.
     """
 
     def store(responses: DataFrame, batch: int) -> None:
@@ -54,7 +58,9 @@ def ingest_leases(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         )
         setup.append(extract_leases(json_feeds.screen_documents(materialise(classified))), batch)
 
-    first_deliveries = _lease_responses(spark, setup).dropDuplicates(["doc_id"])
+    arrivals = _lease_responses(spark, setup)
+    thinned = arrivals.mapInArrow(partial(first_per_id, id_column="doc_id"), arrivals.schema)
+    first_deliveries = thinned.dropDuplicates(["doc_id"])
     return setup.start_stateful(spark, first_deliveries.writeStream.foreachBatch(store))
 
 
@@ -70,7 +76,10 @@ def track_lease_totals(spark: SparkSession, setup: StreamSetup) -> StreamingQuer
 def enrich_leases(
     spark: SparkSession, setup: StreamSetup, stops: DataFrame, quartiles: DataFrame
 ) -> StreamingQuery:
-    """Clean arriving leases and append them with their quartiles and nearby stop counts."""
+    """Clean arriving leases and append them with their quartiles and nearby stop counts.
+
+    Every row of ``stops`` counts, so repeated names should already be removed.
+    """
     counter, published = StopCounter(stops), Lookup(quartiles, PROJECT_QUARTER)
 
     def store(raw: DataFrame, batch: int) -> None:

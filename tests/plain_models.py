@@ -87,7 +87,7 @@ def metrics(truth, predicted):
 
 def least_squares(design, truth):
     """Give the coefficients of least norm, their standard errors and the degrees of freedom."""
-    inverse = np.linalg.pinv(design, 1e-12)
+    inverse = np.linalg.pinv(design, 1e-12) * design.any(axis=0)[:, None]
     coefficients = inverse @ truth
     df = len(truth) - int(np.linalg.matrix_rank(design))
     variance = np.sum((truth - design @ coefficients) ** 2) / df

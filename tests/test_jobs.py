@@ -116,6 +116,15 @@ def test_a_document_delivered_again_after_a_restart_adds_nothing(spark, setup):
     assert rents(read_folder(spark, setup.table_folder, jobs.INGESTED_LEASES)) == [1, 1, 2]
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, setup):
+    flood = table(spark, schemas.LEASE_RESPONSES, [lease_response(1, [1])] * 25_000)
+    land_responses(flood.coalesce(1), setup.inbox)
+    stream = jobs.ingest_leases(spark, setup)
+    stream.awaitTermination()
+    assert rents(read_folder(spark, setup.table_folder, jobs.INGESTED_LEASES)) == [1]
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+
+
 def test_the_first_listing_wins_even_if_it_arrives_last(spark, setup):
     arrivals = [(5, None, 1.0, 2.0), (6, "", 1.0, 2.0)], [(2, None, None, None)]
     batches = [table(spark, schemas.RAW_STOPS, rows) for rows in arrivals]
