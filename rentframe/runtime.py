@@ -72,6 +72,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a Spark writer has just put into a new folder another extension."""
+    file_system, location = _resolve(spark, folder)
+    for status in file_system.listStatus(location):
+        path = status.getPath().toString()
+        if path.endswith(old) and status.getLen():
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(path.removesuffix(old) + new)
+            if not file_system.rename(status.getPath(), renamed):
+                raise OSError(f"can't rename {path}")
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor can't hurt."""
     shared_folder(rows.sparkSession)
