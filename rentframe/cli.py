@@ -12,7 +12,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from types import UnionType
@@ -22,6 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentframe import queries
 from rentframe.plans import (
+    ablation,
+    backtest,
     comparison,
     enrichment,
     exports,
@@ -31,6 +33,7 @@ from rentframe.plans import (
     linear_study,
     refresh,
     scoring,
+    warehouse,
 )
 from rentframe.session import build_session
 from rentframe.sources import landing
@@ -72,12 +75,17 @@ JOBS = {
     "transform-csv": exports.transform_merged_csv,
     "count-buffer-stops": enrichment.count_stops_in_buffers,
     "build-model-tables": enrichment.build_model_tables,
+    "publish-warehouse": warehouse.publish_warehouse,
+    "linear-effects": linear_study.linear_effects,
     "linear-study": linear_study.linear_rent_study,
     "reporting-study": linear_study.reporting_linear_study,
     "knn-study": knn_study.knn_rent_study,
     "forest-study": forest_study.forest_rent_study,
     "compare-models": comparison.compare_rent_models,
     "refit-ranked": comparison.refit_on_ranked_features,
+    "tuned-residuals": comparison.tuned_model_residuals,
+    "ablate-features": ablation.feature_ablation_study,
+    "backtest": backtest.backtest_rent_model,
     "train": scoring.train_models,
     "score": scoring.score_tables,
     "stream-ingest": jobs.ingest_leases,
@@ -101,16 +109,20 @@ def _parameters(job: Callable) -> Iterator[tuple[inspect.Parameter, type]]:
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     for parameter, kind in _parameters(job):
-        flag = "--" + parameter.name.replace("_", "-")
+        flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if is_dataclass(kind):
             _add_options(parser, kind)
         elif kind is bool:
-            parser.add_argument(flag, action="store_true")
-        elif kind in _PARSERS and parameter.default is parameter.empty:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+        elif typing.get_origin(kind) is Sequence:
+            [item], usual = typing.get_args(kind), f"default {list(default)}"
+            parser.add_argument(flag, nargs="+", type=item, default=default, help=usual)
+        elif typing.get_origin(kind) is Mapping:
+            parser.add_argument(flag, nargs="+", default=argparse.SUPPRESS, metavar="NAME=VALUE")
+        elif kind in _PARSERS and default is parameter.empty:
             metavar = "TABLE" if kind is DataFrame else None
             parser.add_argument(flag, type=_PARSERS[kind], required=True, metavar=metavar)
         elif kind in _PARSERS:
-            default = parameter.default
             parser.add_argument(
                 flag, type=_PARSERS[kind], default=default, help=f"default {default}"
             )
@@ -125,6 +137,9 @@ def _call(job: Callable, spark: SparkSession, options: argparse.Namespace) -> ob
             arguments[parameter.name] = _call(kind, spark, options)
         elif parameter.name in options:
             value = getattr(options, parameter.name)
+            if typing.get_origin(kind) is Mapping:
+                pairs, convert = (pair.partition("=") for pair in value), typing.get_args(kind)[1]
+                value = {name: convert(text) for name, _, text in pairs}
             arguments[parameter.name] = spark.table(value) if kind is DataFrame else value
     return job(**arguments)
 

@@ -22,6 +22,12 @@ def quarter_label(day: Column) -> Column:
     return F.concat_ws("Q", F.year(day).cast("string"), F.quarter(day).cast("string"))
 
 
+def quarter_number(label: Column) -> Column:
+    """Number the quarter of a label, so that consecutive quarters differ by one."""
+    year, quarter = F.substring(label, 1, 4), F.substring(label, -1, 1)
+    return 4 * year.try_cast("int") + quarter.try_cast("int")
+
+
 def period_code(label: Column) -> Column:
     """Shorten a label to the code under which the feed serves it: '2014Q1' gives '14q1'."""
     return F.translate(F.substring(label, -4, 4), "Q", "q")

@@ -37,7 +37,7 @@ def _sampled_coalitions(
 
 
 def _blends(
-    row: np.ndarray, background: np.ndarray, budget: int, seed: int
+    row: np.ndarray, background: np.ndarray, budget: int | None, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Give the distinct blends of a row, and their weights.
 
@@ -50,7 +50,7 @@ def _blends(
     weights[0][:, width], weights[1][:, width + 1] = len(background), 1
     for number, other in enumerate(background):
         differing = np.flatnonzero(row != other)
-        if 2 ** len(differing) <= budget:
+        if budget is None or not len(differing):
             inside, shares = _every_coalition(len(differing))
         else:
             inside, shares = _sampled_coalitions(len(differing), budget, [seed, number])
@@ -67,7 +67,7 @@ def _blends(
 
 
 def blend_rows(
-    batches: Iterator[pa.RecordBatch], background: np.ndarray, budget: int, seed: int
+    batches: Iterator[pa.RecordBatch], background: np.ndarray, budget: int | None, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """Turn each explained row into its blends, each with its non-zero ``weights`` by ``slot``."""
     for batch in batches:

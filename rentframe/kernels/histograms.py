@@ -12,8 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from rentframe.kernels.arrays import in_blocks, rows_as_bytes, unpacked, vector
-from rentframe.kernels.trees import Level
+from rentframe.kernels.arrays import in_blocks, unpacked, vector
+from rentframe.kernels.trees import Level, TreePlan
 
 _BLOCK_ROWS = 100_000
 
@@ -30,6 +30,13 @@ class _Block:
         self.ids, self.folds, self.labels = (vector(rows[name]) for name in ("id", "fold", "label"))
         self.bins = unpacked(rows["bins"], np.int8).reshape(rows.num_rows, -1)
         self.origin = rows["origin"][0].as_py()
+        self._draws: dict[int, np.ndarray] = {}
+
+    def weights(self, plan: TreePlan) -> np.ndarray:
+        """Give how often a tree draws each row. The trees of a grid share their seeds."""
+        if plan.seed not in self._draws:
+            self._draws[plan.seed] = plan.draws(self.ids).astype(np.int8)
+        return self._draws[plan.seed] * (self.folds != plan.held_out)
 
 
 def _added(histograms: Iterable[Histogram]) -> Histogram:
@@ -44,17 +51,24 @@ def _added(histograms: Iterable[Histogram]) -> Histogram:
 
 
 def _as_row(tree: int, origin: int, histogram: Histogram) -> pa.RecordBatch:
-    keys, values = (rows_as_bytes(part[None]) for part in histogram)
-    return pa.record_batch({"tree": [tree], "origin": [origin], "keys": keys, "values": values})
+    """Pack a histogram for the shuffle. The steps between keys compress far better than keys."""
+    keys, values = histogram
+    plain = np.diff(keys, prepend=0).tobytes() + values.tobytes()
+    packed = pa.compress(plain, "zstd", asbytes=True)
+    return pa.record_batch({"tree": [tree], "origin": [origin], "cells": [len(keys)], "packed": [packed]})
 
 
 def total_of(batches: Iterator[pa.RecordBatch]) -> Histogram:
     """Add up rows of histograms as they stream in."""
-    total = []
+    held = []
     for batch in batches:
-        cells = unpacked(batch["keys"], np.int64), unpacked(batch["values"], np.float64)
-        total = [_added([*total, cells])]
-    return total[0]
+        for cells, packed in zip(batch["cells"].to_pylist(), batch["packed"]):
+            plain = pa.decompress(packed.as_buffer(), 16 * cells, "zstd")
+            steps, values = np.frombuffer(plain, np.int64).reshape(2, cells)
+            held.append((steps.cumsum(), values.view(np.float64)))
+            if sum(len(keys) for keys, _ in held[1:]) > _CELLS_PER_TASK:
+                held = [_added(held)]
+    return _added(held)
 
 
 def add_group(
@@ -78,33 +92,52 @@ def tally(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.Record
 
 
 def _cells(block: _Block, level: Level) -> Iterator[tuple[int, Histogram]]:
-    """Yield each tree's cells, not yet added: every drawn row counts in slot 0 and its own bins."""
-    bins, everyone = level.bins, np.arange(len(block.ids))
+    """Yield each tree's cells, not yet added.
+
+    A drawn row counts in slot 0, and in its own bins of the features that its node may draw.
+    """
+    bins, n_features = level.bins, block.bins.shape[1]
     owner, feature = np.nonzero(block.bins)
     slot = bins.slot_before[feature] + block.bins[owner, feature]
-    owner, slot = np.concatenate([owner, everyone]), np.concatenate([slot, 0 * everyone])
     label_mark = bins.of_labels(block.labels)
     for tree, plan in enumerate(level.plans):
+        weight = block.weights(plan)
+        rows = np.flatnonzero(weight)
         # Counted from the level's first node; a row that ended in an earlier leaf is negative.
-        node = level.nodes_of(tree, block.bins) - 2**level.depth
-        weight = plan.weights(block.ids, block.folds) * (node >= 0)
-        counted = np.flatnonzero((weight > 0)[owner])
-        if not len(counted):
+        node = np.full(len(weight), -1)
+        node[rows] = level.nodes_of(tree, block.bins[rows]) - 2**level.depth
+        if not len(rows := rows[node[rows] >= 0]):
             continue
-        row = owner[counted]
-        keys = (node[row] * bins.slots + slot[counted]) * bins.channels(plan)
+
+        cells = np.flatnonzero((node >= 0)[owner])
+        pair = node[owner[cells]] * n_features + feature[cells]
+        varies = _varies(np.bincount(node[rows]), n_features, pair, slot[cells])
+        cells = cells[level.within_draw(plan, varies).ravel()[pair]]
+
+        row = np.concatenate([owner[cells], rows])
+        keys = (node[row] * bins.slots + np.append(slot[cells], 0 * rows)) * bins.channels(plan)
         if plan.has_median_leaves:
             yield tree, (keys + label_mark[row], weight[row])
         else:
-            values = np.concatenate([weight[row], (weight * block.labels)[row]])
+            values = np.concatenate([weight[row], weight[row] * block.labels[row]])
             yield tree, (np.concatenate([keys, keys + 1]), values)
 
 
+def _varies(sizes: np.ndarray, n_features: int, pair: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    """Tell by node and feature whether the rows fall into several bins, the lowest included."""
+    filled = np.bincount(pair, minlength=len(sizes) * n_features)
+    varies = (filled > 0) & (filled < sizes.repeat(n_features))
+    any_slot = np.empty(len(filled), slot.dtype)
+    any_slot[pair] = slot
+    varies[pair[any_slot[pair] != slot]] = True
+    return varies.reshape(-1, n_features)
+
+
 def _drawn_rows(block: _Block, level: Level, median_leaves: bool) -> Iterator[tuple]:
     """Yield the trees of one kind with their drawn rows, and those rows' leaves and weights."""
     for tree, plan in enumerate(level.plans):
         if plan.has_median_leaves == median_leaves:
-            weight = plan.weights(block.ids, block.folds)
+            weight = block.weights(plan)
             if len(rows := np.flatnonzero(weight)):
                 yield tree, rows, level.nodes_of(tree, block.bins[rows]), weight[rows]
 

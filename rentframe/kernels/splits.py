@@ -82,10 +82,7 @@ def _drawn_features(level: Level, plan: TreePlan, weight: np.ndarray) -> np.ndar
     node, slot = np.nonzero((weight > 0) & (weight < weight[:, :1]))
     varies = np.zeros((len(weight), n_features), bool)
     varies[node, level.bins.slot_feature[slot]] = True
-    lots = plan.feature_lots(2**level.depth + np.arange(len(weight)), n_features)
-    lots[~varies] = 1
-    last = min(level.features_per_node, n_features) - 1
-    return varies & (lots <= np.partition(lots, last)[:, last, None])
+    return varies & level.within_draw(plan, varies)
 
 
 def _loss(plan: TreePlan, bins: Bins, channels: np.ndarray) -> np.ndarray:

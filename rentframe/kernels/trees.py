@@ -45,10 +45,9 @@ class TreePlan:
         """Whether a leaf holds the median of its rows, rather than their mean."""
         return self.criterion == ABSOLUTE_ERROR
 
-    def weights(self, ids: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    def draws(self, ids: np.ndarray) -> np.ndarray:
         """Give how often the tree's bootstrap sample draws each row: Poisson with mean 1."""
-        draws = np.searchsorted(_POISSON_STEPS, _uniform(self.seed, ids))
-        return np.where(folds == self.held_out, 0, draws)
+        return np.searchsorted(_POISSON_STEPS, _uniform(self.seed, ids))
 
     def feature_lots(self, nodes: np.ndarray, n_features: int) -> np.ndarray:
         """Give each node a random number per feature; the lowest ones are drawn."""
@@ -106,6 +105,17 @@ class Level:
         feature, cut_bin = self.feature[:, : 2 ** (depth + 1)], self.cut_bin[:, : 2 ** (depth + 1)]
         return replace(self, depth=depth, feature=feature, cut_bin=cut_bin)
 
+    def within_draw(self, plan: TreePlan, varies: np.ndarray) -> np.ndarray:
+        """Flag, by node, the features whose lots come up before enough varying ones are drawn.
+
+        What varies in some of a node's rows varies in the node. So a task that knows only its own
+        rows still flags every feature that the node will draw.
+        """
+        nodes, n_features = varies.shape
+        lots = plan.feature_lots(2**self.depth + np.arange(nodes), n_features)
+        last = min(self.features_per_node, n_features) - 1
+        return lots <= np.partition(np.where(varies, lots, 1), last)[:, last, None]
+
     def nodes_of(self, tree: int, binned_rows: np.ndarray) -> np.ndarray:
         """Give the node of one tree that each binned row has reached."""
         return descend(binned_rows, self.feature[tree], self.cut_bin[tree])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,18 +12,21 @@ from rentframe.kernels.arrays import matrix, rows_as_lists, vector
 
 
 def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's ``row`` vectors by at most as many as each is long.
+    """Replace a partition's ``row`` vectors, for each ``key``, by at most as many as one is long.
 
     The result has the same cross products as the input and the same sum of ``n_rows``, so it can
     be compressed again.
     """
-    triangle, n_rows = None, 0
+    triangles, n_rows = {}, Counter()
     for batch in batches:
-        if batch.num_rows:
-            rows = matrix(batch["row"])
-            triangle = np.linalg.qr(rows if triangle is None else np.vstack([triangle, rows]), "r")
-            n_rows += vector(batch["n_rows"]).sum()
-    if triangle is not None:
+        keys = vector(batch["key"])
+        for key in np.unique(keys).tolist():
+            own = batch.filter(keys == key)
+            rows = matrix(own["row"])
+            triangles[key] = np.linalg.qr(np.vstack([triangles.get(key, rows[:0]), rows]), "r")
+            n_rows[key] += vector(own["n_rows"]).sum()
+    for key, triangle in triangles.items():
         counts = np.zeros(len(triangle), np.int64)
-        counts[0] = n_rows
-        yield pa.record_batch([rows_as_lists(triangle), counts], ["row", "n_rows"])
+        counts[0] = n_rows[key]
+        columns = [np.full(len(triangle), key), rows_as_lists(triangle), counts]
+        yield pa.record_batch(columns, ["key", "row", "n_rows"])

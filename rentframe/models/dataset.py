@@ -8,12 +8,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.functions.expressions import finite_sql, name_sql
+from rentframe.functions.expressions import double_sql, finite_sql, name_sql
 from rentframe.models.features import Encoder, Feature
 from rentframe.models.presets import CATEGORICAL_FEATURES
 from rentframe.models.split import FOLD_COUNTS, SEED, TEST_SHARE, Split, draw_key
 from rentframe.operators.rows import require_known
-from rentframe.runtime import run_together
+from rentframe.runtime import run_together, stored
 
 SAMPLE_ROWS = 50
 
@@ -47,8 +47,13 @@ class Dataset:
         fold_counts: Sequence[int] = FOLD_COUNTS,
         seed: int = SEED,
     ) -> Dataset:
-        """Learn the levels and the split of leases that are all usable; see ``usable_rows``."""
-        drawn = leases.withColumn("draw_key", draw_key(seed))
+        """Learn the levels and the split of leases that are all usable; see ``usable_rows``.
+
+        The leases are read once: the columns that models need are stored with their draw key.
+        """
+        needed = list(dict.fromkeys(["lease_id", "rent", *numeric, *categorical]))
+        require_known(needed, leases.columns)
+        drawn = stored(leases.select(*map(name_sql, needed), draw_key(seed).alias("draw_key")))
         encoder, split = run_together(
             leases.sparkSession,
             lambda: Encoder.learn(leases, numeric, categorical),
@@ -75,6 +80,10 @@ class Dataset:
         """Give the mean training rent, the constant prediction that a model has to beat."""
         return self.train.selectExpr("avg(rent)").collect()[0][0]
 
+    def baseline_error(self) -> float:
+        """Give the mean absolute error of predicting ``mean_rent`` for the test rows."""
+        return self.test.selectExpr(f"avg(abs(rent - {double_sql(self.mean_rent())}))").collect()[0][0]
+
     def scaled(self) -> Dataset:
         """Scale every feature to its range in the training rows, so that nothing held out leaks."""
         return replace(self, encoder=self.encoder.scaled_to(self.train))
@@ -86,6 +95,12 @@ class Dataset:
         wanted = (f.name for f in features if f.level is None or f.name in known)
         return replace(self, encoder=self.encoder.keep(wanted))
 
+    def with_columns(self, columns: Sequence[str]) -> Dataset:
+        """Keep the features of the named columns; a categorical one stands for its indicators."""
+        features = self.encoder.features
+        require_known(columns, [*(f.column for f in features if f.level is None), *self.categorical])
+        return self.with_features(f.name for f in features if f.column in columns)
+
     def spread(self) -> Dataset:
         """Deal a small table out over the cores; a large one already is, and stays put."""
         cores = self.spark.sparkContext.defaultParallelism

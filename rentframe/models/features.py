@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from rentframe.functions.expressions import double_sql, finite_sql, name_sql, text_sql
 from rentframe.operators.rows import require_known
 
-# Every level becomes a feature, so a column with more is an identifier rather than a category.
-MAX_LEVELS = 1000
-
 
 @dataclass(frozen=True)
 class Feature:
@@ -120,14 +117,29 @@ def per_feature(
     return rows.selectExpr(*keys, f"stack({len(values)}, {cells}) AS (feature, {value_name})")
 
 
+def nonzero_features(
+    rows: DataFrame, keys: Sequence[str], numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
+    """Give the keys, ``feature`` and ``feature_value`` of what ``Encoder.learn`` encodes as not 0.
+
+    Only each column's first level is looked up, so there may be any number of levels.
+    """
+    require_known([*numeric, *categorical], rows.columns)
+    cells = [f"{text_sql(name)}, double({name_sql(name)})" for name in numeric]
+    levels = [f"string({name_sql(name)})" for name in categorical]
+    firsts = rows.selectExpr(*(f"min({level})" for level in levels)).first() if levels else ()
+    for name, level, first in zip(categorical, levels, firsts):
+        cells.append(f"{text_sql(name + '_')} || {level}, double({level} > {text_sql(first or '')})")
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, feature_value)"
+    return rows.selectExpr(*keys, stacked).where("feature_value != 0")
+
+
 def _levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     if not columns:
         return {}
     values = ", ".join(f"string({name_sql(column)})" for column in columns)
     distinct = rows.selectExpr(f"posexplode(array({values}))").dropna().distinct()
-    found = distinct.orderBy("pos", "col").limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{list(columns)} have more than {MAX_LEVELS} levels between them")
+    found = sorted(distinct.collect())
     return {
         column: [level for owner, level in found if owner == position]
         for position, column in enumerate(columns)

@@ -44,7 +44,7 @@ MAX_ROWS_PER_TASK = 2_000_000
 # Histograms are added in a tree of tasks, each of which hears from at most this many others.
 FAN_IN = 64
 
-_HISTOGRAMS = "tree bigint, origin bigint, keys binary, values binary"
+_HISTOGRAMS = "tree bigint, origin bigint, cells bigint, packed binary"
 _SPLITS = "tree bigint, node bigint, feature bigint, cut_bin bigint, gain double"
 
 
@@ -108,8 +108,9 @@ def _derived_seed(*parts: int) -> int:
 
 
 def _learn_bins(data: Dataset, max_bins: int) -> trees.Bins:
-    """Cut each feature, and the rent, at its exact quantiles over the training rows."""
-    values = F.posexplode(F.array_append(data.encoder.vector(), F.col("rent")))
+    """Cut numeric features and the rent at their exact quantiles, and indicators where unset."""
+    numeric = data.encoder.keep(f.name for f in data.encoder.features if f.level is None)
+    values = F.posexplode(F.array_append(numeric.vector(), F.col("rent")))
     found = quantile_arrays(
         data.train.select(values.alias("position", "number")),
         ["position"],
@@ -117,8 +118,10 @@ def _learn_bins(data: Dataset, max_bins: int) -> trees.Bins:
         np.linspace(0, 1, max_bins + 1),
         largest_group=data.split.train_rows,
     )
-    *features, rent = (np.unique(row.quantiles) for row in sorted(found.collect()))
-    return trees.Bins([edges[:-1] for edges in features], rent)
+    *edges, rent = (np.unique(row.quantiles) for row in sorted(found.collect()))
+    cuts = {feature: marks[:-1] for feature, marks in zip(numeric.features, edges)}
+    unset = {f: np.array([0 - f.low / f.span]) for f in data.encoder.features}
+    return trees.Bins(list((unset | cuts).values()), rent)
 
 
 class _BinnedRows:

@@ -68,9 +68,13 @@ class KnnModel:
     def with_neighbours(
         self, leases: DataFrame, keep: Sequence[str], slack: float = 0
     ) -> DataFrame:
-        """Give the ``keep`` columns of usable leases with their ``neighbours``."""
+        """Give the ``keep`` columns of usable leases with their ``neighbours``.
+
+        With a ``slack`` above 0 these are approximate; see ``NeighbourIndex.roughly_nearest``.
+        """
         queries = leases.select(*keep, self.encoder.vector())
-        return self.index.nearest(queries, slack).drop("features")
+        found = self.index.roughly_nearest(queries, slack) if slack else self.index.nearest(queries)
+        return found.drop("features")
 
     def predict(
         self, leases: DataFrame, keep: Sequence[str] = ("lease_id", "split", "rent")

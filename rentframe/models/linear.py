@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import double_sql, name_sql, text_sql
 from rentframe.kernels import triangular
+from rentframe.kernels.arrays import matrix, vector
 from rentframe.models.distributions import t_critical, t_two_sided
 from rentframe.models.features import Encoder, Feature
 from rentframe.runtime import small_table
@@ -191,22 +192,62 @@ class LeastSquares:
     def of(
         cls, rows: DataFrame, encoder: Encoder, targets: Sequence[str] = tuple(TARGETS)
     ) -> LeastSquares:
-        """Reduce the rows: each partition to a triangle, then those in groups, then the groups."""
+        """Reduce all the rows to one triangle."""
+        width = 1 + len(encoder.features) + len(targets)
+        empty = cls(encoder, tuple(targets), 0, np.zeros((width, width)))
+        return cls.per_key(rows, "0", encoder, targets).get(0, empty)
+
+    @classmethod
+    def per_key(
+        cls, rows: DataFrame, key_sql: str, encoder: Encoder, targets: Sequence[str]
+    ) -> dict[int, LeastSquares]:
+        """Reduce the rows of each of a few keys: by partition, then in groups, then the groups."""
         values = ["1D", *(f.sql for f in encoder.features), *(TARGETS[name] for name in targets)]
-        schema = "row array<double>, n_rows bigint"
+        schema = "key bigint, row array<double>, n_rows bigint"
         merged = (
-            rows.selectExpr(f"array({', '.join(values)}) AS row", "1L AS n_rows")
+            rows.selectExpr(f"bigint({key_sql}) AS key", f"array({', '.join(values)}) AS row", "1L AS n_rows")
             .mapInArrow(triangular.compress, schema)
             .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
             .repartition("merge_group")
             .mapInArrow(triangular.compress, schema)
-            .collect()
+            .toArrow()
+        )
+        problems, keys = {}, vector(merged["key"])
+        for key in np.unique(keys).tolist():
+            own = merged.filter(keys == key)
+            stacked = np.vstack([np.zeros((len(values),) * 2), matrix(own["row"])])
+            if not np.isfinite(stacked).all():
+                raise ValueError("features and targets must be finite; a log rent needs a rent > 0")
+            n_rows = int(vector(own["n_rows"]).sum())
+            problems[key] = cls(encoder, tuple(targets), n_rows, np.linalg.qr(stacked, mode="r"))
+        return problems
+
+    @classmethod
+    def pooled(cls, problems: Sequence[LeastSquares]) -> LeastSquares:
+        """Give the problem on the rows of several that have the same columns."""
+        triangle = np.linalg.qr(np.vstack([problem.triangle for problem in problems]), mode="r")
+        return replace(problems[0], n_rows=sum(p.n_rows for p in problems), triangle=triangle)
+
+    def recoded(self, encoder: Encoder) -> LeastSquares:
+        """Give the problem for some of the features, in any scaling, without reading rows again."""
+        ones, *features = self.triangle.T[: 1 + len(self.encoder.features)]
+        plain = {f.name: column * f.span + ones * f.low for f, column in zip(self.encoder.features, features)}
+        columns = [ones]
+        for feature in encoder.features:
+            shifted = plain[feature.name] - ones * feature.low
+            is_noise = _squares(shifted) <= _RANK_TOLERANCE**2 * _squares(plain[feature.name])
+            columns.append(0 * ones if is_noise else shifted / feature.span)
+        targets = self.triangle.T[1 + len(features) :]
+        return replace(self, encoder=encoder, triangle=np.column_stack([*columns, *targets]))
+
+    def without_constants(self) -> LeastSquares:
+        """Leave out the features that have the same value in every row."""
+        varying = (
+            name
+            for name, column in zip(self.encoder.names, self.triangle.T[1:])
+            if _squares(column[1:]) > _RANK_TOLERANCE**2 * _squares(column)
         )
-        stacked = np.vstack([np.zeros((len(values),) * 2), *(part.row for part in merged)])
-        if not np.isfinite(stacked).all():
-            raise ValueError("features and targets must be finite, and a log rent needs a rent > 0")
-        n_rows = sum(part.n_rows for part in merged)
-        return cls(encoder, tuple(targets), n_rows, np.linalg.qr(stacked, mode="r"))
+        return self.recoded(self.encoder.keep(varying))
 
     def fit(self, target: str, features: Sequence[str] | None = None) -> LinearFit:
         """Fit a target on the intercept and the named features, by default all of them."""

@@ -10,6 +10,13 @@ NUMERIC_FEATURES = {
     NONLANDED: ("area_sqft_formatted", "lease_year", "lease_month", "num_bus_stops", "median_psf"),
 }
 CATEGORICAL_FEATURES = ("district", "property_type")
+FEATURE_COLUMNS = {name: (*own, *CATEGORICAL_FEATURES) for name, own in NUMERIC_FEATURES.items()}
+
+# A quarter's median isn't published until the quarter is over, so a forecast can't use it.
+FORECAST_FEATURES = NUMERIC_FEATURES[LANDED]
+
+# The columns whose worth to the models is measured by leaving them out.
+ABLATED_COLUMNS = ("num_bus_stops", "district", "median_psf")
 
 # The reporting CSV has no stop counts, and its quartiles are too sparse to use.
 REPORTING_FEATURES = {

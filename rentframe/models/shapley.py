@@ -22,9 +22,6 @@ from rentframe.models.split import SEED
 # Every task holds the background, and the work grows with it.
 MAX_BACKGROUND_ROWS = 1000
 
-# Values are exact while a row and a background row differ in at most log2 of this many features.
-COALITIONS_PER_PAIR = 1024
-
 # Attributions are kept to this many decimals, so the order in which Spark adds them can't show.
 _DECIMALS = 9
 
@@ -45,19 +42,22 @@ def shapley_values(
     encoder: Encoder,
     explained: DataFrame,
     background: DataFrame,
-    coalitions_per_pair: int = COALITIONS_PER_PAIR,
+    sampled_coalitions: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
     """Give ``phi`` per explained lease and feature, with ``predicted`` and ``base_value``.
 
     ``predict`` is any model: it adds ``predicted`` to rows that have ``features``. The blends of
-    all explained leases are scored by it as one table. Exact or sampled, a lease's values add up
-    to its prediction minus the base value.
+    all explained leases are scored by it as one table.
+
+    The values are exact, at a cost that doubles with each feature in which a lease differs from a
+    background row. Given ``sampled_coalitions``, they are instead estimated from about that many
+    per pair of rows. Either way a lease's values add up to its prediction minus the base value.
     """
     blend = partial(
         coalitions.blend_rows,
         background=_background_matrix(background, encoder),
-        budget=coalitions_per_pair,
+        budget=sampled_coalitions,
         seed=seed,
     )
     blends = (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rentframe import schemas
 from rentframe.functions.expressions import name_sql
 from rentframe.runtime import materialise
 
@@ -20,6 +21,8 @@ PAIRS_PER_TASK = 2_000_000
 # Only the heaviest keys are split. Any other key holds under 1 / HOT_KEYS of the work.
 HOT_KEYS = 100_000
 
+_FACT_IDS = (["lease_id"], schemas.column_names(schemas.FEED_POSITION))
+
 
 def _bytes_sql(field: T.StructField) -> str:
     name, kind = name_sql(field.name), field.dataType
@@ -82,11 +85,12 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle-join, giving each hot key as many tasks as its number of pairs calls for.
 
-    A fact's salt is a hash of the whole row, so a retried task sends it to the same place. Facts
-    should carry an id, or equal ones would all share a salt.
+    A fact's salt is a hash of its id, so a retried task sends it to the same place. Facts without
+    an id are hashed whole, and equal ones then share a salt.
     """
     key_hash = F.xxhash64(*keys)
-    row_hash = F.xxhash64(*map(name_sql, facts.columns))
+    identity = next((names for names in _FACT_IDS if set(names) <= set(facts.columns)), facts.columns)
+    row_hash = F.xxhash64(*map(name_sql, identity))
     facts, lookup = facts.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
     hot = F.broadcast(materialise(_hot_keys(facts, lookup)))
     salts = F.coalesce("_salts", F.lit(1))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentframe.functions.fields import segment_of
+from rentframe.functions.quarters import quarter_number
 from rentframe.operators.proximity import POSITION, with_stop_count
 from rentframe.operators.quartiles import QUARTILE_LEVELS, with_rent_psf
 from rentframe.operators.ranking import exact_quantiles
@@ -14,6 +15,12 @@ from rentframe.runtime import materialise
 # A quantile sketch of this accuracy misplaces an estimate by at most 0.1% of the group.
 SKETCH_ACCURACY = 1000
 
+TREND_LEVELS = {
+    "segment": ("segment",),
+    "district": ("segment", "district"),
+    "project": ("segment", "district", "project", "street"),
+}
+
 
 def district_quarter_summary(leases: DataFrame, stops: DataFrame) -> DataFrame:
     """Give leases, mean rent per square foot and mean nearby stops per district and quarter.
@@ -58,6 +65,42 @@ def rent_by_stop_count(leases: DataFrame, stops: DataFrame) -> DataFrame:
     return means.join(medians.drop("n_values"), keys)
 
 
+def rent_trends(leases: DataFrame) -> DataFrame:
+    """Give each group's median rent per square foot by quarter, against a quarter and a year before.
+
+    Leases are read once and reduced to counts per value before they are repeated for the levels.
+    A ratio is null if the group had no lease in that very quarter.
+    """
+    finest = TREND_LEVELS["project"]
+    counted = (
+        with_rent_psf(leases.where("rent > 0"))
+        .withColumn("segment", segment_of(F.col("property_type")))
+        .groupBy(*finest, "ref_period", "rent_psf")
+        .count()
+    )
+    group = ["group_level", *finest]
+    cells = ", ".join(
+        ", ".join([f"'{level}'", *(name if name in kept else "NULL" for name in finest)])
+        for level, kept in TREND_LEVELS.items()
+    )
+    levels = f"stack({len(TREND_LEVELS)}, {cells}) AS ({', '.join(group)})"
+    medians = exact_quantiles(
+        counted.selectExpr(levels, "ref_period", "rent_psf", "count"),
+        [*group, "ref_period"],
+        F.col("rent_psf"),
+        {"median_rent_psf": 0.5},
+        weight=F.col("count"),
+    )
+    history = Window.partitionBy(*group).orderBy(quarter_number(F.col("ref_period")))
+
+    def ratio(back: int) -> Column:
+        earlier = F.max("median_rent_psf").over(history.rangeBetween(-back, -back))
+        return F.try_divide("median_rent_psf", earlier)
+
+    ratios = {"quarter_ratio": ratio(1), "year_ratio": ratio(4)}
+    return medians.withColumnRenamed("n_values", "leases").withColumns(ratios)
+
+
 def approximate_district_quartiles(leases: DataFrame) -> DataFrame:
     """Estimate quartiles of rent per square foot per district and quarter in one pass."""
     estimates = F.percentile_approx("rent_psf", list(QUARTILE_LEVELS.values()), SKETCH_ACCURACY)

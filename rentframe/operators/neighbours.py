@@ -37,6 +37,9 @@ QUERIES_PER_TASK = 50_000
 MAX_CELLS = 8192
 SAMPLE_PER_CELL = 32
 
+# A cell with fewer than this many times the wanted neighbours can't stand in for all of space.
+THIN_CELL_FACTOR = 10
+
 
 class NeighbourIndex(ABC):
     """Members, arranged so that the ones near to each query can be found.
@@ -76,6 +79,10 @@ class NeighbourIndex(ABC):
         """
         return self._whole_answers(queries, Request(self.k, slack, other_folds))
 
+    def roughly_nearest(self, queries: DataFrame, slack: float) -> DataFrame:
+        """Like ``nearest``, but in one round: neighbours across a cell's border may be missed."""
+        return self.nearest(queries, slack)
+
     def within(self, queries: DataFrame) -> DataFrame:
         """Give one row for each query and ``neighbour`` within the query's ``radius``.
 
@@ -128,13 +135,15 @@ class _PartitionedIndex(NeighbourIndex):
 
         axes = range(len(self._router.root.low))
         cells = self._members.groupBy("_cell").agg(
-            F.expr(f"ceil(count(*) / {2 * MEMBERS_PER_TASK}) AS parts"),
+            F.count("*"),
             F.expr(f"array({', '.join(f'min(features[{axis}])' for axis in axes)}) AS low"),
             F.expr(f"array({', '.join(f'max(features[{axis}])' for axis in axes)}) AS high"),
         )
-        numbers, parts, lows, highs = cells.toArrow().columns
+        numbers, sizes, lows, highs = cells.toArrow().columns
         self._router.widen(vector(numbers), matrix(lows), matrix(highs))
-        self._parts = dict(zip(numbers.to_pylist(), parts.to_pylist()))
+        sizes = dict(zip(numbers.to_pylist(), sizes.to_pylist()))
+        self._parts = {cell: math.ceil(size / (2 * MEMBERS_PER_TASK)) for cell, size in sizes.items()}
+        self._thin_cells = [cell for cell, size in sizes.items() if size < THIN_CELL_FACTOR * k]
         log.info("members are too large to broadcast, and lie in %d cells", len(self._parts))
 
     def _home_cell(self) -> Column:
@@ -157,33 +166,44 @@ class _PartitionedIndex(NeighbourIndex):
         cells = F.explode(F.array_append(self._other_cells(request), self._home_cell()))
         return self._meet(_numbered(queries).withColumn("_cell", cells), request)
 
+    def roughly_nearest(self, queries: DataFrame, slack: float) -> DataFrame:
+        request = Request(self.k, slack)
+        if not self._thin_cells:
+            return self._at_home(queries, request).drop("_query")
+        is_thin = self._home_cell().isin(self._thin_cells)
+        rough = self._at_home(queries.where(~is_thin), request).drop("_query")
+        return rough.unionByName(self._whole_answers(queries.where(is_thin), request))
+
+    def _nearest_of_all(self) -> Column:
+        return F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})")
+
+    def _at_home(self, queries: DataFrame, request: Request) -> DataFrame:
+        """Number the queries, and add their ``neighbours`` within their own cell."""
+        found = self._meet(_numbered(queries).withColumn("_cell", self._home_cell()), request)
+        if max(self._parts.values()) == 1:
+            return found
+        columns = (F.first(name_sql(name)).alias(name) for name in queries.columns)
+        return found.groupBy("_query").agg(*columns, self._nearest_of_all().alias("neighbours"))
+
     def _whole_answers(self, queries: DataFrame, request: Request) -> DataFrame:
+        """Most queries reach no other cell. They are done at home and never move again."""
         columns = [name_sql(name) for name in queries.columns]
-        nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})"
-        at_home = self._meet(_numbered(queries).withColumn("_cell", self._home_cell()), request)
-        if max(self._parts.values()) > 1:
-            at_home = at_home.groupBy("_query").agg(
-                *(F.expr(f"first({name}) AS {name}") for name in columns),
-                F.expr(f"{nearest} AS neighbours"),
-            )
-        at_home = materialise(at_home)
+        radius = f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf'))"
+        at_home = self._at_home(queries, request).withColumn("radius", F.expr(radius))
+        at_home = materialise(at_home.withColumn("_cells", self._other_cells(request)))
+        done, travelling = (at_home.where(f"size(_cells) {test} 0") for test in "=>")
 
-        visits = at_home.selectExpr(
-            "_query",
-            "features",
-            *(["fold"] if request.other_folds else []),
-            f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf')) AS radius",
-        )
+        fold = ["fold"] if request.other_folds else []
+        visits = travelling.selectExpr("_query", "features", *fold, "radius", "explode(_cells) AS _cell")
         elsewhere = (
-            self._meet(visits.withColumn("_cell", F.explode(self._other_cells(request))), request)
+            self._meet(visits, request)
             .where("size(neighbours) > 0")
             .groupBy("_query")
-            .agg(F.expr(f"{nearest} AS _more"))
-        )
-        merged = f"slice(sort_array(concat(neighbours, _more)), 1, {self.k})"
-        return at_home.join(elsewhere.hint("merge"), "_query", "left").selectExpr(
-            *columns, f"coalesce({merged}, neighbours) AS neighbours"
+            .agg(self._nearest_of_all().alias("_more"))
         )
+        merged = f"coalesce(slice(sort_array(concat(neighbours, _more)), 1, {self.k}), neighbours)"
+        returned = travelling.join(elsewhere.hint("merge"), "_query", "left")
+        return done.select(*columns, "neighbours").union(returned.selectExpr(*columns, merged))
 
     def _meet(self, visits: DataFrame, request: Request) -> DataFrame:
         """Search each visit's ``_cell``, giving one row per visit and part of the cell.

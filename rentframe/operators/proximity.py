@@ -65,7 +65,9 @@ class _StopCells:
             first, last = (f"floor(({centre} {sign} {reach}) / {self._side})" for sign in "-+")
             return F.expr(f"explode(sequence({first}, {last}))")
 
-        probes = locations.withColumn("_row", cells("latitude", self._side))
+        # Locations are tiny beside the pairs that they make, so their size mustn't size the tasks.
+        spread = locations.repartition(locations.sparkSession.sparkContext.defaultParallelism, *_DEGREES)
+        probes = spread.withColumn("_row", cells("latitude", self._side))
         probes = probes.withColumn("_column", cells("longitude", f"{self._side} * {stretch_sql}"))
         return self._lookup.join(probes, "inner").drop("_row", "_column")
 

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from rentframe.models import presets, shapley
 from rentframe.models.dataset import Dataset
-from rentframe.models.forest_growth import ABSOLUTE_ERROR, fit_forest
+from rentframe.models.forest_growth import ABSOLUTE_ERROR, CRITERIA, fit_forest
 from rentframe.models.forest_tuning import tune_forest
 from rentframe.models.knn import KnnModel, tune_knn
 from rentframe.models.linear import LOG_RENT, RENT, LeastSquares
-from rentframe.models.metrics import rank_features, regression_metrics
+from rentframe.models.metrics import rank_features, regression_metrics, residual_table
 from rentframe.operators.rows import labelled, stack, stack_labelled
-from rentframe.plans.knn_study import explain_knn
+from rentframe.plans.forest_study import segment_forest, selected_forest
+from rentframe.plans.knn_study import explain_knn, tune_selected_knn
 from rentframe.plans.segments import MIN_ROWS_FOR_TUNING, named_tables, per_segment
-from rentframe.runtime import run_together
+from rentframe.runtime import materialise, run_together
 
 RANKED_FEATURES = 10
 
@@ -56,6 +57,34 @@ def compare_rent_models(spark: SparkSession, landed_table: str, nonlanded_table:
     return scores.withColumn("rank_no", F.row_number().over(by_error))
 
 
+def tuned_model_residuals(spark: SparkSession, landed_table: str, nonlanded_table: str) -> DataFrame:
+    """Give the test predictions, residuals and axis range of the studies' tuned models, for plots."""
+
+    def residuals(segment: str, data: Dataset) -> DataFrame:
+        scaled = data.scaled()
+        models = {
+            ("knn", "all"): lambda: tune_knn(scaled, presets.NEIGHBOUR_COUNTS)[0],
+            ("knn", "selected"): lambda: tune_selected_knn(segment, scaled)[0],
+            ("forest", "all"): lambda: segment_forest(segment, data, list(CRITERIA))[0],
+            ("forest", "selected"): lambda: selected_forest(segment, data),
+        }
+
+        def diagnose(model: str, feature_set: str) -> DataFrame:
+            scored = models[model, feature_set]().predict(data.spread().test)
+            scored = materialise(scored.select("lease_id", "split", "rent", "predicted"))
+            return labelled(residual_table(scored), model=model, feature_set=feature_set)
+
+        return stack(run_together(spark, *(partial(diagnose, *labels) for labels in models)))
+
+    return per_segment(
+        named_tables(spark, landed_table, nonlanded_table),
+        residuals,
+        "model string, feature_set string, lease_id bigint, rent double, predicted double, "
+        "residual double, axis_min double, axis_max double",
+        MIN_ROWS_FOR_TUNING,
+    )
+
+
 class _Trial(NamedTuple):
     """A tuned model's test predictions, its settings, and a way to ask for its importances."""
 

@@ -18,7 +18,7 @@ from rentframe.operators.ranking import with_rank
 from rentframe.operators.rows import stack_labelled
 from rentframe.runtime import run_together
 from rentframe.sources.csv_files import read_csv
-from rentframe.sources.tables import replace_table
+from rentframe.sources.tables import PARQUET, Storage, replace_table
 
 BUFFERS_KM = {"stops_1km": 1.0, "stops_300m": 0.3}
 
@@ -61,7 +61,11 @@ def model_inputs(leases: DataFrame, quartiles: DataFrame) -> dict[str, DataFrame
 
 
 def build_model_tables(
-    leases: DataFrame, quartiles: DataFrame, landed_table: str, nonlanded_table: str
+    leases: DataFrame,
+    quartiles: DataFrame,
+    landed_table: str,
+    nonlanded_table: str,
+    storage: Storage = PARQUET,
 ) -> DataFrame:
     """Replace both model tables from cleaned leases with stop counts, and return them stacked.
 
@@ -73,5 +77,6 @@ def build_model_tables(
         leases = numbered.withColumnRenamed("rank_no", "lease_id")
     names = {LANDED: landed_table, NONLANDED: nonlanded_table}
     inputs = model_inputs(leases, quartiles)
-    run_together(spark, *(partial(replace_table, inputs[s], name) for s, name in names.items()))
+    writes = (partial(replace_table, inputs[s], name, storage=storage) for s, name in names.items())
+    run_together(spark, *writes)
     return stack_labelled("segment", {s: spark.table(name) for s, name in names.items()})

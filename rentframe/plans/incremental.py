@@ -23,7 +23,7 @@ from rentframe.plans.extract import (
 from rentframe.runtime import materialise, run_together
 from rentframe.sources.json_feeds import FETCH_ORDER, LEASE_FEED, MEDIAN_FEED
 from rentframe.sources.quarantine import quarantine
-from rentframe.sources.tables import Resolver, merge_into, read_folder
+from rentframe.sources.tables import Resolver, merge_into, read_merged
 
 MERGED_LEASES = f"{schemas.FEED_POSITION}, slice_id bigint, {schemas.CLEAN_LEASE}"
 LEASE_TOTALS = "ref_period string, slice_id bigint, doc_id bigint, leases bigint, total_rent double"
@@ -88,7 +88,7 @@ def _rows_of_latest_receipts(stored: DataFrame, updates: DataFrame) -> DataFrame
 
 def read_merged_leases(spark: SparkSession, table_folder: str) -> DataFrame:
     """Read the leases of a table that ``merge_lease_batch`` maintains."""
-    return read_folder(spark, table_folder, MERGED_LEASES).where("lease_pos IS NOT NULL")
+    return read_merged(spark, table_folder, MERGED_LEASES).where("lease_pos IS NOT NULL")
 
 
 def merge_lease_totals(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.models import presets, shapley
 from rentframe.models.dataset import Dataset
 from rentframe.models.knn import KnnModel, KnnScore, tune_knn
@@ -27,13 +30,21 @@ def tune_selected_knn(segment: str, data: Dataset) -> tuple[KnnModel, KnnScore]:
 
 
 def knn_rent_study(
-    spark: SparkSession, landed_table: str, nonlanded_table: str, output_folder: str
+    spark: SparkSession,
+    landed_table: str,
+    nonlanded_table: str,
+    output_folder: str,
+    landed_features: Sequence[str] = presets.KNN_SELECTED_FEATURES[LANDED],
+    nonlanded_features: Sequence[str] = presets.KNN_SELECTED_FEATURES[NONLANDED],
+    neighbour_counts: Sequence[int] = presets.NEIGHBOUR_COUNTS,
+    selected_neighbour_counts: Sequence[int] = presets.SELECTED_NEIGHBOUR_COUNTS,
 ) -> DataFrame:
     """Tune a nearest-neighbour model per segment on all and on selected features, and score both.
 
     Test predictions with their errors, and the Shapley importances of the models on all features,
-    go to ``output_folder``.
+    go to ``output_folder``. Read those importances, and pass your own selection to the next run.
     """
+    selected = {LANDED: landed_features, NONLANDED: nonlanded_features}
 
     def study(segment: str, data: Dataset) -> DataFrame:
         data = data.scaled()
@@ -49,14 +60,15 @@ def knn_rent_study(
             segments.write_findings(output_folder, {"segment": segment}, importances=importances)
 
         def on_all_features() -> DataFrame:
-            model, best = tune_knn(data, presets.NEIGHBOUR_COUNTS)
+            model, best = tune_knn(data, neighbour_counts)
             report, _ = run_together(
                 spark, lambda: evaluate("all", model, best), lambda: explain(model)
             )
             return report
 
         def on_selected_features() -> DataFrame:
-            return evaluate("selected", *tune_selected_knn(segment, data))
+            fewer = data.with_features(selected[segment])
+            return evaluate("selected", *tune_knn(fewer, selected_neighbour_counts))
 
         return stack(run_together(spark, on_all_features, on_selected_features))
 

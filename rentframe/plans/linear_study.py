@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from rentframe.functions.fields import LANDED
 from rentframe.models import diagnostics, linear, presets
 from rentframe.models.dataset import Dataset
 from rentframe.models.linear import LOG_RENT, RENT, TARGETS, LeastSquares, LinearFit, LinearModel
-from rentframe.models.metrics import metric_columns
+from rentframe.models.metrics import metric_columns, regression_metrics
 from rentframe.operators.profiling import correlations, pair_histograms
 from rentframe.operators.quartiles import missing_counts
 from rentframe.plans.enrichment import split_segments
@@ -77,18 +77,61 @@ def _fit_findings(data: Dataset, fits: Mapping[str, LinearFit]) -> dict[str, Dat
     }
 
 
+def _variants(problem: LeastSquares) -> dict[str, LinearFit]:
+    fits = {target: problem.fit(target) for target in TARGETS}
+    return fits | {SELECTED: problem.eliminate_backward(LOG_RENT).final}
+
+
+def _problem(data: Dataset, scaled: bool, targets: Sequence[str] = tuple(TARGETS)) -> LeastSquares:
+    """Scaling turns a constant feature into 0. Unscaled, it would pass for part of the intercept."""
+    if scaled:
+        return LeastSquares.of(data.train, data.scaled().encoder, targets)
+    return LeastSquares.of(data.train, data.encoder, targets).without_constants()
+
+
+def linear_effects(
+    spark: SparkSession,
+    landed_table: str,
+    nonlanded_table: str,
+    output_folder: str,
+    scaled: bool = False,
+) -> DataFrame:
+    """Give the effect on rent of a unit of each feature, with its uncertainty and the test errors.
+
+    The models are those of ``linear_rent_study``. If ``scaled``, the unit is the feature's range.
+    Coefficients, fit summaries and training residuals go to ``output_folder``.
+    """
+
+    def effects(segment: str, data: Dataset) -> DataFrame:
+        fits = _variants(_problem(data, scaled))
+        findings = _fit_findings(data, fits)
+        write_findings(output_folder, {"segment": segment}, **findings)
+        scored = _predictions(data.test, {name: fit.model for name, fit in fits.items()})
+        errors = regression_metrics(scored, ["variant"], "truth", "fitted")
+        errors = errors.selectExpr("variant", "mae AS test_mae", "rmse AS test_rmse")
+        return findings["coefficients"].join(errors, "variant")
+
+    return per_segment(
+        named_tables(spark, landed_table, nonlanded_table),
+        effects,
+        "variant string, term string, coefficient double, std_error double, p_value double, "
+        "ci_low double, ci_high double, test_mae double, test_rmse double",
+    )
+
+
 def linear_rent_study(
     spark: SparkSession,
     landed_table: str,
     nonlanded_table: str,
     output_folder: str,
     rescale_test: bool = False,
+    scaled: bool = True,
 ) -> DataFrame:
     """Fit rent, log rent and a backward-selected model per segment, and score them on both splits.
 
     Correlations, pair histograms, coefficients, fit summaries, training residuals and the largest
-    coefficients go to ``output_folder``. ``rescale_test`` scales the test rows to their own range;
-    that distorts the scores, and is there to reproduce analyses that did so.
+    coefficients go to ``output_folder``. If features are ``scaled``, ``rescale_test`` scales the
+    test rows to their own range; that distorts the scores, and reproduces analyses that did so.
     """
     tables = named_tables(spark, landed_table, nonlanded_table)
 
@@ -102,14 +145,11 @@ def linear_rent_study(
         )
 
     def model(segment: str, data: Dataset) -> DataFrame:
-        data = data.scaled()
-        problem = LeastSquares.of(data.train, data.encoder)
-        fits = {target: problem.fit(target) for target in TARGETS}
-        fits[SELECTED] = problem.eliminate_backward(LOG_RENT).final
+        fits = _variants(_problem(data, scaled))
         largest = small_table(spark, fits[SELECTED].ranking_rows(), linear.RANKING_SCHEMA)
         findings = _fit_findings(data, fits)
         write_findings(output_folder, {"segment": segment}, top_coefficients=largest, **findings)
-        return _scores(data, fits, rescale_test)
+        return _scores(data, fits, scaled and rescale_test)
 
     def study(segment: str, data: Dataset) -> DataFrame:
         scores, _ = run_together(spark, lambda: model(segment, data), lambda: explore(segment))
@@ -124,6 +164,7 @@ def reporting_linear_study(
     output_folder: str,
     has_ids: bool = False,
     rescale_test: bool = False,
+    scaled: bool = True,
 ) -> DataFrame:
     """Fit rent per segment on the reporting CSV, without quartiles or stop counts, and score it.
 
@@ -152,10 +193,9 @@ def reporting_linear_study(
         return Dataset.prepare(leases, presets.REPORTING_FEATURES[segment])
 
     def model(segment: str, data: Dataset) -> DataFrame:
-        data = data.scaled()
-        fits = {RENT: LeastSquares.of(data.train, data.encoder, [RENT]).fit(RENT)}
+        fits = {RENT: _problem(data, scaled, [RENT]).fit(RENT)}
         write_findings(output_folder, {"segment": segment}, **_fit_findings(data, fits))
-        return _scores(data, fits, rescale_test)
+        return _scores(data, fits, scaled and rescale_test)
 
     scores, _ = run_together(
         spark, lambda: per_segment(tables, model, _SCORES, prepare=prepare), explore

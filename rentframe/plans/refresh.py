@@ -19,7 +19,7 @@ from rentframe.runtime import path_exists, run_together, small_table, touch
 from rentframe.sources.json_feeds import LEASE_FEED, MEDIAN_FEED, read_responses
 from rentframe.sources.quarantine import quarantine
 from rentframe.sources.stop_list import read_stop_files
-from rentframe.sources.tables import read_folder, replace_table
+from rentframe.sources.tables import PARQUET, Storage, read_folder, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ def refresh_rental_contracts(
     table: str,
     run_folder: str,
     radius_m: float = WALKING_RADIUS_M,
+    storage: Storage = PARQUET,
 ) -> DataFrame:
     """Replace the table of cleaned leases, with nearby stop counts, for the published quarters.
 
@@ -83,18 +84,23 @@ def refresh_rental_contracts(
     reuses the stages that it finished; give a new folder to read the feeds afresh.
     """
     leases, stops = stage_rental_contracts(spark, run_date, lease_folder, stop_folder, run_folder)
-    replace_table(with_stop_count(leases, stops, radius_m), table, BY_QUARTER)
+    replace_table(with_stop_count(leases, stops, radius_m), table, BY_QUARTER, storage)
     return spark.table(table).select(*leases.columns, "num_bus_stops")
 
 
 def refresh_median_rentals(
-    spark: SparkSession, run_date: date, median_folder: str, table: str, quarantine_folder: str
+    spark: SparkSession,
+    run_date: date,
+    median_folder: str,
+    table: str,
+    quarantine_folder: str,
+    storage: Storage = PARQUET,
 ) -> DataFrame:
     """Replace the table of published rents per square foot with the feed's latest figures."""
     responses = read_responses(spark, MEDIAN_FEED, median_folder, run_date)
     entries, rejected = current_quartiles(responses)
     quarantine(quarantine_folder, **rejected)
-    replace_table(entries, table)
+    replace_table(entries, table, storage=storage)
     return spark.table(table)
 
 
@@ -117,14 +123,14 @@ def profile_feeds(
     )
 
 
-def load_leases_strictly(raw: DataFrame, table: str) -> DataFrame:
+def load_leases_strictly(raw: DataFrame, table: str, storage: Storage = PARQUET) -> DataFrame:
     """Replace the table only if every lease is readable, and report the failures per field."""
     spark = raw.sparkSession
     failed = cleaning.rejected_fields(cleaning.screen_leases(raw).rejected)
     per_field = failed.groupBy("field_name").agg(F.count("*"), F.min("lease_id")).collect()
     failures = {name: figures for name, *figures in per_field}
     if not failures:
-        replace_table(cleaning.clean_leases(raw, on_error="raise"), table, BY_QUARTER)
+        replace_table(cleaning.clean_leases(raw, on_error="raise"), table, BY_QUARTER, storage)
     table_rows = spark.table(table).count() if spark.catalog.tableExists(table) else 0
     return small_table(
         spark,

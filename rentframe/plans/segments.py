@@ -7,13 +7,12 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rentframe import schemas
 from rentframe.functions.expressions import text_sql
 from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.models.dataset import Dataset, usable_rows
-from rentframe.models.metrics import regression_metrics
+from rentframe.models.metrics import regression_metrics, residual_table
 from rentframe.models.presets import NUMERIC_FEATURES
 from rentframe.models.split import TEST, TRAIN
 from rentframe.operators.rows import stack_labelled
@@ -77,12 +76,12 @@ def write_findings(folder: str, labels: Mapping[str, str], **findings: DataFrame
 
 
 def evaluate_holdout(scored: DataFrame, folder: str, segment: str, feature_set: str) -> DataFrame:
-    """Write a model's test predictions with their errors, and give one row that scores it.
+    """Write a model's test predictions, residuals and axis range, and give one row that scores it.
 
     The row holds ``feature_set``, ``test_rows`` and the figures of ``HOLDOUT_SCHEMA``.
     """
     scored = materialise(scored.select("lease_id", "split", "rent", "predicted"))
-    errors = scored.where(f"split = '{TEST}'").withColumn("error", F.expr("rent - predicted"))
+    errors = residual_table(scored.where(f"split = '{TEST}'"))
     labels = {"segment": segment, "feature_set": feature_set}
     write_findings(folder, labels, predictions=errors.drop("split"))
     return regression_metrics(scored, ["split"]).selectExpr(

@@ -4,16 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.plans import comparison
+from rentframe.plans import ablation, backtest, comparison
 from rentframe.queries.workspace import Workspace
 
 
 def compare_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the linear, nearest-neighbour and forest models against a constant baseline."""
-    return comparison.compare_rent_models(spark, *Workspace(spark, data_dir).model_table_names())
+    with Workspace(spark, data_dir) as work:
+        return comparison.compare_rent_models(spark, *work.model_table_names())
 
 
 def refit_on_ranked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retune each model on its own ten best features, and compare test errors before and after."""
-    tables = Workspace(spark, data_dir).model_table_names()
-    return comparison.refit_on_ranked_features(spark, *tables)
+    with Workspace(spark, data_dir) as work:
+        return comparison.refit_on_ranked_features(spark, *work.model_table_names())
+
+
+def tuned_model_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the held-out predictions and residuals of the tuned neighbour and forest models."""
+    with Workspace(spark, data_dir) as work:
+        return comparison.tuned_model_residuals(spark, *work.model_table_names())
+
+
+def feature_ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what stop counts, districts and published medians each add to the rent models."""
+    with Workspace(spark, data_dir) as work:
+        return ablation.feature_ablation_study(spark, *work.model_table_names())
+
+
+def backtest_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every quarter with a log rent model trained on the twelve quarters before it."""
+    with Workspace(spark, data_dir) as work:
+        return backtest.backtest_rent_model(spark, *work.model_table_names())

@@ -14,7 +14,7 @@ def _train_then_score(work: Workspace, kind: str) -> DataFrame:
     model_folder = work.folder("models")
     inputs, _ = run_together(
         work.spark,
-        lambda: model_inputs(work.leases_with_stops(), work.read("rent_quartiles")),
+        lambda: model_inputs(work.model_leases(), work.read("rent_quartiles")),
         lambda: scoring.save_models(work.model_tables(), model_folder, kind),
     )
     return scoring.score_leases(inputs, model_folder, work.folder("scored"), kind)

@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe import schemas
 from rentframe.models.dataset import Dataset, usable_rows
-from rentframe.models.features import Encoder
+from rentframe.models.features import nonzero_features
 from rentframe.models.metrics import regression_metrics
 from rentframe.models.presets import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from rentframe.operators.rows import stack_labelled
 from rentframe.plans import enrichment
 from rentframe.plans.segments import per_segment
 from rentframe.queries.workspace import Workspace
-from rentframe.runtime import run_together
+from rentframe.runtime import stored
 from rentframe.sources.tables import read_input
 
 
 def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the landed and non-landed model tables from leases, stops and quartiles."""
-    work = Workspace(spark, data_dir)
-    tables = enrichment.build_model_tables(
-        work.leases_with_stops(),
-        work.read("rent_quartiles"),
-        work.table("landed_data"),
-        work.table("nonlanded_data"),
-    )
-    lease_columns = schemas.column_names(schemas.CLEAN_LEASE)
-    return tables.select("segment", "lease_id", *lease_columns, "num_bus_stops", "median_psf")
+    columns = ["lease_id", *schemas.column_names(schemas.CLEAN_LEASE), "num_bus_stops", "median_psf"]
+    with Workspace(spark, data_dir) as work:
+        tables = enrichment.build_model_tables(
+            work.model_leases(),
+            work.read("rent_quartiles"),
+            work.table("landed_data"),
+            work.table("nonlanded_data"),
+        )
+        return stored(tables.select("segment", *columns))
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +37,13 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def encode(segment: str) -> DataFrame:
         leases = usable_rows(tables[segment], NUMERIC_FEATURES[segment])
-        encoder = Encoder.learn(leases, NUMERIC_FEATURES[segment], CATEGORICAL_FEATURES)
-        return encoder.unpivot(leases, ["lease_id"], "feature_value").where("feature_value != 0")
+        return nonzero_features(leases, ["lease_id"], NUMERIC_FEATURES[segment], CATEGORICAL_FEATURES)
+
+    return stack_labelled("segment", {segment: encode(segment) for segment in tables})
+
 
-    encoded = run_together(spark, *(partial(encode, segment) for segment in tables))
-    return stack_labelled("segment", dict(zip(tables, encoded)))
+def _without_levels(segment: str, table: DataFrame) -> Dataset:
+    return Dataset.prepare(usable_rows(table, NUMERIC_FEATURES[segment]), [], [])
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
         return data.rows.withColumns({f"fold{count}": data.split.fold(count) for count in (10, 5)})
 
     schema = "lease_id bigint, split string, fold10 int, fold5 int"
-    return per_segment(Workspace(spark, data_dir).model_tables(), assign, schema, min_train_rows=0)
+    return per_segment(Workspace(spark, data_dir).model_tables(), assign, schema, 0, _without_levels)
 
 
 def scale_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def sample_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return stack_labelled("sample_role", samples)
 
     schema = "sample_role string, lease_id bigint, rent double"
-    return per_segment(Workspace(spark, data_dir).model_tables(), draw, schema, min_train_rows=0)
+    return per_segment(Workspace(spark, data_dir).model_tables(), draw, schema, 0, _without_levels)
 
 
 def baseline_rent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,5 +97,6 @@ def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_rent_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole forest study and give each forest's settings and scores."""
-    work = Workspace(spark, data_dir)
-    return forest_study.forest_rent_study(spark, *work.model_table_names(), work.folder("study"))
+    with Workspace(spark, data_dir) as work:
+        tables = work.model_table_names()
+        return forest_study.forest_rent_study(spark, *tables, work.folder("study"))

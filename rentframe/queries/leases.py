@@ -35,10 +35,10 @@ def rejected_lease_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_lease_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extract into an empty table, all or nothing, and report the failures per field."""
-    work = Workspace(spark, data_dir)
-    table = work.table("leases")
-    spark.sql(f"CREATE TABLE {table} (lease_id bigint, {schemas.CLEAN_LEASE}) USING parquet")
-    return load_leases_strictly(work.read("raw_leases"), table)
+    with Workspace(spark, data_dir) as work:
+        table = work.table("leases")
+        spark.sql(f"CREATE TABLE {table} (lease_id bigint, {schemas.CLEAN_LEASE}) USING parquet")
+        return load_leases_strictly(work.read("raw_leases"), table)
 
 
 def first_leases(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

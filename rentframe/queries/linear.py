@@ -22,17 +22,23 @@ def _scaled_problem(data: Dataset) -> LeastSquares:
 
 def linear_rent_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole linear study and give each model's scores on training and test leases."""
-    work = Workspace(spark, data_dir)
-    return linear_study.linear_rent_study(spark, *work.model_table_names(), work.folder("study"))
+    with Workspace(spark, data_dir) as work:
+        tables = work.model_table_names()
+        return linear_study.linear_rent_study(spark, *tables, work.folder("study"))
+
+
+def unscaled_linear_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the effect on rent of one square foot, bus stop, year or district, with test errors."""
+    with Workspace(spark, data_dir) as work:
+        return linear_study.linear_effects(spark, *work.model_table_names(), work.folder("study"))
 
 
 def bi_linear_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reporting CSV, run the linear study on it and give each segment's scores."""
-    work = Workspace(spark, data_dir)
-    write_csv(with_quartiles(work.leases(), work.read("rent_quartiles")), work.folder("report"))
-    return linear_study.reporting_linear_study(
-        spark, work.folder("report"), work.folder("study"), has_ids=True
-    )
+    with Workspace(spark, data_dir) as work:
+        csv = work.passing_folder("report")
+        write_csv(with_quartiles(work.leases(), work.read("rent_quartiles")), csv)
+        return linear_study.reporting_linear_study(spark, csv, work.folder("study"), has_ids=True)
 
 
 def feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,5 +115,6 @@ def knn_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_rent_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nearest-neighbour study and give each tuned model's settings and scores."""
-    work = Workspace(spark, data_dir)
-    return knn_study.knn_rent_study(spark, *work.model_table_names(), work.folder("study"))
+    with Workspace(spark, data_dir) as work:
+        tables = work.model_table_names()
+        return knn_study.knn_rent_study(spark, *tables, work.folder("study"))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.operators.rows import labelled, stack, stack_labelled
-from rentframe.plans import exports, incremental, refresh
+from rentframe.plans import exports, incremental, refresh, warehouse
 from rentframe.queries.workspace import Workspace
-from rentframe.runtime import materialise
-from rentframe.sources.tables import read_folder
+from rentframe.runtime import materialise, stored
+from rentframe.sources.tables import Storage, read_merged
 from rentframe.streaming.replay import arrival_batches
 
 # Scheduled run dates: leases are refreshed on the 20th of a month, quartiles on the 1st.
@@ -22,9 +23,8 @@ QUARTILE_RUN = date(2024, 5, 1)
 class _MonthlyRefresh:
     """The monthly job, set up to run any number of times into one table."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        work = Workspace(spark, data_dir)
-        self.spark, self.inputs = spark, work.landed("lease_feed", "stop_feed")
+    def __init__(self, work: Workspace):
+        self.spark, self.inputs = work.spark, work.landed("lease_feed", "stop_feed")
         self.table, self.run_folder = work.table("rental_contracts"), work.folder("runs")
 
     def stage(self, run_date: date) -> None:
@@ -51,75 +51,81 @@ def refresh_rental_contracts(
     spark: SparkSession, data_dir: str, run_date: date = MAY_RUN
 ) -> DataFrame:
     """Publish the cleaned leases of the twelve current quarters with their nearby stop counts."""
-    return _MonthlyRefresh(spark, data_dir).run(run_date)
+    with Workspace(spark, data_dir) as work:
+        return stored(_MonthlyRefresh(work).run(run_date))
 
 
 def refresh_window_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh one table in April and again in August, and total its quarters after each run."""
-    job, snapshots = _MonthlyRefresh(spark, data_dir), []
-    for run_date in (APRIL_RUN, AUGUST_RUN):
-        job.run(run_date)
-        snapshots.append(labelled(job.totals(), run_date=run_date))
+    with Workspace(spark, data_dir) as work:
+        job, snapshots = _MonthlyRefresh(work), []
+        for run_date in (APRIL_RUN, AUGUST_RUN):
+            job.run(run_date)
+            snapshots.append(labelled(job.totals(), run_date=run_date))
     return stack(snapshots)
 
 
 def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the April table while May's refresh stands unfinished, and again once it is resumed."""
-    job = _MonthlyRefresh(spark, data_dir)
-    job.run(APRIL_RUN)
-    job.stage(MAY_RUN)
-    stopped = job.totals()
-    job.run(MAY_RUN)
-    return stack_labelled("phase", {"stopped": stopped, "resumed": job.totals()})
+    with Workspace(spark, data_dir) as work:
+        job = _MonthlyRefresh(work)
+        job.run(APRIL_RUN)
+        job.stage(MAY_RUN)
+        stopped = job.totals()
+        job.run(MAY_RUN)
+        return stack_labelled("phase", {"stopped": stopped, "resumed": job.totals()})
 
 
 def refresh_median_rentals(
     spark: SparkSession, data_dir: str, run_date: date = QUARTILE_RUN
 ) -> DataFrame:
     """Publish the rents per square foot by project and quarter as they stood on the run date."""
-    work = Workspace(spark, data_dir)
-    return refresh.refresh_median_rentals(
-        spark,
-        run_date,
-        *work.landed("median_feed"),
-        work.table("median_rentals"),
-        work.folder("quarantine"),
-    )
+    with Workspace(spark, data_dir) as work:
+        places = *work.landed("median_feed"), work.table("median_rentals"), work.folder("quarantine")
+        return stored(refresh.refresh_median_rentals(spark, run_date, *places))
+
+
+def publish_warehouse(spark: SparkSession, data_dir: str, run_date: date = AUGUST_RUN) -> DataFrame:
+    """Publish the lease, quartile, stop and model tables as ORC, and total their quarters."""
+    with Workspace(spark, data_dir) as work:
+        feeds = work.landed("lease_feed", "median_feed", "stop_feed")
+        target = work.database, work.folder("runs"), Storage("orc")
+        return materialise(warehouse.publish_warehouse(spark, run_date, *feeds, *target))
 
 
 def extract_and_profile_feeds(
     spark: SparkSession, data_dir: str, run_date: date = AUGUST_RUN
 ) -> DataFrame:
     """Report the size and completeness of the two tables that a refresh would publish."""
-    work = Workspace(spark, data_dir)
-    return refresh.profile_feeds(spark, run_date, *work.landed("lease_feed", "median_feed"))
+    with Workspace(spark, data_dir) as work:
+        return refresh.profile_feeds(spark, run_date, *work.landed("lease_feed", "median_feed"))
 
 
-def _export_folders(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:
-    work = Workspace(spark, data_dir)
-    return [*work.landed(*archives), work.folder("export"), work.folder("quarantine")]
+def _exported(work: Workspace, job: Callable[..., DataFrame], *archives: str) -> DataFrame:
+    with work:
+        return job(work.spark, *work.landed(*archives), *map(work.folder, ("export", "quarantine")))
 
 
 def export_merged_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest leases with their project's quartiles as CSV."""
-    folders = _export_folders(spark, data_dir, "lease_feed", "median_feed")
-    return exports.export_merged_leases(spark, *folders)
+    work = Workspace(spark, data_dir)
+    return _exported(work, exports.export_merged_leases, "lease_feed", "median_feed")
 
 
 def build_bi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reporting CSV, of cleaned leases with quartiles, straight from both feeds."""
-    folders = _export_folders(spark, data_dir, "lease_feed", "median_feed")
-    return exports.build_reporting_table(spark, *folders)
+    work = Workspace(spark, data_dir)
+    return _exported(work, exports.build_reporting_table, "lease_feed", "median_feed")
 
 
 def transform_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the handed-over CSV files into the reporting CSV."""
-    return exports.transform_merged_csv(spark, *_export_folders(spark, data_dir, "merged_csv"))
+    return _exported(Workspace(spark, data_dir), exports.transform_merged_csv, "merged_csv")
 
 
 def export_bus_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the XML stop list into a CSV with one position per stop name."""
-    return exports.export_bus_stops(spark, *_export_folders(spark, data_dir, "stop_feed"))
+    return _exported(Workspace(spark, data_dir), exports.export_bus_stops, "stop_feed")
 
 
 def merge_refetched_leases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,4 +143,4 @@ def upsert_quartile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.folder("history")
     for number, batch in enumerate(arrival_batches(work.read("median_feed"), "doc_id")):
         incremental.upsert_quartile_batch(batch, table, work.folder("quarantine"), number)
-    return read_folder(spark, table, incremental.QUARTILE_HISTORY)
+    return read_merged(spark, table, incremental.QUARTILE_HISTORY)

@@ -47,3 +47,8 @@ def lease_quartile_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_district_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles of rent per square foot per district and quarter, without sorting."""
     return market.approximate_district_quartiles(Workspace(spark, data_dir).leases())
+
+
+def rent_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow median rent per square foot by segment, district and project over the quarters."""
+    return market.rent_trends(Workspace(spark, data_dir).leases())

@@ -13,7 +13,7 @@ from rentframe.plans.incremental import LEASE_TOTALS
 from rentframe.plans.scoring import LOG_LINEAR, save_models
 from rentframe.queries.workspace import Workspace
 from rentframe.sources.landing import land_responses
-from rentframe.sources.tables import read_folder
+from rentframe.sources.tables import read_folder, read_merged
 from rentframe.streaming import jobs
 from rentframe.streaming.replay import arrival_batches, land_parquet, replay
 from rentframe.streaming.setup import StreamSetup
@@ -23,45 +23,46 @@ def _replayed(
     work: Workspace,
     source: str,
     job: Callable[[SparkSession, StreamSetup], StreamingQuery],
-    table_schema: str,
-) -> DataFrame:
-    """Stream a table, whose first column is its arrival order, and read the job's table."""
+) -> str:
+    """Stream a table, whose first column is its arrival order, and give the job's table folder."""
     rows = work.read(source)
-    setup = StreamSetup(work.folder("inbox"), work.folder("table"), work.folder("stream"))
+    setup = StreamSetup(work.passing_folder("inbox"), work.folder("table"), work.folder("stream"))
     land = land_responses if source == "lease_feed" else land_parquet
-    replay(arrival_batches(rows, rows.columns[0]), land, partial(job, work.spark), setup)
-    return read_folder(work.spark, setup.table_folder, table_schema)
+    with work:
+        replay(arrival_batches(rows, rows.columns[0]), land, partial(job, work.spark), setup)
+    return setup.table_folder
 
 
 def stream_lease_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest lease documents as they land, appending their cleaned leases exactly once."""
     work = Workspace(spark, data_dir)
-    return _replayed(work, "lease_feed", jobs.ingest_leases, jobs.INGESTED_LEASES)
+    return read_folder(spark, _replayed(work, "lease_feed", jobs.ingest_leases), jobs.INGESTED_LEASES)
 
 
 def stream_current_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep lease counts and rent totals current while quarters are fetched again."""
     work = Workspace(spark, data_dir)
-    return _replayed(work, "lease_feed", jobs.track_lease_totals, LEASE_TOTALS)
+    return read_merged(spark, _replayed(work, "lease_feed", jobs.track_lease_totals), LEASE_TOTALS)
 
 
 def stream_enrich_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean leases as they arrive and add their quartiles and nearby stop counts."""
     work = Workspace(spark, data_dir)
     job = partial(jobs.enrich_leases, stops=work.stops(), quartiles=work.read("rent_quartiles"))
-    return _replayed(work, "raw_leases", job, jobs.ENRICHED_LEASES)
+    return read_folder(spark, _replayed(work, "raw_leases", job), jobs.ENRICHED_LEASES)
 
 
 def stream_district_month_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly lease counts and rents per district current, however late leases arrive."""
     work = Workspace(spark, data_dir)
-    return _replayed(work, "raw_leases", jobs.track_district_rents, jobs.DISTRICT_MONTHS)
+    folder = _replayed(work, "raw_leases", jobs.track_district_rents)
+    return read_merged(spark, folder, jobs.DISTRICT_MONTHS)
 
 
 def stream_first_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the list of distinct bus stops while stop records arrive."""
     work = Workspace(spark, data_dir)
-    return _replayed(work, "raw_stops", jobs.track_first_stops, jobs.FIRST_STOPS)
+    return jobs.read_first_stops(spark, _replayed(work, "raw_stops", jobs.track_first_stops))
 
 
 def stream_rent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +70,5 @@ def stream_rent_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     save_models({NONLANDED: work.read("nonlanded_data")}, work.folder("models"), LOG_LINEAR)
     job = partial(jobs.score_rents, model_folder=work.folder("models"))
-    return jobs.error_by_quarter(_replayed(work, "nonlanded_data", job, jobs.SCORED_LEASES))
+    scored = read_folder(spark, _replayed(work, "nonlanded_data", job), jobs.SCORED_LEASES)
+    return jobs.error_by_quarter(scored)

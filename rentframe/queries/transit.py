@@ -10,7 +10,7 @@ from rentframe.operators.cleaning import property_positions
 from rentframe.plans import enrichment
 from rentframe.plans.extract import current_stops
 from rentframe.queries.workspace import Workspace
-from rentframe.runtime import run_together
+from rentframe.runtime import run_together, stored
 from rentframe.sources.csv_files import write_csv
 from rentframe.sources.tables import read_input, replace_table
 
@@ -65,14 +65,14 @@ def stop_buffer_pairs(spark: SparkSession, data_dir: str, km: float = 0.3) -> Da
 
 def stop_buffer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish leases and stops, then count the stops in each lease's 1 km and 300 m buffer."""
-    work = Workspace(spark, data_dir)
-    table, stop_folder = work.table("leases"), work.folder("stops")
-    stops = work.stops().selectExpr("details AS bus_stop_id", "latitude", "longitude")
-    run_together(
-        spark, lambda: replace_table(work.leases(), table), lambda: write_csv(stops, stop_folder)
-    )
-    counted = enrichment.count_stops_in_buffers(spark, table, stop_folder)
-    return counted.select("lease_id", "longitude", "latitude", *enrichment.BUFFERS_KM)
+    with Workspace(spark, data_dir) as work:
+        table, folder = work.table("leases"), work.folder("stops")
+        stops = work.stops().selectExpr("details AS bus_stop_id", "latitude", "longitude")
+        run_together(
+            spark, lambda: replace_table(work.leases(), table), lambda: write_csv(stops, folder)
+        )
+        counted = enrichment.count_stops_in_buffers(spark, table, folder)
+        return stored(counted.select("lease_id", "longitude", "latitude", *enrichment.BUFFERS_KM))
 
 
 def nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:

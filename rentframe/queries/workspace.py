@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.operators.cleaning import clean_leases
-from rentframe.operators.proximity import first_stop_per_name
+from rentframe.operators.proximity import first_stop_per_name, with_stop_count
 from rentframe.plans.enrichment import clean_with_stop_count
-from rentframe.runtime import run_together, scratch_folder, unique_name
+from rentframe.runtime import discard_scratch, run_together, scratch_folder, stored, unique_name
 from rentframe.sources.landing import land_files, land_responses
 from rentframe.sources.tables import read_input, scratch_database
 
-_WHOLE_FILES = {"stop_feed": ("doc_id", "xml"), "merged_csv": ("file_id", "csv")}
+_WHOLE_FILES = {"stop_feed": "doc_id", "merged_csv": "file_id"}
 
 
 class Workspace:
-    """Reads from ``data_dir`` and writes only to a folder and a database of its own."""
+    """Reads from ``data_dir`` and writes only to folders and a database of its own.
+
+    Leaving it as a context releases its views, its database and its copies of the input. Only
+    what the job wrote to ``folder`` stays, so a result must not depend on anything else.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
+        self._releases = ExitStack()
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._releases.close()
 
     def read(self, table: str) -> DataFrame:
         """Read an input table."""
@@ -39,6 +51,10 @@ class Workspace:
         """Give the cleaned leases with their number of nearby stops."""
         return clean_with_stop_count(self.read("raw_leases"), self.stops())
 
+    def model_leases(self) -> DataFrame:
+        """Like ``leases_with_stops``, but cleaned only once however often they are read."""
+        return with_stop_count(stored(self.leases()), self.stops())
+
     def model_tables(self) -> dict[str, DataFrame]:
         """Give each segment's model table."""
         return {segment: self.read(f"{segment}_data") for segment in (LANDED, NONLANDED)}
@@ -49,27 +65,34 @@ class Workspace:
         for segment, table in self.model_tables().items():
             names.append(unique_name(f"{segment}_data"))
             table.createTempView(names[-1])
+            self._releases.callback(self.spark.catalog.dropTempView, names[-1])
         return names
 
     def folder(self, name: str) -> str:
         """Give the path of a scratch folder."""
         return f"{self._root}/{name}"
 
+    def passing_folder(self, name: str) -> str:
+        """Give the path of a scratch folder that is released with the workspace."""
+        folder = scratch_folder(self.spark, name)
+        self._releases.callback(discard_scratch, self.spark, folder)
+        return folder
+
     def table(self, name: str) -> str:
         """Give the full name of a scratch table."""
-        return f"{self._database}.{name}"
+        return f"{self.database}.{name}"
 
     def landed(self, *archives: str) -> list[str]:
         """Restore archived deliveries as the files in which they landed, and give the folders."""
 
         def restore(archive: str, folder: str) -> str:
             if archive in _WHOLE_FILES:
-                land_files(self.read(archive), *_WHOLE_FILES[archive], folder)
+                land_files(self.read(archive), _WHOLE_FILES[archive], folder)
             else:
                 land_responses(self.read(archive), folder)
             return folder
 
-        steps = [partial(restore, archive, self.folder(archive)) for archive in archives]
+        steps = [partial(restore, archive, self.passing_folder(archive)) for archive in archives]
         return run_together(self.spark, *steps)
 
     @cached_property
@@ -77,5 +100,8 @@ class Workspace:
         return scratch_folder(self.spark, "query")
 
     @cached_property
-    def _database(self) -> str:
-        return scratch_database(self.spark, "query")
+    def database(self) -> str:
+        """The name of the scratch database."""
+        name = scratch_database(self.spark, "query")
+        self._releases.callback(self.spark.sql, f"DROP DATABASE {name} CASCADE")
+        return name

@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _checkpoint_lock = threading.Lock()
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +47,9 @@ def unique_name(stem: str) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path below the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
+    _own_folders.add(folder)
+    return folder
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -59,11 +63,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """Give the operating system's path for a ``file:`` location, and None for any other kind."""
+def last_path(spark: SparkSession, pattern: str) -> str | None:
+    """Give the path that sorts last among those that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    found = file_system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file from any file system that Spark can read."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which gets its name only once it is complete."""
     file_system, location = _resolve(spark, path)
-    address = file_system.makeQualified(location).toUri()
-    return address.getPath() if address.getScheme() == "file" else None
+    draft = location.suffix(unique_name(".draft"))
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"can't publish {path}")
+
+
+def discard_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``scratch_folder`` has handed out in this run; any other is refused."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} is not a scratch folder of this run")
+    _own_folders.remove(folder)
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -89,6 +119,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a compressed table in the shared folder and read them from there.
+
+    Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     in_callers_job_group = inheritable_thread_target(spark)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentframe import schemas
+from rentframe.functions.expressions import evaluated_once
 from rentframe.operators.rows import Screened
-from rentframe.sources.landing import file_number
+from rentframe.sources.landing import file_identity
 
 # Quotes are doubled and a backslash is plain text. Naming the line end keeps Spark from rewriting
 # line breaks inside quoted fields.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
 
 # A file with line breaks inside fields can't be split, so its size bounds a reading task.
 RECORDS_PER_FILE = 1_000_000
 
+# A quote opens a field only at its start.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder's content with CSV files. Null and empty text are both an empty field."""
@@ -38,22 +43,49 @@ def read_delivered_csv(spark: SparkSession, folder: str, text_schema: str) -> Da
     """Read other people's CSV files as text, with LF or CRLF line ends and blank lines.
 
     Each record gains its ``file_id``. One with too few or too many fields also has its raw text in
-    ``malformed_record``; see ``screen_records``.
+    ``malformed_record``; see ``screen_records``. Records are told apart before Spark's parser sees
+    them, as it would confuse line ends inside and outside quotes, and fail on a very wide record.
     """
-    *leading, last = schemas.column_names(text_schema)
-    reader = spark.read.schema(f"{text_schema}, malformed_record string")
-    records = reader.options(**_DIALECT, columnPruning=False).csv(
-        folder,
-        multiLine=True,
-        recursiveFileLookup=True,
-        columnNameOfCorruptRecord="malformed_record",
+    width = len(schemas.column_names(text_schema))
+    is_whole = F.col("record").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    fields = F.when(F.col("is_whole"), F.from_csv("record", text_schema, _QUOTING))
+    return (
+        _records(spark, folder)
+        .withColumn("is_whole", is_whole)
+        .withColumn("fields", evaluated_once(fields))
+        .selectExpr("file_id", "fields.*", "if(is_whole, NULL, record) AS malformed_record")
+    )
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Join the lines of each file into records, leaving out blank lines and the header."""
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        *file_identity("file_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "value",
     )
-    blank_line = rf"malformed_record RLIKE r'\A\s*\z' AND coalesce({leading[0]}, '\r') = '\r'"
-    return records.where(f"({blank_line}) IS NOT TRUE").select(
-        file_number("file_id"),
-        *leading,
-        F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
-        "malformed_record",
+    # Whether a line ends inside quotes, if it begins outside them and if it begins inside.
+    line, closed = F.col("value"), rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+    ends_open = {
+        "opens": line.contains('"') & ~line.rlike(closed),
+        "stays_open": ~line.contains('"') | ~F.concat(F.lit('"'), line).rlike(closed),
+    }
+
+    # So a line keeps the state, flips it or sets it. Flips count from the last line that set it.
+    in_file = Window.partitionBy("path", "file_id").orderBy("place")
+    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    flips = F.count_if(F.expr("opens AND NOT stays_open"))
+    origin = F.last(F.expr("if(opens = stays_open, int(opens) - flips, NULL)"), ignorenulls=True)
+    return (
+        lines.withColumns(ends_open)
+        .withColumn("flips", flips.over(before))
+        .withColumn("continues", (F.coalesce(origin.over(before), F.lit(0)) + F.col("flips")) % 2 == 1)
+        .where(r"continues OR value NOT IN ('', '\r')")
+        .withColumn("record_no", F.count_if(~F.col("continues")).over(so_far))
+        .where("record_no > 1")
+        .groupBy("path", "file_id", "record_no")
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') AS text"))
+        .select("file_id", F.regexp_replace("text", r"\r\z", "").alias("record"))
     )
 
 

@@ -17,7 +17,7 @@ from rentframe.functions.expressions import evaluated_once, finite_sql
 from rentframe.functions.fields import DECIMAL
 from rentframe.functions.quarters import is_published
 from rentframe.operators.rows import Screened, last_per_key
-from rentframe.sources.landing import QUARTER_FOLDER, RESPONSE_OPTIONS
+from rentframe.sources.landing import ANY_LENGTH, QUARTER_FOLDER, RESPONSE_OPTIONS
 
 SOUND = "sound"
 FETCH_ORDER = ("fetched_at", "doc_id")
@@ -73,8 +73,10 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    **ANY_LENGTH,
 }
-_NUMBER_AFTER_KEY = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+_BODY_HASH = "md5(body)"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def read_responses(
@@ -101,12 +103,17 @@ def stream_responses(spark: SparkSession, feed: Feed, folder: str, **options: ob
     return reader.json(folder, mode="FAILFAST", recursiveFileLookup=True)
 
 
+def _marker() -> Column:
+    """Give a document that no ``body`` can imitate, because it holds that body's own hash."""
+    return F.concat(F.lit('{"Result":[{"project":"'), F.expr(_BODY_HASH), F.lit('"}]}'))
+
+
 def _parse_whole(body: Column, value_type: str) -> Column:
-    """Parse a body as the first of two ``items``, the second being an end marker.
+    """Parse a body as the middle one of three ``items``, between two markers.
 
-    Spark stops reading after one JSON value. Only a marker shows that nothing follows it.
+    Spark stops reading after one JSON value. Only the markers show that the body is exactly one.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(',{"end_of_body":true}]}'))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", _marker(), body, _marker()), F.lit("]}"))
     return F.from_json(wrapped, f"items array<{value_type}>, error string", _STRICT_JSON)
 
 
@@ -115,12 +122,19 @@ def _body_type(feed: Feed, variant_keys: Sequence[str]) -> str:
         return ", ".join(f"{key}: {'variant' if key in variant_keys else 'string'}" for key in keys)
 
     records = f"{feed.record_array}: array<struct<{leaves(feed.record_columns)}>>"
-    return f"struct<Result: array<struct<{leaves(PROJECT_KEYS)}, {records}>>, end_of_body: boolean>"
+    return f"struct<Result: array<struct<{leaves(PROJECT_KEYS)}, {records}>>>"
 
 
 def _is_well_formed(body: Column) -> Column:
-    rest = F.slice(_parse_whole(body, "string")["items"], 2, 2)
-    return rest.eqNullSafe(F.lit(['{"end_of_body":true}']))
+    items = _parse_whole(body, "string")["items"]
+    are_markers = F.transform(items, lambda item: item.eqNullSafe(_marker()))
+    return are_markers.eqNullSafe(F.lit([True, False, True]))
+
+
+def _with_numbers_quoted(body: Column, feed: Feed) -> Column:
+    """Quote the numbers that are read as text, or Spark would reprint them, 3.10 as 3.1."""
+    is_text = "".join(f'(?<!"{key}")' for key in feed.numeric_keys)
+    return F.regexp_replace(body, rf'("(?<=\w"){is_text}\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
 
 
 def _has_structured_leaf(body: Column, feed: Feed) -> Column:
@@ -136,7 +150,7 @@ def _has_structured_leaf(body: Column, feed: Feed) -> Column:
         return any_structured(project, PROJECT_KEYS) | in_records
 
     suspect = body.rlike(rf'"(?:{"|".join(feed.leaf_keys)})"\s*:\s*[\[{{tf]')
-    projects = F.get(_parse_whole(body, _body_type(feed, feed.leaf_keys))["items"], 0)["Result"]
+    projects = F.get(_parse_whole(body, _body_type(feed, feed.leaf_keys))["items"], 1)["Result"]
     return F.when(suspect, F.exists(projects, in_project)).eqNullSafe(True)
 
 
@@ -147,12 +161,12 @@ def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     'no_result' (JSON of another shape) and 'sound'. A sound body is parsed only once.
     """
     body = F.col("body")
-    # Spark would reprint a number that it reads as text, 3.10 as 3.1; quoting keeps its digits.
-    text = body if feed.numeric_keys else F.regexp_replace(body, _NUMBER_AFTER_KEY, '$1"$2"')
-    parsed = _parse_whole(text, _body_type(feed, feed.numeric_keys))
-    projects = "get(_parsed.items, 0).Result"
+    parsed = _parse_whole(_with_numbers_quoted(body, feed), _body_type(feed, feed.numeric_keys))
+    projects = "get(_parsed.items, 1).Result"
+    first, last = (f"get(get(_parsed.items, {place}).Result, 0).project" for place in (0, 2))
+    is_whole = f"array_size(_parsed.items) = 3 AND {first} = {last} AND {last} = {_BODY_HASH}"
     well_shaped = F.expr(
-        f"""_parsed.error IS NULL AND get(_parsed.items, 1).end_of_body AND NOT exists(
+        f"""_parsed.error IS NULL AND {is_whole} AND NOT exists(
             {projects},
             p -> p IS NULL OR exists(p.{feed.record_array}, record -> record IS NULL) IS TRUE)"""
     )

@@ -7,19 +7,14 @@ can be split and hold any number of responses. XML and CSV files are landed as t
 
 from __future__ import annotations
 
-from functools import partial
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.functions.expressions import text_sql
 from rentframe.functions.quarters import quarter_folder
-from rentframe.kernels.files import write_files
-from rentframe.runtime import mounted_path
 
 QUARTER_FOLDER = "quarter"
-RESPONSE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+RESPONSE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", **ANY_LENGTH}
 
 # Spark passes over a file of no bytes, so an empty body is landed as a blank line.
 EMPTY_FILE = "\n"
@@ -54,32 +49,27 @@ def land_response_files(spark: SparkSession, download_folder: str, landing_folde
     land_responses(responses, landing_folder)
 
 
-def land_files(files: DataFrame, id_column: str, extension: str, folder: str) -> None:
+def land_files(files: DataFrame, id_column: str, folder: str) -> None:
     """Write the ``body`` of each distinct id as a file of its own.
 
-    On a mounted folder the file is ``<id>.<extension>``. Elsewhere only Spark's writer has access,
-    and as it picks file names itself, each file goes to a folder ``<id_column>=<id>``.
+    Spark's writer picks file names itself, so each file goes to a folder ``<id_column>=<id>``.
     """
-    distinct = files.select(id_column, "body").dropDuplicates([id_column])
-    mounted = mounted_path(files.sparkSession, folder)
-    if mounted is None:
-        distinct.write.partitionBy(id_column).mode("append").text(folder)
-        return
-    Path(mounted).mkdir(parents=True, exist_ok=True)
-    named = distinct.select(
-        F.concat_ws(".", id_column, F.lit(extension)).alias("name"),
-        F.expr(f"binary(if(body != '', body, {text_sql(EMPTY_FILE)})) AS content"),
-    )
-    named.mapInArrow(partial(write_files, folder=mounted), "name string").count()
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    distinct = files.select(id_column, "body").repartition(tasks, id_column).dropDuplicates([id_column])
+    distinct.write.partitionBy(id_column).mode("append").text(folder)
 
 
-def file_number(id_column: str) -> Column:
-    """Number the file that a row was read from.
+def file_identity(id_column: str) -> list[Column]:
+    """Give the number and the ``path`` of the file that a row was read from; files sort by both.
 
-    The number is that of a folder like ``doc_id=7``, or of a name like ``7.xml``. A file named in
-    any other way gets a hash of its path.
+    The number is that of a folder like ``doc_id=7``, or else the last one in a name like
+    ``stops_7.xml``. Files without a number come after all others.
     """
     path = F.col("_metadata.file_path")
-    patterns = (rf"/{id_column}=(-?[0-9]+)/[^/]*\z", r"/(-?[0-9]+)\.[^/]*\z")
-    numbers = (F.regexp_extract(path, pattern, 1).try_cast("long") for pattern in patterns)
-    return F.coalesce(*numbers, F.xxhash64(path)).alias(id_column)
+    name = F.url_decode("_metadata.file_name")
+    patterns = [
+        (path, rf"/{id_column}=(-?[0-9]+)/[^/]*\z"),
+        (name, r"((?:\A-)?[0-9]+)[^0-9]*?(?:\.[A-Za-z][^.]*)*\z"),
+    ]
+    numbers = (F.regexp_extract(text, pattern, 1).try_cast("long") for text, pattern in patterns)
+    return [F.coalesce(*numbers, F.lit(2**63 - 1)).alias(id_column), path.alias("path")]

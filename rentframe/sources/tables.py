@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentframe import schemas
-from rentframe.runtime import path_exists, scratch_folder, unique_name
+from rentframe.runtime import (
+    last_path,
+    path_exists,
+    publish_text,
+    read_text,
+    scratch_folder,
+    unique_name,
+)
 
 log = logging.getLogger(__name__)
 
 PARTITION = "part"
+SESSION_CATALOG = "spark_catalog"
 
 Resolver = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How named tables are stored: any format that Spark has a connector for, and its options."""
+
+    storage_format: str = "parquet"
+    storage_options: Mapping[str, str] | None = None
+
+
+PARQUET = Storage()
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet`` with the schema declared for that table."""
     return spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
@@ -40,45 +61,90 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
-    """Create the named table, or replace its whole content and schema.
+def replace_table(
+    rows: DataFrame, table: str, partition_by: Sequence[str] = (), storage: Storage = PARQUET
+) -> None:
+    """Create the table ``[[catalog.]database.]name``, or replace its whole content and schema.
 
-    Spark's overwrite mode empties a table before it writes. Here the rows go to a new folder under
-    a temporary name and the name changes hands only once they are complete, so a failed load
-    leaves the old table whole. Superseded folders stay under ``<table>.versions`` for running
-    readers and for rolling back; expire them with the storage's own retention rules.
+    Wherever the job stops, the name reads as wholly old or wholly new. The rows become a table of
+    their own, and the name is a view that is switched over to it in one step. Superseded tables
+    stay, under ``<name>.versions``, for running readers and for rolling back. A catalog other
+    than Spark's own is asked to replace the table itself, which it does as safely as it can.
     """
     spark = rows.sparkSession
     database, _, name = table.rpartition(".")
-    database = database or spark.catalog.currentDatabase()
-    version = unique_name(name)
-    folder = f"{spark.catalog.getDatabase(database).locationUri}/{name}.versions/{version}"
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    options = dict(storage.storage_options or {})
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
-    staged = f"{database}.{version}"
-    rows.write.saveAsTable(staged, "parquet", partitionBy=list(partition_by) or None, path=folder)
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    spark.sql(f"ALTER TABLE {staged} RENAME TO {database}.{name}")
-    log.info("table %s now reads from %s", table, folder)
+    writer = rows.write.format(storage.storage_format).options(**options).partitionBy(*partition_by)
+    if home.catalog != SESSION_CATALOG:
+        writer.saveAsTable(table, mode="overwrite")
+        return
+
+    prefix, version = f"{home.catalog}.{home.name}", unique_name(name)
+    writer.saveAsTable(f"{prefix}.{version}", path=f"{home.locationUri}/{name}.versions/{version}")
+    _point_view(spark, f"{prefix}.{name}", f"{prefix}.{version}")
+    log.info("table %s now reads from %s", table, version)
+
+
+def _point_view(spark: SparkSession, view: str, table: str) -> None:
+    kind = spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType
+    if kind and kind != "VIEW":
+        # A plain table from other software can't become a view, so it is moved aside, once.
+        spark.sql(f"ALTER TABLE {view} RENAME TO {unique_name(view).partition('.')[2]}")
+    spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {view} AS SELECT * FROM {table}")
+
+
+def stored_format(spark: SparkSession, table: str) -> str:
+    """Ask the catalog in which format a table of ``replace_table`` is stored."""
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if "View Text" in details:
+        return stored_format(spark, details["View Text"].split()[-1])
+    return details["Provider"].lower()
 
 
 def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Resolver) -> None:
-    """Rewrite the partitions of a Parquet folder that ``updates`` touch, and only those.
+    """Write new versions of the partitions that ``updates`` touch, then switch to all at once.
 
-    ``partition`` maps a row to one of a bounded set of names. ``resolve(stored, updates)`` gives
-    the new content of the touched partitions and must leave a row in each. The updates are read
-    more than once, so they should be stored or materialised.
+    ``partition`` maps a row to one of a bounded set of plain names, and ``resolve(stored, updates)``
+    gives the new content of the touched partitions, at least a row in each. The switch is a
+    manifest that names each partition's folder; see ``read_merged``. Nothing is overwritten, so
+    a merge that stops leaves the table as it was. The updates are read more than once, so they
+    should be stored or materialised.
     """
     spark = updates.sparkSession
     updates = updates.withColumn(PARTITION, partition.cast("string"))
     touched = [row[0] for row in updates.select(PARTITION).distinct().collect()]
     if not touched:
         return
-    stored = read_folder(spark, folder, updates.schema).where(F.col(PARTITION).isin(touched))
-    (
-        resolve(stored, updates)
-        .hint("rebalance", PARTITION)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite", partitionBy=PARTITION)
-    )
+    number, parts = _manifest(spark, folder)
+    old = _read_parts(spark, folder, [parts[name] for name in touched if name in parts], updates.schema)
+    merged = resolve(old.withColumn(PARTITION, partition.cast("string")), updates)
+    version = unique_name(f"versions/{number + 1}")
+    merged.hint("rebalance", PARTITION).write.parquet(f"{folder}/{version}", partitionBy=PARTITION)
+
+    parts |= {name: f"{version}/{PARTITION}={name}" for name in touched}
+    manifest = json.dumps({"number": number + 1, "parts": parts})
+    publish_text(spark, f"{folder}/manifests/{number + 1:012}.json", manifest)
     log.info("rewrote %d partitions of %s", len(touched), folder)
+
+
+def read_merged(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Read the declared columns of a table as the last finished ``merge_into`` left it."""
+    parts = _manifest(spark, folder)[1]
+    return _read_parts(spark, folder, list(parts.values()), StructType.fromDDL(schema))
+
+
+def _manifest(spark: SparkSession, folder: str) -> tuple[int, dict[str, str]]:
+    path = last_path(spark, f"{folder}/manifests/*.json")
+    if path is None:
+        return 0, {}
+    manifest = json.loads(read_text(spark, path))
+    return manifest["number"], manifest["parts"]
+
+
+def _read_parts(spark: SparkSession, folder: str, parts: list[str], schema: StructType) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*(f"{folder}/{part}" for part in parts))

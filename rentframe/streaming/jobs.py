@@ -21,12 +21,14 @@ from rentframe.operators.cleaning import clean_leases, property_positions, scree
 from rentframe.operators.joins import Lookup
 from rentframe.operators.proximity import StopCounter
 from rentframe.operators.quartiles import PROJECT_QUARTER
+from rentframe.operators.rows import last_per_key
 from rentframe.plans.extract import Extract, extract_leases
 from rentframe.plans.incremental import merge_lease_totals
 from rentframe.plans.scoring import LOG_LINEAR, with_saved_prediction
 from rentframe.runtime import materialise
 from rentframe.sources import json_feeds
 from rentframe.sources.json_feeds import LEASE_FEED
+from rentframe.sources.tables import read_folder
 from rentframe.streaming.setup import StreamSetup
 
 INGESTED_LEASES = f"{schemas.FEED_POSITION}, {schemas.CLEAN_LEASE}"
@@ -38,7 +40,8 @@ DISTRICT_MONTHS = (
 FIRST_STOPS = f"{schemas.RAW_STOPS}, listings bigint"
 SCORED_LEASES = "lease_id bigint, ref_period string, rent double, predicted double"
 
-STOP_BUCKETS = 8
+# Districts times months make a few thousand groups, however many leases there are.
+DISTRICT_MONTH_PARTITIONS = 4
 
 
 def _lease_responses(spark: SparkSession, setup: StreamSetup) -> DataFrame:
@@ -58,10 +61,10 @@ def ingest_leases(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         )
         setup.append(extract_leases(json_feeds.screen_documents(materialise(classified))), batch)
 
-    arrivals = _lease_responses(spark, setup)
+    arrivals = _lease_responses(setup.stateful_session(spark), setup)
     thinned = arrivals.mapInArrow(partial(first_per_id, id_column="doc_id"), arrivals.schema)
     first_deliveries = thinned.dropDuplicates(["doc_id"])
-    return setup.start_stateful(spark, first_deliveries.writeStream.foreachBatch(store))
+    return setup.start(first_deliveries.writeStream.foreachBatch(store))
 
 
 def track_lease_totals(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -94,8 +97,9 @@ def enrich_leases(
 def track_district_rents(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Keep the number of leases and their mean, least and greatest rent per district and month."""
     keys = ["district", "lease_date"]
+    session = setup.stateful_session(spark, DISTRICT_MONTH_PARTITIONS)
     months = (
-        clean_leases(setup.read_parquet(spark, schemas.RAW_LEASES))
+        clean_leases(setup.read_parquet(session, schemas.RAW_LEASES))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("leases"),
@@ -104,24 +108,32 @@ def track_district_rents(spark: SparkSession, setup: StreamSetup) -> StreamingQu
             F.max("rent").alias("max_rent"),
         )
     )
-    return setup.start_upserts(months, keys, F.year("lease_date"))
+    return setup.start_upserts(spark, months, keys, F.year("lease_date"))
 
 
-def track_first_stops(
-    spark: SparkSession, setup: StreamSetup, buckets: int = STOP_BUCKETS
-) -> StreamingQuery:
+def track_first_stops(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Keep the first listing of each stop name, and its number of listings, in any arrival order.
 
-    The table is stored in ``buckets`` partitions, a number that must stay the same on a restart.
+    Names arrive in no useful order, so a batch would touch every partition of a merged table.
+    Instead it stores only the names that it changed, and ``read_first_stops`` takes the latest.
     """
+
+    def store(changed: DataFrame, batch: int) -> None:
+        changed.write.parquet(f"{setup.table_folder}/batch={batch}", mode="overwrite")
+
     first = F.min_by(F.struct("stop_seq", "latitude", "longitude"), "stop_seq")
     names = (
-        setup.read_parquet(spark, schemas.RAW_STOPS)
+        setup.read_parquet(setup.stateful_session(spark), schemas.RAW_STOPS)
         .groupBy("details")
         .agg(first.alias("first"), F.count("*").alias("listings"))
         .select("details", "first.*", "listings")
     )
-    return setup.start_upserts(names, ["details"], F.pmod(F.xxhash64("details"), F.lit(buckets)))
+    return setup.start(names.writeStream.outputMode("update").foreachBatch(store))
+
+
+def read_first_stops(spark: SparkSession, table_folder: str) -> DataFrame:
+    """Read the table of ``track_first_stops``. A name's latest row counts the most listings."""
+    return last_per_key(read_folder(spark, table_folder, FIRST_STOPS), ["details"], ["listings"])
 
 
 def score_rents(

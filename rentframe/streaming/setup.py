@@ -23,7 +23,8 @@ class StreamSetup:
 
     Starting a job again with the same ``work_folder`` resumes it. With an ``interval`` such as
     '5 minutes' it keeps running; without one it catches up with the inbox and stops.
-    ``state_partitions``, by default one per core, is fixed for good when a job first starts.
+    ``state_partitions`` is fixed for good when a job first starts. It defaults to the session's
+    number of shuffle partitions, which doesn't depend on the executors that happen to be there.
     """
 
     inbox: str
@@ -53,14 +54,17 @@ class StreamSetup:
         resumable = writer.option("checkpointLocation", f"{self.work_folder}/progress")
         return resumable.trigger(**pace).start()
 
-    def start_stateful(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Like ``start``. Spark sizes state by a session setting, read as the stream starts."""
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, self.state_partitions or spark.sparkContext.defaultParallelism)
-        try:
-            return self.start(writer)
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
+    def stateful_session(self, spark: SparkSession, enough: int | None = None) -> SparkSession:
+        """Copy the caller's session for one stream, as Spark sizes state by a session setting.
+
+        A job whose state is small by nature says how many partitions are ``enough`` by default.
+        """
+        own = spark.newSession()
+        for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+            own.conf.set(name, value)
+        if partitions := self.state_partitions or enough:
+            own.conf.set(_PARTITIONS, partitions)
+        return own
 
     def append(self, extract: Extract, batch: int) -> None:
         """Store a batch as a partition of its own, which a second attempt simply replaces."""
@@ -72,14 +76,14 @@ class StreamSetup:
         )
 
     def start_upserts(
-        self, aggregate: DataFrame, keys: Sequence[str], partition: Column
+        self, spark: SparkSession, aggregate: DataFrame, keys: Sequence[str], partition: Column
     ) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregate, by writing the groups that changed.
+        """Keep a table for ``read_merged`` equal to a streaming aggregate, by merging its changes.
 
         The changes are staged as files and merged by the caller's session, because the session of
         a stateful stream runs without adaptive execution and would write many tiny files.
         """
-        spark, staging = aggregate.sparkSession, f"{self.work_folder}/changes"
+        staging = f"{self.work_folder}/changes"
 
         def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
             unchanged = null_safe_join(stored, changed.select(*keys), keys, "left_anti")
@@ -90,5 +94,4 @@ class StreamSetup:
             staged = read_folder(spark, staging, changed.schema)
             merge_into(self.table_folder, staged, partition, replace_changed)
 
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
-        return self.start_stateful(spark, writer)
+        return self.start(aggregate.writeStream.outputMode("update").foreachBatch(store))

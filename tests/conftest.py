@@ -10,6 +10,7 @@ import pytest
 
 from rentframe.models import forest_growth, split
 from rentframe.operators import joins, neighbours, ranking
+from rentframe.queries.workspace import Workspace
 from rentframe.session import build_session
 
 LOW_LIMITS = [
@@ -49,18 +50,41 @@ def spark(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 
 @pytest.fixture(scope="session")
-def run(request, spark, data_dir):
+def output_root(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="session")
+def run(request, spark, data_dir, output_root):
     """Run a query on the sample tables, at most once per session, and give its rows as dicts."""
 
     @cache
-    def rows_of(query):
+    def rows_of(query, as_if_large=False):
+        def folder(_, name):
+            return f"{output_root}/{query.__name__}{'_large' * as_if_large}/{name}"
+
         with pytest.MonkeyPatch.context() as patch:
-            for limit in LOW_LIMITS if request.config.getoption("--as-if-large") else ():
-                patch.setattr(*limit)
+            patch.setattr(Workspace, "folder", folder)
+            if as_if_large or request.config.getoption("--as-if-large"):
+                for limit in LOW_LIMITS:
+                    patch.setattr(*limit)
             return query(spark, data_dir).toArrow().to_pylist()
 
     return rows_of
+
+
+@pytest.fixture(scope="session")
+def written(spark, run, output_root):
+    """Give the rows of a Parquet folder that a query wrote on its way."""
+
+    def rows_in(query, folder):
+        run(query)
+        return spark.read.parquet(f"{output_root}/{query.__name__}/{folder}").toArrow().to_pylist()
+
+    return rows_in

@@ -22,13 +22,15 @@ def comparables(segments):
     return expected
 
 
-def test_comparable_leases(run, comparables):
-    assert_same_rows(run(neighbours.comparable_leases), comparables)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_comparable_leases(run, comparables, as_if_large):
+    assert_same_rows(run(neighbours.comparable_leases, as_if_large), comparables)
 
 
-def test_approximate_comparables_are_mostly_true_neighbours(run, comparables):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_approximate_comparables_are_mostly_true_neighbours(run, segments, comparables, as_if_large):
     reach = {(row["segment"], row["lease_id"]): row["distance"] for row in comparables}
-    found = run(neighbours.approx_comparable_leases)
+    found = run(neighbours.approx_comparable_leases, as_if_large)
     assert len(grouped(found, "segment", "lease_id", "neighbour_id")) == len(comparables)
     for rows in grouped(found, "segment", "lease_id").values():
         distances = [row["distance"] for row in sorted(rows, key=lambda row: row["rank_no"])]
@@ -36,6 +38,10 @@ def test_approximate_comparables_are_mostly_true_neighbours(run, comparables):
     for name, rows in grouped(found, "segment").items():
         hits = [row["distance"] <= reach[name, row["lease_id"]] + 1e-9 for row in rows]
         assert np.mean(hits) >= 0.9
+        s = segments[name]
+        test, train = (dict(zip(s.ids[part], s.scaled[part])) for part in (s.test, s.train))
+        true = [np.linalg.norm(test[row["lease_id"]] - train[row["neighbour_id"]]) for row in rows]
+        assert [row["distance"] for row in rows] == pytest.approx(true)
 
 
 def test_knn_predictions(run, segments):

@@ -1,29 +1,37 @@
 """The linear queries agree with least squares on dense NumPy matrices."""
 
+import copy
+import re
+
 import numpy as np
 import pytest
 
+from rentframe import schemas
+from rentframe.models.distributions import omnibus
 from rentframe.models.linear import TARGETS
-from rentframe.queries import estimates, features, leases, linear, streams
+from rentframe.queries import comparisons, estimates, features, leases, linear, profiles, streams
 from tests import plain_models as plain
-from tests.support import assert_same_rows, grouped, pick
+from tests.support import assert_same_rows, grouped, pick, table
+
+
+def eliminated(segment, distributions, columns):
+    dropped = []
+    while True:
+        rows, predicted = plain.fitted(segment, "log_rent", distributions, columns)
+        p_values = np.array([0] + [row["p_value"] or 0 for row in rows[1:]])
+        if p_values.max() <= 0.05:
+            return [row | {"dropped_step": None} for row in rows], dropped, predicted
+        worst = int(np.argmax(p_values >= p_values.max() - 1e-9))
+        dropped.append(rows[worst] | {"coefficient": None, "dropped_step": len(dropped) + 1})
+        columns = columns[:worst] + columns[worst + 1 :]
 
 
 @pytest.fixture(scope="module")
 def eliminations(segments, distributions):
-    found = {}
-    for name, segment in segments.items():
-        columns, dropped = list(range(len(segment.names) + 1)), []
-        while True:
-            rows, predicted = plain.fitted(segment, "log_rent", distributions, columns)
-            p_values = np.array([0] + [row["p_value"] or 0 for row in rows[1:]])
-            if p_values.max() <= 0.05:
-                break
-            worst = int(np.argmax(p_values >= p_values.max() - 1e-9))
-            dropped.append(rows[worst] | {"coefficient": None, "dropped_step": len(dropped) + 1})
-            del columns[worst]
-        found[name] = [row | {"dropped_step": None} for row in rows], dropped, predicted
-    return found
+    return {
+        name: eliminated(segment, distributions, list(range(len(segment.names) + 1)))
+        for name, segment in segments.items()
+    }
 
 
 def split_scores(segment, truth, predicted, /, **labels):
@@ -66,10 +74,11 @@ def test_summary(run, segments, fits, distributions):
             | {"aic": 2 * rank - 2 * likelihood, "bic": rank * np.log(n) - 2 * likelihood}
             | {"skew": skew, "kurtosis": kurtosis}
             | {"jarque_bera": n * (skew**2 / 6 + (kurtosis - 3) ** 2 / 24)}
+            | {"omnibus": omnibus(n, skew, kurtosis)}
             | {"durbin_watson": np.sum(np.diff(e) ** 2) / np.sum(e**2)}
             | {"condition_number": np.linalg.cond(design) if rank == design.shape[1] else None}
         )
-    assert_same_rows(pick(run(linear.ols_summary), *expected[0]), expected)
+    assert_same_rows(run(linear.ols_summary), expected)
 
 
 def test_residuals(run, segments, fits):
@@ -164,6 +173,100 @@ def test_linear_study(run, segments, fits, eliminations):
     assert_same_rows(run(linear.linear_rent_study), expected)
 
 
+def test_linear_study_writes_what_the_single_queries_give(run, written, segments, fits):
+    def finding(name):
+        rows = written(linear.linear_rent_study, f"study/{name}")
+        return [row | {"target": row.get("variant")} for row in rows if row.get("variant", "rent") in TARGETS]
+
+    same_as = {
+        "correlations": profiles.feature_correlations,
+        "pair_histograms": profiles.feature_pair_histograms,
+        "coefficients": linear.ols_coefficients,
+        "summaries": linear.ols_summary,
+        "top_coefficients": linear.top_coefficients,
+    }
+    for name, query in same_as.items():
+        assert_same_rows(pick(finding(name), *run(query)[0]), run(query), rel=1e-7)
+    expected = [
+        {"segment": name, "target": target, "lease_id": int(lease_id), "residual": residual}
+        for (name, target), (_, predicted) in fits.items()
+        for s in [segments[name]]
+        for lease_id, residual in zip(s.ids[s.train], (s.target(target) - predicted)[s.train])
+    ]
+    assert_same_rows(pick(finding("residuals"), *expected[0]), expected, abs_tol=1e-6)
+
+
+def test_unscaled_study(run, written, segments, distributions):
+    expected, squares = [], {}
+    for name, s in segments.items():
+        s = copy.copy(s)
+        s.design = np.c_[np.ones(len(s.ids)), s.raw]
+        columns = [0, *(np.flatnonzero(np.ptp(s.raw[s.train], axis=0)) + 1).tolist()]
+        variants = {target: plain.fitted(s, target, distributions, columns) for target in TARGETS}
+        variants["log_rent_selected"] = eliminated(s, distributions, columns)[::2]
+        for variant, (rows, predicted) in variants.items():
+            errors = plain.metrics(s.target(variant)[s.test], predicted[s.test])
+            labels = {"segment": name, "variant": variant}
+            labels |= {"test_mae": errors["mae"], "test_rmse": errors["rmse"]}
+            terms = pick(rows, "term", "coefficient", "std_error", "p_value", "ci_low", "ci_high")
+            expected += [labels | term for term in terms]
+            squares[name, variant] = plain.metrics(s.target(variant)[s.train], predicted[s.train])
+    query = linear.unscaled_linear_study
+    assert_same_rows(run(query), expected, rel=1e-6)
+
+    columns = "segment", "variant", "term", "coefficient"
+    assert_same_rows(pick(written(query, "study/coefficients"), *columns), pick(run(query), *columns))
+    summaries, residuals = (
+        grouped(written(query, f"study/{name}"), "segment", "variant")
+        for name in ("summaries", "residuals")
+    )
+    for key, figures in squares.items():
+        assert summaries[key][0]["r2"] == pytest.approx(figures["r2"])
+        assert np.mean([row["residual"] ** 2 for row in residuals[key]]) == pytest.approx(figures["mse"])
+
+
+def test_backtest(run, segments):
+    expected = []
+    for name, segment in segments.items():
+        quarters = {
+            4 * int(label[:4]) + int(label[5]): rows
+            for label, rows in grouped(segment.leases, "ref_period").items()
+            if re.fullmatch("[1-9][0-9]{3}Q[1-4]", label or "")
+        }
+        for quarter, rows in quarters.items():
+            past = [row for back in range(1, 13) for row in quarters.get(quarter - back, [])]
+            if len(past) < 20:
+                continue
+            window = plain.segment_of(past, plain.NUMERIC)
+            window.train = slice(None)
+            known, new = (np.c_[np.ones(len(x)), window.scale(x)] for x in (window.raw, window.encode(rows)))
+            predicted = np.exp(new @ np.linalg.pinv(known, 1e-12) @ np.log(window.rent))
+            rent = np.array([row["rent"] for row in rows])
+            [errors] = pick([plain.metrics(rent, predicted)], "mae", "rmse", "mape")
+            expected.append(
+                {"segment": name, "ref_period": rows[0]["ref_period"]}
+                | {"train_rows": len(past), "test_rows": len(rows)}
+                | {"mean_rent": rent.mean(), "mean_predicted": predicted.mean(), **errors}
+            )
+    assert_same_rows(run(comparisons.backtest_rent_model), expected, rel=1e-8)
+
+
+def test_eleven_hundred_levels_are_encoded_split_sampled_and_fitted(spark, tmp_path):
+    rows = [
+        dict.fromkeys(plain.NUMERIC, 1) | {"lease_id": n, "rent": 1.0 + n % 7, "property_type": f"t{n % 1100}"}
+        for n in range(1500)
+    ]
+    table(spark, schemas.LANDED_DATA, rows).coalesce(1).write.parquet(f"{tmp_path}/landed_data.parquet")
+    table(spark, schemas.NONLANDED_DATA, []).write.parquet(f"{tmp_path}/nonlanded_data.parquet")
+    sizes = {
+        features.encode_model_features: 5 * 1500 - 2,
+        features.split_train_test: 1500,
+        features.sample_test_rows: 100,
+        linear.ols_coefficients: 2 * (1 + 4 + 1099),
+    }
+    assert {query: query(spark, str(tmp_path)).count() for query in sizes} == sizes
+
+
 def test_reporting_study(run):
     apartments = ("Non-landed Properties", "Executive Condominium")
     cleaned = [

@@ -6,10 +6,12 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from rentframe import cli
+from rentframe.runtime import scratch_folder
 from rentframe.sources.tables import scratch_database
-from tests.support import grouped
+from tests.support import assert_same_rows, grouped
 
 PROJECT = {"project": "FIRST COURT", "street": "FIRST STREET", "x": "28001.642", "y": "38744.572"}
 STOP = "<busstop><coordinates><lat>1.3667</lat><long>103.8333</long></coordinates></busstop>"
@@ -64,6 +66,32 @@ def test_from_feeds_to_estimates(spark, home):
         run(f"score {segments} --model-folder {home}/misspelt --output-folder {home}/scored")
 
 
+def test_from_a_warehouse_in_a_chosen_format_to_an_unscaled_study(spark, home):
+    db = scratch_database(spark, "test")
+    publish = f"""publish-warehouse --run-date 2024-05-20 --lease-folder {home}/leases
+        --median-folder {home}/medians --stop-folder {home}/stops --database {db}
+        --run-folder {home}/rebuild"""
+    segments = f"--landed-table {db}.landed_data --nonlanded-table {db}.nonlanded_data"
+
+    def result(command):
+        folder = scratch_folder(spark, "result")
+        run(f"--save {folder} {command}")
+        return spark.read.parquet(folder)
+
+    first = result(publish)
+    second = result(f"{publish} --storage-format json --storage-options compression=gzip")
+    assert_same_rows(first.withColumn("storage_format", F.lit("json")), second)
+    assert spark.table(f"{db}.landed_data").inputFiles()[0].endswith(".json.gz")
+
+    run(f"linear-study {segments} --output-folder {home}/plain --no-scaled")
+    effects = spark.read.parquet(f"{home}/plain/coefficients").where("variant = 'rent'")
+    assert dict(effects.select("term", "coefficient").collect()) == pytest.approx(
+        {"const": 0, "area_sqft_formatted": 3}, abs=1e-6
+    )
+    with pytest.raises(ValueError, match="num_bus_stop'"):
+        run(f"ablate-features {segments} --landed-columns district num_bus_stop --tree-counts 2 3")
+
+
 def test_from_feeds_over_csv_to_the_reporting_study(spark, home):
     run(f"""export-merged --lease-folder {home}/leases --median-folder {home}/medians
             --output-folder {home}/merged --quarantine-folder {home}/rejects""")

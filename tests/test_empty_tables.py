@@ -1,6 +1,7 @@
-"""No query fails on tables without rows, or because others run beside it."""
+"""No query fails on tables without rows, or beside others, or leaves views and databases behind."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -27,7 +28,14 @@ def empty_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+def leftovers(spark):
+    copies = Path(spark.conf.get("spark.checkpoint.dir")).glob("*_feed_*")
+    return spark.catalog.listDatabases(), spark.catalog.listTables(), set(copies)
+
+
 def test_every_query_on_empty_tables(spark, empty_dir):
+    before = leftovers(spark)
     with ThreadPoolExecutor(4) as pool:
         sizes = pool.map(lambda query: len(query(spark, empty_dir).collect()), QUERIES.values())
     assert {name: size for name, size in zip(QUERIES, sizes) if size} == FIXED_ROWS
+    assert leftovers(spark) == before

@@ -82,6 +82,37 @@ def test_trial_run_profiles_both_tables(run, data_dir, published):
     assert_same_rows(run(publishing.extract_and_profile_feeds), expected)
 
 
+def test_published_warehouse(run, data_dir, published):
+    medians = plain.latest(plain.sound_documents(data_dir, "median_feed"), AUGUST)
+    quartiles, flats = plain.valid_quartiles_of(medians), ("Non-landed Properties", "Executive Condominium")
+    priced = grouped((row for row in quartiles if row["median_psf"] is not None), *plain.JOIN_KEY)
+    tables = {
+        "rental_contracts": published[AUGUST],
+        "median_rentals": quartiles,
+        "bus_stops": [{"ref_period": None}] * len(plain.distinct_stops(data_dir)),
+        "landed_data": [row for row in published[AUGUST] if row["property_type"] not in flats],
+        "nonlanded_data": [
+            row | entry
+            for row in published[AUGUST]
+            if row["property_type"] in flats
+            for entry in priced.get(tuple(map(row.get, plain.JOIN_KEY)), [])
+        ],
+    }
+
+    def total(rows, column):
+        values = [row[column] for row in rows if row.get(column) is not None]
+        return sum(values) if values else None
+
+    expected = [
+        {"table_name": name, "ref_period": quarter, "storage_format": "orc", "row_count": len(rows)}
+        | {"total_rent": total(rows, "rent"), "total_bus_stops": total(rows, "num_bus_stops")}
+        | {"total_median_psf": total(rows, "median_psf")}
+        for name, content in tables.items()
+        for quarter, rows in grouped(content, "ref_period").items()
+    ]
+    assert_same_rows(run(publishing.publish_warehouse), expected)
+
+
 def test_flat_table_profile(run, data_dir):
     expected = [
         row

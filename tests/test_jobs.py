@@ -1,6 +1,7 @@
 """Refreshes, merges and streams under reruns, failures and input that comes out of order."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from rentframe import schemas
 from rentframe.plans import incremental, refresh
 from rentframe.sources.landing import land_responses
-from rentframe.sources.tables import read_folder, scratch_database
+from rentframe.sources.tables import read_folder, read_merged, scratch_database
 from rentframe.streaming import jobs
 from rentframe.streaming import setup as sinks
 from rentframe.streaming.replay import arrival_batches, land_parquet, replay
@@ -73,7 +74,7 @@ def test_a_merge_leaves_the_files_of_distant_slices_alone(spark, tmp_path):
     def merge(*fetches):
         responses = table(spark, schemas.LEASE_RESPONSES, fetches)
         incremental.merge_lease_batch(responses, f"{tmp_path}/table", f"{tmp_path}/rejects", 0)
-        return set(tmp_path.glob("table/*/*.parquet"))
+        return set(incremental.read_merged_leases(spark, f"{tmp_path}/table").inputFiles())
 
     before = merge(lease_response(1, [1]), lease_response(2, [2], slice_id=5000))
     after = merge(lease_response(3, [3], day=2))
@@ -94,7 +95,7 @@ def test_quartile_history_keeps_dropped_keys_and_takes_null_revisions(spark, tmp
         incremental.upsert_quartile_batch(
             batch, str(tmp_path / "table"), str(tmp_path / "rejects"), number
         )
-    history = read_folder(spark, str(tmp_path / "table"), "ref_period string, median_psf double")
+    history = read_merged(spark, str(tmp_path / "table"), "ref_period string, median_psf double")
     assert sorted(history.collect(), key=str) == [("", 5), ("2021Q1", 1), (None, None)]
 
 
@@ -129,8 +130,32 @@ def test_the_first_listing_wins_even_if_it_arrives_last(spark, setup):
     arrivals = [(5, None, 1.0, 2.0), (6, "", 1.0, 2.0)], [(2, None, None, None)]
     batches = [table(spark, schemas.RAW_STOPS, rows) for rows in arrivals]
     replay(batches, land_parquet, partial(jobs.track_first_stops, spark), setup)
-    found = read_folder(spark, setup.table_folder, jobs.FIRST_STOPS).collect()
+    found = jobs.read_first_stops(spark, setup.table_folder).collect()
     assert sorted(found) == [(2, None, None, None, 2), (6, "", 1, 2, 1)]
+    assert spark.read.parquet(f"{setup.table_folder}/batch=1").count() == 1
+
+
+def test_a_stream_sizes_its_state_without_touching_the_callers_settings(spark, setup, monkeypatch):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "3")
+    monkeypatch.setattr(caller.conf, "set", lambda *_: pytest.fail("a setting was changed"))
+    land_parquet(table(spark, schemas.RAW_STOPS, [(1, "a", 1.0, 2.0)]), setup.inbox)
+    stream = jobs.track_first_stops(caller, replace(setup, state_partitions=2))
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert setup.stateful_session(caller).conf.get("spark.sql.shuffle.partitions") == "3"
+
+
+def test_a_body_of_25_million_characters_passes_a_refresh_and_a_stream(spark, setup, tmp_path):
+    response = lease_response(1, [1, 2])
+    response["body"] = response["body"][:-1] + f', "Remark": "{"x" * 25_000_000}"}}'
+    land_responses(table(spark, schemas.LEASE_RESPONSES, [response]), setup.inbox)
+    (tmp_path / "stops.xml").write_text(STOP_AT_ORIGIN)
+    places = f"{tmp_path}/stops.xml", f"{scratch_database(spark, 'test')}.leases", f"{tmp_path}/run"
+    published = refresh.refresh_rental_contracts(spark, date(2024, 5, 20), setup.inbox, *places)
+    jobs.ingest_leases(spark, setup).awaitTermination()
+    ingested = read_folder(spark, setup.table_folder, jobs.INGESTED_LEASES)
+    assert rents(published) == rents(ingested) == [1, 2]
 
 
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, setup, monkeypatch):
@@ -149,5 +174,5 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, setup, mon
         outage.setattr(sinks, "merge_into", merge_then_fail)
         jobs.track_district_rents(spark, setup).awaitTermination()
     jobs.track_district_rents(spark, setup).awaitTermination()
-    found = read_folder(spark, setup.table_folder, jobs.DISTRICT_MONTHS).collect()
+    found = read_merged(spark, setup.table_folder, jobs.DISTRICT_MONTHS).collect()
     assert found == [(None, date(2023, 2, 1), 2, 20, 10, 30)]

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from rentframe.kernels.trees import LEAF
-from rentframe.models import diagnostics, distributions, features, forest_growth, split
+from rentframe.models import diagnostics, distributions, forest_growth, split
 from rentframe.models.dataset import Dataset, usable_rows
 from rentframe.models.features import Encoder
 from rentframe.models.forest import Forest
@@ -75,7 +75,7 @@ def test_scaling_does_not_clip_and_zeroes_a_constant(spark):
     assert rows.select(encoder.vector()).collect()[2].features == [1.5, 0]
 
 
-def test_unknown_features_and_endless_categories_are_rejected(data, monkeypatch):
+def test_unknown_features_are_rejected(data):
     with pytest.raises(ValueError, match="aera"):
         Encoder.learn(data.rows, ["aera"], [])
     with pytest.raises(ValueError, match="aera"):
@@ -83,9 +83,8 @@ def test_unknown_features_and_endless_categories_are_rejected(data, monkeypatch)
     with pytest.raises(ValueError, match="aera"):
         data.encoder.without(["aera"])
     assert data.with_features(["district_99", "area"]).encoder.names == ["area"]
-    monkeypatch.setattr(features, "MAX_LEVELS", 50)
-    with pytest.raises(ValueError, match="levels"):
-        Encoder.learn(data.rows, [], ["lease_id"])
+    with pytest.raises(ValueError, match="distrikt"):
+        data.with_columns(["distrikt"])
 
 
 def test_split_is_the_same_however_it_is_stored_or_narrowed(spark, leases, dense, monkeypatch):
@@ -206,6 +205,11 @@ def test_t_becomes_normal_for_a_trillion_rows():
     assert distributions.t_two_sided(1.5, 10**12) == pytest.approx(math.erfc(1.5 / math.sqrt(2)))
 
 
+def test_omnibus_of_the_published_cholesterol_example():
+    """D'Agostino, Belanger and D'Agostino (1990) give 14.75 for their sample of 62."""
+    assert distributions.omnibus(62, 1.0235, 4.5774) == pytest.approx(14.75, abs=0.01)
+
+
 @pytest.mark.parametrize("n", [30, 500])
 def test_omnibus_of_normal_samples_is_chi_squared_with_two_degrees(n):
     samples = np.random.default_rng(10).normal(size=(10_000, n))
@@ -234,7 +238,7 @@ def test_every_split_is_the_best_and_every_leaf_exact(data, dense, criterion):
     model = fit_forest(coarse, criterion, 2, settings)
     loss, ids = LOSSES[criterion], dense.ids[dense.train]
     for tree in range(2):
-        copies = settings.plan(criterion, tree).weights(ids, np.zeros(len(ids)))
+        copies = settings.plan(criterion, tree).draws(ids)
         rents = np.minimum(np.ceil(dense.rent[dense.train] / 400), 10)
         pending = [(1, dense.raw[dense.train].repeat(copies, axis=0), rents.repeat(copies))]
         for node, values, rents in pending:

@@ -89,7 +89,7 @@ def test_neighbours_at_distance_zero_take_all_the_weight(spark):
     assert found.select(knn.neighbour_mean("distance")).collect() == [(15,)]
 
 
-@pytest.mark.parametrize(("budget", "tolerance"), [(64, 1e-9), (63, 0.25)])
+@pytest.mark.parametrize(("budget", "tolerance"), [(None, 1e-9), (63, 0.25)])
 def test_shapley_values_equal_the_mean_gain_over_all_orders(spark, budget, tolerance):
     def model(v):
         return 3 * v[..., 0] * v[..., 1] + np.maximum(

@@ -42,6 +42,11 @@ def test_query_equals_its_sql(run, select, query):
     assert_same_rows(run(query), select(query.__name__))
 
 
+@pytest.mark.parametrize("query", [features.build_model_tables, quartiles.rent_trend_report])
+def test_salted_joins_and_ranged_quantiles_change_no_row(run, select, query):
+    assert_same_rows(run(query, as_if_large=True), select(query.__name__))
+
+
 def test_approximate_quartiles_are_within_a_hundredth_of_their_rank(run, select):
     values = {}
     for lease in select("segmented_leases"):

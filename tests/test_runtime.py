@@ -28,6 +28,15 @@ def test_materialised_rows_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored.getCheckpointFile().get()
 
 
+def test_only_scratch_of_this_run_can_be_discarded(spark, tmp_path):
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        runtime.discard_scratch(spark, str(tmp_path))
+    folder = runtime.scratch_folder(spark, "test")
+    runtime.touch(spark, f"{folder}/marker")
+    runtime.discard_scratch(spark, folder)
+    assert tmp_path.exists() and not runtime.path_exists(spark, folder)
+
+
 def test_a_failure_in_a_concurrent_step_is_raised(spark):
     assert runtime.run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rentframe import schemas
-from rentframe.plans import extract
+from rentframe.plans import exports, extract
 from rentframe.sources import csv_files, json_feeds, landing, stop_list, tables
 from rentframe.sources.json_feeds import LEASE_FEED, MEDIAN_FEED
-from tests.support import assert_same_rows, grouped, lease_response, pick, records, table
+from tests.support import assert_same_rows, grouped, lease_response, table
 
 VERDICTS = {
     None: "empty",
@@ -25,6 +25,9 @@ VERDICTS = {
     '{"Result":[]}{"Result":[]}': "malformed",
     '{"Result":[]},{"Result":[]}': "malformed",
     '{"Result":[]}]}': "malformed",
+    '{"Result":[]},{"end_of_body":true}': "malformed",
+    '{"Result":[]},{"Result":[{"project":""}]}]}': "malformed",
+    '1],"items":[{"Result":[{"project":""}]},{"Result":[]}': "malformed",
     "{'Result':[]}": "malformed",
     '{"Result":[{"x":NaN}]}': "malformed",
     '{"Result":[{"x":01}]}': "malformed",
@@ -45,6 +48,7 @@ VERDICTS = {
     '{"Result":[{"rental":[{"rent":[1]}]}]}': "no_result",
     '{"Result":[{"x":true}]}': "no_result",
     '{"Result":[]}': "sound",
+    '{"Result":[],"end_of_body":"x","items":1}': "sound",
     '\r\n{ "Status" : 1,\n "Result" : [ {} , {"rental":null}, {"rental":[]} ] }\n': "sound",
     '{"Result":[{"extra":{"x":true},"project":"[A] \\"x\\":true"}],"error":"none"}': "sound",
 }
@@ -118,10 +122,7 @@ def test_landed_responses_come_back_unchanged_and_a_run_date_selects_them(spark,
     )
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_stops_at_any_depth_in_document_order(spark, tmp_path, monkeypatch, mounted):
-    if not mounted:
-        monkeypatch.setattr(landing, "mounted_path", lambda *_: None)
+def test_stops_at_any_depth_in_document_order(spark, tmp_path):
     listing = """<busstop><!-- <busstop/> -->
         <busstop><details> A &amp; <![CDATA[<B>]]> </details><details>second</details>
           <busstop><details/><coordinates><lat>1.5</lat></coordinates>
@@ -135,11 +136,9 @@ def test_stops_at_any_depth_in_document_order(spark, tmp_path, monkeypatch, moun
         (7, None),
         (-8, "<a><busstop><details>é</details></busstop></a>"),
     ]
-    landing.land_files(
-        table(spark, "doc_id bigint, body string", files), "doc_id", "xml", str(tmp_path)
-    )
+    landing.land_files(table(spark, "doc_id bigint, body string", files), "doc_id", str(tmp_path))
     stops, rejected = extract.listed_stops(stop_list.read_stop_files(spark, str(tmp_path)))
-    assert sorted(stops.collect()) == [
+    assert sorted(stops.drop("path").collect()) == [
         (-8, 0, "é", None, None),
         (5, 0, " A & <B> ", None, None),
         (5, 1, None, "1.5", None),
@@ -159,6 +158,34 @@ def test_a_stop_file_may_have_any_name_and_a_declared_encoding(spark, tmp_path):
     ).rows.collect() == [("Café", None, None)]
 
 
+def test_stop_files_follow_the_number_in_their_name_and_then_their_path(spark, tmp_path):
+    names = ["a/stops 2.xml", "b/stops_2.xml", "a/v1_stops-9 new.xml", "a/stops_10.xml", "a/rest.xml"]
+    for place, name in enumerate(names):
+        stops = (
+            f"<busstop><details>{stop}</details><coordinates><lat>{place}</lat></coordinates></busstop>"
+            for stop in range(place + 1)
+        )
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"<a>{''.join(stops)}</a>")
+    first = extract.current_stops(stop_list.read_stop_files(spark, str(tmp_path))).rows
+    assert sorted(first.collect()) == [(str(place), place, None) for place in range(len(names))]
+
+
+def test_a_project_named_like_a_number_still_meets_its_quartiles(spark, tmp_path):
+    project = '"project": 12.50, "street": 1E3, "x": 1, "y": 2'
+    feeds = [
+        (LEASE_FEED, '{"leaseDate": "0223", "areaSqft": ">900", "rent": 1}'),
+        (MEDIAN_FEED, '{"refPeriod": "2023Q1", "median": 35e-1}'),
+    ]
+    for feed, record in feeds:
+        body = f'{{"Result": [{{{project}, "{feed.record_array}": [{record}]}}]}}'
+        responses = table(spark, feed.response_schema, [lease_response(1, body=body)])
+        landing.land_responses(responses, f"{tmp_path}/{feed.record_array}")
+    folders = (f"{tmp_path}/{name}" for name in ("rental", "rentalMedian", "report", "rejects"))
+    report = exports.build_reporting_table(spark, *folders)
+    assert report.select("project", "street", "median_psf").collect() == [("12.50", "1E3", 3.5)]
+
+
 def awkward_rows(count):
     draw = random.Random(2)
     pieces = ["04", " ", '"', ",", "\n", "\r", "\r\n", "\\", "#", "\t", "é", "\x00", "NA", "null"]
@@ -199,6 +226,19 @@ def test_delivered_csv_with_mixed_line_ends_blank_lines_and_wrong_widths(spark,
     assert (whole.count(), malformed.count()) == (len(rows), 3)
 
 
+def test_delivered_csv_keeps_quoted_returns_and_survives_a_very_wide_record(spark, tmp_path):
+    wide = "2" + "," * 30_000
+    body = f'\r\n\na,b\r\n1,"x\r"\r\n{wide}\n3,5" pipe\n4,"\n\n""\r"\n5,"never\nclosed'
+    (tmp_path / "1.csv").write_text(body, newline="")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", len(wide) + 28)
+    whole, malformed = csv_files.screen_records(
+        csv_files.read_delivered_csv(session, str(tmp_path), "a string, b string")
+    )
+    assert sorted(whole.collect()) == [(1, "1", "x\r"), (1, "3", '5" pipe'), (1, "4", '\n\n"\r')]
+    assert sorted(row.malformed_record for row in malformed.collect()) == [wide, '5,"never\nclosed']
+
+
 def test_a_failed_load_leaves_the_old_table_whole(spark):
     name = f"{tables.scratch_database(spark, 'test')}.numbers"
     tables.replace_table(spark.range(3).withColumn("part", F.lit("old")), name, ["part"])
@@ -213,15 +253,35 @@ def test_a_failed_load_leaves_the_old_table_whole(spark):
     assert sorted(spark.table(name).collect()) == [(1, "04"), (2, "04"), (3, "04")]
 
 
-def test_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+def test_a_table_is_wholly_old_or_new_around_every_catalog_step(spark, monkeypatch):
+    name, seen, sql = f"{tables.scratch_database(spark, 'test')}.numbers", [], spark.sql
+    tables.replace_table(spark.range(3), name)
+
+    def watched(statement):
+        seen.append(spark.table(name).count())
+        sql(statement)
+        seen.append(spark.table(name).count())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", watched)
+        tables.replace_table(spark.range(5), name, storage=tables.Storage("json", {"compression": "gzip"}))
+    assert seen == [3, 5]
+    assert tables.stored_format(spark, name) == "json"
+    assert all(path.endswith(".json.gz") for path in spark.table(name).inputFiles())
+
+
+def test_merge_switches_the_partitions_that_it_touches_all_at_once(spark, tmp_path, monkeypatch):
     def merge(*rows):
         updates = table(spark, "key string, value int", rows)
         tables.merge_into(str(tmp_path), updates, F.col("key"), lambda old, new: old.union(new))
+        return tables.read_merged(spark, str(tmp_path), "value int")
 
-    merge(("01", 1), ("02", 2))
-    untouched = sorted((tmp_path / "part=01").iterdir())
-    merge(("02", 3))
-    merge()
-    assert sorted((tmp_path / "part=01").iterdir()) == untouched
-    stored = records(tables.read_folder(spark, str(tmp_path), "value int"))
-    assert_same_rows(stored, pick([{"value": n} for n in (1, 2, 3)], "value"))
+    first = merge(("01", 1), ("02", 2))
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(tables, "publish_text", lambda *_: 1 / 0)
+        merge(("02", 8), ("03", 9))
+    assert sorted(merge().collect()) == [(1,), (2,)]
+    second = merge(("02", 3))
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
+    assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
+    assert first.count() == 2
