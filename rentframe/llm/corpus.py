@@ -8,8 +8,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentframe.runtime import scratch_folder
-
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -23,16 +21,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a compressed table in the shared folder and read them from there.
-
-    Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size.
-    """
-    folder = scratch_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
     """Read a tokenizer's file. A relative name is looked up in ``folder`` or ``$TOKENIZER_DIR``."""
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_bytes()

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.llm.corpus import SPANS, stored, whole_text
+from rentframe.llm.corpus import SPANS, whole_text
 from rentframe.llm.kernels.fm_index import FmIndex
 from rentframe.llm.kernels.ragged import as_lists, merged_spans, number_keys, owners_of, ranges
 from rentframe.llm.kernels.words import ALPHANUMERIC, Words, bounded_batches, split_words
+from rentframe.runtime import stored
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20

@@ -10,11 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.llm.corpus import stored
 from rentframe.llm.kernels.bins import best_fit_decreasing, lower_bound
 from rentframe.llm.kernels.ragged import offsets_of, run_offsets
 from rentframe.llm.pieces import SEQUENCE_TOKENS
-from rentframe.runtime import unique_name
+from rentframe.runtime import stored, unique_name
 
 log = logging.getLogger(__name__)
 

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rentframe.functions.expressions import name_sql
-from rentframe.llm.corpus import stored
 from rentframe.llm.kernels.ragged import (
     as_lists,
     bounded_slices,
@@ -38,7 +37,7 @@ from rentframe.llm.kernels.ragged import (
 )
 from rentframe.llm.kernels.stretches import CROWDED, UNIQUE, Candidates, Shard, Windowing, scramble
 from rentframe.llm.kernels.words import bounded_batches, from_bytes, to_bytes
-from rentframe.runtime import scratch_folder, unique_name
+from rentframe.runtime import scratch_folder, stored, unique_name
 
 SHARD_BYTES = 6 << 20
 SHARDS_PER_SECTION = 2

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentframe.llm.corpus import stored, whole_text
+from rentframe.llm.corpus import whole_text
 from rentframe.llm.identity_terms import IDENTITY_GROUPS, counterfactual_pairs
-from rentframe.llm.kernels.ragged import as_lists, number_keys
+from rentframe.llm.kernels.ragged import as_lists, number_keys, run_offsets
 from rentframe.llm.kernels.terms import cue_strengths, document_frequencies
 from rentframe.llm.kernels.words import bounded_batches
+from rentframe.runtime import stored
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
@@ -31,9 +32,10 @@ BATCH_BYTES = 4 << 20
 
 # A term is a cue if its G statistic for occurring in toxic texts is significant at 0.1%.
 _MIN_EVIDENCE = 10.83
-_SPARSITY_PENALTY = 0.3
-_L1_SHARE = 0.9
-_ITERATIONS = 60
+_PENALTY = 0.06
+_L1_SHARE = 0.5
+_ITERATIONS = 50
+_ROWS_PER_TASK = 10_000
 _EXAMPLES = StructType().add("label", "double").add("features", VectorUDT())
 
 
@@ -92,56 +94,64 @@ def train_toxicity_model(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    cues = _select_cues(examples)
-    labelled = stored(_labelled_vectors(examples, cues))
-    differences = stored(_difference_vectors(counterfactual_pairs(examples, identity_groups), cues))
-    *weights, intercept = _fit(labelled, differences, len(cues) + 1, pairing_weight)
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    examples = texts.join(F.broadcast(chosen), "doc_id")
+    cues, precision = (column.combine_chunks() for column in _select_cues(examples).columns)
+    # Shrinking doubtful cues makes the penalty spare reliable ones (Wang and Manning, 2012).
+    scale = np.append(precision.to_numpy() ** 2, 1)
+
+    pairs = counterfactual_pairs(examples, identity_groups)
+    labelled = stored(_labelled_vectors(examples, cues, scale))
+    differences = stored(_difference_vectors(pairs, cues, scale))
+    *weights, intercept = (scale * _fit(labelled, differences, len(scale), pairing_weight)).tolist()
     return ToxicityModel({cue: w for cue, w in zip(cues.to_pylist(), weights) if w}, intercept)
 
 
-def _select_cues(examples: DataFrame) -> pa.Array:
-    """Give the ``MAX_CUES`` terms with the best evidence of being more frequent in toxic texts."""
+def _select_cues(examples: DataFrame) -> pa.Table:
+    """Give the ``MAX_CUES`` terms with the best evidence of marking toxic texts, and how surely."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             yield from document_frequencies(batch["text"], batch["label"].to_numpy() > 0)
 
-    toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-
-    def log_likelihood(ones: str, zeros: str) -> str:
-        terms = (f"IF({n} > 0, ({n}) * ln(({n}) / ({ones} + {zeros})), 0)" for n in (ones, zeros))
-        return f"({' + '.join(terms)})"
-
-    apart = f"{log_likelihood('toxic', 'clean')} + " + log_likelihood(f"{toxic} - toxic", f"{clean} - clean")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    totals = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    all_toxic, all_clean = map(F.lit, totals)
+    evidence = 2 * (
+        _log_likelihood(toxic, clean)
+        + _log_likelihood(all_toxic - toxic, all_clean - clean)
+        - _log_likelihood(all_toxic, all_clean)
+    )
     return (
         examples.mapInArrow(frequencies, "term string, toxic bigint, clean bigint")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic * {clean} > clean * {toxic}")
-        .selectExpr("term", f"2 * ({apart} - {log_likelihood(str(toxic), str(clean))}) AS evidence")
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((toxic * all_clean > clean * all_toxic) & (evidence >= _MIN_EVIDENCE))
+        .orderBy(evidence.desc(), "term")
         .limit(MAX_CUES)
-        .toArrow()["term"]
-        .combine_chunks()
+        .select("term", toxic / (toxic + clean + 2))
+        .toArrow()
     )
 
 
-def _labelled_vectors(examples: DataFrame, cues: pa.Array) -> DataFrame:
+def _log_likelihood(ones: Column, zeros: Column) -> Column:
+    return sum(F.when(n > 0, n * F.ln(n / (ones + zeros))).otherwise(0) for n in (ones, zeros))
+
+
+def _labelled_vectors(examples: DataFrame, cues: pa.Array, scale: np.ndarray) -> DataFrame:
     """Give each example's label, and its cues followed by a 1 for the intercept."""
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
             rows = len(batch)
             ones = np.arange(rows), np.full(rows, len(cues)), np.ones(rows)
-            features = _summed_vectors([cue_strengths(batch["text"], cues), ones], len(cues) + 1)
+            features = _summed_vectors([cue_strengths(batch["text"], cues), ones], scale)
             yield pa.record_batch({"label": batch["label"], "features": features})
 
     return examples.mapInArrow(vectors, _EXAMPLES)
 
 
-def _difference_vectors(pairs: DataFrame, cues: pa.Array) -> DataFrame:
+def _difference_vectors(pairs: DataFrame, cues: pa.Array, scale: np.ndarray) -> DataFrame:
     """Give the change in features of every pair that has one, once with each label.
 
     The logistic loss of both rows together is ``2 log(2 cosh(d / 2))``, where ``d`` is the change
@@ -152,30 +162,30 @@ def _difference_vectors(pairs: DataFrame, cues: pa.Array) -> DataFrame:
         for batch in bounded_batches(batches, BATCH_BYTES, "sentence"):
             pair, cue, strength = cue_strengths(batch["swapped"], cues)
             parts = [cue_strengths(batch["sentence"], cues), (pair, cue, -strength)]
-            features = _summed_vectors(parts, len(cues) + 1)
+            changes = _summed_vectors(parts, scale)
             for label in (0.0, 1.0):
-                yield pa.record_batch({"label": np.full(len(features), label), "features": features})
+                yield pa.record_batch({"label": np.full(len(changes), label), "features": changes})
 
     return pairs.mapInArrow(vectors, _EXAMPLES)
 
 
-def _summed_vectors(matrices: list[tuple[np.ndarray, ...]], size: int) -> pa.StructArray:
-    """Add up sparse matrices, and give the rows that aren't zero as MLlib's sparse vectors."""
+def _summed_vectors(matrices: list[tuple[np.ndarray, ...]], scale: np.ndarray) -> pa.StructArray:
+    """Add up sparse matrices, scale the columns, and give the non-zero rows as MLlib vectors."""
     row, column, value = map(np.concatenate, zip(*matrices))
-    cell, first = number_keys(row * size + column)
-    value = np.bincount(cell, value).astype(float)
+    cell, first = number_keys(row * len(scale) + column)
+    value = np.bincount(cell, value) * scale[column[first]]
     first, value = first[value != 0], value[value != 0]
-    offsets = np.append(np.unique(row[first], return_index=True)[1], len(first))
+    offsets = run_offsets(row[first])
     fields = {
         "type": np.zeros(len(offsets) - 1, np.int8),
-        "size": np.full(len(offsets) - 1, size, np.int32),
+        "size": np.full(len(offsets) - 1, len(scale), np.int32),
         "indices": as_lists(column[first].astype(np.int32), offsets),
         "values": as_lists(value, offsets),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _fit(labelled: DataFrame, differences: DataFrame, size: int, pairing_weight: float) -> list[float]:
+def _fit(labelled: DataFrame, differences: DataFrame, size: int, pairing: float) -> np.ndarray:
     examples, pairs = max(labelled.count(), 1), differences.count()
     # Pairs must not see the intercept, so it is a feature. MLlib ignores a constant feature; these
     # rows, whose loss never changes, make it vary.
@@ -183,16 +193,17 @@ def _fit(labelled: DataFrame, differences: DataFrame, size: int, pairing_weight:
     blank = labelled.sparkSession.range(2).select(F.col("id").cast("double"), zeros)
     rows = (
         labelled.withColumn("weight", F.lit(1.0))
-        .union(differences.withColumn("weight", F.lit(pairing_weight * examples / max(pairs, 1))))
+        .union(differences.withColumn("weight", F.lit(pairing * examples / max(pairs, 1))))
         .union(blank.withColumn("weight", F.lit(examples / 2)))
     )
-    total_weight = examples * (2 + (pairing_weight if pairs else 0))
+    total_weight = examples * (2 + (pairing if pairs else 0))
     regression = LogisticRegression(
         weightCol="weight",
         fitIntercept=False,
         standardization=False,
-        regParam=_SPARSITY_PENALTY / total_weight,
+        regParam=_PENALTY / total_weight,
         elasticNetParam=_L1_SHARE,
         maxIter=_ITERATIONS,
     )
-    return regression.fit(stored(rows.hint("rebalance"))).coefficients.toArray().tolist()
+    tasks = (examples + pairs) // _ROWS_PER_TASK + 1
+    return regression.fit(rows.coalesce(tasks)).coefficients.toArray()

@@ -3,8 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rentframe.llm.corpus import stored
-from rentframe.runtime import small_table
+from rentframe.runtime import small_table, stored
 from tests.llm.support import documents, prose, rows_of
 
 PASSAGE, ITEM = prose(1000, 60), prose(1001, 30)
@@ -36,7 +35,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in gone} | cut
         assert docs.dtypes == before, name
         left = sorted(docs.select("doc_id", "text", "n_chars").distinct().collect())
-        assert left == [(i, text, text and len(text)) for i, text in texts.items()], name
+        assert [row[:2] for row in left] == list(texts.items()), name
+        assert all(row.n_chars == len(row.text) for row in left if row.text is not None), name
     assert sorted(row["doc_id"] for row in rows_of(pack(spark, docs, str(tmp_path)))) == list(texts)
 
 
