@@ -12,14 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.llm.corpus import whole_text
-from rentframe.llm.hamming import BITS, Table, close_pairs, shingles, simhash, split_bits
+from rentframe.llm.hamming import (
+    BITS,
+    MAX_WEIGHT,
+    Table,
+    close_pairs,
+    shingles,
+    simhash,
+    split_bits,
+)
 from rentframe.operators.joins import lookup_join
 from rentframe.runtime import stored
 
 RADIUS = 3
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_HEAVIEST_TERM = 24
 _LEADING_BLOCKS = 3
 
 
@@ -37,8 +44,8 @@ def fingerprint_documents(docs: DataFrame, term_words: int = 2) -> DataFrame:
     texts = docs.select("doc_id", whole_text().alias("text"))
     words = F.when(F.col("text").rlike(_WORD), words).otherwise(F.array("text"))
     terms = shingles(texts.select("doc_id", words.alias("words")), term_words)
-    weight = F.least(F.octet_length("shingle"), F.lit(_HEAVIEST_TERM))
-    return simhash(terms, F.col("shingle"), weight.cast("long"))
+    weight = F.least(F.octet_length("shingle"), F.lit(MAX_WEIGHT))
+    return simhash(terms, weight.cast("long"))
 
 
 def likeness(fingerprint: str, other: str) -> Column:
@@ -66,13 +73,13 @@ def count_similar(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return counted.selectExpr("doc_id", "fingerprint", "coalesce(n, 0L) AS n_similar")
 
 
-def permuted_block_tables(bits: list[int], radius: int) -> Iterator[Table]:
+def permuted_block_tables(radius: int) -> Iterator[Table]:
     """Give the tables of Manku, Jain and Das Sarma (2007).
 
     Of ``radius + 3`` blocks, close values agree in at least three. Each table stands for the
     permutation that brings one choice of three to the front, and is keyed by that leading part.
     """
-    blocks = [sum(block) for block in split_bits(bits, radius + _LEADING_BLOCKS)]
+    blocks = [sum(block) for block in split_bits(radius + _LEADING_BLOCKS)]
     for leading in combinations(blocks, _LEADING_BLOCKS):
         passed_over = (block for block in blocks if block < leading[-1] and block not in leading)
         yield Table(sum(leading), tuple(passed_over))

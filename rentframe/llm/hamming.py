@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,12 @@ from rentframe.runtime import stored
 
 BITS = 64
 BUCKET_FINGERPRINTS = 512
+MAX_WEIGHT = 24
+
+# Four bits are counted in one sum, each in 16 bits of its own, over runs too short to overflow.
+_LANE_BITS = 16
+_LANES = sum(1 << shift for shift in range(0, BITS, _LANE_BITS))
+_TERMS_PER_RUN = (2 ** (_LANE_BITS - 1) - 1) // MAX_WEIGHT
 
 
 class Table(NamedTuple):
@@ -22,38 +29,47 @@ class Table(NamedTuple):
     somewhere in each mask of ``differing``.
     """
 
-    mask: int = 0
+    mask: int
     differing: tuple[int, ...] = ()
 
 
-# Gives tables such that any two values at most ``radius`` apart in some bits are reported by one.
-Scheme = Callable[[list[int], int], Iterator[Table]]
+# Gives tables of which at least one reports any two values that are within a radius.
+Scheme = Callable[[int], Iterator[Table]]
 
 
 def shingles(rows: DataFrame, length: int) -> DataFrame:
-    """Turn ``doc_id`` and ``words`` into a row per ``shingle``: so many words, joined by a space.
+    """Turn ``doc_id`` and ``words`` into a ``shingle`` per ``place``: words, joined by a space.
 
-    Fewer words make one shingle, and none make the empty one.
+    Fewer than ``length`` words make one shingle, and none make the empty one.
     """
     count = f"greatest(size(words) - {length - 1}, 1)"
-    shifted = ", ".join(f"slice(words, {place + 1}, {count})" for place in range(length))
-    names = ", ".join(f"word_{place}" for place in range(length))
-    return rows.selectExpr("doc_id", f"inline_outer(arrays_zip({shifted})) AS ({names})").selectExpr(
-        "doc_id", f"concat_ws(' ', {names}) AS shingle"
+    shifted = ", ".join(f"slice(words, {ahead + 1}, {count})" for ahead in range(length))
+    words = ", ".join(f"col.`{ahead}`" for ahead in range(length))
+    return rows.selectExpr("doc_id", f"posexplode_outer(arrays_zip({shifted}))").selectExpr(
+        "doc_id", "coalesce(pos, 0) AS place", f"concat_ws(' ', {words}) AS shingle"
     )
 
 
-def simhash(terms: DataFrame, term: Column, weight: Column) -> DataFrame:
-    """Give each ``doc_id`` the ``fingerprint`` whose bits win the weighted vote of its terms.
+def simhash(terms: DataFrame, weight: Column) -> DataFrame:
+    """Give each ``doc_id`` the ``fingerprint`` whose bits win the vote of its ``shingles``.
 
-    A term votes for the bits that are set in its XXH64 hash, and against the others.
+    With its ``weight``, of at most ``MAX_WEIGHT``, a shingle votes for the bits that are set in
+    its XXH64 hash and against the others.
     """
-    ballots = terms.select("doc_id", F.xxhash64(term).alias("hash"), weight.alias("weight"))
-    bits = (
-        f"IF(sum((shiftright(hash, {bit}) & 1L) * 2L * weight - weight) > 0, {_long(1 << bit)}, 0L)"
-        for bit in range(BITS)
+    run, hashed = f"place div {_TERMS_PER_RUN} AS run", "xxhash64(shingle) AS hash"
+    ballots = terms.withColumn("weight", weight).selectExpr("doc_id", run, hashed, "weight")
+    packed = (
+        F.expr(f"sum((shiftright(hash, {bit}) & {_LANES}L) * weight) AS ayes_{bit}")
+        for bit in range(_LANE_BITS)
     )
-    return ballots.groupBy("doc_id").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+    runs = ballots.groupBy("doc_id", "run").agg(F.sum("weight").alias("votes"), *packed)
+
+    bits = []
+    for bit in range(BITS):
+        lane, field = divmod(bit, _LANE_BITS)
+        ayes = f"(shiftright(ayes_{field}, {lane * _LANE_BITS}) & {2**_LANE_BITS - 1})"
+        bits.append(f"IF(sum(2 * {ayes} - votes) > 0, {_long(1 << bit)}, 0L)")
+    return runs.groupBy("doc_id").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def as_hex(fingerprint: str) -> Column:
@@ -61,62 +77,67 @@ def as_hex(fingerprint: str) -> Column:
     return F.format_string("%016x", fingerprint)
 
 
-def split_bits(bits: list[int], parts: int) -> list[list[int]]:
-    """Cut bits into consecutive parts of nearly equal size."""
-    return [bits[len(bits) * part // parts : len(bits) * (part + 1) // parts] for part in range(parts)]
+def split_bits(parts: int) -> list[list[int]]:
+    """Cut a fingerprint's bits into consecutive parts of nearly equal size."""
+    edges = [BITS * part // parts for part in range(parts + 1)]
+    return [[1 << bit for bit in range(start, end)] for start, end in zip(edges, edges[1:])]
 
 
 def close_pairs(fingerprints: DataFrame, radius: int, scheme: Scheme) -> DataFrame:
-    """Give all distinct values ``low < high`` of ``fingerprint`` at a ``distance`` up to ``radius``.
+    """Give all values ``low < high`` of ``fingerprint`` at a ``distance`` up to ``radius``.
 
-    Values are joined on their key in each table and then verified. A key that more than
-    ``BUCKET_FINGERPRINTS`` values share isn't joined: its values are indexed again, by the same
-    scheme, on the bits that the key leaves open. No pair is lost and no bucket is large.
+    Values are joined on their key in each table and then verified. A key that very many values
+    share isn't joined, as that would compare them all. Those values instead meet halfway, by
+    flipping bits, where every match is a true pair. So no pair is lost and no bucket is large.
     """
     if not 0 <= radius < BITS // 2:
         raise ValueError(f"radius must lie between 0 and {BITS // 2 - 1}")
-    # Above this limit, a bucket has enough open bits for every further table to narrow it.
-    limit = max(BUCKET_FINGERPRINTS, 1 << radius + 3)
-    values = fingerprints.select("fingerprint").dropna().distinct()
-    members, parents, found = stored(values).withColumn("table", F.lit(0)), {0: Table()}, []
-    while parents:
-        tables, entries = _index(members, parents, radius, scheme)
-        crowded = stored(entries.groupBy("table", "key").count().where(F.col("count") > limit))
-        parents = {row.table: tables[row.table] for row in crowded.select("table").distinct().collect()}
-        if parents:
-            members = stored(entries.join(crowded, ["table", "key"], "left_semi"))
-            entries = entries.join(crowded, ["table", "key"], "left_anti")
-        found.append(_verified_pairs(entries, tables, radius))
-    return reduce(DataFrame.union, found).distinct()
-
-
-def _index(
-    members: DataFrame, parents: dict[int, Table], radius: int, scheme: Scheme
-) -> tuple[list[Table], DataFrame]:
-    """Enter the members of each parent table into tables that narrow it down."""
-    tables, cases = [], []
-    for number, parent in sorted(parents.items()):
-        open_bits = [1 << bit for bit in range(BITS) if not parent.mask >> bit & 1]
-        first = len(tables)
-        for mask, differing in scheme(open_bits, radius):
-            tables.append(Table(parent.mask | mask, parent.differing + differing))
-        cases.append(f"{number}, sequence({first}, {len(tables) - 1})")
-    key = f"fingerprint & {_array(table.mask for table in tables)}[`table`] AS key"
-    entries = members.selectExpr(f"explode(map({', '.join(cases)})[`table`]) AS `table`", "fingerprint")
-    return tables, entries.selectExpr("`table`", key, "fingerprint")
+    tables, bucket = list(scheme(radius)), ["table", "key"]
+    masks = _array(table.mask for table in tables)
+    entries = (
+        _distinct_values(fingerprints.dropna(subset="fingerprint"))
+        .selectExpr(f"posexplode({masks}) AS (`table`, mask)", "fingerprint")
+        .selectExpr("`table`", "fingerprint & mask AS key", "fingerprint")
+    )
+    variants = sum(math.comb(BITS, flips) for flips in range(radius - radius // 2 + 1))
+    limit = max(BUCKET_FINGERPRINTS, variants // len(tables))
+    crowded = stored(entries.groupBy(bucket).count().where(F.col("count") > limit))
+
+    if crowded.isEmpty():
+        pairs = _verified_pairs(entries, tables, radius)
+    else:
+        pairs = _verified_pairs(entries.join(crowded, bucket, "left_anti"), tables, radius)
+        crowd = _distinct_values(entries.join(crowded, bucket, "left_semi"))
+        low = _flipped(crowd, radius // 2).toDF("low", "halfway")
+        high = _flipped(crowd, radius - radius // 2).toDF("high", "halfway")
+        pairs = pairs.union(low.join(high, "halfway").where("low < high").select("low", "high"))
+    return pairs.distinct().withColumn("distance", F.expr("bit_count(low ^ high)"))
+
+
+def _distinct_values(rows: DataFrame) -> DataFrame:
+    """A value makes dozens of entries, so its few bytes mustn't decide the number of tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select("fingerprint").repartition(tasks, "fingerprint").distinct()
 
 
 def _verified_pairs(entries: DataFrame, tables: list[Table], radius: int) -> DataFrame:
     low, high = (entries.withColumnRenamed("fingerprint", name) for name in ("low", "high"))
     checks = ["low < high", f"bit_count(low ^ high) <= {radius}"]
-    for place in range(max(len(table.differing) for table in tables)):
-        masks = (sum(table.differing[place : place + 1]) or (1 << BITS) - 1 for table in tables)
+    for masks in zip_longest(*(table.differing for table in tables), fillvalue=2**BITS - 1):
         checks.append(f"((low ^ high) & {_array(masks)}[`table`]) != 0")
-    return (
-        low.join(high.hint("merge"), ["key", "table"])
-        .where(" AND ".join(checks))
-        .selectExpr("low", "high", "bit_count(low ^ high) AS distance")
-    )
+    matches = low.join(high.hint("merge"), ["key", "table"])
+    return matches.where(" AND ".join(checks)).select("low", "high")
+
+
+def _flipped(values: DataFrame, most: int) -> DataFrame:
+    """Give each ``fingerprint`` with every ``variant`` that differs in at most so many bits."""
+    variants = values.selectExpr("fingerprint", "fingerprint AS variant", f"{BITS} AS bit")
+    for _ in range(most):
+        # Bits are flipped in falling order, and -1 stands for flipping no more.
+        lower = F.expr("explode(sequence(-1, greatest(bit - 1, -1)))")
+        flip = F.expr("IF(bit < 0, variant, variant ^ shiftleft(1L, bit))")
+        variants = variants.withColumn("bit", lower).withColumn("variant", flip)
+    return variants.drop("bit").hint("merge")
 
 
 def _long(bits: int) -> str:

@@ -35,7 +35,7 @@ def near_duplicate_groups(
     folded = F.translate(whole_text(), _LETTERS.upper(), _LETTERS)
     words = F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words")
     terms = shingles(docs.select("doc_id", words).where("doc_id IS NOT NULL"), shingle_words)
-    fingerprints = stored(simhash(terms, F.col("shingle"), F.expr("bigint(shingle != '')")))
+    fingerprints = stored(simhash(terms, F.expr("bigint(shingle != '')")))
 
     # Equal fingerprints are linked through their first document, so copies make no pairs.
     first = F.min("doc_id").alias("first_id")
@@ -64,13 +64,13 @@ def drop_near_duplicates(
     return docs.where("doc_id IS NULL").unionByName(kept)
 
 
-def deletion_variant_tables(bits: list[int], radius: int) -> Iterator[Table]:
+def deletion_variant_tables(radius: int) -> Iterator[Table]:
     """Give one table for each bit, keyed by the rest of its segment (Zhang et al., 2013).
 
     Of ``radius // 2 + 1`` segments, close values differ in some segment by at most one bit, and
     they agree once that bit is a wildcard. Few segments make long keys, and so few false matches.
     """
-    for segment in split_bits(bits, radius // 2 + 1):
+    for segment in split_bits(radius // 2 + 1):
         for wildcard in segment:
             # Equal segments agree under every wildcard; only the first one reports them.
             yield Table(sum(segment) - wildcard, () if wildcard == segment[0] else (wildcard,))

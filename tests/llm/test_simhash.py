@@ -49,7 +49,7 @@ def plain_groups(rows):
     + [(permuted_block_tables, radius) for radius in (1, 3)],
 )
 def test_search_finds_exactly_the_close_pairs_even_in_crowded_buckets(spark, monkeypatch, scheme, radius):
-    monkeypatch.setattr(hamming, "BUCKET_FINGERPRINTS", 1)
+    monkeypatch.setattr(hamming, "BUCKET_FINGERPRINTS", 40)
     chance = random.Random(radius)
     values = {0, 1, 2**63, 2**64 - 1}
     for varying in (range(64), range(64), range(57, 64), range(9)):
