@@ -55,7 +55,8 @@ def _as_row(tree: int, origin: int, histogram: Histogram) -> pa.RecordBatch:
     keys, values = histogram
     plain = np.diff(keys, prepend=0).tobytes() + values.tobytes()
     packed = pa.compress(plain, "zstd", asbytes=True)
-    return pa.record_batch({"tree": [tree], "origin": [origin], "cells": [len(keys)], "packed": [packed]})
+    row = {"tree": tree, "origin": origin, "cells": len(keys), "packed": packed}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def total_of(batches: Iterator[pa.RecordBatch]) -> Histogram:

@@ -82,7 +82,8 @@ class Dataset:
 
     def baseline_error(self) -> float:
         """Give the mean absolute error of predicting ``mean_rent`` for the test rows."""
-        return self.test.selectExpr(f"avg(abs(rent - {double_sql(self.mean_rent())}))").collect()[0][0]
+        error = f"avg(abs(rent - {double_sql(self.mean_rent())}))"
+        return self.test.selectExpr(error).collect()[0][0]
 
     def scaled(self) -> Dataset:
         """Scale every feature to its range in the training rows, so that nothing held out leaks."""
@@ -98,7 +99,8 @@ class Dataset:
     def with_columns(self, columns: Sequence[str]) -> Dataset:
         """Keep the features of the named columns; a categorical one stands for its indicators."""
         features = self.encoder.features
-        require_known(columns, [*(f.column for f in features if f.level is None), *self.categorical])
+        numeric = [f.column for f in features if f.level is None]
+        require_known(columns, [*numeric, *self.categorical])
         return self.with_features(f.name for f in features if f.column in columns)
 
     def spread(self) -> Dataset:

@@ -129,7 +129,8 @@ def nonzero_features(
     levels = [f"string({name_sql(name)})" for name in categorical]
     firsts = rows.selectExpr(*(f"min({level})" for level in levels)).first() if levels else ()
     for name, level, first in zip(categorical, levels, firsts):
-        cells.append(f"{text_sql(name + '_')} || {level}, double({level} > {text_sql(first or '')})")
+        is_set = f"double({level} > {text_sql(first or '')})"
+        cells.append(f"{text_sql(name + '_')} || {level}, {is_set}")
     stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (feature, feature_value)"
     return rows.selectExpr(*keys, stacked).where("feature_value != 0")
 

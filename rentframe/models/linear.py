@@ -205,7 +205,8 @@ class LeastSquares:
         values = ["1D", *(f.sql for f in encoder.features), *(TARGETS[name] for name in targets)]
         schema = "key bigint, row array<double>, n_rows bigint"
         merged = (
-            rows.selectExpr(f"bigint({key_sql}) AS key", f"array({', '.join(values)}) AS row", "1L AS n_rows")
+            rows.selectExpr(f"bigint({key_sql}) AS key", f"array({', '.join(values)}) AS row")
+            .withColumn("n_rows", F.expr("1L"))
             .mapInArrow(triangular.compress, schema)
             .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
             .repartition("merge_group")
@@ -231,7 +232,10 @@ class LeastSquares:
     def recoded(self, encoder: Encoder) -> LeastSquares:
         """Give the problem for some of the features, in any scaling, without reading rows again."""
         ones, *features = self.triangle.T[: 1 + len(self.encoder.features)]
-        plain = {f.name: column * f.span + ones * f.low for f, column in zip(self.encoder.features, features)}
+        plain = {
+            feature.name: column * feature.span + ones * feature.low
+            for feature, column in zip(self.encoder.features, features)
+        }
         columns = [ones]
         for feature in encoder.features:
             shifted = plain[feature.name] - ones * feature.low

@@ -89,7 +89,7 @@ def salted_join(
     an id are hashed whole, and equal ones then share a salt.
     """
     key_hash = F.xxhash64(*keys)
-    identity = next((names for names in _FACT_IDS if set(names) <= set(facts.columns)), facts.columns)
+    identity = next((ids for ids in _FACT_IDS if set(ids) <= set(facts.columns)), facts.columns)
     row_hash = F.xxhash64(*map(name_sql, identity))
     facts, lookup = facts.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
     hot = F.broadcast(materialise(_hot_keys(facts, lookup)))

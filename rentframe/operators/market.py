@@ -66,7 +66,7 @@ def rent_by_stop_count(leases: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def rent_trends(leases: DataFrame) -> DataFrame:
-    """Give each group's median rent per square foot by quarter, against a quarter and a year before.
+    """Give median rents per square foot by group and quarter, against a quarter and a year before.
 
     Leases are read once and reduced to counts per value before they are repeated for the levels.
     A ratio is null if the group had no lease in that very quarter.

@@ -142,7 +142,7 @@ class _PartitionedIndex(NeighbourIndex):
         numbers, sizes, lows, highs = cells.toArrow().columns
         self._router.widen(vector(numbers), matrix(lows), matrix(highs))
         sizes = dict(zip(numbers.to_pylist(), sizes.to_pylist()))
-        self._parts = {cell: math.ceil(size / (2 * MEMBERS_PER_TASK)) for cell, size in sizes.items()}
+        self._parts = {cell: math.ceil(n / (2 * MEMBERS_PER_TASK)) for cell, n in sizes.items()}
         self._thin_cells = [cell for cell, size in sizes.items() if size < THIN_CELL_FACTOR * k]
         log.info("members are too large to broadcast, and lie in %d cells", len(self._parts))
 
@@ -194,7 +194,8 @@ class _PartitionedIndex(NeighbourIndex):
         done, travelling = (at_home.where(f"size(_cells) {test} 0") for test in "=>")
 
         fold = ["fold"] if request.other_folds else []
-        visits = travelling.selectExpr("_query", "features", *fold, "radius", "explode(_cells) AS _cell")
+        cell = F.explode("_cells").alias("_cell")
+        visits = travelling.select("_query", "features", *fold, "radius", cell)
         elsewhere = (
             self._meet(visits, request)
             .where("size(neighbours) > 0")

@@ -66,7 +66,8 @@ class _StopCells:
             return F.expr(f"explode(sequence({first}, {last}))")
 
         # Locations are tiny beside the pairs that they make, so their size mustn't size the tasks.
-        spread = locations.repartition(locations.sparkSession.sparkContext.defaultParallelism, *_DEGREES)
+        cores = locations.sparkSession.sparkContext.defaultParallelism
+        spread = locations.repartition(cores, *_DEGREES)
         probes = spread.withColumn("_row", cells("latitude", self._side))
         probes = probes.withColumn("_column", cells("longitude", f"{self._side} * {stretch_sql}"))
         return self._lookup.join(probes, "inner").drop("_row", "_column")

@@ -48,7 +48,8 @@ def feature_ablation_study(
 
     def knn(data: Dataset) -> tuple:
         model, best = tune_knn(data, neighbour_counts)
-        return (best.k, best.weighting, None), best.mean_mae, _error(model.predict(data.spread().test))
+        scored = model.predict(data.spread().test)
+        return (best.k, best.weighting, None), best.mean_mae, _error(scored)
 
     def forest(data: Dataset) -> tuple:
         model, best, _ = tune_forest(data, [ABSOLUTE_ERROR], tree_counts)
@@ -56,7 +57,7 @@ def feature_ablation_study(
 
     def study(segment: str, data: Dataset) -> list[tuple]:
         trials = {
-            (family, gone): encoded.with_columns([name for name in columns[segment] if name != gone])
+            (family, gone): encoded.with_columns([c for c in columns[segment] if c != gone])
             for family, encoded in ((knn, data.scaled()), (forest, data))
             for gone in (NOTHING, *(name for name in left_out if name in columns[segment]))
         }

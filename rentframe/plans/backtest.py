@@ -6,7 +6,7 @@ from which every window's levels, scaling and fit follow; a second pass scores a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -47,11 +47,22 @@ def backtest_rent_model(
 
 def _backtest(leases: DataFrame, window_quarters: int) -> DataFrame:
     label = F.col("ref_period")
-    leases = stored(
-        leases.where(is_quarter_label(label)).select(
-            label, quarter_number(label).alias("quarter"), "rent", *FORECAST_FEATURES, *CATEGORICAL_FEATURES
-        )
+    columns = [label, "rent", *FORECAST_FEATURES, *CATEGORICAL_FEATURES]
+    dated = leases.where(is_quarter_label(label)).select(columns)
+    dated = stored(dated.withColumn("quarter", quarter_number(label)))
+    models = small_table(leases.sparkSession, _fit_windows(dated, window_quarters), _MODELS)
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("rent", "predicted"))
+    return (
+        lookup_join(dated, models, ["quarter"], "inner")
+        .withColumn("predicted", F.exp(_log_rent()))
+        .groupBy("ref_period", "train_rows")
+        .agg(F.count("*").alias("test_rows"), *means, *metric_columns())
+        .drop("n_rows", "r2", "mse")
     )
+
+
+def _fit_windows(leases: DataFrame, window_quarters: int) -> Iterator[tuple]:
+    """Yield a row of ``_MODELS`` for each quarter that has enough leases in its window."""
     encoder = Encoder.learn(leases, FORECAST_FEATURES, CATEGORICAL_FEATURES)
     problems = LeastSquares.per_key(leases, "quarter", encoder, [LOG_RENT])
     seen = leases.groupBy("quarter").agg(
@@ -59,23 +70,12 @@ def _backtest(leases: DataFrame, window_quarters: int) -> DataFrame:
         *(F.collect_set(name).alias(name) for name in CATEGORICAL_FEATURES),
     )
     values = {row.quarter: row for row in seen.collect()}
-
-    models = []
     for quarter in values:
-        window = [earlier for earlier in range(quarter - window_quarters, quarter) if earlier in values]
-        if sum(problems[earlier].n_rows for earlier in window) >= MIN_WINDOW_ROWS:
-            pooled = LeastSquares.pooled([problems[earlier] for earlier in window])
-            fit = pooled.recoded(_encoder_of([values[earlier] for earlier in window])).fit(LOG_RENT)
-            models.append((quarter, fit.n_rows, *_in_plain_units(fit.model)))
-
-    scored = lookup_join(leases, small_table(leases.sparkSession, models, _MODELS), ["quarter"], "inner")
-    return (
-        scored.withColumn("predicted", F.exp(_log_rent()))
-        .groupBy("ref_period", "train_rows")
-        .agg(F.avg("rent").alias("mean_rent"), F.avg("predicted").alias("mean_predicted"), *metric_columns())
-        .withColumnRenamed("n_rows", "test_rows")
-        .select("ref_period", "train_rows", "test_rows", "mean_rent", "mean_predicted", "mae", "rmse", "mape")
-    )
+        window = [past for past in range(quarter - window_quarters, quarter) if past in values]
+        if sum(problems[past].n_rows for past in window) >= MIN_WINDOW_ROWS:
+            pooled = LeastSquares.pooled([problems[past] for past in window])
+            fit = pooled.recoded(_encoder_of([values[past] for past in window])).fit(LOG_RENT)
+            yield quarter, fit.n_rows, *_in_plain_units(fit.model)
 
 
 def _encoder_of(quarters: Sequence[Row]) -> Encoder:
@@ -93,7 +93,7 @@ def _encoder_of(quarters: Sequence[Row]) -> Encoder:
 def _in_plain_units(model: LinearModel) -> tuple[float, Mapping[str, float]]:
     """Undo a model's scaling: give its constant, and its rate per unit of each feature."""
     constant, *slopes = model.coefficients
-    rates = {feature: slope / feature.span for feature, slope in zip(model.encoder.features, slopes)}
+    rates = {f: slope / f.span for f, slope in zip(model.encoder.features, slopes)}
     constant -= sum(rate * feature.low for feature, rate in rates.items())
     return constant, {feature.name: rate for feature, rate in rates.items()}
 

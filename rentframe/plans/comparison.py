@@ -57,8 +57,10 @@ def compare_rent_models(spark: SparkSession, landed_table: str, nonlanded_table:
     return scores.withColumn("rank_no", F.row_number().over(by_error))
 
 
-def tuned_model_residuals(spark: SparkSession, landed_table: str, nonlanded_table: str) -> DataFrame:
-    """Give the test predictions, residuals and axis range of the studies' tuned models, for plots."""
+def tuned_model_residuals(
+    spark: SparkSession, landed_table: str, nonlanded_table: str
+) -> DataFrame:
+    """Give the test predictions, residuals and axis range of the studies' tuned models."""
 
     def residuals(segment: str, data: Dataset) -> DataFrame:
         scaled = data.scaled()

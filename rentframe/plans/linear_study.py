@@ -83,7 +83,7 @@ def _variants(problem: LeastSquares) -> dict[str, LinearFit]:
 
 
 def _problem(data: Dataset, scaled: bool, targets: Sequence[str] = tuple(TARGETS)) -> LeastSquares:
-    """Scaling turns a constant feature into 0. Unscaled, it would pass for part of the intercept."""
+    """Scaling turns a constant feature into 0. Unscaled, it would take a part of the intercept."""
     if scaled:
         return LeastSquares.of(data.train, data.scaled().encoder, targets)
     return LeastSquares.of(data.train, data.encoder, targets).without_constants()

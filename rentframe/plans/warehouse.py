@@ -38,7 +38,8 @@ def publish_warehouse(
     lease_table, median_table, stop_table, *model_tables = names
 
     def publish_leases_and_stops() -> None:
-        leases, stops = stage_rental_contracts(spark, run_date, lease_folder, stop_folder, run_folder)
+        folders = lease_folder, stop_folder, run_folder
+        leases, stops = stage_rental_contracts(spark, run_date, *folders)
         replace_table(stops, stop_table, storage=storage)
         replace_table(with_stop_count(leases, stops), lease_table, BY_QUARTER, storage)
 

@@ -20,7 +20,7 @@ from rentframe.sources.tables import read_input
 
 def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the landed and non-landed model tables from leases, stops and quartiles."""
-    columns = ["lease_id", *schemas.column_names(schemas.CLEAN_LEASE), "num_bus_stops", "median_psf"]
+    columns = [*schemas.column_names(schemas.CLEAN_LEASE), "num_bus_stops", "median_psf"]
     with Workspace(spark, data_dir) as work:
         tables = enrichment.build_model_tables(
             work.model_leases(),
@@ -28,7 +28,7 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             work.table("landed_data"),
             work.table("nonlanded_data"),
         )
-        return stored(tables.select("segment", *columns))
+        return stored(tables.select("segment", "lease_id", *columns))
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,9 @@ def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Workspace(spark, data_dir).model_tables()
 
     def encode(segment: str) -> DataFrame:
-        leases = usable_rows(tables[segment], NUMERIC_FEATURES[segment])
-        return nonzero_features(leases, ["lease_id"], NUMERIC_FEATURES[segment], CATEGORICAL_FEATURES)
+        numeric = NUMERIC_FEATURES[segment]
+        leases = usable_rows(tables[segment], numeric)
+        return nonzero_features(leases, ["lease_id"], numeric, CATEGORICAL_FEATURES)
 
     return stack_labelled("segment", {segment: encode(segment) for segment in tables})
 
@@ -53,7 +54,8 @@ def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
         return data.rows.withColumns({f"fold{count}": data.split.fold(count) for count in (10, 5)})
 
     schema = "lease_id bigint, split string, fold10 int, fold5 int"
-    return per_segment(Workspace(spark, data_dir).model_tables(), assign, schema, 0, _without_levels)
+    tables = Workspace(spark, data_dir).model_tables()
+    return per_segment(tables, assign, schema, min_train_rows=0, prepare=_without_levels)
 
 
 def scale_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,8 @@ def sample_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return stack_labelled("sample_role", samples)
 
     schema = "sample_role string, lease_id bigint, rent double"
-    return per_segment(Workspace(spark, data_dir).model_tables(), draw, schema, 0, _without_levels)
+    tables = Workspace(spark, data_dir).model_tables()
+    return per_segment(tables, draw, schema, min_train_rows=0, prepare=_without_levels)
 
 
 def baseline_rent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,8 @@ def refresh_median_rentals(
 ) -> DataFrame:
     """Publish the rents per square foot by project and quarter as they stood on the run date."""
     with Workspace(spark, data_dir) as work:
-        places = *work.landed("median_feed"), work.table("median_rentals"), work.folder("quarantine")
+        [feed] = work.landed("median_feed")
+        places = feed, work.table("median_rentals"), work.folder("quarantine")
         return stored(refresh.refresh_median_rentals(spark, run_date, *places))
 
 

@@ -36,7 +36,8 @@ def _replayed(
 def stream_lease_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest lease documents as they land, appending their cleaned leases exactly once."""
     work = Workspace(spark, data_dir)
-    return read_folder(spark, _replayed(work, "lease_feed", jobs.ingest_leases), jobs.INGESTED_LEASES)
+    folder = _replayed(work, "lease_feed", jobs.ingest_leases)
+    return read_folder(spark, folder, jobs.INGESTED_LEASES)
 
 
 def stream_current_leases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,13 +79,15 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
     return (
         lines.withColumns(ends_open)
         .withColumn("flips", flips.over(before))
-        .withColumn("continues", (F.coalesce(origin.over(before), F.lit(0)) + F.col("flips")) % 2 == 1)
+        .withColumn("origin", origin.over(before))
+        .withColumn("continues", F.expr("(coalesce(origin, 0) + flips) % 2 = 1"))
         .where(r"continues OR value NOT IN ('', '\r')")
         .withColumn("record_no", F.count_if(~F.col("continues")).over(so_far))
         .where("record_no > 1")
         .groupBy("path", "file_id", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(place, value))).value, '\n') AS text"))
-        .select("file_id", F.regexp_replace("text", r"\r\z", "").alias("record"))
+        .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS lines"))
+        .select("file_id", F.array_join("lines", "\n").alias("record"))
+        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
     )
 
 

@@ -75,7 +75,7 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
     **ANY_LENGTH,
 }
-_BODY_HASH = "md5(body)"
+_BODY_HASH = "string(xxhash64(body))"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
@@ -113,7 +113,8 @@ def _parse_whole(body: Column, value_type: str) -> Column:
 
     Spark stops reading after one JSON value. Only the markers show that the body is exactly one.
     """
-    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", _marker(), body, _marker()), F.lit("]}"))
+    items = F.concat_ws(",", _marker(), body, _marker())
+    wrapped = F.concat(F.lit('{"items":['), items, F.lit("]}"))
     return F.from_json(wrapped, f"items array<{value_type}>, error string", _STRICT_JSON)
 
 

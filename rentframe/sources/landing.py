@@ -55,8 +55,8 @@ def land_files(files: DataFrame, id_column: str, folder: str) -> None:
     Spark's writer picks file names itself, so each file goes to a folder ``<id_column>=<id>``.
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    distinct = files.select(id_column, "body").repartition(tasks, id_column).dropDuplicates([id_column])
-    distinct.write.partitionBy(id_column).mode("append").text(folder)
+    distinct = files.select(id_column, "body").distinct().repartition(tasks, id_column)
+    distinct.dropDuplicates([id_column]).write.partitionBy(id_column).mode("append").text(folder)
 
 
 def file_identity(id_column: str) -> list[Column]:

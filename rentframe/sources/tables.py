@@ -107,7 +107,7 @@ def stored_format(spark: SparkSession, table: str) -> str:
 def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Resolver) -> None:
     """Write new versions of the partitions that ``updates`` touch, then switch to all at once.
 
-    ``partition`` maps a row to one of a bounded set of plain names, and ``resolve(stored, updates)``
+    ``partition`` maps a row to one of a few plain names, and ``resolve(stored, updates)``
     gives the new content of the touched partitions, at least a row in each. The switch is a
     manifest that names each partition's folder; see ``read_merged``. Nothing is overwritten, so
     a merge that stops leaves the table as it was. The updates are read more than once, so they
@@ -119,7 +119,8 @@ def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Reso
     if not touched:
         return
     number, parts = _manifest(spark, folder)
-    old = _read_parts(spark, folder, [parts[name] for name in touched if name in parts], updates.schema)
+    superseded = [parts[name] for name in touched if name in parts]
+    old = _read_parts(spark, folder, superseded, updates.schema)
     merged = resolve(old.withColumn(PARTITION, partition.cast("string")), updates)
     version = unique_name(f"versions/{number + 1}")
     merged.hint("rebalance", PARTITION).write.parquet(f"{folder}/{version}", partitionBy=PARTITION)
@@ -144,7 +145,9 @@ def _manifest(spark: SparkSession, folder: str) -> tuple[int, dict[str, str]]:
     return manifest["number"], manifest["parts"]
 
 
-def _read_parts(spark: SparkSession, folder: str, parts: list[str], schema: StructType) -> DataFrame:
+def _read_parts(
+    spark: SparkSession, folder: str, parts: list[str], schema: StructType
+) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*(f"{folder}/{part}" for part in parts))

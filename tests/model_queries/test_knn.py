@@ -28,7 +28,7 @@ def test_comparable_leases(run, comparables, as_if_large):
 
 
 @pytest.mark.parametrize("as_if_large", [False, True])
-def test_approximate_comparables_are_mostly_true_neighbours(run, segments, comparables, as_if_large):
+def test_approximate_comparables_are_mostly_true_ones(run, segments, comparables, as_if_large):
     reach = {(row["segment"], row["lease_id"]): row["distance"] for row in comparables}
     found = run(neighbours.approx_comparable_leases, as_if_large)
     assert len(grouped(found, "segment", "lease_id", "neighbour_id")) == len(comparables)

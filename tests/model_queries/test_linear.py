@@ -176,7 +176,8 @@ def test_linear_study(run, segments, fits, eliminations):
 def test_linear_study_writes_what_the_single_queries_give(run, written, segments, fits):
     def finding(name):
         rows = written(linear.linear_rent_study, f"study/{name}")
-        return [row | {"target": row.get("variant")} for row in rows if row.get("variant", "rent") in TARGETS]
+        unselected = (row for row in rows if row.get("variant", "rent") in TARGETS)
+        return [row | {"target": row.get("variant")} for row in unselected]
 
     same_as = {
         "correlations": profiles.feature_correlations,
@@ -215,14 +216,16 @@ def test_unscaled_study(run, written, segments, distributions):
     assert_same_rows(run(query), expected, rel=1e-6)
 
     columns = "segment", "variant", "term", "coefficient"
-    assert_same_rows(pick(written(query, "study/coefficients"), *columns), pick(run(query), *columns))
+    coefficients = written(query, "study/coefficients")
+    assert_same_rows(pick(coefficients, *columns), pick(run(query), *columns))
     summaries, residuals = (
         grouped(written(query, f"study/{name}"), "segment", "variant")
         for name in ("summaries", "residuals")
     )
     for key, figures in squares.items():
         assert summaries[key][0]["r2"] == pytest.approx(figures["r2"])
-        assert np.mean([row["residual"] ** 2 for row in residuals[key]]) == pytest.approx(figures["mse"])
+        mse = np.mean([row["residual"] ** 2 for row in residuals[key]])
+        assert mse == pytest.approx(figures["mse"])
 
 
 def test_backtest(run, segments):
@@ -239,7 +242,8 @@ def test_backtest(run, segments):
                 continue
             window = plain.segment_of(past, plain.NUMERIC)
             window.train = slice(None)
-            known, new = (np.c_[np.ones(len(x)), window.scale(x)] for x in (window.raw, window.encode(rows)))
+            encoded = window.raw, window.encode(rows)
+            known, new = (np.c_[np.ones(len(raw)), window.scale(raw)] for raw in encoded)
             predicted = np.exp(new @ np.linalg.pinv(known, 1e-12) @ np.log(window.rent))
             rent = np.array([row["rent"] for row in rows])
             [errors] = pick([plain.metrics(rent, predicted)], "mae", "rmse", "mape")
@@ -253,10 +257,12 @@ def test_backtest(run, segments):
 
 def test_eleven_hundred_levels_are_encoded_split_sampled_and_fitted(spark, tmp_path):
     rows = [
-        dict.fromkeys(plain.NUMERIC, 1) | {"lease_id": n, "rent": 1.0 + n % 7, "property_type": f"t{n % 1100}"}
+        dict.fromkeys(plain.NUMERIC, 1)
+        | {"lease_id": n, "rent": 1.0 + n % 7, "property_type": f"t{n % 1100}"}
         for n in range(1500)
     ]
-    table(spark, schemas.LANDED_DATA, rows).coalesce(1).write.parquet(f"{tmp_path}/landed_data.parquet")
+    landed = table(spark, schemas.LANDED_DATA, rows).coalesce(1)
+    landed.write.parquet(f"{tmp_path}/landed_data.parquet")
     table(spark, schemas.NONLANDED_DATA, []).write.parquet(f"{tmp_path}/nonlanded_data.parquet")
     sizes = {
         features.encode_model_features: 5 * 1500 - 2,

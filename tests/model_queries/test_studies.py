@@ -10,6 +10,7 @@ from tests import plain_models as plain
 from tests.support import assert_ranked, assert_same_rows, grouped, pick, records
 
 STUDIES = {"knn": neighbours.knn_rent_study, "forest": forests.forest_rent_study}
+PLOTTED = ("rent", "predicted", "residual", "axis_min", "axis_max")
 
 
 def knn_figures(segment, counts):
@@ -27,7 +28,7 @@ def test_residuals_are_those_that_the_study_scores_and_writes(run, written, segm
     by_model = grouped(residuals, "segment", "feature_set")
     for key, [scores] in grouped(run(STUDIES[model]), "segment", "feature_set").items():
         rent, predicted, residual, low, high = np.array(
-            [list(row.values()) for row in pick(by_model[key], "rent", "predicted", "residual", "axis_min", "axis_max")]
+            [[row[name] for name in PLOTTED] for row in by_model[key]]
         ).T
         assert len(rent) == segments[key[0]].n_test
         assert residual == pytest.approx(rent - predicted, abs=1e-4)
@@ -44,7 +45,8 @@ def test_written_importances_put_area_near_the_top(written, segments, model):
 
 
 def test_written_forest_importances_equal_the_ranking_query(run, written):
-    ranking = grouped(written(forests.forest_rent_study, "study/importances"), "segment")["nonlanded"]
+    importances = written(forests.forest_rent_study, "study/importances")
+    ranking = grouped(importances, "segment")["nonlanded"]
     expected = grouped(run(forests.forest_top_features), "segment")["nonlanded"]
     assert_same_rows([row for row in ranking if row["rank_no"] <= 10], expected)
 
@@ -68,7 +70,9 @@ def test_ablation(run, segments):
 
 def test_studies_take_the_callers_features_and_grids(spark, data_dir, segments, tmp_path):
     chosen = {"landed": ["area_sqft_formatted"], "nonlanded": ["lease_year", "median_psf"]}
-    expected = [{"segment": name} | knn_figures(s.only(chosen[name]), [17]) for name, s in segments.items()]
+    expected = [
+        {"segment": name} | knn_figures(s.only(chosen[name]), [17]) for name, s in segments.items()
+    ]
     with Workspace(spark, data_dir) as work:
         tables = spark, *work.model_table_names()
         knn = knn_study.knn_rent_study(*tables, f"{tmp_path}/knn", *chosen.values(), [16], [17])

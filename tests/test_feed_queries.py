@@ -84,7 +84,8 @@ def test_trial_run_profiles_both_tables(run, data_dir, published):
 
 def test_published_warehouse(run, data_dir, published):
     medians = plain.latest(plain.sound_documents(data_dir, "median_feed"), AUGUST)
-    quartiles, flats = plain.valid_quartiles_of(medians), ("Non-landed Properties", "Executive Condominium")
+    quartiles = plain.valid_quartiles_of(medians)
+    flats = ("Non-landed Properties", "Executive Condominium")
     priced = grouped((row for row in quartiles if row["median_psf"] is not None), *plain.JOIN_KEY)
     tables = {
         "rental_contracts": published[AUGUST],

@@ -8,7 +8,7 @@ import pytest
 
 from rentframe.queries import feeds, leases, publishing, streams
 from tests import plain_feeds as plain
-from tests.support import assert_same_rows, pick, stored
+from tests.support import assert_same_rows, grouped, pick, stored
 
 POSITION = ("doc_id", "project_pos", "lease_pos")
 AUGUST = date(2024, 8, 20)
@@ -19,8 +19,9 @@ def unsound(data_dir, feed, is_read=lambda row: True):
         rows = [row for row in stored(data_dir, feed) if plain.stops_in(row["body"]) is None]
         verdicts = {row["doc_id"]: "malformed" if row["body"] else "empty" for row in rows}
     else:
-        verdicts = {row["doc_id"]: plain.classified(row)[0] for row in stored(data_dir, feed) if is_read(row)}
-    return [{"doc_id": key, "verdict": value} for key, value in verdicts.items() if value != "sound"]
+        rows = filter(is_read, stored(data_dir, feed))
+        verdicts = {row["doc_id"]: plain.classified(row)[0] for row in rows}
+    return [{"doc_id": key, "verdict": kind} for key, kind in verdicts.items() if kind != "sound"]
 
 
 def invalid(rows, clean=plain.cleaned):
@@ -28,7 +29,8 @@ def invalid(rows, clean=plain.cleaned):
 
 
 def count_invalid_quartiles(documents):
-    entries = sum(len(project.get("rentalMedian") or []) for d in documents for project in d["projects"])
+    projects = (project for document in documents for project in document["projects"])
+    entries = sum(len(project.get("rentalMedian") or []) for project in projects)
     return entries - len(plain.valid_quartiles_of(documents))
 
 
@@ -70,7 +72,10 @@ def test_unreadable_leases_of_the_extract(written, data_dir, query, folder):
 
 @pytest.mark.parametrize(
     ("query", "clean"),
-    [(publishing.export_merged_leases, plain.with_numbers), (publishing.build_bi_table, plain.cleaned)],
+    [
+        (publishing.export_merged_leases, plain.with_numbers),
+        (publishing.build_bi_table, plain.cleaned),
+    ],
 )
 def test_what_the_exports_leave_out_of_their_quarters(written, data_dir, query, clean):
     medians = plain.latest(plain.sound_documents(data_dir, "median_feed"))
@@ -81,7 +86,8 @@ def test_what_the_exports_leave_out_of_their_quarters(written, data_dir, query,
 
     documents = filter(is_read, plain.latest(plain.sound_documents(data_dir, "lease_feed")))
     assert_holds(written(query, "quarantine/leases"), invalid(plain.leases_of(documents), clean))
-    assert_holds(written(query, "quarantine/lease_documents"), unsound(data_dir, "lease_feed", is_read))
+    expected = unsound(data_dir, "lease_feed", is_read)
+    assert_holds(written(query, "quarantine/lease_documents"), expected)
     assert len(written(query, "quarantine/quartiles")) == count_invalid_quartiles(medians)
 
 
@@ -101,13 +107,14 @@ def test_what_the_quartile_refresh_leaves_out(written, data_dir, query, folder,
 
 def test_invalid_records_of_merges_and_streams(written, data_dir):
     documents = plain.sound_documents(data_dir, "lease_feed")
-    every, current = (invalid(plain.leases_of(some)) for some in (documents, plain.latest(documents)))
+    every = invalid(plain.leases_of(documents))
+    current = invalid(plain.leases_of(plain.latest(documents)))
     assert_holds(written(streams.stream_lease_ingest, "stream/quarantine/leases"), every)
     for merged in (
         written(publishing.merge_refetched_leases, "quarantine/leases"),
         written(streams.stream_current_leases, "stream/quarantine/leases"),
     ):
-        least, found, most = ({tuple(map(row.get, POSITION)) for row in rows} for rows in (current, merged, every))
+        least, found, most = (set(grouped(rows, *POSITION)) for rows in (current, merged, every))
         assert least <= found <= most
     entries = written(publishing.upsert_quartile_history, "quarantine/quartiles")
     assert len(entries) == count_invalid_quartiles(plain.sound_documents(data_dir, "median_feed"))
@@ -115,8 +122,8 @@ def test_invalid_records_of_merges_and_streams(written, data_dir):
 
 def test_malformed_and_unreadable_csv_records(written, data_dir):
     def parsed(rows, column):
-        readers = ((row["file_id"], csv.reader(io.StringIO(row[column], newline=""))) for row in rows)
-        return sorted((file_id, fields) for file_id, reader in readers for fields in reader)
+        texts = ((row["file_id"], io.StringIO(row[column], newline="")) for row in rows)
+        return sorted((file_id, fields) for file_id, text in texts for fields in csv.reader(text))
 
     delivered = parsed(stored(data_dir, "merged_csv"), "body")
     expected = [record for record in delivered if len(record[1]) not in (0, 15)]

@@ -159,10 +159,11 @@ def test_a_stop_file_may_have_any_name_and_a_declared_encoding(spark, tmp_path):
 
 
 def test_stop_files_follow_the_number_in_their_name_and_then_their_path(spark, tmp_path):
-    names = ["a/stops 2.xml", "b/stops_2.xml", "a/v1_stops-9 new.xml", "a/stops_10.xml", "a/rest.xml"]
+    names = ["a/stops 2.xml", "b/stops_2.xml", "a/v1_stops-9 b.xml", "a/stops_10.xml", "a/rest.xml"]
     for place, name in enumerate(names):
         stops = (
-            f"<busstop><details>{stop}</details><coordinates><lat>{place}</lat></coordinates></busstop>"
+            f"<busstop><details>{stop}</details>"
+            f"<coordinates><lat>{place}</lat></coordinates></busstop>"
             for stop in range(place + 1)
         )
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -264,7 +265,8 @@ def test_a_table_is_wholly_old_or_new_around_every_catalog_step(spark, monkeypat
 
     with monkeypatch.context() as patch:
         patch.setattr(spark, "sql", watched)
-        tables.replace_table(spark.range(5), name, storage=tables.Storage("json", {"compression": "gzip"}))
+        compressed = tables.Storage("json", {"compression": "gzip"})
+        tables.replace_table(spark.range(5), name, storage=compressed)
     assert seen == [3, 5]
     assert tables.stored_format(spark, name) == "json"
     assert all(path.endswith(".json.gz") for path in spark.table(name).inputFiles())
