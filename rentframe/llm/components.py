@@ -15,12 +15,12 @@ LINKS_IN_MEMORY = 1 << 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given two columns of linked nodes, give each ``node`` but the smallest its component's ``root``.
+    """Given two columns of linked nodes, give each ``node`` a smaller ``root``, if it reaches one.
 
-    Links are kept pointing to the smaller node. Each round reduces the links of every task to
+    The root is the smallest node of the component. Each pass reduces the links of every task to
     stars, which joins the roots of any one node, and then points every node at its root's root.
     Links are dealt by their larger end, so a giant component is never gathered, and the number of
-    rounds grows with the logarithm of its diameter.
+    passes grows with the logarithm of its diameter.
     """
     links = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:

@@ -61,7 +61,8 @@ def decontaminate(
     found = _contamination(docs, benchmark, window_words, words_per_hit)
     dropped = stored(found.where("contaminated").select("doc_id", "text_hash"))
     same = docs["doc_id"].eqNullSafe(dropped["doc_id"])
-    return docs.join(dropped, same & (F.xxhash64(docs["text"]) == dropped["text_hash"]), "left_anti")
+    same &= F.xxhash64(docs["text"]) == dropped["text_hash"]
+    return docs.join(dropped, same, "left_anti")
 
 
 def _contamination(
@@ -70,7 +71,9 @@ def _contamination(
     if window_words < 1:
         raise ValueError("window_words must be positive")
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        whole_text().alias("text"),
     )
     hits = [_search(texts, block, window_words) for block in _blocks(benchmark)]
     per_document = (
@@ -115,7 +118,7 @@ def _search(texts: DataFrame, block: pa.Table, window_words: int) -> DataFrame:
         items, item_ids = _words(shared.value["text"]), shared.value["item_id"].combine_chunks()
         for shard in bounded_batches(batches, SHARD_BYTES):
             found = _search_shard(_words(shard["text"]), items, item_ids, window_words)
-            yield pa.record_batch({"doc_id": shard["doc_id"], "text_hash": shard["text_hash"], **found})
+            yield pa.record_batch({name: shard[name] for name in ("doc_id", "text_hash")} | found)
 
     hits = stored(texts.mapInArrow(search, _HITS))
     shared.destroy()
@@ -142,7 +145,8 @@ def _search_shard(docs: Words, items: Words, item_ids: pa.Array, window_words: i
     phrase, first = number_keys(row * (window_words + 1) + length)
     start, located = index.locate(ranges(row[first], rows[first])), owners_of(rows[first])
     in_docs = _distinct(phrase=located, doc=np.searchsorted(offsets, start, "right") - 1)
-    pairs = in_docs.join(_distinct(phrase=phrase, item_id=item_ids.take(item)), "phrase").drop_null()
+    in_items = _distinct(phrase=phrase, item_id=item_ids.take(item)).drop_null()
+    pairs = in_docs.join(in_items, "phrase", join_type="inner", use_threads=False)
     pairs = _distinct(doc=pairs["doc"], item_id=pairs["item_id"]).sort_by("doc")
     lists = np.searchsorted(pairs["doc"].to_numpy(), np.arange(len(offsets)))
     return {

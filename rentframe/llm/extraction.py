@@ -104,7 +104,7 @@ def _region(
         votes[containers[lines[place].block]] += int(dense_prose[place])
     if not votes:
         return 0, len(lines)
-    titled = {containers[lines[place].block] for title in titles for place in (title, title + 1) if place < len(lines)}
+    titled = {containers[line.block] for title in titles for line in lines[title : title + 2]}
     best = max(votes, key=lambda block: votes[block] << bool(articles[block]) + (block in titled))
 
     if article := articles[best]:
@@ -126,4 +126,5 @@ def _region(
 
 def _is_link(line: Line, is_dense: bool) -> bool:
     """Tell whether a line is there for its links. Amid dense prose it must be nearly all link."""
-    return line.block.tag not in HEADINGS and line.link_chars > len(line.text) * (0.8 if is_dense else 0.5)
+    share = 0.8 if is_dense else 0.5
+    return line.block.tag not in HEADINGS and line.link_chars > share * len(line.text)

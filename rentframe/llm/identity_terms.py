@@ -14,7 +14,7 @@ from rentframe.llm.kernels.words import bounded_batches
 
 # English words for groups of people. The words of one line can stand in for each other.
 IDENTITY_GROUPS = (
-    ("gay", "lesbian", "bisexual", "transgender", "queer", "homosexual", "heterosexual", "straight"),
+    ("gay", "lesbian", "bisexual", "transgender", "queer", "homosexual", "straight"),
     ("muslim", "jewish", "christian", "catholic", "hindu", "buddhist", "sikh", "atheist"),
     ("muslims", "jews", "christians", "catholics", "hindus", "buddhists", "sikhs", "atheists"),
     ("black", "white", "asian", "hispanic", "latino", "arab", "african", "european"),
@@ -55,8 +55,9 @@ def counterfactual_pairs(
             texts = pc.utf8_lower(batch["text"])
             texts = texts.filter(pc.match_substring_regex(texts, alternatives)).to_pylist()
             sentences = (part.strip() for text in texts for part in re.split(r"[.!?\n]+", text))
-            found = [(sentence, swapped) for sentence in sentences for swapped in versions(sentence)]
+            found = [(one, swapped) for one in sentences for swapped in versions(one)]
             if found:
                 yield pa.record_batch(list(zip(*found)), ["sentence", "swapped"])
 
-    return docs.select(whole_text().alias("text")).mapInArrow(pairs, "sentence string, swapped string")
+    texts = docs.select(whole_text().alias("text"))
+    return texts.mapInArrow(pairs, "sentence string, swapped string")

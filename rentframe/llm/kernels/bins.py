@@ -14,11 +14,10 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
     Gives every item's bin, named by the position of the item that opened it.
     """
-    bins, sizes_left = np.empty(len(sizes), np.int64), sizes.tolist()
+    bins, order = np.empty(len(sizes), np.int64), np.argsort(-sizes, kind="stable")
     with_room: list[list[int]] = [[] for _ in range(capacity + 1)]
     rooms = 0  # Bit r is set while some bin has exactly r free.
-    for item in np.argsort(-sizes, kind="stable").tolist():
-        size = sizes_left[item]
+    for item, size in zip(order.tolist(), sizes[order].tolist()):
         room, chosen = capacity, item
         if large_enough := rooms >> size:
             room = size + (large_enough & -large_enough).bit_length() - 1

@@ -17,7 +17,9 @@ FURNITURE = set("nav menu aside footer form dialog".split())
 BLOCKS = TEXT_BLOCKS | FURNITURE | set(
     "main article section div center details summary fieldset table tr td th".split()
 )
-UNSEEN = set("title script style noscript template svg iframe object select textarea button".split())
+UNSEEN = set(
+    "title script style noscript template svg iframe object select textarea button".split()
+)
 _ENDED_BY = {
     "p": BLOCKS,
     "li": {"li"},
@@ -128,7 +130,8 @@ class _LineParser(HTMLParser):
         if attributes:
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             block.names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
-            is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or "")
+            style = attributes.get("style") or ""
+            is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(style)
             block.is_furniture |= bool(is_hidden or _FURNITURE_NAME.search(block.names))
         if tag == "header" or "header" in block.names:
             block.is_furniture |= not (self._open["article"] or self._open["main"])

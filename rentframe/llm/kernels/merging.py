@@ -79,6 +79,7 @@ def _merge_alone(symbols: np.ndarray, rules: MergeRules) -> int:
         after[place], before[after[gone]] = after[gone], place
         for first, second in ((before[place], place), (place, after[place])):
             if first >= 0 and second < size:
-                rank, made = rules.look_up(symbols[first], symbols[second])
-                heapq.heappush(queue, (int(rank), first, symbols[first], symbols[second], int(made)))
+                pair = symbols[first], symbols[second]
+                rank, made = map(int, rules.look_up(*pair))
+                heapq.heappush(queue, (rank, first, *pair, made))
     return count

@@ -54,7 +54,7 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
 
 
 def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number distinct keys in rising order: every element's number, and each number's first place."""
+    """Number distinct keys in order; give each element's number and each number's first place."""
     order = stable_order(keys)
     first = begins_run(keys[order])
     numbers = np.empty(len(keys), np.int64)

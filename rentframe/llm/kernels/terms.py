@@ -14,6 +14,8 @@ from rentframe.llm.kernels.words import ALPHANUMERIC, Words, split_words
 # A stem is the beginning of a word, written with a star. It also catches unseen inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
 
+_SHORT_TEXT_WORDS = 100
+_LENGTH_DAMPING = 0.4
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 
 
@@ -28,7 +30,8 @@ def document_frequencies(texts: pa.Array, is_toxic: np.ndarray) -> Iterator[pa.R
         pairs = pairs[begins_run(pairs)]
         cells = (pairs & 0xFFFFFFFF) * 2 + is_toxic[pairs >> 32]
         counts = np.bincount(cells, minlength=2 * len(terms.dictionary))
-        yield pa.record_batch({"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
+        clean, toxic = counts.reshape(-1, 2).T
+        yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
 
 
 def cue_strengths(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,7 +47,8 @@ def cue_strengths(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarr
         found = np.flatnonzero(cue >= 0)
         pairs.append(doc[found] << 32 | cue[found])
     pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, np.sqrt(counts) / (1 + lengths[pairs >> 32] / 100) ** 0.4
+    doc, cue = pairs >> 32, pairs & 0xFFFFFFFF
+    return doc, cue, np.sqrt(counts) / (1 + lengths[doc] / _SHORT_TEXT_WORDS) ** _LENGTH_DAMPING
 
 
 def _words(texts: pa.Array) -> Words:

@@ -30,7 +30,7 @@ def near_duplicate_groups(
     bits apart are linked, and links are followed to any length.
 
     Texts without words, null included, have fingerprint 0 and are linked like any other. Rows with
-    the same id are one document. Rows without an id are left out. An empty table gives an empty one.
+    the same id are one document, and those without are left out. An empty table gives an empty one.
     """
     folded = F.translate(whole_text(), _LETTERS.upper(), _LETTERS)
     words = F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words")
@@ -42,7 +42,8 @@ def near_duplicate_groups(
     classes = stored(fingerprints.groupBy("fingerprint").agg(first, F.count("*").alias("size")))
     links = close_pairs(classes, max_distance, deletion_variant_tables)
     for end in ("low", "high"):
-        links = links.join(classes.selectExpr(f"fingerprint AS {end}", f"first_id AS {end}_id"), end)
+        ids = classes.selectExpr(f"fingerprint AS {end}", f"first_id AS {end}_id")
+        links = links.join(ids, end)
     roots = connected_components(links.select("low_id", "high_id"))
     groups = (
         classes.join(roots, F.expr("first_id = node"), "left")
@@ -57,7 +58,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row, of the smallest id, from each group of near duplicates, and rows without an id."""
+    """Keep one row, of the smallest id, of each group of near duplicates, and all without an id."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     first = groups.where("doc_id = component_id").select("doc_id")
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])

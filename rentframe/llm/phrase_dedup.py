@@ -72,7 +72,7 @@ def _word_hashes(texts: pa.ChunkedArray) -> Symbols:
     spaced = pc.binary_join_element_wise(words.vocabulary, b"", b" ")
     data, edges = to_bytes(spaced.take(words.ids))
     data = data.tobytes()
-    return Symbols(hashes[words.ids], words.offsets, lambda low, high: data[edges[low] : edges[high]])
+    return Symbols(hashes[words.ids], words.offsets, lambda a, b: data[edges[a] : edges[b]])
 
 
 def _one_per_line(passages: list[bytes], offsets: np.ndarray) -> pa.Array:

@@ -38,13 +38,18 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document loses to 50-byte strings of earlier documents."""
     return find_repeated_bytes(read_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "n_bytes", _REMOVED, "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        _REMOVED,
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
     )
 
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence, with a checksum of its ids."""
-    pieces = token_pieces(read_table(spark, data_dir, "documents"), read_tokenizer(PACKING_TOKENIZER))
+    docs = read_table(spark, data_dir, "documents")
+    pieces = token_pieces(docs, read_tokenizer(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -89,7 +94,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every document's tokens and flag those that overflow the context."""
-    counts = count_tokens(read_table(spark, data_dir, "documents"), read_tokenizer(COUNTING_TOKENIZER))
+    docs = read_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, read_tokenizer(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

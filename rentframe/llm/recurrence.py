@@ -185,7 +185,8 @@ class ShardedCorpus:
             first_page = scramble(scramble(shard) + page).astype(np.uint32).clip(CROWDED + 1)
             cases = [documents == 1, documents > CROWDED_DOCUMENTS]
             route = np.select(cases, np.uint32([UNIQUE, CROWDED]), first_page)
-            most_symbols = documents @ np.select(cases, [0, windowing.window], 1) * windowing.reach / 2
+            symbols_per_window = np.select(cases, [0, windowing.window], 1)
+            most_symbols = (documents * symbols_per_window).sum() * windowing.reach / 2
             columns = {
                 "shard": section["shard"],
                 "section": section["section"],

@@ -90,7 +90,9 @@ def _count(texts: pa.Array, characters: np.ndarray, *rules: np.ndarray) -> np.nd
     return np.diff(before[np.searchsorted(starts, offsets)])
 
 
-def _count_pre_tokens(pre_tokens: pa.Array, characters: np.ndarray, rules: MergeRules) -> np.ndarray:
+def _count_pre_tokens(
+    pre_tokens: pa.Array, characters: np.ndarray, rules: MergeRules
+) -> np.ndarray:
     points = np.frombuffer(to_bytes(pre_tokens)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     offsets = offsets_of(pc.utf8_length(pre_tokens).to_numpy())
     symbols = characters[points].astype(np.int64)

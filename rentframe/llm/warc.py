@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rentframe.llm.kernels.warc_records import EMPTY_FRAME, dictionary_frame, page_record, read_pages
+from rentframe.llm.kernels.warc_records import (
+    EMPTY_FRAME,
+    dictionary_frame,
+    page_record,
+    read_pages,
+)
 from rentframe.llm.kernels.words import bounded_batches
 from rentframe.operators.joins import lookup_join
 from rentframe.runtime import change_extensions
@@ -43,7 +48,7 @@ def write_warc(
     level: int = 6,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
-    """Write one record per page into ``.warc.zst`` files of about ``archive_bytes`` in a new folder.
+    """Write a record per page into ``.warc.zst`` files of about ``archive_bytes`` in a new folder.
 
     The payload is the ``html`` in UTF-8, and empty for null. Of pages with equal payloads of at
     least ``min_revisit_bytes``, the largest ``page_id`` is the response and the others revisit it.
@@ -134,6 +139,7 @@ def _train_dictionary(pages: DataFrame, date: str) -> bytes:
         .to_pylist()
     )
     # The trainer refuses very few samples; blank records at least teach it the headers.
-    sample += [{"page_id": n, "url": None, "payload": b""} for n in range(len(sample), _FEWEST_SAMPLES)]
+    blanks = range(len(sample), _FEWEST_SAMPLES)
+    sample += [{"page_id": number, "url": None, "payload": b""} for number in blanks]
     records = [page_record(page, date) for page in sample]
     return zstandard.train_dictionary(DICTIONARY_BYTES, records, k=512, d=8).as_bytes()

@@ -47,7 +47,8 @@ def prose(seed: int, words: int) -> str:
     """Words of random syllables."""
     chance = random.Random(seed)
     syllables = ["ka", "to", "mi", "ré", "su", "ßa", "no", "Li", "語", "po", "de", "an"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def awkward_corpus() -> list[tuple]:

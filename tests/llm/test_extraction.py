@@ -14,12 +14,15 @@ LINKS = "<ul>" + '<li><a href="/x">Another page</a></li>' * 6 + "</ul>"
 REMARKS = f"<div><div><b>reader</b> <i>today</i></div><p>{OTHER}</p></div>" * 5
 
 LAYOUTS = {
-    "semantic": f"""<html><head><title>x</title><style>p {{}}</style><script>a = "<p>"</script></head>
+    "semantic": f"""<html><head><title>x</title><style>p {{}}</style>
+        <script>a = "<p>"</script></head>
         <body><header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>
         <header><h1>Title</h1></header>{BODY}<footer>{OTHER}</footer></article>
         <section id="comments"><article><p>{SECOND}{SECOND}</p></article></section></main>
-        <aside>{OTHER}</aside><form><p>{OTHER}</p><textarea>{OTHER}</textarea></form></body></html>""",
-    "unnamed boxes": f"""<div>{LINKS}</div><div>{OTHER}</div><div class="x1"><h1>Title</h1>{BODY}</div>
+        <aside>{OTHER}</aside><form><p>{OTHER}</p><textarea>{OTHER}</textarea></form>
+        </body></html>""",
+    "unnamed boxes": f"""<div>{LINKS}</div><div>{OTHER}</div>
+        <div class="x1"><h1>Title</h1>{BODY}</div>
         <div><h3>More</h3>{LINKS}</div><div>{REMARKS}</div><div>&copy; {OTHER}</div>""",
     "bare boxes": f"""<div>{LINKS}</div><div>{OTHER}</div><div><h1>Title</h1>{BODY}</div>
         <div><h3>More</h3>{LINKS}</div><div>{REMARKS}</div><div><p>&copy; {OTHER}</p></div>""",
@@ -55,8 +58,9 @@ def test_references_white_space_and_inline_markup(spark):
 
 
 def test_pages_without_an_article_and_extreme_pages(spark):
-    sources = [None, "", LINKS, "<script>1", "plain text", "<div>" * 5000 + "deep", "<p>word" * 50_000]
-    assert extract(spark, sources) == ["", "", "", "", "plain text", "deep", " ".join(["word"] * 50_000)]
+    cases = dict.fromkeys([None, "", LINKS, "<script>1"], "") | {"plain text": "plain text"}
+    cases |= {"<div>" * 5000 + "deep": "deep", "<p>word" * 50_000: " ".join(["word"] * 50_000)}
+    assert extract(spark, cases) == list(cases.values())
 
 
 def test_null_ids_repeated_rows_and_empty_tables(spark):

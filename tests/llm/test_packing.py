@@ -25,7 +25,8 @@ def plain_pieces(rows, name, max_tokens):
         for piece, start in enumerate(range(0, len(ids), max_tokens)):
             part = ids[start : start + max_tokens]
             packed = struct.pack(f"<{len(part)}I", *part)
-            yield {"doc_id": doc_id, "piece": piece, "start": start, "length": len(part), "ids": packed}
+            place = {"doc_id": doc_id, "piece": piece, "start": start}
+            yield place | {"length": len(part), "ids": packed}
 
 
 def count_valid_sequences(rows, capacity):
@@ -52,9 +53,9 @@ def test_pieces_hold_the_librarys_ids(spark, monkeypatch, name):
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 30).flatmap(lambda c: st.tuples(st.just(c), st.lists(st.integers(1, c), min_size=1, max_size=6))))
-def test_the_optimum_lies_between_bound_and_packing(case):
-    capacity, sizes = case
+@given(st.integers(1, 30), st.data())
+def test_the_optimum_lies_between_bound_and_packing(capacity, data):
+    sizes = data.draw(st.lists(st.integers(1, capacity), min_size=1, max_size=6))
 
     def next_fit(order):
         bins = room = 0
@@ -65,7 +66,8 @@ def test_the_optimum_lies_between_bound_and_packing(case):
     optimum = min(map(next_fit, permutations(sizes)))
     bins = best_fit_decreasing(np.array(sizes), capacity)
     assert np.bincount(bins, sizes).max() <= capacity
-    assert sum(sizes) / capacity <= lower_bound(np.array(sizes), capacity) <= optimum <= len(set(bins))
+    bound = lower_bound(np.array(sizes), capacity)
+    assert sum(sizes) / capacity <= bound <= optimum <= len(set(bins))
 
 
 def test_the_bound_sees_more_than_total_size():

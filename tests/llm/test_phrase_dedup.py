@@ -18,6 +18,7 @@ from tests.llm.support import (
 
 def brute_force(rows, min_words):
     split = [(doc_id, tuple((text or "").encode().split())) for doc_id, text in rows]
+    covered = covered_by_earlier(split, min_words)
     return [
         {
             "doc_id": doc_id,
@@ -25,7 +26,7 @@ def brute_force(rows, min_words):
             "spans": spans_of(flags),
             "text": text and b" ".join(w for w, gone in zip(words, flags) if not gone).decode(),
         }
-        for (_, text), (doc_id, words), flags in zip(rows, split, covered_by_earlier(split, min_words))
+        for (_, text), (doc_id, words), flags in zip(rows, split, covered)
     ]
 
 

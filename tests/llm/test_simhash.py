@@ -7,7 +7,11 @@ import pytest
 from rentframe.llm import components, hamming, queries
 from rentframe.llm.components import connected_components
 from rentframe.llm.fingerprints import count_similar, fingerprint_documents, permuted_block_tables
-from rentframe.llm.near_dedup import deletion_variant_tables, drop_near_duplicates, near_duplicate_groups
+from rentframe.llm.near_dedup import (
+    deletion_variant_tables,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from rentframe.runtime import small_table
 from tests.llm.support import (
     awkward_corpus,
@@ -48,17 +52,19 @@ def plain_groups(rows):
     [(deletion_variant_tables, radius) for radius in (0, 2, 5)]
     + [(permuted_block_tables, radius) for radius in (1, 3)],
 )
-def test_search_finds_exactly_the_close_pairs_even_in_crowded_buckets(spark, monkeypatch, scheme, radius):
+def test_search_finds_exactly_the_close_pairs_even_in_crowds(spark, monkeypatch, scheme, radius):
     monkeypatch.setattr(hamming, "BUCKET_FINGERPRINTS", 40)
     chance = random.Random(radius)
     values = {0, 1, 2**63, 2**64 - 1}
     for varying in (range(64), range(64), range(57, 64), range(9)):
         centre = chance.getrandbits(64)
         for _ in range(130):
-            values.add(centre ^ sum(1 << bit for bit in chance.sample(varying, chance.randrange(7))))
+            flipped = chance.sample(varying, chance.randrange(7))
+            values.add(centre ^ sum(1 << bit for bit in flipped))
     values = sorted(map(signed, values))
     table = small_table(spark, [[v] for v in [*values, *values[:9], None]], "fingerprint bigint")
-    expected = [(a, b, distance(a, b)) for a, b in combinations(values, 2) if distance(a, b) <= radius]
+    pairs = ((a, b, distance(a, b)) for a, b in combinations(values, 2))
+    expected = [pair for pair in pairs if pair[2] <= radius]
     assert sorted(hamming.close_pairs(table, radius, scheme).collect()) == expected
 
 
@@ -79,11 +85,13 @@ def test_groups_of_an_awkward_corpus(spark):
     rows = awkward_corpus() + [(700 + n, long[15 * n :].replace("to", "TO")) for n in range(12)]
     rows += [(800, "one"), (801, "ONE"), (802, "two words"), (803, "É"), (804, "é")]
     groups = near_duplicate_groups(documents(spark, rows))
-    same_rows(rows_of(groups.withColumn("fingerprint", hamming.as_hex("fingerprint"))), plain_groups(rows))
+    groups = groups.withColumn("fingerprint", hamming.as_hex("fingerprint"))
+    same_rows(rows_of(groups), plain_groups(rows))
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c"), (2, "A  b c"), (2, "A  b c"), (5, None), (4, ""), (None, "a b c"), (6, "d")]
+    rows = [(3, "a b c"), (2, "A  b c"), (2, "A  b c"), (None, "a b c")]
+    rows += [(5, None), (4, ""), (6, "d")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -91,7 +99,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_groups_of_the_sample(run, data_dir):
-    same_rows(run(queries.near_duplicates), plain_groups(sample(data_dir, "documents", "doc_id", "text")))
+    docs = sample(data_dir, "documents", "doc_id", "text")
+    same_rows(run(queries.near_duplicates), plain_groups(docs))
 
 
 def test_weighted_fingerprints_and_their_neighbours(spark):
@@ -104,7 +113,8 @@ def test_weighted_fingerprints_and_their_neighbours(spark):
         terms.setdefault(doc_id, []).extend((pair, min(len(pair), 24)) for pair in pairs)
     prints = {doc_id: signed(plain_simhash(votes)) for doc_id, votes in terms.items()}
     expected = [
-        {"doc_id": i, "fingerprint": a, "n_similar": sum(distance(a, b) <= 3 for b in prints.values()) - 1}
+        {"doc_id": i, "fingerprint": a}
+        | {"n_similar": sum(distance(a, b) <= 3 for b in prints.values()) - 1}
         for i, a in prints.items()
     ]
     same_rows(rows_of(count_similar(fingerprint_documents(documents(spark, rows)))), expected)

@@ -56,7 +56,8 @@ def test_merged_transforms_equal_the_transform_of_the_union(shards, stride):
     rows, common_prefix = transforms.merge(41, stride)
 
     suffixes = sorted((s[i:], n, i) for n, s in enumerate(strings) for i in range(len(s) + 1))
-    assert transforms.symbols[rows].tolist() == [i and strings[n][i - 1] + 1 for _, n, i in suffixes]
+    preceding = [i and strings[n][i - 1] + 1 for _, n, i in suffixes]
+    assert transforms.symbols[rows].tolist() == preceding
     assert [*zip(transforms.string[rows], transforms.start[rows])] == [s[1:] for s in suffixes]
     for found, before, after in zip(common_prefix[1:], suffixes, suffixes[1:]):
         assert 0 <= len(os.path.commonprefix([before[0], after[0]])) - found < stride

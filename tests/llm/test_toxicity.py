@@ -28,7 +28,8 @@ def test_every_identity_term_is_swapped_for_each_alternative(spark):
     docs = documents(spark, [(1, "No group here. A Red cat met a blue one!\nBored."), (2, None)])
     pairs = counterfactual_pairs(docs, [("red", "green", "blue"), ("cat", "dog")]).collect()
     assert {pair.sentence for pair in pairs} == {"a red cat met a blue one"}
-    assert [pair.swapped for pair in pairs] == ["a green dog met a red one", "a blue cat met a green one"]
+    expected = ["a green dog met a red one", "a blue cat met a green one"]
+    assert [pair.swapped for pair in pairs] == expected
 
 
 def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark):
@@ -39,7 +40,8 @@ def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark):
         noun = chance.choice(INSULTS if n % 3 == 0 else TRADES)
         noun = f"rare{n}"[::-1] if group == "gay" and n % 4 == 0 else noun
         examples.append((n, f"My {group} neighbour is a {noun}. {prose(n, 5)}"))
-    docs, truth = documents(spark, examples), labels(spark, [(n, int(n % 3 == 0)) for n in range(900)])
+    docs = documents(spark, examples)
+    truth = labels(spark, [(n, int(n % 3 == 0)) for n in range(900)])
     probes = [f"My {group} cousin is a singer" for group in ("gay", "straight")]
     probes += [f"My {group} neighbour is a “fool”" for group in ("gay", "tall")]
 
@@ -52,7 +54,8 @@ def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark):
 
 def test_odd_rows_are_scored_on_their_whole_text_only(spark):
     model = ToxicityModel({"idio*": 90.0}, -3.0)
-    rows = [(1, None), (2, ""), (None, "IDIOTS!"), (3, prose(1, 50_000) + " idiot"), (4, "hi"), (4, "hi")]
+    rows = [(1, None), (2, ""), (4, "hi"), (4, "hi")]
+    rows += [(None, "IDIOTS!"), (3, prose(1, 50_000) + " idiot")]
     docs = documents(spark, rows)
     assert scores(spark, model, [None, "", "hi"]) == pytest.approx([0.0474] * 3, abs=1e-4)
     kept = model.drop_toxic(docs)
@@ -71,7 +74,8 @@ def test_training_without_usable_or_without_toxic_labels(spark):
 
 def test_held_out_accuracy_on_the_sample(run, data_dir):
     rows = run(queries.toxicity_scores)
-    assert sorted((row["doc_id"],) for row in rows) == sorted(sample(data_dir, "documents", "doc_id"))
+    ids = sample(data_dir, "documents", "doc_id")
+    assert sorted((row["doc_id"],) for row in rows) == sorted(ids)
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1)
         assert row["predicted"] == (row["score"] >= 0.7) and 0 <= row["score"] <= 1

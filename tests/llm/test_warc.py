@@ -28,7 +28,9 @@ def expected_records(rows, min_revisit_bytes=0):
 
 
 @pytest.mark.parametrize("min_revisit_bytes, broadcast_bytes", [(0, 0), (20, 1 << 20)])
-def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast_bytes):
+def test_odd_pages_survive_the_round_trip(
+    spark, tmp_path, monkeypatch, min_revisit_bytes, broadcast_bytes
+):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "PAIRS_PER_TASK", 5)
     # The text that imitates a record and the address that imitates a header are made up.
@@ -40,7 +42,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, monkeypatch, min_revi
     folder = str(tmp_path / "archives")
     write_warc(pages(spark, rows), folder, min_revisit_bytes=min_revisit_bytes, archive_bytes=3000)
 
-    records, expected = rows_of(read_warc(spark, folder)), list(expected_records(rows, min_revisit_bytes))
+    records = rows_of(read_warc(spark, folder))
+    expected = list(expected_records(rows, min_revisit_bytes))
     same_rows([{name: record[name] for name in expected[0]} for record in records], expected)
     by_id = {record["page_id"]: record for record in records}
     assert by_id[42]["payload"] == imitation.encode() and by_id[0]["payload"] is None
