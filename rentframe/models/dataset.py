@@ -56,7 +56,7 @@ class Dataset:
         drawn = stored(leases.select(*map(name_sql, needed), draw_key(seed).alias("draw_key")))
         encoder, split = run_together(
             leases.sparkSession,
-            lambda: Encoder.learn(leases, numeric, categorical),
+            lambda: Encoder.learn(drawn, numeric, categorical),
             lambda: Split.learn(drawn, test_share, fold_counts),
         )
         return cls(drawn.withColumn("split", split.part()), encoder, split, tuple(categorical))

@@ -80,7 +80,7 @@ class NeighbourIndex(ABC):
         return self._whole_answers(queries, Request(self.k, slack, other_folds))
 
     def roughly_nearest(self, queries: DataFrame, slack: float) -> DataFrame:
-        """Like ``nearest``, but in one round: neighbours across a cell's border may be missed."""
+        """Like ``nearest``, but queries move once: neighbours across a border may be missed."""
         return self.nearest(queries, slack)
 
     def within(self, queries: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from rentframe.operators.profiling import correlations, pair_histograms
 from rentframe.operators.quartiles import missing_counts
 from rentframe.plans.enrichment import split_segments
 from rentframe.plans.segments import named_tables, per_segment, write_findings
-from rentframe.runtime import run_together, small_table
+from rentframe.runtime import run_together, small_table, stored
 from rentframe.sources.csv_files import read_csv
 from rentframe.sources.tables import read_folder
 
@@ -136,7 +136,8 @@ def linear_rent_study(
     tables = named_tables(spark, landed_table, nonlanded_table)
 
     def explore(segment: str) -> None:
-        table, variables = tables[segment], presets.EXPLORED_VARIABLES[segment]
+        variables = presets.EXPLORED_VARIABLES[segment]
+        table = stored(tables[segment].select(*variables))
         write_findings(
             output_folder,
             {"segment": segment},

@@ -87,13 +87,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"can't publish {path}")
 
 
-def discard_scratch(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that ``scratch_folder`` has handed out in this run; any other is refused."""
+def discard_scratch(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
+    """Delete a folder, now or when the application ends.
+
+    Only one that ``scratch_folder`` has handed out in this run is accepted.
+    """
     if folder not in _own_folders:
         raise ValueError(f"{folder} is not a scratch folder of this run")
     _own_folders.remove(folder)
     file_system, location = _resolve(spark, folder)
-    file_system.delete(location, True)
+    if at_exit:
+        file_system.deleteOnExit(location)
+    else:
+        file_system.delete(location, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -122,10 +128,12 @@ def materialise(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder and read them from there.
 
-    Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size.
+    Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size. It
+    lasts as long as the application.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder, compression="zstd")
+    discard_scratch(rows.sparkSession, folder, at_exit=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

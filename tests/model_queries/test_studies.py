@@ -3,9 +3,13 @@
 import numpy as np
 import pytest
 
+from rentframe.models.knn import KnnModel
+from rentframe.models.shapley import mean_importances
 from rentframe.plans import ablation, forest_study, knn_study
+from rentframe.plans.segments import standard_dataset
 from rentframe.queries import comparisons, forests, neighbours
 from rentframe.queries.workspace import Workspace
+from rentframe.sources.tables import read_input
 from tests import plain_models as plain
 from tests.support import assert_ranked, assert_same_rows, grouped, pick, records
 
@@ -36,12 +40,14 @@ def test_residuals_are_those_that_the_study_scores_and_writes(run, written, segm
         assert (set(low), set(high)) == ({min(*rent, *predicted)}, {max(*rent, *predicted)})
 
 
-@pytest.mark.parametrize("model", STUDIES)
-def test_written_importances_put_area_near_the_top(written, segments, model):
-    ranking = written(STUDIES[model], "study/importances")
+def test_written_knn_importances_are_those_of_the_tuned_model(spark, data_dir, written, tuned):
+    data = standard_dataset("landed", read_input(spark, data_dir, "landed_data")).scaled()
+    model = KnnModel.fit(data, *tuned["landed", "all"][2])
+    expected = mean_importances(knn_study.explain_knn(model, data))
+    ranking = written(neighbours.knn_rent_study, "study/importances")
     assert_ranked(ranking)
-    areas = grouped(ranking, "feature")["area_sqft_formatted"]
-    assert {row["segment"] for row in areas if row["rank_no"] <= 3} == set(segments)
+    found = {row["feature"]: row["importance"] for row in grouped(ranking, "segment")["landed"]}
+    assert found == pytest.approx({name: value for name, value in expected.items() if value})
 
 
 def test_written_forest_importances_equal_the_ranking_query(run, written):
