@@ -8,7 +8,7 @@ the region that holds the article; taking that region whole keeps its headings a
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -92,36 +92,42 @@ def _region(
     lines: list[Line], blocks: list[Block], dense_prose: np.ndarray, is_furniture: np.ndarray
 ) -> tuple[int, int]:
     """Choose the container with most dense prose, the sections that belong to it, and its title."""
+    if not dense_prose.any():
+        return 0, len(lines)
     containers, articles = {None: None}, {None: None}
     for block in blocks:
         containers[block] = containers[block.parent] if block.tag in TEXT_BLOCKS else block
         articles[block] = block if block.tag == "article" else articles[block.parent]
     titles = [n for n, line in enumerate(lines) if line.block.tag == "h1" and not is_furniture[n]]
+    titled = {containers[lines[title].block] for title in titles}
+    opening = {containers[line.block] for title in titles for line in lines[title + 1 : title + 2]}
 
-    dense = np.flatnonzero(dense_prose).tolist()
     votes = Counter()
-    for place in dense:
-        votes[containers[lines[place].block]] += int(dense_prose[place])
-    if not votes:
-        return 0, len(lines)
-    titled = {containers[line.block] for title in titles for line in lines[title : title + 2]}
-    best = max(votes, key=lambda block: votes[block] << bool(articles[block]) + (block in titled))
-
-    if article := articles[best]:
-        start, stop = article.start, article.stop
-    elif best.tag != "section" and any(best.start <= title < best.stop for title in titles):
-        start, stop = best.start, best.stop
-    else:
-        kind = (best.parent, best.tag, best.names)
-        siblings = blocks if best.tag == "section" else votes
-        sections = [block for block in siblings if (block.parent, block.tag, block.names) == kind]
-        start, stop = sections[0].start, sections[-1].stop
-
-    if title := [place for place in titles if place < stop][-1:]:
-        between = range(title[0], start)
-        if not any(_is_link(lines[place], False) for place in between if not is_furniture[place]):
-            start = min(start, title[0])
-    return start, stop
+    for place in np.flatnonzero(dense_prose).tolist():
+        container = containers[lines[place].block]
+        signs = bool(articles[container]) + (container in titled) + (container in opening)
+        votes[container] += int(dense_prose[place]) * 2**signs
+    best = max(votes, key=votes.get)
+
+    sections = [articles[best]] if articles[best] else _sections(best, blocks, votes, titled)
+    start, stop = sections[0].start, sections[-1].stop
+    title = max((place for place in titles if place < stop), default=start)
+    between = (lines[place] for place in range(title, start) if not is_furniture[place])
+    return start if any(_is_link(line, False) for line in between) else min(start, title), stop
+
+
+def _sections(
+    best: Block, blocks: list[Block], dense: Iterable[Block], titled: set[Block]
+) -> list[Block]:
+    """Give a container with those siblings that continue its text."""
+
+    def kind(block: Block) -> tuple:
+        is_paragraph = block.stop == block.start + 1 and block.parent in titled
+        return block.parent, block.tag, "" if is_paragraph else block.names
+
+    if best.tag == "section":
+        return [block for block in blocks if kind(block) == kind(best)]
+    return [best] if best in titled else [block for block in dense if kind(block) == kind(best)]
 
 
 def _is_link(line: Line, is_dense: bool) -> bool:

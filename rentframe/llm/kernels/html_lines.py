@@ -36,6 +36,7 @@ _FURNITURE_NAME = re.compile(
     r"|newsletter|subscribe|cookie\w*|consent|notice|alert|popup|modal|dialog|comments?"
     r"|reply|replies)(?![a-z])"
 )
+_ARTICLE_NAME = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -134,7 +135,8 @@ class _LineParser(HTMLParser):
             is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(style)
             block.is_furniture |= bool(is_hidden or _FURNITURE_NAME.search(block.names))
         if tag == "header" or "header" in block.names:
-            block.is_furniture |= not (self._open["article"] or self._open["main"])
+            heads_article = _ARTICLE_NAME.search(f"{block.names} {block.parent.names}")
+            block.is_furniture |= not (heads_article or self._open["article"] or self._open["main"])
         self._open[tag] += 1
         self.blocks.append(block)
         self._block = block

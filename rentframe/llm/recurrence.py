@@ -37,7 +37,7 @@ from rentframe.llm.kernels.ragged import (
 )
 from rentframe.llm.kernels.stretches import CROWDED, UNIQUE, Candidates, Shard, Windowing, scramble
 from rentframe.llm.kernels.words import bounded_batches, from_bytes, to_bytes
-from rentframe.runtime import scratch_folder, stored, unique_name
+from rentframe.runtime import discard_scratch, scratch_folder, stored, unique_name
 
 SHARD_BYTES = 6 << 20
 SHARDS_PER_SECTION = 2
@@ -229,15 +229,16 @@ def _store_shards(docs: DataFrame) -> DataFrame:
             yield batch.append_column("shard", partition << 32 | offsets[:-1] // SHARD_BYTES)
 
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    name = unique_name("shards")
+    name, folder = unique_name("shards"), scratch_folder(spark, "shards")
     (
         rows.mapInArrow(numbered, StructType([*rows.schema]).add("shard", "long"))
         .write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "shard")
-        .saveAsTable(name, "parquet", path=scratch_folder(spark, "shards"), compression="zstd")
+        .saveAsTable(name, "parquet", path=folder, compression="zstd")
     )
     shards = spark.table(name)
     # The DataFrame remembers the files and their bucketing, so the name can go at once.
     spark.sql(f"DROP TABLE {name}")
+    discard_scratch(spark, folder, at_exit=True)
     return shards
 
 

@@ -37,6 +37,9 @@ LAYOUTS = {
         <div class="sidebar">{OTHER}</div></div></form>""",
     "long discussion": f"""{LINKS}<div class="x1"><h1>Title</h1>{BODY}</div>
         <div class="x2"><h3>Readers say</h3>{REMARKS * 20}</div>""",
+    "boxes as paragraphs": f"""<div class="post"><header><h1>Title</h1></header>
+        <div class="a">{FIRST}</div><h2>Part two</h2><div class="b">{SECOND}</div>
+        <div class="c">{THIRD}<br>End.</div></div><div>{OTHER}</div>""",
     "flat": f"{LINKS}<h1>Title</h1>{BODY}{LINKS}",
     "broken": f"<![odd]></div></p><div><h1>Title</h2><b>{BODY}<!-- <p>x</p> --><a href='cut off",
 }
