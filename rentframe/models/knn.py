@@ -15,7 +15,8 @@ from rentframe.kernels.neighbour_means import running_means
 from rentframe.models.dataset import Dataset
 from rentframe.models.features import Encoder
 from rentframe.models.metrics import cross_validated_errors
-from rentframe.operators.neighbours import NeighbourIndex
+from rentframe.models.split import TEST
+from rentframe.operators.neighbours import NeighbourIndex, nearest_in_order
 from rentframe.operators.rows import require_known
 
 UNIFORM, DISTANCE = WEIGHTINGS = ("uniform", "distance")
@@ -25,6 +26,8 @@ FOLDS = 10
 # Cross-validation scores within this fraction of the best tie with it.
 SCORE_TIE = 1e-9
 
+_CURVE_BITS = 10
+
 
 def index_training_rows(data: Dataset, k: int, folds: int | None = None) -> NeighbourIndex:
     """Index the training leases by their features, labelled with their rent."""
@@ -35,6 +38,25 @@ def index_training_rows(data: Dataset, k: int, folds: int | None = None) -> Neig
     return NeighbourIndex.build(members, k)
 
 
+def approximate_neighbours(data: Dataset, k: int = DEFAULT_K) -> DataFrame:
+    """Give each test lease of a scaled dataset, as ``lease_id``, similar training ``neighbours``.
+
+    Leases of different categories lie far apart, so they are ordered by category first, and then
+    along a Z-order curve through the numeric features.
+    """
+    numeric = [feature.sql for feature in data.encoder.features if feature.level is None]
+    steps = [f"bigint(greatest(least({value}, 1), 0) * {2**_CURVE_BITS - 1})" for value in numeric]
+    digits = (f"getbit({step}, {bit})" for bit in reversed(range(_CURVE_BITS)) for step in steps)
+    curve = F.expr(f"concat_ws('', {', '.join(digits) or 'NULL'})")
+    points = data.rows.withColumns(
+        {"id": F.col("lease_id"), "label": F.col("rent"), "is_query": F.col("split") == TEST}
+    )
+    order = [*map(F.col, data.categorical), curve]
+    size = data.split.train_rows + data.split.test_rows
+    found = nearest_in_order(points, order, data.encoder.vector(), k, size)
+    return found.withColumnRenamed("id", "lease_id")
+
+
 def neighbour_mean(weighting: str, neighbours: str = "neighbours") -> Column:
     """Average the neighbours' rents, equally or by inverse distance.
 
@@ -65,16 +87,9 @@ class KnnModel:
         """Index the training rows of a dataset, which should be scaled."""
         return cls(data.encoder, index_training_rows(data, k), weighting)
 
-    def with_neighbours(
-        self, leases: DataFrame, keep: Sequence[str], slack: float = 0
-    ) -> DataFrame:
-        """Give the ``keep`` columns of usable leases with their ``neighbours``.
-
-        With a ``slack`` above 0 these are approximate; see ``NeighbourIndex.roughly_nearest``.
-        """
-        queries = leases.select(*keep, self.encoder.vector())
-        found = self.index.roughly_nearest(queries, slack) if slack else self.index.nearest(queries)
-        return found.drop("features")
+    def with_neighbours(self, leases: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Give the ``keep`` columns of usable leases with their ``neighbours``."""
+        return self.index.nearest(leases.select(*keep, self.encoder.vector())).drop("features")
 
     def predict(
         self, leases: DataFrame, keep: Sequence[str] = ("lease_id", "split", "rent")

@@ -12,7 +12,7 @@ import copy
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from rentframe.functions.expressions import name_sql
-from rentframe.kernels.arrays import in_blocks, matrix, vector
+from rentframe.kernels.arrays import in_blocks, matrix, vector, whole
 from rentframe.kernels.nearest import BoxTree, Cell, Request, other_cells
 from rentframe.operators.joins import measured_bytes
 from rentframe.runtime import materialise, small_table
@@ -37,9 +37,6 @@ QUERIES_PER_TASK = 50_000
 MAX_CELLS = 8192
 SAMPLE_PER_CELL = 32
 
-# A cell with fewer than this many times the wanted neighbours can't stand in for all of space.
-THIN_CELL_FACTOR = 10
-
 
 class NeighbourIndex(ABC):
     """Members, arranged so that the ones near to each query can be found.
@@ -50,10 +47,7 @@ class NeighbourIndex(ABC):
 
     def __init__(self, members: DataFrame, k: int):
         self.k = k
-        label = members.schema["label"].dataType.simpleString()
-        self._result_type = DataType.fromDDL(
-            f"array<struct<order: double, id: bigint, distance: double, label: {label}>>"
-        )
+        self._result_type = _neighbours_type(members)
 
     @staticmethod
     def build(members: DataFrame, k: int) -> NeighbourIndex:
@@ -79,10 +73,6 @@ class NeighbourIndex(ABC):
         """
         return self._whole_answers(queries, Request(self.k, slack, other_folds))
 
-    def roughly_nearest(self, queries: DataFrame, slack: float) -> DataFrame:
-        """Like ``nearest``, but queries move once: neighbours across a border may be missed."""
-        return self.nearest(queries, slack)
-
     def within(self, queries: DataFrame) -> DataFrame:
         """Give one row for each query and ``neighbour`` within the query's ``radius``.
 
@@ -135,15 +125,13 @@ class _PartitionedIndex(NeighbourIndex):
 
         axes = range(len(self._router.root.low))
         cells = self._members.groupBy("_cell").agg(
-            F.count("*"),
+            F.expr(f"ceil(count(*) / {2 * MEMBERS_PER_TASK}) AS parts"),
             F.expr(f"array({', '.join(f'min(features[{axis}])' for axis in axes)}) AS low"),
             F.expr(f"array({', '.join(f'max(features[{axis}])' for axis in axes)}) AS high"),
         )
-        numbers, sizes, lows, highs = cells.toArrow().columns
+        numbers, parts, lows, highs = cells.toArrow().columns
         self._router.widen(vector(numbers), matrix(lows), matrix(highs))
-        sizes = dict(zip(numbers.to_pylist(), sizes.to_pylist()))
-        self._parts = {cell: math.ceil(n / (2 * MEMBERS_PER_TASK)) for cell, n in sizes.items()}
-        self._thin_cells = [cell for cell, size in sizes.items() if size < THIN_CELL_FACTOR * k]
+        self._parts = dict(zip(numbers.to_pylist(), parts.to_pylist()))
         log.info("members are too large to broadcast, and lie in %d cells", len(self._parts))
 
     def _home_cell(self) -> Column:
@@ -166,14 +154,6 @@ class _PartitionedIndex(NeighbourIndex):
         cells = F.explode(F.array_append(self._other_cells(request), self._home_cell()))
         return self._meet(_numbered(queries).withColumn("_cell", cells), request)
 
-    def roughly_nearest(self, queries: DataFrame, slack: float) -> DataFrame:
-        request = Request(self.k, slack)
-        if not self._thin_cells:
-            return self._at_home(queries, request).drop("_query")
-        is_thin = self._home_cell().isin(self._thin_cells)
-        rough = self._at_home(queries.where(~is_thin), request).drop("_query")
-        return rough.unionByName(self._whole_answers(queries.where(is_thin), request))
-
     def _nearest_of_all(self) -> Column:
         return F.expr(f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.k})")
 
@@ -245,6 +225,41 @@ class _PartitionedIndex(NeighbourIndex):
         return askers.cogroup(members).applyInArrow(answer, self._answered(visits.drop("_cell")))
 
 
+def nearest_in_order(
+    points: DataFrame, order: Sequence[Column], features: Column, k: int, size: int
+) -> DataFrame:
+    """Give the ``id`` and approximate ``neighbours`` of the points that are marked ``is_query``.
+
+    Queries and members, ``size`` in all, are cut into even ranges of an ``order`` that keeps near
+    points together, and each range is searched on its own. That takes one shuffle, before the
+    ``features`` are even computed, and no index. Neighbours beyond a range's end are missed, and
+    the members must be spread like the queries.
+    """
+    arrow_type = to_arrow_type(_neighbours_type(points))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, size):
+            is_query = vector(block["is_query"])
+            queries, members = block.filter(is_query), block.filter(~is_query)
+            found = pa.array([[]] * len(queries), arrow_type)
+            if len(queries) and len(members):
+                found = Cell(members, k).answer(queries, Request(k))["neighbours"]
+            yield pa.record_batch({"id": whole(queries["id"]), "neighbours": whole(found)})
+
+    schema = StructType([points.schema["id"], StructField("neighbours", _neighbours_type(points))])
+    return (
+        points.repartitionByRange(size // MEMBERS_PER_TASK + 1, *order, F.xxhash64("id"))
+        .select("id", "label", "is_query", features)
+        .mapInArrow(answer, schema)
+    )
+
+
+def _neighbours_type(members: DataFrame) -> DataType:
+    label = members.schema["label"].dataType.simpleString()
+    fields = f"order: double, id: bigint, distance: double, label: {label}"
+    return DataType.fromDDL(f"array<struct<{fields}>>")
+
+
 def _numbered(queries: DataFrame) -> DataFrame:
     """Number the queries. ``_meet`` materialises them at once, so a retry can't renumber them."""
     return queries.withColumn("_query", F.monotonically_increasing_id())

@@ -14,16 +14,8 @@ from rentframe.plans import knn_study
 from rentframe.plans.segments import MIN_ROWS_FOR_TUNING, per_segment
 from rentframe.queries.workspace import Workspace
 
-# An approximate neighbour is at most this fraction farther away than the true one of its rank.
-APPROXIMATE_SLACK = 0.5
 
-
-def _comparables(data: Dataset, slack: float) -> DataFrame:
-    found = KnnModel.fit(data.scaled()).with_neighbours(data.spread().test, ["lease_id"], slack)
-    if slack:
-        # No tie rule is promised here, so ranks follow the distances to their last digit.
-        by_distance = "array_sort(neighbours, (a, b) -> int(signum(a.distance - b.distance)))"
-        found = found.withColumn("neighbours", F.expr(by_distance))
+def _ranked(found: DataFrame) -> DataFrame:
     return found.selectExpr("lease_id", "posexplode(neighbours) AS (place, neighbour)").selectExpr(
         "lease_id",
         "place + 1 AS rank_no",
@@ -35,18 +27,30 @@ def _comparables(data: Dataset, slack: float) -> DataFrame:
 
 def comparable_leases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find exactly the five most similar training leases for every held-out lease."""
+
+    def search(segment: str, data: Dataset) -> DataFrame:
+        model = KnnModel.fit(data.scaled())
+        return _ranked(model.with_neighbours(data.spread().test, ["lease_id"]))
+
     return per_segment(
         Workspace(spark, data_dir).model_tables(),
-        lambda segment, data: _comparables(data, slack=0),
+        search,
         "lease_id bigint, rank_no int, neighbour_id bigint, distance double, neighbour_rent double",
     )
 
 
 def approx_comparable_leases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five similar training leases for every held-out lease, skipping marginal cells."""
+    """Find five similar training leases for every held-out lease, with a single shuffle."""
+
+    def search(segment: str, data: Dataset) -> DataFrame:
+        # No tie rule is promised here, so ranks follow the distances to their last digit.
+        by_distance = "array_sort(neighbours, (a, b) -> int(signum(a.distance - b.distance)))"
+        found = knn.approximate_neighbours(data.scaled())
+        return _ranked(found.withColumn("neighbours", F.expr(by_distance)))
+
     return per_segment(
         Workspace(spark, data_dir).model_tables(),
-        lambda segment, data: _comparables(data, APPROXIMATE_SLACK),
+        search,
         "lease_id bigint, rank_no int, neighbour_id bigint, distance double",
     )
 
