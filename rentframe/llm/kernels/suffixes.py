@@ -6,9 +6,11 @@ end of its string, and equal suffixes keep the order of their strings.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
-from rentframe.llm.kernels.ragged import begins_run, owners_of, stable_order
+from rentframe.llm.kernels.ragged import begins_run, number_keys, owners_of, stable_order
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -38,6 +40,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+class _Stride(NamedTuple):
+    """For each row, a number that sorts like its first n symbols, and the row that is n longer."""
+
+    head: np.ndarray
+    longer: np.ndarray
+
+
 class Transforms:
     """Byte-sized Burrows-Wheeler transforms of several collections, laid end to end.
 
@@ -48,20 +57,20 @@ class Transforms:
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
         self.symbols = symbols
         shorter = stable_order(owners_of(np.diff(offsets)) << 8 | symbols)
-        self._first_symbol = symbols[shorter]
-        self._longer = np.empty(len(symbols), np.int64)
-        self._longer[shorter] = np.arange(len(symbols))
+        first_symbol, longer = symbols[shorter], np.empty(len(symbols), np.int64)
+        longer[shorter] = np.arange(len(symbols))
+        self._strides = {1: _Stride(first_symbol.astype(np.int64), longer)}
 
-        self.string, self.length = np.empty((2, len(symbols)), np.int32)
-        rows = np.flatnonzero(self._first_symbol == 0)
-        strings, sizes, walked = np.arange(len(rows)), np.empty(len(rows), np.int32), 0
+        rows, onward = np.flatnonzero(first_symbol == 0), np.where(symbols, longer, -1)
+        labels, label = np.empty(len(symbols), np.int64), np.arange(len(rows)) << 32
         while len(rows):
-            self.string[rows], self.length[rows], sizes[strings] = strings, walked, walked
-            goes_on = symbols[rows] != 0
-            rows, strings, walked = self._longer[rows[goes_on]], strings[goes_on], walked + 1
-        self.start = sizes[self.string] - self.length
+            labels[rows] = label
+            goes_on = (rows := onward[rows]) >= 0
+            rows, label = rows[goes_on], label[goes_on] + 1
+        self.string, self.length = (labels >> 32).astype(np.int32), labels.astype(np.int32)
+        self.start = np.sort(labels[symbols == 0]).astype(np.int32)[self.string] - self.length
 
-    def merge(self, depth: int, stride: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, depth: int, stride: int = 10) -> tuple[np.ndarray, np.ndarray]:
         """Interleave the rows by the first ``depth`` symbols of their suffixes.
 
         This is Holt and McMillan's merge (2014). It starts from the transforms one after the other.
@@ -76,7 +85,6 @@ class Transforms:
         size = len(self.symbols)
         row_bits = size.bit_length()
         row_mask = (1 << row_bits) - 1
-        stride = min(stride, (63 - row_bits) // 8)
         steps = [min(stride, depth - done) for done in range(0, depth, stride)]
         extensions = {step: self._extensions(step, row_bits) for step in set(steps)}
 
@@ -101,15 +109,23 @@ class Transforms:
         return interleave, np.minimum(common, self.length[interleave])
 
     def _extensions(self, step: int, row_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Give each row's suffix extended ``step`` symbols to the left, or -1, and the shorter rows.
+        """Give each suffix extended ``step`` symbols to the left, or -1, and the shorter suffixes.
 
-        A suffix is given as its first ``step`` symbols, packed above its row number.
+        A suffix is given as its head, packed above its row number.
         """
-        first = self._first_symbol.astype(np.int64) << 8 * (step - 1)
-        heads, extended = first, self._longer
-        for _ in range(step - 1):
-            following = np.empty_like(heads)
-            following[self._longer] = heads * (self.symbols != 0)
-            heads, extended = first | following >> 8, self._longer[extended]
-        packed = heads << row_bits | np.arange(len(heads))
-        return np.where(self.start < step, -1, packed[extended]), packed[self.length < step]
+        head, longer = self._stride(step, 63 - row_bits)
+        packed = head << row_bits | np.arange(len(head))
+        return np.where(self.start < step, -1, packed[longer]), packed[self.length < step]
+
+    def _stride(self, length: int, head_bits: int) -> _Stride:
+        """Read ``length`` symbols at once from the transforms, as two strides of half as many."""
+        if length not in self._strides:
+            front, back = self._stride(length // 2, 31), self._stride(length - length // 2, 31)
+            following = np.empty_like(back.head)
+            following[front.longer] = back.head * (self.start >= length // 2)
+            head = front.head << int(back.head.max()).bit_length() | following
+            self._strides[length] = _Stride(head, front.longer[back.longer])
+        head, longer = self._strides[length]
+        if head.max() >> head_bits:
+            self._strides[length] = _Stride(number_keys(head)[0], longer)
+        return self._strides[length]

@@ -23,7 +23,7 @@ from tests.llm.support import (
     spans_of,
 )
 
-STRINGS = st.lists(st.text("ab\0", min_size=6, max_size=40).map(str.encode), min_size=1, max_size=5)
+STRINGS = st.lists(st.text("ab\0", max_size=40).map(str.encode), min_size=1, max_size=5)
 
 
 def brute_force(rows, min_bytes):
@@ -48,7 +48,7 @@ def test_suffix_array_sorts_suffixes_up_to_their_strings_end(strings):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(STRINGS, min_size=1, max_size=4), st.sampled_from([1, 3, 5]))
+@given(st.lists(STRINGS, min_size=1, max_size=4), st.sampled_from([1, 3, 10, 23]))
 def test_merged_transforms_equal_the_transform_of_the_union(shards, stride):
     strings = [string for shard in shards for string in shard]
     blocks = transform_blocks(strings, np.array([0, *accumulate(map(len, shards))]))
