@@ -100,7 +100,8 @@ def train_toxicity_model(
     # Shrinking doubtful cues makes the penalty spare reliable ones (Wang and Manning, 2012).
     scale = np.append(precision.to_numpy() ** 2, 1)
 
-    pairs = counterfactual_pairs(examples, identity_groups)
+    # Two Python steps in one stage would double the workers that every executor keeps alive.
+    pairs = stored(counterfactual_pairs(examples, identity_groups))
     labelled = stored(_labelled_vectors(examples, cues, scale))
     differences = stored(_difference_vectors(pairs, cues, scale))
     *weights, intercept = (scale * _fit(labelled, differences, len(scale), pairing_weight)).tolist()
