@@ -7,6 +7,7 @@ the region that holds the article; taking that region whole keeps its headings a
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -48,7 +49,7 @@ def extract_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES
 def _main_text(html: str, gaussian: np.ndarray) -> str:
     lines, blocks = read_lines(html)
     prose = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
-    is_furniture = _furniture(blocks, prose)
+    is_furniture = _furniture(blocks, prose) | _site_names(lines)
     prose = prose * ~is_furniture
     if not prose.any():
         return ""
@@ -67,16 +68,35 @@ def _main_text(html: str, gaussian: np.ndarray) -> str:
 def _furniture(blocks: list[Block], prose: np.ndarray) -> np.ndarray:
     """Flag the lines that markup assigns to menus, adverts, comments and the like.
 
-    A block around the title and most of the prose is a wrapper, whatever it is called.
+    Whatever it is called, a block around most of the prose is a wrapper if it also holds the title,
+    or is a form that holds the menu. So is an article with the title, however short.
     """
     before = [0, *prose.cumsum().tolist()]
     titles = [block.start for block in blocks if block.tag in ("h1", "main")]
+    menus = [block.start for block in blocks if block.tag == "nav"]
+
+    def holds(block: Block, places: list[int]) -> bool:
+        return bisect_left(places, block.start) < bisect_left(places, block.stop - 1)
+
+    def is_wrapper(block: Block) -> bool:
+        if 2 * (before[block.stop] - before[block.start]) <= before[-1]:
+            return block.tag in ("article", "main") and holds(block, titles)
+        return holds(block, titles) or (block.tag == "form" and holds(block, menus))
+
     flags, covered = np.zeros(len(prose), bool), 0
     for block in blocks:
-        if block.is_furniture and block.stop > covered:
-            holds_most = 2 * (before[block.stop] - before[block.start]) > before[-1]
-            if not (holds_most and any(block.start <= title < block.stop - 1 for title in titles)):
-                flags[block.start : block.stop], covered = True, block.stop
+        if block.is_furniture and block.stop > covered and not is_wrapper(block):
+            flags[block.start : block.stop], covered = True, block.stop
+    return flags
+
+
+def _site_names(lines: list[Line]) -> np.ndarray:
+    """Flag each top heading that is only a link and precedes the heading of another block."""
+    flags = np.zeros(len(lines), bool)
+    for place, (line, following) in enumerate(zip(lines, lines[1:])):
+        if line.block.tag == "h1" and line.link_chars >= len(line.text):
+            is_apart = following.block.parent is not line.block.parent
+            flags[place] = is_apart and following.block.tag in HEADINGS
     return flags
 
 

@@ -20,6 +20,7 @@ BLOCKS = TEXT_BLOCKS | FURNITURE | set(
 UNSEEN = set(
     "title script style noscript template svg iframe object select textarea button".split()
 )
+_INLINE_BOXES = {"span", "ins", "small"}
 _ENDED_BY = {
     "p": BLOCKS,
     "li": {"li"},
@@ -30,12 +31,16 @@ _ENDED_BY = {
 }
 
 # Words in a class, id or role with which sites commonly mark what surrounds an article.
+_ADVERT_WORDS = r"ads?|advert\w*|sponsor\w*|promo\w*"
+_ADVERT_NAME = re.compile(rf"(?<![a-z])({_ADVERT_WORDS})(?![a-z])")
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu\w*"
-    r"|breadcrumbs?|masthead|footer|contentinfo|sidebar|complementary|related|share|social"
-    r"|newsletter|subscribe|cookie\w*|consent|notice|alert|popup|modal|dialog|comments?"
-    r"|reply|replies)(?![a-z])"
+    rf"(?<![a-z])({_ADVERT_WORDS}|banner|nav|navbar|navigation|menu\w*|toolbar|topbar|pagination"
+    r"|breadcrumbs?|masthead|footer|contentinfo|copyright|sidebar|complementary|related|recommended"
+    r"|share|social|newsletter|subscribe|signup|cookie\w*|consent|notice|alert|popup|modal|dialog"
+    r"|comments?|commentlist|reply|replies)(?![a-z])"
 )
+# Names such as has-sidebar tell an element's state or topic, not what it is.
+_STATE_NAME = re.compile(r"(?<![a-z])(has|with|without|no|tag|category)[-_]\S*")
 _ARTICLE_NAME = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -69,6 +74,16 @@ def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     return parser.lines, parser.blocks
 
 
+def _names(attributes: dict) -> str:
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+    return _STATE_NAME.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
+
+
+def _is_hidden(attributes: dict) -> bool:
+    by_style = _HIDDEN_STYLE.search(attributes.get("style") or "")
+    return bool(by_style) or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 class _LineParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -78,6 +93,8 @@ class _LineParser(HTMLParser):
         self._text: list[str] = []
         self._link_chars = self._tags = 0
         self._in_link, self._unseen = False, None
+        # The open inline boxes, counted from the outermost one that is hidden or an advert.
+        self._muted = 0
 
     def handle_starttag(self, tag, attrs):
         if self._unseen and tag != "body":
@@ -92,6 +109,10 @@ class _LineParser(HTMLParser):
             self._text.append(" ")
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
+        elif tag in _INLINE_BOXES and (attrs or self._muted):
+            attributes = dict(attrs)
+            if self._muted or _is_hidden(attributes) or _ADVERT_NAME.search(_names(attributes)):
+                self._muted += 1
         self._tags += 1
 
     def handle_endtag(self, tag):
@@ -101,6 +122,8 @@ class _LineParser(HTMLParser):
         self._tags += 1
         if tag == "a":
             self._in_link = False
+        elif tag in _INLINE_BOXES:
+            self._muted = max(self._muted - 1, 0)
         elif self._open.get(tag):
             self._end_line()
             self._in_link = False
@@ -108,7 +131,7 @@ class _LineParser(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        if not self._unseen:
+        if not (self._unseen or self._muted):
             self._text.append(data)
             if self._in_link:
                 self._link_chars += len(" ".join(data.split()))
@@ -129,11 +152,9 @@ class _LineParser(HTMLParser):
     def _enter_block(self, tag: str, attributes: dict) -> None:
         block = Block(tag, self._block, len(self.lines), is_furniture=tag in FURNITURE)
         if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            block.names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
-            style = attributes.get("style") or ""
-            is_hidden = "hidden" in attributes or _HIDDEN_STYLE.search(style)
-            block.is_furniture |= bool(is_hidden or _FURNITURE_NAME.search(block.names))
+            block.names = _names(attributes)
+            is_named = bool(_FURNITURE_NAME.search(block.names))
+            block.is_furniture |= is_named or _is_hidden(attributes)
         if tag == "header" or "header" in block.names:
             heads_article = _ARTICLE_NAME.search(f"{block.names} {block.parent.names}")
             block.is_furniture |= not (heads_article or self._open["article"] or self._open["main"])
@@ -151,4 +172,4 @@ class _LineParser(HTMLParser):
         if self._text and (text := " ".join("".join(self._text).split())):
             self.lines.append(Line(text, self._link_chars, self._tags, self._block))
             self._tags = 0
-        self._text, self._link_chars = [], 0
+        self._text, self._link_chars, self._muted = [], 0, 0

@@ -40,6 +40,26 @@ LAYOUTS = {
     "boxes as paragraphs": f"""<div class="post"><header><h1>Title</h1></header>
         <div class="a">{FIRST}</div><h2>Part two</h2><div class="b">{SECOND}</div>
         <div class="c">{THIRD}<br>End.</div></div><div>{OTHER}</div>""",
+    "inline adverts": f"""{LINKS}<div><h1>Title<span hidden> <span>x</span> y</span></h1>
+        <p>{FIRST} <span class="ad">Buy <b>now</b></span></p><h2>Part two</h2>
+        <p><ins class="advert">Sale</ins>{SECOND}<span style="display: none">unclosed
+        <p><span class="lead">{THIRD}</span></p><p>End.</p></div>""",
+    "states as class names": f"""<div class="page has-sidebar no-ads">{LINKS}
+        <div class="text category-social"><h2>Title</h2>{BODY}</div>
+        <div class="sidebar">{OTHER}</div></div>""",
+    "article named after its comments": f"""<article class="comments-open"><h1>Title</h1>{BODY}
+        </article><div id="comments">{REMARKS * 20}</div>""",
+    "furniture inside the article": f"""<article><h1>Title</h1><div class="toolbar">Print</div>
+        {BODY}<div class="copyright">{OTHER}</div><div class="recommended">{OTHER}</div>
+        <div class="commentlist">{REMARKS}</div><p aria-hidden="true">{OTHER}</p></article>""",
+    "page inside a form": f"""<form><nav>{LINKS}</nav><div><h2>Title</h2>{BODY}</div>
+        <footer>{OTHER}</footer></form>""",
+    "every block in a box": f"""{LINKS}<div><div class="k"><h1>Title</h1></div>
+        <div class="k"><p>{FIRST}</p></div><div class="k"><h2>Part two</h2></div>
+        <div class="k"><p>{SECOND}</p></div><div class="k"><p>{THIRD}</p></div>
+        <div class="k"><p>End.</p></div></div>{LINKS}<div>{OTHER}</div>""",
+    "site name as h1": f"""<div><h1><a href="/">Site</a></h1></div>
+        <div><h2>Title</h2>{BODY}</div><div>{LINKS}</div>""",
     "flat": f"{LINKS}<h1>Title</h1>{BODY}{LINKS}",
     "broken": f"<![odd]></div></p><div><h1>Title</h2><b>{BODY}<!-- <p>x</p> --><a href='cut off",
 }
