@@ -1,13 +1,15 @@
 """Finding benchmark passages in training documents, with an FM-index per shard.
 
 The documents never move. A task indexes the words of a few megabytes of them at a time, searches
-all benchmark windows backwards through that index, and locates their occurrences.
+all benchmark windows backwards through that index, and locates their occurrences. A benchmark too
+large to broadcast is divided into blocks, each of which costs one pass over the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +17,32 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.functions.expressions import evaluated_once
 from rentframe.llm.corpus import SPANS, whole_text
 from rentframe.llm.kernels.fm_index import FmIndex
 from rentframe.llm.kernels.ragged import as_lists, merged_spans, number_keys, owners_of, ranges
 from rentframe.llm.kernels.words import ALPHANUMERIC, Words, bounded_batches, split_words
-from rentframe.runtime import stored
+from rentframe.runtime import stored, unique_name
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 
 SHARD_BYTES = 2 << 20
-BENCHMARK_BLOCK_BYTES = 4 << 20
+BENCHMARK_BLOCK_BYTES = 32 << 20
+WINDOWS_PER_SEARCH = 1 << 18
 
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _HITS = f"doc_id bigint, text_hash bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
 
 
+class _Windows(NamedTuple):
+    """The phrases to search for: the ``item`` that each is from, and its place among all words."""
+
+    item: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -60,9 +73,37 @@ def decontaminate(
     """Drop the documents that ``find_contamination`` calls contaminated, and change no other."""
     found = _contamination(docs, benchmark, window_words, words_per_hit)
     dropped = stored(found.where("contaminated").select("doc_id", "text_hash"))
-    same = docs["doc_id"].eqNullSafe(dropped["doc_id"])
-    same &= F.xxhash64(docs["text"]) == dropped["text_hash"]
-    return docs.join(dropped, same, "left_anti")
+    return docs.join(dropped, _same_document(docs, dropped), "left_anti")
+
+
+def remove_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+) -> DataFrame:
+    """Keep every row, but cut the ``spans`` of ``find_contamination`` out of its text.
+
+    A word takes the spaces and punctuation after it along. All other text stays as it was written,
+    and a null text stays null.
+    """
+    found = _contamination(docs, benchmark, window_words, WORDS_PER_HIT).where("n_hit > 0")
+    hit, words = unique_name("hit"), unique_name("words")
+    hits = stored(found.select(F.struct("doc_id", "text_hash", "n_words", "spans").alias(hit)))
+    hit_text = F.when(F.col(hit).isNotNull(), whole_text())
+    opening = F.regexp_extract(hit_text, f"^[{_SEPARATORS}]*", 0)
+    split = F.regexp_extract_all(hit_text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    gaps = f"""zip_with(
+        array_prepend({hit}.spans.end, 0L), array_append({hit}.spans.start, {hit}.n_words),
+        (low, high) -> array_join(slice({words}, int(low) + 1, int(high - low)), ''))"""
+    return (
+        docs.join(hits, _same_document(docs, hits[hit]), "left")
+        .withColumn(words, evaluated_once(split))
+        .withColumn("text", F.coalesce(F.concat(opening, F.array_join(F.expr(gaps), "")), "text"))
+        .drop(hit, words)
+    )
+
+
+def _same_document(docs: DataFrame, found: DataFrame | Column) -> Column:
+    same_text = F.xxhash64(docs["text"]) == found["text_hash"]
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & same_text
 
 
 def _contamination(
@@ -116,8 +157,9 @@ def _search(texts: DataFrame, block: pa.Table, window_words: int) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, item_ids = _words(shared.value["text"]), shared.value["item_id"].combine_chunks()
+        windows = _windows(items, window_words)
         for shard in bounded_batches(batches, SHARD_BYTES):
-            found = _search_shard(_words(shard["text"]), items, item_ids, window_words)
+            found = _search_shard(_words(shard["text"]), items, item_ids, windows)
             yield pa.record_batch({name: shard[name] for name in ("doc_id", "text_hash")} | found)
 
     hits = stored(texts.mapInArrow(search, _HITS))
@@ -129,20 +171,32 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return split_words(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
-def _search_shard(docs: Words, items: Words, item_ids: pa.Array, window_words: int) -> dict:
+def _windows(items: Words, window_words: int) -> _Windows:
+    item_words = np.diff(items.offsets)
+    counts = np.maximum(item_words - window_words + 1, item_words > 0)
+    item, start = owners_of(counts), ranges(items.offsets[:-1], counts)
+    return _Windows(item, start, np.minimum(item_words, window_words)[item])
+
+
+def _occurring(index: FmIndex, symbols: np.ndarray, windows: _Windows) -> np.ndarray:
+    """Give the item, length, first row and number of rows of the windows that the index holds."""
+    found = []
+    for first in range(0, len(windows.item) + 1, WINDOWS_PER_SEARCH):
+        item, start, length = (values[first : first + WINDOWS_PER_SEARCH] for values in windows)
+        row, rows = index.search(symbols, start, length)
+        found.append(np.stack([item, length, row, rows])[:, rows > 0])
+    return np.concatenate(found, axis=1)
+
+
+def _search_shard(docs: Words, items: Words, item_ids: pa.Array, windows: _Windows) -> dict:
     index = FmIndex(np.insert(docs.ids + 1, docs.offsets[1:], 0))
     offsets = docs.offsets + np.arange(len(docs.offsets))
 
-    item_words = np.diff(items.offsets)
-    windows = np.maximum(item_words - window_words + 1, item_words > 0)
-    item = owners_of(windows)
-    length = np.minimum(item_words, window_words)[item]
     symbols = pc.index_in(items.vocabulary, docs.vocabulary).fill_null(-1).to_numpy()[items.ids] + 1
-    row, rows = index.search(symbols, ranges(items.offsets[:-1], windows), length)
-    item, length, row, rows = (values[rows > 0] for values in (item, length, row, rows))
+    item, length, row, rows = _occurring(index, symbols, windows)
 
     # A phrase that many items share is located only once.
-    phrase, first = number_keys(row * (window_words + 1) + length)
+    phrase, first = number_keys(row << 32 | length)
     start, located = index.locate(ranges(row[first], rows[first])), owners_of(rows[first])
     in_docs = _distinct(phrase=located, doc=np.searchsorted(offsets, start, "right") - 1)
     in_items = _distinct(phrase=phrase, item_id=item_ids.take(item)).drop_null()
