@@ -74,6 +74,27 @@ def pack_pieces(
     return pieces.join(places, key, "left").drop(key)
 
 
+def assemble_sequences(packed: DataFrame) -> DataFrame:
+    """Join packed ``token_pieces`` into what a trainer reads: one row for each ``sequence_id``.
+
+    Gives its ``length``, its ``ids`` without padding, and its ``pieces`` in order, each with
+    ``offset``, ``doc_id`` and ``piece``, from which attention masks follow. A sequence holds at
+    most ``capacity`` tokens, so no group is large. Pieces without a place are left out.
+    """
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
+    return (
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
+        .agg(F.sum("length").alias("length"), parts.alias("parts"))
+        .select(
+            "sequence_id",
+            "length",
+            F.expr("aggregate(parts.ids, X'', (joined, ids) -> joined || ids) AS ids"),
+            F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
+        )
+    )
+
+
 def _pack_group(rows: pa.Table, capacity: int) -> pa.Table:
     """Pack a group anew, unless the sequences that its pieces came in are no more numerous."""
     rows = rows.sort_by("item")

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from rentframe.llm import pieces, queries
 from rentframe.llm.corpus import read_tokenizer
 from rentframe.llm.kernels.bins import best_fit_decreasing, lower_bound
-from rentframe.llm.packing import pack_pieces
+from rentframe.llm.packing import assemble_sequences, pack_pieces
 from rentframe.runtime import small_table
 from tests.llm.support import awkward_corpus, documents, rows_of, same_rows, sample
 
@@ -94,9 +94,24 @@ def test_odd_lengths_and_clashing_columns(spark):
     assert count_valid_sequences([row for row in packed if row["offset"] is not None], 10) == 3
 
 
+def test_assembled_sequences_split_into_the_pieces_again(spark):
+    rows, name = awkward_corpus(), queries.PACKING_TOKENIZER
+    cut = pieces.token_pieces(documents(spark, rows), read_tokenizer(name), 300)
+    found = []
+    for sequence in rows_of(assemble_sequences(pack_pieces(cut, 300))):
+        assert len(sequence["ids"]) == 4 * sequence["length"] <= 4 * 300
+        edges = [4 * piece["offset"] for piece in sequence["pieces"]] + [None]
+        for piece, start, end in zip(sequence["pieces"], edges, edges[1:]):
+            ids = sequence["ids"][start:end]
+            found.append({"doc_id": piece["doc_id"], "piece": piece["piece"], "ids": ids})
+    expected = plain_pieces(rows, name, 300)
+    same_rows(found, [{key: piece[key] for key in found[0]} for piece in expected])
+
+
 def test_empty_table(spark):
     tokenizer = read_tokenizer(queries.PACKING_TOKENIZER)
-    assert pack_pieces(pieces.token_pieces(documents(spark, []), tokenizer)).count() == 0
+    packed = pack_pieces(pieces.token_pieces(documents(spark, []), tokenizer))
+    assert packed.count() == assemble_sequences(packed).count() == 0
 
 
 def test_query_on_the_sample(run, data_dir):
