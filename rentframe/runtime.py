@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RENAMES_AT_ONCE = 32
 
 _checkpoint_lock = threading.Lock()
 _own_folders: set[str] = set()
@@ -109,15 +110,22 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def change_extensions(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the files that a Spark writer has just put into a new folder another extension."""
+    """Give the files that a Spark writer has just put into a new folder another extension.
+
+    A rename mostly waits for the file system, so many are under way at a time.
+    """
     file_system, location = _resolve(spark, folder)
-    for status in file_system.listStatus(location):
+
+    def rename(status: Any) -> None:
         path = status.getPath().toString()
         if path.endswith(old) and status.getLen():
             renamed = spark._jvm.org.apache.hadoop.fs.Path(path.removesuffix(old) + new)
             if not file_system.rename(status.getPath(), renamed):
                 raise OSError(f"can't rename {path}")
 
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, file_system.listStatus(location)))
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the loss of an executor can't hurt."""

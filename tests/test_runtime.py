@@ -37,6 +37,15 @@ def test_only_scratch_of_this_run_can_be_discarded(spark, tmp_path):
     assert tmp_path.exists() and not runtime.path_exists(spark, folder)
 
 
+def test_only_files_with_content_and_the_old_extension_are_renamed(spark, tmp_path):
+    others = {"empty.txt": "", "notes.md": "x"}
+    for name, text in ({f"{n}.txt": str(n) for n in range(70)} | others).items():
+        (tmp_path / name).write_text(text)
+    runtime.change_extensions(spark, str(tmp_path), ".txt", ".log")
+    found = {file.name: file.read_text() for file in tmp_path.iterdir()}
+    assert found == {f"{n}.log": str(n) for n in range(70)} | others
+
+
 def test_a_failure_in_a_concurrent_step_is_raised(spark):
     assert runtime.run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
