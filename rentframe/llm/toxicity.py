@@ -83,6 +83,7 @@ def train_toxicity_model(
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. ``pairing_weight`` is how
     much all counterfactual pairs together count against all examples; 0 turns the pairing off.
+    The corpus is read once, to pick out the examples.
 
     Null ids and labels are ignored, and of conflicting labels the toxic one holds. Without any
     example, every text scores 0.5.
@@ -95,7 +96,7 @@ def train_toxicity_model(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
-    examples = texts.join(F.broadcast(chosen), "doc_id")
+    examples = stored(texts.join(F.broadcast(chosen), "doc_id"))
     cues, precision = (column.combine_chunks() for column in _select_cues(examples).columns)
     # Shrinking doubtful cues makes the penalty spare reliable ones (Wang and Manning, 2012).
     scale = np.append(precision.to_numpy() ** 2, 1)
