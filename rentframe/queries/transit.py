@@ -12,7 +12,8 @@ from rentframe.plans.extract import current_stops
 from rentframe.queries.workspace import Workspace
 from rentframe.runtime import run_together, stored
 from rentframe.sources.csv_files import write_csv
-from rentframe.sources.tables import read_input, replace_table
+from rentframe.sources.quarantine import quarantine
+from rentframe.sources.tables import replace_table
 
 
 def district_quarter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,10 @@ def stops_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_stop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the XML stop list into one row per stop name, with degrees and grid position."""
-    return geodesy.with_grid_position(current_stops(read_input(spark, data_dir, "stop_feed")).rows)
+    work = Workspace(spark, data_dir)
+    stops, rejected = current_stops(work.read("stop_feed"))
+    quarantine(work.folder("quarantine"), **rejected)
+    return geodesy.with_grid_position(stops)
 
 
 def locations_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from rentframe.queries import feeds, leases, publishing, streams
+from rentframe.queries import feeds, leases, publishing, streams, transit
 from tests import plain_feeds as plain
 from tests.support import assert_same_rows, grouped, pick, stored
 
@@ -45,6 +45,7 @@ def assert_holds(quarantined, expected):
         (feeds.read_median_documents, "quarantine/documents", "median_feed"),
         (feeds.read_stop_documents, "quarantine/stop_documents", "stop_feed"),
         (publishing.export_bus_stops, "quarantine/stop_documents", "stop_feed"),
+        (transit.bus_stop_table, "quarantine/stop_documents", "stop_feed"),
         (publishing.export_merged_leases, "quarantine/median_documents", "median_feed"),
         (publishing.build_bi_table, "quarantine/median_documents", "median_feed"),
         (publishing.merge_refetched_leases, "quarantine/lease_documents", "lease_feed"),
