@@ -21,10 +21,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, a Spark job with a task per folder lists files more slowly than a plain loop.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("rentframe").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if (master or "").startswith("local") else {})
+    builder = SparkSession.builder.appName("rentframe").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
