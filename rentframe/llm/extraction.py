@@ -2,14 +2,15 @@
 
 Articles are long lines with few tags. The ratios of a page's lines are smoothed, so that a short
 line profits from its neighbours, and split into a high and a low cluster. The high lines point to
-the region that holds the article; taking that region whole keeps its headings and short lines.
+the article, which may be spread over many boxes; taking the region around all of them whole keeps
+its headings and short lines.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,12 @@ def _high_cluster(values: np.ndarray) -> np.ndarray:
 def _region(
     lines: list[Line], blocks: list[Block], dense_prose: np.ndarray, is_furniture: np.ndarray
 ) -> tuple[int, int]:
-    """Choose the container with most dense prose, the sections that belong to it, and its title."""
+    """Give the range of lines that holds every part of the article, and its title.
+
+    The container with most dense prose only locates the article. Its frame, the nearest block that
+    holds the title or is ``main``, is taken whole, whatever the boxes in it are called. A frame as
+    wide as the page doesn't tell where the article ends, so there the parts are joined one by one.
+    """
     if not dense_prose.any():
         return 0, len(lines)
     containers, articles = {None: None}, {None: None}
@@ -129,25 +135,99 @@ def _region(
         votes[container] += int(dense_prose[place]) * 2**signs
     best = max(votes, key=votes.get)
 
-    sections = [articles[best]] if articles[best] else _sections(best, blocks, votes, titled)
-    start, stop = sections[0].start, sections[-1].stop
-    title = max((place for place in titles if place < stop), default=start)
-    between = (lines[place] for place in range(title, start) if not is_furniture[place])
-    return start if any(_is_link(line, False) for line in between) else min(start, title), stop
-
-
-def _sections(
-    best: Block, blocks: list[Block], dense: Iterable[Block], titled: set[Block]
-) -> list[Block]:
-    """Give a container with those siblings that continue its text."""
+    core = frame = articles[best] or best
+    while frame.parent and frame.tag != "main":
+        if bisect_left(titles, frame.start) < bisect_left(titles, frame.stop):
+            break
+        frame = frame.parent
+    is_framed = frame.tag == "main" or frame.stop - frame.start < len(lines)
+    core = articles[frame] or (frame if is_framed and not articles[best] else core)
+
+    is_link = np.array([_is_link(*pair) for pair in zip(lines, dense_prose > 0)]) & ~is_furniture
+    start, stop = core.start, core.stop
+    if not articles[frame]:
+        is_heading = np.array([line.block.tag in HEADINGS for line in lines])
+        is_body = ~(is_furniture | is_link | is_heading)
+        while stop > (articles[best] or best).stop and not is_body[stop - 1]:
+            stop -= 1
+        body = dense_prose * is_body
+        for first, last in _other_parts(core, lines, blocks, containers, body, is_link, titles):
+            start, stop = min(start, first), max(stop, last)
+
+    title = max((place for place in titles if place < core.stop), default=start)
+    is_apart = is_link[title:start].any() and not (is_framed and title >= frame.start)
+    return start if is_apart else min(start, title), stop
+
+
+def _other_parts(
+    core: Block,
+    lines: list[Line],
+    blocks: list[Block],
+    containers: dict[Block, Block],
+    body: np.ndarray,
+    is_link: np.ndarray,
+    titles: list[int],
+) -> Iterator[tuple[int, int]]:
+    """Yield the ranges of lines outside ``core`` that continue its text.
+
+    Sibling sections and boxes of comparable ``body``, the dense prose, always do. Smaller boxes
+    have to follow without links in between, and to stand under the same title or be a run of
+    paragraphs beside the core. That leaves out unnamed footers and lists of readers' remarks.
+    """
+    before, links = [0, *body.cumsum().tolist()], [0, *is_link.cumsum().tolist()]
 
-    def kind(block: Block) -> tuple:
-        is_paragraph = block.stop == block.start + 1 and block.parent in titled
-        return block.parent, block.tag, "" if is_paragraph else block.names
+    def size(block: Block) -> int:
+        return before[block.stop] - before[block.start]
 
-    if best.tag == "section":
-        return [block for block in blocks if kind(block) == kind(best)]
-    return [best] if best in titled else [block for block in dense if kind(block) == kind(best)]
+    wrappers, mains = {}, {None: None}
+    for block in blocks:
+        parent = block.parent
+        is_wrapped = parent and parent.tag != "main" and size(parent) == size(block)
+        wrappers[block] = wrappers[parent] if is_wrapped else block
+        mains[block] = block if block.tag == "main" else mains[parent]
+        if block.tag == core.tag == "section" and parent is core.parent:
+            if size(block) or links[block.start] == links[block.stop]:
+                yield block.start, block.stop
+
+    main, level = mains[core], wrappers[core].parent
+    bounds, boxes = main or blocks[0], defaultdict(list)
+    for place in (bounds.start + np.flatnonzero(body[bounds.start : bounds.stop])).tolist():
+        if not core.start <= place < core.stop:
+            boxes[containers[lines[place].block], place >= core.stop].append(place)
+
+    paragraph = size(core) / max(np.count_nonzero(body[core.start : core.stop]), 1)
+    title = max((place for place in titles if place < core.stop), default=-1)
+    heads_all = False
+    if 0 <= title < core.start and links[title] == links[core.start]:
+        title_box = containers[lines[title].block]
+        heads_all = title_box.stop >= core.stop or not size(title_box)
+    own_lines = Counter(containers[line.block] for line in lines)
+
+    def continues(box: Block, places: list[int], is_adjacent: bool) -> bool:
+        prose, wrapper = body[places].sum(), wrappers[box]
+        is_beside = level in (box, wrapper.parent)
+        if places[-1] < title:
+            has_title = bisect_left(titles, wrapper.start) < bisect_left(titles, places[-1])
+            return is_beside and has_title
+        is_twin = box.names and (box.tag, box.names) == (core.tag, core.names)
+        if 2 * prose >= size(core) or (is_beside and is_twin):
+            return True
+        is_run = is_beside and any(lines[place].block is not box for place in places)
+        is_long = own_lines[box] > 1 or prose >= paragraph
+        if heads_all and core.tag != "article":
+            return is_adjacent or (is_run and is_long)
+        return is_run and bool(main or (is_adjacent and is_long))
+
+    for is_after, edge in ((True, core.stop), (False, core.start)):
+        side = [(box, places) for (box, after), places in boxes.items() if after == is_after]
+        for box, places in side if is_after else reversed(side):
+            is_around = box.start <= core.start and core.stop <= box.stop
+            whole = wrappers[box].start, wrappers[box].stop
+            first, last = (places[0], places[-1] + 1) if is_around else whole
+            low, high = (edge, first) if is_after else (last, edge)
+            if continues(box, places, links[high] <= links[low] and before[high] <= before[low]):
+                edge = max(edge, last) if is_after else min(edge, first)
+                yield first, last
 
 
 def _is_link(line: Line, is_dense: bool) -> bool:

@@ -3,6 +3,8 @@
 import html
 import re
 
+import pytest
+
 from rentframe.llm import queries
 from rentframe.llm.extraction import extract_main_text
 from tests.llm.support import pages, prose, rows_of, same_rows, sample
@@ -65,6 +67,29 @@ LAYOUTS = {
 }
 
 
+SPLIT_LAYOUTS = {
+    "sections with ids": """<main><h1>T</h1><section id="a">{a}</section>
+        <section id="b">{b}</section><section id="c">{c}</section></main><div>{other}</div>""",
+    "differently named boxes": """{links}<div><h1>T</h1><div id="part1">{a}</div>
+        <div class="ad">{other}</div><div id="part2">{b}</div>{links}<div class="end">{c}</div>
+        <div><h3>More</h3>{links}</div></div><div>{remarks}</div>""",
+    "boxes at different depths": """<main><div><h1>T</h1></div>{links}<div><div id="a">{a}</div>
+        <section><div>{b}</div></section></div>{c}<aside>{other}</aside></main>""",
+    "boxes straight in the page": """{links}<h1>T</h1><div id="part1">{a}</div>
+        <div id="part2">{b}</div><section>{c}</section>{links}{remarks}<div>{other}</div>""",
+    "title in the first section": """<section id="a"><h1>T</h1>{a}</section>
+        <section id="b">{b}</section>{links}<section id="c">{c}</section><div>{other}</div>""",
+    "title in the first box": """{links}<div id="part1"><h1>T</h1>{a}</div><div id="part2">{b}</div>
+        <div><div id="part3">{c}</div></div>{links}<div><p>{other}</p></div>""",
+    "entries as articles": """<main><h1>T</h1><article>{a}</article><article>{b}</article>
+        <article>{c}</article><div>{remarks}</div></main>""",
+    "articles in an article": """<article><h1>T</h1><article>{a}</article><article>{b}</article>
+        {c}</article><div>{other}</div>""",
+    "no top heading": """{links}<div id="part1"><h2>T</h2>{a}</div><div id="part2">{b}</div>
+        <div id="part3">{c}</div><div>{other}</div>""",
+}
+
+
 def extract(spark, sources):
     found = extract_main_text(pages(spark, [(n, None, page) for n, page in enumerate(sources)]))
     return [row["text"] for row in rows_of(found.orderBy("page_id"))]
@@ -75,6 +100,16 @@ def test_the_same_article_comes_out_of_any_layout(spark):
     assert [name for name, text in zip(LAYOUTS, texts) if text != ARTICLE] == []
 
 
+@pytest.mark.parametrize("words", [(500, 500, 500), (900, 40, 30), (30, 900, 40), (40, 30, 900)])
+def test_an_article_split_over_boxes_comes_out_whole(spark, words):
+    bodies = {name: prose(seed, count) for seed, (name, count) in enumerate(zip("abc", words), 5)}
+    parts = {name: f"<h2>{name}</h2><p>{body}</p>" for name, body in bodies.items()}
+    parts |= {"links": LINKS, "other": OTHER, "remarks": REMARKS}
+    whole = " ".join(["T", *(f"{name} {body}" for name, body in bodies.items())])
+    texts = extract(spark, [page.format(**parts) for page in SPLIT_LAYOUTS.values()])
+    assert [name for name, text in zip(SPLIT_LAYOUTS, texts) if text != whole] == []
+
+
 def test_references_white_space_and_inline_markup(spark):
     page = "<p> Fish&nbsp;&amp;\n\t<b>chi</b>ps&#33;<br>See <a href=x>&lt;this&gt;</a>, R&D</p>"
     assert extract(spark, [page]) == ["Fish & chips! See <this>, R&D"]
