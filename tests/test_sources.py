@@ -149,6 +149,28 @@ def test_stops_at_any_depth_in_document_order(spark, tmp_path):
     }
 
 
+def test_stop_fields_keep_all_their_own_text(spark):
+    # Made-up stop names, as written in the file and as they should be read.
+    texts = {
+        "Opp <br/>Blk 1": "Opp Blk 1",
+        "<note>old</note> Depot": " Depot",
+        " a <![CDATA[<&]]]]>&gt; b ": " a <&]]> b ",
+        "a&#13;\n\tb": "a\r\n\tb",
+        " ": " ",
+        "null": "null",
+        "": None,
+    }
+    stops = "".join(
+        f"<busstop><details>{text}</details>"
+        f"<coordinates><long>{text}</long><lat>{text}</lat></coordinates></busstop>"
+        for text in texts
+    )
+    files = table(spark, "doc_id bigint, body string", [(1, f"<a>{stops}</a>")])
+    assert sorted(extract.listed_stops(files).rows.collect()) == [
+        (1, place, text, text, text) for place, text in enumerate(texts.values())
+    ]
+
+
 def test_a_stop_file_may_have_any_name_and_a_declared_encoding(spark, tmp_path):
     body = '<?xml version="1.0" encoding="ISO-8859-1"?>'
     body += "<a><busstop><details>Café</details></busstop></a>"
