@@ -19,6 +19,13 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RENAMES_AT_ONCE = 32
 
+# A reader holds a whole row group, and by default the writer first measures one after 100 rows.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 _checkpoint_lock = threading.Lock()
 _own_folders: set[str] = set()
 
@@ -133,14 +140,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder and read them from there.
 
     Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size. It
-    lasts as long as the application.
+    lasts as long as the application. With ``large_rows``, a reader holds only a few at a time.
     """
     folder = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder, compression="zstd")
+    options = _SMALL_ROW_GROUPS if large_rows else {}
+    rows.write.options(**options).parquet(folder, compression="zstd")
     discard_scratch(rows.sparkSession, folder, at_exit=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
