@@ -58,14 +58,28 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, word_bytes: bytes) -> Words:
-    """Cut texts into their maximal runs of bytes of a ``byte_class``."""
-    data, offsets = to_bytes(texts)
+def _word_flags(
+    data: np.ndarray, offsets: np.ndarray, word_bytes: bytes
+) -> tuple[np.ndarray, np.ndarray]:
+    """Flag the bytes that lie in a word, and those that continue one."""
     inside = np.frombuffer(data.tobytes().translate(word_bytes), bool)
     joined = np.zeros(len(data) + 1, bool)
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
     joined[offsets] = False
+    return inside, joined
+
+
+def count_words(texts: pa.Array | pa.ChunkedArray, word_bytes: bytes) -> np.ndarray:
+    """Count in each text the maximal runs of bytes of a ``byte_class``."""
+    data, offsets = to_bytes(texts)
+    inside, joined = _word_flags(data, offsets, word_bytes)
+    return np.diff(np.searchsorted(np.flatnonzero(inside & ~joined[:-1]), offsets))
+
 
+def split_words(texts: pa.Array | pa.ChunkedArray, word_bytes: bytes) -> Words:
+    """Cut texts into their maximal runs of bytes of a ``byte_class``."""
+    data, offsets = to_bytes(texts)
+    inside, joined = _word_flags(data, offsets, word_bytes)
     starts = np.flatnonzero(inside & ~joined[:-1])
     edges = np.full(2 * len(starts) + 1, len(data), np.int32)
     edges[:-1:2], edges[1::2] = starts, np.flatnonzero(inside & ~joined[1:]) + 1

@@ -9,10 +9,13 @@ from rentframe.llm.corpus import read_table, read_tokenizer
 from rentframe.llm.decontamination import find_contamination
 from rentframe.llm.extraction import extract_main_text
 from rentframe.llm.hamming import as_hex
+from rentframe.llm.language_id import train_language_model
+from rentframe.llm.lexical_search import LexicalIndex
 from rentframe.llm.near_dedup import near_duplicate_groups
 from rentframe.llm.packing import pack_pieces
 from rentframe.llm.phrase_dedup import find_repeated_passages
 from rentframe.llm.pieces import token_pieces
+from rentframe.llm.prefix_trie import PrefixTrie, build_prefix_trie, end_digests
 from rentframe.llm.suffix_dedup import find_repeated_bytes
 from rentframe.llm.token_counts import count_tokens
 from rentframe.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
@@ -26,6 +29,33 @@ CONTEXT_TOKENS = 4096
 _HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 _REMOVED = "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"
 
+# What ``benchmark_search`` gives, stated for DuckDB by scoring every document that shares a term.
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_doc, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+    UNION ALL SELECT DISTINCT false, 0, item_id, text FROM benchmark),
+counts AS MATERIALIZED (
+    SELECT is_doc, row_no, id, term, count(*) AS tf
+    FROM (SELECT is_doc, row_no, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL),
+corpus AS (SELECT count(DISTINCT row_no) AS n_docs, sum(tf) AS n_terms FROM counts WHERE is_doc),
+postings AS (
+    SELECT row_no, id AS doc_id, term, tf,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+        25 + 75 * sum(tf) OVER (PARTITION BY row_no) * n_docs // n_terms AS m
+    FROM counts, corpus WHERE is_doc),
+scores AS (
+    SELECT item.id AS item_id, doc_id,
+        sum(item.tf * w::BIGINT * (1000000000 * p.tf // (1000 * p.tf + 8 * m)))::BIGINT AS score
+    FROM counts item JOIN postings p USING (term)
+    WHERE NOT item.is_doc GROUP BY item.id, p.row_no, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages and list the records that are read back."""
@@ -103,3 +133,30 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """List a trie's nodes with a digest of the conversations that end there; a byte is a token."""
+    return trie.nodes.join(end_digests(trie.ends), ["conv_id", "depth"], "left").selectExpr(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        "saved_bytes AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the beginnings that conversations share, and what sharing them saves."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, having learned from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    found = train_language_model(docs.where(f"NOT ({_HELD_OUT})")).predict(docs)
+    return found.selectExpr("doc_id", f"{_HELD_OUT} AS held_out", *found.columns[1:])
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the ten documents that match each benchmark item best."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -107,3 +108,44 @@ def same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=repr), sorted(expected, key=repr)):
         assert got == wanted
+
+
+def plain_conversations(rows: list[tuple]) -> dict[int, tuple]:
+    """Turn rows of (conv_id, turn, role, text) into each conversation's (role, text) in order."""
+    ordered = sorted((c, t is not None, t or 0, r or "", x or "") for c, t, r, x in rows)
+    return {c: tuple(row[3:] for row in own) for c, own in groupby(ordered, lambda row: row[0])}
+
+
+def plain_trie(conversations: dict[int, tuple]) -> list[dict]:
+    """Report the nodes of a trie that has one dictionary of children per node."""
+    nodes = [{"children": {}, "members": [], "ends": [], "depth": 0, "bytes": 0, "parent": None}]
+    for conv_id, turns in sorted(conversations.items()):
+        node = nodes[0]
+        node["members"].append(conv_id)
+        for turn in turns:
+            if turn not in node["children"]:
+                place = {"depth": node["depth"] + 1, "bytes": len(turn[1].encode()), "parent": node}
+                nodes.append({"children": {}, "members": [], "ends": [], **place})
+                node["children"][turn] = nodes[-1]
+            node = node["children"][turn]
+            node["members"].append(conv_id)
+        node["ends"].append(conv_id)
+    for node in reversed(nodes):
+        below = node["children"].values()
+        node["leaves"] = sum(child["leaves"] for child in below) or 1
+        node["saved"] = sum(child["saved"] for child in below)
+        node["saved"] += (len(node["members"]) - 1) * node["bytes"]
+    return [
+        {
+            "conv_id": node["members"][0],
+            "depth": node["depth"],
+            "parent_conv_id": node["parent"] and node["parent"]["members"][0],
+            "n_convs": len(node["members"]),
+            "n_children": len(node["children"]),
+            "n_leaves": node["leaves"],
+            "saved_tokens": node["saved"],
+            "ends_sha256": sha256(",".join(map(str, node["ends"]))),
+        }
+        for node in nodes
+        if conversations
+    ]
