@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe import schemas
 from rentframe.functions.expressions import evaluated_once
 from rentframe.operators.rows import Screened
-from rentframe.sources.landing import file_identity
+from rentframe.sources.csv_records import FIELD, RUNAWAY_BYTES, read_records
 
 # Quotes are doubled and a backslash is plain text. Naming the line end keeps Spark from rewriting
 # line breaks inside quoted fields.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _DIALECT = {"header": True, "lineSep": "\n", **_QUOTING}
 
-# A file with line breaks inside fields can't be split, so its size bounds a reading task.
+# Spark's own reader can't split a file with line breaks inside fields, so this bounds its tasks.
 RECORDS_PER_FILE = 1_000_000
 
-# A quote opens a field only at its start.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder's content with CSV files. Null and empty text are both an empty field."""
@@ -39,61 +36,31 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return reader.csv(folder, multiLine=True, mode="FAILFAST")
 
 
-def read_delivered_csv(spark: SparkSession, folder: str, text_schema: str) -> DataFrame:
-    """Read other people's CSV files as text, with LF or CRLF line ends and blank lines.
+def read_delivered_csv(
+    spark: SparkSession, folder: str, text_schema: str, runaway_bytes: int = RUNAWAY_BYTES
+) -> DataFrame:
+    """Read other people's CSV files, of any size, as text, with LF or CRLF ends and blank lines.
 
-    Each record gains its ``file_id``. One with too few or too many fields also has its raw text in
-    ``malformed_record``; see ``screen_records``. Records are told apart before Spark's parser sees
+    Each record gains its ``file_id`` and ``byte_offset``. One with too few or too many fields, or
+    whose quotes stay open for over ``runaway_bytes``, has its raw text in ``malformed_record``
+    instead of fields; see ``screen_records``. Records are told apart before Spark's parser sees
     them, as it would confuse line ends inside and outside quotes, and fail on a very wide record.
     """
     width = len(schemas.column_names(text_schema))
-    is_whole = F.col("record").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    fits = F.col("record").rlike(rf"\A{FIELD}(?:,{FIELD}){{{width - 1}}}\z")
     fields = F.when(F.col("is_whole"), F.from_csv("record", text_schema, _QUOTING))
+    malformed = "if(is_whole, NULL, record) AS malformed_record"
     return (
-        _records(spark, folder)
-        .withColumn("is_whole", is_whole)
+        read_records(spark, folder, runaway_bytes)
+        .withColumn("is_whole", ~F.col("is_partial") & fits)
         .withColumn("fields", evaluated_once(fields))
-        .selectExpr("file_id", "fields.*", "if(is_whole, NULL, record) AS malformed_record")
-    )
-
-
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    """Join the lines of each file into records, leaving out blank lines and the header."""
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        *file_identity("file_id"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        "value",
-    )
-    # Whether a line ends inside quotes, if it begins outside them and if it begins inside.
-    line, closed = F.col("value"), rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-    ends_open = {
-        "opens": line.contains('"') & ~line.rlike(closed),
-        "stays_open": ~line.contains('"') | ~F.concat(F.lit('"'), line).rlike(closed),
-    }
-
-    # So a line keeps the state, flips it or sets it. Flips count from the last line that set it.
-    in_file = Window.partitionBy("path", "file_id").orderBy("place")
-    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    flips = F.count_if(F.expr("opens AND NOT stays_open"))
-    origin = F.last(F.expr("if(opens = stays_open, int(opens) - flips, NULL)"), ignorenulls=True)
-    return (
-        lines.withColumns(ends_open)
-        .withColumn("flips", flips.over(before))
-        .withColumn("origin", origin.over(before))
-        .withColumn("continues", F.expr("(coalesce(origin, 0) + flips) % 2 = 1"))
-        .where(r"continues OR value NOT IN ('', '\r')")
-        .withColumn("record_no", F.count_if(~F.col("continues")).over(so_far))
-        .where("record_no > 1")
-        .groupBy("path", "file_id", "record_no")
-        .agg(F.expr("sort_array(collect_list(struct(place, value))).value AS lines"))
-        .select("file_id", F.array_join("lines", "\n").alias("record"))
-        .withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+        .selectExpr("file_id", "fields.*", "byte_offset", malformed)
     )
 
 
 def screen_records(records: DataFrame) -> Screened:
     """Divide delivered records into those with the right number of fields and the others."""
     return Screened(
-        records.where("malformed_record IS NULL").drop("malformed_record"),
+        records.where("malformed_record IS NULL").drop("byte_offset", "malformed_record"),
         records.where("malformed_record IS NOT NULL"),
     )
