@@ -77,6 +77,10 @@ _STRICT_JSON = {
 }
 _BODY_HASH = "string(xxhash64(body))"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_JSON_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})'
+
+# Spark's parser rejects longer keys, and has no option for that.
+_LONGEST_KEY_BYTES = 50_000
 
 
 def read_responses(
@@ -132,6 +136,14 @@ def _is_well_formed(body: Column) -> Column:
     return are_markers.eqNullSafe(F.lit([True, False, True]))
 
 
+def _without_long_keys(body: Column) -> Column:
+    """Empty the keys that are far too long to be known ones, unless they are malformed."""
+    long_key = rf'("){_JSON_CHARACTER}{{{_LONGEST_KEY_BYTES // 8},}}+(")(?=\s*:)'
+    other_string = r'("(?:[^"\\]++|\\.)*+"?)'
+    emptied = F.regexp_replace(body, f"{long_key}|{other_string}", "$1$2$3")
+    return F.when(F.octet_length(body) > _LONGEST_KEY_BYTES, emptied).otherwise(body)
+
+
 def _with_numbers_quoted(body: Column, feed: Feed) -> Column:
     """Quote the numbers that are read as text, or Spark would reprint them, 3.10 as 3.1."""
     is_text = "".join(f'(?<!"{key}")' for key in feed.numeric_keys)
@@ -161,7 +173,7 @@ def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     The verdict is the first that applies of 'http_error', 'empty', 'malformed' (not JSON),
     'no_result' (JSON of another shape) and 'sound'. A sound body is parsed only once.
     """
-    body = F.col("body")
+    body = F.col("_body")
     parsed = _parse_whole(_with_numbers_quoted(body, feed), _body_type(feed, feed.numeric_keys))
     projects = "get(_parsed.items, 1).Result"
     first, last = (f"get(get(_parsed.items, {place}).Result, 0).project" for place in (0, 2))
@@ -179,10 +191,11 @@ def classify_responses(responses: DataFrame, feed: Feed) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        responses.withColumn("_parsed", evaluated_once(parsed))
+        responses.withColumn("_body", _without_long_keys(F.col("body")))
+        .withColumn("_parsed", evaluated_once(parsed))
         .withColumn("verdict", evaluated_once(verdict))
         .withColumn("projects", F.expr(f"if(verdict = '{SOUND}', {projects}, NULL)"))
-        .drop("_parsed")
+        .drop("_body", "_parsed")
     )
 
 

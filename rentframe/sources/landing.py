@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rentframe.functions.quarters import quarter_folder
 
 QUARTER_FOLDER = "quarter"
-ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 RESPONSE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", **ANY_LENGTH}
 
 # Spark passes over a file of no bytes, so an empty body is landed as a blank line.
@@ -55,8 +55,8 @@ def land_files(files: DataFrame, id_column: str, folder: str) -> None:
     Spark's writer picks file names itself, so each file goes to a folder ``<id_column>=<id>``.
     """
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    distinct = files.select(id_column, "body").distinct().repartition(tasks, id_column)
-    distinct.dropDuplicates([id_column]).write.partitionBy(id_column).mode("append").text(folder)
+    dealt = files.select(id_column, "body").repartition(tasks, id_column)
+    dealt.dropDuplicates([id_column]).write.partitionBy(id_column).mode("append").text(folder)
 
 
 def file_identity(id_column: str) -> list[Column]:

@@ -86,6 +86,30 @@ def test_lease_text_is_kept_as_written(spark):
     ]
 
 
+@pytest.mark.parametrize("feed", [LEASE_FEED, MEDIAN_FEED], ids=lambda feed: feed.record_array)
+def test_unknown_keys_may_be_of_any_length_and_depth(spark, feed):
+    long = "é\\u00e9\\\"🙂" * 20_000
+    extras = {
+        '"deep":' + '{"a":[' * 30_000 + "]}" * 30_000: "sound",
+        '"deep":' + "[" * 1200 + '{"x":true}' + "]" * 1200: "sound",
+        f'"{"k" * 60_000}" : 1': "sound",
+        f'"a":{{"{long}":{{"{long}":2}}}}': "sound",
+        f'"{long}\\q":1': "malformed",
+        f'"{long}\n":1': "malformed",
+        f'"a":[{"1," * 30_000}],":":1': "malformed",
+    }
+    project = f'"project":"{long}","{feed.record_array}":[{{"district":4}}]'
+    rows = [
+        lease_response(n, body=f'{{"Result":[{{{extra},{project}}}]}}')
+        for n, extra in enumerate(extras)
+    ]
+    classified = json_feeds.classify_responses(table(spark, feed.response_schema, rows), feed)
+    found = sorted(classified.collect())
+    assert [row.verdict for row in found] == list(extras.values())
+    for [read] in (row.projects for row in found if row.projects):
+        assert (read.project, read[feed.record_array][0].district) == (json.loads(f'"{long}"'), "4")
+
+
 def test_quartile_figures(spark):
     body = """{"Result": [
         {"x": " 1.500 ", "y": 2, "rentalMedian": [
