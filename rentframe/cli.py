@@ -36,7 +36,7 @@ from rentframe.plans import (
     warehouse,
 )
 from rentframe.session import build_session
-from rentframe.sources import landing
+from rentframe.sources import landing, versions
 from rentframe.streaming import jobs
 
 
@@ -67,6 +67,9 @@ JOBS = {
     "refresh-leases": refresh.refresh_rental_contracts,
     "refresh-quartiles": refresh.refresh_median_rentals,
     "load-strictly": refresh.load_leases_strictly,
+    "list-versions": versions.list_versions,
+    "expire-versions": versions.expire_versions,
+    "expire-merged": versions.expire_merged,
     "merge-leases": incremental.merge_lease_batch,
     "upsert-quartiles": incremental.upsert_quartile_batch,
     "export-merged": exports.export_merged_leases,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from rentframe.sources.json_feeds import LEASE_FEED, MEDIAN_FEED, read_responses
 from rentframe.sources.quarantine import quarantine
 from rentframe.sources.stop_list import read_stop_files
 from rentframe.sources.tables import PARQUET, Storage, read_folder, replace_table
+from rentframe.sources.versions import expire_versions
 
 log = logging.getLogger(__name__)
 
@@ -44,6 +45,21 @@ def _stage(
     return read_folder(spark, folder, schema)
 
 
+def _publish(
+    rows: DataFrame,
+    table: str,
+    partition_by: Sequence[str],
+    storage: Storage,
+    run_date: date,
+    keep_versions: int | None,
+) -> DataFrame:
+    """Store the rows as the table's version of a run date, and expire old ones if asked to."""
+    replace_table(rows, table, partition_by, storage, label=f"{run_date:%Y%m%d}")
+    if keep_versions is not None:
+        expire_versions(rows.sparkSession, table, keep_versions)
+    return rows.sparkSession.table(table).select(rows.columns)
+
+
 def stage_rental_contracts(
     spark: SparkSession, run_date: date, lease_folder: str, stop_folder: str, run_folder: str
 ) -> list[DataFrame]:
@@ -76,16 +92,18 @@ def refresh_rental_contracts(
     run_folder: str,
     radius_m: float = WALKING_RADIUS_M,
     storage: Storage = PARQUET,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Replace the table of cleaned leases, with nearby stop counts, for the published quarters.
 
     Replacing it whole is what lets late, corrected and aborted leases take effect and expired
     quarters leave. Given the ``run_folder`` of an earlier attempt for the same date, the job
-    reuses the stages that it finished; give a new folder to read the feeds afresh.
+    reuses the stages that it finished; give a new folder to read the feeds afresh. With
+    ``keep_versions``, all but so many versions of the table are expired afterwards.
     """
     leases, stops = stage_rental_contracts(spark, run_date, lease_folder, stop_folder, run_folder)
-    replace_table(with_stop_count(leases, stops, radius_m), table, BY_QUARTER, storage)
-    return spark.table(table).select(*leases.columns, "num_bus_stops")
+    counted = with_stop_count(leases, stops, radius_m)
+    return _publish(counted, table, BY_QUARTER, storage, run_date, keep_versions)
 
 
 def refresh_median_rentals(
@@ -95,13 +113,13 @@ def refresh_median_rentals(
     table: str,
     quarantine_folder: str,
     storage: Storage = PARQUET,
+    keep_versions: int | None = None,
 ) -> DataFrame:
     """Replace the table of published rents per square foot with the feed's latest figures."""
     responses = read_responses(spark, MEDIAN_FEED, median_folder, run_date)
     entries, rejected = current_quartiles(responses)
     quarantine(quarantine_folder, **rejected)
-    replace_table(entries, table, storage=storage)
-    return spark.table(table)
+    return _publish(entries, table, (), storage, run_date, keep_versions)
 
 
 def profile_feeds(

@@ -12,11 +12,12 @@ from rentframe.operators.rows import labelled, stack, stack_labelled
 from rentframe.plans import exports, incremental, refresh, warehouse
 from rentframe.queries.workspace import Workspace
 from rentframe.runtime import materialise, stored
+from rentframe.sources import versions
 from rentframe.sources.tables import Storage, read_merged
 from rentframe.streaming.replay import arrival_batches
 
 # Scheduled run dates: leases are refreshed on the 20th of a month, quartiles on the 1st.
-APRIL_RUN, MAY_RUN, AUGUST_RUN = date(2024, 4, 20), date(2024, 5, 20), date(2024, 8, 20)
+MARCH_RUN, APRIL_RUN, MAY_RUN, AUGUST_RUN = (date(2024, month, 20) for month in (3, 4, 5, 8))
 QUARTILE_RUN = date(2024, 5, 1)
 
 
@@ -30,14 +31,27 @@ class _MonthlyRefresh:
     def stage(self, run_date: date) -> None:
         refresh.stage_rental_contracts(self.spark, run_date, *self.inputs, self.run_folder)
 
-    def run(self, run_date: date) -> DataFrame:
+    def run(self, run_date: date, keep_versions: int | None = None) -> DataFrame:
+        places = *self.inputs, self.table, self.run_folder
         return refresh.refresh_rental_contracts(
-            self.spark, run_date, *self.inputs, self.table, self.run_folder
+            self.spark, run_date, *places, keep_versions=keep_versions
         )
 
-    def totals(self) -> DataFrame:
+    def version_totals(self, by_name_only: bool = False) -> DataFrame:
+        """Record the totals of every stored version, or only of what the table's name gives."""
+        return stack(
+            labelled(
+                self.totals(None if by_name_only else version.table),
+                run_date=date.fromisoformat(version.label),
+                is_current=version.is_current,
+            )
+            for version in versions.stored_versions(self.spark, self.table)
+            if version.is_current or not by_name_only
+        )
+
+    def totals(self, version: str | None = None) -> DataFrame:
         """Record what the table holds per quarter right now, before a later run replaces it."""
-        totals = self.spark.table(self.table).groupBy("ref_period")
+        totals = self.spark.table(version or self.table).groupBy("ref_period")
         return materialise(
             totals.agg(
                 F.count("*").alias("leases"),
@@ -76,6 +90,26 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         return stack_labelled("phase", {"stopped": stopped, "resumed": job.totals()})
 
 
+def expire_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one table three times keeping two versions, then expire all but one, with a stop.
+
+    The quarters of each stored version are totalled before and after that last expiry, and those
+    of the table's name while it stands unfinished.
+    """
+    with Workspace(spark, data_dir) as work:
+        job = _MonthlyRefresh(work)
+        for run_date in (MARCH_RUN, APRIL_RUN, MAY_RUN):
+            job.run(run_date, keep_versions=2)
+        phases = {"keep_two": job.version_totals()}
+        versions.expiry_steps(spark, job.table, keep=1)[0].take()
+        phases["stopped"] = job.version_totals(by_name_only=True)
+        versions.expire_versions(spark, job.table, keep=1)
+        phases["keep_one"] = job.version_totals()
+    return stack_labelled("phase", phases).select(
+        "phase", "run_date", "ref_period", "is_current", "leases", "total_rent", "total_bus_stops"
+    )
+
+
 def refresh_median_rentals(
     spark: SparkSession, data_dir: str, run_date: date = QUARTILE_RUN
 ) -> DataFrame:

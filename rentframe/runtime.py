@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ _SMALL_ROW_GROUPS = {
 
 _checkpoint_lock = threading.Lock()
 _own_folders: set[str] = set()
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,13 +55,23 @@ def unique_name(stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:12]}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path below the shared folder."""
-    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
+def new_folder(parent: str, stem: str) -> str:
+    """Return an unused path below a folder, and remember it as this run's own."""
+    folder = f"{parent}/{unique_name(stem)}"
     _own_folders.add(folder)
     return folder
 
 
+def is_own(folder: str) -> bool:
+    """Tell whether ``new_folder`` has handed out a folder in this run."""
+    return folder in _own_folders
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path below the shared folder."""
+    return new_folder(shared_folder(spark), purpose)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -71,11 +83,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def last_path(spark: SparkSession, pattern: str) -> str | None:
-    """Give the path that sorts last among those that match a glob pattern."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """List, in order, what a folder of a few versions or manifests holds, if it is there."""
+    file_system, location = _resolve(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def last_paths(spark: SparkSession, pattern: str, count: int) -> list[str]:
+    """Give the paths that sort last among those that match a glob pattern, in order."""
     file_system, location = _resolve(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[-1].getPath().toString() if found else None
+    found = file_system.globStatus(location) or []
+    return [found[place].getPath().toString() for place in range(len(found))[-count:]]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -98,16 +117,16 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 def discard_scratch(spark: SparkSession, folder: str, at_exit: bool = False) -> None:
     """Delete a folder, now or when the application ends.
 
-    Only one that ``scratch_folder`` has handed out in this run is accepted.
+    Only one that ``new_folder`` has handed out in this run is accepted.
     """
-    if folder not in _own_folders:
+    if not is_own(folder):
         raise ValueError(f"{folder} is not a scratch folder of this run")
-    _own_folders.remove(folder)
     file_system, location = _resolve(spark, folder)
     if at_exit:
         file_system.deleteOnExit(location)
     else:
         file_system.delete(location, True)
+        _own_folders.remove(folder)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -144,15 +163,46 @@ def stored(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``rows`` once into a compressed table in the shared folder and read them from there.
 
     Unlike a checkpoint, the table lets later steps skip columns and tells Spark its true size. It
-    lasts as long as the application. With ``large_rows``, a reader holds only a few at a time.
+    lasts as long as the application, unless it is stored within a step of a ``Relay``. With
+    ``large_rows``, a reader holds only a few rows at a time.
     """
-    folder = scratch_folder(rows.sparkSession, "rows")
+    folder = passing_folder(rows.sparkSession, "rows")
     options = _SMALL_ROW_GROUPS if large_rows else {}
     rows.write.options(**options).parquet(folder, compression="zstd")
-    discard_scratch(rows.sparkSession, folder, at_exit=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path that lasts as long as a ``stored`` table would."""
+    folder = scratch_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    discard_scratch(spark, folder, at_exit=True)
+    _step_folders.get([]).append(folder)
+    return f"{folder}/data"
+
+
+class Relay:
+    """Runs steps that each need only the result of the one before, and frees the rest as it goes."""
+
+    def __init__(self):
+        self._latest: list[str] = []
+
+    def run(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store a step's result, then delete the last result and all else that the step stored."""
+        folders: list[str] = []
+        outside = _step_folders.set(folders)
+        try:
+            result = stored(step())
+        finally:
+            _step_folders.reset(outside)
+        spent, self._latest = self._latest + folders[:-1], folders[-1:]
+        _step_folders.get([]).extend(self._latest)
+        for folder in filter(is_own, spent):
+            discard_scratch(result.sparkSession, folder)
+        return result
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     in_callers_job_group = inheritable_thread_target(spark)

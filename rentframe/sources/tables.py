@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rentframe import schemas
 from rentframe.runtime import (
-    last_path,
+    last_paths,
+    names_in,
+    new_folder,
     path_exists,
     publish_text,
     read_text,
@@ -60,30 +64,77 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     return name
 
 
+class VersionedTable(NamedTuple):
+    """Where a table's versions are: as ``<name>_v<number>_<label>_<suffix>`` in both places."""
+
+    database: str
+    name: str
+    folder: str
+
+    @classmethod
+    def named(cls, spark: SparkSession, table: str) -> VersionedTable:
+        """Look up the database of ``[[catalog.]database.]name``."""
+        database, _, name = table.rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+        name = name.lower()
+        return cls(f"{home.catalog}.{home.name}", name, f"{home.locationUri}/{name}.versions")
+
+    @property
+    def view(self) -> str:
+        """The full name under which the current version is read."""
+        return f"{self.database}.{self.name}"
+
+    def version_names(self, spark: SparkSession) -> list[str]:
+        """List the versions that have a folder, oldest first."""
+        return sorted(filter(self._parts, names_in(spark, self.folder)), key=self._number_of)
+
+    def next_folder(self, spark: SparkSession, label: str) -> str:
+        """Give the folder for a version that follows all others."""
+        number = max(map(self._number_of, self.version_names(spark)), default=0) + 1
+        return new_folder(self.folder, f"{self.name}_v{number}_{label}")
+
+    def label_of(self, version: str) -> str:
+        """Give the label under which a version was published."""
+        return self._parts(version)[2] or ""
+
+    def _number_of(self, version: str) -> int:
+        return int(self._parts(version)[1] or 0)
+
+    def _parts(self, version: str) -> re.Match | None:
+        return re.fullmatch(rf"{re.escape(self.name)}(?:_v(\d+)_(\w*))?_[0-9a-f]{{12}}", version)
+
+
 def replace_table(
-    rows: DataFrame, table: str, partition_by: Sequence[str] = (), storage: Storage = PARQUET
+    rows: DataFrame,
+    table: str,
+    partition_by: Sequence[str] = (),
+    storage: Storage = PARQUET,
+    label: str = "",
 ) -> None:
     """Create the table ``[[catalog.]database.]name``, or replace its whole content and schema.
 
     Wherever the job stops, the name reads as wholly old or wholly new. The rows become a table of
-    their own, and the name is a view that is switched over to it in one step. Superseded tables
-    stay, under ``<name>.versions``, for running readers and for rolling back. A catalog other
-    than Spark's own is asked to replace the table itself, which it does as safely as it can.
+    their own, with the ``label`` in its name, and the name is a view that is switched over to it
+    in one step. Superseded versions stay, for running readers and for rolling back, until
+    ``versions.expire_versions`` is run. A catalog other than Spark's own is asked to replace the
+    table itself, which it does as safely as it can.
     """
+    if not re.fullmatch("[0-9a-z_]*", label):
+        raise ValueError("a label may hold only digits, small letters and underscores")
     spark = rows.sparkSession
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    home = VersionedTable.named(spark, table)
     options = dict(storage.storage_options or {})
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     writer = rows.write.format(storage.storage_format).options(**options).partitionBy(*partition_by)
-    if home.catalog != SESSION_CATALOG:
+    if not home.database.startswith(f"{SESSION_CATALOG}."):
         writer.saveAsTable(table, mode="overwrite")
         return
 
-    prefix, version = f"{home.catalog}.{home.name}", unique_name(name)
-    writer.saveAsTable(f"{prefix}.{version}", path=f"{home.locationUri}/{name}.versions/{version}")
-    _point_view(spark, f"{prefix}.{name}", f"{prefix}.{version}")
+    folder = home.next_folder(spark, label)
+    version = f"{home.database}.{folder.rpartition('/')[2]}"
+    writer.saveAsTable(version, path=folder)
+    _point_view(spark, home.view, version)
     log.info("table %s now reads from %s", table, version)
 
 
@@ -95,12 +146,27 @@ def _point_view(spark: SparkSession, view: str, table: str) -> None:
     spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {view} AS SELECT * FROM {table}")
 
 
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def view_text(spark: SparkSession, view: str) -> str:
+    """Give a view's query in small letters; empty if there is no such view."""
+    exists = spark.catalog.tableExists(view)
+    return _details(spark, view).get("View Text", "").lower() if exists else ""
+
+
 def stored_format(spark: SparkSession, table: str) -> str:
     """Ask the catalog in which format a table of ``replace_table`` is stored."""
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    if "View Text" in details:
-        return stored_format(spark, details["View Text"].split()[-1])
-    return details["Provider"].lower()
+    source = (view_text(spark, table) or table).split()[-1]
+    return _details(spark, source)["Provider"].lower()
+
+
+class Manifest(NamedTuple):
+    """A merged table after so many merges: each partition's folder, below the table's own."""
+
+    number: int
+    parts: dict[str, str]
 
 
 def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Resolver) -> None:
@@ -121,7 +187,7 @@ def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Reso
     superseded = [parts[name] for name in touched if name in parts]
     old = _read_parts(spark, folder, superseded, updates.schema)
     merged = resolve(old.withColumn(PARTITION, partition.cast("string")), updates)
-    version = unique_name(f"versions/{number + 1}")
+    version = new_folder(f"{folder}/versions", str(number + 1)).removeprefix(f"{folder}/")
     merged.hint("rebalance", PARTITION).write.parquet(f"{folder}/{version}", partitionBy=PARTITION)
 
     parts |= {name: f"{version}/{PARTITION}={name}" for name in touched}
@@ -132,16 +198,18 @@ def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Reso
 
 def read_merged(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read the declared columns of a table as the last finished ``merge_into`` left it."""
-    parts = _manifest(spark, folder)[1]
+    parts = _manifest(spark, folder).parts
     return _read_parts(spark, folder, list(parts.values()), StructType.fromDDL(schema))
 
 
-def _manifest(spark: SparkSession, folder: str) -> tuple[int, dict[str, str]]:
-    path = last_path(spark, f"{folder}/manifests/*.json")
-    if path is None:
-        return 0, {}
-    manifest = json.loads(read_text(spark, path))
-    return manifest["number"], manifest["parts"]
+def manifests(spark: SparkSession, folder: str, count: int) -> list[Manifest]:
+    """Read what the last so many finished merges published, oldest first."""
+    paths = last_paths(spark, f"{folder}/manifests/*.json", count)
+    return [Manifest(**json.loads(read_text(spark, path))) for path in paths]
+
+
+def _manifest(spark: SparkSession, folder: str) -> Manifest:
+    return next(iter(manifests(spark, folder, 1)), Manifest(0, {}))
 
 
 def _read_parts(

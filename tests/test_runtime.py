@@ -50,3 +50,24 @@ def test_a_failure_in_a_concurrent_step_is_raised(spark):
     assert runtime.run_together(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
     with pytest.raises(ZeroDivisionError):
         runtime.run_together(spark, spark.range(2).count, lambda: 1 / 0)
+
+
+def test_a_relay_keeps_only_the_latest_result(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    rows = runtime.stored(session.range(3))
+
+    def doubled():
+        return rows.selectExpr("2 * id AS id")
+
+    def doubled_in_steps():
+        inner = runtime.Relay()
+        inner.run(doubled)
+        return runtime.stored(inner.run(doubled))
+
+    relay = runtime.Relay()
+    for step in (doubled, doubled_in_steps, doubled):
+        rows = relay.run(step)
+        assert len(list(tmp_path.glob("rows_*"))) == 2
+    assert sorted(rows.collect()) == [(0,), (8,), (16,)]
