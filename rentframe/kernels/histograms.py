@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from rentframe.kernels.arrays import in_blocks, unpacked, vector
-from rentframe.kernels.trees import Level, TreePlan
+from rentframe.kernels.trees import Growth, TreePlan
 
 _BLOCK_ROWS = 100_000
 
@@ -26,9 +26,9 @@ Histogram = tuple[np.ndarray, np.ndarray]
 class _Block:
     """A block of binned training rows."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, bin_type: np.dtype):
         self.ids, self.folds, self.labels = (vector(rows[name]) for name in ("id", "fold", "label"))
-        self.bins = unpacked(rows["bins"], np.int8).reshape(rows.num_rows, -1)
+        self.bins = unpacked(rows["bins"], bin_type).reshape(rows.num_rows, -1)
         self.origin = rows["origin"][0].as_py()
         self._draws: dict[int, np.ndarray] = {}
 
@@ -39,6 +39,10 @@ class _Block:
         return self._draws[plan.seed] * (self.folds != plan.held_out)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[_Block]:
+    return (_Block(rows, growth.bins.bin_type) for rows in in_blocks(batches, _BLOCK_ROWS))
+
+
 def _added(histograms: Iterable[Histogram]) -> Histogram:
     """Add the values of equal keys: by counting where keys are dense, else by sorting."""
     keys, values = (np.concatenate(part) for part in zip(*histograms))
@@ -50,12 +54,12 @@ def _added(histograms: Iterable[Histogram]) -> Histogram:
     return distinct, np.bincount(position, values)
 
 
-def _as_row(tree: int, origin: int, histogram: Histogram) -> pa.RecordBatch:
+def _as_row(tree: int, batch: int, origin: int, histogram: Histogram) -> pa.RecordBatch:
     """Pack a histogram for the shuffle. The steps between keys compress far better than keys."""
     keys, values = histogram
     plain = np.diff(keys, prepend=0).tobytes() + values.tobytes()
     packed = pa.compress(plain, "zstd", asbytes=True)
-    row = {"tree": tree, "origin": origin, "cells": len(keys), "packed": packed}
+    row = {"tree": tree, "batch": batch, "origin": origin, "cells": len(keys), "packed": packed}
     return pa.RecordBatch.from_pylist([row])
 
 
@@ -75,45 +79,59 @@ def total_of(batches: Iterator[pa.RecordBatch]) -> Histogram:
 def add_group(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add up a group of histograms whose key is a tree and their common origin."""
-    yield _as_row(key[0].as_py(), key[1].as_py(), total_of(batches))
+    """Add up a group of histograms whose key is a tree, a batch and their common origin."""
+    yield _as_row(*(part.as_py() for part in key), total_of(batches))
 
 
-def tally(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to a histogram per tree, over the nodes of the level's depth."""
+def tally(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to a histogram per tree and batch of its open nodes."""
     held: dict[tuple[int, int], Histogram] = {}
-    for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
-        for tree, cells in _cells(block, level):
+    for block in _blocks(batches, growth):
+        for tree, cells in _cells(block, growth):
             key = tree, block.origin
             held[key] = _added([held[key], cells] if key in held else [cells])
-        if sum(len(keys) for keys, _ in held.values()) > _CELLS_PER_TASK:
-            yield from (_as_row(*key, cells) for key, cells in held.items())
-            held.clear()
-    yield from (_as_row(*key, cells) for key, cells in held.items())
+            if sum(len(keys) for keys, _ in held.values()) > _CELLS_PER_TASK:
+                yield from _sent(held, growth)
+    yield from _sent(held, growth)
+
+
+def _sent(held: dict[tuple[int, int], Histogram], growth: Growth) -> Iterator[pa.RecordBatch]:
+    """Empty the held histograms into one row per batch, with nodes counted from its first."""
+    while held:
+        (tree, origin), (keys, values) = held.popitem()
+        width = growth.batch_nodes * growth.bins.slots * growth.bins.channels(growth.plans[tree])
+        for batch in range(keys[0] // width, keys[-1] // width + 1):
+            start, stop = np.searchsorted(keys, [batch * width, (batch + 1) * width])
+            if start < stop:
+                own = keys[start:stop] - batch * width, values[start:stop]
+                yield _as_row(tree, batch, origin, own)
 
 
-def _cells(block: _Block, level: Level) -> Iterator[tuple[int, Histogram]]:
+def _cells(block: _Block, growth: Growth) -> Iterator[tuple[int, Histogram]]:
     """Yield each tree's cells, not yet added.
 
     A drawn row counts in slot 0, and in its own bins of the features that its node may draw.
     """
-    bins, n_features = level.bins, block.bins.shape[1]
+    bins, n_features = growth.bins, block.bins.shape[1]
     owner, feature = np.nonzero(block.bins)
     slot = bins.slot_before[feature] + block.bins[owner, feature]
     label_mark = bins.of_labels(block.labels)
-    for tree, plan in enumerate(level.plans):
+    for tree, frontier in growth.frontiers.items():
+        plan = growth.plans[tree]
         weight = block.weights(plan)
         rows = np.flatnonzero(weight)
-        # Counted from the level's first node; a row that ended in an earlier leaf is negative.
         node = np.full(len(weight), -1)
-        node[rows] = level.nodes_of(tree, block.bins[rows]) - 2**level.depth
-        if not len(rows := rows[node[rows] >= 0]):
+        node[rows] = growth.trees[tree].descend(block.bins[rows]) - frontier.start
+        is_open = (node >= 0) & (node < len(frontier.numbers))
+        if not len(rows := np.flatnonzero(is_open)):
             continue
 
-        cells = np.flatnonzero((node >= 0)[owner])
-        pair = node[owner[cells]] * n_features + feature[cells]
-        varies = _varies(np.bincount(node[rows]), n_features, pair, slot[cells])
-        cells = cells[level.within_draw(plan, varies).ravel()[pair]]
+        # However wide the frontier, only the nodes that the block reaches take up room.
+        sizes = np.bincount(node[rows])
+        reached, cells = np.flatnonzero(sizes), np.flatnonzero(is_open[owner])
+        pair = (np.cumsum(sizes > 0) - 1)[node[owner[cells]]] * n_features + feature[cells]
+        varies = _varies(sizes[reached], n_features, pair, slot[cells])
+        cells = cells[growth.within_draw(plan, frontier.numbers[reached], varies).ravel()[pair]]
 
         row = np.concatenate([owner[cells], rows])
         keys = (node[row] * bins.slots + np.append(slot[cells], 0 * rows)) * bins.channels(plan)
@@ -134,20 +152,20 @@ def _varies(sizes: np.ndarray, n_features: int, pair: np.ndarray, slot: np.ndarr
     return varies.reshape(-1, n_features)
 
 
-def _drawn_rows(block: _Block, level: Level, median_leaves: bool) -> Iterator[tuple]:
+def _drawn_rows(block: _Block, growth: Growth, median_leaves: bool) -> Iterator[tuple]:
     """Yield the trees of one kind with their drawn rows, and those rows' leaves and weights."""
-    for tree, plan in enumerate(level.plans):
-        if plan.has_median_leaves == median_leaves:
-            weight = block.weights(plan)
+    for number, tree in growth.trees.items():
+        if growth.plans[number].has_median_leaves == median_leaves:
+            weight = block.weights(growth.plans[number])
             if len(rows := np.flatnonzero(weight)):
-                yield tree, rows, level.nodes_of(tree, block.bins[rows]), weight[rows]
+                yield number, rows, tree.descend(block.bins[rows]), weight[rows]
 
 
-def leaf_labels(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.RecordBatch]:
+def leaf_labels(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
     """Give the weight of each label in each leaf that needs a median."""
-    for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
+    for block in _blocks(batches, growth):
         labels, label_no = np.unique(block.labels, return_inverse=True)
-        for tree, rows, leaf, weight in _drawn_rows(block, level, median_leaves=True):
+        for tree, rows, leaf, weight in _drawn_rows(block, growth, median_leaves=True):
             keys, weights = _added([(leaf * len(labels) + label_no[rows], weight)])
             node, label = np.divmod(keys, len(labels))
             yield pa.record_batch(
@@ -156,10 +174,10 @@ def leaf_labels(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.
             )
 
 
-def leaf_totals(batches: Iterator[pa.RecordBatch], level: Level) -> Iterator[pa.RecordBatch]:
+def leaf_totals(batches: Iterator[pa.RecordBatch], growth: Growth) -> Iterator[pa.RecordBatch]:
     """Give the weighted sum of labels, and the weight, in each leaf that needs a mean."""
-    for block in map(_Block, in_blocks(batches, _BLOCK_ROWS)):
-        for tree, rows, leaf, weight in _drawn_rows(block, level, median_leaves=False):
+    for block in _blocks(batches, growth):
+        for tree, rows, leaf, weight in _drawn_rows(block, growth, median_leaves=False):
             node = np.unique(leaf)
             totals = np.bincount(leaf, weight * block.labels[rows])[node]
             yield pa.record_batch(

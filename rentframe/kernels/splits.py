@@ -1,4 +1,4 @@
-"""Choose the splits of one tree's level from its histogram.
+"""Choose the splits of one batch of a tree's open nodes from their histogram.
 
 Splitting at a slot sends that bin, and the higher bins of the same feature, to the right.
 """
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from rentframe.kernels.histograms import Histogram
-from rentframe.kernels.trees import POISSON, Bins, Level, TreePlan
+from rentframe.kernels.trees import POISSON, Bins, Growth, TreePlan
 
 
 class _Candidates(NamedTuple):
@@ -23,10 +23,11 @@ class _Candidates(NamedTuple):
     right: np.ndarray
 
 
-def best_splits(level: Level, tree: int, histogram: Histogram) -> pa.RecordBatch:
+def best_splits(growth: Growth, tree: int, batch: int, histogram: Histogram) -> pa.RecordBatch:
     """Give the split that lowers the loss the most, for each node that has one."""
-    plan, bins = level.plans[tree], level.bins
-    node, slot, whole, right = _candidates(level, plan, *histogram)
+    plan, bins = growth.plans[tree], growth.bins
+    nodes = growth.frontiers[tree].part(batch * growth.batch_nodes, growth.batch_nodes)
+    node, slot, whole, right = _candidates(growth, plan, nodes.numbers, histogram)
     before = _loss(plan, bins, whole)
     gain = np.maximum(before - _loss(plan, bins, whole - right) - _loss(plan, bins, right), 0)
 
@@ -39,7 +40,7 @@ def best_splits(level: Level, tree: int, histogram: Histogram) -> pa.RecordBatch
     return pa.record_batch(
         {
             "tree": np.full(len(best), tree),
-            "node": node[best] + 2**level.depth,
+            "node": node[best] + nodes.start,
             "feature": feature,
             "cut_bin": slot[best] - bins.slot_before[feature] - 1,
             "gain": gain[best],
@@ -47,14 +48,16 @@ def best_splits(level: Level, tree: int, histogram: Histogram) -> pa.RecordBatch
     )
 
 
-def _candidates(level: Level, plan: TreePlan, keys: np.ndarray, values: np.ndarray) -> _Candidates:
-    bins = level.bins
+def _candidates(
+    growth: Growth, plan: TreePlan, numbers: np.ndarray, histogram: Histogram
+) -> _Candidates:
+    bins, (keys, values) = growth.bins, histogram
     cell, channel = np.divmod(keys, bins.channels(plan))
     weights = values if plan.has_median_leaves else values * (channel == 0)
-    weight = np.bincount(cell, weights, 2**level.depth * bins.slots).reshape(-1, bins.slots)
+    weight = np.bincount(cell, weights, len(numbers) * bins.slots).reshape(-1, bins.slots)
 
     # Spread out only the node totals and the filled bins of drawn features, a row for each.
-    wanted = _drawn_features(level, plan, weight)[:, bins.slot_feature]
+    wanted = _drawn_features(growth, plan, numbers, weight)[:, bins.slot_feature]
     wanted[:, 0] = True
     wanted &= weight > 0
     node, slot = np.nonzero(wanted)
@@ -76,13 +79,15 @@ def _sums_to_end(rows: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return running[np.searchsorted(owner, owner, side="right") - 1] - running + rows
 
 
-def _drawn_features(level: Level, plan: TreePlan, weight: np.ndarray) -> np.ndarray:
+def _drawn_features(
+    growth: Growth, plan: TreePlan, numbers: np.ndarray, weight: np.ndarray
+) -> np.ndarray:
     """Draw each node's features from among those that vary within it."""
-    n_features = len(level.bins.thresholds)
+    n_features = len(growth.bins.thresholds)
     node, slot = np.nonzero((weight > 0) & (weight < weight[:, :1]))
     varies = np.zeros((len(weight), n_features), bool)
-    varies[node, level.bins.slot_feature[slot]] = True
-    return varies & level.within_draw(plan, varies)
+    varies[node, growth.bins.slot_feature[slot]] = True
+    return varies & growth.within_draw(plan, numbers, varies)
 
 
 def _loss(plan: TreePlan, bins: Bins, channels: np.ndarray) -> np.ndarray:

@@ -1,13 +1,11 @@
-"""Trees as arrays: their plans, their candidate thresholds, and the way down to a leaf.
-
-Nodes are numbered like a heap: the root is 1, and node n has the children 2n and 2n + 1.
-"""
+"""Trees as arrays: their plans, their candidate thresholds, and the way down to a leaf."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +16,9 @@ ABSOLUTE_ERROR, POISSON, SQUARED_ERROR = "absolute_error", "poisson", "squared_e
 NO_FOLD = -1
 LEAF = -1
 
+# The levels whose nodes can be numbered like a heap within 31 bits, with room to spare.
+_HEAP_LEVELS = 30
+
 _POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(16)])
 
 
@@ -68,13 +69,13 @@ class Bins:
         sizes = [len(cuts) for cuts in thresholds]
         self.slot_before = np.cumsum([0, *sizes[:-1]])
         self.slot_feature = np.repeat(np.arange(-1, len(sizes)), [1, *sizes])
-        self.slots = len(self.slot_feature)
+        self.slots, self.bin_type = len(self.slot_feature), np.min_scalar_type(max(sizes))
 
     def of_features(self, features: pa.Array) -> pa.Array:
         """Replace each value by the number of its feature's thresholds that lie below it."""
         values = matrix(features)
         columns = [np.searchsorted(cuts, values[:, n]) for n, cuts in enumerate(self.thresholds)]
-        return rows_as_bytes(np.column_stack(columns).astype(np.int8))
+        return rows_as_bytes(np.column_stack(columns).astype(self.bin_type))
 
     def of_labels(self, labels: np.ndarray) -> np.ndarray:
         """Give the number of the mark that is nearest to each label."""
@@ -89,52 +90,109 @@ class Bins:
         return len(self.label_marks) if plan.has_median_leaves else 2
 
 
+class Tree(NamedTuple):
+    """The nodes that a tree has, level by level and from left to right.
+
+    A node is known by its place in that order. The children of the n-th node that splits, counted
+    from 0, are then at 2n + 1 and 2n + 2, so no links are stored. Values up to the ``cut`` go left.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def leaves(cls, count: int) -> Tree:
+        """Give nodes that aren't split and hold nothing yet."""
+        unknown = np.full(count, np.nan)
+        return cls(np.full(count, LEAF, np.int32), unknown, unknown.copy(), np.zeros(count))
+
+    def with_splits(
+        self, node: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray
+    ) -> Tree:
+        """Split nodes of the last level, which adds their children as a new one."""
+        grown = Tree(*map(np.append, self, Tree.leaves(2 * len(node))))
+        grown.feature[node], grown.cut[node], grown.gain[node] = feature, cut, gain
+        return grown
+
+    def levels(self) -> list[slice]:
+        """Give the places of the nodes of each depth."""
+        levels = [slice(0, 1)]
+        while splits := np.count_nonzero(self.feature[levels[-1]] != LEAF):
+            levels.append(slice(levels[-1].stop, levels[-1].stop + 2 * splits))
+        return levels
+
+    def numbers(self) -> np.ndarray:
+        """Number the root 1 and the children of n 2n and 2n + 1; from depth 30, just count on."""
+        numbers, levels = [np.ones(1, np.int64)], self.levels()
+        for level in levels[: _HEAP_LEVELS - 1]:
+            numbers.append(children_of(numbers[-1][self.feature[level] != LEAF]))
+        deeper = len(self.feature) - sum(map(len, numbers))
+        return np.concatenate([*numbers, 2**_HEAP_LEVELS + np.arange(deeper)])
+
+    def summed_upwards(self, per_leaf: np.ndarray) -> np.ndarray:
+        """Give every node the sum of a figure over the leaves below it."""
+        sums, levels = per_leaf.copy(), self.levels()
+        for level, below in reversed(list(zip(levels, levels[1:]))):
+            sums[level][self.feature[level] != LEAF] = sums[below].reshape(-1, 2).sum(axis=1)
+        return sums
+
+    def descend(self, values: np.ndarray) -> np.ndarray:
+        """Give the leaf at which each row ends."""
+        splits = self.feature != LEAF
+        left = np.where(splits, 2 * np.cumsum(splits) - 1, np.arange(len(splits)))
+        starts, flat = np.arange(len(values)) * values.shape[1], values.ravel()
+        node = np.zeros(len(values), np.int64)
+        # A leaf leads to itself, as nothing exceeds its cut of NaN.
+        while ((asked := self.feature[node]) != LEAF).any():
+            node = left[node] + (flat[starts + asked] > self.cut[node])
+        return node
+
+
+def children_of(numbers: np.ndarray) -> np.ndarray:
+    """Give the heap numbers of the children of some nodes. Beyond 64 bits they wrap around."""
+    return (2 * numbers[:, None] + np.arange(2)).ravel()
+
+
+class Frontier(NamedTuple):
+    """Consecutive nodes that may yet split: the place of the first, and all their heap numbers."""
+
+    start: int
+    numbers: np.ndarray
+
+    def part(self, first: int, count: int) -> Frontier:
+        """Give at most so many of the nodes."""
+        return Frontier(self.start + first, self.numbers[first : first + count])
+
+
 @dataclass(frozen=True)
-class Level:
-    """The trees as grown down to ``depth``, with the feature and bin at which each node splits."""
+class Growth:
+    """What one pass over the rows needs: by number, some trees cut at bins and their open nodes.
+
+    The nodes are dealt to tasks ``batch_nodes`` at a time.
+    """
 
     plans: Sequence[TreePlan]
     bins: Bins
     features_per_node: int
-    depth: int
-    feature: np.ndarray
-    cut_bin: np.ndarray
-
-    def at_depth(self, depth: int) -> Level:
-        """Give the part of the trees that a pass over the nodes of that depth needs."""
-        feature, cut_bin = self.feature[:, : 2 ** (depth + 1)], self.cut_bin[:, : 2 ** (depth + 1)]
-        return replace(self, depth=depth, feature=feature, cut_bin=cut_bin)
+    batch_nodes: int
+    trees: Mapping[int, Tree]
+    frontiers: Mapping[int, Frontier]
 
-    def within_draw(self, plan: TreePlan, varies: np.ndarray) -> np.ndarray:
+    def within_draw(self, plan: TreePlan, numbers: np.ndarray, varies: np.ndarray) -> np.ndarray:
         """Flag, by node, the features whose lots come up before enough varying ones are drawn.
 
         What varies in some of a node's rows varies in the node. So a task that knows only its own
         rows still flags every feature that the node will draw.
         """
-        nodes, n_features = varies.shape
-        lots = plan.feature_lots(2**self.depth + np.arange(nodes), n_features)
-        last = min(self.features_per_node, n_features) - 1
+        lots = plan.feature_lots(numbers, varies.shape[1])
+        last = min(self.features_per_node, varies.shape[1]) - 1
         return lots <= np.partition(np.where(varies, lots, 1), last)[:, last, None]
 
-    def nodes_of(self, tree: int, binned_rows: np.ndarray) -> np.ndarray:
-        """Give the node of one tree that each binned row has reached."""
-        return descend(binned_rows, self.feature[tree], self.cut_bin[tree])
-
-
-def descend(values: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
-    """Give the node at which each row ends in one tree; values up to the cut go left."""
-    starts, flat = np.arange(len(values)) * values.shape[1], values.ravel()
-    node = np.ones(len(values), np.int64)
-    while ((asked := feature[node]) != LEAF).any():
-        node += (asked != LEAF) * (node + (flat[starts + asked] > cut[node]))
-    return node
-
 
-def mean_of_trees(
-    values: np.ndarray, feature: np.ndarray, threshold: np.ndarray, leaf_value: np.ndarray
-) -> np.ndarray:
+def mean_of_trees(values: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     """Give, for each n and row, the mean of the row's leaves in the first n trees."""
-    trees = zip(feature, threshold, leaf_value)
-    leaves = np.array([leaf[descend(values, asked, cut)] for asked, cut, leaf in trees])
+    leaves = np.array([tree.value[tree.descend(values)] for tree in trees])
     means = leaves.cumsum(axis=0) / np.arange(1, len(leaves) + 1)[:, None]
     return np.clip(means, leaves.min(axis=0), leaves.max(axis=0))

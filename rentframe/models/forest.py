@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rentframe.kernels import trees
 from rentframe.kernels.arrays import matrix, rows_as_lists, vector
-from rentframe.kernels.trees import LEAF
+from rentframe.kernels.trees import LEAF, Tree, mean_of_trees
 from rentframe.models.features import Encoder, Feature
 from rentframe.models.presets import CATEGORICAL_FEATURES
 from rentframe.runtime import small_table
@@ -25,25 +25,10 @@ NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees as arrays by tree and node. The root is node 1, and n splits into 2n and 2n + 1."""
+    """Trees whose features are positions in the encoder, and whose leaves hold rents."""
 
     encoder: Encoder
-    feature: np.ndarray
-    threshold: np.ndarray
-    leaf_rent: np.ndarray
-    gain: np.ndarray
-
-    @classmethod
-    def blank(cls, encoder: Encoder, n_trees: int, depth: int) -> Forest:
-        """Give room for trees of that depth, with no split made and no leaf filled."""
-        shape = (n_trees, 2 ** (depth + 1))
-        return cls(
-            encoder,
-            feature=np.full(shape, LEAF, np.int16),
-            threshold=np.full(shape, np.nan),
-            leaf_rent=np.full(shape, np.nan),
-            gain=np.zeros(shape),
-        )
+    trees: Sequence[Tree]
 
     @classmethod
     def from_nodes(
@@ -51,31 +36,24 @@ class Forest:
     ) -> Forest:
         """Rebuild a forest on unscaled features, for scoring, from the rows of its node table."""
         names = sorted({node.feature for node in nodes} - {None})
-        forest = cls.blank(
-            Encoder(tuple(Feature.named(name, categorical) for name in names)),
-            n_trees=max(node.tree_no for node in nodes) + 1,
-            depth=max(node.node_no for node in nodes).bit_length() - 1,
-        )
-        for node in nodes:
-            place = node.tree_no, node.node_no
-            if node.feature is None:
-                forest.leaf_rent[place] = node.leaf_rent
-            else:
-                forest.feature[place] = names.index(node.feature)
-                forest.threshold[place] = node.threshold
-        return forest
+        position = {name: place for place, name in enumerate(names)} | {None: LEAF}
+        in_order, trees = sorted(nodes, key=lambda node: (node.tree_no, node.node_no)), []
+        for _, own in groupby(in_order, key=lambda node: node.tree_no):
+            fields = [(position[node.feature], node.threshold, node.leaf_rent, 0) for node in own]
+            feature, *figures = np.array(fields, float).T.copy()
+            trees.append(Tree(feature.astype(np.int32), *figures))
+        return cls(Encoder(tuple(Feature.named(name, categorical) for name in names)), trees)
 
     def __len__(self) -> int:
-        return len(self.feature)
+        return len(self.trees)
 
     def __getitem__(self, chosen: slice) -> Forest:
-        arrays = (self.feature, self.threshold, self.leaf_rent, self.gain)
-        return Forest(self.encoder, *(array[chosen] for array in arrays))
+        return Forest(self.encoder, self.trees[chosen])
 
     @property
-    def scoring_arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All that a task needs to predict."""
-        return self.feature, self.threshold, self.leaf_rent
+    def depth(self) -> int:
+        """The most splits on the way to any leaf."""
+        return max(len(tree.levels()) for tree in self.trees) - 1
 
     def predict(self, leases: DataFrame) -> DataFrame:
         """Add the ``predicted`` rent, which is null where a numeric feature is missing."""
@@ -89,54 +67,54 @@ class Forest:
     def importances(self) -> dict[str, float]:
         """Give each feature's share of a tree's error reduction, averaged over the trees."""
         shares = np.zeros(len(self.encoder.features))
-        totals = self.gain.sum(axis=1)
-        tree, node = np.nonzero(self.gain)
-        np.add.at(shares, self.feature[tree, node], self.gain[tree, node] / totals[tree])
-        return dict(zip(self.encoder.names, (shares / max(np.count_nonzero(totals), 1)).tolist()))
+        useful = [tree for tree in self.trees if tree.gain.any()]
+        for tree in useful:
+            splits = tree.feature != LEAF
+            np.add.at(shares, tree.feature[splits], tree.gain[splits] / tree.gain.sum())
+        return dict(zip(self.encoder.names, (shares / max(len(useful), 1)).tolist()))
 
     def node_table(self, train: DataFrame) -> DataFrame:
-        """Give a row of ``NODE_SCHEMA`` per node, counting the ``train`` rows that reach it."""
-        reached, names = self._rows_per_node(train), self.encoder.names
-        exists = (self.feature != LEAF) | ~np.isnan(self.leaf_rent)
-        rows = [
-            (
-                *map(int, place),
-                None if self.feature[place] == LEAF else names[self.feature[place]],
-                self.threshold[place],
-                reached[place],
-                self.leaf_rent[place],
+        """Give a row of ``NODE_SCHEMA`` per node, counting the ``train`` rows that reach it.
+
+        Nodes are numbered by ``Tree.numbers``.
+        """
+        names = dict(enumerate(self.encoder.names))
+        rows = (
+            (tree_no, number, names.get(feature), *figures)
+            for tree_no, (tree, reached) in enumerate(zip(self.trees, self._rows_per_node(train)))
+            for number, feature, *figures in zip(
+                tree.numbers().tolist(), tree.feature.tolist(), tree.cut, reached, tree.value
             )
-            for place in zip(*np.nonzero(exists))
-        ]
+        )
         return small_table(train.sparkSession, rows, NODE_SCHEMA)
 
     def _mean_of_leaves(self, features: Column | str) -> Column:
-        arrays = self.scoring_arrays
+        trees = self.trees
 
         def mean_of_leaves(batch: pa.Array) -> pa.Array:
-            return pa.array(trees.mean_of_trees(matrix(batch), *arrays)[-1])
+            return pa.array(mean_of_trees(matrix(batch), trees)[-1])
 
         return F.arrow_udf(mean_of_leaves, "double")(features)
 
-    def _rows_per_node(self, leases: DataFrame) -> np.ndarray:
-        splits = list(zip(self.feature, self.threshold))
+    def _rows_per_node(self, leases: DataFrame) -> list[np.ndarray]:
+        trees = self.trees
 
         def leaves(batch: pa.Array) -> pa.Array:
             values = matrix(batch)
-            return rows_as_lists(np.column_stack([trees.descend(values, *tree) for tree in splits]))
+            return rows_as_lists(np.column_stack([tree.descend(values) for tree in trees]))
 
         ends = F.posexplode(F.arrow_udf(leaves, "array<bigint>")(self.encoder.vector()))
         counted = leases.select(ends.alias("tree", "node")).groupBy("tree", "node").count()
-        reached = np.zeros(self.feature.shape, np.int64)
-        collect_nodes(counted, count=reached)
-        for node in range(reached.shape[1] // 2 - 1, 0, -1):
-            reached[:, node] += reached[:, 2 * node] + reached[:, 2 * node + 1]
-        return reached
-
-
-def collect_nodes(per_node: DataFrame, **arrays: np.ndarray) -> int:
-    """Copy columns of a table with a row per ``tree`` and ``node`` into arrays; count its rows."""
-    table = per_node.select("tree", "node", *arrays).toArrow()
-    for column, array in arrays.items():
-        array[vector(table["tree"]), vector(table["node"])] = vector(table[column])
-    return table.num_rows
+        reached = [np.zeros(len(tree.feature), np.int64) for tree in trees]
+        for tree, own in by_tree(counted.toArrow()):
+            reached[tree][own["node"]] = own["count"]
+        return [tree.summed_upwards(counts) for tree, counts in zip(trees, reached)]
+
+
+def by_tree(per_node: pa.Table) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    """Yield each ``tree`` of a table with a row per ``node``, with its columns in node order."""
+    table = per_node.sort_by([("tree", "ascending"), ("node", "ascending")])
+    numbers, firsts = np.unique(vector(table["tree"]), return_index=True)
+    columns = (np.split(vector(column), firsts[1:]) for column in table.columns)
+    for tree, *own in zip(numbers.tolist(), *columns):
+        yield tree, dict(zip(table.column_names, own))

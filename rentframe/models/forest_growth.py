@@ -3,13 +3,16 @@
 MLlib splits on variance only, so trees are grown here level by level from histograms (Panda et al.
 2009, "PLANET"). One pass over the rows deepens every tree at once, even those of all criteria and
 folds of a grid search. What is shuffled is bounded by the size of the trees, not of the table.
+
+Only the nodes that a tree has are stored, so it may be of any depth. A level with very many open
+nodes takes several passes, and a task chooses the splits of a bounded batch of them.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -22,7 +25,7 @@ from rentframe.kernels import histograms, trees
 from rentframe.kernels.splits import best_splits
 from rentframe.kernels.trees import ABSOLUTE_ERROR, LEAF, NO_FOLD, POISSON, SQUARED_ERROR
 from rentframe.models.dataset import Dataset
-from rentframe.models.forest import Forest, collect_nodes
+from rentframe.models.forest import Forest, by_tree
 from rentframe.models.split import SEED
 from rentframe.operators.ranking import exact_quantiles, quantile_arrays
 from rentframe.operators.rows import require_known
@@ -44,22 +47,29 @@ MAX_ROWS_PER_TASK = 2_000_000
 # Histograms are added in a tree of tasks, each of which hears from at most this many others.
 FAN_IN = 64
 
-_HISTOGRAMS = "tree bigint, origin bigint, cells bigint, packed binary"
+# A pass serves at most this many open nodes, and a batch's histogram has at most this many cells.
+NODES_PER_PASS = 1 << 17
+CELLS_PER_BATCH = 1 << 23
+
+_HISTOGRAMS = "tree bigint, batch bigint, origin bigint, cells bigint, packed binary"
 _SPLITS = "tree bigint, node bigint, feature bigint, cut_bin bigint, gain double"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """What all trees share. By default a node draws log2 of the number of features."""
+    """What all trees share. By default a node draws log2 of the number of features.
+
+    Without a ``max_depth``, trees grow until no node can split.
+    """
 
-    max_depth: int = 9
+    max_depth: int | None = 9
     max_bins: int = 64
     features_per_node: int | None = None
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if not (0 <= self.max_depth <= 14 and 1 <= self.max_bins <= 127):
-            raise ValueError("max_depth must be from 0 to 14 and max_bins from 1 to 127")
+        if (self.max_depth or 0) < 0 or self.max_bins < 1:
+            raise ValueError("max_depth must not be negative, and max_bins must be positive")
 
     def plan(self, criterion: str, number: int, held_out: int = NO_FOLD) -> trees.TreePlan:
         """Plan one tree. Its draws depend on its number alone, so small forests are prefixes."""
@@ -94,8 +104,8 @@ def grow_trees(
     training = _BinnedRows(data, fold, len(plans), settings)
     while True:
         forest = training.grow(plans)
-        empty = np.isnan(forest.leaf_rent).all(axis=1)
-        if not empty.any():
+        empty = [np.isnan(tree.value).all() for tree in forest.trees]
+        if not any(empty):
             return forest
         plans = [
             replace(plan, seed=_derived_seed(plan.seed)) if redraw else plan
@@ -124,8 +134,22 @@ def _learn_bins(data: Dataset, max_bins: int) -> trees.Bins:
     return trees.Bins(list((unset | cuts).values()), rent)
 
 
+def _passes(frontiers: Mapping[int, trees.Frontier]) -> Iterator[dict[int, trees.Frontier]]:
+    """Cut the open nodes of all trees into runs of ``NODES_PER_PASS``."""
+    chosen, room = {}, NODES_PER_PASS
+    for tree, rest in frontiers.items():
+        while len(rest.numbers):
+            chosen[tree], rest = rest.part(0, room), rest.part(room, len(rest.numbers))
+            room -= len(chosen[tree].numbers)
+            if not room:
+                yield chosen
+                chosen, room = {}, NODES_PER_PASS
+    if chosen:
+        yield chosen
+
+
 class _BinnedRows:
-    """The training rows at one byte per feature, stored once and read by every pass."""
+    """The training rows at a byte or two per feature, stored once and read by every pass."""
 
     def __init__(self, data: Dataset, fold: Column, n_trees: int, settings: ForestSettings):
         self.encoder, self.settings, self.size = data.encoder, settings, data.split.train_rows
@@ -149,52 +173,65 @@ class _BinnedRows:
         self.rows = materialise(dealt)
 
     def grow(self, plans: Sequence[trees.TreePlan]) -> Forest:
-        """Make one pass per level, and one for the leaves."""
-        forest = Forest.blank(self.encoder, len(plans), self.settings.max_depth)
-        cut_bin = np.zeros(forest.feature.shape, np.int8)
+        """Split level by level, then make one more pass for the leaves."""
+        grown = {tree: trees.Tree.leaves(1) for tree in range(len(plans))}
+        frontiers = dict.fromkeys(grown, trees.Frontier(0, np.ones(1, np.int64)))
+        depth = 0
+        while frontiers and depth != self.settings.max_depth:
+            growths = (self._growth(plans, grown, part) for part in _passes(frontiers))
+            splits = pa.concat_tables([self._best_splits(growth).toArrow() for growth in growths])
+            parents, frontiers, depth = frontiers, {}, depth + 1
+            for tree, own in by_tree(splits):
+                numbers = parents[tree].numbers[own["node"] - parents[tree].start]
+                frontiers[tree] = trees.Frontier(len(grown[tree].cut), trees.children_of(numbers))
+                figures = (own[name] for name in ("node", "feature", "cut_bin", "gain"))
+                grown[tree] = grown[tree].with_splits(*figures)
+
+        leaves = self._leaves(replace(self._growth(plans, grown, {}), trees=grown))
+        for rents in run_together(self.rows.sparkSession, *(rents.toArrow for rents in leaves)):
+            for tree, own in by_tree(rents):
+                grown[tree].value[own["node"]] = own["rent"].clip(*self.bins.label_marks[[0, -1]])
+        for tree in grown.values():
+            split = tree.feature != LEAF
+            tree.cut[split] = self.bins.threshold(tree.feature[split], tree.cut[split].astype(int))
+        return Forest(self.encoder, list(grown.values()))
+
+    def _growth(
+        self,
+        plans: Sequence[trees.TreePlan],
+        grown: Mapping[int, trees.Tree],
+        frontiers: Mapping[int, trees.Frontier],
+    ) -> trees.Growth:
         draws = self.settings.draws(len(self.encoder.features))
-        level = trees.Level(plans, self.bins, draws, 0, forest.feature, cut_bin)
-        for depth in range(self.settings.max_depth):
-            splits = self._best_splits(level.at_depth(depth))
-            if not collect_nodes(splits, feature=forest.feature, cut_bin=cut_bin, gain=forest.gain):
-                break
-        split = forest.feature != LEAF
-        forest.threshold[split] = self.bins.threshold(forest.feature[split], cut_bin[split])
-
-        run_together(
-            self.rows.sparkSession,
-            *(
-                partial(collect_nodes, rents, rent=forest.leaf_rent)
-                for rents in self._leaves(level)
-            ),
-        )
-        forest.leaf_rent.clip(*self.bins.label_marks[[0, -1]], out=forest.leaf_rent)
-        return forest
+        cells_per_node = self.bins.slots * max(map(self.bins.channels, plans))
+        batch_nodes = max(CELLS_PER_BATCH // cells_per_node, 1)
+        concerned = {tree: grown[tree] for tree in frontiers}
+        return trees.Growth(plans, self.bins, draws, batch_nodes, concerned, frontiers)
 
-    def _best_splits(self, level: trees.Level) -> DataFrame:
+    def _best_splits(self, growth: trees.Growth) -> DataFrame:
         def choose(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            yield best_splits(level, key[0].as_py(), histograms.total_of(batches))
+            yield best_splits(growth, key[0].as_py(), key[1].as_py(), histograms.total_of(batches))
 
-        tallies = self.rows.mapInArrow(partial(histograms.tally, level=level), _HISTOGRAMS)
+        tallies = self.rows.mapInArrow(partial(histograms.tally, growth=growth), _HISTOGRAMS)
         origins = self.tasks
         while origins > FAN_IN:
             origins = math.ceil(origins / FAN_IN)
             regrouped = tallies.withColumn("origin", F.col("origin") % origins)
-            groups = regrouped.groupBy("tree", "origin")
+            groups = regrouped.groupBy("tree", "batch", "origin")
             tallies = groups.applyInArrow(histograms.add_group, _HISTOGRAMS)
-        return tallies.groupBy("tree").applyInArrow(choose, _SPLITS)
+        return tallies.groupBy("tree", "batch").applyInArrow(choose, _SPLITS)
 
-    def _leaves(self, level: trees.Level) -> Iterator[DataFrame]:
+    def _leaves(self, growth: trees.Growth) -> Iterator[DataFrame]:
         """Yield each leaf's rent: the exact median of its drawn rows, or their mean."""
         leaf = ["tree", "node"]
-        if any(plan.has_median_leaves for plan in level.plans):
+        if any(plan.has_median_leaves for plan in growth.plans):
             schema = "tree bigint, node bigint, label double, weight bigint"
-            drawn = self.rows.mapInArrow(partial(histograms.leaf_labels, level=level), schema)
+            drawn = self.rows.mapInArrow(partial(histograms.leaf_labels, growth=growth), schema)
             label, weight = F.col("label"), F.col("weight")
             yield exact_quantiles(drawn, leaf, label, {"rent": 0.5}, weight, self.size)
-        if not all(plan.has_median_leaves for plan in level.plans):
+        if not all(plan.has_median_leaves for plan in growth.plans):
             schema = "tree bigint, node bigint, total double, weight double"
-            totals = self.rows.mapInArrow(partial(histograms.leaf_totals, level=level), schema)
+            totals = self.rows.mapInArrow(partial(histograms.leaf_totals, growth=growth), schema)
             yield totals.groupBy(*leaf).agg(F.expr("sum(total) / sum(weight) AS rent"))

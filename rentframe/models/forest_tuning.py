@@ -79,14 +79,14 @@ def _held_out_errors(
     data: Dataset, by_fold: Sequence[Sequence[Forest]], counts: Sequence[int]
 ) -> list[float]:
     """Score each fold with each of the forests that didn't see it, cut to each count of trees."""
-    arrays = [[forest.scoring_arrays for forest in forests] for forests in by_fold]
+    arrays = [[forest.trees for forest in forests] for forests in by_fold]
     prefixes = np.array(counts) - 1
 
     def predictions(features: pa.Array, fold: pa.Array) -> pa.Array:
         values, predicted = matrix(features), np.empty((len(fold), len(arrays[0]) * len(prefixes)))
         for number, forests in enumerate(arrays):
             held_out = vector(fold) == number
-            means = [mean_of_trees(values[held_out], *forest)[prefixes] for forest in forests]
+            means = [mean_of_trees(values[held_out], forest)[prefixes] for forest in forests]
             predicted[held_out] = np.vstack(means).T
         return rows_as_lists(predicted)
 

@@ -228,33 +228,35 @@ LOSSES = {
 }
 
 
-@pytest.mark.parametrize("criterion", LOSSES)
-def test_every_split_is_the_best_and_every_leaf_exact(data, dense, criterion):
+@pytest.mark.parametrize(
+    "criterion, depth, bins", [*((name, 4, 64) for name in LOSSES), ("absolute_error", 20, 255)]
+)
+def test_every_split_is_the_best_and_every_leaf_exact(data, dense, criterion, depth, bins):
     """Rents are coarsened until each has a bin of its own, so that no criterion approximates."""
     coarse = replace(
         data, rows=data.rows.withColumn("rent", F.expr("least(ceil(rent / 400), 10) * 1D"))
     )
-    settings = ForestSettings(max_depth=4, features_per_node=4)
+    settings = ForestSettings(depth, bins, features_per_node=4)
     model = fit_forest(coarse, criterion, 2, settings)
     loss, ids = LOSSES[criterion], dense.ids[dense.train]
-    for tree in range(2):
-        copies = settings.plan(criterion, tree).draws(ids)
+    for tree_no, tree in enumerate(model.trees):
+        copies = settings.plan(criterion, tree_no).draws(ids)
         rents = np.minimum(np.ceil(dense.rent[dense.train] / 400), 10)
         pending = [(1, dense.raw[dense.train].repeat(copies, axis=0), rents.repeat(copies))]
-        for node, values, rents in pending:
-            if model.feature[tree, node] == LEAF:
+        for node, (number, values, rents) in enumerate(pending):
+            if tree.feature[node] == LEAF:
                 centre = np.median(rents) if criterion == "absolute_error" else rents.mean()
-                assert model.leaf_rent[tree, node] == pytest.approx(centre)
+                assert tree.value[node] == pytest.approx(centre)
                 continue
             sides = [column <= cut for column in values.T for cut in np.unique(column)[:-1]]
             best = min(loss(rents[left]) + loss(rents[~left]) for left in sides)
-            left = values[:, model.feature[tree, node]] <= model.threshold[tree, node]
+            left = values[:, tree.feature[node]] <= tree.cut[node]
             assert loss(rents[left]) + loss(rents[~left]) == pytest.approx(best, abs=1e-6)
-            assert model.gain[tree, node] == pytest.approx(loss(rents) - best, abs=1e-6)
-            pending += [
-                (2 * node, values[left], rents[left]), (2 * node + 1, values[~left], rents[~left])
-            ]
+            assert tree.gain[node] == pytest.approx(loss(rents) - best, abs=1e-6)
+            pending.append((2 * number, values[left], rents[left]))
+            pending.append((2 * number + 1, values[~left], rents[~left]))
         assert len(pending) > 15
+        assert tree.numbers().tolist() == [number for number, _, _ in pending]
 
 
 def test_a_forest_depends_neither_on_partitioning_nor_on_test_rents(data, monkeypatch):
@@ -262,23 +264,42 @@ def test_a_forest_depends_neither_on_partitioning_nor_on_test_rents(data, monkey
     plain = fit_forest(data, n_trees=3, settings=settings)
     monkeypatch.setattr(forest_growth, "MAX_ROWS_PER_TASK", 60)
     monkeypatch.setattr(forest_growth, "FAN_IN", 2)
+    monkeypatch.setattr(forest_growth, "NODES_PER_PASS", 5)
+    monkeypatch.setattr(forest_growth, "CELLS_PER_BATCH", 1)
     monkeypatch.setattr(ranking, "VALUES_IN_MEMORY", 3)
     altered = replace(
         data, rows=data.rows.withColumn("rent", F.expr("if(split = 'test', 1, rent)"))
     )
     spread = fit_forest(altered, n_trees=3, settings=settings)
-    assert np.array_equal(spread.feature, plain.feature)
-    assert np.array_equal(spread.leaf_rent, plain.leaf_rent, equal_nan=True)
+    for one, other in zip(spread.trees, plain.trees, strict=True):
+        assert np.array_equal(one[:3], other[:3], equal_nan=True)
     assert sum(plain.importances().values()) == pytest.approx(1)
 
     loaded = Forest.from_nodes(plain.node_table(data.train).collect())
     assert loaded.predict(data.rows).collect() == plain.predict(data.rows).collect()
 
 
+def test_a_tree_may_be_of_any_depth_with_any_number_of_bins(spark):
+    """Each of the largest homes costs far more than all smaller ones, so a split takes off one."""
+    rent = "if(id < 600, 1 + id div 300, pow(4, id div 4 - 140)) AS rent"
+    rows = spark.range(0, 780, 1, 1).selectExpr("id AS lease_id", rent, "double(id) AS area")
+    data = Dataset.prepare(rows, ["area"], [])
+    settings = ForestSettings(max_depth=None, max_bins=2000)
+    model = fit_forest(data, n_trees=1, settings=settings)
+    assert model.depth > 30 and len(model.trees[0].feature) < 1000
+
+    nodes = model.node_table(data.train).collect()
+    assert len({node.node_no for node in nodes}) == len(nodes)
+    assert nodes[0].train_rows == data.split.train_rows
+    scored = Forest.from_nodes(nodes).predict(data.train).toArrow()
+    drawn = scored.filter(settings.plan("poisson", 0).draws(scored["lease_id"].to_numpy()) > 0)
+    assert drawn["predicted"].to_pylist() == pytest.approx(drawn["rent"].to_pylist())
+
+
 def test_a_single_training_row_still_fills_every_tree(spark, leases):
     data = Dataset.prepare(table(spark, LEASES, leases[:2]), ["area"])
     model = fit_forest(data)
-    assert model.leaf_rent[:, 1].tolist() == [data.mean_rent()] * 14
+    assert [tree.value.tolist() for tree in model.trees] == [[data.mean_rent()]] * 14
     assert not any(model.importances().values())
 
 
