@@ -58,8 +58,8 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows, self._keys = materialise(rows), keys
-        size = measured_bytes(self._rows)
+        self.rows, self._keys = materialise(rows), keys
+        size = measured_bytes(self.rows)
         self._is_small = size <= BROADCAST_BYTES
         log.info("lookup on %s has %d bytes; broadcast: %s", list(keys), size, self._is_small)
 
@@ -69,8 +69,8 @@ class Lookup:
         Null keys match, and repeated lookup keys multiply facts.
         """
         if self._is_small:
-            return null_safe_join(facts, F.broadcast(self._rows), self._keys, how)
-        return salted_join(facts, self._rows, self._keys, how)
+            return null_safe_join(facts, F.broadcast(self.rows), self._keys, how)
+        return salted_join(facts, self.rows, self._keys, how)
 
 
 def lookup_join(

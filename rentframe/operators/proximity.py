@@ -2,20 +2,22 @@
 
 Work is done once per distinct property position, however many leases share it. Positions and
 stops meet in an equi-join on small cells, so a position is only compared with the stops around it.
+Counts take whole clusters of stops at once where those crowd.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions import geodesy
 from rentframe.functions.expressions import double_sql
-from rentframe.operators.joins import Lookup, lookup_join
+from rentframe.operators.joins import lookup_join
 from rentframe.operators.neighbours import NeighbourIndex
 from rentframe.operators.rows import first_per_key
+from rentframe.operators.stop_cells import STOP_DEGREES, NestedCells, StopCells
 from rentframe.runtime import materialise
 
 WALKING_RADIUS_M = 300.0
@@ -23,7 +25,10 @@ KM_PER_DEGREE = 111.32
 
 POSITION = ("x", "y")
 _DEGREES = ("longitude", "latitude")
-_STOP_DEGREES = ("stop_longitude", "stop_latitude")
+_DEGREES_APART = "sqrt(pow(longitude - stop_longitude, 2) + pow(latitude - stop_latitude, 2))"
+
+# Longer than a degree anywhere on earth, in any direction.
+_OVER_A_DEGREE_M = 112_000
 
 
 def first_stop_per_name(stops: DataFrame) -> DataFrame:
@@ -39,77 +44,69 @@ def lease_locations(leases: DataFrame) -> DataFrame:
 
 def _placed(stops: DataFrame) -> DataFrame:
     on_earth = stops.where("abs(latitude) <= 90 AND abs(longitude) <= 180")
-    return on_earth.withColumnsRenamed(dict(zip(_DEGREES, _STOP_DEGREES)))
+    return on_earth.withColumnsRenamed(dict(zip(_DEGREES, STOP_DEGREES)))
 
 
 def _counted_per_position(stops: DataFrame) -> DataFrame:
     return stops.groupBy(*_DEGREES).agg(F.count("*").alias("stops"))
 
 
-class _StopCells:
-    """Stops, filed under square cells of so many degrees. Each lies in one cell only."""
-
-    def __init__(self, placed_stops: DataFrame, side: float):
-        self._side = double_sql(side)
-        filed = placed_stops.selectExpr(
-            "*",
-            f"floor(stop_latitude / {self._side}) AS _row",
-            f"floor(stop_longitude / {self._side}) AS _column",
-        )
-        self._lookup = Lookup(filed, ["_row", "_column"])
-
-    def around(self, locations: DataFrame, stretch_sql: str = "1") -> DataFrame:
-        """Pair locations with the stops of the cells within a side, stretched east and west."""
-
-        def cells(centre: str, reach: str) -> Column:
-            first, last = (f"floor(({centre} {sign} {reach}) / {self._side})" for sign in "-+")
-            return F.expr(f"explode(sequence({first}, {last}))")
-
-        # Locations are tiny beside the pairs that they make, so their size mustn't size the tasks.
-        cores = locations.sparkSession.sparkContext.defaultParallelism
-        spread = locations.repartition(cores, *_DEGREES)
-        probes = spread.withColumn("_row", cells("latitude", self._side))
-        probes = probes.withColumn("_column", cells("longitude", f"{self._side} * {stretch_sql}"))
-        return self._lookup.join(probes, "inner").drop("_row", "_column")
-
-
 class RadiusSearch:
     """Finds the stops strictly under ``radius_m`` from locations, measured on the ellipsoid."""
 
+    _cell_kind = StopCells
+
     def __init__(self, stops: DataFrame, radius_m: float = WALKING_RADIUS_M):
         if not 0 < radius_m <= geodesy.SHORT_LINE_M:
             raise ValueError(f"the radius must be above 0 and at most {geodesy.SHORT_LINE_M} m")
-        self._radius_m, self._degrees = radius_m, radius_m / geodesy.SHORTEST_DEGREE_M
-        in_space = _placed(stops).withColumn("_there", geodesy.space_position(*_STOP_DEGREES))
-        self._cells = _StopCells(in_space, self._degrees)
+        self._radius_m, degrees = radius_m, radius_m / geodesy.SHORTEST_DEGREE_M
+        self._stretch = f"sec(radians(abs(latitude) + {double_sql(degrees)}))"
+        self._distance = geodesy.short_distance("_here", "_there")
+        in_space = {"_there": geodesy.space_position(*STOP_DEGREES)}
+        self._cells = self._cell_kind(_placed(stops), degrees, in_space)
 
     def pairs(self, locations: DataFrame) -> DataFrame:
         """Give one row per location and stop near it, with ``distance_m``."""
-        in_space = locations.withColumn("_here", geodesy.space_position(*_DEGREES))
-        stretch = f"sec(radians(abs(latitude) + {double_sql(self._degrees)}))"
         return (
-            self._cells.around(in_space, stretch)
-            .withColumn("distance_m", geodesy.short_distance("_here", "_there"))
+            self._candidates(locations.withColumn("_here", geodesy.space_position(*_DEGREES)))
+            .withColumn("distance_m", self._distance)
             .where(F.col("distance_m") < self._radius_m)
             .drop("_here", "_there")
         )
 
+    def _candidates(self, locations: DataFrame) -> DataFrame:
+        return self._cells.around(locations, self._stretch)
+
+
+class _ClusterSearch(RadiusSearch):
+    """Gives pairs that each stand for a number of ``stops``, which may be a whole cluster's."""
+
+    _cell_kind = NestedCells
+
+    def _candidates(self, locations: DataFrame) -> DataFrame:
+        margin = F.abs(self._distance - self._radius_m) / _OVER_A_DEGREE_M
+        return self._cells.uncut_around(locations, margin, self._stretch)
+
 
 class StopCounter:
     """Counts the stops under ``radius_m`` from leases, for any number of batches of them."""
 
     def __init__(self, stops: DataFrame, radius_m: float = WALKING_RADIUS_M):
-        self._search = RadiusSearch(_counted_per_position(stops), radius_m)
+        self._search = _ClusterSearch(_counted_per_position(stops), radius_m)
 
     def add_to(self, leases: DataFrame, positions: DataFrame | None = None) -> DataFrame:
         """Add ``num_bus_stops`` to every lease.
 
         ``positions`` spares a pass over the leases: any cheaper table that has all their x and y.
         """
-        pairs = self._search.pairs(lease_locations(leases if positions is None else positions))
-        counts = pairs.groupBy(*POSITION).agg(F.sum("stops").alias("num_bus_stops"))
+        counts = self.per_location(lease_locations(leases if positions is None else positions))
         return lookup_join(leases, counts, POSITION).fillna({"num_bus_stops": 0})
 
+    def per_location(self, locations: DataFrame) -> DataFrame:
+        """Give x, y and ``num_bus_stops`` of the locations that have any."""
+        pairs = self._search.pairs(locations)
+        return pairs.groupBy(*POSITION).agg(F.sum("stops").alias("num_bus_stops"))
+
 
 def with_stop_count(
     leases: DataFrame, stops: DataFrame, radius_m: float = WALKING_RADIUS_M
@@ -123,12 +120,15 @@ def stops_in_buffer(locations: DataFrame, stops: DataFrame, km: float) -> DataFr
 
     The circle is drawn in the plane of longitude and latitude; pairs gain ``degrees_apart``.
     """
+    pairs = StopCells(_placed(stops), _buffer_degrees(km)).around(locations)
+    pairs = pairs.withColumn("degrees_apart", F.expr(_DEGREES_APART))
+    return pairs.where(F.col("degrees_apart") <= _buffer_degrees(km))
+
+
+def _buffer_degrees(km: float) -> float:
     if km <= 0:
         raise ValueError("the buffer must be wider than 0 km")
-    reach = km / KM_PER_DEGREE
-    apart = F.expr("sqrt(pow(longitude - stop_longitude, 2) + pow(latitude - stop_latitude, 2))")
-    pairs = _StopCells(_placed(stops), reach).around(locations)
-    return pairs.withColumn("degrees_apart", apart).where(F.col("degrees_apart") <= reach)
+    return km / KM_PER_DEGREE
 
 
 def with_buffer_counts(
@@ -136,13 +136,13 @@ def with_buffer_counts(
 ) -> DataFrame:
     """Add each lease's degrees and one stop count per named buffer, all from a single join."""
     locations = materialise(lease_locations(leases).drop("leases"))
-    pairs = stops_in_buffer(locations, _counted_per_position(stops), max(buffers_km.values()))
-    counts = pairs.groupBy(*POSITION).agg(
-        *(
-            F.sum(F.when(F.col("degrees_apart") <= km / KM_PER_DEGREE, F.col("stops"))).alias(name)
-            for name, km in buffers_km.items()
-        )
-    )
+    reaches = {name: _buffer_degrees(km) for name, km in buffers_km.items()}
+    apart, widest = F.expr(_DEGREES_APART), max(reaches.values())
+    margin = F.array_min(F.array(*(F.abs(apart - reach) for reach in reaches.values())))
+    cells = NestedCells(_placed(_counted_per_position(stops)), widest)
+    pairs = cells.uncut_around(locations, margin).where(apart <= widest)
+    inside = {name: F.when(apart <= reach, F.col("stops")) for name, reach in reaches.items()}
+    counts = pairs.groupBy(*POSITION).agg(*(F.sum(n).alias(name) for name, n in inside.items()))
     counted = locations.join(counts, list(POSITION), "left").fillna(0, list(buffers_km))
     return lookup_join(leases, counted, POSITION)
 
@@ -171,11 +171,11 @@ def nearest_stops(locations: DataFrame, stops: DataFrame) -> DataFrame:
     to any stop that could beat it, and only those few are measured.
     """
     locations = materialise(locations.select(*POSITION, *_DEGREES))
-    stop = F.struct("stop_seq", "details", *_STOP_DEGREES)
+    stop = F.struct("stop_seq", "details", *STOP_DEGREES)
     index = NeighbourIndex.build(
         _placed(stops).select(
             F.col("stop_seq").alias("id"),
-            geodesy.space_position(*_STOP_DEGREES).alias("features"),
+            geodesy.space_position(*STOP_DEGREES).alias("features"),
             stop.alias("label"),
         ),
         k=1,
@@ -185,11 +185,11 @@ def nearest_stops(locations: DataFrame, stops: DataFrame) -> DataFrame:
     located = locations.where("latitude IS NOT NULL")
     located = located.withColumn("features", geodesy.space_position(*_DEGREES))
     first = index.nearest(located).selectExpr(*place, "inline(neighbours.label)")
-    first = geodesy.with_distance(first, _DEGREES, _STOP_DEGREES)
+    first = geodesy.with_distance(first, _DEGREES, STOP_DEGREES)
     radius = geodesy.longest_chord(F.col("distance_m")) + 0.001
     bounded = first.select(*place, radius.alias("radius"))
     rivals = index.within(materialise(bounded)).select(*place, "neighbour.label.*")
-    rivals = geodesy.with_distance(rivals, _DEGREES, _STOP_DEGREES)
+    rivals = geodesy.with_distance(rivals, _DEGREES, STOP_DEGREES)
     nearest = first_per_key(
         rivals.select(*POSITION, "stop_seq", "details", "distance_m"),
         POSITION,

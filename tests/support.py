@@ -111,3 +111,16 @@ def assert_ranked(ranking) -> None:
     for rows in grouped(ranking, "segment").values():
         ordered = sorted(rows, key=lambda row: (-row["importance"], row["feature"]))
         assert [row["rank_no"] for row in ordered] == list(range(1, len(rows) + 1))
+
+
+def metric_total(rows: DataFrame, operator: str, metric: str) -> int:
+    """Run a DataFrame and add up one metric over the operators whose name ends as given."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().endswith(operator) and node.metrics().contains(metric):
+            total += node.metrics().apply(metric).value()
+    return total

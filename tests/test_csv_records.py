@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rentframe.sources.csv_files import read_delivered_csv, screen_records
 from rentframe.sources.csv_records import read_records
+from tests.support import metric_total
 
 
 def in_blocks_of(spark, size: int, lines_per_batch: int = 10_000):
@@ -38,19 +39,6 @@ def plain_records(body: bytes) -> list[tuple[int, str]]:
     return [(start, text) for start, text in texts if text][1:]
 
 
-def shuffled_rows(frame) -> int:
-    """Run a DataFrame and add up the rows that its exchanges wrote."""
-    frame.collect()
-    total, pending = 0, [frame._jdf.queryExecution().executedPlan().executedPlan()]
-    for node in pending:
-        if node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        pending += [node.children().apply(n) for n in range(node.children().size())]
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("shuffleRecordsWritten").value()
-    return total
-
-
 @pytest.mark.parametrize("block_bytes, lines_per_batch", [(41, 50), (300, 3), (1 << 20, 7)])
 def test_records_are_the_same_wherever_blocks_end(spark, tmp_path, block_bytes, lines_per_batch):
     chance = random.Random(block_bytes)
@@ -78,7 +66,7 @@ def test_one_large_file_is_read_by_many_tasks_and_its_lines_stay_put(spark, tmp_
     records = read_delivered_csv(session, str(tmp_path), "id string, project string")
     assert len(records.inputFiles()) == blocks
     assert records.select(F.spark_partition_id()).distinct().count() >= blocks
-    assert 0 < shuffled_rows(records) <= 3 * blocks
+    assert 0 < metric_total(records, "Exchange", "shuffleRecordsWritten") <= 3 * blocks
     whole, malformed = screen_records(records)
     assert sorted(whole.drop("file_id").collect()) == sorted(rows)
     assert malformed.isEmpty()
