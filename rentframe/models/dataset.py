@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,9 @@ from rentframe.runtime import run_together, stored
 
 SAMPLE_ROWS = 50
 
+# Up to this many levels are fetched while the split is learned, which saves time later.
+_FEW_LEVELS = 256
+
 # A table of up to this many rows per core may be a single split, and is spread before costly work.
 _SPREAD_ROWS_PER_CORE = 1_000_000
 _MIN_ROWS_PER_TASK = 4000
@@ -30,12 +34,17 @@ def usable_rows(table: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Leases with a unique ``lease_id``, ``rent``, ``draw_key`` and ``split``, and an encoder."""
+    """Leases with a unique ``lease_id``, ``rent``, ``draw_key`` and ``split``, and their features.
+
+    Categories may have any number of levels. They become indicators only for the models that ask
+    for the ``encoder``; ``level_effects`` fits on them where they are.
+    """
 
     rows: DataFrame
-    encoder: Encoder
     split: Split
+    numeric: tuple[str, ...]
     categorical: tuple[str, ...]
+    known_encoder: Encoder | None = None
 
     @classmethod
     def prepare(
@@ -47,7 +56,7 @@ class Dataset:
         fold_counts: Sequence[int] = FOLD_COUNTS,
         seed: int = SEED,
     ) -> Dataset:
-        """Learn the levels and the split of leases that are all usable; see ``usable_rows``.
+        """Learn the split of leases that are all usable; see ``usable_rows``.
 
         The leases are read once: the columns that models need are stored with their draw key.
         """
@@ -56,10 +65,16 @@ class Dataset:
         drawn = stored(leases.select(*map(name_sql, needed), draw_key(seed).alias("draw_key")))
         encoder, split = run_together(
             leases.sparkSession,
-            lambda: Encoder.learn(drawn, numeric, categorical),
+            lambda: Encoder.learn_if_narrow(drawn, numeric, categorical, _FEW_LEVELS),
             lambda: Split.learn(drawn, test_share, fold_counts),
         )
-        return cls(drawn.withColumn("split", split.part()), encoder, split, tuple(categorical))
+        rows = drawn.withColumn("split", split.part())
+        return cls(rows, split, tuple(numeric), tuple(categorical), encoder)
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """The features, by default the numeric columns and an indicator per level of all rows."""
+        return self.known_encoder or Encoder.learn(self.rows, self.numeric, self.categorical)
 
     @property
     def spark(self) -> SparkSession:
@@ -87,14 +102,14 @@ class Dataset:
 
     def scaled(self) -> Dataset:
         """Scale every feature to its range in the training rows, so that nothing held out leaks."""
-        return replace(self, encoder=self.encoder.scaled_to(self.train))
+        return replace(self, known_encoder=self.encoder.scaled_to(self.train))
 
     def with_features(self, names: Iterable[str]) -> Dataset:
         """Keep the named features. An indicator that the encoding lacks is skipped."""
         known = self.encoder.names
         features = (Feature.named(name, self.categorical) for name in names)
         wanted = (f.name for f in features if f.level is None or f.name in known)
-        return replace(self, encoder=self.encoder.keep(wanted))
+        return replace(self, known_encoder=self.encoder.keep(wanted))
 
     def with_columns(self, columns: Sequence[str]) -> Dataset:
         """Keep the features of the named columns; a categorical one stands for its indicators."""
@@ -105,12 +120,15 @@ class Dataset:
 
     def spread(self) -> Dataset:
         """Deal a small table out over the cores; a large one already is, and stays put."""
+        return replace(self, rows=self.dealt(self.rows, "lease_id"))
+
+    def dealt(self, derived: DataFrame, *keys: str) -> DataFrame:
+        """Deal rows derived from a small table out over the cores, keeping equal keys together."""
         cores = self.spark.sparkContext.defaultParallelism
         size = self.split.train_rows + self.split.test_rows
         if not _MIN_ROWS_PER_TASK < size <= cores * _SPREAD_ROWS_PER_CORE:
-            return self
-        tasks = min(cores, math.ceil(size / _MIN_ROWS_PER_TASK))
-        return replace(self, rows=self.rows.repartition(tasks, "lease_id"))
+            return derived
+        return derived.repartition(min(cores, math.ceil(size / _MIN_ROWS_PER_TASK)), *keys)
 
     def background_sample(self, size: int = SAMPLE_ROWS) -> DataFrame:
         """Draw the first test rows, against which predictions are explained."""

@@ -53,9 +53,25 @@ class Encoder:
 
     @classmethod
     def learn(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoder:
-        """Take the numeric columns, then an indicator for each level but a column's first."""
+        """Take the numeric columns, then an indicator for each level but a column's first.
+
+        Every level becomes a feature of its own. For very many, see ``level_effects``.
+        """
+        return cls.learn_if_narrow(rows, numeric, categorical, most_levels=None)
+
+    @classmethod
+    def learn_if_narrow(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        most_levels: int | None,
+    ) -> Encoder | None:
+        """Like ``learn``, but give None rather than fetch more than so many levels."""
         require_known([*numeric, *categorical], rows.columns)
-        levels = _levels(rows, categorical)
+        levels = _levels(rows, categorical, most_levels)
+        if levels is None:
+            return None
         indicators = (Feature(name, level) for name in categorical for level in levels[name][1:])
         return cls((*map(Feature, numeric), *indicators))
 
@@ -99,6 +115,15 @@ class Encoder:
         values = ", ".join(feature.sql for feature in self.features)
         return F.expr(f"cast(array({values}) AS array<double>)").alias("features")
 
+    def inputs(self) -> dict[str, Column]:
+        """Give the columns that the features read, reduced so that equal features have equal ones."""
+        columns = {feature.column: F.expr(name_sql(feature.column)) for feature in self.features}
+        for name, column in columns.items():
+            levels = [feature.level for feature in self.features if feature.column == name]
+            if None not in levels:
+                columns[name] = F.when(column.cast("string").isin(levels), column)
+        return columns
+
     def is_complete(self) -> Column:
         """Tell whether every numeric feature of a row is there and finite."""
         numeric = [name_sql(feature.column) for feature in self.features if feature.level is None]
@@ -135,12 +160,14 @@ def nonzero_features(
     return rows.selectExpr(*keys, stacked).where("feature_value != 0")
 
 
-def _levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def _levels(rows: DataFrame, columns: Sequence[str], most: int | None) -> dict[str, list] | None:
     if not columns:
         return {}
     values = ", ".join(f"string({name_sql(column)})" for column in columns)
     distinct = rows.selectExpr(f"posexplode(array({values}))").dropna().distinct()
-    found = sorted(distinct.collect())
+    found = sorted(distinct.collect() if most is None else distinct.take(most + 1))
+    if most is not None and len(found) > most:
+        return None
     return {
         column: [level for owner, level in found if owner == position]
         for position, column in enumerate(columns)

@@ -1,10 +1,10 @@
-"""Queries that estimate the rents of the extract with models saved from the model tables."""
+"""Queries that estimate the rents of the extract, and each property's premium."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.plans import scoring
+from rentframe.plans import premiums, scoring
 from rentframe.plans.enrichment import model_inputs
 from rentframe.queries.workspace import Workspace
 from rentframe.runtime import run_together
@@ -28,3 +28,9 @@ def score_leases_with_saved_model(spark: SparkSession, data_dir: str) -> DataFra
 def score_leases_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each extracted lease's rent with the forest loaded from its saved node table."""
     return _train_then_score(Workspace(spark, data_dir), scoring.FOREST)
+
+
+def project_rent_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how much dearer each project is at equal area and date, and test that."""
+    with Workspace(spark, data_dir) as work:
+        return premiums.rent_premiums(spark, *work.model_table_names())

@@ -5,6 +5,7 @@ import pytest
 
 from rentframe import schemas
 from rentframe.queries import (
+    estimates,
     features,
     feeds,
     leases,
@@ -17,7 +18,7 @@ from rentframe.queries import (
 )
 from tests.support import assert_same_rows
 
-MODULES = (features, feeds, leases, profiles, publishing, quartiles, streams, transit)
+MODULES = (estimates, features, feeds, leases, profiles, publishing, quartiles, streams, transit)
 STATED = [
     getattr(module, name) for module in MODULES for name in sql.names() if hasattr(module, name)
 ]
@@ -42,7 +43,10 @@ def test_query_equals_its_sql(run, select, query):
     assert_same_rows(run(query), select(query.__name__))
 
 
-@pytest.mark.parametrize("query", [features.build_model_tables, quartiles.rent_trend_report])
+@pytest.mark.parametrize(
+    "query",
+    [features.build_model_tables, quartiles.rent_trend_report, estimates.project_rent_premiums],
+)
 def test_salted_joins_and_ranged_quantiles_change_no_row(run, select, query):
     assert_same_rows(run(query, as_if_large=True), select(query.__name__))
 
