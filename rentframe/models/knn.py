@@ -11,11 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rentframe.functions.expressions import name_sql
 from rentframe.kernels.neighbour_means import running_means
 from rentframe.models.dataset import Dataset
 from rentframe.models.features import Encoder
 from rentframe.models.metrics import cross_validated_errors
 from rentframe.models.split import TEST
+from rentframe.operators.joins import lookup_join
 from rentframe.operators.neighbours import NeighbourIndex, nearest_in_order
 from rentframe.operators.rows import require_known
 
@@ -26,6 +28,7 @@ FOLDS = 10
 # Cross-validation scores within this fraction of the best tie with it.
 SCORE_TIE = 1e-9
 
+CURVES = 2
 _CURVE_BITS = 10
 
 
@@ -38,25 +41,38 @@ def index_training_rows(data: Dataset, k: int, folds: int | None = None) -> Neig
     return NeighbourIndex.build(members, k)
 
 
-def approximate_neighbours(data: Dataset, k: int = DEFAULT_K) -> DataFrame:
+def approximate_neighbours(
+    data: Dataset, k: int = DEFAULT_K, curves: int = CURVES, ranges: int | None = None
+) -> DataFrame:
     """Give each test lease of a scaled dataset, as ``lease_id``, similar training ``neighbours``.
 
-    Leases of different categories lie far apart, so they are ordered by category first, and then
-    along a Z-order curve through the numeric features.
+    Every further curve finds more of the true ones, at the cost of another search.
     """
-    numeric = [feature.sql for feature in data.encoder.features if feature.level is None]
-    steps = [f"bigint(greatest(least({value}, 1), 0) * {2**_CURVE_BITS - 1})" for value in numeric]
-    digits = (f"getbit({step}, {bit})" for bit in reversed(range(_CURVE_BITS)) for step in steps)
-    curve = F.expr(f"concat_ws('', {', '.join(digits) or 'NULL'})")
-    points = data.rows.withColumns(
+    points = data.rows.drop("draw_key").withColumns(
         {"id": F.col("lease_id"), "label": F.col("rent"), "is_query": F.col("split") == TEST}
     )
-    order = [*map(F.col, data.categorical), curve]
-    size = data.split.train_rows + data.split.test_rows
-    found = nearest_in_order(points, order, data.encoder.vector(), k, size)
+    orders = [_curve(data, number) for number in range(curves)]
+    found = nearest_in_order(
+        points.drop("split"), orders, data.encoder.vector(), k, data.split.train_rows, ranges
+    )
     return found.withColumnRenamed("id", "lease_id")
 
 
+def _curve(data: Dataset, number: int) -> Column:
+    """Order leases by their categories, which lie far apart, and then in Z-order of the numbers.
+
+    Each curve starts with another category and shifts the numbers, so it parts other neighbours.
+    """
+    scale, shift = 2 ** (_CURVE_BITS - 1) - 1, number / 3 % 1
+    numeric = [feature.sql for feature in data.encoder.features if feature.level is None]
+    steps = [f"bigint((greatest(least({value}, 1), 0) + {shift}D) * {scale})" for value in numeric]
+    digits = (f"getbit({step}, {bit})" for bit in reversed(range(_CURVE_BITS)) for step in steps)
+    turn = number % max(len(data.categorical), 1)
+    categories = (*data.categorical[turn:], *data.categorical[:turn])
+    texts = (F.expr(f"string({name_sql(name)})") for name in categories)
+    return F.array(*texts, F.expr(f"concat_ws('', {', '.join(digits) or 'NULL'})"))
+
+
 def neighbour_mean(weighting: str, neighbours: str = "neighbours") -> Column:
     """Average the neighbours' rents, equally or by inverse distance.
 
@@ -114,8 +130,8 @@ class KnnScore(NamedTuple):
 def cross_validate(data: Dataset, counts: Sequence[int], folds: int = FOLDS) -> list[KnnScore]:
     """Score every number of neighbours with both weightings, in the order that breaks ties.
 
-    One search serves the whole grid and all folds: each training row finds its nearest rows
-    outside its own fold once, and every smaller k is a prefix of that list.
+    One search serves the whole grid and all folds. Rows of a fold with equal features share it,
+    wherever they lie. It finds their nearest rows in other folds, and every smaller k is a prefix.
     """
     return _grid_scores(index_training_rows(data, max(counts), folds), data, counts, folds)
 
@@ -123,9 +139,10 @@ def cross_validate(data: Dataset, counts: Sequence[int], folds: int = FOLDS) ->
 def _grid_scores(
     index: NeighbourIndex, data: Dataset, counts: Sequence[int], folds: int
 ) -> list[KnnScore]:
-    queries = data.spread().train.select(
-        "rent", data.encoder.vector(), data.split.fold(folds).alias("fold")
-    )
+    key = data.encoder.inputs() | {"fold": data.split.fold(folds)}
+    rows, columns = data.train.withColumns(key), [name_sql(name) for name in key]
+    distinct = data.dealt(rows.select(columns), *columns).distinct()
+    queries = distinct.select(*columns, data.encoder.vector())
     counts = sorted(counts)
 
     def predictions(labels: pa.Array, distances: pa.Array) -> pa.Array:
@@ -133,7 +150,8 @@ def _grid_scores(
 
     grid = F.arrow_udf(predictions, "array<double>")("neighbours.label", "neighbours.distance")
     found = index.nearest(queries, other_folds=True)
-    errors = cross_validated_errors(found.select("fold", "rent", grid.alias("predictions")))
+    predicted = found.select(*columns, grid.alias("predictions"))
+    errors = cross_validated_errors(lookup_join(rows, predicted, list(key), "inner"))
     candidates = product(counts, WEIGHTINGS)
     return [KnnScore(*candidate, error) for candidate, error in zip(candidates, errors)]
 

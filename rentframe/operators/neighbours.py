@@ -24,6 +24,7 @@ from rentframe.functions.expressions import name_sql
 from rentframe.kernels.arrays import in_blocks, matrix, vector, whole
 from rentframe.kernels.nearest import BoxTree, Cell, Request, other_cells
 from rentframe.operators.joins import measured_bytes
+from rentframe.operators.ranking import with_running_total
 from rentframe.runtime import materialise, small_table
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,12 @@ QUERIES_PER_TASK = 50_000
 MAX_CELLS = 8192
 SAMPLE_PER_CELL = 32
 
+# A range is worth a task from this many members on. It also takes a share of its size from either
+# side, and at least so many members.
+MIN_RANGE_MEMBERS = 2000
+OVERLAP_SHARE = 1 / 8
+MIN_OVERLAP = 128
+
 
 class NeighbourIndex(ABC):
     """Members, arranged so that the ones near to each query can be found.
@@ -226,31 +233,61 @@ class _PartitionedIndex(NeighbourIndex):
 
 
 def nearest_in_order(
-    points: DataFrame, order: Sequence[Column], features: Column, k: int, size: int
+    points: DataFrame,
+    orders: Sequence[Column],
+    features: Column,
+    k: int,
+    n_members: int,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Give the ``id`` and approximate ``neighbours`` of the points that are marked ``is_query``.
 
-    Queries and members, ``size`` in all, are cut into even ranges of an ``order`` that keeps near
-    points together, and each range is searched on its own. That takes one shuffle, before the
-    ``features`` are even computed, and no index. Neighbours beyond a range's end are missed, and
-    the members must be spread like the queries.
+    Each of the ``orders`` should keep near points together. Along each, the members are cut into
+    even ranges that overlap, and a query searches the one in which it falls. Its k nearest over all
+    orders are kept (Zhang, Li and Jestes 2012, "Efficient parallel kNN joins for large data in
+    MapReduce"). No index is built, and nothing is collected. By default there are enough
+    ``ranges`` to use all cores and to bound a task's members.
     """
-    arrow_type = to_arrow_type(_neighbours_type(points))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(math.ceil(cores / len(orders)), n_members // MIN_RANGE_MEMBERS)
+    ranges = ranges or max(n_members // MEMBERS_PER_TASK + 1, worthwhile)
+    size = max(math.ceil(n_members / ranges), 1)
+    reach = f"if(is_query, 0, {max(round(size * OVERLAP_SHARE), MIN_OVERLAP, k)})"
+    first = f"greatest(running_total - 1 - {reach}, 0) div {size}"
+    last = f"least(greatest(running_total - 1 + {reach}, 0) div {size}, {ranges - 1})"
+
+    along = points.select("*", F.posexplode(F.array(*orders)).alias("_order", "_key"))
+    is_member = (~F.col("is_query")).cast("long")
+    placed = with_running_total(along, ["_order"], ["_key", F.xxhash64("id"), "id"], is_member)
+    dealt = (
+        placed.withColumn("_range", F.expr(f"explode(sequence({first}, {last}))"))
+        .selectExpr(*map(name_sql, points.columns), f"int(_order * {ranges} + _range) AS _task")
+        .repartitionById(len(orders) * ranges, "_task")
+        .sortWithinPartitions("is_query")
+        .select("id", "label", "is_query", features)
+    )
+    result_type = _neighbours_type(points)
+    arrow_type, block_rows = to_arrow_type(result_type), QUERIES_PER_TASK
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, size):
+        members, cell = [], None
+        for block in in_blocks(batches, block_rows):
             is_query = vector(block["is_query"])
-            queries, members = block.filter(is_query), block.filter(~is_query)
-            found = pa.array([[]] * len(queries), arrow_type)
-            if len(queries) and len(members):
-                found = Cell(members, k).answer(queries, Request(k))["neighbours"]
-            yield pa.record_batch({"id": whole(queries["id"]), "neighbours": whole(found)})
-
-    schema = StructType([points.schema["id"], StructField("neighbours", _neighbours_type(points))])
+            members += block.filter(~is_query).to_batches()
+            if len(queries := block.filter(is_query)):
+                found = pa.array([[]] * len(queries), arrow_type)
+                if any(map(len, members)):
+                    cell = cell or Cell(pa.Table.from_batches(members), k)
+                    found = cell.answer(queries, Request(k))["neighbours"]
+                yield pa.record_batch({"id": whole(queries["id"]), "neighbours": whole(found)})
+
+    schema = StructType([points.schema["id"], StructField("neighbours", result_type)])
+    distinct = "filter(found, (one, place) -> array_position(found.id, one.id) = place + 1)"
     return (
-        points.repartitionByRange(size // MEMBERS_PER_TASK + 1, *order, F.xxhash64("id"))
-        .select("id", "label", "is_query", features)
-        .mapInArrow(answer, schema)
+        dealt.mapInArrow(answer, schema)
+        .groupBy("id")
+        .agg(F.expr("sort_array(flatten(collect_list(neighbours))) AS found"))
+        .selectExpr("id", f"slice({distinct}, 1, {k}) AS neighbours")
     )
 
 

@@ -1,9 +1,16 @@
 """The nearest-neighbour queries agree with a search that compares all pairs."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from rentframe.models import knn
+from rentframe.models.dataset import Dataset
+from rentframe.operators.neighbours import NeighbourIndex
+from rentframe.plans.segments import standard_dataset
 from rentframe.queries import neighbours
+from rentframe.sources.tables import read_input
 from tests import plain_models as plain
 from tests.support import assert_ranked, assert_same_rows, grouped, pick
 
@@ -44,6 +51,39 @@ def test_approximate_comparables_are_mostly_true_ones(run, segments, comparables
         assert [row["distance"] for row in rows] == pytest.approx(true)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+@pytest.mark.parametrize("segment", ["landed", "nonlanded"])
+def test_six_ranges_keep_nine_in_ten_true_neighbours(spark, data_dir, scale, segment):
+    leases = read_input(spark, str(Path(data_dir).with_name(scale)), f"{segment}_data")
+    data = standard_dataset(segment, leases).scaled()
+    exact = knn.KnnModel.fit(data).with_neighbours(data.test, ["lease_id"])
+    reach = exact.selectExpr("lease_id", "element_at(neighbours, -1).distance + 1e-9 AS reach")
+    found = knn.approximate_neighbours(data, ranges=6).selectExpr("lease_id", "inline(neighbours)")
+    figures = found.join(reach, "lease_id").selectExpr("count(*)", "avg(int(distance <= reach))")
+    rows, hits = figures.first()
+    assert rows == 5 * data.split.test_rows and hits >= 0.9
+
+
+def test_ten_copies_of_a_table_cost_one_search_per_distinct_key(spark, segments, monkeypatch):
+    searches, nearest = [], NeighbourIndex.nearest
+
+    def counted(index, queries, **options):
+        searches.append(queries.count())
+        return nearest(index, queries, **options)
+
+    monkeypatch.setattr(NeighbourIndex, "nearest", counted)
+    numeric, names = plain.NUMERIC[:2], [*plain.NUMERIC[:2], "district_10", "district_15"]
+    originals = pick(segments["landed"].leases[:150], "rent", *numeric, "district", "property_type")
+    leases = [lease | {"lease_id": number} for number, lease in enumerate(originals * 10)]
+    data = Dataset.prepare(spark.createDataFrame(leases), numeric).scaled().with_features(names)
+    scores = knn.cross_validate(data, range(1, 4))
+
+    s = plain.segment_of(leases, numeric).only(names)
+    assert searches == [len(np.unique(np.column_stack([s.scaled[s.train], s.folds(10)]), axis=0))]
+    expected = plain.knn_grid(s, range(1, 4))[0]
+    assert {score[:2]: score.mean_mae for score in scores} == pytest.approx(expected)
+
+
 def test_knn_predictions(run, segments):
     expected = []
     for name, s in segments.items():
