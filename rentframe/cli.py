@@ -26,11 +26,13 @@ from rentframe.plans import (
     backtest,
     comparison,
     enrichment,
+    explanations,
     exports,
     forest_study,
     incremental,
     knn_study,
     linear_study,
+    premiums,
     refresh,
     scoring,
     warehouse,
@@ -89,6 +91,9 @@ JOBS = {
     "tuned-residuals": comparison.tuned_model_residuals,
     "ablate-features": ablation.feature_ablation_study,
     "backtest": backtest.backtest_rent_model,
+    "rent-premiums": premiums.rent_premiums,
+    "explain-models": explanations.explain_rent_models,
+    "explain-saved": explanations.explain_saved_model,
     "train": scoring.train_models,
     "score": scoring.score_tables,
     "stream-ingest": jobs.ingest_leases,

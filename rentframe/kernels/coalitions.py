@@ -39,7 +39,7 @@ def _sampled_coalitions(
 def _blends(
     row: np.ndarray, background: np.ndarray, budget: int | None, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Give the distinct blends of a row, and their weights.
+    """Give the distinct blends of a row with some background rows, and their summed weights.
 
     There is one weight per feature, then one towards the row's own prediction and one towards the
     mean prediction of the background.
@@ -63,16 +63,22 @@ def _blends(
     order = np.lexsort(points.T)
     points, weights = points[order], weights[order]
     firsts = np.flatnonzero(np.r_[True, (points[1:] != points[:-1]).any(axis=1)])
-    return points[firsts], np.add.reduceat(weights, firsts) / len(background)
+    return points[firsts], np.add.reduceat(weights, firsts)
 
 
 def blend_rows(
-    batches: Iterator[pa.RecordBatch], background: np.ndarray, budget: int | None, seed: int
+    batches: Iterator[pa.RecordBatch], size: int, budget: int | None, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each explained row into its blends, each with its non-zero ``weights`` by ``slot``."""
+    """Blend each explained row with its ``others``, from a background of ``size`` rows in all.
+
+    Every blend has its non-zero ``weights`` by ``slot``.
+    """
     for batch in batches:
-        for lease_id, row in zip(vector(batch["lease_id"]), matrix(batch["features"])):
+        explained = zip(vector(batch["lease_id"]), matrix(batch["features"]), batch["others"])
+        for lease_id, row, others in explained:
+            background = vector(others.values).reshape(-1, len(row))
             points, weights = _blends(row, background, budget, seed)
+            weights /= size
             blend, slot = np.nonzero(weights)
             shares = pa.StructArray.from_arrays([slot, weights[blend, slot]], ["slot", "weight"])
             yield pa.record_batch(

@@ -6,6 +6,7 @@ the explained row's values for them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -18,9 +19,10 @@ from rentframe.kernels import coalitions
 from rentframe.models.features import Encoder, per_feature
 from rentframe.models.linear import LinearModel
 from rentframe.models.split import SEED
+from rentframe.operators.joins import lookup_join
 
-# Every task holds the background, and the work grows with it.
-MAX_BACKGROUND_ROWS = 1000
+# An explained row meets the background in blocks of about this many rows.
+BLOCK_ROWS = 128
 
 # Attributions are kept to this many decimals, so the order in which Spark adds them can't show.
 _DECIMALS = 9
@@ -30,11 +32,13 @@ _BLEND_SCHEMA = (
 )
 
 
-def _background_matrix(background: DataFrame, encoder: Encoder) -> np.ndarray:
-    rows = background.select("lease_id", encoder.vector()).limit(MAX_BACKGROUND_ROWS + 1).collect()
-    if not 0 < len(rows) <= MAX_BACKGROUND_ROWS:
-        raise ValueError(f"the background must have from 1 to {MAX_BACKGROUND_ROWS} rows")
-    return np.array([row.features for row in sorted(rows)])
+def feature_means(background: DataFrame, encoder: Encoder) -> np.ndarray:
+    """Give the mean of each feature over a background table."""
+    means = (f"avg({feature.sql})" for feature in encoder.features)
+    size, *means = background.selectExpr("count(*)", *means).first()
+    if not size:
+        raise ValueError("the background must have a row")
+    return np.array(means)
 
 
 def shapley_values(
@@ -53,18 +57,21 @@ def shapley_values(
     The values are exact, at a cost that doubles with each feature in which a lease differs from a
     background row. Given ``sampled_coalitions``, they are instead estimated from about that many
     per pair of rows. Either way a lease's values add up to its prediction minus the base value.
+    Every lease meets every background row; ``explanation.explain`` is cheaper for many of those.
     """
-    blend = partial(
-        coalitions.blend_rows,
-        background=_background_matrix(background, encoder),
-        budget=sampled_coalitions,
-        seed=seed,
-    )
-    blends = (
+    if not (size := background.count()):
+        raise ValueError("the background must have a row")
+    count = math.ceil(size / BLOCK_ROWS)
+    others = F.sort_array(F.collect_list(F.struct("lease_id", encoder.vector())))["features"]
+    blocks = background.groupBy(F.pmod(F.xxhash64("lease_id"), count).alias("block"))
+    meetings = (
         explained.select("lease_id", encoder.vector())
+        .withColumn("block", F.expr(f"explode(sequence(0L, {count - 1}L))"))
         .repartition(explained.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(blend, _BLEND_SCHEMA)
     )
+    meetings = lookup_join(meetings, blocks.agg(F.flatten(others).alias("others")), ["block"], "inner")
+    blend = partial(coalitions.blend_rows, size=size, budget=sampled_coalitions, seed=seed)
+    blends = meetings.mapInArrow(blend, _BLEND_SCHEMA)
     totals = (
         predict(blends)
         .selectExpr("lease_id", "predicted", "inline(weights)")
@@ -87,7 +94,7 @@ def linear_shapley_values(
 ) -> DataFrame:
     """Give ``phi`` and ``base_value`` in closed form: coefficient times distance from the mean."""
     intercept, *slopes = model.coefficients
-    means = _background_matrix(background, model.encoder).mean(axis=0)
+    means = feature_means(background, model.encoder)
     values = {
         feature.name: f"{double_sql(slope)} * ({feature.sql} - {double_sql(mean)})"
         for feature, slope, mean in zip(model.encoder.features, slopes, means)

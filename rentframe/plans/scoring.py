@@ -57,15 +57,24 @@ def save_models(
     return per_segment(tables, train, schema, min_train_rows=0)
 
 
+def load_model(
+    spark: SparkSession, model_folder: str, kind: str, segment: str
+) -> Forest | LinearModel | None:
+    """Read a segment's saved model; None if none could be trained."""
+    reader = spark.read.schema(NODE_SCHEMA if kind == FOREST else TERM_SCHEMA)
+    saved = reader.parquet(model_path(model_folder, kind, segment)).collect()
+    if not saved:
+        return None
+    return Forest.from_nodes(saved) if kind == FOREST else LinearModel.from_terms(saved)
+
+
 def with_saved_prediction(
     leases: DataFrame, model_folder: str, kind: str, segment: str
 ) -> DataFrame:
     """Add the ``predicted`` rent by a segment's saved model; null if none could be trained."""
-    reader = leases.sparkSession.read.schema(NODE_SCHEMA if kind == FOREST else TERM_SCHEMA)
-    saved = reader.parquet(model_path(model_folder, kind, segment)).collect()
-    if not saved:
+    model = load_model(leases.sparkSession, model_folder, kind, segment)
+    if model is None:
         return leases.withColumn("predicted", F.lit(None).cast("double"))
-    model = Forest.from_nodes(saved) if kind == FOREST else LinearModel.from_terms(saved)
     return model.predict(leases)
 
 

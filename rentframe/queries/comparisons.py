@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.plans import ablation, backtest, comparison
+from rentframe.plans import ablation, backtest, comparison, explanations
 from rentframe.queries.workspace import Workspace
 
 
@@ -36,3 +36,9 @@ def backtest_rent_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every quarter with a log rent model trained on the twelve quarters before it."""
     with Workspace(spark, data_dir) as work:
         return backtest.backtest_rent_model(spark, *work.model_table_names())
+
+
+def explain_rent_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the log-linear and forest estimates of all held-out leases against all others."""
+    with Workspace(spark, data_dir) as work:
+        return explanations.explain_rent_models(spark, *work.model_table_names())

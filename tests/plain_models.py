@@ -165,3 +165,18 @@ def per_lease(name, segment, part=slice(None), **columns):
         | {column: np.asarray(values)[row].item() for column, values in columns.items()}
         for row, lease in enumerate(segment.leases[part])
     ]
+
+
+def product_shapley(own, others):
+    """Give the exact Shapley values of exp(sum of terms), against the terms of background rows.
+
+    That is the mean gain of a feature when every other one is present with a chance drawn from 0
+    to 1. The gain is a polynomial in that chance, which Gauss's rule integrates exactly.
+    """
+    own, others = np.exp(own), np.exp(others)
+    chances, weights = np.polynomial.legendre.leggauss(len(own) // 2 + 1)
+    phi = 0
+    for chance, weight in zip((chances + 1) / 2, weights / 2):
+        mixed = chance * own + (1 - chance) * others
+        phi += weight * ((own - others) * mixed.prod(axis=1, keepdims=True) / mixed).mean(axis=0)
+    return phi
