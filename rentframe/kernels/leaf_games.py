@@ -1,5 +1,4 @@
-"""Exact Shapley values of trees, leaf by leaf (Lundberg et al. 2020, "From local explanations to
-global understanding with explainable AI for trees").
+"""Exact Shapley values of trees against background rows, leaf by leaf (Lundberg et al. 2020).
 
 A leaf is a box with a few bounded sides. All that matters of a row is which of them it misses, a
 bit each. A blend reaches the leaf if it takes from the explained row every side that the background
@@ -21,6 +20,7 @@ from rentframe.kernels.trees import LEAF, Tree
 MOST_SIDES = 63
 
 _BLOCK_ROWS = 100_000
+_LEAVES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 21
 
 
@@ -61,8 +61,9 @@ def count_misses(
     """Count a partition's background rows by ``leaf`` and by the sides of it that they miss."""
     for block in in_blocks(batches, _BLOCK_ROWS):
         columns = matrix(block["features"]).T.copy()
-        for first in range(0, len(leaves), 256):
-            counted = [np.unique_counts(leaf.misses(columns)) for leaf in leaves[first : first + 256]]
+        for first in range(0, len(leaves), _LEAVES_AT_ONCE):
+            some = leaves[first : first + _LEAVES_AT_ONCE]
+            counted = [np.unique_counts(leaf.misses(columns)) for leaf in some]
             leaf = first + np.repeat(np.arange(len(counted)), [len(own[0]) for own in counted])
             yield pa.record_batch([leaf, *np.hstack(counted)], ["leaf", "misses", "n_rows"])
 

@@ -63,7 +63,8 @@ def explain(
     elif isinstance(model, LinearModel):
         attribute = partial(_of_sum, model)
     else:
-        return kernel_shapley_values(model.predict_vectors, encoder, explained, background, settings)
+        predict = model.predict_vectors
+        return kernel_shapley_values(predict, encoder, explained, background, settings)
 
     size, base = model.predict(background).selectExpr("count(*)", "avg(predicted)").first()
     if not size:
@@ -78,7 +79,8 @@ def explain(
 
 
 def _of_sum(model: LinearModel, rows: DataFrame, background: DataFrame, size: int) -> DataFrame:
-    terms = enumerate(zip(model.coefficients[1:], feature_means(background, model.encoder).tolist()))
+    means = feature_means(background, model.encoder).tolist()
+    terms = enumerate(zip(model.coefficients[1:], means))
     values = (slope * (F.col("features")[place] - mean) for place, (slope, mean) in terms)
     return rows.withColumn("phi", F.array(*values))
 

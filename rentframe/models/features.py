@@ -116,7 +116,7 @@ class Encoder:
         return F.expr(f"cast(array({values}) AS array<double>)").alias("features")
 
     def inputs(self) -> dict[str, Column]:
-        """Give the columns that the features read, reduced so that equal features have equal ones."""
+        """Give the columns that the features read, made equal wherever the features are."""
         columns = {feature.column: F.expr(name_sql(feature.column)) for feature in self.features}
         for name, column in columns.items():
             levels = [feature.level for feature in self.features if feature.column == name]

@@ -51,7 +51,8 @@ class KernelSettings:
     seed: int = SEED
 
     def __post_init__(self) -> None:
-        if self.coalitions < 0 or self.rows_per_coalition is not None and self.rows_per_coalition < 1:
+        rows = 1 if self.rows_per_coalition is None else self.rows_per_coalition
+        if self.coalitions < 0 or rows < 1:
             raise ValueError("coalitions must not be negative, and rows_per_coalition positive")
 
     def weight_table(self, width: int) -> WeightTable:

@@ -69,7 +69,8 @@ def shapley_values(
         .withColumn("block", F.expr(f"explode(sequence(0L, {count - 1}L))"))
         .repartition(explained.sparkSession.sparkContext.defaultParallelism)
     )
-    meetings = lookup_join(meetings, blocks.agg(F.flatten(others).alias("others")), ["block"], "inner")
+    blocks = blocks.agg(F.flatten(others).alias("others"))
+    meetings = lookup_join(meetings, blocks, ["block"], "inner")
     blend = partial(coalitions.blend_rows, size=size, budget=sampled_coalitions, seed=seed)
     blends = meetings.mapInArrow(blend, _BLEND_SCHEMA)
     totals = (

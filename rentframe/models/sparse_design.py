@@ -41,7 +41,7 @@ class SparseDesign:
         return F.struct(F.lit(category).alias("category"), F.array(*values).alias("values"))
 
     def level_sums(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Give each indicator's products with itself, ``n_rows``, and with some columns, ``sums``."""
+        """Give each indicator's products with itself, ``n_rows``, and with columns, ``sums``."""
         level = F.explode(F.array(*map(self.level, range(len(self.categories)))))
         sums = _vector(f"sum(dense[{place}])" for place in range(len(columns)))
         return (

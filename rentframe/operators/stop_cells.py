@@ -92,7 +92,9 @@ class NestedCells(StopCells):
             inner = [*entries[1:], positions]
             self._below = [self._filed(rows, level) for level, rows in enumerate(inner)]
 
-    def uncut_around(self, locations: DataFrame, margin: Column, stretch_sql: str = "1") -> DataFrame:
+    def uncut_around(
+        self, locations: DataFrame, margin: Column, stretch_sql: str = "1"
+    ) -> DataFrame:
         """Like ``around``, but with whole clusters wherever they lie on one side of every circle.
 
         ``margin`` is at most the degrees from a pair's stop position to the nearest circle's edge.

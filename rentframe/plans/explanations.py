@@ -51,7 +51,8 @@ def explain_rent_models(
         found = run_together(spark, *(partial(of, kind) for kind in models))
         return stack_labelled("model", dict(zip(models, found)))
 
-    return per_segment(named_tables(spark, landed_table, nonlanded_table), explanations, _EXPLANATIONS)
+    tables = named_tables(spark, landed_table, nonlanded_table)
+    return per_segment(tables, explanations, _EXPLANATIONS)
 
 
 def explain_saved_model(

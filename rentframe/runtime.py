@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RENAMES_AT_ONCE = 32
 
+_UNKNOWN_SIZE = 2**63 - 1
+
 # A reader holds a whole row group, and by default the writer first measures one after 100 rows.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 4 << 20,
@@ -183,7 +185,7 @@ def passing_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class Relay:
-    """Runs steps that each need only the result of the one before, and frees the rest as it goes."""
+    """Runs steps that each need only the last one's result, and frees the rest as it goes."""
 
     def __init__(self):
         self._latest: list[str] = []
@@ -203,6 +205,13 @@ class Relay:
         return result
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """Add up the sizes of the tables that a DataFrame reads, as far as Spark knows them."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     in_callers_job_group = inheritable_thread_target(spark)

@@ -47,7 +47,7 @@ def read_records(spark: SparkSession, folder: str, runaway_bytes: int = RUNAWAY_
         placed.where(~is_whole)
         .withColumn("part", F.expr(f"(byte_offset - start) div {int(runaway_bytes)}"))
         .groupBy("file_id", "file", "start", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("byte_offset", "runs_on", "record"))).alias("own"))
+        .agg(F.expr("sort_array(collect_list(struct(byte_offset, runs_on, record))) AS own"))
         .selectExpr(
             "file_id",
             "own[0].byte_offset",

@@ -42,7 +42,8 @@ def as_matrix(found) -> np.ndarray:
     """Give the values by lease and feature, having checked that they add up."""
     rows = sorted(found.collect(), key=lambda row: (row.lease_id, int(row.feature[1:])))
     leases = len({row.lease_id for row in rows})
-    phi, gap = np.array([(r.phi, r.predicted - r.base_value) for r in rows]).T.reshape(2, leases, -1)
+    figures = np.array([(row.phi, row.predicted - row.base_value) for row in rows])
+    phi, gap = figures.T.reshape(2, leases, -1)
     assert phi.sum(axis=1) == pytest.approx(gap[:, 0], abs=1e-6)
     return phi
 
@@ -64,7 +65,7 @@ def from_worths(worths: np.ndarray) -> list[float]:
 def enumerated(predict, explained: np.ndarray, background: np.ndarray) -> np.ndarray:
     width = explained.shape[1]
     coalitions = np.arange(2**width)[:, None] >> np.arange(width) & 1
-    worths = [[predict(np.where(c, row, background)).mean() for c in coalitions] for row in explained]
+    worths = [[predict(np.where(c, x, background)).mean() for c in coalitions] for x in explained]
     return np.array([from_worths(own) for own in worths])
 
 
@@ -107,8 +108,8 @@ def test_any_model_against_five_thousand_rows(spark):
 
 def test_forty_features_that_all_differ(spark):
     draw = np.random.default_rng(3)
-    background, explained, slopes = draw.random((5000, 40)), draw.random((3, 40)), draw.normal(size=40)
-    slopes = slopes / np.arange(2, 42) * 2
+    background, explained = draw.random((5000, 40)), draw.random((3, 40))
+    slopes = draw.normal(size=40) / np.arange(2, 42) * 2
     exact = np.array([product_shapley(row * slopes, background * slopes) for row in explained])
     tables = leases_of(spark, explained), leases_of(spark, background)
 

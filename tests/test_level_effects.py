@@ -60,7 +60,8 @@ def test_null_is_a_level_and_an_unseen_level_is_typical(spark):
     assert (fit.n_levels, fit.model.typical.coefficients) == (5, (300, 0, 0))
     assert np.isnan(fit.std_errors).all()
     new = [*rows, (5, 0.0, 900.0, 2024.0, "unseen", "a"), (6, 0.0, None, 2024.0, "a", None)]
-    predicted = [row.predicted for row in sorted(fit.model.predict(table(spark, LEASES, new)).collect())]
+    scored = fit.model.predict(table(spark, LEASES, new))
+    predicted = [row.predicted for row in sorted(scored.collect())]
     assert predicted == [100, 200, 300, 400, 500, 300, None]
     with pytest.raises(ValueError, match="projekt"):
         fit_level_effects(table(spark, LEASES, rows), SLOPES, [["projekt"]])

@@ -66,8 +66,8 @@ def test_an_expiry_may_stop_after_any_step_and_amid_a_deletion(spark, name):
 
 def test_a_failed_load_is_cleared_but_counts_as_no_version(spark, name):
     publish(spark, name, 1)
-    with pytest.raises(Exception, match="broken row"):
-        tables.replace_table(spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL"), name)
+    with pytest.raises(Exception, match="broken"):
+        tables.replace_table(spark.range(1).where("assert_true(id < 0, 'broken') IS NULL"), name)
     assert expire_versions(spark, name, keep=1).isEmpty()
     publish(spark, name, 2)
     expire_versions(spark, name, keep=2)
