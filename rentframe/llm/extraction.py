@@ -1,15 +1,13 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Articles are long lines with few tags. The ratios of a page's lines are smoothed, so that a short
-line profits from its neighbours, and split into a high and a low cluster. The high lines point to
-the article, which may be spread over many boxes; taking the region around all of them whole keeps
-its headings and short lines.
+line profits from its neighbours, and split into a high and a low cluster. The boxes that hold high
+lines are the content regions. Markup enters through the ratios: the text of a menu or an advert
+counts for nothing, and that of a block with a doubtful name for less.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,27 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.llm.corpus import whole_text
-from rentframe.llm.kernels.html_lines import HEADINGS, TEXT_BLOCKS, Block, Line, read_lines
+from rentframe.llm.kernels.html_lines import HEADINGS, Line, read_lines
+from rentframe.llm.kernels.page_furniture import find_furniture
+from rentframe.llm.kernels.page_regions import DensePage
 from rentframe.llm.kernels.words import bounded_batches
 
 SMOOTHING_LINES = 1.0
 BATCH_BYTES = 4 << 20
 
+# A doubtful name costs each line this much text: a notice's worth, but not a paragraph's.
+DOUBT_CHARS = 200
+
+# A link of more characters is a paragraph, not an entry of a menu.
+_ENTRY_CHARS = 120
+
 
 def extract_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES) -> DataFrame:
     """Give each row's ``page_id``, ``url`` and ``text``: its article without what surrounds it.
 
     Character references are decoded, white space becomes one space and blocks are joined by one.
     ``smoothing_lines`` is the standard deviation of the Gaussian. A page that is null, empty or
-    without an article has the empty text. Broken markup is read as far as it goes, pages of any
-    length are read whole, and repeated rows stay.
+    without an article has the empty text. Regions that tie in size are all kept. Broken markup is
+    read as far as it goes, pages of any length are read whole, repeated rows stay, and an empty
+    table gives an empty one.
     """
-    reach = int(np.ceil(3 * smoothing_lines))
-    gaussian = np.exp(-0.5 * (np.arange(-reach, reach + 1) / smoothing_lines) ** 2)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES, "html"):
-            texts = [_main_text(html, gaussian) for html in batch["html"].to_pylist()]
+            texts = [main_text(html, smoothing_lines) for html in batch["html"].to_pylist()]
             yield batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     rows = pages.select(
@@ -47,190 +52,72 @@ def extract_main_text(pages: DataFrame, smoothing_lines: float = SMOOTHING_LINES
     return rows.mapInArrow(extract, "page_id bigint, url string, text string")
 
 
-def _main_text(html: str, gaussian: np.ndarray) -> str:
+def main_text(html: str, smoothing_lines: float = SMOOTHING_LINES) -> str:
+    """Give the article of one page."""
     lines, blocks = read_lines(html)
-    prose = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
-    is_furniture = _furniture(blocks, prose) | _site_names(lines)
-    prose = prose * ~is_furniture
-    if not prose.any():
+    prose = np.array([_prose(line) for line in lines], int)
+    is_furniture, doubted = find_furniture(lines, blocks, prose)
+    counted = prose * ~is_furniture
+    for block in doubted:
+        counted[block.start : block.stop] -= DOUBT_CHARS
+    if not (counted > 0).any():
         return ""
 
-    ratios = prose / np.array([max(line.tags, 1) for line in lines])
-    smoothed = np.convolve(ratios, gaussian / gaussian.sum())[len(gaussian) // 2 :][: len(lines)]
-    is_dense = _high_cluster(np.log1p(smoothed))
-    start, stop = _region(lines, blocks, prose * is_dense, is_furniture)
-    return " ".join(
-        line.text
-        for place, line in enumerate(lines[start:stop], start)
-        if not is_furniture[place] and not _is_link(line, is_dense[place])
-    )
-
-
-def _furniture(blocks: list[Block], prose: np.ndarray) -> np.ndarray:
-    """Flag the lines that markup assigns to menus, adverts, comments and the like.
-
-    Whatever it is called, a block around most of the prose is a wrapper if it also holds the title,
-    or is a form that holds the menu. So is an article with the title, however short.
-    """
-    before = [0, *prose.cumsum().tolist()]
-    titles = [block.start for block in blocks if block.tag in ("h1", "main")]
-    menus = [block.start for block in blocks if block.tag == "nav"]
-
-    def holds(block: Block, places: list[int]) -> bool:
-        return bisect_left(places, block.start) < bisect_left(places, block.stop - 1)
-
-    def is_wrapper(block: Block) -> bool:
-        if 2 * (before[block.stop] - before[block.start]) <= before[-1]:
-            return block.tag in ("article", "main") and holds(block, titles)
-        return holds(block, titles) or (block.tag == "form" and holds(block, menus))
-
-    flags, covered = np.zeros(len(prose), bool), 0
-    for block in blocks:
-        if block.is_furniture and block.stop > covered and not is_wrapper(block):
-            flags[block.start : block.stop], covered = True, block.stop
-    return flags
+    tags = np.array([line.tags for line in lines])
+    is_dense = dense_lines(counted.clip(0), tags, smoothing_lines)
+    dense = counted.clip(0) * is_dense
+    # A doubted block stays if it is dense and lies in a region. It makes one only in an article.
+    for block in doubted:
+        own = slice(block.start, block.stop)
+        is_furniture[own] |= not dense[own].any()
+        dense[own] *= bool(block.article or block.main)
+    if not dense.any():
+        dense = prose * (is_dense & ~is_furniture)
+    if not dense.any():
+        return ""
 
+    is_menu, is_content = _menu_entries(lines, is_dense), np.zeros(len(lines), bool)
+    for start, stop in DensePage(lines, blocks, dense, is_furniture, is_menu).regions():
+        is_content[start:stop] = True
+    kept = [lines[n] for n in np.flatnonzero(is_content & ~is_furniture & ~is_menu)]
+    text = " ".join(line.text for line in kept)
+    # Beside menus, a few words without any sign of being an article are a notice.
+    is_marked = any(n.block.article or n.block.main or n.block.tag in HEADINGS for n in kept)
+    return text if is_marked or len(text) > DOUBT_CHARS or len(kept) == len(lines) else ""
 
-def _site_names(lines: list[Line]) -> np.ndarray:
-    """Flag each top heading that is only a link and precedes the heading of another block."""
-    flags = np.zeros(len(lines), bool)
-    for place, (line, following) in enumerate(zip(lines, lines[1:])):
-        if line.block.tag == "h1" and line.link_chars >= len(line.text):
-            is_apart = following.block.parent is not line.block.parent
-            flags[place] = is_apart and following.block.tag in HEADINGS
-    return flags
 
+def dense_lines(characters: np.ndarray, tags: np.ndarray, smoothing_lines: float) -> np.ndarray:
+    """Flag the lines whose smoothed ratio of characters to tags lies in the higher of two clusters.
 
-def _high_cluster(values: np.ndarray) -> np.ndarray:
-    """Split values in two by k-means, with the lower centre held at zero."""
+    The clusters are those of k-means on a logarithmic scale, with the lower centre held at zero.
+    """
+    reach = int(np.ceil(3 * smoothing_lines))
+    gaussian = np.exp(-0.5 * (np.arange(-reach, reach + 1) / smoothing_lines) ** 2)
+    smoothed = np.convolve(characters / np.maximum(tags, 1), gaussian / gaussian.sum())
+    values = np.log1p(smoothed[reach : reach + len(tags)])
     is_high = values >= values.max() / 2
     while (wider := values >= values[is_high].mean() / 2).sum() > is_high.sum():
         is_high = wider
     return is_high
 
 
-def _region(
-    lines: list[Line], blocks: list[Block], dense_prose: np.ndarray, is_furniture: np.ndarray
-) -> tuple[int, int]:
-    """Give the range of lines that holds every part of the article, and its title.
+def _is_paragraph(line: Line) -> bool:
+    return line.block.tag == "p" and len(line.text) > _ENTRY_CHARS
 
-    The container with most dense prose only locates the article. Its frame, the nearest block that
-    holds the title or is ``main``, is taken whole, whatever the boxes in it are called. A frame as
-    wide as the page doesn't tell where the article ends, so there the parts are joined one by one.
-    """
-    if not dense_prose.any():
-        return 0, len(lines)
-    containers, articles = {None: None}, {None: None}
-    for block in blocks:
-        containers[block] = containers[block.parent] if block.tag in TEXT_BLOCKS else block
-        articles[block] = block if block.tag == "article" else articles[block.parent]
-    titles = [n for n, line in enumerate(lines) if line.block.tag == "h1" and not is_furniture[n]]
-    titled = {containers[lines[title].block] for title in titles}
-    opening = {containers[line.block] for title in titles for line in lines[title + 1 : title + 2]}
-
-    votes = Counter()
-    for place in np.flatnonzero(dense_prose).tolist():
-        container = containers[lines[place].block]
-        signs = bool(articles[container]) + (container in titled) + (container in opening)
-        votes[container] += int(dense_prose[place]) * 2**signs
-    best = max(votes, key=votes.get)
-
-    core = frame = articles[best] or best
-    while frame.parent and frame.tag != "main":
-        if bisect_left(titles, frame.start) < bisect_left(titles, frame.stop):
-            break
-        frame = frame.parent
-    is_framed = frame.tag == "main" or frame.stop - frame.start < len(lines)
-    core = articles[frame] or (frame if is_framed and not articles[best] else core)
-
-    is_link = np.array([_is_link(*pair) for pair in zip(lines, dense_prose > 0)]) & ~is_furniture
-    start, stop = core.start, core.stop
-    if not articles[frame]:
-        is_heading = np.array([line.block.tag in HEADINGS for line in lines])
-        is_body = ~(is_furniture | is_link | is_heading)
-        while stop > (articles[best] or best).stop and not is_body[stop - 1]:
-            stop -= 1
-        body = dense_prose * is_body
-        for first, last in _other_parts(core, lines, blocks, containers, body, is_link, titles):
-            start, stop = min(start, first), max(stop, last)
-
-    title = max((place for place in titles if place < core.stop), default=start)
-    is_apart = is_link[title:start].any() and not (is_framed and title >= frame.start)
-    return start if is_apart else min(start, title), stop
-
-
-def _other_parts(
-    core: Block,
-    lines: list[Line],
-    blocks: list[Block],
-    containers: dict[Block, Block],
-    body: np.ndarray,
-    is_link: np.ndarray,
-    titles: list[int],
-) -> Iterator[tuple[int, int]]:
-    """Yield the ranges of lines outside ``core`` that continue its text.
-
-    Sibling sections and boxes of comparable ``body``, the dense prose, always do. Smaller boxes
-    have to follow without links in between, and to stand under the same title or be a run of
-    paragraphs beside the core. That leaves out unnamed footers and lists of readers' remarks.
+
+def _prose(line: Line) -> int:
+    return len(line.text) if _is_paragraph(line) else max(len(line.text) - line.link_chars, 0)
+
+
+def _menu_entries(lines: list[Line], is_dense: np.ndarray) -> np.ndarray:
+    """Flag the lines that are there for their links.
+
+    Amid dense prose or in an article, such a line must be nearly all link, and must either stand
+    beside another or loose in a box.
     """
-    before, links = [0, *body.cumsum().tolist()], [0, *is_link.cumsum().tolist()]
-
-    def size(block: Block) -> int:
-        return before[block.stop] - before[block.start]
-
-    wrappers, mains = {}, {None: None}
-    for block in blocks:
-        parent = block.parent
-        is_wrapped = parent and parent.tag != "main" and size(parent) == size(block)
-        wrappers[block] = wrappers[parent] if is_wrapped else block
-        mains[block] = block if block.tag == "main" else mains[parent]
-        if block.tag == core.tag == "section" and parent is core.parent:
-            if size(block) or links[block.start] == links[block.stop]:
-                yield block.start, block.stop
-
-    main, level = mains[core], wrappers[core].parent
-    bounds, boxes = main or blocks[0], defaultdict(list)
-    for place in (bounds.start + np.flatnonzero(body[bounds.start : bounds.stop])).tolist():
-        if not core.start <= place < core.stop:
-            boxes[containers[lines[place].block], place >= core.stop].append(place)
-
-    paragraph = size(core) / max(np.count_nonzero(body[core.start : core.stop]), 1)
-    title = max((place for place in titles if place < core.stop), default=-1)
-    heads_all = False
-    if 0 <= title < core.start and links[title] == links[core.start]:
-        title_box = containers[lines[title].block]
-        heads_all = title_box.stop >= core.stop or not size(title_box)
-    own_lines = Counter(containers[line.block] for line in lines)
-
-    def continues(box: Block, places: list[int], is_adjacent: bool) -> bool:
-        prose, wrapper = body[places].sum(), wrappers[box]
-        is_beside = level in (box, wrapper.parent)
-        if places[-1] < title:
-            has_title = bisect_left(titles, wrapper.start) < bisect_left(titles, places[-1])
-            return is_beside and has_title
-        is_twin = box.names and (box.tag, box.names) == (core.tag, core.names)
-        if 2 * prose >= size(core) or (is_beside and is_twin):
-            return True
-        is_run = is_beside and any(lines[place].block is not box for place in places)
-        is_long = own_lines[box] > 1 or prose >= paragraph
-        if heads_all and core.tag != "article":
-            return is_adjacent or (is_run and is_long)
-        return is_run and bool(main or (is_adjacent and is_long))
-
-    for is_after, edge in ((True, core.stop), (False, core.start)):
-        side = [(box, places) for (box, after), places in boxes.items() if after == is_after]
-        for box, places in side if is_after else reversed(side):
-            is_around = box.start <= core.start and core.stop <= box.stop
-            whole = wrappers[box].start, wrappers[box].stop
-            first, last = (places[0], places[-1] + 1) if is_around else whole
-            low, high = (edge, first) if is_after else (last, edge)
-            if continues(box, places, links[high] <= links[low] and before[high] <= before[low]):
-                edge = max(edge, last) if is_after else min(edge, first)
-                yield first, last
-
-
-def _is_link(line: Line, is_dense: bool) -> bool:
-    """Tell whether a line is there for its links. Amid dense prose it must be nearly all link."""
-    share = 0.8 if is_dense else 0.5
-    return line.block.tag not in HEADINGS and line.link_chars > share * len(line.text)
+    share = np.array([1 - _prose(line) / len(line.text) for line in lines])
+    share[[line.block.tag in HEADINGS for line in lines]] = 0
+    is_amid = is_dense | [line.block.article is not None for line in lines]
+    is_link = np.pad(share > np.where(is_amid, 0.8, 0.5), 1)
+    is_loose = [line.block.tag == "div" for line in lines]
+    return is_link[1:-1] & (~is_amid | is_link[:-2] | is_link[2:] | is_loose)

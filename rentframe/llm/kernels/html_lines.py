@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -20,6 +20,8 @@ BLOCKS = TEXT_BLOCKS | FURNITURE | set(
 UNSEEN = set(
     "title script style noscript template svg iframe object select textarea button".split()
 )
+# Unseen elements that the next block ends, on a page that lacks some of their end tags.
+_CONTROLS = {"button", "select", "svg", "object"}
 _INLINE_BOXES = {"span", "ins", "small"}
 _ENDED_BY = {
     "p": BLOCKS,
@@ -30,31 +32,37 @@ _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
-# Words in a class, id or role with which sites commonly mark what surrounds an article.
-_ADVERT_WORDS = r"ads?|advert\w*|sponsor\w*|promo\w*"
-_ADVERT_NAME = re.compile(rf"(?<![a-z])({_ADVERT_WORDS})(?![a-z])")
-_FURNITURE_NAME = re.compile(
-    rf"(?<![a-z])({_ADVERT_WORDS}|banner|nav|navbar|navigation|menu\w*|toolbar|topbar|pagination"
-    r"|breadcrumbs?|masthead|footer|contentinfo|copyright|sidebar|complementary|related|recommended"
-    r"|share|social|newsletter|subscribe|signup|cookie\w*|consent|notice|alert|popup|modal|dialog"
-    r"|comments?|commentlist|reply|replies)(?![a-z])"
-)
+# Words in a class, id or role with which sites commonly mark adverts.
+ADVERT_WORDS = r"ads?|adverts?|advertisements?|sponsor(?:ed)?|promos?"
+_ADVERT_NAME = re.compile(rf"(?<![a-z])({ADVERT_WORDS})(?![a-z])")
 # Names such as has-sidebar tell an element's state or topic, not what it is.
 _STATE_NAME = re.compile(r"(?<![a-z])(has|with|without|no|tag|category)[-_]\S*")
-_ARTICLE_NAME = re.compile(r"(?<![a-z])(article|entry|post|story)(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """A block element, which holds the lines from ``start`` up to ``stop``."""
+    """A block element, which holds the lines from ``start`` up to ``stop``.
+
+    Its ``box`` is the nearest block, itself included, that isn't a mere paragraph, list or heading.
+    ``article`` and ``main`` are likewise the nearest of those elements.
+    """
 
     tag: str
     parent: Block | None
     start: int
     stop: int = 0
     names: str = ""
-    is_furniture: bool = False
+    is_hidden: bool = False
+    box: Block = field(init=False, repr=False)
+    article: Block | None = field(init=False, repr=False)
+    main: Block | None = field(init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        parent = self.parent
+        self.box = parent.box if self.tag in TEXT_BLOCKS else self
+        self.article = self if self.tag == "article" else parent and parent.article
+        self.main = self if self.tag == "main" else parent and parent.main
 
 
 class Line(NamedTuple):
@@ -65,10 +73,18 @@ class Line(NamedTuple):
     tags: int
     block: Block
 
+    @property
+    def is_link(self) -> bool:
+        """Whether links make up most of the text."""
+        return 2 * self.link_chars > len(self.text)
+
 
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """Give a page's non-empty lines, and its blocks in the order in which they open."""
-    parser = _LineParser()
+    lower = html.lower()
+    opened = (tag for tag in _CONTROLS if f"<{tag}" in lower)
+    unclosed = {tag for tag in opened if lower.count(f"<{tag}") > lower.count(f"</{tag}")}
+    parser = _LineParser(unclosed)
     parser.feed(html)
     parser.close()
     return parser.lines, parser.blocks
@@ -85,21 +101,27 @@ def _is_hidden(attributes: dict) -> bool:
 
 
 class _LineParser(HTMLParser):
-    def __init__(self):
+    def __init__(self, unclosed_controls: set[str]):
         super().__init__(convert_charrefs=True)
+        self._cut = unclosed_controls
         self.lines: list[Line] = []
         self.blocks = [Block("", None, 0)]
         self._block, self._open = self.blocks[0], Counter()
         self._text: list[str] = []
         self._link_chars = self._tags = 0
-        self._in_link, self._unseen = False, None
+        self._in_link = False
+        # The unseen element that is being skipped, and the elements that are open within it.
+        self._unseen, self._inner = None, Counter()
         # The open inline boxes, counted from the outermost one that is hidden or an advert.
         self._muted = 0
 
     def handle_starttag(self, tag, attrs):
-        if self._unseen and tag != "body":
+        if self._unseen and tag != "body" and (tag not in BLOCKS or self._unseen not in self._cut):
+            self._inner[tag] += 1
             return
         self._unseen = tag if tag in UNSEEN else None
+        if self._unseen:
+            self._inner.clear()
         if tag in BLOCKS:
             self._end_line()
             while tag in _ENDED_BY.get(self._block.tag, ()):
@@ -117,8 +139,12 @@ class _LineParser(HTMLParser):
 
     def handle_endtag(self, tag):
         if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
-            return
+            ends_parent = not self._inner[tag] and self._open[tag]
+            if ends_parent or tag == self._unseen and not self._inner[tag]:
+                self._unseen = None
+            self._inner[tag] -= bool(self._inner[tag])
+            if not ends_parent:
+                return
         self._tags += 1
         if tag == "a":
             self._in_link = False
@@ -150,14 +176,9 @@ class _LineParser(HTMLParser):
             self._leave_block()
 
     def _enter_block(self, tag: str, attributes: dict) -> None:
-        block = Block(tag, self._block, len(self.lines), is_furniture=tag in FURNITURE)
+        block = Block(tag, self._block, len(self.lines))
         if attributes:
-            block.names = _names(attributes)
-            is_named = bool(_FURNITURE_NAME.search(block.names))
-            block.is_furniture |= is_named or _is_hidden(attributes)
-        if tag == "header" or "header" in block.names:
-            heads_article = _ARTICLE_NAME.search(f"{block.names} {block.parent.names}")
-            block.is_furniture |= not (heads_article or self._open["article"] or self._open["main"])
+            block.names, block.is_hidden = _names(attributes), _is_hidden(attributes)
         self._open[tag] += 1
         self.blocks.append(block)
         self._block = block

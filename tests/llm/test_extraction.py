@@ -1,12 +1,16 @@
 """The pages here are made up for the tests."""
 
 import html
+import math
+import random
 import re
+from statistics import fmean
 
+import numpy as np
 import pytest
 
-from rentframe.llm import queries
-from rentframe.llm.extraction import extract_main_text
+from rentframe.llm import extraction, queries
+from rentframe.llm.extraction import extract_main_text, main_text
 from tests.llm.support import pages, prose, rows_of, same_rows, sample
 
 FIRST, SECOND, THIRD, OTHER = prose(1, 60), prose(2, 900), prose(3, 25), prose(4, 22)
@@ -110,6 +114,122 @@ def test_an_article_split_over_boxes_comes_out_whole(spark, words):
     assert [name for name, text in zip(SPLIT_LAYOUTS, texts) if text != whole] == []
 
 
+A, B, C = (prose(seed, 60) for seed in (11, 12, 13))
+MENU, PA, PB, PC = f"<nav>{LINKS}</nav>", *(f"<p>{text}</p>" for text in (A, B, C))
+TOPICS = ["market-share", "related-work", "social-media", "cookie-dough", "menu-planning"]
+DISCUSSIONS = [
+    f"<section><h2>3 Comments</h2>{PC}{PC}{PC}</section>",
+    f"<h3>Leave a reply</h3>{PC}",
+    f'<div id="disqus_thread">{PC}{PC}{PC}</div>',
+    f'<div class="discussion">{PC}</div>',
+    f'<div class="comments-area"><article><h3>Ann</h3>{PC}{PC}{PC}</article></div>',
+]
+SAME_ARTICLE = [
+    *(f'<article><h1>T</h1>{PA}<section id="{name}">{PB}</section></article>' for name in TOPICS),
+    *(f"<main><h1>T</h1>{PA}{PB}{remarks}</main>" for remarks in DISCUSSIONS),
+    *(f"<main><article><h2>T</h2>{PA}{PB}</article>{remarks}</main>" for remarks in DISCUSSIONS),
+    f'<article><h1>T</h1>{PA}<section id="discussion">{PB}</section></article>',
+    f'<main><h1>T</h1><div class="post-body share-enabled">{PA}{PB}</div></main>',
+    f'<main><h1>T</h1>{PA}<div class="post-body comments-enabled">{PB}</div></main>',
+    f'<div class="content-sidebar-wrap"><article><h2>T</h2>{PA}{PB}</article></div>',
+    f'<form><div class="sidebar-left"><h2>T</h2>{PA}{PB}<div class="sidebar">{PC}</div></div>',
+    f"<form><div><h2>T</h2>{PA}{PB}</div></form>",
+    f"<div><button>Menu</div><article><h1>T</h1>{PA}{PB}</article>",
+    f"<article><h1>T</h1>{PA}<object data=x>{PB}</article>",
+    f"<article><h1>T</h1>{PA}<div><noscript><div>On</div>ly</div>{PB}</article>",
+    f"<article><h1>T</h1>{PA}<object><object>{PC}</object>{PC}</object>{PB}</article>",
+    f'<article><h1>T</h1><p><a href="/x">{A}</a></p><p><a href="/y">{B}</a></p></article>',
+    f'<article><h1>T</h1>{PA}<div class="ad-slot">{PC}</div>{PB}<aside>{PC}</aside></article>',
+    f'<div class="cookie-bar">{PC}</div><h1>T</h1>{PA}{PB}<div class="site-footer">{PC}</div>',
+    f'<div><h2>T</h2>{PA}{PB}</div><div class="newsletter-box">{PC}{PC}</div>',
+    f"""<main><article><h1>T</h1>{PA}{PB}</article>
+        <article><h2><a href="/next">Next</a></h2><p>{OTHER}</p></article></main>""",
+]
+
+
+@pytest.mark.parametrize("menu", ["", MENU])
+def test_names_and_broken_markup_neither_hide_the_article_nor_let_remarks_in(menu):
+    assert [page for page in SAME_ARTICLE if main_text(menu + page) != f"T {A} {B}"] == []
+
+
+def test_further_articles_short_topics_tables_and_linked_lines_stay():
+    table = '<table><tr class="header"><th>Year<th>Rent<tr><td><a href="/y">2024</a><td>9</table>'
+    topic = '<section id="related-work"><h2>Related work</h2><p>None.</p></section>'
+    cases = {
+        f"<main><article><h1>T</h1>{PA}</article><article><h1>2</h1>{PB}</article></main>": "2",
+        f"<div><article><h1>T</h1>{PA}</article></div><article><h1>2</h1>{PB}</article>": "2",
+        f"<div><h1>T</h1>{PA}</div><div><h1>2</h1>{PB}</div>": "2",
+        f"<article><h1>T</h1>{PA}{topic}{PB}</article>": "Related work None.",
+        f'<article><h1>T</h1>{PA}<h2 id="social-media">Social media</h2>{PB}': "Social media",
+        f'<div><h1>T</h1>{PA}<h2 id="market-share">Market share</h2>{PB}</div>': "Market share",
+        f"<article><h1>T</h1>{PA}{table}{PB}</article>": "Year Rent 2024 9",
+        f'<div><h1>T</h1>{PA}<table><tr class="header"><td>Year</table>{PB}</div>': "Year",
+        f'<div><h1>T</h1>{PA}<p><a href="/r">The full report</a></p>{PB}</div>': "The full report",
+    }
+    assert [main_text(MENU + page) for page in cases] == [f"T {A} {x} {B}" for x in cases.values()]
+
+
+@pytest.mark.parametrize(
+    "notice",
+    [
+        f"<div>We use cookies to improve this site. {A} <button>OK</button></div>",
+        f"<div><p>This website uses cookies.</p><p>{A}</p></div>",
+        f'<div class="cookie-notice"><h2>Your choice</h2>{PA}</div>',
+        f"<div>{OTHER}</div>",
+        f"<aside><h2>About us</h2>{PA}</aside><footer>{PB}</footer>",
+        "<form><p>Sign in to go on</p><p>Name <input></p></form>",
+    ],
+)
+def test_a_menu_and_a_notice_are_no_article(notice):
+    assert main_text(MENU + notice) == ""
+
+
+def plain_dense_lines(sources: list[str]) -> list[bool]:
+    """Restate ratio, smoothing and threshold for the source text of each line."""
+    ratios = [len(re.sub("<[^>]*>", "", source)) / source.count("<") for source in sources]
+    bell = {step: math.exp(-(step**2) / 2) for step in range(-3, 4)}
+    values = [
+        math.log1p(sum(bell.get(m - n, 0) * r for m, r in enumerate(ratios)) / sum(bell.values()))
+        for n in range(len(ratios))
+    ]
+    centre = max(values)
+    for _ in values:
+        centre = fmean(value for value in values if value >= centre / 2)
+    return [value >= centre / 2 for value in values]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_regions_are_the_boxes_that_plain_clustering_selects(seed):
+    chance, boxes = random.Random(seed), []
+    for number in range(12):
+        words = [prose(seed + number, chance.choice([1, 3, 9, 80])) for _ in range(3)]
+        marked = "<p>" + "<b></b>" * chance.choice([0, 2, 30])
+        title = f"</article><article><h1>{number}</h1>"
+        boxes.append([title, *(f"{marked}{text}</p>" for text in words)])
+    sources = [line for box in boxes for line in box]
+    is_dense = np.reshape(plain_dense_lines(sources), (len(boxes), -1))[:, 1:].any(axis=1)
+    kept = " ".join(line for box, dense in zip(boxes, is_dense) if dense for line in box)
+    assert main_text("".join(sources)) == re.sub("<[^>]*>", "", kept)
+
+
+def test_without_the_clustering_an_unnamed_calendar_would_be_kept(monkeypatch):
+    calendar = "<div>" + "<p><span><b>Monday</b> <i>12</i></span></p>" * 200 + "</div>"
+    page = f"<div><h2>T</h2>{PA}{PB}</div>{LINKS}{calendar}"
+    assert main_text(page) == f"T {A} {B}"
+    monkeypatch.setattr(extraction, "dense_lines", lambda counts, *_: np.ones(len(counts), bool))
+    assert "Monday" in main_text(page)
+
+
+def test_no_tag_soup_is_too_broken_to_read():
+    chance = random.Random(1)
+    tags = "div p h1 h2 article main section nav form button object a li td header aside".split()
+    parts = [form % tag for tag in tags for form in ("<%s>", "</%s>", '<%s class="share-x" href>')]
+    parts += [A, OTHER, "word", "3 Comments", "We use cookies", LINKS] * 4
+    for _ in range(3000):
+        text = main_text("".join(chance.choices(parts, k=chance.randrange(25))))
+        assert text == " ".join(text.split()) and "<" not in text
+
+
 def test_references_white_space_and_inline_markup(spark):
     page = "<p> Fish&nbsp;&amp;\n\t<b>chi</b>ps&#33;<br>See <a href=x>&lt;this&gt;</a>, R&D</p>"
     assert extract(spark, [page]) == ["Fish & chips! See <this>, R&D"]
