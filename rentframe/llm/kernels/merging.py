@@ -1,18 +1,28 @@
-"""Byte-pair merging of many pre-tokens at once."""
+"""Byte-pair merging of many pre-tokens at once.
+
+Merging in lockstep costs the square of a sequence's length, so a pre-token is covered by short
+windows that overlap. Tokens are a text's encoding exactly if every two neighbours are the encoding
+of their own text. So where two windows agree on a token, theirs can be joined without any error.
+"""
 
 from __future__ import annotations
 
-import heapq
+from bisect import bisect_left
+from collections.abc import Callable
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from rentframe.llm.kernels.ragged import offsets_of
+from rentframe.llm.kernels.ragged import bounded_slices, offsets_of, owners_of, ranges
 
 NO_MERGE = np.iinfo(np.int32).max
 
-# Merging in lockstep costs the square of a pre-token's length; longer ones go through a heap.
-LOCKSTEP_SYMBOLS = 256
+WINDOW_STRIDE = 40
+WINDOW_OVERLAP = 24
+
+_SYMBOLS_AT_ONCE = 1 << 16
 
 
 class MergeRules(NamedTuple):
@@ -33,53 +43,72 @@ class MergeRules(NamedTuple):
 
 
 def surviving_symbols(symbols: np.ndarray, offsets: np.ndarray, rules: MergeRules) -> np.ndarray:
-    """Count the symbols that are left of each non-empty pre-token when no pair can merge.
+    """Count the symbols that are left of each non-empty pre-token when no pair can merge."""
+    lengths = np.diff(offsets)
+    windows = np.maximum(lengths - WINDOW_OVERLAP - 1, 0) // WINDOW_STRIDE + 1
+    owner, start = owners_of(windows), ranges(0, windows) * WINDOW_STRIDE
+    size = np.minimum(lengths[owner] - start, WINDOW_STRIDE + WINDOW_OVERLAP)
+    survivors, placed = [], offsets_of(size)
+    for part in bounded_slices(size, _SYMBOLS_AT_ONCE):
+        covered = symbols[ranges(offsets[owner[part]] + start[part], size[part])]
+        survivors.append(placed[part.start] + _merge(covered, size[part], rules))
+    edges = np.concatenate([*survivors, placed[-1:]])
+    bounds, firsts = np.searchsorted(edges, placed), offsets_of(windows)
+
+    @cache
+    def alone(content: bytes) -> np.ndarray:
+        window = np.frombuffer(content, symbols.dtype).copy()
+        return np.append(_merge(window, np.array([len(window)]), rules), len(window))
+
+    counts, shift = np.diff(bounds)[firsts[:-1]], start - placed[:-1]
+    for long in np.flatnonzero(windows > 1):
+        own = range(firsts[long], firsts[long + 1])
+        tokens = [(edges[bounds[n] : bounds[n + 1] + 1] + shift[n]).tolist() for n in own]
+        counts[long] = len(_joined(tokens, symbols[offsets[long] :], alone)) - 1
+    return counts
+
+
+def _merge(symbols: np.ndarray, lengths: np.ndarray, rules: MergeRules) -> np.ndarray:
+    """Give the places at which the tokens of some sequences begin. The symbols are used up.
 
-    In every step, all unfinished pre-tokens apply their lowest-ranked pair, the leftmost of equals.
+    In every step, all unfinished sequences apply their lowest-ranked pair, the leftmost of equals.
     """
-    counts = np.diff(offsets)
-    in_lockstep = counts <= LOCKSTEP_SYMBOLS
-    active, lengths = np.flatnonzero(in_lockstep), counts[in_lockstep]
-    short = symbols[np.repeat(in_lockstep, counts)]
-    for long in np.flatnonzero(~in_lockstep):
-        counts[long] = _merge_alone(symbols[offsets[long] : offsets[long + 1]], rules)
-
-    symbols = short
+    survives, origin = np.ones(len(symbols), bool), np.arange(len(symbols), dtype=np.int32)
     rank, merged = rules.look_up(symbols, np.roll(symbols, -1))
-    while len(active):
+    order = rank << 32 | origin
+    while len(lengths):
         offsets = offsets_of(lengths)
-        rank[offsets[1:] - 1] = NO_MERGE
-        best = np.minimum.reduceat(rank << 32 | np.arange(len(rank)), offsets[:-1])
+        order[offsets[1:] - 1] = NO_MERGE << 32
+        best = np.minimum.reduceat(order, offsets[:-1])
         merges = best >> 32 < NO_MERGE
-        place = best[merges] & 0xFFFFFFFF
-
-        symbols[place] = made = merged[place]
-        rank[place - 1], merged[place - 1] = rules.look_up(symbols[place - 1], made)
-        rank[place], merged[place] = rules.look_up(made, symbols.take(place + 2, mode="clip"))
+        left = best[merges].astype(np.int32)
+        place = np.searchsorted(origin, left)
+
+        symbols[left], survives[origin[place + 1]] = merged[left], False
+        for first, second in ((place - 1, place), (place, place + 2)):
+            one, other = origin[first], origin.take(second, mode="clip")
+            rank, merged[one] = rules.look_up(symbols[one], symbols[other])
+            order[first] = rank << 32 | one
         keep = np.repeat(merges, lengths)
         keep[place + 1] = False
-        keep = np.flatnonzero(keep)
-        symbols, rank, merged = symbols[keep], rank[keep], merged[keep]
-        active, lengths = active[merges], lengths[merges] - 1
-        counts[active] = lengths
-    return counts
+        origin, order, lengths = origin[keep], order[keep], lengths[merges] - 1
+    return np.flatnonzero(survives)
 
 
-def _merge_alone(symbols: np.ndarray, rules: MergeRules) -> int:
-    ranks, merged = rules.look_up(symbols[:-1], symbols[1:])
-    symbols, size = symbols.tolist(), len(symbols)
-    queue = sorted(zip(ranks.tolist(), range(size), symbols, symbols[1:], merged.tolist()))
-    before, after, count = list(range(-1, size)), list(range(1, size + 1)), size
-    while queue and queue[0][0] < NO_MERGE:
-        _, place, left, right, made = heapq.heappop(queue)
-        gone = after[place]
-        if gone == size or (symbols[place], symbols[gone]) != (left, right):
-            continue
-        symbols[place], symbols[gone], count = made, None, count - 1
-        after[place], before[after[gone]] = after[gone], place
-        for first, second in ((before[place], place), (place, after[place])):
-            if first >= 0 and second < size:
-                pair = symbols[first], symbols[second]
-                rank, made = map(int, rules.look_up(*pair))
-                heapq.heappush(queue, (rank, first, *pair, made))
-    return count
+def _joined(
+    windows: list[list[int]], symbols: np.ndarray, alone: Callable[[bytes], np.ndarray]
+) -> list[int]:
+    """Join the token edges of a pre-token's windows.
+
+    In periodic text a window may be out of step with the tokens so far. It is then merged again
+    from one of their edges, further back each time.
+    """
+    edges = windows[0]
+    for later in windows[1:]:
+        place = bisect_left(edges, later[0])
+        while later[0] and not (shared := set(pairwise(edges[place:])) & set(pairwise(later))):
+            place = max(2 * place - len(edges), 0)
+            later = (edges[place] + alone(symbols[edges[place] : later[-1]].tobytes())).tolist()
+        seam = later[0] and min(shared)[0]
+        edges[bisect_left(edges, seam) :] = later[later.index(seam) :]
+    return edges

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
 
     ``model`` is a SentencePiece BPE model with byte fallback that leaves text as it is, apart from
     a leading space; another kind is refused. Special strings in a text are ordinary text. Null and
-    empty texts have no tokens, long ones are counted whole, and repeated rows are all counted.
+    empty texts have no tokens, long ones are counted whole, repeated rows are all counted, and an
+    empty table gives an empty one.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(_read_model(model))
 
@@ -47,7 +49,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def _read_model(model: bytes) -> tuple[np.ndarray, ...]:
-    """Give each code point's symbol, or 0, followed by the arrays of the ``MergeRules``."""
+    """Give the byte pairs that no piece spans, each code point's symbol, and the ``MergeRules``."""
     library = SentencePieceProcessor(model_proto=model)
     special = (library.is_unknown, library.is_control, library.is_byte, library.is_unused)
     ids = [i for i in range(len(library)) if not any(is_kind(i) for is_kind in special)]
@@ -55,29 +57,35 @@ def _read_model(model: bytes) -> tuple[np.ndarray, ...]:
     ranks = np.unique([-library.get_score(i) for i in ids], return_inverse=True)[1].tolist()
 
     characters = np.zeros(sys.maxunicode + 1, np.int32)
+    # Indexed by the second byte and then the first. No character is ever cut in two.
+    is_gap = np.ones((256, 256), bool)
+    is_gap[0x80:0xC0] = False
     rules = [(np.iinfo(np.int64).max, NO_MERGE, 0)]
     for (piece, symbol), rank in zip(symbols.items(), ranks):
+        for first, second in pairwise(piece.encode()):
+            is_gap[second, first] = False
         if len(piece) == 1:
             characters[ord(piece)] = symbol
         for cut in range(1, len(piece)):
             if piece[:cut] in symbols and piece[cut:] in symbols:
                 rules.append((symbols[piece[:cut]] << 32 | symbols[piece[cut:]], rank, symbol))
-    vocabulary = (characters, *np.array(sorted(rules)).T.copy())
+    vocabulary = (is_gap.ravel(), characters, *np.array(sorted(rules)).T.copy())
 
-    spans_words = any(" " in piece.lstrip(" ") for piece in symbols)
     expected = [len(library.encode(probe)) for probe in _PROBES]
-    if spans_words or _count(pa.array(_PROBES), *vocabulary).tolist() != expected:
+    if _count(pa.array(_PROBES), *vocabulary).tolist() != expected:
         raise ValueError("only BPE models with byte fallback and no normalisation are supported")
     return vocabulary
 
 
-def _count(texts: pa.Array, characters: np.ndarray, *rules: np.ndarray) -> np.ndarray:
-    """Count per text. No piece has a space after another character, so pre-tokens begin there."""
+def _count(
+    texts: pa.Array, is_gap: np.ndarray, characters: np.ndarray, *rules: np.ndarray
+) -> np.ndarray:
+    """Count per text. A pre-token begins between any two bytes that no piece holds in a row."""
     prefix = pc.if_else(pc.equal(texts, ""), "", " ").cast(texts.type)
     spaced = pc.replace_substring(texts, _SPACE_MARK, " ")
     data, offsets = to_bytes(pc.binary_join_element_wise(prefix, spaced, pa.scalar("", texts.type)))
-    begins = np.append(data == ord(" "), True)
-    begins[1:] &= ~begins[:-1]
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = is_gap[data[1:].astype(np.uint16) << 8 | data[:-1]]
     begins[offsets] = True
     starts = np.flatnonzero(begins)
     pre_tokens = from_bytes(data, starts).dictionary_encode()

@@ -1,10 +1,12 @@
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from rentframe.llm import queries, token_counts
 from rentframe.llm.corpus import read_tokenizer
+from rentframe.llm.kernels import merging
 from rentframe.llm.token_counts import count_tokens
 from tests.llm.support import awkward_corpus, documents, prose, rows_of, same_rows, sample
 
@@ -34,6 +36,19 @@ def test_counts_equal_the_librarys_on_awkward_and_random_texts(spark, monkeypatc
     same_rows(rows_of(count_tokens(documents(spark, rows), model)), by_library(model, rows))
 
 
+@pytest.mark.parametrize("stride, overlap", [(40, 24), (5, 2)])
+def test_texts_without_spaces_are_merged_in_windows(monkeypatch, model, stride, overlap):
+    monkeypatch.setattr(merging, "WINDOW_STRIDE", stride)
+    monkeypatch.setattr(merging, "WINDOW_OVERLAP", overlap)
+    chance = random.Random(2)
+    units = ["a", "=", " ", "-", "*", "ab", "the", "ing", "é", "aab", "0", "tion"]
+    texts = [start + unit * 700 + "z" for unit in units for start in ("", "x", "the")]
+    texts += ["".join(chance.choices("acgt", k=3000)), prose(1, 900).replace(" ", "\n")]
+    texts += ["".join(chance.choice(units) * chance.randrange(60) for _ in range(40))]
+    counts = token_counts._count(pa.array(texts), *token_counts._read_model(model))
+    assert counts.tolist() == [row["n_tokens"] for row in by_library(model, enumerate(texts))]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_any_text(spark, model, rows):
     same_rows(rows_of(count_tokens(documents(spark, rows), model)), by_library(model, rows))
