@@ -34,21 +34,51 @@ def document_frequencies(texts: pa.Array, is_toxic: np.ndarray) -> Iterator[pa.R
         yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
 
 
-def cue_strengths(texts: pa.Array, cues: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give the sparse matrix of texts by ``cues`` as rows, columns and values, row by row.
+class CueOccurrences:
+    """Where in a batch of texts some cues occur."""
 
-    A cue counts less with each repetition, and less in a long text, where it may occur by chance.
-    """
-    words = _words(texts)
-    lengths = np.diff(words.offsets)
-    doc, pairs = owners_of(lengths), []
-    for terms in _terms(words):
-        cue = pc.index_in(terms, cues).fill_null(-1).to_numpy()[words.ids]
-        found = np.flatnonzero(cue >= 0)
-        pairs.append(doc[found] << 32 | cue[found])
-    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    doc, cue = pairs >> 32, pairs & 0xFFFFFFFF
-    return doc, cue, np.sqrt(counts) / (1 + lengths[doc] / _SHORT_TEXT_WORDS) ** _LENGTH_DAMPING
+    def __init__(self, texts: pa.Array, cues: pa.Array):
+        words, places, found = _words(texts), [], []
+        for terms in _terms(words):
+            cue = pc.index_in(terms, cues).fill_null(-1).to_numpy()[words.ids]
+            places.append(np.flatnonzero(cue >= 0))
+            found.append(cue[places[-1]])
+        self._offsets, self._lengths = words.offsets, np.diff(words.offsets)
+        self._place, self._cue = np.concatenate(places), np.concatenate(found)
+        self._doc = self._doc_at(self._place)
+
+    def strengths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the sparse matrix of whole texts by cues as rows, columns and values, row by row."""
+        pairs, counts = np.unique_counts(self._doc << 32 | self._cue)
+        return pairs >> 32, pairs & 0xFFFFFFFF, _strength(counts, self._lengths[pairs >> 32])
+
+    def highest_sums(self, weights: np.ndarray, window_words: int) -> np.ndarray:
+        """Give each text's highest sum of weighted strengths, over the whole and over its windows.
+
+        Windows have ``window_words`` or twice, four times, ... as many, and overlap by half.
+        """
+        doc, cue, strength = self.strengths()
+        best = np.bincount(doc, weights[cue] * strength, len(self._lengths)).astype(float)
+        chosen, size = np.arange(len(self._doc)), window_words
+        while len(chosen := chosen[self._lengths[self._doc[chosen]] > size]):
+            place, origin = self._place[chosen], self._offsets[self._doc[chosen]]
+            for shift in (0, size // 2):
+                start = np.maximum(place - (place - origin + shift) % size, origin)
+                pairs, counts = np.unique_counts(start << 32 | self._cue[chosen])
+                firsts = np.flatnonzero(begins_run(pairs >> 32))
+                terms = weights[pairs & 0xFFFFFFFF] * _strength(counts, size)
+                sums = np.add.reduceat(terms, firsts)
+                np.maximum.at(best, self._doc_at(pairs[firsts] >> 32), sums)
+            size *= 2
+        return best
+
+    def _doc_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._offsets, places, "right") - 1
+
+
+def _strength(counts: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+    """A cue counts less with each repetition, and less among many words, as it may be chance."""
+    return np.sqrt(counts) / (1 + words / _SHORT_TEXT_WORDS) ** _LENGTH_DAMPING
 
 
 def _words(texts: pa.Array) -> Words:

@@ -2,6 +2,7 @@
 
 It is a sparse logistic regression on words and stems, with counterfactual logit pairing (Garg et
 al., 2019): swapping the identity terms of a labelled sentence should leave its score as it is.
+A text scores as high as its worst passage, so clean text around abuse doesn't hide it.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ from pyspark.sql.types import StructType
 from rentframe.llm.corpus import whole_text
 from rentframe.llm.identity_terms import IDENTITY_GROUPS, counterfactual_pairs
 from rentframe.llm.kernels.ragged import as_lists, number_keys, run_offsets
-from rentframe.llm.kernels.terms import cue_strengths, document_frequencies
+from rentframe.llm.kernels.terms import CueOccurrences, document_frequencies
 from rentframe.llm.kernels.words import bounded_batches
 from rentframe.runtime import stored
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
-MAX_CUES = 20_000
+WINDOW_WORDS = 128
 BATCH_BYTES = 4 << 20
 
 # A term is a cue if its G statistic for occurring in toxic texts is significant at 0.1%.
@@ -41,32 +42,37 @@ _EXAMPLES = StructType().add("label", "double").add("features", VectorUDT())
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each cue, and the log-odds of a text that has none."""
+    """The weight of each cue, and the log-odds of a text that has none.
+
+    A text is judged whole and in overlapping passages of ``window_words`` and more.
+    """
 
     weights: dict[str, float]
     intercept: float
+    window_words: int = WINDOW_WORDS
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Give each row's ``doc_id`` and ``score``, the probability that its whole text is toxic.
+        """Give each row's ``doc_id`` and ``score``, the probability that its text is toxic.
 
-        Only the text counts. Null and empty texts score like any other text without cues.
+        Only the text counts. Null and empty texts score like any other text without cues. Long ones
+        are read whole, repeated rows are all scored, and an empty table gives an empty one.
         """
         return docs.select("doc_id", self._score().alias("score"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Keep the rows that score below ``threshold``."""
+        """Keep the rows, repeated ones too, whose ``score`` is below ``threshold``."""
         return docs.where(self._score() < threshold)
 
     def _score(self) -> Column:
         cues, intercept = pa.array(list(self.weights), pa.string()), self.intercept
-        weights = np.array(list(self.weights.values()))
+        weights, window_words = np.array(list(self.weights.values())), self.window_words
 
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             logits = [np.zeros(0)]
             for batch in bounded_batches([pa.record_batch({"text": texts})], BATCH_BYTES):
-                doc, cue, strength = cue_strengths(batch["text"], cues)
-                logits.append(intercept + np.bincount(doc, weights[cue] * strength, len(batch)))
+                found = CueOccurrences(batch["text"], cues)
+                logits.append(intercept + found.highest_sums(weights, window_words))
             return pa.array(np.exp(-np.logaddexp(0, -np.concatenate(logits))))
 
         return probability(whole_text())
@@ -85,8 +91,8 @@ def train_toxicity_model(
     much all counterfactual pairs together count against all examples; 0 turns the pairing off.
     The corpus is read once, to pick out the examples.
 
-    Null ids and labels are ignored, and of conflicting labels the toxic one holds. Without any
-    example, every text scores 0.5.
+    Null ids and labels are ignored, and of conflicting labels the toxic one holds. Every row of a
+    repeated id is an example. Without any example, every text scores 0.5.
     """
     chosen = stored(
         labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -110,7 +116,7 @@ def train_toxicity_model(
 
 
 def _select_cues(examples: DataFrame) -> pa.Table:
-    """Give the ``MAX_CUES`` terms with the best evidence of marking toxic texts, and how surely."""
+    """Give all terms of the examples that significantly mark toxic texts, and how surely."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
@@ -130,7 +136,6 @@ def _select_cues(examples: DataFrame) -> pa.Table:
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .where((toxic * all_clean > clean * all_toxic) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
-        .limit(MAX_CUES)
         .select("term", toxic / (toxic + clean + 2))
         .toArrow()
     )
@@ -147,7 +152,8 @@ def _labelled_vectors(examples: DataFrame, cues: pa.Array, scale: np.ndarray) ->
         for batch in bounded_batches(batches, BATCH_BYTES):
             rows = len(batch)
             ones = np.arange(rows), np.full(rows, len(cues)), np.ones(rows)
-            features = _summed_vectors([cue_strengths(batch["text"], cues), ones], scale)
+            strengths = CueOccurrences(batch["text"], cues).strengths()
+            features = _summed_vectors([strengths, ones], scale)
             yield pa.record_batch({"label": batch["label"], "features": features})
 
     return examples.mapInArrow(vectors, _EXAMPLES)
@@ -162,8 +168,8 @@ def _difference_vectors(pairs: DataFrame, cues: pa.Array, scale: np.ndarray) ->
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES, "sentence"):
-            pair, cue, strength = cue_strengths(batch["swapped"], cues)
-            parts = [cue_strengths(batch["sentence"], cues), (pair, cue, -strength)]
+            pair, cue, strength = CueOccurrences(batch["swapped"], cues).strengths()
+            parts = [CueOccurrences(batch["sentence"], cues).strengths(), (pair, cue, -strength)]
             changes = _summed_vectors(parts, scale)
             for label in (0.0, 1.0):
                 yield pa.record_batch({"label": np.full(len(changes), label), "features": changes})

@@ -1,11 +1,16 @@
 """The abusive and the neutral sentences here are made up for the tests."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from rentframe.llm import queries
+from rentframe.llm import queries, toxicity
+from rentframe.llm.corpus import read_table
 from rentframe.llm.identity_terms import counterfactual_pairs
 from rentframe.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from rentframe.runtime import small_table
@@ -52,6 +57,88 @@ def test_pairing_clears_neutral_mentions_and_still_finds_abuse(spark):
     assert min(fair[2:]) >= THRESHOLD
 
 
+def plain_features(words: list[str], cues: list[str], among: int | None = None) -> np.ndarray:
+    stems = [f"{word[:n]}*" for word in words for n in (4, 5, 6, 7) if len(word) >= n]
+    counts = Counter(words + stems)
+    return np.sqrt([counts[cue] for cue in cues]) / (1 + (among or len(words)) / 100) ** 0.4
+
+
+def test_the_fit_minimises_the_penalised_loss(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_ITERATIONS", 300)
+    chance, texts, truth = random.Random(2), [], []
+    for _ in range(600):
+        said = [word for word in ("red", "oaf", "cad") if chance.random() < 0.4]
+        texts.append([*said, *["so"] * chance.randrange(1, 60)])
+        truth.append(int(chance.random() < 0.1 + 0.27 * len(said)))
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    model = train_toxicity_model(docs, labels(spark, enumerate(truth)), 0.5, [("red", "tan")])
+
+    cues = ["red", "oaf", "cad"]
+    x = np.array([[*plain_features(words, cues), 1] for words in texts])
+    changes, y = x[x[:, 0] > 0] * [1, 0, 0, 0], np.array(truth)
+    precision = (y @ (x > 0)) / (np.count_nonzero(x, axis=0) + 2)
+    scale = np.append(precision[:-1] ** 2, 1)
+
+    def loss(w):
+        fit = np.logaddexp(0, (1 - 2 * y) * (x @ w)).sum()
+        pairing = 0.5 * len(x) * np.log(2 * np.cosh(changes @ w / 2)).mean()
+        return fit + pairing + 0.06 * (np.abs(w / scale) / 2 + (w / scale) ** 2 / 4).sum()
+
+    assert sorted(model.weights) == sorted(cues)
+    fitted = np.array([*map(model.weights.get, cues), model.intercept])
+    assert all(loss(fitted + step) > loss(fitted) for step in np.r_[np.eye(4), -np.eye(4)] / 100)
+    assert 0 < model.weights["red"] < model.weights["oaf"] / 2
+
+
+def test_a_text_scores_as_its_worst_window(spark):
+    model = ToxicityModel({"idio*": 1.5, "oaf": 1.0, "dear": -2.0}, -3.0, window_words=8)
+    cues, chance = list(model.weights), random.Random(3)
+    words = ["idiot", "idiotic", "oaf", "dear", *"abcdefghijklmnop"]
+    texts = [chance.choices(words, k=chance.randrange(150)) for _ in range(60)]
+    expected = []
+    for text in texts:
+        sizes = [size for size in (8, 16, 32, 64, 128) if size < len(text)]
+        spans = [(at, size) for size in sizes for at in range(-size // 2, len(text), size // 2)]
+        parts = [plain_features(text[max(at, 0) : at + n], cues, n) for at, n in spans]
+        parts = [plain_features(text, list(model.weights)), *filter(np.any, parts)]
+        expected.append(1 / (1 + np.exp(3 - np.dot(parts, list(model.weights.values())).max())))
+    assert scores(spark, model, map(" ".join, texts)) == pytest.approx(expected)
+
+
+def test_abuse_is_still_found_amid_four_thousand_clean_words(spark, data_dir):
+    model = queries.toxicity_model(spark, data_dir)
+    truth = sample(data_dir, "labels", "doc_id", "toxic")
+    texts = dict(sample(data_dir, "documents", "doc_id", "text"))
+    toxic, clean = ([texts[i] or "" for i, label in truth if label == kind] for kind in (1, 0))
+    flagged = [text for text, p in zip(toxic, scores(spark, model, toxic)) if p >= THRESHOLD]
+    filler, chance = re.findall(r"\S+", " ".join(clean)), random.Random(4)
+
+    def share_flagged(texts):
+        starts = (chance.randrange(len(filler) - 4000) for _ in texts)
+        padded = [" ".join([text, *filler[at : at + 4000]]) for text, at in zip(texts, starts)]
+        return np.mean(np.array(scores(spark, model, padded)) >= THRESHOLD)
+
+    assert share_flagged(flagged) >= 0.9 and share_flagged(clean) < 0.02
+
+
+def test_held_out_labels_change_no_score(spark, data_dir, tmp_path):
+    flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
+    falsified = read_table(spark, data_dir, "labels").withColumn("toxic", flipped)
+    falsified.write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    one, other = (queries.toxicity_model(spark, str(folder)) for folder in (data_dir, tmp_path))
+    assert one.weights == pytest.approx(other.weights)
+    assert one.intercept == pytest.approx(other.intercept)
+
+
+def test_conflicting_labels_are_toxic_and_only_so_many_are_used(spark):
+    docs = documents(spark, [(n, "word") for n in range(60)])
+    conflicting = labels(spark, [(n // 2, n % 2) for n in range(120)])
+    every, few = (train_toxicity_model(docs, conflicting, max_examples=n) for n in (60, 5))
+    five = train_toxicity_model(docs, labels(spark, [(n, 1) for n in range(5)]))
+    assert every.intercept > few.intercept == pytest.approx(five.intercept) and five.intercept > 0
+
+
 def test_odd_rows_are_scored_on_their_whole_text_only(spark):
     model = ToxicityModel({"idio*": 90.0}, -3.0)
     rows = [(1, None), (2, ""), (4, "hi"), (4, "hi")]
