@@ -14,12 +14,16 @@ import pyarrow as pa
 
 from rentframe.llm.kernels.ragged import begins_run, number_keys, owners_of, ranges, stable_order
 
-# The routes of an anchor that only one document has, and of one that too many have for one task.
+# The routes of an anchor that only one document has, and of one that is too common for one task.
 UNIQUE, CROWDED = range(2)
 
 PAGE_SYMBOLS = 256
 
 _WINDOWS_PER_STEP = 1 << 15
+
+# An anchor that a shard has no more often is taken to be in another stretch each time.
+_FEW_OCCURRENCES = 16
+
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -71,6 +75,15 @@ class Candidates(NamedTuple):
     copies: Stretches
 
 
+class Tally(NamedTuple):
+    """A shard's distinct routing keys in order, with what they occur in and their first pages."""
+
+    keys: np.ndarray
+    documents: np.ndarray
+    spellings: np.ndarray
+    pages: np.ndarray
+
+
 class Shard:
     """A bounded group of documents, ordered by id. Rows without an id come last."""
 
@@ -84,35 +97,64 @@ class Shard:
         """Spell out runs of symbols in a form that is the same in every shard."""
         return list(map(self.symbols.spell, start.tolist(), end.tolist()))
 
-    def anchors(self, sections: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Give the distinct anchor keys in order, their numbers of documents and first pages."""
-        stretches = self._stretches()
-        keys = _anchor_keys(stretches.route, sections)
-        order = stable_order(keys)
-        keys = keys[order]
-        first = np.flatnonzero(begins_run(keys))
-        documents = np.add.reduceat(begins_run(keys, stretches.doc_id[order]), first)
-        return keys[first], documents, stretches.start[order[first]] // PAGE_SYMBOLS
+    def anchors(self, sections: int) -> Tally:
+        """Tally the anchors, whose keys fall into so many sections."""
+        return self._tally(self._stretches(), sections)
 
-    def candidates(self, sections: int, routes: np.ndarray) -> Candidates:
+    def crowded_windows(self, sections: tuple[int, int], routes: np.ndarray) -> Tally:
+        """Tally the windows whose anchor is crowded, given a route for each key of ``anchors``."""
+        stretches, _ = _routed(self._stretches(), sections[0], routes)
+        return self._tally(self._crowded(stretches)[0], sections[1])
+
+    def candidates(self, sections: tuple[int, ...], routes: np.ndarray) -> Candidates:
         """Select the stretches that may recur, given a route for each key of ``anchors``.
 
-        Those with a crowded anchor are split into windows, each routed by its own hash.
+        Those with a crowded anchor are split into windows, each routed by its own hash. If routes
+        for the keys of ``crowded_windows`` follow, the unique ones of those are left out too.
         """
-        stretches = self._stretches()
-        route = routes[number_keys(_anchor_keys(stretches.route, sections))[0]]
-        stretches = stretches._replace(route=route.astype(np.uint64))
-        first = begins_run(route) | (stretches.start >= np.roll(stretches.end, 1))
+        stretches, routes = _routed(self._stretches(), sections[0], routes)
+        first = begins_run(stretches.route) | (stretches.start >= np.roll(stretches.end, 1))
         runs = stretches.take(first)._replace(end=stretches.end[np.roll(first, -1)])
         shared = self._split(runs.take(runs.route > CROWDED), 2 * PAGE_SYMBOLS)
 
-        crowded = self._gather(stretches.take(route == CROWDED))
+        windows, copies = self._crowded(stretches)
+        if len(routes):
+            windows = windows.take(_routed(windows, sections[1], routes)[0].route != UNIQUE)
+        found = self._gather(_joined(shared, windows))
+        return found._replace(copies=_joined(found.copies, copies))
+
+    def _crowded(self, routed: Stretches) -> tuple[Stretches, Stretches]:
+        """Give the single windows of the crowded stretches, and the copies of those stretches."""
+        crowded = self._gather(routed.take(routed.route == CROWDED))
         windows = self._split(crowded.originals, 1)
-        hashes = np.zeros(len(windows.start), np.uint64)
-        for place in range(self.windowing.window):
-            hashes = scramble(hashes + self.symbols.values[windows.start + place])
-        found = self._gather(_joined(shared, windows._replace(route=hashes)))
-        return found._replace(copies=_joined(found.copies, crowded.copies))
+        return windows._replace(route=self._window_hashes(windows.start)), crowded.copies
+
+    def _window_hashes(self, start: np.ndarray) -> np.ndarray:
+        hashes = np.zeros(len(start), np.uint64)
+        for low in range(0, len(start), _WINDOWS_PER_STEP):
+            places, own = (values[low : low + _WINDOWS_PER_STEP] for values in (start, hashes))
+            for place in range(self.windowing.window):
+                own += self.symbols.values[place:].take(places)
+                own *= np.uint64(_ODD)
+        return scramble(hashes)
+
+    def _tally(self, stretches: Stretches, sections: int) -> Tally:
+        keys = _anchor_keys(stretches.route, sections)
+        order = stable_order(keys)
+        keys = keys[order]
+        first = np.flatnonzero(begins_run(keys))
+        documents = np.add.reduceat(begins_run(keys, stretches.doc_id[order]), first)
+
+        # A stretch is shorter than two windows, unless it is periodic, so its ends tell it apart.
+        spellings = np.diff(first, append=len(keys))
+        common = np.flatnonzero(spellings > _FEW_OCCURRENCES)
+        own = stretches.take(order[ranges(first[common], spellings[common])])
+        ends = self._window_hashes(own.start) * np.uint64(_ODD)
+        ends += self._window_hashes(own.end - self.windowing.window)
+        owner = owners_of(spellings[common])[np.unique(ends, return_index=True)[1]]
+        spellings[common] = np.bincount(owner, minlength=len(common))
+        pages = stretches.start[order[first]] // PAGE_SYMBOLS
+        return Tally(keys[first], documents, spellings, pages)
 
     def _stretches(self) -> Stretches:
         """Give the runs of windows that have one anchor, with that anchor as their route."""
@@ -175,5 +217,13 @@ def _anchor_keys(anchors: np.ndarray, sections: int) -> np.ndarray:
     return (anchors >> 32) * sections >> 32 << 32 | anchors & 0xFFFFFFFF
 
 
+def _routed(
+    stretches: Stretches, sections: int, routes: np.ndarray
+) -> tuple[Stretches, np.ndarray]:
+    """Replace hashes by the routes of their keys, and give the routes that are left over."""
+    key, firsts = number_keys(_anchor_keys(stretches.route, sections))
+    return stretches._replace(route=routes[key].astype(np.uint64)), routes[len(firsts) :]
+
+
 def _joined(*parts: Stretches) -> Stretches:
     return Stretches(*map(np.concatenate, zip(*parts)))

@@ -8,8 +8,9 @@
 4. Each bucket tells the shards which of their windows also occur in an earlier document.
 
 Hashes only choose and route candidates; whether windows are equal is decided on their content. A
-shard sends each spelling once, and anchors of very many documents are split by window, so neither
-a large group of copies nor a ubiquitous passage fills a bucket.
+shard sends each spelling once, and anchors of very many documents or spellings are split by window,
+so neither a large group of copies nor a ubiquitous passage fills a bucket. Templated text, such as
+a log, has very many such windows, of which few recur. They then go through step 2 themselves.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,9 +36,17 @@ from rentframe.llm.kernels.ragged import (
     run_offsets,
     stable_order,
 )
-from rentframe.llm.kernels.stretches import CROWDED, UNIQUE, Candidates, Shard, Windowing, scramble
+from rentframe.llm.kernels.stretches import (
+    CROWDED,
+    UNIQUE,
+    Candidates,
+    Shard,
+    Tally,
+    Windowing,
+    scramble,
+)
 from rentframe.llm.kernels.words import bounded_batches, from_bytes, to_bytes
-from rentframe.runtime import discard_scratch, scratch_folder, stored, unique_name
+from rentframe.runtime import passing_folder, source_bytes, stored, unique_name
 
 SHARD_BYTES = 6 << 20
 SHARDS_PER_SECTION = 2
@@ -45,10 +54,17 @@ BUCKET_SYMBOLS = 1 << 18
 BLOCK_SYMBOLS = 1 << 16
 MERGE_BYTES = 1 << 20
 CROWDED_DOCUMENTS = 4096
+CROWDED_SPELLINGS = 2048
+STORED_BYTES_PER_TASK = 64 << 20
+
+# Crowded windows are tallied first if sending them would cost over this share of the corpus.
+WORTH_A_TALLY = 0.25
 
 _ROW_BYTES = 64
-_ANCHORS = "section bigint, shard bigint, tags array<int>, documents array<int>, pages array<short>"
-_ROUTES = "shard bigint, section bigint, routes binary, symbols double"
+_WINDOWS_PER_SECTION = 1 << 20
+_TALLIES = """section bigint, shard bigint, tags array<int>, documents array<int>,
+    spellings array<int>, pages array<short>"""
+_ROUTES = "shard bigint, section bigint, routes binary, windows array<double>"
 _BLOCKS = "bucket bigint, shard bigint, numbers array<int>, doc_ids array<bigint>, content binary"
 _REPEATS = "shard bigint, numbers array<int>, starts array<int>, ends array<int>"
 
@@ -86,16 +102,21 @@ class ShardedCorpus:
         self._windowing = windowing
         self._shards = _store_shards(docs)
         size = self._shards.agg(F.sum("size")).first()[0] or 0
-        self._sections = size // (SHARD_BYTES * SHARDS_PER_SECTION) + 1
-        self._routes = stored(self._route_anchors())
+        self._sections = (size // (SHARD_BYTES * SHARDS_PER_SECTION) + 1,)
+        self._routes = self._route_anchors()
+        total, shared, crowded, varied = _sums(self._routes) * windowing.reach / 2
+        if varied * windowing.window > WORTH_A_TALLY * total:
+            self._sections += (int(crowded) // _WINDOWS_PER_SECTION + 1,)
+            by_window = self._route_crowded_windows()
+            self._routes, crowded = self._routes.union(by_window), _sums(by_window)[1:3].sum()
+        self._buckets = int(shared + crowded * windowing.window) // BUCKET_SYMBOLS + 1
 
     def deal(self, encode: Encoder) -> DataFrame:
         """Give the candidate stretches as blocks, each from one shard and for one bucket.
 
         ``encode(spellings, offsets)`` turns each run of spellings into the content of a block.
         """
-        windowing, sections = self._windowing, self._sections
-        buckets = round(self._routes.agg(F.sum("symbols")).first()[0] or 0) // BUCKET_SYMBOLS + 1
+        windowing, sections, buckets = self._windowing, self._sections, self._buckets
 
         def blocks(rows: pa.Table, routes: pa.Table) -> pa.Table:
             shard = Shard(rows, windowing)
@@ -117,8 +138,7 @@ class ShardedCorpus:
                 tables.append(pa.table(columns))
             return pa.concat_tables(tables)
 
-        texts = self._shards.select("shard", "doc_id", "text").groupBy("shard")
-        return texts.cogroup(self._routes.groupBy("shard")).applyInArrow(blocks, _BLOCKS)
+        return self._texts().cogroup(self._routes.groupBy("shard")).applyInArrow(blocks, _BLOCKS)
 
     def compare(self, blocks: DataFrame, match: Matcher) -> DataFrame:
         """Find the repeats in each bucket, given how to ``match(content, window)`` equal windows.
@@ -158,46 +178,76 @@ class ShardedCorpus:
         replies = self._routes.unionByName(repeats, allowMissingColumns=True).groupBy("shard")
         return self._shards.groupBy("shard").cogroup(replies).applyInArrow(documents, schema)
 
+    def _texts(self) -> GroupedData:
+        return self._shards.select("shard", "doc_id", "text").groupBy("shard")
+
     def _route_anchors(self) -> DataFrame:
-        """Count the documents of each anchor and route it, by sections of the range of hashes."""
-        windowing, sections = self._windowing, self._sections
+        windowing, [sections] = self._windowing, self._sections
 
         def anchors(rows: pa.Table) -> pa.Table:
-            keys, documents, pages = Shard(rows, windowing).anchors(sections)
-            section = (keys >> 32).astype(np.int64)
-            offsets = run_offsets(section)
-            columns = {
-                "section": section[offsets[:-1]],
-                "shard": pa.repeat(rows["shard"][0], len(offsets) - 1),
-                "tags": as_lists(keys.astype(np.int32), offsets),
-                "documents": as_lists(documents.astype(np.int32), offsets),
-                "pages": as_lists(pages.astype(np.int16), offsets),
-            }
-            return pa.table(columns)
-
-        def routes(section: pa.Table) -> pa.Table:
-            section = section.sort_by("shard")
-            tags, offsets = from_lists(section["tags"])
-            anchor, first = number_keys(tags.view(np.uint32))
-            documents = np.bincount(anchor, from_lists(section["documents"])[0])
-            shard = np.repeat(section["shard"].to_numpy().view(np.uint64), np.diff(offsets))[first]
-            page = from_lists(section["pages"])[0].view(np.uint16)[first]
-            first_page = scramble(scramble(shard) + page).astype(np.uint32).clip(CROWDED + 1)
-            cases = [documents == 1, documents > CROWDED_DOCUMENTS]
-            route = np.select(cases, np.uint32([UNIQUE, CROWDED]), first_page)
-            symbols_per_window = np.select(cases, [0, windowing.window], 1)
-            most_symbols = (documents * symbols_per_window).sum() * windowing.reach / 2
-            columns = {
-                "shard": section["shard"],
-                "section": section["section"],
-                "routes": from_bytes(route[anchor], offsets * route.itemsize),
-                "symbols": np.full(len(section), most_symbols / len(section)),
-            }
-            return pa.table(columns)
-
-        texts = self._shards.select("shard", "doc_id", "text").groupBy("shard")
-        sent = texts.applyInArrow(anchors, _ANCHORS)
-        return sent.groupBy("section").applyInArrow(routes, _ROUTES)
+            return _by_section(Shard(rows, windowing).anchors(sections), rows["shard"][0], 0)
+
+        return _routed(self._texts().applyInArrow(anchors, _TALLIES))
+
+    def _route_crowded_windows(self) -> DataFrame:
+        """Their sections are numbered on from the anchors', so that their routes follow those."""
+        windowing, sections = self._windowing, self._sections
+
+        def windows(rows: pa.Table, routes: pa.Table) -> pa.Table:
+            tally = Shard(rows, windowing).crowded_windows(sections, _in_key_order(routes))
+            return _by_section(tally, rows["shard"][0], sections[0])
+
+        shards = self._texts().cogroup(self._routes.groupBy("shard"))
+        return _routed(shards.applyInArrow(windows, _TALLIES))
+
+
+def _by_section(tally: Tally, shard: pa.Scalar, first_section: int) -> pa.Table:
+    section = (tally.keys >> 32).astype(np.int64)
+    offsets = run_offsets(section)
+    columns = {
+        "section": first_section + section[offsets[:-1]],
+        "shard": pa.repeat(shard, len(offsets) - 1),
+        "tags": as_lists(tally.keys.astype(np.int32), offsets),
+        "documents": as_lists(tally.documents.astype(np.int32), offsets),
+        "spellings": as_lists(tally.spellings.astype(np.int32), offsets),
+        "pages": as_lists(tally.pages.astype(np.int16), offsets),
+    }
+    return pa.table(columns)
+
+
+def _routed(tallies: DataFrame) -> DataFrame:
+    """Add up the tallies of each key and route it, by sections of the range of hashes."""
+
+    def routes(section: pa.Table) -> pa.Table:
+        section = section.sort_by("shard")
+        tags, offsets = from_lists(section["tags"])
+        key, first = number_keys(tags.view(np.uint32))
+        documents, spellings = (
+            np.bincount(key, from_lists(section[name])[0]) for name in ("documents", "spellings")
+        )
+        shard = np.repeat(section["shard"].to_numpy().view(np.uint64), np.diff(offsets))[first]
+        page = from_lists(section["pages"])[0].view(np.uint16)[first]
+        first_page = scramble(scramble(shard) + page).astype(np.uint32).clip(CROWDED + 1)
+        is_crowded = (documents > CROWDED_DOCUMENTS) | (spellings > CROWDED_SPELLINGS)
+        route = np.select([documents == 1, is_crowded], np.uint32([UNIQUE, CROWDED]), first_page)
+        load, crowded = np.maximum(documents, spellings), route == CROWDED
+        parts = load, load[route > CROWDED], load[crowded], spellings[crowded]
+        sums = [part.sum() for part in parts]
+        columns = {
+            "shard": section["shard"],
+            "section": section["section"],
+            "routes": from_bytes(route[key], offsets * route.itemsize),
+            "windows": pa.repeat(np.divide(sums, len(section)).tolist(), len(section)),
+        }
+        return pa.table(columns)
+
+    return stored(tallies.groupBy("section").applyInArrow(routes, _ROUTES))
+
+
+def _sums(routes: DataFrame) -> np.ndarray:
+    """Count the occurrences of all, of shared and of crowded keys, and the last ones' spellings."""
+    sums = (f"coalesce(sum(windows[{part}]), 0)" for part in range(4))
+    return np.array(routes.selectExpr(*sums).first())
 
 
 def with_columns_of(docs: DataFrame, finished: DataFrame) -> DataFrame:
@@ -228,20 +278,25 @@ def _store_shards(docs: DataFrame) -> DataFrame:
             before = offsets[-1]
             yield batch.append_column("shard", partition << 32 | offsets[:-1] // SHARD_BYTES)
 
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    name, folder = unique_name("shards"), scratch_folder(spark, "shards")
+    name = unique_name("shards")
     (
         rows.mapInArrow(numbered, StructType([*rows.schema]).add("shard", "long"))
-        .write.bucketBy(min(int(spark.conf.get(limit)) for limit in limits), "shard")
-        .saveAsTable(name, "parquet", path=folder, compression="zstd")
+        .write.bucketBy(_tasks_for(docs), "shard")
+        .saveAsTable(name, "parquet", path=passing_folder(spark, "shards"), compression="zstd")
     )
     shards = spark.table(name)
     # The DataFrame remembers the files and their bucketing, so the name can go at once.
     spark.sql(f"DROP TABLE {name}")
-    discard_scratch(spark, folder, at_exit=True)
     return shards
 
 
+def _tasks_for(docs: DataFrame) -> int:
+    """Give at least as many tasks as a shuffle has, and more if the tables being read are large."""
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    fewest, most = (int(docs.sparkSession.conf.get(limit)) for limit in limits)
+    return min(max(source_bytes(docs) // STORED_BYTES_PER_TASK, fewest), most)
+
+
 def _in_key_order(replies: pa.Table) -> np.ndarray:
     routes = replies.select(["section", "routes"]).sort_by("section")["routes"]
     return to_bytes(routes)[0].view(np.uint32)

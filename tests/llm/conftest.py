@@ -11,3 +11,4 @@ def tiny_shards(monkeypatch):
     monkeypatch.setattr(recurrence, "BLOCK_SYMBOLS", 4000)
     monkeypatch.setattr(recurrence, "MERGE_BYTES", 3000)
     monkeypatch.setattr(recurrence, "CROWDED_DOCUMENTS", 25)
+    monkeypatch.setattr(recurrence, "CROWDED_SPELLINGS", 30)
