@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents, with an FM-index per shard.
 
 The documents never move. A task indexes the words of a few megabytes of them at a time, searches
-all benchmark windows backwards through that index, and locates their occurrences. A benchmark too
-large to broadcast is divided into blocks, each of which costs one pass over the documents.
+benchmark windows backwards through that index, and locates their occurrences. A window is passed
+over if no run of the shard's words has its hash, so a large benchmark costs a shard little more
+than a small one. One too large to broadcast is divided into blocks, each of which takes a pass.
 """
 
 from __future__ import annotations
@@ -14,13 +15,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import evaluated_once
 from rentframe.llm.corpus import SPANS, whole_text
 from rentframe.llm.kernels.fm_index import FmIndex
-from rentframe.llm.kernels.ragged import as_lists, merged_spans, number_keys, owners_of, ranges
+from rentframe.llm.kernels.ragged import (
+    as_lists,
+    begins_run,
+    merged_spans,
+    number_keys,
+    owners_of,
+    ranges,
+)
 from rentframe.llm.kernels.words import ALPHANUMERIC, Words, bounded_batches, split_words
 from rentframe.runtime import stored, unique_name
 
@@ -31,16 +40,17 @@ SHARD_BYTES = 2 << 20
 BENCHMARK_BLOCK_BYTES = 32 << 20
 WINDOWS_PER_SEARCH = 1 << 18
 
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _HITS = f"doc_id bigint, text_hash bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
 
 
 class _Windows(NamedTuple):
-    """The phrases to search for: the ``item`` that each is from, and its place among all words."""
+    """The phrases of one ``length`` in the order of their hashes, with where each starts."""
 
-    item: np.ndarray
+    length: int
+    hashes: np.ndarray
     start: np.ndarray
-    length: np.ndarray
 
 
 def find_contamination(
@@ -153,13 +163,16 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
 
 
 def _search(texts: DataFrame, block: pa.Table, window_words: int) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
+    items = _words(block["text"])
+    windows = [tuple(phrases) for phrases in _windows(items, window_words)]
+    item_ids = block["item_id"].combine_chunks()
+    shared = texts.sparkSession.sparkContext.broadcast((tuple(items), item_ids, windows))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, item_ids = _words(shared.value["text"]), shared.value["item_id"].combine_chunks()
-        windows = _windows(items, window_words)
+        words, ids, phrases = shared.value
+        asked = Words(*words), ids, [_Windows(*fields) for fields in phrases]
         for shard in bounded_batches(batches, SHARD_BYTES):
-            found = _search_shard(_words(shard["text"]), items, item_ids, windows)
+            found = _search_shard(_words(shard["text"]), *asked)
             yield pa.record_batch({name: shard[name] for name in ("doc_id", "text_hash")} | found)
 
     hits = stored(texts.mapInArrow(search, _HITS))
@@ -171,29 +184,59 @@ def _words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return split_words(pc.ascii_lower(texts), ALPHANUMERIC)
 
 
-def _windows(items: Words, window_words: int) -> _Windows:
-    item_words = np.diff(items.offsets)
-    counts = np.maximum(item_words - window_words + 1, item_words > 0)
-    item, start = owners_of(counts), ranges(items.offsets[:-1], counts)
-    return _Windows(item, start, np.minimum(item_words, window_words)[item])
+def _run_hashes(words: Words, lengths: list[int]) -> Iterator[np.ndarray]:
+    """Yield, for some ascending lengths, a hash of the run of so many words from every place."""
+    distinct = map(xxhash.xxh3_64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False))
+    single = np.fromiter(distinct, np.uint64)[words.ids]
+    hashes = np.zeros(len(single) + 1, np.uint64)
+    for length in range(1, max(lengths, default=0) + 1):
+        hashes = hashes[:-1] * _HASH_BASE + single[length - 1 :]
+        if length in lengths:
+            yield hashes
 
 
-def _occurring(index: FmIndex, symbols: np.ndarray, windows: _Windows) -> np.ndarray:
+def _windows(items: Words, window_words: int) -> Iterator[_Windows]:
+    item_words = np.diff(items.offsets)
+    own_length = np.minimum(item_words, window_words)
+    lengths = np.unique(own_length[own_length > 0]).tolist()
+    for length, hashes in zip(lengths, _run_hashes(items, lengths)):
+        start = ranges(items.offsets[:-1], (item_words - length + 1) * (own_length == length))
+        start = start[np.argsort(hashes[start])]
+        yield _Windows(length, hashes[start], start.astype(np.int32))
+
+
+def _possible(docs: Words, windows: list[_Windows]) -> Iterator[tuple[np.ndarray, int]]:
+    """Yield in batches the starts and length of the windows whose hash the documents have too."""
+    for phrases, hashes in zip(windows, _run_hashes(docs, [own.length for own in windows])):
+        hashes = np.sort(hashes)
+        first = np.searchsorted(phrases.hashes, hashes)
+        is_known = (phrases.hashes.take(first, mode="clip") == hashes) & begins_run(hashes)
+        counts = np.searchsorted(phrases.hashes, hashes[is_known], "right") - first[is_known]
+        starts = phrases.start[ranges(first[is_known], counts)]
+        for start in np.array_split(starts, len(starts) // WINDOWS_PER_SEARCH + 1):
+            yield start, phrases.length
+
+
+def _occurring(index: FmIndex, docs: Words, items: Words, windows: list[_Windows]) -> np.ndarray:
     """Give the item, length, first row and number of rows of the windows that the index holds."""
-    found = []
-    for first in range(0, len(windows.item) + 1, WINDOWS_PER_SEARCH):
-        item, start, length = (values[first : first + WINDOWS_PER_SEARCH] for values in windows)
-        row, rows = index.search(symbols, start, length)
-        found.append(np.stack([item, length, row, rows])[:, rows > 0])
+    found = [np.zeros((4, 0), np.int64)]
+    for start, length in _possible(docs, windows):
+        asked = pa.array(items.ids[start[:, None] + np.arange(length)].ravel()).dictionary_encode()
+        known = pc.index_in(items.vocabulary.take(asked.dictionary), docs.vocabulary)
+        symbols = known.fill_null(-1).to_numpy()[asked.indices.to_numpy()] + 1
+        # Equal windows follow one another, and only the first is searched.
+        is_new, lengths = begins_run(*symbols.reshape(-1, length).T), np.full(len(start), length)
+        searched = index.search(symbols, np.flatnonzero(is_new) * length, lengths[is_new])
+        row, rows = np.stack(searched)[:, np.cumsum(is_new) - 1]
+        item = np.searchsorted(items.offsets, start, "right") - 1
+        found.append(np.stack([item, lengths, row, rows])[:, rows > 0])
     return np.concatenate(found, axis=1)
 
 
-def _search_shard(docs: Words, items: Words, item_ids: pa.Array, windows: _Windows) -> dict:
+def _search_shard(docs: Words, items: Words, item_ids: pa.Array, windows: list[_Windows]) -> dict:
     index = FmIndex(np.insert(docs.ids + 1, docs.offsets[1:], 0))
     offsets = docs.offsets + np.arange(len(docs.offsets))
-
-    symbols = pc.index_in(items.vocabulary, docs.vocabulary).fill_null(-1).to_numpy()[items.ids] + 1
-    item, length, row, rows = _occurring(index, symbols, windows)
+    item, length, row, rows = _occurring(index, docs, items, windows)
 
     # A phrase that many items share is located only once.
     phrase, first = number_keys(row << 32 | length)
