@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentframe.runtime import stored
+from rentframe.runtime import Relay
 
 LINKS_IN_MEMORY = 1 << 20
 
@@ -23,14 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes grows with the logarithm of its diameter.
     """
     links = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    kept_stars, kept_parents = Relay(), Relay()
     while True:
         by_node = links.repartition("node").sortWithinPartitions("node")
-        stars = stored(by_node.mapInArrow(_stars, "node bigint, root bigint"))
-        parents = stored(
-            stars.groupBy(F.col("node").alias("child")).agg(
-                F.min("root").alias("parent"), F.count("*").alias("n_parents")
-            )
-        )
+        stars = kept_stars.run(partial(by_node.mapInArrow, _stars, "node bigint, root bigint"))
+        parents = kept_parents.run(partial(_parents, stars))
         # Both sides are stored, so adaptive execution can split the rows of a very popular root.
         hops = stars.join(parents, F.expr("root = child"), "left")
         if parents.where("n_parents > 1").isEmpty() and hops.dropna().isEmpty():
@@ -38,6 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = hops.selectExpr("node", "coalesce(parent, root) AS root")
 
 
+def _parents(stars: DataFrame) -> DataFrame:
+    children = stars.groupBy(F.col("node").alias("child"))
+    return children.agg(F.min("root").alias("parent"), F.count("*").alias("n_parents"))
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:

@@ -38,38 +38,40 @@ Scheme = Callable[[int], Iterator[Table]]
 
 
 def shingles(rows: DataFrame, length: int) -> DataFrame:
-    """Turn ``doc_id`` and ``words`` into a ``shingle`` per ``place``: words, joined by a space.
+    """Turn the ``words`` of each row into a ``shingle`` per ``place``: words, joined by a space.
 
     Fewer than ``length`` words make one shingle, and none make the empty one.
     """
     count = f"greatest(size(words) - {length - 1}, 1)"
     shifted = ", ".join(f"slice(words, {ahead + 1}, {count})" for ahead in range(length))
     words = ", ".join(f"col.`{ahead}`" for ahead in range(length))
-    return rows.selectExpr("doc_id", f"posexplode_outer(arrays_zip({shifted}))").selectExpr(
-        "doc_id", "coalesce(pos, 0) AS place", f"concat_ws(' ', {words}) AS shingle"
+    keys = rows.drop("words").columns
+    return rows.selectExpr(*keys, f"posexplode_outer(arrays_zip({shifted}))").selectExpr(
+        *keys, "coalesce(pos, 0) AS place", f"concat_ws(' ', {words}) AS shingle"
     )
 
 
 def simhash(terms: DataFrame, weight: Column) -> DataFrame:
-    """Give each ``doc_id`` the ``fingerprint`` whose bits win the vote of its ``shingles``.
+    """Give each document the ``fingerprint`` whose bits win the vote of its ``shingles``.
 
     With its ``weight``, of at most ``MAX_WEIGHT``, a shingle votes for the bits that are set in
-    its XXH64 hash and against the others.
+    its XXH64 hash and against the others. All further columns together tell documents apart.
     """
     run, hashed = f"place div {_TERMS_PER_RUN} AS run", "xxhash64(shingle) AS hash"
-    ballots = terms.withColumn("weight", weight).selectExpr("doc_id", run, hashed, "weight")
+    keys = terms.drop("place", "shingle").columns
+    ballots = terms.withColumn("weight", weight).selectExpr(*keys, run, hashed, "weight")
     packed = (
         F.expr(f"sum((shiftright(hash, {bit}) & {_LANES}L) * weight) AS ayes_{bit}")
         for bit in range(_LANE_BITS)
     )
-    runs = ballots.groupBy("doc_id", "run").agg(F.sum("weight").alias("votes"), *packed)
+    runs = ballots.groupBy(*keys, "run").agg(F.sum("weight").alias("votes"), *packed)
 
     bits = []
     for bit in range(BITS):
         lane, field = divmod(bit, _LANE_BITS)
         ayes = f"(shiftright(ayes_{field}, {lane * _LANE_BITS}) & {2**_LANE_BITS - 1})"
         bits.append(f"IF(sum(2 * {ayes} - votes) > 0, {_long(1 << bit)}, 0L)")
-    return runs.groupBy("doc_id").agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+    return runs.groupBy(*keys).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def as_hex(fingerprint: str) -> Column:

@@ -11,7 +11,7 @@ from rentframe.llm.components import connected_components
 from rentframe.llm.corpus import whole_text
 from rentframe.llm.hamming import Table, close_pairs, shingles, simhash, split_bits
 from rentframe.operators.joins import lookup_join
-from rentframe.runtime import stored
+from rentframe.runtime import stored, unique_name
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -29,42 +29,51 @@ def near_duplicate_groups(
     if it is set in the hashes of over half the shingles. Fingerprints at most ``max_distance``
     bits apart are linked, and links are followed to any length.
 
-    Texts without words, null included, have fingerprint 0 and are linked like any other. Rows with
-    the same id are one document, and those without are left out. An empty table gives an empty one.
+    Texts without words, null included, have fingerprint 0 and are linked like any other. Rows equal
+    in id and text are one document, while different texts under one id each have their row. Rows
+    without an id are left out. An empty table gives an empty one.
     """
-    folded = F.translate(whole_text(), _LETTERS.upper(), _LETTERS)
-    words = F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words")
-    terms = shingles(docs.select("doc_id", words).where("doc_id IS NOT NULL"), shingle_words)
-    fingerprints = stored(simhash(terms, F.expr("bigint(shingle != '')")))
-
-    # Equal fingerprints are linked through their first document, so copies make no pairs.
-    first = F.min("doc_id").alias("first_id")
-    classes = stored(fingerprints.groupBy("fingerprint").agg(first, F.count("*").alias("size")))
-    links = close_pairs(classes, max_distance, deletion_variant_tables)
-    for end in ("low", "high"):
-        ids = classes.selectExpr(f"fingerprint AS {end}", f"first_id AS {end}_id")
-        links = links.join(ids, end)
-    roots = connected_components(links.select("low_id", "high_id"))
-    groups = (
-        classes.join(roots, F.expr("first_id = node"), "left")
-        .where("size > 1 OR root IS NOT NULL")
-        .selectExpr("fingerprint", "coalesce(root, first_id) AS root")
-    )
-    return lookup_join(fingerprints, groups, ["fingerprint"]).selectExpr(
-        "doc_id", "fingerprint", "coalesce(root, doc_id) AS component_id"
-    )
+    groups = _groups(docs, shingle_words, max_distance)
+    return groups.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep one row, of the smallest id, of each group of near duplicates, and all without an id."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row, of the smallest id, of each group of near duplicates, and all without an id.
+
+    Of near duplicates with the same id, the text with the lowest hash stays.
+    """
+    groups = _groups(docs, shingle_words, max_distance)
+    key = ["doc_id", unique_name("text_hash")]
+    first = groups.where("first = struct(doc_id, text_hash)").select("first.*").toDF(*key)
+    hashed = docs.withColumn(key[1], F.xxhash64("text"))
+    kept = hashed.join(first, key, "left_semi").dropDuplicates(key).drop(key[1])
     return docs.where("doc_id IS NULL").unionByName(kept)
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Give each ``doc_id`` and ``text_hash`` its ``fingerprint`` and its group's ``first`` such."""
+    folded = F.translate(whole_text(), _LETTERS.upper(), _LETTERS)
+    words = F.regexp_extract_all(folded, F.lit(_WORD), 0).alias("words")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words)
+    terms = shingles(rows.where("doc_id IS NOT NULL"), shingle_words)
+    fingerprints = stored(simhash(terms, F.expr("bigint(shingle != '')")))
+
+    # Links join fingerprints rather than documents, so copies make no pairs.
+    totals = F.expr("min(struct(doc_id, text_hash)) AS first"), F.count("*").alias("size")
+    classes = stored(fingerprints.groupBy("fingerprint").agg(*totals))
+    links = close_pairs(classes, max_distance, deletion_variant_tables).select("low", "high")
+    grouped = stored(
+        classes.join(connected_components(links), F.expr("fingerprint = node"), "left")
+        .selectExpr("fingerprint", "first", "size", "coalesce(root, fingerprint) AS root")
+    )
+    leaders = grouped.groupBy("root").agg(F.expr("min(first) first"), F.expr("sum(size) size"))
+    groups = grouped.select("fingerprint", "root").join(leaders.where("size > 1"), "root")
+    joined = lookup_join(fingerprints, groups.select("fingerprint", "first"), ["fingerprint"])
+    return joined.withColumn("first", F.expr("coalesce(first, struct(doc_id, text_hash))"))
+
+
 def deletion_variant_tables(radius: int) -> Iterator[Table]:
     """Give one table for each bit, keyed by the rest of its segment (Zhang et al., 2013).
 

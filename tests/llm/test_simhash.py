@@ -98,6 +98,15 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted((row["doc_id"] for row in rows_of(kept)), key=str) == [2, 4, 6, None]
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    p, q = prose(1, 40), prose(2, 40)
+    docs = documents(spark, [(1, p), (1, q), (2, p), (3, q), (3, prose(3, 40))])
+    kept = drop_near_duplicates(docs.where("doc_id < 3"))
+    assert sorted(kept.select("doc_id", "text").collect()) == sorted([(1, p), (1, q)])
+    groups = sorted(near_duplicate_groups(docs).select("doc_id", "component_id").collect())
+    assert groups == [(1, 1), (1, 1), (2, 1), (3, 1), (3, 3)]
+
+
 def test_groups_of_the_sample(run, data_dir):
     docs = sample(data_dir, "documents", "doc_id", "text")
     same_rows(run(queries.near_duplicates), plain_groups(docs))
