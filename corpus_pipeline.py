@@ -7,6 +7,8 @@ null, empty and repeated rows is what its operator does; an empty corpus stays e
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from rentframe.llm.packing import pack_pieces
 from rentframe.llm.pieces import token_pieces
 from rentframe.llm.queries import PACKING_TOKENIZER, toxicity_model
 from rentframe.llm.suffix_dedup import remove_repeated_bytes
-from rentframe.runtime import stored
+from rentframe.runtime import Relay
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, writing each one's result as Parquet for the next.
+
+    Once a result is written, the one before it and the stage's own scratch tables are deleted.
+    """
+    docs, relay = read_table(spark, sf_dir, "documents"), Relay()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = relay.run(partial(stage, spark, docs, sf_dir))
     return docs
