@@ -50,7 +50,8 @@ def top_k(
         counts = contends[postings.doc[places]]
         places, source = places[counts], owners_of(lengths)[counts]
         np.add.at(lower, postings.doc[places], weights[source] * postings.impact[places])
-        seen_doc, seen_list = np.append(seen_doc, postings.doc[places]), np.append(seen_list, source)
+        seen_doc = np.append(seen_doc, postings.doc[places])
+        seen_list = np.append(seen_list, source)
 
         unread = weights * postings.impact.take(cursor, mode="clip") * (cursor < end)
         upper = lower + unread.sum()

@@ -85,7 +85,8 @@ def phrase_starts(cells: np.ndarray, text: np.ndarray) -> np.ndarray:
     every seam until it falls in step with the lane's own, which mostly takes a phrase or two.
     """
     every_byte = np.arange(256)
-    from_root = np.where(cells[:256] & 255 == every_byte, cells[:256] >> 8, _ROOT) * (every_byte > 0)
+    is_known = (cells[:256] & 255 == every_byte) & (every_byte > 0)
+    from_root = np.where(is_known, cells[:256] >> 8, _ROOT)
     # A walk notes the state after each byte, complemented where a phrase has begun.
     restart = ~from_root.astype(np.int32)
     lanes = np.pad(text, (0, -len(text) % LANE_BYTES)).reshape(-1, LANE_BYTES).T.copy()

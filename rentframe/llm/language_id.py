@@ -5,7 +5,7 @@ suffix automaton finds in one pass. The more alike the two are, the fewer phrase
 labelled text makes longer phrases too, so each phrase counts as the bits that it takes to point at
 it. The language with the fewest bits, the lowest cross entropy, wins.
 
-Documents never move: they are parsed whole where they are read, and only phrase counts are shuffled.
+Documents are parsed whole where they are read, and only their phrase counts are shuffled.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ class LanguageModel:
         )
 
     def cross_parse(self, docs: DataFrame) -> DataFrame:
-        """Give, per ``doc_id`` and ``lang``, the ``phrases`` and ``bits`` that ``predict`` weighs."""
+        """Give per ``doc_id`` and ``lang`` the ``phrases`` and ``bits`` that ``predict`` weighs."""
         return self._parses(docs).selectExpr("doc_id", "inline(parses)")
 
     def _parses(self, docs: DataFrame) -> DataFrame:
@@ -92,7 +92,8 @@ class LanguageModel:
         sizes = self.automata.select("lang", F.octet_length("cells").alias("size")).toArrow()
         blocks = list(bounded_slices(sizes["size"].to_numpy(), BROADCAST_BYTES)) or [slice(0)]
         for block in blocks:
-            yield self.automata.where(F.col("lang").isin(sizes["lang"][block].to_pylist())).toArrow()
+            languages = sizes["lang"][block].to_pylist()
+            yield self.automata.where(F.col("lang").isin(languages)).toArrow()
 
 
 def train_language_model(

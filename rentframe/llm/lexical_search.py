@@ -114,8 +114,8 @@ class LexicalIndex:
         lower = F.translate(whole_text(), _UPPER, _UPPER.lower())
         term = F.explode(F.regexp_extract_all(lower, F.lit(_TERM), 0).cast("array<binary>"))
         named = queries.select("item_id", "text", F.to_json(F.struct("item_id")).alias("query"))
-        asked = named.distinct().select("query", term.alias("term")).groupBy("query", "term").count()
-        asked = stored(asked)
+        asked = named.distinct().select("query", term.alias("term"))
+        asked = stored(asked.groupBy("query", "term").count())
 
         listed = self.shards.selectExpr("inline(arrays_zip(terms, frequencies)) AS (term, df)")
         weight = F.floor(1000 * F.ln((2.0 * self.n_docs + 2) / (2 * F.sum("df") + 1)))

@@ -32,7 +32,7 @@ def token_pieces(
     A document is its ids without added special tokens, followed by ``end_id``. Gives ``doc_id``,
     ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids`` (little-endian
     unsigned 32-bit numbers). A null or empty text is ``end_id`` alone. Every row gives its own
-    pieces, also if its id is null or repeated.
+    pieces, also if its id is null or repeated, and an empty table gives an empty one.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")

@@ -36,7 +36,7 @@ def plain_starts(reference: bytes, text: bytes) -> list[int]:
     while start < len(text):
         starts.append(start)
         end = start + 1
-        while end < len(text) and 0 not in (phrase := text[start : end + 1]) and phrase in reference:
+        while end < len(text) and 0 not in (run := text[start : end + 1]) and run in reference:
             end += 1
         start = end
     return starts
@@ -112,7 +112,8 @@ def test_odd_rows_equal_a_plain_cross_parse(spark, monkeypatch, broadcast_bytes)
     assert sorted(repr((row["doc_id"], row["lang_pred"])) for row in found) == sorted(
         map(repr, zip(ids, expected.values()))
     )
-    assert all(row["score"] == 0 if row["lang_pred"] == "und" else row["score"] > 0.5 for row in found)
+    for row in found:
+        assert row["score"] == 0 if row["lang_pred"] == "und" else row["score"] > 0.5
 
     parses = {(row.doc_id, row.lang): row for row in model.cross_parse(docs).collect()}
     assert len(parses) == len(expected) * len(LABELLED)
@@ -138,4 +139,5 @@ def test_ties_and_empty_tables(spark):
     twins = train_language_model(labelled(spark, [("b", "same words"), ("a", "same words")]))
     assert twins.predict(docs).first()[:3] == (1, "a", 0.5)
     assert twins.predict(documents(spark, [])).isEmpty()
-    assert train_language_model(labelled(spark, [])).predict(docs).collect() == [(1, "und", 0, None)]
+    unlearned = train_language_model(labelled(spark, []))
+    assert unlearned.predict(docs).collect() == [(1, "und", 0, None)]

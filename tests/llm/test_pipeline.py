@@ -1,8 +1,15 @@
 """The abusive texts here are made up for the tests."""
 
+from collections import Counter
+from pathlib import Path
+
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from rentframe.llm.corpus import read_tokenizer
+from rentframe.llm.queries import PACKING_TOKENIZER
 from rentframe.runtime import small_table, stored
 from tests.llm.support import documents, prose, rows_of
 
@@ -24,6 +31,7 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     texts |= {100: prose(100, 40) + " what an idiot, you idiot", 101: texts[1].replace("ka", "KA")}
     texts |= {102: f"{prose(102, 30)}\n{PASSAGE}", 103: f"{PASSAGE}|own words"}
     texts |= {104: f"{prose(104, 30)} {ITEM}", 105: None, 106: ""}
+    texts |= {107: prose(107, 30_000), None: prose(108, 50)}
     toxic = {n: int(n % 4 == 0) for n in range(80)}
     docs = write_tables(spark, tmp_path, [*texts.items(), (2, texts[2])], toxic)
 
@@ -34,12 +42,27 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
         before, docs = docs.dtypes, stored(stage(spark, docs, str(tmp_path)))
         texts = {doc_id: text for doc_id, text in texts.items() if doc_id not in gone} | cut
         assert docs.dtypes == before, name
-        left = sorted(docs.select("doc_id", "text", "n_chars").distinct().collect())
-        assert [row[:2] for row in left] == list(texts.items()), name
+        left = docs.select("doc_id", "text", "n_chars").collect()
+        assert {row[:2] for row in left} == set(texts.items()), name
         assert all(row.n_chars == len(row.text) for row in left if row.text is not None), name
-    assert sorted(row["doc_id"] for row in rows_of(pack(spark, docs, str(tmp_path)))) == list(texts)
+
+    pieces = sorted(rows_of(pack(spark, docs, str(tmp_path))), key=lambda piece: piece["start"])
+    tokenizer = Tokenizer.from_buffer(read_tokenizer(PACKING_TOKENIZER))
+    assert {piece["doc_id"] for piece in pieces} == set(texts)
+    for doc_id, text in texts.items():
+        ids = b"".join(piece["ids"] for piece in pieces if piece["doc_id"] == doc_id)
+        expected = tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == [*expected, 0]
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert max(filled.values()) == 2048
 
 
-def test_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_stays_empty_and_only_the_last_result_is_kept(spark, tmp_path):
     write_tables(spark, tmp_path, [], {})
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("*_*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert len(set(scratch.glob("*_*")) - before) == 1
