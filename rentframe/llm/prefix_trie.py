@@ -1,9 +1,8 @@
 """The trie of conversation prefixes, which tells what training on shared beginnings once saves.
 
-A turn becomes a 128-bit id and a conversation the string of its ids, most significant byte first,
-so no text is shuffled. The strings are sorted into even ranges, in which a very common opening or
-conversation simply fills several, and each block of a range is put into an adaptive radix tree.
-Of the tree's byte depths, those at the end of a turn id are trie nodes.
+Each conversation is a string of fixed-width turn ids. The strings are sorted into even ranges, in
+which a very common opening or conversation simply fills several, and each block of a range is put
+into an adaptive radix tree. Of the tree's byte depths, those at the end of an id are trie nodes.
 
 Only the nodes on the way to a block's first or last string can have members in other blocks. Their
 partial figures are added up afterwards; all other nodes are final as their block gives them.
@@ -21,21 +20,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentframe.llm.corpus import whole_text
+from rentframe.llm.conversation_keys import ID_BYTES, SEGMENT, conversation_keys
 from rentframe.llm.kernels.radix_tree import RadixTree
 from rentframe.llm.kernels.ragged import as_lists, from_lists, offsets_of, owners_of, ranges
 from rentframe.llm.kernels.words import bounded_batches
 from rentframe.operators.joins import Lookup
 from rentframe.runtime import stored
 
-ID_BYTES = 16
 BLOCK_TURNS = 1 << 18
+SEGMENT_TURNS = 1 << 12
 
 _PARTS = """block bigint, prefix binary, parent_prefix binary, conv_id bigint, depth bigint,
     parent_conv_id bigint, n_bytes bigint, n_convs bigint, n_children bigint, n_leaves bigint,
-    saved_bytes bigint, ends array<bigint>"""
+    saved_bytes bigint, ends array<bigint>, is_tip boolean, segment bigint"""
 _FIGURES = ["n_bytes", "n_convs", "n_children", "n_leaves", "saved_bytes"]
 
+# What the trie below a segment's last node adds to that node's figures.
+_BELOW = ["more_children", "more_leaves", "more_saved"]
+
 
 class PrefixTrie(NamedTuple):
     """A node is the first ``depth`` turns of conversation ``conv_id``, its smallest member.
@@ -60,26 +62,21 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     that tie, repeated rows included, all count, in an order that depends only on their content.
     Rows without a ``conv_id`` belong to no conversation. A ``conv_id`` of ``conversations`` that
     has no turns is a member of the root alone. Without any conversation there is no root either.
-
-    Texts may be of any length. A task holds the ids of a whole conversation, 20 bytes a turn.
+    Texts and conversations may be of any length.
     """
-    keys = _keys(turns, conversations).repartitionByRange("key", "conv_id")
-    blocks = keys.sortWithinPartitions("key", "conv_id").withColumn(
-        "place", F.monotonically_increasing_id()
-    )
-    parts = stored(blocks.mapInArrow(partial(_parts, block_bytes=BLOCK_TURNS * ID_BYTES), _PARTS))
+    short, segments = conversation_keys(turns, conversations, SEGMENT_TURNS)
+    if segments is None:
+        return PrefixTrie(*(table.drop("segment") for table in _trie_of(_ending(short))))
 
-    shared = stored(_added_up(parts.where("prefix IS NOT NULL")))
-    smallest = Lookup(shared.selectExpr("prefix AS asked", "conv_id AS smallest"), ["asked"])
-    nodes = parts.where("prefix IS NULL").select(shared.columns).union(shared)
-    nodes = smallest.join(nodes.withColumnRenamed("parent_prefix", "asked")).selectExpr(
-        "conv_id", "depth", "coalesce(smallest, parent_conv_id) AS parent_conv_id", *_FIGURES
-    )
-    ends = parts.where("size(ends) > 0").selectExpr("prefix AS asked", "conv_id", "depth", "ends")
-    ends = smallest.join(ends).selectExpr(
-        "coalesce(smallest, conv_id) AS conv_id", "depth", "ends AS conv_ids"
-    )
-    return PrefixTrie(nodes, ends)
+    segments = _with_figures_below(segments)
+    first = _trie_of(_ending(short).unionByName(segments.where("segment = 0")))
+    later = _trie_of(segments.where("segment > 0"))
+    # A later segment opens with an id for the node at which the one before it stops.
+    turns_in, depth = F.col("depth") - 1, F.expr(f"segment * {SEGMENT_TURNS} + depth - 1")
+    nodes = first.nodes.union(later.nodes.where(turns_in > 0).withColumn("depth", depth))
+    ends = later.ends.where(turns_in < SEGMENT_TURNS).withColumn("depth", depth)
+    ends = first.ends.where(F.col("depth") < SEGMENT_TURNS).union(ends)
+    return PrefixTrie(nodes.drop("segment"), ends.drop("segment"))
 
 
 def end_digests(ends: DataFrame) -> DataFrame:
@@ -94,28 +91,40 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return in_order.mapInArrow(_digests, "conv_id bigint, depth bigint, ends_sha256 string")
 
 
-def _keys(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Give each conversation its ``key`` and the ``sizes`` of its texts."""
-    role, text = whole_text("role"), whole_text()
-    digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256)
-    step = F.struct(
-        "turn",
-        F.unhex(F.substring(digest, 1, 2 * ID_BYTES)).alias("id"),
-        F.octet_length(text).alias("size"),
-    )
-    conv_id = F.col("conv_id").cast("long")
-    steps = turns.select(conv_id, step.alias("step"))
-    if conversations is not None:
-        steps = steps.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    return (
-        steps.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .selectExpr(
-            "conv_id",
-            "unhex(array_join(transform(steps.id, id -> hex(id)), '')) AS key",
-            "steps.size AS sizes",
-        )
+def _ending(keys: DataFrame) -> DataFrame:
+    return keys.withColumns(dict.fromkeys(_BELOW, F.expr("0L")))
+
+
+def _with_figures_below(segments: DataFrame) -> DataFrame:
+    """Sum up each part of the trie that hangs on a segment's end, and credit it to one member.
+
+    Adding those credits along every conversation then counts each part once for all its ancestors.
+    """
+    tops = _trie_of(_ending(segments.where("segment > 0"))).nodes.where("depth = 1")
+    credits = tops.withColumn("segment", F.col("segment") - 1)
+    onwards = Window.partitionBy("conv_id").orderBy(F.desc("segment"))
+    sums = (F.sum(F.expr(figure)).over(onwards) for figure in ("n_leaves - 1", "saved_bytes"))
+    below = segments.select(SEGMENT).join(credits, SEGMENT, "left")
+    below = below.select(*SEGMENT, "n_children", *sums).toDF(*SEGMENT, *_BELOW).fillna(0)
+    return stored(segments.join(below, SEGMENT), large_rows=True)
+
+
+def _trie_of(keys: DataFrame) -> PrefixTrie:
+    """Build the trie of some keys. Both of its tables also tell a node's ``segment``."""
+    ranged = keys.repartitionByRange("key", "conv_id").sortWithinPartitions("key", "conv_id")
+    blocks = ranged.withColumn("place", F.monotonically_increasing_id())
+    parts = stored(blocks.mapInArrow(partial(_parts, block_bytes=BLOCK_TURNS * ID_BYTES), _PARTS))
+
+    shared = stored(_added_up(parts.where("prefix IS NOT NULL")))
+    smallest = Lookup(shared.selectExpr("prefix AS asked", "conv_id AS smallest"), ["asked"])
+    nodes = parts.where("prefix IS NULL").select(shared.columns).union(shared)
+    parent = "coalesce(smallest, parent_conv_id) AS parent_conv_id"
+    nodes = smallest.join(nodes.withColumnRenamed("parent_prefix", "asked"))
+    ends = smallest.join(parts.where("size(ends) > 0").withColumnRenamed("prefix", "asked"))
+    ends = ends.withColumn("conv_id", F.coalesce("smallest", "conv_id"))
+    return PrefixTrie(
+        nodes.selectExpr("conv_id", "depth", parent, *_FIGURES, "segment"),
+        ends.selectExpr("conv_id", "depth", "ends AS conv_ids", "segment"),
     )
 
 
@@ -177,7 +186,10 @@ def _block_nodes(block: pa.RecordBatch) -> pa.RecordBatch:
     sizes, starts = from_lists(block["sizes"])
     row, n_convs = tree.row[branch], tree.n_convs[branch]
     n_bytes = np.append(0, sizes)[starts[row] + depth] * (depth > 0)
-    leaves, saved = offsets_of(n_children == 0), offsets_of((n_convs - 1) * n_bytes)
+    ends = offsets_of(tree.n_ends[branch] * (depth == tree.bottom[branch]))
+    children, leaves, saved = (offsets_of(block[name].to_numpy())[ends] for name in _BELOW)
+    leaves += offsets_of(n_children == 0)
+    saved += offsets_of((n_convs - 1) * n_bytes)
     after = firsts[tree.after[branch]]
 
     prefix = np.full(len(depth), None)
@@ -185,7 +197,6 @@ def _block_nodes(block: pa.RecordBatch) -> pa.RecordBatch:
     prefix[row + n_convs == len(keys)] = _prefix_digests(keys[-1])
     prefix, parent = pa.array(prefix, pa.binary()), pa.array(parent, mask=depth == 0)
     conv_id = pa.array(tree.smallest(conv_ids)[branch])
-    n_ends = tree.n_ends[branch] * (depth == tree.bottom[branch])
     return pa.record_batch(
         {
             "block": pa.repeat(block["place"][0], len(depth)),
@@ -196,10 +207,12 @@ def _block_nodes(block: pa.RecordBatch) -> pa.RecordBatch:
             "parent_conv_id": conv_id.take(parent),
             "n_bytes": n_bytes,
             "n_convs": n_convs,
-            "n_children": n_children,
+            "n_children": n_children + np.diff(children),
             "n_leaves": leaves[after] - leaves[:-1],
             "saved_bytes": saved[after] - saved[:-1],
-            "ends": as_lists(conv_ids, offsets_of(n_ends)),
+            "ends": as_lists(conv_ids, ends),
+            "is_tip": n_children == 0,
+            "segment": block["segment"].take(row),
         }
     )
 
@@ -220,11 +233,11 @@ def _added_up(parts: DataFrame) -> DataFrame:
     counted each of them as a new child and as a text that is needed once more. And if the chain's
     last node was childless in the block before, that block counted one leaf too many.
     """
-    children_before = F.lag("n_children").over(Window.partitionBy("prefix").orderBy("block"))
+    was_tip = F.lag("is_tip").over(Window.partitionBy("prefix").orderBy("block"))
     upwards = Window.partitionBy("block", "again").orderBy(F.desc("depth"))
     corrections = {
         "n_children": -(F.count("*").over(upwards) > 1).cast("long"),
-        "n_leaves": -F.max(F.col("children_before") == 0).over(upwards).cast("long"),
+        "n_leaves": -F.max("was_tip").over(upwards).cast("long"),
         "saved_bytes": F.sum("n_bytes").over(upwards),
     }
     corrected = {
@@ -232,12 +245,12 @@ def _added_up(parts: DataFrame) -> DataFrame:
         for name, correction in corrections.items()
     }
     return (
-        parts.withColumn("children_before", children_before)
-        .withColumn("again", F.col("children_before").isNotNull())
+        parts.withColumn("was_tip", was_tip)
+        .withColumn("again", F.col("was_tip").isNotNull())
         .withColumns(corrected)
         .groupBy("prefix", "parent_prefix", "depth", "n_bytes")
         .agg(
-            *(F.min(name).alias(name) for name in ("conv_id", "parent_conv_id")),
+            *(F.min(name).alias(name) for name in ("conv_id", "parent_conv_id", "segment")),
             *(F.sum(name).alias(name) for name in _FIGURES[1:]),
         )
     )

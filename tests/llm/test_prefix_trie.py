@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rentframe.llm import prefix_trie, queries
+from rentframe.llm.conversation_keys import conversation_keys
 from rentframe.llm.kernels.radix_tree import RadixTree
 from rentframe.llm.prefix_trie import build_prefix_trie
 from tests.llm.support import plain_conversations, plain_trie, rows_of, same_rows, sample
@@ -52,8 +53,9 @@ def test_sample(spark, data_dir):
     same_rows(found, plain_trie(plain_conversations(rows)))
 
 
-@pytest.mark.parametrize("block_turns", [1, 40, 1 << 18])
-def test_common_openings_and_copies_across_blocks(spark, monkeypatch, block_turns):
+@pytest.mark.parametrize("block_turns, segment_turns", [(1, 99), (40, 99), (1 << 18, 99), (9, 2)])
+def test_common_openings_and_copies_across_blocks(spark, monkeypatch, block_turns, segment_turns):
+    monkeypatch.setattr(prefix_trie, "SEGMENT_TURNS", segment_turns)
     monkeypatch.setattr(prefix_trie, "BLOCK_TURNS", block_turns)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -70,7 +72,7 @@ def test_common_openings_and_copies_across_blocks(spark, monkeypatch, block_turn
 
 
 def test_long_conversations_long_texts_roles_and_repeated_rows(spark):
-    rows = [(c, n, "user", f"turn {n % 7}") for c in (1, 2) for n in range(3000 + c)]
+    rows = [(c, n, "user", f"turn {n % 7}") for c in (0, 1, 2) for n in range(8191 + c)]
     rows += [(c, 0, "user", "é" * 1_000_000 + end) for c, end in ((3, "a"), (4, "a"), (5, "b"))]
     rows += [(6, 0, "a:b", "c"), (7, 0, "a", "b:c"), (8, 0, None, None), (9, None, "", "")]
     rows += [(10, 0, "user", "twice")] * 2 + [(2**63 - 1, -4, "user", "twice")]
@@ -78,6 +80,13 @@ def test_long_conversations_long_texts_roles_and_repeated_rows(spark):
     same_rows(found, plain_trie(plain_conversations(rows)))
 
 
+def test_a_conversation_with_most_of_the_rows_is_cut_into_segments(spark):
+    turns = spark.range(3000).selectExpr("greatest(id - 2500, 0) AS conv_id", "id AS turn")
+    short, segments = conversation_keys(turns.selectExpr("*", "'' role", "'' text"), None, 100)
+    assert short.count() == 499
+    assert sorted(len(row.sizes) for row in segments.collect()) == [2, 100] + [101] * 24
+
+
 def test_turns_that_tie_are_ordered_alike_in_every_conversation(spark):
     rows = [(c, 0, "user", text) for c in range(9) for text in random.Random(c).sample("abcd", 4)]
     assert sorted((node["depth"], node["n_convs"]) for node in report(spark, rows)) == [
