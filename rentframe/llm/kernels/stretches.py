@@ -88,6 +88,7 @@ class Shard:
     """A bounded group of documents, ordered by id. Rows without an id come last."""
 
     def __init__(self, rows: pa.Table, windowing: Windowing):
+        reuse_freed_memory()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.doc_ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
         self.symbols = windowing.symbols(self.rows["text"])
@@ -201,6 +202,15 @@ class Shard:
         return Candidates(distinct, stretches.take(~later), number[~later], stretches.take(later))
 
 
+def reuse_freed_memory() -> None:
+    """Spare a task that frees many arrays of a few megabytes the page faults of getting new ones.
+
+    The GNU allocator keeps freed memory up to twice the largest block of under 32 MB that it has
+    seen freed, so one such block is allocated, never touched, and freed.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def _doubling(length: int) -> list[int]:
     """Give the shifts by which a span of one place grows to ``length``, at most doubling."""
     return [min(1 << level, length - (1 << level)) for level in range((length - 1).bit_length())]

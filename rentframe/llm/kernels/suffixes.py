@@ -10,7 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rentframe.llm.kernels.ragged import begins_run, number_keys, owners_of, stable_order
+from rentframe.llm.kernels.ragged import (
+    begins_run,
+    number_keys,
+    offsets_of,
+    owners_of,
+    ranges,
+    stable_order,
+)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -20,12 +27,11 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     slots = np.arange(size)
     length = np.repeat(ends, np.diff(ends, prepend=-1)) - slots
 
-    symbol_bits = int(symbols.max(initial=1)).bit_length()
-    depth = max((63 - size.bit_length()) // symbol_bits, 1)
-    keys = symbols.astype(np.int64)
-    for ahead in range(1, depth):
-        keys <<= symbol_bits
-        keys[:-ahead] |= symbols[ahead:] * (length[:-ahead] > ahead)
+    base, keys, depth = int(symbols.max(initial=1)) + 1, symbols.astype(np.int64), 1
+    while base ** (depth + 1) <= 1 << 63 - size.bit_length():
+        keys *= base
+        keys[:-depth] += symbols[depth:] * (length[:-depth] > depth)
+        depth += 1
 
     order, rank = slots.copy(), np.empty(size, np.int64)
     while len(slots):
@@ -56,10 +62,14 @@ class Transforms:
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):
         self.symbols = symbols
-        shorter = stable_order(owners_of(np.diff(offsets)) << 8 | symbols)
-        first_symbol, longer = symbols[shorter], np.empty(len(symbols), np.int64)
-        longer[shorter] = np.arange(len(symbols))
-        self._strides = {1: _Stride(first_symbol.astype(np.int64), longer)}
+        # Within a transform, the n-th row that a symbol precedes leads to the n-th that it begins.
+        cells = owners_of(np.diff(offsets)) << 8 | symbols
+        counts = np.bincount(cells, minlength=(len(offsets) - 1) << 8)
+        runs = offsets_of(counts)[:-1], counts
+        by_symbol = (table.reshape(-1, 256).T.ravel() for table in runs)
+        first_symbol, longer = owners_of(counts) & 255, np.empty(len(symbols), np.int64)
+        longer[np.argsort(symbols, kind="stable")] = ranges(*by_symbol)
+        self._strides = {1: _Stride(first_symbol, longer)}
 
         rows, onward = np.flatnonzero(first_symbol == 0), np.where(symbols, longer, -1)
         labels, label = np.empty(len(symbols), np.int64), np.arange(len(rows)) << 32
@@ -70,7 +80,7 @@ class Transforms:
         self.string, self.length = (labels >> 32).astype(np.int32), labels.astype(np.int32)
         self.start = np.sort(labels[symbols == 0]).astype(np.int32)[self.string] - self.length
 
-    def merge(self, depth: int, stride: int = 10) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, depth: int, stride: int = 20) -> tuple[np.ndarray, np.ndarray]:
         """Interleave the rows by the first ``depth`` symbols of their suffixes.
 
         This is Holt and McMillan's merge (2014). It starts from the transforms one after the other.
@@ -86,7 +96,7 @@ class Transforms:
         row_bits = size.bit_length()
         row_mask = (1 << row_bits) - 1
         steps = [min(stride, depth - done) for done in range(0, depth, stride)]
-        extensions = {step: self._extensions(step, row_bits) for step in set(steps)}
+        extensions = {step: self._extensions(step, row_bits) for step in sorted(set(steps))}
 
         places = np.arange(size)
         interleave, block, common = places, np.zeros(size, np.int64), np.zeros(size, np.int32)

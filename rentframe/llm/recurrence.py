@@ -43,6 +43,7 @@ from rentframe.llm.kernels.stretches import (
     Shard,
     Tally,
     Windowing,
+    reuse_freed_memory,
     scramble,
 )
 from rentframe.llm.kernels.words import bounded_batches, from_bytes, to_bytes
@@ -54,7 +55,7 @@ BUCKET_SYMBOLS = 1 << 18
 BLOCK_SYMBOLS = 1 << 16
 MERGE_BYTES = 1 << 20
 CROWDED_DOCUMENTS = 4096
-CROWDED_SPELLINGS = 2048
+CROWDED_SPELLINGS = 4096
 STORED_BYTES_PER_TASK = 64 << 20
 
 # Crowded windows are tallied first if sending them would cost over this share of the corpus.
@@ -149,6 +150,7 @@ class ShardedCorpus:
         window = self._windowing.window
 
         def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reuse_freed_memory()
             carried = []
             for part in bounded_batches(batches, MERGE_BYTES, "content"):
                 part = pa.concat_batches([*carried, part])

@@ -63,7 +63,9 @@ def transform_blocks(strings: list[bytes], offsets: np.ndarray) -> pa.Array:
     # UTF-8 never uses 0xFF, which so becomes the 0 that ends a string.
     symbols = np.frombuffer(b"\xff".join([*strings, b""]), np.uint8) + np.uint8(1)
     blocks = np.append(0, np.flatnonzero(symbols == 0) + 1)[offsets]
-    suffixes = suffix_array(symbols)
+    # Numbering only the bytes that occur lets the first sort cover more of each suffix.
+    compact = (np.cumsum(np.bincount(symbols) > 0) - 1).astype(np.uint8)
+    suffixes = suffix_array(compact[symbols])
     suffixes = suffixes[stable_order(owners_of(np.diff(blocks))[suffixes])]
     return from_bytes(symbols[suffixes - 1], blocks)
 
