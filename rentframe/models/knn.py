@@ -28,7 +28,6 @@ FOLDS = 10
 # Cross-validation scores within this fraction of the best tie with it.
 SCORE_TIE = 1e-9
 
-CURVES = 2
 _CURVE_BITS = 10
 
 
@@ -42,7 +41,7 @@ def index_training_rows(data: Dataset, k: int, folds: int | None = None) -> Neig
 
 
 def approximate_neighbours(
-    data: Dataset, k: int = DEFAULT_K, curves: int = CURVES, ranges: int | None = None
+    data: Dataset, k: int = DEFAULT_K, curves: int = 1, ranges: int | None = None
 ) -> DataFrame:
     """Give each test lease of a scaled dataset, as ``lease_id``, similar training ``neighbours``.
 
@@ -66,11 +65,16 @@ def _curve(data: Dataset, number: int) -> Column:
     scale, shift = 2 ** (_CURVE_BITS - 1) - 1, number / 3 % 1
     numeric = [feature.sql for feature in data.encoder.features if feature.level is None]
     steps = [f"bigint((greatest(least({value}, 1), 0) + {shift}D) * {scale})" for value in numeric]
-    digits = (f"getbit({step}, {bit})" for bit in reversed(range(_CURVE_BITS)) for step in steps)
+    bits = [f"getbit({step}, {bit})" for bit in reversed(range(_CURVE_BITS)) for step in steps]
+    # The leading 1 gives all words the same number of digits.
+    words = (
+        " + ".join([str(1 << 60), *(f"{bit} * {1 << 59 - n}L" for n, bit in enumerate(own))])
+        for own in (bits[first : first + 60] for first in range(0, len(bits), 60))
+    )
     turn = number % max(len(data.categorical), 1)
     categories = (*data.categorical[turn:], *data.categorical[:turn])
-    texts = (F.expr(f"string({name_sql(name)})") for name in categories)
-    return F.array(*texts, F.expr(f"concat_ws('', {', '.join(digits) or 'NULL'})"))
+    texts = (f"coalesce(string({name_sql(name)}), '')" for name in categories)
+    return F.concat_ws("\0", *map(F.expr, texts), *(F.hex(F.expr(word)) for word in words))
 
 
 def neighbour_mean(weighting: str, neighbours: str = "neighbours") -> Column:

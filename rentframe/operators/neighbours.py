@@ -282,10 +282,12 @@ def nearest_in_order(
                 yield pa.record_batch({"id": whole(queries["id"]), "neighbours": whole(found)})
 
     schema = StructType([points.schema["id"], StructField("neighbours", result_type)])
+    answers = dealt.mapInArrow(answer, schema)
+    if len(orders) == 1:
+        return answers
     distinct = "filter(found, (one, place) -> array_position(found.id, one.id) = place + 1)"
     return (
-        dealt.mapInArrow(answer, schema)
-        .groupBy("id")
+        answers.groupBy("id")
         .agg(F.expr("sort_array(flatten(collect_list(neighbours))) AS found"))
         .selectExpr("id", f"slice({distinct}, 1, {k}) AS neighbours")
     )

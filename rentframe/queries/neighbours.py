@@ -40,7 +40,7 @@ def comparable_leases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_comparable_leases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find five similar training leases for every held-out lease, with a single shuffle."""
+    """Find five similar training leases for every held-out lease, in overlapping ranges."""
 
     def search(segment: str, data: Dataset) -> DataFrame:
         # No tie rule is promised here, so ranks follow the distances to their last digit.

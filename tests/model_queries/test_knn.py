@@ -58,10 +58,14 @@ def test_six_ranges_keep_nine_in_ten_true_neighbours(spark, data_dir, scale, seg
     data = standard_dataset(segment, leases).scaled()
     exact = knn.KnnModel.fit(data).with_neighbours(data.test, ["lease_id"])
     reach = exact.selectExpr("lease_id", "element_at(neighbours, -1).distance + 1e-9 AS reach")
-    found = knn.approximate_neighbours(data, ranges=6).selectExpr("lease_id", "inline(neighbours)")
-    figures = found.join(reach, "lease_id").selectExpr("count(*)", "avg(int(distance <= reach))")
-    rows, hits = figures.first()
-    assert rows == 5 * data.split.test_rows and hits >= 0.9
+    least = 0.9
+    for curves in (1, 2) if scale == "sf0.01" else (1,):
+        found = knn.approximate_neighbours(data, curves=curves, ranges=6).join(reach, "lease_id")
+        pairs = found.selectExpr("lease_id", "reach", "inline(neighbours)")
+        figures = "count(DISTINCT lease_id, id)", "avg(int(distance <= reach))"
+        rows, hits = pairs.selectExpr(*figures).first()
+        assert rows == 5 * data.split.test_rows and hits >= least
+        least = hits
 
 
 def test_ten_copies_of_a_table_cost_one_search_per_distinct_key(spark, segments, monkeypatch):
