@@ -54,7 +54,7 @@ def _publish(
     keep_versions: int | None,
 ) -> DataFrame:
     """Store the rows as the table's version of a run date, and expire old ones if asked to."""
-    replace_table(rows, table, partition_by, storage, label=f"{run_date:%Y%m%d}")
+    replace_table(rows, table, partition_by, storage, f"{run_date:%Y%m%d}")
     if keep_versions is not None:
         expire_versions(rows.sparkSession, table, keep_versions)
     return rows.sparkSession.table(table).select(rows.columns)
