@@ -1,7 +1,6 @@
 """Where stops crowd, counts by nested cells equal those of all pairs and cost far less."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from rentframe.functions import geodesy
 from rentframe.operators import proximity
