@@ -183,23 +183,22 @@ def merge_into(folder: str, updates: DataFrame, partition: Column, resolve: Reso
     touched = [row[0] for row in updates.select(PARTITION).distinct().collect()]
     if not touched:
         return
-    number, parts = _manifest(spark, folder)
+    number, parts = last_manifest(spark, folder)
     superseded = [parts[name] for name in touched if name in parts]
-    old = _read_parts(spark, folder, superseded, updates.schema)
+    old = read_parts(spark, folder, superseded, updates.schema)
     merged = resolve(old.withColumn(PARTITION, partition.cast("string")), updates)
-    version = new_folder(f"{folder}/versions", str(number + 1)).removeprefix(f"{folder}/")
+    version = next_version(folder, number)
     merged.hint("rebalance", PARTITION).write.parquet(f"{folder}/{version}", partitionBy=PARTITION)
 
     parts |= {name: f"{version}/{PARTITION}={name}" for name in touched}
-    manifest = json.dumps({"number": number + 1, "parts": parts})
-    publish_text(spark, f"{folder}/manifests/{number + 1:012}.json", manifest)
+    publish_manifest(spark, folder, Manifest(number + 1, parts))
     log.info("rewrote %d partitions of %s", len(touched), folder)
 
 
 def read_merged(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read the declared columns of a table as the last finished ``merge_into`` left it."""
-    parts = _manifest(spark, folder).parts
-    return _read_parts(spark, folder, list(parts.values()), StructType.fromDDL(schema))
+    parts = last_manifest(spark, folder).parts
+    return read_parts(spark, folder, list(parts.values()), StructType.fromDDL(schema))
 
 
 def manifests(spark: SparkSession, folder: str, count: int) -> list[Manifest]:
@@ -208,13 +207,24 @@ def manifests(spark: SparkSession, folder: str, count: int) -> list[Manifest]:
     return [Manifest(**json.loads(read_text(spark, path))) for path in paths]
 
 
-def _manifest(spark: SparkSession, folder: str) -> Manifest:
+def last_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """Read what a merged table holds now; before its first merge that is nothing."""
     return next(iter(manifests(spark, folder, 1)), Manifest(0, {}))
 
 
-def _read_parts(
-    spark: SparkSession, folder: str, parts: list[str], schema: StructType
-) -> DataFrame:
+def next_version(folder: str, number: int) -> str:
+    """Give an unused folder, below a merged table's own, for what follows so many merges."""
+    return new_folder(f"{folder}/versions", str(number + 1)).removeprefix(f"{folder}/")
+
+
+def publish_manifest(spark: SparkSession, folder: str, manifest: Manifest) -> None:
+    """Switch a merged table over to other parts, in one step."""
+    path = f"{folder}/manifests/{manifest.number:012}.json"
+    publish_text(spark, path, json.dumps(manifest._asdict()))
+
+
+def read_parts(spark: SparkSession, folder: str, parts: list[str], schema: StructType) -> DataFrame:
+    """Read some of the parts that a manifest names."""
     if not parts:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*(f"{folder}/{part}" for part in parts))

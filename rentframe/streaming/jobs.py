@@ -21,14 +21,13 @@ from rentframe.operators.cleaning import clean_leases, property_positions, scree
 from rentframe.operators.joins import Lookup
 from rentframe.operators.proximity import StopCounter
 from rentframe.operators.quartiles import PROJECT_QUARTER
-from rentframe.operators.rows import last_per_key
 from rentframe.plans.extract import Extract, extract_leases
 from rentframe.plans.incremental import merge_lease_totals
 from rentframe.plans.scoring import LOG_LINEAR, with_saved_prediction
 from rentframe.runtime import materialise
 from rentframe.sources import json_feeds
+from rentframe.sources.changes import ChangeTable
 from rentframe.sources.json_feeds import LEASE_FEED
-from rentframe.sources.tables import read_folder
 from rentframe.streaming.setup import StreamSetup
 
 INGESTED_LEASES = f"{schemas.FEED_POSITION}, {schemas.CLEAN_LEASE}"
@@ -72,6 +71,7 @@ def track_lease_totals(spark: SparkSession, setup: StreamSetup) -> StreamingQuer
 
     def store(responses: DataFrame, batch: int) -> None:
         merge_lease_totals(responses, setup.table_folder, setup.quarantine_folder, batch)
+        setup.expire_versions(spark)
 
     return setup.start(_lease_responses(spark, setup).writeStream.foreachBatch(store))
 
@@ -115,11 +115,13 @@ def track_first_stops(spark: SparkSession, setup: StreamSetup) -> StreamingQuery
     """Keep the first listing of each stop name, and its number of listings, in any arrival order.
 
     Names arrive in no useful order, so a batch would touch every partition of a merged table.
-    Instead it stores only the names that it changed, and ``read_first_stops`` takes the latest.
+    Instead it adds only the names that it changed to a ``ChangeTable``; see ``read_first_stops``.
     """
+    stops = _first_stops(spark, setup.table_folder)
 
     def store(changed: DataFrame, batch: int) -> None:
-        changed.write.parquet(f"{setup.table_folder}/batch={batch}", mode="overwrite")
+        stops.append(changed)
+        setup.expire_versions(spark)
 
     first = F.min_by(F.struct("stop_seq", "latitude", "longitude"), "stop_seq")
     names = (
@@ -132,8 +134,13 @@ def track_first_stops(spark: SparkSession, setup: StreamSetup) -> StreamingQuery
 
 
 def read_first_stops(spark: SparkSession, table_folder: str) -> DataFrame:
-    """Read the table of ``track_first_stops``. A name's latest row counts the most listings."""
-    return last_per_key(read_folder(spark, table_folder, FIRST_STOPS), ["details"], ["listings"])
+    """Read the table of ``track_first_stops`` as its last finished batch left it."""
+    return _first_stops(spark, table_folder).read()
+
+
+def _first_stops(spark: SparkSession, table_folder: str) -> ChangeTable:
+    """A name's latest row is the one that counts the most listings."""
+    return ChangeTable(spark, table_folder, FIRST_STOPS, keys=["details"], order=["listings"])
 
 
 def score_rents(

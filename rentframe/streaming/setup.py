@@ -13,6 +13,7 @@ from rentframe.plans.extract import Extract
 from rentframe.runtime import run_together
 from rentframe.sources.quarantine import quarantine
 from rentframe.sources.tables import merge_into, read_folder
+from rentframe.sources.versions import expire_merged
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -25,6 +26,8 @@ class StreamSetup:
     '5 minutes' it keeps running; without one it catches up with the inbox and stops.
     ``state_partitions`` is fixed for good when a job first starts. It defaults to the session's
     number of shuffle partitions, which doesn't depend on the executors that happen to be there.
+    A job that rewrites rows expires all but ``keep_versions`` of its table after each batch; keep
+    enough of them to outlast the slowest reader.
     """
 
     inbox: str
@@ -33,6 +36,7 @@ class StreamSetup:
     files_per_batch: int | None = None
     interval: str | None = None
     state_partitions: int | None = None
+    keep_versions: int | None = None
 
     @property
     def quarantine_folder(self) -> str:
@@ -75,6 +79,11 @@ class StreamSetup:
             lambda: extract.rows.write.parquet(folder, mode="overwrite"),
         )
 
+    def expire_versions(self, spark: SparkSession) -> None:
+        """Let go of what the table's last ``keep_versions`` don't need, if a number is set."""
+        if self.keep_versions is not None:
+            expire_merged(spark, self.table_folder, self.keep_versions)
+
     def start_upserts(
         self, spark: SparkSession, aggregate: DataFrame, keys: Sequence[str], partition: Column
     ) -> StreamingQuery:
@@ -93,5 +102,6 @@ class StreamSetup:
             changed.write.parquet(staging, mode="overwrite")
             staged = read_folder(spark, staging, changed.schema)
             merge_into(self.table_folder, staged, partition, replace_changed)
+            self.expire_versions(spark)
 
         return self.start(aggregate.writeStream.outputMode("update").foreachBatch(store))

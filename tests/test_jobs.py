@@ -132,7 +132,7 @@ def test_the_first_listing_wins_even_if_it_arrives_last(spark, setup):
     replay(batches, land_parquet, partial(jobs.track_first_stops, spark), setup)
     found = jobs.read_first_stops(spark, setup.table_folder).collect()
     assert sorted(found) == [(2, None, None, None, 2), (6, "", 1, 2, 1)]
-    assert spark.read.parquet(f"{setup.table_folder}/batch=1").count() == 1
+    assert spark.read.parquet(f"{setup.table_folder}/versions/2_*/rows").count() == 1
 
 
 def test_a_stream_sizes_its_state_without_touching_the_callers_settings(spark, setup, monkeypatch):
