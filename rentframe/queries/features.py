@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe import schemas
+from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.models.dataset import Dataset, usable_rows
 from rentframe.models.features import nonzero_features
 from rentframe.models.metrics import regression_metrics
@@ -14,7 +15,6 @@ from rentframe.operators.rows import stack_labelled
 from rentframe.plans import enrichment
 from rentframe.plans.segments import per_segment
 from rentframe.queries.workspace import Workspace
-from rentframe.runtime import stored
 from rentframe.sources.tables import read_input
 
 
@@ -22,13 +22,11 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the landed and non-landed model tables from leases, stops and quartiles."""
     columns = [*schemas.column_names(schemas.CLEAN_LEASE), "num_bus_stops", "median_psf"]
     with Workspace(spark, data_dir) as work:
-        tables = enrichment.build_model_tables(
-            work.model_leases(),
-            work.read("rent_quartiles"),
-            work.table("landed_data"),
-            work.table("nonlanded_data"),
-        )
-        return stored(tables.select("segment", "lease_id", *columns))
+        names = {segment: work.table(f"{segment}_data") for segment in (LANDED, NONLANDED)}
+        inputs = work.model_leases(), work.read("rent_quartiles")
+        enrichment.build_model_tables(*inputs, names[LANDED], names[NONLANDED])
+        tables = {segment: work.take_published(name) for segment, name in names.items()}
+    return stack_labelled("segment", tables).select("segment", "lease_id", *columns)
 
 
 def encode_model_features(spark: SparkSession, data_dir: str) -> DataFrame:

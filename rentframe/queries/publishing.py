@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rentframe.operators.rows import labelled, stack, stack_labelled
 from rentframe.plans import exports, incremental, refresh, warehouse
 from rentframe.queries.workspace import Workspace
-from rentframe.runtime import materialise, stored
+from rentframe.runtime import materialise
 from rentframe.sources import versions
 from rentframe.sources.tables import Storage, read_merged
 from rentframe.streaming.replay import arrival_batches
@@ -66,7 +66,9 @@ def refresh_rental_contracts(
 ) -> DataFrame:
     """Publish the cleaned leases of the twelve current quarters with their nearby stop counts."""
     with Workspace(spark, data_dir) as work:
-        return stored(_MonthlyRefresh(work).run(run_date))
+        job = _MonthlyRefresh(work)
+        columns = job.run(run_date).columns
+        return work.take_published(job.table).select(columns)
 
 
 def refresh_window_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +118,9 @@ def refresh_median_rentals(
     """Publish the rents per square foot by project and quarter as they stood on the run date."""
     with Workspace(spark, data_dir) as work:
         [feed] = work.landed("median_feed")
-        places = feed, work.table("median_rentals"), work.folder("quarantine")
-        return stored(refresh.refresh_median_rentals(spark, run_date, *places))
+        table = work.table("median_rentals")
+        refresh.refresh_median_rentals(spark, run_date, feed, table, work.folder("quarantine"))
+        return work.take_published(table)
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str, run_date: date = AUGUST_RUN) -> DataFrame:

@@ -11,9 +11,17 @@ from rentframe.functions.fields import LANDED, NONLANDED
 from rentframe.operators.cleaning import clean_leases
 from rentframe.operators.proximity import first_stop_per_name, with_stop_count
 from rentframe.plans.enrichment import clean_with_stop_count
-from rentframe.runtime import discard_scratch, run_together, scratch_folder, stored, unique_name
+from rentframe.runtime import (
+    discard_scratch,
+    run_together,
+    scratch_folder,
+    set_aside,
+    stored,
+    unique_name,
+)
 from rentframe.sources.landing import land_files, land_responses
-from rentframe.sources.tables import read_input, scratch_database
+from rentframe.sources.tables import read_folder, read_input, scratch_database
+from rentframe.sources.versions import stored_versions
 
 _WHOLE_FILES = {"stop_feed": "doc_id", "merged_csv": "file_id"}
 
@@ -82,6 +90,15 @@ class Workspace:
         """Give the full name of a scratch table."""
         return f"{self.database}.{name}"
 
+    def take_published(self, table: str) -> DataFrame:
+        """Give what a scratch table's name reads, from its own files, which outlast the workspace.
+
+        The table can't be read by name afterwards.
+        """
+        schema, versions = self.spark.table(table).schema, stored_versions(self.spark, table)
+        [folder] = (version.folder for version in versions if version.is_current)
+        return read_folder(self.spark, set_aside(self.spark, folder), schema)
+
     def landed(self, *archives: str) -> list[str]:
         """Restore archived deliveries as the files in which they landed, and give the folders."""
 

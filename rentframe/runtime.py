@@ -184,6 +184,21 @@ def passing_folder(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/data"
 
 
+def set_aside(spark: SparkSession, folder: str) -> str:
+    """Move a folder of this run's scratch space to where it outlasts its parent, and say where.
+
+    It then lasts as long as a ``stored`` table would, without its rows being written again.
+    """
+    if not is_own(folder):
+        raise ValueError(f"{folder} is not a scratch folder of this run")
+    target = passing_folder(spark, "rows")
+    file_system, location = _resolve(spark, folder)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"can't move {folder}")
+    _own_folders.remove(folder)
+    return target
+
+
 class Relay:
     """Runs steps that each need only the last one's result, and frees the rest as it goes."""
 

@@ -37,6 +37,17 @@ def test_only_scratch_of_this_run_can_be_discarded(spark, tmp_path):
     assert tmp_path.exists() and not runtime.path_exists(spark, folder)
 
 
+def test_a_folder_that_is_set_aside_outlasts_its_parent(spark, tmp_path):
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        runtime.set_aside(spark, str(tmp_path))
+    parent = runtime.scratch_folder(spark, "test")
+    folder = runtime.new_folder(parent, "version")
+    runtime.touch(spark, f"{folder}/marker")
+    kept = runtime.set_aside(spark, folder)
+    runtime.discard_scratch(spark, parent)
+    assert tmp_path.exists() and runtime.names_in(spark, kept) == ["marker"]
+
+
 def test_only_files_with_content_and_the_old_extension_are_renamed(spark, tmp_path):
     others = {"empty.txt": "", "notes.md": "x"}
     for name, text in ({f"{n}.txt": str(n) for n in range(70)} | others).items():
