@@ -3,13 +3,15 @@
 The documents never move. A task indexes the words of a few megabytes of them at a time, searches
 benchmark windows backwards through that index, and locates their occurrences. A window is passed
 over if no run of the shard's words has its hash, so a large benchmark costs a shard little more
-than a small one. One too large to broadcast is divided into blocks, each of which takes a pass.
+than a small one. One too large to broadcast is divided into blocks. The indexes are then built
+once and stored, and each block takes a pass over them instead of over the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rentframe.functions.expressions import evaluated_once
 from rentframe.llm.corpus import SPANS, whole_text
-from rentframe.llm.kernels.fm_index import FmIndex
+from rentframe.llm.kernels.fm_index import FmIndex, index_arrays
 from rentframe.llm.kernels.ragged import (
     as_lists,
     begins_run,
@@ -30,8 +32,15 @@ from rentframe.llm.kernels.ragged import (
     owners_of,
     ranges,
 )
-from rentframe.llm.kernels.words import ALPHANUMERIC, Words, bounded_batches, split_words
-from rentframe.runtime import stored, unique_name
+from rentframe.llm.kernels.words import (
+    ALPHANUMERIC,
+    Words,
+    bounded_batches,
+    from_bytes,
+    split_words,
+    to_bytes,
+)
+from rentframe.runtime import Relay, stored, unique_name
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
@@ -43,6 +52,19 @@ WINDOWS_PER_SEARCH = 1 << 18
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _HITS = f"doc_id bigint, text_hash bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
+_STORED_SHARDS = "doc_id array<bigint>, text_hash array<bigint>, arrays binary"
+
+
+class _Shard(NamedTuple):
+    """Some documents, with their words and the arrays of the index of those words."""
+
+    doc_id: pa.Array
+    text_hash: pa.Array
+    words: Words
+    arrays: dict[str, np.ndarray]
+
+
+_ShardReader = Callable[[Iterator[pa.RecordBatch]], Iterator[_Shard]]
 
 
 class _Windows(NamedTuple):
@@ -126,9 +148,8 @@ def _contamination(
         F.xxhash64("text").alias("text_hash"),
         whole_text().alias("text"),
     )
-    hits = [_search(texts, block, window_words) for block in _blocks(benchmark)]
     per_document = (
-        reduce(DataFrame.union, hits)
+        _hits(texts, benchmark, window_words)
         .groupBy("doc_id", "text_hash", "n_words")
         .agg(
             _gathered("spans.start").alias("starts"),
@@ -153,29 +174,67 @@ def _gathered(arrays: str) -> Column:
     return F.sort_array(F.flatten(F.collect_set(arrays)))
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """Fetch the benchmark in blocks of a measured size, each of which is safe to broadcast."""
+def _hits(texts: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Search the benchmark in blocks of a measured size, each of which is safe to broadcast."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     blocks = size // BENCHMARK_BLOCK_BYTES + 1
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
+    if blocks == 1:
+        return _search(texts, _built_shards, items.toArrow(), window_words)
+
+    def search_stored_indexes() -> DataFrame:
+        shards = stored(texts.mapInArrow(_saved_shards, _STORED_SHARDS), large_rows=True)
+        block_of = F.pmod(F.xxhash64("item_id", "text"), blocks)
+        fetched = (items.where(block_of == block).toArrow() for block in range(blocks))
+        hits = (_search(shards, _loaded_shards, block, window_words) for block in fetched)
+        return reduce(DataFrame.union, hits)
+
+    return Relay().run(search_stored_indexes)
+
+
+def _built_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+    for docs in bounded_batches(batches, SHARD_BYTES):
+        words = _words(docs["text"])
+        yield _Shard(docs["doc_id"], docs["text_hash"], words, _index_arrays(words))
+
+
+def _index_arrays(words: Words) -> dict[str, np.ndarray]:
+    return index_arrays(np.insert(words.ids + 1, words.offsets[1:], 0))
+
+
+def _saved_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index texts, and give one row of ``_STORED_SHARDS`` for each shard."""
+    for doc_id, text_hash, words, arrays in _built_shards(batches):
+        saved, whole = BytesIO(), np.array([0, len(doc_id)])
+        vocabulary = dict(zip(("letters", "word_starts"), to_bytes(words.vocabulary)))
+        np.savez(saved, ids=words.ids, offsets=words.offsets, **vocabulary, **arrays)
+        keys = {"doc_id": as_lists(doc_id, whole), "text_hash": as_lists(text_hash, whole)}
+        yield pa.record_batch(keys | {"arrays": [saved.getvalue()]})
+
+
+def _loaded_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+    for batch in batches:
+        for doc_id, text_hash, saved in zip(*batch.columns):
+            arrays = dict(np.load(BytesIO(saved.as_py())))
+            vocabulary = from_bytes(arrays.pop("letters"), arrays.pop("word_starts"))
+            words = Words(arrays.pop("ids"), arrays.pop("offsets"), vocabulary)
+            yield _Shard(doc_id.values, text_hash.values, words, arrays)
 
 
-def _search(texts: DataFrame, block: pa.Table, window_words: int) -> DataFrame:
+def _search(rows: DataFrame, shards: _ShardReader, block: pa.Table, window_words: int) -> DataFrame:
     items = _words(block["text"])
     windows = [tuple(phrases) for phrases in _windows(items, window_words)]
     item_ids = block["item_id"].combine_chunks()
-    shared = texts.sparkSession.sparkContext.broadcast((tuple(items), item_ids, windows))
+    shared = rows.sparkSession.sparkContext.broadcast((tuple(items), item_ids, windows))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, ids, phrases = shared.value
         asked = Words(*words), ids, [_Windows(*fields) for fields in phrases]
-        for shard in bounded_batches(batches, SHARD_BYTES):
-            found = _search_shard(_words(shard["text"]), *asked)
-            yield pa.record_batch({name: shard[name] for name in ("doc_id", "text_hash")} | found)
+        for shard in shards(batches):
+            found = _search_shard(FmIndex(shard.arrays), shard.words, *asked)
+            yield pa.record_batch({"doc_id": shard.doc_id, "text_hash": shard.text_hash} | found)
 
-    hits = stored(texts.mapInArrow(search, _HITS))
+    hits = stored(rows.mapInArrow(search, _HITS))
     shared.destroy()
     return hits
 
@@ -233,8 +292,9 @@ def _occurring(index: FmIndex, docs: Words, items: Words, windows: list[_Windows
     return np.concatenate(found, axis=1)
 
 
-def _search_shard(docs: Words, items: Words, item_ids: pa.Array, windows: list[_Windows]) -> dict:
-    index = FmIndex(np.insert(docs.ids + 1, docs.offsets[1:], 0))
+def _search_shard(
+    index: FmIndex, docs: Words, items: Words, item_ids: pa.Array, windows: list[_Windows]
+) -> dict:
     offsets = docs.offsets + np.arange(len(docs.offsets))
     item, length, row, rows = _occurring(index, docs, items, windows)
 

@@ -1,7 +1,12 @@
-"""An FM-index (Ferragina and Manzini, 2000) that answers many searches at once."""
+"""An FM-index (Ferragina and Manzini, 2000) that answers many searches at once.
+
+Building one gives plain arrays, which can be stored and opened again without any sorting.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 
 from rentframe.llm.kernels.ragged import offsets_of
@@ -10,13 +15,38 @@ from rentframe.llm.kernels.suffixes import suffix_array
 SAMPLING_RATE = 16
 
 
+def index_arrays(symbols: np.ndarray) -> dict[str, np.ndarray]:
+    """Build the ``FmIndex`` of some strings: positive symbols, with a 0 after each string."""
+    suffixes = suffix_array(symbols)
+    transform, counts = symbols[suffixes - 1], np.bincount(symbols)
+    is_sampled = (suffixes % SAMPLING_RATE == 0) | (transform == 0)
+    samples = {"is_sampled": _packed(is_sampled), "samples": suffixes[is_sampled]}
+    return {"counts": counts} | samples | _wavelet_arrays(transform, len(counts))
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    packed = np.packbits(bits, bitorder="little")
+    return np.pad(packed, (0, 16 - len(packed) % 8)).view("<u8")
+
+
+def _wavelet_arrays(symbols: np.ndarray, alphabet: int) -> dict[str, np.ndarray]:
+    levels, zero_counts = [], []
+    for level in range(alphabet.bit_length()):
+        bits = symbols & 1 << level != 0
+        zeros = np.flatnonzero(~bits)
+        levels.append(_packed(bits))
+        zero_counts.append(len(zeros))
+        symbols = symbols.take(np.concatenate([zeros, np.flatnonzero(bits)]))
+    leaf_start = np.zeros(alphabet, np.int64)
+    leaf_start[symbols[::-1]] = np.arange(len(symbols))[::-1]
+    return {"levels": np.stack(levels), "zeros": np.array(zero_counts), "leaf_start": leaf_start}
+
+
 class RankedBits:
     """Packed bits, with a running count for every 64 of them."""
 
-    def __init__(self, bits: np.ndarray):
-        packed = np.packbits(bits, bitorder="little")
-        self._words = np.pad(packed, (0, 16 - len(packed) % 8)).view("<u8")
-        self._ones_before = offsets_of(np.bitwise_count(self._words))
+    def __init__(self, words: np.ndarray):
+        self._words, self._ones_before = words, offsets_of(np.bitwise_count(words))
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
         return self._words[places >> 6] >> (places & 63).astype(np.uint64) & 1 == 1
@@ -30,15 +60,9 @@ class RankedBits:
 class WaveletTree:
     """A wavelet tree in matrix layout: a level per bit, with the zeros moved before the ones."""
 
-    def __init__(self, symbols: np.ndarray, alphabet: int):
-        self._levels = []
-        for level in range(alphabet.bit_length()):
-            bits = symbols & 1 << level != 0
-            zeros = np.flatnonzero(~bits)
-            self._levels.append((RankedBits(bits), len(zeros)))
-            symbols = symbols.take(np.concatenate([zeros, np.flatnonzero(bits)]))
-        self._leaf_start = np.zeros(alphabet, np.int64)
-        self._leaf_start[symbols[::-1]] = np.arange(len(symbols))[::-1]
+    def __init__(self, arrays: Mapping[str, np.ndarray]):
+        self._levels = list(zip(map(RankedBits, arrays["levels"]), arrays["zeros"].tolist()))
+        self._leaf_start = arrays["leaf_start"]
 
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Count how often each symbol, which must be in the tree, occurs before its place."""
@@ -58,16 +82,13 @@ class WaveletTree:
 
 
 class FmIndex:
-    """The index of a collection of strings: positive symbols, with a 0 after each string."""
+    """The index of a collection of strings, opened from its ``index_arrays``."""
 
-    def __init__(self, symbols: np.ndarray):
-        suffixes = suffix_array(symbols)
-        transform = symbols[suffixes - 1]
-        self._counts = np.bincount(symbols)
+    def __init__(self, arrays: Mapping[str, np.ndarray]):
+        self._counts = arrays["counts"]
         self._smaller = offsets_of(self._counts)
-        self._transform = WaveletTree(transform, len(self._counts))
-        is_sampled = (suffixes % SAMPLING_RATE == 0) | (transform == 0)
-        self._is_sampled, self._samples = RankedBits(is_sampled), suffixes[is_sampled]
+        self._transform = WaveletTree(arrays)
+        self._is_sampled, self._samples = RankedBits(arrays["is_sampled"]), arrays["samples"]
 
     def search(
         self, symbols: np.ndarray, start: np.ndarray, length: np.ndarray
