@@ -31,19 +31,21 @@ _LEADING_BLOCKS = 3
 
 
 def fingerprint_documents(docs: DataFrame, term_words: int = 2) -> DataFrame:
-    """Give each ``doc_id`` a 64-bit ``fingerprint``; similar texts differ in few bits.
+    """Give ``doc_id``, ``text_hash`` and a 64-bit ``fingerprint``; like texts differ in few bits.
 
     A term is ``term_words`` consecutive runs of letters and digits, in lower case. Each occurrence
     votes with the term's length in bytes, up to 24, since longer terms are rarer. The weights need
     no statistics, so fingerprints from different corpora can be compared.
 
-    A text without words is its own only term. Null and empty texts have fingerprint 0. Rows with
-    the same id, or with none, vote together as one document. An empty table gives an empty one.
+    A text without words is its own only term. Null is the empty text, with fingerprint 0. Rows
+    equal in id and text, with a null id as a value, are one document. Different texts under one id
+    each have their row, told apart by the text's XXH64 hash. An empty table gives an empty one.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
     texts = docs.select("doc_id", whole_text().alias("text"))
     words = F.when(F.col("text").rlike(_WORD), words).otherwise(F.array("text"))
-    terms = shingles(texts.select("doc_id", words.alias("words")), term_words)
+    keys = "doc_id", F.xxhash64("text").alias("text_hash")
+    terms = shingles(texts.select(*keys, words.alias("words")), term_words)
     weight = F.least(F.octet_length("shingle"), F.lit(MAX_WEIGHT))
     return simhash(terms, weight.cast("long"))
 
@@ -62,15 +64,19 @@ def similar_fingerprints(fingerprints: DataFrame, radius: int = RADIUS) -> DataF
 
 
 def count_similar(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Give ``doc_id``, ``fingerprint`` and ``n_similar``, the other documents within ``radius``."""
-    fingerprints = stored(fingerprints.select("doc_id", "fingerprint"))
+    """Give ``doc_id``, ``fingerprint`` and ``n_similar``, the other documents within ``radius``.
+
+    A ``text_hash`` is passed on, if there is one.
+    """
+    columns = ["doc_id", *({"text_hash"} & set(fingerprints.columns)), "fingerprint"]
+    fingerprints = stored(fingerprints.select(columns))
     sizes = stored(fingerprints.dropna(subset="fingerprint").groupBy("fingerprint").count())
     both_ways = "stack(2, low, high, high, low) AS (centre, fingerprint)"
     near = similar_fingerprints(sizes, radius).selectExpr(both_ways).join(sizes, "fingerprint")
     copies = sizes.where("count > 1").selectExpr("fingerprint", "count - 1 AS others")
     totals = copies.union(near.select("centre", "count")).groupBy("fingerprint")
     counted = lookup_join(fingerprints, totals.agg(F.sum("others").alias("n")), ["fingerprint"])
-    return counted.selectExpr("doc_id", "fingerprint", "coalesce(n, 0L) AS n_similar")
+    return counted.selectExpr(*columns, "coalesce(n, 0L) AS n_similar")
 
 
 def permuted_block_tables(radius: int) -> Iterator[Table]:

@@ -115,18 +115,20 @@ def test_groups_of_the_sample(run, data_dir):
 def test_weighted_fingerprints_and_their_neighbours(spark):
     long = prose(7, 3000)
     rows = awkward_corpus() + [(700 + n, long[40 * n :]) for n in range(12)] + [(800, "?!")]
+    rows += [(900, long), (900, prose(8, 200))]
     terms = {}
     for doc_id, text in rows:
         words = re.findall(r"[^\W_]+", (text or "").lower()) or [text or ""]
         pairs = (" ".join(words[i : i + 2]).encode() for i in range(max(len(words) - 1, 1)))
-        terms.setdefault(doc_id, []).extend((pair, min(len(pair), 24)) for pair in pairs)
-    prints = {doc_id: signed(plain_simhash(votes)) for doc_id, votes in terms.items()}
+        terms[doc_id, text or ""] = [(pair, min(len(pair), 24)) for pair in pairs]
+    prints = {document: signed(plain_simhash(votes)) for document, votes in terms.items()}
     expected = [
         {"doc_id": i, "fingerprint": a}
         | {"n_similar": sum(distance(a, b) <= 3 for b in prints.values()) - 1}
-        for i, a in prints.items()
+        for (i, _), a in prints.items()
     ]
-    same_rows(rows_of(count_similar(fingerprint_documents(documents(spark, rows)))), expected)
+    found = count_similar(fingerprint_documents(documents(spark, rows)))
+    same_rows(rows_of(found.drop("text_hash")), expected)
 
 
 def test_fingerprints_need_no_python(spark):
