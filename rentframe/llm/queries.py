@@ -20,7 +20,7 @@ from rentframe.llm.suffix_dedup import find_repeated_bytes
 from rentframe.llm.token_counts import count_tokens
 from rentframe.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity_model
 from rentframe.llm.warc import read_warc, write_warc
-from rentframe.runtime import scratch_folder
+from rentframe.runtime import passing_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
@@ -58,8 +58,8 @@ FROM scores WHERE score > 0 QUALIFY rank <= 10
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages and list the records that are read back."""
-    folder = scratch_folder(spark, "archives")
+    """Archive all pages and list the records read back. The archives end with the application."""
+    folder = passing_folder(spark, "archives")
     write_warc(read_table(spark, data_dir, "pages"), folder)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return read_warc(spark, folder).select(columns)
