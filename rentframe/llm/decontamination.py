@@ -47,7 +47,7 @@ WORDS_PER_HIT = 20
 
 SHARD_BYTES = 2 << 20
 BENCHMARK_BLOCK_BYTES = 32 << 20
-WINDOWS_PER_SEARCH = 1 << 18
+WINDOWS_PER_SEARCH = 1 << 15
 
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -68,11 +68,17 @@ _ShardReader = Callable[[Iterator[pa.RecordBatch]], Iterator[_Shard]]
 
 
 class _Windows(NamedTuple):
-    """The phrases of one ``length`` in the order of their hashes, with where each starts."""
+    """The phrases of one ``length`` in the order of their hashes, with where each starts.
+
+    A phrase ``is_new`` unless it equals the one before it. The ``sieve`` flags the last bits of
+    the hashes, and so rules most others out at a glance.
+    """
 
     length: int
     hashes: np.ndarray
     start: np.ndarray
+    is_new: np.ndarray
+    sieve: np.ndarray
 
 
 def find_contamination(
@@ -261,31 +267,34 @@ def _windows(items: Words, window_words: int) -> Iterator[_Windows]:
     for length, hashes in zip(lengths, _run_hashes(items, lengths)):
         start = ranges(items.offsets[:-1], (item_words - length + 1) * (own_length == length))
         start = start[np.argsort(hashes[start])]
-        yield _Windows(length, hashes[start], start.astype(np.int32))
+        sieve = np.zeros(max(2 << len(start).bit_length(), 1 << 16), bool)
+        sieve[hashes[start] & len(sieve) - 1] = True
+        is_new = reduce(np.logical_or, (begins_run(items.ids[start + n]) for n in range(length)))
+        yield _Windows(length, hashes[start], start.astype(np.int32), is_new, sieve)
 
 
-def _possible(docs: Words, windows: list[_Windows]) -> Iterator[tuple[np.ndarray, int]]:
-    """Yield in batches the starts and length of the windows whose hash the documents have too."""
+def _possible(docs: Words, windows: list[_Windows]) -> Iterator[tuple[_Windows, np.ndarray]]:
+    """Yield in batches the places, among their like, of windows whose hash the documents have."""
     for phrases, hashes in zip(windows, _run_hashes(docs, [own.length for own in windows])):
-        hashes = np.sort(hashes)
+        hashes = np.sort(hashes[phrases.sieve[hashes.view(np.int64) & len(phrases.sieve) - 1]])
         first = np.searchsorted(phrases.hashes, hashes)
         is_known = (phrases.hashes.take(first, mode="clip") == hashes) & begins_run(hashes)
         counts = np.searchsorted(phrases.hashes, hashes[is_known], "right") - first[is_known]
-        starts = phrases.start[ranges(first[is_known], counts)]
-        for start in np.array_split(starts, len(starts) // WINDOWS_PER_SEARCH + 1):
-            yield start, phrases.length
+        places = ranges(first[is_known], counts)
+        for low in range(0, len(places), WINDOWS_PER_SEARCH):
+            yield phrases, places[low : low + WINDOWS_PER_SEARCH]
 
 
 def _occurring(index: FmIndex, docs: Words, items: Words, windows: list[_Windows]) -> np.ndarray:
     """Give the item, length, first row and number of rows of the windows that the index holds."""
     found = [np.zeros((4, 0), np.int64)]
-    for start, length in _possible(docs, windows):
-        asked = pa.array(items.ids[start[:, None] + np.arange(length)].ravel()).dictionary_encode()
-        known = pc.index_in(items.vocabulary.take(asked.dictionary), docs.vocabulary)
-        symbols = known.fill_null(-1).to_numpy()[asked.indices.to_numpy()] + 1
+    symbol_of = pc.index_in(items.vocabulary, docs.vocabulary).fill_null(-1).to_numpy() + 1
+    for phrases, places in _possible(docs, windows):
+        start, length = phrases.start[places], phrases.length
         # Equal windows follow one another, and only the first is searched.
-        is_new, lengths = begins_run(*symbols.reshape(-1, length).T), np.full(len(start), length)
-        searched = index.search(symbols, np.flatnonzero(is_new) * length, lengths[is_new])
+        is_new, lengths = np.append(True, phrases.is_new[places[1:]]), np.full(len(start), length)
+        symbols = symbol_of[items.ids[start[is_new, None] + np.arange(length)]].ravel()
+        searched = index.search(symbols, np.arange(0, len(symbols), length), lengths[is_new])
         row, rows = np.stack(searched)[:, np.cumsum(is_new) - 1]
         item = np.searchsorted(items.offsets, start, "right") - 1
         found.append(np.stack([item, lengths, row, rows])[:, rows > 0])

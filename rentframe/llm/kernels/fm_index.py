@@ -1,6 +1,7 @@
 """An FM-index (Ferragina and Manzini, 2000) that answers many searches at once.
 
-Building one gives plain arrays, which can be stored and opened again without any sorting.
+Building one gives plain arrays, which can be stored and opened again without any sorting. Places
+are 32-bit integers, which any text that Spark can hold allows.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def index_arrays(symbols: np.ndarray) -> dict[str, np.ndarray]:
 
 def _packed(bits: np.ndarray) -> np.ndarray:
     packed = np.packbits(bits, bitorder="little")
-    return np.pad(packed, (0, 16 - len(packed) % 8)).view("<u8")
+    return np.pad(packed, (0, 8 - len(packed) % 4)).view("<u4")
 
 
 def _wavelet_arrays(symbols: np.ndarray, alphabet: int) -> dict[str, np.ndarray]:
@@ -43,18 +44,19 @@ def _wavelet_arrays(symbols: np.ndarray, alphabet: int) -> dict[str, np.ndarray]
 
 
 class RankedBits:
-    """Packed bits, with a running count for every 64 of them."""
+    """Packed bits, with a running count for every 32 of them."""
 
     def __init__(self, words: np.ndarray):
-        self._words, self._ones_before = words, offsets_of(np.bitwise_count(words))
+        self._words = words
+        self._ones_before = offsets_of(np.bitwise_count(words)).astype(np.int32)
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return self._words[places >> 6] >> (places & 63).astype(np.uint64) & 1 == 1
+        return self._words[(places >> 5).astype(np.intp)] >> (places & 31).view(np.uint32) & 1 == 1
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """Count the ones before each place."""
-        lower = (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
-        return self._ones_before[places >> 6] + np.bitwise_count(self._words[places >> 6] & lower)
+        word, lower = (places >> 5).astype(np.intp), (1 << (places & 31).view(np.uint32)) - 1
+        return self._ones_before[word] + np.bitwise_count(self._words[word] & lower)
 
 
 class WaveletTree:
@@ -67,20 +69,26 @@ class WaveletTree:
     def rank(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Count how often each symbol, which must be in the tree, occurs before its place."""
         for level, (bits, zeros) in enumerate(self._levels):
-            ones = bits.rank(places)
-            places = np.where(symbols >> level & 1, zeros + ones, places - ones)
+            places = _descend(bits, zeros, places, symbols >> level & 1)
         return places - self._leaf_start[symbols]
 
     def access(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give the symbol at each place, and its rank there."""
-        symbols = np.zeros(len(places), np.int64)
+        symbols = np.zeros(len(places), np.int32)
         for level, (bits, zeros) in enumerate(self._levels):
-            is_one, ones = bits[places], bits.rank(places)
-            symbols += is_one * (1 << level)
-            places = np.where(is_one, zeros + ones, places - ones)
+            bit = bits[places].astype(np.int32)
+            symbols |= bit << level
+            places = _descend(bits, zeros, places, bit)
         return symbols, places - self._leaf_start[symbols]
 
 
+def _descend(bits: RankedBits, zeros: int, places: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    """Follow places to the next level. Arithmetic beats a choice that can't be predicted."""
+    ones = bits.rank(places)
+    among_zeros = places - ones
+    return among_zeros + bit * (zeros + ones - among_zeros)
+
+
 class FmIndex:
     """The index of a collection of strings, opened from its ``index_arrays``."""
 
@@ -97,24 +105,26 @@ class FmIndex:
 
         A symbol that is not positive matches nothing.
         """
-        rows = np.zeros((2, len(start)), np.int64)
-        rows[1] = self._smaller[-1]
+        low = np.zeros(len(start), np.int32)
+        high = np.full(len(start), self._smaller[-1], np.int32)
         active, matched = np.arange(len(start)), 0
         while len(active):
             matched += 1
-            symbol = symbols[start[active] + length[active] - matched]
+            symbol = symbols[start[active] + length[active] - matched].astype(np.int32)
             is_known = (symbol > 0) & (symbol < len(self._counts))
             is_known[is_known] = self._counts[symbol[is_known]] > 0
-            rows[:, active[~is_known]] = 0
+            low[active[~is_known]] = high[active[~is_known]] = 0
             active, symbol = active[is_known], symbol[is_known]
-            rows[:, active] = self._smaller[symbol] + self._transform.rank(symbol, rows[:, active])
-            active = active[(rows[0, active] < rows[1, active]) & (length[active] > matched)]
-        return rows[0], rows[1] - rows[0]
+            ranks = self._transform.rank(symbol, np.stack([low[active], high[active]]))
+            low[active], high[active] = self._smaller[symbol] + ranks
+            active = active[(ranks[0] < ranks[1]) & (length[active] > matched)]
+        return low.astype(np.int64), (high - low).astype(np.int64)
 
     def locate(self, rows: np.ndarray) -> np.ndarray:
         """Give the positions of rows, by stepping back through the text to a sampled suffix."""
         positions, waiting, steps = np.empty(len(rows), np.int64), np.arange(len(rows)), 0
         while len(waiting):
+            rows = rows.astype(np.int32)
             found = self._is_sampled[rows]
             positions[waiting[found]] = self._samples[self._is_sampled.rank(rows[found])] + steps
             symbols, ranks = self._transform.access(rows[~found])
