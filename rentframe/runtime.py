@@ -85,6 +85,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Give a path as the operating system knows it, or None if only a connector can reach it."""
+    file_system, location = _resolve(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """List, in order, what a folder of a few versions or manifests holds, if it is there."""
     file_system, location = _resolve(spark, folder)

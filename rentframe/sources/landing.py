@@ -7,10 +7,14 @@ can be split and hold any number of responses. XML and CSV files are landed as t
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentframe.functions.quarters import quarter_folder
+from rentframe.kernels.named_files import write_missing
+from rentframe.runtime import mounted_path, touch
 
 QUARTER_FOLDER = "quarter"
 ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
@@ -19,6 +23,8 @@ RESPONSE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", **AN
 # Spark passes over a file of no bytes, so an empty body is landed as a blank line.
 EMPTY_FILE = "\n"
 
+_UNNUMBERED = 2**63 - 1
+
 
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add feed responses to a landing folder; those for a quarter go to that quarter's folder."""
@@ -50,10 +56,20 @@ def land_response_files(spark: SparkSession, download_folder: str, landing_folde
 
 
 def land_files(files: DataFrame, id_column: str, folder: str) -> None:
-    """Write the ``body`` of each distinct id as a file of its own.
+    """Write the ``body`` of each distinct id, and a line end, as a file of its own.
 
-    Spark's writer picks file names itself, so each file goes to a folder ``<id_column>=<id>``.
+    To a mounted folder, which all executors must share, tasks write ``<id>.txt`` without a shuffle.
+    Elsewhere Spark's writer picks the names, so each file goes to a folder ``<id_column>=<id>``.
     """
+    if mounted := mounted_path(files.sparkSession, folder):
+        named = files.select(
+            F.concat_ws(".", F.nvl(id_column, F.lit(_UNNUMBERED)), F.lit("txt")).alias("name"),
+            F.concat_ws("", "body", F.lit(EMPTY_FILE)).cast("binary").alias("content"),
+        )
+        touch(files.sparkSession, f"{folder}/_STARTED")
+        written = named.mapInArrow(partial(write_missing, folder=mounted), "written bigint")
+        written.write.format("noop").mode("append").save()
+        return
     tasks = files.sparkSession.sparkContext.defaultParallelism
     dealt = files.select(id_column, "body").repartition(tasks, id_column)
     dealt.dropDuplicates([id_column]).write.partitionBy(id_column).mode("append").text(folder)
@@ -72,4 +88,4 @@ def file_identity(id_column: str) -> list[Column]:
         (name, r"((?:\A-)?[0-9]+)[^0-9]*?(?:\.[A-Za-z][^.]*)*\z"),
     ]
     numbers = (F.regexp_extract(text, pattern, 1).try_cast("long") for text, pattern in patterns)
-    return [F.coalesce(*numbers, F.lit(2**63 - 1)).alias(id_column), path.alias("path")]
+    return [F.coalesce(*numbers, F.lit(_UNNUMBERED)).alias(id_column), path.alias("path")]
