@@ -33,6 +33,7 @@ from rentframe.plans import (
     knn_study,
     linear_study,
     premiums,
+    property_study,
     refresh,
     scoring,
     warehouse,
@@ -92,6 +93,7 @@ JOBS = {
     "ablate-features": ablation.feature_ablation_study,
     "backtest": backtest.backtest_rent_model,
     "rent-premiums": premiums.rent_premiums,
+    "price-level-study": property_study.price_level_study,
     "explain-models": explanations.explain_rent_models,
     "explain-saved": explanations.explain_saved_model,
     "train": scoring.train_models,

@@ -55,7 +55,7 @@ class Encoder:
     def learn(cls, rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Encoder:
         """Take the numeric columns, then an indicator for each level but a column's first.
 
-        Every level becomes a feature of its own. For very many, see ``level_effects``.
+        Every level becomes a feature. For very many, see ``level_effects`` and ``level_means``.
         """
         return cls.learn_if_narrow(rows, numeric, categorical, most_levels=None)
 

@@ -1,11 +1,12 @@
-"""Queries that estimate the rents of the extract, and each property's premium."""
+"""Queries that estimate the rents of the extract, and each property's premium and price level."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentframe.plans import premiums, scoring
+from rentframe.plans import premiums, property_study, scoring
 from rentframe.plans.enrichment import model_inputs
+from rentframe.plans.segments import per_segment
 from rentframe.queries.workspace import Workspace
 from rentframe.runtime import run_together
 
@@ -34,3 +35,19 @@ def project_rent_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much dearer each project is at equal area and date, and test that."""
     with Workspace(spark, data_dir) as work:
         return premiums.rent_premiums(spark, *work.model_table_names())
+
+
+def property_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each usable lease its property's mean log rent per square foot, from other folds."""
+    return per_segment(
+        Workspace(spark, data_dir).model_tables(),
+        lambda segment, data: data.rows,
+        "lease_id bigint, split string, price_level double",
+        prepare=property_study.with_price_level,
+    )
+
+
+def price_level_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each property's price level adds to the forest and neighbour models."""
+    with Workspace(spark, data_dir) as work:
+        return property_study.price_level_study(spark, *work.model_table_names())
