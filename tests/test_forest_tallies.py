@@ -34,3 +34,26 @@ def test_a_large_grid_is_tallied_whole_in_little_memory():
 
     assert peak_megabytes(tally) < 50
     assert weights.tolist() == [4 * plan.draws(np.arange(60_000)).sum() for plan in growth.plans]
+
+
+def test_adjacent_rows_with_equal_bins_go_down_a_tree_together(monkeypatch):
+    descents, descend = [], trees.Tree.descend
+
+    def counted(tree, values):
+        descents.append(len(values))
+        return descend(tree, values)
+
+    monkeypatch.setattr(trees.Tree, "descend", counted)
+    draw = np.random.default_rng(3)
+    [rows] = batches_of(draw.integers(0, 256, (50, 3)).repeat(100, axis=0))
+    together = histograms.total_of(histograms.tally([rows], roots(1)))
+    assert descents == [50]
+    apart = histograms.total_of(histograms.tally([rows.take(draw.permutation(5000))], roots(1)))
+    assert np.array_equal(together, apart)
+
+
+def test_a_pass_reads_every_row_from_a_few_packed_blocks():
+    rows = batches_of(np.random.default_rng(4).integers(0, 256, (95_000, 3)))
+    blocks = pa.Table.from_batches(histograms.packed_blocks(iter(rows))).combine_chunks()
+    assert len(blocks) == 3
+    assert list(histograms.unpacked_blocks(blocks.to_batches())) == rows
