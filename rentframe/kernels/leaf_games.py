@@ -19,9 +19,10 @@ from rentframe.kernels.trees import LEAF, Tree
 
 MOST_SIDES = 63
 
-_BLOCK_ROWS = 100_000
+_BLOCK_ROWS = 40_000
 _LEAVES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 1 << 21
+_SIDES_KEPT = 256
 
 
 class Leaf(NamedTuple):
@@ -32,11 +33,36 @@ class Leaf(NamedTuple):
     low: np.ndarray
     high: np.ndarray
 
-    def misses(self, columns: np.ndarray) -> np.ndarray:
-        """Give the bits of the sides that each row misses; the input has one row per feature."""
-        values = columns[self.features]
-        outside = (values <= self.low[:, None]) | (values > self.high[:, None])
-        return (1 << np.arange(len(self.features))) @ outside
+
+class _Rows:
+    """A block of rows. Leaves share most of their sides, so each side's outcome is kept."""
+
+    def __init__(self, features: np.ndarray):
+        self.columns = features.T.copy()
+        self._outside: dict[tuple[int, float, float], np.ndarray] = {}
+
+    def misses(self, leaf: Leaf) -> np.ndarray:
+        """Give the bits of the sides that each row misses, in as few bytes as they need."""
+        sides = list(zip(leaf.features.tolist(), leaf.low.tolist(), leaf.high.tolist()))
+        bits = np.zeros(self.columns.shape[1], np.min_scalar_type((1 << len(sides)) - 1))
+        if len(self._outside) > _SIDES_KEPT:
+            self._outside.clear()
+        for side in reversed(sides):
+            if side not in self._outside:
+                values, low, high = self.columns[side[0]], *side[1:]
+                self._outside[side] = ((values <= low) | (values > high)).view(np.uint8)
+            bits += bits
+            bits |= self._outside[side]
+        return bits
+
+
+def _counted(misses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the distinct patterns and their counts. Only long ones have to be sorted for that."""
+    if misses.itemsize > 2:
+        return np.unique(misses.astype(np.int64), return_counts=True)
+    counts = np.bincount(misses)
+    patterns = np.flatnonzero(counts)
+    return patterns, counts[patterns]
 
 
 def leaves_of(trees: Sequence[Tree]) -> list[Leaf]:
@@ -60,30 +86,42 @@ def count_misses(
 ) -> Iterator[pa.RecordBatch]:
     """Count a partition's background rows by ``leaf`` and by the sides of it that they miss."""
     for block in in_blocks(batches, _BLOCK_ROWS):
-        columns = matrix(block["features"]).T.copy()
+        rows = _Rows(matrix(block["features"]))
         for first in range(0, len(leaves), _LEAVES_AT_ONCE):
             some = leaves[first : first + _LEAVES_AT_ONCE]
-            counted = [np.unique_counts(leaf.misses(columns)) for leaf in some]
+            counted = [_counted(rows.misses(leaf)) for leaf in some]
             leaf = first + np.repeat(np.arange(len(counted)), [len(own[0]) for own in counted])
             yield pa.record_batch([leaf, *np.hstack(counted)], ["leaf", "misses", "n_rows"])
 
 
 def attribute(features: np.ndarray, leaves: Sequence[Leaf], counts: pa.Table) -> np.ndarray:
     """Sum each row's Shapley values over the background rows in ``counts``, sorted by leaf."""
-    columns, shares = features.T.copy(), _shares(max(len(leaf.features) for leaf in leaves))
+    rows, shares = _Rows(features), _shares(max(len(leaf.features) for leaf in leaves))
     numbers, firsts = np.unique(vector(counts["leaf"]), return_index=True)
     patterns = (np.split(vector(counts[name]), firsts[1:]) for name in ("misses", "n_rows"))
-    phi = np.zeros_like(columns)
+    phi = np.zeros_like(rows.columns)
     for number, theirs, n_rows in zip(numbers, *patterns):
         leaf = leaves[number]
-        own, pattern = np.unique_inverse(leaf.misses(columns))
+        misses = rows.misses(leaf)
+        own, _ = _counted(misses)
         parts = np.array_split(own, len(own) * len(theirs) // _PAIRS_AT_ONCE + 1)
         sides = np.arange(len(leaf.features))[:, None]
         values = np.hstack([_play(part, theirs, n_rows, sides, shares) for part in parts])
-        phi[leaf.features] += (leaf.value * values).take(pattern, axis=1)
+        pattern = _places(misses, own)
+        for feature, by_pattern in zip(leaf.features, leaf.value * values):
+            phi[feature] += by_pattern.take(pattern)
     return phi.T
 
 
+def _places(misses: np.ndarray, patterns: np.ndarray) -> np.ndarray:
+    """Give the place of each row's pattern among the distinct ones."""
+    if misses.itemsize > 2:
+        return np.searchsorted(patterns, misses.astype(np.int64))
+    place = np.empty(patterns[-1] + 1, np.int64)
+    place[patterns] = np.arange(len(patterns))
+    return place.take(misses)
+
+
 def _shares(sides: int) -> np.ndarray:
     """Give the chance that a given one of a players comes last of them, but before b others."""
     counts = range(sides + 1)
