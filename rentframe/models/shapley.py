@@ -20,6 +20,7 @@ from rentframe.models.features import Encoder, per_feature
 from rentframe.models.linear import LinearModel
 from rentframe.models.split import SEED
 from rentframe.operators.joins import lookup_join
+from rentframe.runtime import materialise
 
 # An explained row meets the background in blocks of about this many rows.
 BLOCK_ROWS = 128
@@ -72,7 +73,8 @@ def shapley_values(
     blocks = blocks.agg(F.flatten(others).alias("others"))
     meetings = lookup_join(meetings, blocks, ["block"], "inner")
     blend = partial(coalitions.blend_rows, size=size, budget=sampled_coalitions, seed=seed)
-    blends = meetings.mapInArrow(blend, _BLEND_SCHEMA)
+    # Blending and scoring in the same task would take two Python workers for each core.
+    blends = materialise(meetings.mapInArrow(blend, _BLEND_SCHEMA))
     totals = (
         predict(blends)
         .selectExpr("lease_id", "predicted", "inline(weights)")
