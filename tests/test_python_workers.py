@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from rentframe.kernels import coalitions
 from rentframe.kernels.arrays import matrix
-from rentframe.models import shapley
+from rentframe.models import knn, shapley
+from rentframe.models.dataset import Dataset
 from rentframe.models.features import Encoder, Feature
+from rentframe.operators import neighbours
 from tests.support import table
 
 
@@ -45,3 +47,20 @@ def test_blends_are_made_and_scored_by_one_worker_at_a_time(spark, monkeypatch,
     found = shapley.shapley_values(predict, encoder, explained, background).collect()
     assert {row.feature: row.phi for row in found} == pytest.approx({"area": 6, "stops": 30})
     assert most_workers_per_task(tmp_path) == 1
+
+
+def test_tuning_searches_and_averages_in_the_same_worker(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "Cell", leaving_traces(neighbours.Cell, tmp_path))
+    monkeypatch.setattr(knn, "running_means", leaving_traces(knn.running_means, tmp_path))
+    figures = np.random.default_rng(1).integers(1, 30, (60, 2)).astype(float)
+    rows = [(number, *own) for number, own in enumerate(figures.tolist())]
+    leases = table(spark, "lease_id bigint, rent double, area double", rows)
+    data = Dataset.prepare(leases, ["area"], []).scaled()
+
+    broadcast = knn.cross_validate(data, [1, 3])
+    assert most_workers_per_task(tmp_path) == 1
+
+    monkeypatch.setattr(neighbours, "BROADCAST_BYTES", 0)
+    in_cells = knn.cross_validate(data, [1, 3])
+    assert len(broadcast) == 4
+    assert [s.mean_mae for s in broadcast] == pytest.approx([s.mean_mae for s in in_cells])
